@@ -2,19 +2,26 @@
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import IndexToString, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumatile.model import SUBJECT, XYZ
-from lumatile.operators.staging import stage
+from lumatile.operators.mri import tensors
+from lumatile.operators.staging import join_side, stage
 
 TISSUES = ["gray", "white", "csf"]
 VOXEL = [*SUBJECT, *XYZ]
 # Diffusivities are near 1e-3 mm^2/s; this puts them on the scale of the anisotropy.
 MD_SCALE = 1000.0
-FEATURES = {"fa": "fa", "scaled_md": f"md * {MD_SCALE}", "scaled_l3": f"l3 * {MD_SCALE}"}
+# The classifier's features, each as a whole number from a short range.
+FEATURES = {
+    "fa_level": "floor(fa * 25)",
+    "md_level": f"least(floor(md * {MD_SCALE} * 8), 30)",
+    "radius_level": "floor(radius * 16)",
+    "scan_fa_level": "floor(scan_fa * 10)",
+}
 
 SEED_BINS = 64
 CENTRE_TOLERANCE = 1e-3
@@ -27,23 +34,39 @@ def agreed_labels(labels: DataFrame) -> DataFrame:
     return votes.where("truth = other").drop("other")
 
 
+def voxel_features(eigen: DataFrame) -> DataFrame:
+    """The voxels of decomposed fits with fa, md, `radius` and `scan_fa`.
+
+    The radius is 0 at the image's centre and 1 at its faces, and scan_fa is the mean fa in the
+    subject's brain. A dead volume spoils all tensors of a scan; the latter gives that away, and
+    the former is then what is left to go by.
+    """
+    tiles = stage(eigen)
+    cells = tensors.voxels(tiles.table, tensors.EIGENVALUES, [*SUBJECT, "extent"])
+    cells = tensors.with_measures(cells)
+    scans = cells.groupBy(*SUBJECT).agg(F.expr("coalesce(avg(if(inside, fa, NULL)), 0D) AS scan_fa"))
+    squares = " + ".join(f"pow((2 * {c} + 1) / extent[{i}] - 1, 2)" for i, c in enumerate(XYZ))
+    placed = cells.selectExpr(*VOXEL, "inside", "fa", "md", f"sqrt({squares}) AS radius")
+    return placed.join(join_side(scans, tiles.rows), SUBJECT)
+
+
 def train_classifier(examples: DataFrame) -> PipelineModel | None:
-    """Gaussian naive Bayes over voxels with a `truth`; None if there are none.
+    """A decision tree over the `voxel_features` that have a `truth`; None if there are none.
 
-    Training is one aggregation and uses no randomness, so it scales and it repeats. The model's
-    classes are the tissues that occur, and their names are saved as part of it.
+    Equal examples are merged into weighted ones, which bounds the training set whatever the
+    number of labels. It is laid out in a fixed order, so that training repeats exactly.
     """
-    seen = {tissue for (tissue,) in examples.select("truth").distinct().collect()}
-    tissues = [tissue for tissue in TISSUES if tissue in seen]
-    if not tissues:
+    label = F.array_position(F.lit(TISSUES), F.col("truth")) - 1
+    counts = _with_features(examples).groupBy(*FEATURES, label.alias("label")).count()
+    training = stage(counts.repartition(4, *FEATURES).sortWithinPartitions(*FEATURES, "label"))
+    if not training.rows:
         return None
-    label = (F.array_position(F.lit(tissues), F.col("truth")) - 1).cast("double")
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        NaiveBayes(modelType="gaussian", probabilityCol="", rawPredictionCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=tissues),
+        DecisionTreeClassifier(weightCol="count", maxDepth=5, minInstancesPerNode=2, seed=0),
+        IndexToString(inputCol="prediction", outputCol="predicted", labels=TISSUES),
     ]
-    return Pipeline(stages=stages).fit(_with_features(examples).withColumn("label", label))
+    return Pipeline(stages=stages).fit(training.table)
 
 
 def classify(voxels: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -129,7 +129,7 @@ def maps_from_files(
     # A gzip stream cannot be split, so it is decoded once and its volumes are then spread out.
     scan_files = files.where(F.col("file_name") == SCAN_NAME)
     decoded = checkpoint(read_nifti(scan_files, SUBJECT).hint("rebalance", *VOLUME))
-    subjects = stage(_describe_scans(files, decoded))
+    subjects = stage(_describe_scans(files, decoded, parsed))
     affines = join_side(subjects.table.drop("reason"), subjects.rows, max_entries=12)
     sound = decoded.where(all_finite("data")).select(*VOLUME)
     volumes = image_set(sound, decoded.select(*VOLUME, *GEOMETRY, "data"), VOLUME)
@@ -175,20 +175,20 @@ def train_tissue_classifier(
     masks = brain_masks(volumes, gradients)
     scans = tensors.scan_designs(volumes, gradients)
     eigen = tensors.decompose(tensors.fit_tensors(scans, masks, weighted=False, fit_outside=True))
-    measured = tensors.with_measures(tensors.voxels(eigen, tensors.EIGENVALUES))
-    labelled = measured.join(tissue.agreed_labels(labels), tissue.VOXEL, "left")
-    voxels = checkpoint(
-        labelled.where("inside OR truth IS NOT NULL").selectExpr("*", "(x + y + z) % 5 = 0 AS held_out")
-    )
+    described = tissue.voxel_features(eigen)
+    labelled = described.join(tissue.agreed_labels(labels), tissue.VOXEL, "left")
+    wanted = labelled.where("inside OR truth IS NOT NULL")
+    voxels = checkpoint(wanted.selectExpr("*", "(x + y + z) % 5 = 0 AS held_out"))
 
     model = tissue.train_classifier(voxels.where("truth IS NOT NULL AND NOT held_out"))
     if model is not None:
         model.write().overwrite().save(f"{output}/model")
     predicted = tissue.classify(voxels, model)
-    scores = predicted.where("held_out AND truth IS NOT NULL").rollup("truth")
-    accuracy = scores.agg(F.expr("count(*) AS n_voxels"), F.expr("avg(int(predicted = truth)) AS accuracy"))
-    for row in Table(labels.sparkSession, f"{output}/accuracy").save(accuracy).collect():
-        log.info("held-out accuracy for %s: %.3f of %d", row.truth or "all", row.accuracy, row.n_voxels)
+    scores = predicted.where("held_out AND truth IS NOT NULL").rollup("truth").agg(
+        F.expr("count(*) AS n_voxels"), F.expr("avg(int(predicted = truth)) AS accuracy")
+    )
+    for truth, n, accuracy in Table(labels.sparkSession, f"{output}/accuracy").save(scores).collect():
+        log.info("held-out accuracy on %d voxels of %s: %.3f", n, truth or "any tissue", accuracy)
     return predicted.select(*tissue.VOXEL, "truth", "held_out", "predicted")
 
 
@@ -233,14 +233,17 @@ def _subject_files(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     return file_table(spark, source).withColumns(keys).where("subject_id IS NOT NULL")
 
 
-def _describe_scans(files: DataFrame, decoded: DataFrame) -> DataFrame:
+def _describe_scans(files: DataFrame, decoded: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per subject folder: its scan's affine, and the `reason` if the scan is of no use."""
     reason = """CASE WHEN reason IS NOT NULL THEN 'unreadable_scan: ' || reason
                      WHEN rank IS NULL THEN 'no_scan'
                      WHEN rank != 4 THEN 'scan_not_4d'
-                     WHEN array_min(extent) < 2 THEN 'scan_too_thin' END AS reason"""
+                     WHEN array_min(extent) < 2 THEN 'scan_too_thin'
+                     WHEN n_gradients != n_vols THEN 'gradients_do_not_match_scan' END AS reason"""
     first = decoded.where("vol = 0 OR vol IS NULL")
-    described = files.select(*SUBJECT).distinct().join(first, SUBJECT, "left")
+    counts = parsed.where("reason IS NULL").selectExpr(*SUBJECT, "size(bvals) AS n_gradients")
+    folders = files.select(*SUBJECT).distinct()
+    described = folders.join(first, SUBJECT, "left").join(counts, SUBJECT, "left")
     return described.selectExpr(*SUBJECT, "affine", reason)
 
 

@@ -5,6 +5,7 @@ Parsers take a table of lines and return every line, with a `reason` on those th
 
 from math import isfinite
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -124,7 +125,7 @@ def write_ccd_lines(images: DataFrame, folder: str) -> DataFrame:
 
     def format_values(image):
         for tile in pieces(image, cubes(SQUARE_SIDE)):
-            values = tile.data.ravel().tolist()
+            values = _unsigned_zeros(tile.data).ravel().tolist()
             yield tile.origin, tile.shape, [f"{v:.3f}" if isfinite(v) else "nan" for v in values]
 
     texts = map_rows(images, format_values, f"{BOX}, texts array<string>", EXPOSURE)
@@ -143,7 +144,8 @@ def write_series_lines(volumes: DataFrame, folder: str) -> DataFrame:
     def format_lines(run):
         depth = len(run.members)
         layout = ",".join(["%.4e"] * depth)
-        yield ([layout % tuple(series.tolist()) for series in run.data.reshape(-1, depth)],)
+        table = _unsigned_zeros(run.data).reshape(-1, depth)
+        yield ([layout % tuple(series.tolist()) for series in table],)
 
     run_length = F.greatest(div(GROUP_VALUES // 4, "depth"), F.lit(1))
     flat = as_tiles(volumes, [F.size("data")]).withColumn("run_length", run_length)
@@ -154,6 +156,11 @@ def write_series_lines(volumes: DataFrame, folder: str) -> DataFrame:
     return lines.withColumn("voxel", F.col("voxel").cast("long"))
 
 
+def _unsigned_zeros(values: np.ndarray) -> np.ndarray:
+    """Only a value below zero is written with a minus sign, and -0.0 is not."""
+    return values + 0.0
+
+
 def _write_text(lines: DataFrame, folder: str, by: str) -> None:
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(by).text(folder)
