@@ -63,16 +63,3 @@ def is_clean(v: ColumnLike = "v", variance: ColumnLike = "variance", mask: Colum
 def _is_usable(v: ColumnLike, variance: ColumnLike, mask: Column, rejected: int) -> Column:
     unflagged = mask.isNotNull() & (mask.bitwiseAND(rejected) == 0)
     return is_finite(v) & is_positive(variance) & unflagged
-
-
-def checksum(values: ColumnLike) -> Column:
-    """The sum of (position + 1) * value over an array's finite entries.
-
-    Weighing by position makes the sum notice values that are merely in the wrong place.
-    """
-    terms = F.transform(column(values), lambda v, i: v.cast("double") * (i + 1))
-    return F.aggregate(
-        terms,
-        F.lit(0.0),
-        lambda total, term: F.when(F.abs(term) < inf, total + term).otherwise(total),
-    )

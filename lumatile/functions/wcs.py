@@ -30,25 +30,24 @@ def sky_to_pixel(ra, dec, wcs) -> tuple[Column, Column]:
     return _to_pixel(direction, wcs)
 
 
-def pixel_to_grid(x, y, wcs, sky: SkyMap) -> tuple[Column, Column]:
+def pixel_to_grid(x, y, wcs, sky: SkyMap, lib=F):
     """The real-valued grid position of a sensor position; null at the grid's antipode."""
-    source, target = (wcs["crval1"], wcs["crval2"]), (F.lit(sky.ra), F.lit(sky.dec))
-    return _to_grid(_rotate(_from_pixel(x, y, wcs), source, target, F), sky)
+    source, target = (wcs["crval1"], wcs["crval2"]), _grid_point(sky, lib)
+    return _to_grid(_rotate(_from_pixel(x, y, wcs), source, target, lib), sky, lib)
 
 
 def grid_to_pixel(grid_x, grid_y, wcs, sky: SkyMap, lib=F):
     """The real-valued sensor position of a grid position."""
-    source = (F.lit(sky.ra), F.lit(sky.dec)) if lib is F else (sky.ra, sky.dec)
-    target = (wcs["crval1"], wcs["crval2"])
+    source, target = _grid_point(sky, lib), (wcs["crval1"], wcs["crval2"])
     return _to_pixel(_rotate(_from_grid(grid_x, grid_y, sky), source, target, lib), wcs)
 
 
 def sky_to_grid(ra, dec, sky: SkyMap) -> tuple[Column, Column]:
-    return _to_grid(_rotate((0.0, 0.0, 1.0), (ra, dec), (F.lit(sky.ra), F.lit(sky.dec)), F), sky)
+    return _to_grid(_rotate((0.0, 0.0, 1.0), (ra, dec), _grid_point(sky, F), F), sky, F)
 
 
 def grid_to_sky(grid_x, grid_y, sky: SkyMap) -> tuple[Column, Column]:
-    return _to_sky(_from_grid(grid_x, grid_y, sky), F.lit(sky.ra), F.lit(sky.dec))
+    return _to_sky(_from_grid(grid_x, grid_y, sky), *_grid_point(sky, F))
 
 
 def find_patch(grid_x: Column, grid_y: Column, sky: SkyMap) -> tuple[Column, Column]:
@@ -58,6 +57,10 @@ def find_patch(grid_x: Column, grid_y: Column, sky: SkyMap) -> tuple[Column, Col
     return px, py
 
 
+def _grid_point(sky: SkyMap, lib):
+    return (F.lit(sky.ra), F.lit(sky.dec)) if lib is F else (sky.ra, sky.dec)
+
+
 def _from_pixel(x, y, wcs):
     a, b = x + 1.0 - wcs["crpix1"], y + 1.0 - wcs["crpix2"]
     east = (wcs["cd1_1"] * a + wcs["cd1_2"] * b) * DEGREE
@@ -79,10 +82,11 @@ def _from_grid(grid_x, grid_y, sky: SkyMap):
     return east, north, 1.0 - (east * east + north * north) / 4.0
 
 
-def _to_grid(direction, sky: SkyMap):
+def _to_grid(direction, sky: SkyMap, lib):
     east, north, forward = direction
-    length = F.sqrt(F.pow(east, 2) + F.pow(north, 2) + F.pow(forward, 2))
-    scale = F.try_divide(F.lit(2 / (sky.pixel_arcsec / 3600 * DEGREE)), length + forward)
+    nearness = lib.sqrt(east**2 + north**2 + forward**2) + forward
+    diameter = 2 / (sky.pixel_arcsec / 3600 * DEGREE)
+    scale = F.try_divide(F.lit(diameter), nearness) if lib is F else diameter / nearness
     return sky.centre - east * scale, sky.centre + north * scale
 
 

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumatile.operators.staging import Staged, checkpoint, join_side, stage
+from lumatile.operators.staging import Staged, checkpoint, join_side, lookup, stage
 
 # Contested samples are copied aside when that shrinks the next scans by at least this factor.
 WORTH_COPYING = 4
@@ -82,7 +82,7 @@ class Clipped:
         )
         entered = self.rule.within(self.value, "entry_low", "entry_high")
         survived = self.rule.within(self.value, "low", "high")
-        dropped = self.samples.join(side, self.by).where(f"{entered} AND NOT {survived}")
+        dropped = lookup(self.samples, side, self.by).where(f"{entered} AND NOT {survived}")
         return dropped.drop(*bounds)
 
     def samples_left(self) -> list[int]:
@@ -109,7 +109,7 @@ def sigma_clip(samples: DataFrame, by: Sequence[str], value: str, rule: ClipRule
         intervals = last.table.where("fate = 'contested'").selectExpr(
             *by, "n_samples", "low AS entry_low", "high AS entry_high"
         )
-        remaining = pool.join(join_side(intervals, last.metrics["contested"]), by).where(
+        remaining = lookup(pool, join_side(intervals, last.metrics["contested"]), by).where(
             rule.within(value, "entry_low", "entry_high")
         )
         more_to_come = rule.passes is None or pass_no <= rule.passes

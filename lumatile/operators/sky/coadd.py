@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lumatile.functions.pixels import has_flag, is_clean, is_finite, is_positive, set_flag
 from lumatile.model import COADD_ZERO_POINT, MASK_PLANES, NO_DATA, PATCH, PATCH_PIXEL, SAT, WARP
 from lumatile.operators.clipping import ClipRule, sigma_clip
-from lumatile.operators.staging import Staged, stage
+from lumatile.operators.staging import Staged, lookup, stage
 
 # The interval is closed so that a constant variance plane survives.
 VARIANCE_CLIP = ClipRule(k=3, passes=2, closed=True)
@@ -63,14 +63,14 @@ def left_out_warps(pixels: DataFrame, headers: DataFrame, warps: Staged) -> Data
 
 def weighted_coadd(pixels: DataFrame, warps: Staged) -> DataFrame:
     """The coadd pixels that have a clean sample: n_visits, v and variance."""
-    samples = pixels.where(is_clean()).join(warps.side().select(*WARP, "weight", "scale"), WARP)
+    samples = lookup(pixels.where(is_clean()), warps.side(), WARP)
     stacked = weighted_stack(samples, F.lit(True))
     return stacked.selectExpr(*PATCH_PIXEL, "n_used AS n_visits", "v", "variance")
 
 
 def coadd_masks(pixels: DataFrame, warps: Staged) -> DataFrame:
     """Every pixel that occurs in any warp: n_used, n_saturated and the coadd's mask."""
-    samples = pixels.join(warps.side().select(*WARP, "weight", "scale"), WARP, "left")
+    samples = lookup(pixels, warps.side(), WARP, "left")
     return weighted_stack(samples).select(*PATCH_PIXEL, "n_used", "n_saturated", "mask")
 
 

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from lumatile.model import EXPOSURE, NOT_CLEAN, SkyMap
 from lumatile.operators.arrow import map_rows
 from lumatile.operators.components import connected_components
-from lumatile.operators.sky.exposures import PLANES, SIZE, usable_planes
+from lumatile.operators.sky.background import BIN_SIZE, sky_model
+from lumatile.operators.sky.exposures import SIZE, PixelSource
 from lumatile.operators.staging import checkpoint
-from lumatile.operators.stencils import SQUARE_SIDE, gaussian_taps, separable_sum
+from lumatile.operators.stencils import gaussian_taps, separable_sum
 
 MEASURES = ["area", "flux", "flux_err", "peak", "cx", "cy", "mxx", "myy", "mxy"]
 # The four of a pixel's eight neighbours that have a smaller number, as (dy, dx).
@@ -44,7 +45,7 @@ class Detector:
 
 
 def detect_footprints(
-    pixels: DataFrame, sky: SkyMap, detector: Detector = Detector(), side: int = SQUARE_SIDE
+    pixels: DataFrame, sky: SkyMap, detector: Detector = Detector(), side: int = 256
 ) -> DataFrame:
     """The significant ones among sky pixels (grid_x, grid_y, v, variance).
 
@@ -105,11 +106,22 @@ def measure_sky_sources(footprints: DataFrame, sky: SkyMap) -> DataFrame:
     return measured.selectExpr("source_id", *patch, *MEASURES)
 
 
-def exposure_sources(subtracted: DataFrame, detector: Detector = Detector()) -> DataFrame:
-    """The sources among the clean pixels of each sky-subtracted exposure, in its own pixels."""
+def exposure_sources(
+    exposures: DataFrame,
+    detector: Detector = Detector(),
+    bin_size: int = BIN_SIZE,
+    source: PixelSource = PixelSource(),
+) -> DataFrame:
+    """The sources among the clean pixels of each exposure, in its own coordinates.
+
+    The sky is subtracted in the same pass, and only the significant pixels leave the task.
+    """
 
     def label_exposure(exposure):
-        values, variance = usable_planes(exposure, NOT_CLEAN)
+        values, variance, _ = source.read(exposure).usable(NOT_CLEAN)
+        if np.isnan(values).all():
+            return
+        values -= sky_model(values, bin_size)
         y, x = np.nonzero(detector.signal_to_noise(values, variance) > detector.threshold)
         source_ids = (y * exposure.width + x)[_first_of_source(y, x, values.shape)]
         yield source_ids, x, y, values[y, x], variance[y, x]
@@ -117,7 +129,7 @@ def exposure_sources(subtracted: DataFrame, detector: Detector = Detector()) ->
     keys = [*EXPOSURE, *SIZE]
     returns = """source_id array<bigint>, x array<int>, y array<int>,
                  v array<double>, variance array<double>"""
-    found = map_rows(subtracted.select(*keys, *PLANES), label_exposure, returns, keys)
+    found = map_rows(exposures.select(*keys, *source.columns), label_exposure, returns, keys)
     footprints = found.selectExpr(*keys, "inline(arrays_zip(source_id, x, y, v, variance))")
     return measure_sources(footprints, keys).select(*keys, "source_id", *MEASURES)
 

@@ -5,6 +5,10 @@ upload of each (visit, ccd) supersedes all others, even if it is broken. It is *
 planes, its WCS and its zero point are sound.
 """
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +18,7 @@ from lumatile.functions.pixels import all_finite, finite_or_null, is_good, is_po
 from lumatile.model import EXPOSURE, WCS_FIELDS, YX
 from lumatile.operators.arrow import GEOMETRY
 from lumatile.operators.image_set import COPY_ID, image_set, latest, with_copy_id
-from lumatile.operators.tiles import as_tiles, to_cells
+from lumatile.operators.tiles import as_tiles, box_slices, to_cells
 
 PLANES = ["image", "variance", "mask"]
 SIZE = ["width", "height"]
@@ -63,16 +67,20 @@ def kept_exposures(uploads: DataFrame) -> DataFrame:
     return current_exposures(uploads).where("reason IS NULL").drop("reason")
 
 
+def whole_tiles(exposures: DataFrame) -> DataFrame:
+    """Exposures as tiles that fill their image; rows that are tiles already stay as they are."""
+    return exposures if "origin" in exposures.columns else as_tiles(exposures, ["height", "width"])
+
+
 def image_tiles(exposures: DataFrame) -> DataFrame:
-    """The image plane of each exposure as a whole-image tile."""
-    tiles = as_tiles(exposures, ["height", "width"])
-    return tiles.select(*EXPOSURE, *GEOMETRY, F.col("image").alias("data"))
+    """Just the image plane, as the `data` of tiles."""
+    return whole_tiles(exposures).selectExpr(*EXPOSURE, *GEOMETRY, "image AS data")
 
 
 def exposure_cells(exposures: DataFrame, *labels: str, **planes: str) -> DataFrame:
-    """One row per pixel, by default with v, variance and mask."""
+    """One row per pixel of exposures or of their tiles, by default with v, variance and mask."""
     planes = planes or {"v": "image", "variance": "variance", "mask": "mask"}
-    cells = to_cells(as_tiles(exposures, ["height", "width"]), [*EXPOSURE, *labels], YX, **planes)
+    cells = to_cells(whole_tiles(exposures), [*EXPOSURE, *labels], YX, **planes)
     return cells.selectExpr(*EXPOSURE, *labels, "x", "y", *planes)
 
 
@@ -90,12 +98,36 @@ def summarize(exposures: DataFrame) -> DataFrame:
     )
 
 
-def usable_planes(exposure: tuple, rejected: int) -> tuple[np.ndarray, np.ndarray]:
-    """Inside a kernel: the 2-D image and variance as doubles, NaN where a pixel is unusable."""
-    sound = np.isfinite(exposure.image) & (exposure.variance > 0) & (exposure.variance < np.inf)
-    usable = sound & (exposure.mask & rejected == 0)
-    image, variance = (
-        np.where(usable, plane, np.float64(np.nan)).reshape(exposure.height, exposure.width)
-        for plane in (exposure.image, exposure.variance)
-    )
-    return image, variance
+class Planes(NamedTuple):
+    """Inside a kernel: the three 2-D planes of an exposure or of a tile of one."""
+
+    image: np.ndarray
+    variance: np.ndarray
+    mask: np.ndarray
+
+    def usable(self, rejected: int) -> "Planes":
+        """Image and variance as doubles that are NaN wherever a pixel is unsound or flagged."""
+        sound = np.isfinite(self.image) & (self.variance > 0) & (self.variance < np.inf)
+        keep, gap = sound & (self.mask & rejected == 0), np.float64(np.nan)
+        return Planes(np.where(keep, self.image, gap), np.where(keep, self.variance, gap), self.mask)
+
+    def box(self, origin: Sequence[int], shape: Sequence[int]) -> "Planes":
+        window = box_slices(origin, shape)
+        return Planes(*(plane[window] for plane in self))
+
+
+def planes_of(row: tuple) -> Planes:
+    shape = getattr(row, "shape", None) or (row.height, row.width)
+    return Planes(*(getattr(row, name).reshape(shape) for name in PLANES))
+
+
+@dataclass(frozen=True)
+class PixelSource:
+    """Where a kernel finds a row's planes: the `columns` that lead to them and how to `read`.
+
+    Reading them from a file in the task that needs them spares the JVM a row of a hundred
+    megabytes and more.
+    """
+
+    columns: tuple[str, ...] = tuple(PLANES)
+    read: Callable[[tuple], Planes] = planes_of

@@ -38,6 +38,14 @@ def patch_wcs(sky: SkyMap) -> Column:
     )
 
 
+def count_exposures(exposures: DataFrame, sky: SkyMap) -> DataFrame:
+    """The number of exposures centred in each patch. Those off the map get numbers off it too."""
+    centre = pixel_to_grid(F.expr("(width - 1) / 2"), F.expr("(height - 1) / 2"), F.col("wcs"), sky)
+    placed = exposures.withColumns(dict(zip(PATCH, centre, strict=True)))
+    numbers = [f"try_cast(floor(nanvl({p}, -1) / {sky.patch_size}) AS int) AS {p}" for p in PATCH]
+    return placed.selectExpr(*numbers).groupBy(*PATCH).agg(F.count("*").alias("n_exposures"))
+
+
 def with_patch_range(exposures: DataFrame, sky: SkyMap) -> DataFrame:
     """Add the inclusive range of patches between each exposure's four corners.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from lumatile.functions.pixels import is_positive
 from lumatile.model import EXPOSURE, NOT_GOOD, PATCH
 from lumatile.operators.arrow import map_rows
-from lumatile.operators.sky.exposures import usable_planes
+from lumatile.operators.sky.exposures import planes_of
 from lumatile.operators.staging import checkpoint
 from lumatile.operators.stencils import gaussian_taps, separable_sum
 
@@ -81,11 +81,12 @@ def match_psf(exposures: DataFrame, target: float, radius: int = KERNEL_RADIUS)
     """Blur exposures of a known `seeing` to the width `target`; wider ones stay as they are.
 
     The kernel is normalized over the good pixels that it covers, so edges and gaps do not
-    darken the image. Pixels that are not good become null.
+    darken the image. Pixels that are not good become null. Of overlapping tiles, the outermost
+    `radius` pixels of the overlap are used up.
     """
 
     def blur(exposure):
-        image, variance = usable_planes(exposure, NOT_GOOD)
+        image, variance, _ = planes_of(exposure).usable(NOT_GOOD)
         if exposure.seeing < target:
             good, taps = ~np.isnan(image), gaussian_taps(target**2 - exposure.seeing**2, radius)
 

@@ -9,7 +9,7 @@ from lumatile.functions.indexing import components, ravel
 from lumatile.functions.pixels import is_clean
 from lumatile.model import PATCH, WARP, SkyMap
 from lumatile.operators.sky.patches import stitch_patches
-from lumatile.operators.staging import stage
+from lumatile.operators.staging import lookup, stage
 
 
 def night_of(moment: str) -> Column:
@@ -34,7 +34,8 @@ def sky_coverage(pixels: DataFrame, headers: DataFrame, sky: SkyMap, bits: int =
     running total unites one sketch per night, so the calendar bounds its window.
     """
     dated = headers.select(*WARP, night_of("observed_at").alias("night")).where("night IS NOT NULL")
-    samples = stitch_patches(pixels.where(is_clean()).join(stage(dated.distinct()).side(), WARP), sky)
+    dated_pixels = lookup(pixels.where(is_clean()), stage(dated.distinct()).side(), WARP)
+    samples = stitch_patches(dated_pixels, sky)
     number = ravel(["grid_y", "grid_x"], [sky.size, sky.size])
     nights = samples.groupBy("night").agg(
         F.count("*").alias("n_samples"), F.hll_sketch_agg(number, bits).alias("sketch")

@@ -5,25 +5,30 @@ there. Warps and mosaics are tiles of the bordered patch with the planes image,
 mask; a pixel without data is null in the first two and NO_DATA in the mask.
 """
 
+from collections import Counter
+from collections.abc import Iterator
 from itertools import chain, product
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumatile.functions.wcs import grid_to_pixel
-from lumatile.model import EXPOSURE, NOT_GOOD, PATCH, SAT, WARP, YX, SkyMap
+from lumatile.functions.wcs import grid_to_pixel, pixel_to_grid
+from lumatile.model import EXPOSURE, NO_DATA, NOT_CLEAN, NOT_GOOD, PATCH, WARP, YX, SkyMap
 from lumatile.operators.arrow import map_groups, map_rows
 from lumatile.operators.sky.coadd import VARIANCE_CLIP
-from lumatile.operators.sky.exposures import PLANES, SIZE, usable_planes
-from lumatile.operators.sky.patches import with_patch_range
-from lumatile.operators.tiles import BOX, blank, bounding_box, box_slices, to_cells, values_of
+from lumatile.operators.sky.exposures import PLANES, Planes, planes_of, whole_tiles
+from lumatile.operators.sky.patches import PATCH_RANGE, with_patch_range
+from lumatile.operators.staging import checkpoint
+from lumatile.operators.tiles import BOX, SQUARE_SIDE, blank, box_slices, boxes, to_cells
 
 WARP_PLANES = "image array<double>, variance array<double>, mask array<int>"
-# Small patches are resampled together, in squares of about this many grid pixels a side.
-CANVAS_SIDE = 512
+# The grid is resampled in squares of up to this side, however many patches they touch.
+CANVAS_SIDE = 768
 # Pixels per vectorized step, chosen to stay in the processor's cache.
 BAND_PIXELS = 1 << 14
+# Where along its sides a tile is probed to find the part of the grid that it covers.
+OUTLINE = np.linspace(0, 1, 9)
 
 
 def _triangle(distance: np.ndarray) -> np.ndarray:
@@ -39,63 +44,74 @@ KERNELS = {"bilinear": (1, _triangle), "lanczos": (3, _lanczos3)}
 
 
 def warp(exposures: DataFrame, sky: SkyMap, kernel: str = "bilinear") -> DataFrame:
-    """One tile per exposure and patch that it gives a pixel to, with the exposure's flux_mag0.
+    """Tiles of the patches that each exposure gives pixels to, with the exposure's flux_mag0.
 
     A patch pixel is mapped back into the exposure and interpolated there. It has data only if
-    all taps of non-zero weight are good; its mask is the union of their masks.
+    all taps of non-zero weight are good; its mask is the union of their masks. The exposures
+    may be whole, or tiles that overlap by the kernel's reach and name their `core`.
     """
-    together = max(CANVAS_SIDE // sky.patch_size, 1)
-    extent = (sky.outer_size, sky.outer_size)
-
-    def warp_exposure(exposure):
-        mask = exposure.mask.reshape(exposure.height, exposure.width)
-        source = (*usable_planes(exposure, NOT_GOOD), mask)
-        all_px = range(exposure.px_first, exposure.px_last + 1)
-        all_py = range(exposure.py_first, exposure.py_last + 1)
-        for i, j in product(range(0, len(all_px), together), range(0, len(all_py), together)):
-            some_px, some_py = all_px[i : i + together], all_py[j : j + together]
-            canvas = _resample_patches(source, exposure.wcs, some_px, some_py, sky, kernel)
-            for px, py in product(some_px, some_py):
-                corner = (py - some_py[0]) * sky.patch_size, (px - some_px[0]) * sky.patch_size
-                planes = [plane[box_slices(corner, extent)] for plane in canvas]
-                if (filled := ~np.isnan(planes[0])).any():
-                    box = bounding_box(filled)
-                    yield px, py, extent, *box, *(plane[box_slices(*box)] for plane in planes)
-
-    labels = [*EXPOSURE, "flux_mag0"]
-    ranged = with_patch_range(exposures.select(*labels, *SIZE, "wcs", *PLANES), sky)
+    extent, step = (sky.outer_size, sky.outer_size), sky.patch_size
+
+    def overlaps(span: range, first: int, last: int) -> Iterator[tuple[int, int, int, int]]:
+        """Along one axis: a patch, where the overlap starts in it and in the span, its length."""
+        lowest, highest = (span[0] - sky.border) // step, (span[-1] + sky.border) // step
+        for patch in range(max(lowest, first), min(highest, last) + 1):
+            edge = patch * step - sky.border
+            start, stop = max(edge, span.start), min(edge + sky.outer_size, span.stop)
+            yield patch, start - edge, start - span.start, stop - start
+
+    def warp_tile(tile):
+        source = planes_of(tile).usable(NOT_GOOD)
+        for rows, columns in _canvases(tile, sky):
+            canvas = _resample(source, tile, rows, columns, sky, kernel)
+            downs = overlaps(rows, tile.py_first, tile.py_last)
+            for down, across in product(downs, overlaps(columns, tile.px_first, tile.px_last)):
+                (py, px), origin, corner, shape = zip(down, across, strict=True)
+                planes = canvas.box(corner, shape)
+                if not np.isnan(planes.image).all():
+                    yield px, py, extent, origin, shape, *planes
+
+    tiles, labels = whole_tiles(exposures), [*EXPOSURE, "flux_mag0"]
+    core = "core" if "core" in tiles.columns else "array(0, 0, height, width) AS core"
+    ranged = with_patch_range(tiles, sky).selectExpr(
+        *labels, *PATCH_RANGE, "wcs", "origin", "shape", core, *PLANES
+    )
     returns = f"px int, py int, extent array<int>, {BOX}, {WARP_PLANES}"
-    return map_rows(ranged, warp_exposure, returns, labels)
+    return map_rows(ranged, warp_tile, returns, labels)
 
 
-def mosaic(warps: DataFrame) -> DataFrame:
-    """One whole-patch tile per visit and patch, on the zero point of its lowest sensor.
+def mosaic(warps: DataFrame, side: int = SQUARE_SIDE) -> DataFrame:
+    """Tiles of one image per visit and patch, on the zero point of its lowest sensor.
 
-    Where sensors overlap the highest wins, as the plane `winner` records. Each row also has the
-    mosaic's stacking `weight` and, in `inputs`, what every sensor offered and supplied. Sensors
-    stream onto one canvas, so memory does not grow with their number.
+    Where sensors overlap the highest wins, as the plane `winner` records. Every tile has its
+    mosaic's stacking `weight`, and one of them lists in `inputs` what each sensor offered and
+    supplied. Sensors stream onto one canvas, so memory does not grow with their number.
     """
 
     def overlay(tiles):
         first = next(tiles)
-        image, variance = blank(first.extent, float), blank(first.extent, float)
-        mask, winner = blank(first.extent, np.int32), np.zeros(first.extent, np.int32)
-        offered = {}
+        canvas, winner = _blank_planes(first.extent), np.zeros(first.extent, np.int32)
+        offered = Counter()
         for tile in chain([first], tiles):
-            box, scale = box_slices(tile.origin, tile.shape), first.flux_mag0 / tile.flux_mag0
-            filled = ~np.isnan(values_of(tile, "image"))
-            np.copyto(image[box], values_of(tile, "image") * scale, where=filled)
-            np.copyto(variance[box], values_of(tile, "variance") * (scale * scale), where=filled)
-            np.copyto(mask[box], values_of(tile, "mask"), where=filled)
-            np.copyto(winner[box], tile.ccd, where=filled)
-            offered[tile.ccd] = int(filled.sum())
-
-        supplied = dict(zip(*np.unique(winner[~np.isnan(image)], return_counts=True), strict=True))
+            scale, (image, variance, mask) = first.flux_mag0 / tile.flux_mag0, planes_of(tile)
+            filled, target = ~np.isnan(image), canvas.box(tile.origin, tile.shape)
+            np.copyto(target.image, image * scale, where=filled)
+            np.copyto(target.variance, variance * (scale * scale), where=filled)
+            np.copyto(target.mask, mask, where=filled)
+            np.copyto(winner[box_slices(tile.origin, tile.shape)], tile.ccd, where=filled)
+            offered[tile.ccd] += np.count_nonzero(filled)
+
+        filled = ~np.isnan(canvas.image)
+        supplied = dict(zip(*np.unique(winner[filled], return_counts=True), strict=True))
         inputs = [(ccd, n_good, supplied.get(ccd, 0)) for ccd, n_good in offered.items()]
-        clean = np.isfinite(image) & (variance > 0) & (variance < np.inf) & (mask & SAT == 0)
-        weight = 1 / VARIANCE_CLIP.survivors(variance[clean]).mean() if clean.any() else None
-        geometry = first.extent, (0, 0), first.extent
-        yield first.flux_mag0, weight, inputs, *geometry, image, variance, mask, winner
+        variances = canvas.usable(NOT_CLEAN).variance
+        typical = VARIANCE_CLIP.survivors(variances[~np.isnan(variances)])
+        weight = 1 / typical.mean() if typical.size else None
+        for box in boxes(first.extent, side):
+            if filled[box_slices(*box)].any():
+                planes = *canvas.box(*box), winner[box_slices(*box)]
+                yield first.flux_mag0, weight, inputs, first.extent, *box, *planes
+                inputs = None
 
     returns = f"""flux_mag0 double, weight double,
                   inputs array<struct<ccd int, n_good int, n_won int>>,
@@ -112,6 +128,8 @@ def patch_cells(tiles: DataFrame, labels: list[str], **more_planes: str) -> Data
 def provenance(patch_list: DataFrame, mosaics: DataFrame) -> DataFrame:
     """For each exposure and assigned patch: the pixels that it offered (n_good) and supplied
     (n_won), the visit's number of sensors there (n_ccds), and the mosaic's weight."""
+    patch_list = checkpoint(patch_list)
+    mosaics = checkpoint(mosaics.where("inputs IS NOT NULL").select(*WARP, "weight", "inputs"))
     inputs = mosaics.selectExpr(*WARP, "inline(inputs)")
     visits = patch_list.groupBy(*WARP).agg(F.expr("int(count(*)) AS n_ccds"))
     weighted = visits.join(mosaics.select(*WARP, "weight"), WARP, "left")
@@ -120,49 +138,67 @@ def provenance(patch_list: DataFrame, mosaics: DataFrame) -> DataFrame:
     return joined.selectExpr(*EXPOSURE, *PATCH, *counts, "n_ccds", "weight")
 
 
-def _resample_patches(
-    source: tuple, wcs: dict, some_px: range, some_py: range, sky: SkyMap, kernel: str
-) -> list[np.ndarray]:
-    """The three planes over a rectangle of patches, with its outer border."""
-    grid_x, grid_y = (
-        np.arange(p[0] * sky.patch_size - sky.border, (p[-1] + 1) * sky.patch_size + sky.border)
-        for p in (some_px, some_py)
-    )
-    canvas = [blank((len(grid_y), len(grid_x)), plane.dtype) for plane in source]
-    height, width = source[0].shape
-    rows_per_band = max(BAND_PIXELS // len(grid_x), 1)
-    for top in range(0, len(grid_y), rows_per_band):
-        band = slice(top, top + rows_per_band)
+def _blank_planes(shape: tuple[int, int]) -> Planes:
+    return Planes(blank(shape, float), blank(shape, float), blank(shape, np.int32))
+
+
+def _canvases(tile: tuple, sky: SkyMap) -> Iterator[tuple[range, range]]:
+    """Grid rows and columns that cover a tile's core within its exposure's patches, in pieces."""
+    top, left, bottom, right = tile.core
+    x, y = left + (right - left) * OUTLINE, top + (bottom - top) * OUTLINE[:, None]
+    with np.errstate(all="ignore"):
+        grid_x, grid_y = np.nan_to_num(pixel_to_grid(x, y, tile.wcs, sky, np))
+
+    def spans(places: np.ndarray, first: int, last: int) -> list[range]:
+        start = max(int(places.min()) - 2, first * sky.patch_size - sky.border)
+        stop = min(int(places.max()) + 2, (last + 1) * sky.patch_size + sky.border)
+        return [range(at, min(at + CANVAS_SIDE, stop)) for at in range(start, stop, CANVAS_SIDE)]
+
+    rows = spans(grid_y, tile.py_first, tile.py_last)
+    return product(rows, spans(grid_x, tile.px_first, tile.px_last))
+
+
+def _resample(
+    source: Planes, tile: tuple, rows: range, columns: range, sky: SkyMap, kernel: str
+) -> Planes:
+    """The grid pixels that map into a tile's core; the others stay blank."""
+    canvas, (top, left, bottom, right) = _blank_planes((len(rows), len(columns))), tile.core
+    grid_x, grid_y = np.arange(columns.start, columns.stop), np.arange(rows.start, rows.stop)
+    rows_per_band = max(BAND_PIXELS // len(columns), 1)
+    for at in range(0, len(rows), rows_per_band):
+        band = slice(at, at + rows_per_band)
         with np.errstate(all="ignore"):
-            x, y = grid_to_pixel(grid_x, grid_y[band, None], wcs, sky, np)
-        inside = _taps_fit(x, width, kernel) & _taps_fit(y, height, kernel)
-        if inside.any():
-            results = _interpolate(source, x[inside], y[inside], kernel)
-            for plane, values in zip(canvas, results, strict=True):
-                plane[band][inside] = values
-    canvas[2][np.isnan(canvas[0])] = blank((), np.int32)
+            x, y = grid_to_pixel(grid_x, grid_y[band, None], tile.wcs, sky, np)
+        owned = (x >= left) & (x < right) & (y >= top) & (y < bottom)
+        x, y = x - tile.origin[1], y - tile.origin[0]
+        owned &= _taps_fit(x, tile.shape[1], kernel) & _taps_fit(y, tile.shape[0], kernel)
+        results = _interpolate(source, x[owned], y[owned], kernel)
+        for plane, values in zip(canvas, results, strict=True):
+            plane[band][owned] = values
+    canvas.mask[np.isnan(canvas.image)] = NO_DATA
     return canvas
 
 
 def _taps_fit(position: np.ndarray, length: int, kernel: str) -> np.ndarray:
-    margin = np.where(position == np.floor(position), 0, KERNELS[kernel][0] - 1)
+    margin = (KERNELS[kernel][0] - 1) * (position != np.floor(position))
     return (position >= margin) & (position <= length - 1 - margin)
 
 
 def _taps(position: np.ndarray, kernel: str) -> list[tuple[np.ndarray, np.ndarray]]:
     """Index and weight of each tap along one axis.
 
-    At a whole position only one pixel has weight; all taps then point at that pixel, which
-    leaves its neighbours out without a special case further on.
+    At a whole position only one pixel has weight. The other taps then point at that pixel too,
+    which leaves its neighbours out without a special case further on.
     """
     reach, profile = KERNELS[kernel]
-    base = np.floor(position)
-    indexes = base + np.arange(1 - reach, reach + 1)[:, None] * (position != base)
-    weights = profile(position - indexes)
+    base, offsets = np.floor(position), np.arange(1 - reach, reach + 1)[:, None]
+    counts = (position != base) | (offsets == 0)
+    indexes = base + offsets * counts
+    weights = profile(position - indexes) * counts
     return list(zip(indexes.astype(np.intp), weights / weights.sum(axis=0), strict=True))
 
 
-def _interpolate(source: tuple, x: np.ndarray, y: np.ndarray, kernel: str) -> tuple:
+def _interpolate(source: Planes, x: np.ndarray, y: np.ndarray, kernel: str) -> tuple:
     """Pixels that are not good are NaN in the source, and spoil every result that taps them."""
     image, variance, mask = source
     value, spread, flags = np.zeros(len(x)), np.zeros(len(x)), np.zeros(len(x), mask.dtype)

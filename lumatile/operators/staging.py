@@ -66,6 +66,22 @@ def join_side(df: DataFrame, max_rows: int, max_entries: float = inf) -> DataFra
     return df.hint("broadcast" if fits else "merge")
 
 
+def lookup(cells: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join many cells to a `join_side` on several integer keys, none of them null.
+
+    Spark probes a table with one long key about twice as fast as one with a composite key. So
+    the join is on a hash of the keys, and a bitwise comparison then rules out collisions.
+    """
+    theirs = {key: f"side_{key}" for key in keys}
+    same_hash = " = ".join(
+        f"xxhash64({', '.join(f'bigint({name})' for name in names)})"
+        for names in (keys, theirs.values())
+    )
+    differences = " | ".join(f"({key} ^ {other})" for key, other in theirs.items())
+    matches = F.expr(f"{same_hash} AND ({differences}) = 0")
+    return cells.join(side.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+
+
 def salted_join(
     many: DataFrame, one: DataFrame, keys: Sequence[str], salt_from: str, ways: int = 16
 ) -> DataFrame:

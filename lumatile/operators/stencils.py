@@ -6,15 +6,16 @@ and the result does not depend on where the cuts fall.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import product
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from lumatile.operators.arrow import map_rows
 from lumatile.operators.tiles import (
     BOX,
     CUBE_SIDE,
+    SQUARE_SIDE,
     box_slices,
     cubes,
     labels_of,
@@ -25,7 +26,7 @@ from lumatile.operators.tiles import (
     without_halo,
 )
 
-SQUARE_SIDE = 256
+MEDIAN_BLOCK, MEDIAN_BANDS = 15, 64
 
 
 def map_tiles(
@@ -119,15 +120,38 @@ def median_filter(tiles: DataFrame, radius: int, passes: int, keep_halo: int = 0
 
 
 def _cube_medians(window: np.ndarray, radius: int) -> np.ndarray:
-    """Sorting small integer ranks is vectorized, and several times faster than selecting floats."""
-    levels, ranks = np.unique(window, return_inverse=True)
-    cube = (2 * radius + 1,) * window.ndim
-    neighbours = sliding_window_view(ranks.reshape(window.shape).astype(np.int32), cube)
-    middles = np.empty(neighbours.shape[: window.ndim], np.int32)
-    for i, slab in enumerate(neighbours):
-        ordered = np.sort(slab.reshape(*middles.shape[1:], -1))
-        middles[i] = ordered[..., ordered.shape[-1] // 2]
-    return levels[middles]
+    """The medians of all full cubes in a window, a cache-sized block at a time."""
+    medians = np.empty([length - 2 * radius for length in window.shape])
+    for origin in product(*(range(0, length, MEDIAN_BLOCK) for length in medians.shape)):
+        block = window[box_slices(origin, [MEDIAN_BLOCK + 2 * radius] * window.ndim)]
+        medians[box_slices(origin, [MEDIAN_BLOCK] * window.ndim)] = _block_medians(block, radius)
+    return medians
+
+
+def _block_medians(block: np.ndarray, radius: int) -> np.ndarray:
+    """Exact medians without sorting each cube.
+
+    The block is sorted once and divided into bands of consecutive ranks. Box sums count, for
+    all cubes at once, their values below each band, which shows the band that holds a cube's
+    median. What remains is to count through that one band's members inside the cube.
+    """
+    width, order = 2 * radius + 1, np.argsort(block, axis=None)
+    band_size, middle = -(-block.size // MEDIAN_BANDS), width**block.ndim // 2
+    bands = np.empty(block.shape, np.uint8)
+    bands.flat[order] = np.arange(block.size) // band_size
+    is_below = bands[..., None] < np.arange(MEDIAN_BANDS, dtype=np.uint8)
+    counter = np.min_scalar_type(width**block.ndim)
+    below = separable_sum(is_below.astype(counter), np.ones(width, counter), block.ndim)
+    band = np.count_nonzero(below <= middle, axis=-1) - 1
+
+    members = np.pad(order, (0, -block.size % band_size), "edge").reshape(-1, band_size)
+    places, in_cube = np.unravel_index(members, block.shape), True
+    for place, corner in zip(places, np.indices(band.shape, np.uint16, sparse=True), strict=True):
+        # Unsigned differences wrap around, so one comparison tests both faces of the cube.
+        in_cube = in_cube & (place.astype(np.uint16)[band] - corner[..., None] < width)
+    to_skip = middle - np.take_along_axis(below, band[..., None], axis=-1)
+    chosen = np.argmax(np.cumsum(in_cube, axis=-1, dtype=np.int32) > to_skip, axis=-1)
+    return block.ravel()[members[band, chosen]]
 
 
 def noise_level(volume: np.ndarray) -> float:
@@ -158,15 +182,16 @@ def _face_neighbours(window: np.ndarray) -> list[np.ndarray]:
     ]
 
 
-def separable_sum(window: np.ndarray, taps: np.ndarray) -> np.ndarray:
-    """Filter every axis of a window with the same symmetric taps, using up its halo."""
+def separable_sum(window: np.ndarray, taps: np.ndarray, rank: int | None = None) -> np.ndarray:
+    """Filter all axes of a window, or the first `rank`, with symmetric taps. Uses up its halo."""
     radius = len(taps) // 2
-    for axis in range(window.ndim):
+    for axis in range(rank or window.ndim):
         length, before = window.shape[axis] - 2 * radius, (slice(None),) * axis
         shifted = [window[(*before, slice(i, i + length))] for i in range(len(taps))]
         window = taps[radius] * shifted[radius]
         for i in range(radius):
-            window += taps[i] * (shifted[i] + shifted[-1 - i])
+            pair = shifted[i] + shifted[-1 - i]
+            window += pair if taps[i] == 1 else taps[i] * pair
     return window
 
 

@@ -13,11 +13,12 @@ from itertools import chain, pairwise, product
 from math import prod
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumatile.functions import ColumnLike, column
-from lumatile.functions.indexing import block_id, ravel, unravel
+from lumatile.functions.indexing import block_id, ravel
 from lumatile.model import NO_DATA
 from lumatile.operators.arrow import GEOMETRY, map_groups, map_partitions, map_rows, output_schema
 
@@ -26,6 +27,8 @@ BOX = "origin array<int>, shape array<int>"
 # Sides of 3-D tiles. Each divides the one before, so finer tiles never straddle coarser ones.
 CUBE_SIDES = (48, 24, 12, 6, 3, 1)
 CUBE_SIDE = CUBE_SIDES[0]
+# The side of 2-D tiles. Rows of a few megabytes keep the JVM's buffers small.
+SQUARE_SIDE = 512
 # The most values that are brought together when a tile is gathered across images.
 GROUP_VALUES = 4 << 20
 # The most values that a task holds as running sums before it hands them to the shuffle.
@@ -108,21 +111,18 @@ def to_cells(
 
     Runs in generated JVM code without a shuffle. Floats are widened to double.
     """
-    kinds = dict(tiles.dtypes)
-    leading = next(iter(planes.values()))
-    exploded = tiles.selectExpr(
-        "*",
-        *(f"origin[{i}] AS start_{i}" for i in range(len(axes))),
-        *(f"shape[{i}] AS length_{i}" for i in range(len(axes))),
-    ).selectExpr("*", f"posexplode({leading}) AS (position, entry)")
-    offsets = unravel("position", [f"length_{i}" for i in range(len(axes))])
-    coordinates = [(F.col(f"start_{i}") + offsets[i]).alias(name) for i, name in enumerate(axes)]
+    kinds, leading = dict(tiles.dtypes), next(iter(planes.values()))
+    box, coordinates, rest = [], [], "position"
+    for i, axis in reversed(list(enumerate(axes))):
+        box += [f"origin[{i}] AS start_{i}", f"shape[{i}] AS length_{i}"]
+        coordinates.insert(0, f"start_{i} + {f'{rest} % length_{i}' if i else rest} AS {axis}")
+        rest = f"int({rest} div length_{i})"
     values = []
     for name, plane in planes.items():
         value = "entry" if plane == leading else f"get({plane}, position)"
-        widened = f"double({value})" if kinds[plane] == "array<float>" else value
-        values.append(F.expr(f"{widened} AS {name}"))
-    return exploded.select(*labels, *coordinates, *values)
+        values.append(f"{f'double({value})' if kinds[plane] == 'array<float>' else value} AS {name}")
+    exploded = tiles.selectExpr("*", *box).selectExpr("*", f"posexplode({leading}) (position, entry)")
+    return exploded.selectExpr(*labels, *coordinates, *values)
 
 
 def pack_cells(
@@ -135,32 +135,43 @@ def pack_cells(
 ) -> DataFrame:
     """Pack sparse cells into dense tiles, with one plane per `plane=column`.
 
-    Tiles without a cell do not exist. Gaps are null, or NO_DATA in an integer plane.
+    Tiles without a cell do not exist. Gaps are null, or NO_DATA in an integer plane. Each batch
+    of cells is first bundled by tile, so the shuffle moves arrays rather than a row per cell.
     """
-    starts = [f"start_{i}" for i in range(len(axes))]
-    placed = cells.withColumns(
-        {start: F.col(c) - F.pmod(c, F.lit(side)) for start, c in zip(starts, axes, strict=True)}
-    )
-    shape = [F.least(F.lit(side), n - F.col(s)) for s, n in zip(starts, extent, strict=True)]
-    position = ravel([F.col(c) - F.col(s) for c, s in zip(axes, starts, strict=True)], shape)
-    entry = F.struct(position.cast("int").alias("position"), *planes.values())
-    packed = placed.groupBy(*keys, *starts).agg(F.collect_list(entry).alias("entries"))
-    listed = packed.select(
+    starts = [f"start_{axis}" for axis in axes]
+    lengths = [f"least({side}, {n} - {start})" for start, n in zip(starts, extent, strict=True)]
+    position = ravel([F.pmod(axis, F.lit(side)) for axis in axes], [*map(F.expr, lengths)])
+    placed = cells.selectExpr("*", *(f"{a} - pmod({a}, {side}) AS start_{a}" for a in axes)).select(
         *keys,
-        F.lit(list(extent)).alias("extent"),
-        F.array(*starts).alias("origin"),
-        F.array(*shape).alias("shape"),
-        F.col("entries.position"),
-        *(F.col(f"entries.{source}").alias(plane) for plane, source in planes.items()),
+        *starts,
+        position.cast("int").alias("position"),
+        *(F.col(source).alias(plane) for plane, source in planes.items()),
     )
-
-    def scatter(tile):
-        dense = [blank(prod(tile.shape), getattr(tile, plane).dtype) for plane in planes]
-        for target, plane in zip(dense, planes, strict=True):
-            target[tile.position] = getattr(tile, plane)
+    tile_key, listed = [*keys, *starts], ["position", *planes]
+
+    def bundle(batches):
+        for batch in batches:
+            groups = pa.table(batch).group_by(tile_key, use_threads=False)
+            bundles = groups.aggregate([(name, "list") for name in listed])
+            yield from bundles.rename_columns({f"{n}_list": n for n in listed}).to_batches()
+
+    def scatter(bundles):
+        first = next(bundles)
+        dense = [blank(prod(first.shape), getattr(first, plane).dtype) for plane in planes]
+        for part in chain([first], bundles):
+            for target, plane in zip(dense, planes, strict=True):
+                target[part.position] = getattr(part, plane)
         yield dense
 
-    return map_rows(listed, scatter, plane_ddl(listed, list(planes)), [*keys, *GEOMETRY])
+    lists = ", ".join(f"{name} array<{kind}>" for name, kind in placed.dtypes[len(tile_key) :])
+    bundled = placed.mapInArrow(bundle, output_schema(placed, tile_key, lists)).selectExpr(
+        *keys,
+        f"array({', '.join(map(str, extent))}) AS extent",
+        f"array({', '.join(starts)}) AS origin",
+        f"array({', '.join(lengths)}) AS shape",
+        *listed,
+    )
+    return map_groups(bundled, [*keys, *GEOMETRY], scatter, plane_ddl(bundled, list(planes)))
 
 
 def assemble_images(
@@ -172,13 +183,7 @@ def assemble_images(
     """Paste tiles back into one row per image, for file formats that need it in one piece."""
 
     def paste(group):
-        first = next(group)
-        images = [blank(first.extent, getattr(first, plane).dtype) for plane in planes]
-        for tile in chain([first], group):
-            for image, plane in zip(images, planes, strict=True):
-                image[box_slices(tile.origin, tile.shape)] = values_of(tile, plane)
-        whole = first._replace(origin=(0,) * len(first.extent), shape=first.extent)
-        yield *(getattr(whole, name) for name in [*labels, *GEOMETRY]), *images
+        yield pasted(group, planes)[len(keys) :]
 
     columns = [*labels, *GEOMETRY, *planes]
     return map_groups(tiles.select(*keys, *columns), keys, paste, plane_ddl(tiles, columns))
@@ -254,6 +259,26 @@ def from_series(series: DataFrame, order: str, value: str = "v") -> DataFrame:
     return series.selectExpr("*", entries).drop("members", "series")
 
 
+def checksum(plane: ColumnLike) -> Column:
+    """The sum of (position + 1) * value over an array's finite entries.
+
+    Weighing by position makes the sum notice values that are merely in the wrong place. Spark
+    interprets its lambda functions entry by entry, which is slower than the trip to NumPy.
+    """
+
+    def weighted_sums(lists: pa.Array) -> pa.Array:
+        values = lists.flatten().to_numpy(zero_copy_only=False)
+        lengths = lists.value_lengths().fill_null(0).to_numpy()
+        firsts = np.cumsum(lengths) - lengths
+        terms = np.arange(1.0, len(values) + 1) - np.repeat(firsts, lengths)
+        terms *= np.where(np.isfinite(values), values, 0)
+        sums = np.zeros(len(lists))
+        sums[lengths > 0] = np.add.reduceat(terms, firsts[lengths > 0])
+        return pa.array(sums, mask=lists.is_null().to_numpy(zero_copy_only=False))
+
+    return F.arrow_udf(weighted_sums, "double")(column(plane))
+
+
 def labels_of(tiles: DataFrame) -> list[str]:
     """The columns that stay the same when the `data` plane is cut."""
     return [name for name in tiles.columns if name not in ("origin", "shape", "data")]
@@ -279,6 +304,22 @@ def pieces(tile: tuple, grid: Grid, halo: int = 0) -> Iterator[tuple]:
             yield tile._replace(origin=origin, shape=shape, data=values[window])
 
 
+def pasted(tiles: Iterator[tuple], planes: Sequence[str]) -> tuple:
+    """Inside a kernel: an image's tile rows as one row for the whole image, blank where uncovered."""
+    first = next(tiles)
+    images = {plane: blank(first.extent, getattr(first, plane).dtype) for plane in planes}
+    for tile in chain([first], tiles):
+        for plane, image in images.items():
+            image[box_slices(tile.origin, tile.shape)] = values_of(tile, plane)
+    return first._replace(origin=(0,) * len(first.extent), shape=first.extent, **images)
+
+
+def boxes(extent: Sequence[int], side: int) -> Iterator[tuple[tuple, tuple]]:
+    """The origin and shape of each cube of an image, smaller at the far edges."""
+    for origin in product(*(range(0, length, side) for length in extent)):
+        yield origin, tuple(min(side, n - start) for start, n in zip(origin, extent, strict=True))
+
+
 def overhang(tile: tuple, halo: int) -> list[tuple[int, int]]:
     """How far a tile's halo reaches beyond the image, before and after each axis."""
     return [

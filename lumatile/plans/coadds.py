@@ -9,9 +9,9 @@ from lumatile.model import PATCH, PATCH_PIXEL, WARP, SkyMap
 from lumatile.operators.clipping import ClipRule, Clipped, sigma_clip
 from lumatile.operators.sky import coadd
 from lumatile.operators.sky.patches import stitch_patches
-from lumatile.operators.staging import Staged, checkpoint, stage
+from lumatile.operators.staging import Staged, checkpoint, lookup, stage
 from lumatile.plans.loading import load_stack_dumps
-from lumatile.sources.store import Table, patch_table, save_by_patch, sky_region
+from lumatile.sources.store import Table, by_patch, save
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +42,9 @@ def _store_clipped(clipped: Clipped, output: str) -> DataFrame:
     spark, left = clipped.samples.sparkSession, clipped.samples_left()
     log.info("samples at the start and after each pass: %s", left)
     counts = f"posexplode(array({', '.join(f'{n}L' for n in left)})) AS (pass_no, n_samples)"
-    Table(spark, f"{output}/clip_report").save(spark.range(1, numPartitions=1).selectExpr(counts))
+    save(spark.sql(f"SELECT {counts}"), f"{output}/clip_report")
     sums = clipped.groups().selectExpr(*clipped.by, "n_samples", "n_used", "total AS coadd")
-    return Table(spark, f"{output}/coadd").save(sums)
+    return save(sums, f"{output}/coadd")
 
 
 def converged_coadd(
@@ -53,15 +53,14 @@ def converged_coadd(
     """Sum each patch pixel's visits once no outlier is left. Stores `coadd` by patch."""
     groups = sigma_clip(coadd.flux_samples(pixels), PATCH_PIXEL, "v", rule).groups()
     sums = groups.selectExpr(*PATCH_PIXEL, "n_samples", "n_used", "n_rounds", "total AS coadd")
-    return save_by_patch(sums, f"{output}/coadd", sky)
+    return save(sums, f"{output}/coadd", by_patch(sky))
 
 
 def weighted_coadd(pixels: DataFrame, headers: DataFrame, sky: SkyMap, output: str) -> DataFrame:
     """Store the weighted mean `coadd` by patch, and the `left_out_warps` with their reasons."""
     warps = coadd.contributing_warps(pixels, headers)
-    left_out = coadd.left_out_warps(pixels, headers, warps)
-    Table(pixels.sparkSession, f"{output}/left_out_warps").save(left_out)
-    return save_by_patch(coadd.weighted_coadd(pixels, warps), f"{output}/coadd", sky)
+    save(coadd.left_out_warps(pixels, headers, warps), f"{output}/left_out_warps")
+    return save(coadd.weighted_coadd(pixels, warps), f"{output}/coadd", by_patch(sky))
 
 
 class CoaddStore:
@@ -74,15 +73,14 @@ class CoaddStore:
     INPUTS = "visit bigint, px int, py int, weight double, scale double, written_at timestamp_ntz"
 
     def __init__(self, spark: SparkSession, location: str, sky: SkyMap):
-        self._sky = sky
-        self._coadd = patch_table(spark, f"{location}/coadd")
-        self._inputs = patch_table(spark, f"{location}/inputs")
+        self._coadd = Table(spark, f"{location}/coadd", by_patch(sky))
+        self._inputs = Table(spark, f"{location}/inputs", by_patch(sky))
 
     def coadd(self) -> DataFrame:
-        return self._coadd.load(f"{self.COADD}, region bigint").drop("region")
+        return self._coadd.load(self.COADD)
 
     def inputs(self) -> DataFrame:
-        return self._inputs.load(f"{self.INPUTS}, region bigint").drop("region")
+        return self._inputs.load(self.INPUTS)
 
     def summary(self) -> DataFrame:
         """Per patch: its warps and when they were written, and the totals of its pixels."""
@@ -98,26 +96,24 @@ class CoaddStore:
         )
         return warps.join(totals, PATCH)
 
-    def refresh(self, pixels: DataFrame, headers: DataFrame, arrivals: DataFrame) -> int:
-        """Rebuild the patches to which the warps in `arrivals` add something; return how many.
+    def refresh(self, pixels: DataFrame, arrivals: DataFrame) -> int:
+        """Rebuild the patches to which newly arrived warps contribute; return how many warps do.
 
-        `pixels` and `headers` are the archive, arrivals included. A patch is always rebuilt
-        from all its warps, so a run that is repeated or was cut short cannot count one twice.
+        `arrivals` are their headers, and `pixels` is the whole archive. A patch is always
+        rebuilt from all its warps, with the stored weights of the earlier ones, so a run that is
+        repeated or was cut short cannot count a warp twice.
         """
-        unseen = arrivals.select(*WARP).distinct().join(self.inputs(), WARP, "left_anti")
-        unseen = stage(unseen).side()
-        near = [table.join(unseen, PATCH, "left_semi") for table in (pixels, headers)]
-        warps = coadd.contributing_warps(*near)
-        gaining = warps.table.join(unseen, WARP, "left_semi").select(*PATCH).distinct()
-        touched = stage(gaining.withColumn("region", sky_region(self._sky)))
-        if touched.rows:
-            wanted = Staged(warps.table.join(touched.side(), PATCH, "left_semi"), warps.rows, {})
-            inputs = wanted.table.select(*self.inputs().columns)
-            self._replace_patches(self._coadd, coadd.weighted_coadd(pixels, wanted), touched)
-            self._replace_patches(self._inputs, inputs, touched)
-        return touched.rows
-
-    def _replace_patches(self, table: Table, rows: DataFrame, touched: Staged) -> None:
-        rows = rows.withColumn("region", sky_region(self._sky))
-        neighbours = table.load(rows.schema, touched.table).join(touched.side(), PATCH, "left_anti")
-        table.replace_folders(rows.unionByName(neighbours))
+        unseen = stage(coadd.distinct_headers(arrivals).join(self.inputs(), WARP, "left_anti"))
+        if not unseen.rows:
+            return 0
+        new = coadd.contributing_warps(lookup(pixels, unseen.side(), WARP, "semi"), unseen.table)
+        touched = stage(new.table.select(*PATCH).distinct())
+        nearby = self._inputs.load(self.INPUTS, touched.table)
+        inputs = stage(nearby.union(new.table.select(*nearby.columns)))
+
+        wanted = Staged(inputs.table.join(touched.side(), PATCH, "left_semi"), inputs.rows, {})
+        stored = self._coadd.load(self.COADD, touched.table)
+        neighbours = stored.join(touched.side(), PATCH, "left_anti")
+        self._coadd.replace_folders(coadd.weighted_coadd(pixels, wanted).union(neighbours))
+        self._inputs.replace_folders(inputs.table)
+        return new.rows

@@ -27,24 +27,23 @@ from lumatile.operators.staging import checkpoint, join_side, stage
 from lumatile.operators.tiles import CUBE_SIDE, assemble_images, cubes, cut_tiles
 from lumatile.sources.files import exists, file_table, read_text
 from lumatile.sources.nifti import read_nifti, write_nifti
-from lumatile.sources.store import Table, empty_table
+from lumatile.sources.store import Table, clustered_by, empty_table, folder_per, save
 
 log = logging.getLogger(__name__)
 
 MASK_FILE, DENOISED_FILE = "mask.nii.gz", "denoised.nii.gz"
 MAP_FILES = {"fa.nii.gz": fractional_anisotropy, "md.nii.gz": mean_diffusivity}
-
-
-def subject_table(spark: SparkSession, path: str, *order: str) -> Table:
-    return Table(spark, path, "subject_id", order)
+BY_SUBJECT = clustered_by("subject_id")
+# Each mask has a folder of its own, so that a resumed run need not touch the finished ones.
+MASK_LAYOUT = folder_per("subject_id")
 
 
 def store_brain_masks(uploads: DataFrame, gradient_files: DataFrame, output: str) -> DataFrame:
     """Store `masks` by subject, and `rejected_subjects` for those that get none."""
-    spark, volumes = uploads.sparkSession, kept_volumes(uploads)
+    volumes = kept_volumes(uploads)
     parsed = checkpoint(parse_gradient_files(gradient_files))
     _screen_subjects(_subjects_of(uploads, parsed), volumes, parsed, None, output)
-    return subject_table(spark, f"{output}/masks").save(brain_masks(volumes, gradient_rows(parsed)))
+    return save(brain_masks(volumes, gradient_rows(parsed)), f"{output}/masks", MASK_LAYOUT)
 
 
 def resume_brain_masks(volumes: ImageSet, gradients: DataFrame, output: str) -> DataFrame:
@@ -64,7 +63,7 @@ def resume_brain_masks(volumes: ImageSet, gradients: DataFrame, output: str) ->
     reused = stage(finished_masks().selectExpr(*SUBJECT, "true AS reused")).side()
     missing = b0_volumes(volumes, gradients).exclude(reused, SUBJECT).staged()
     if missing.max_images:
-        subject_table(spark, path).replace_folders(brain_masks(missing, gradients))
+        Table(spark, path, MASK_LAYOUT).replace_folders(brain_masks(missing, gradients))
     return (
         finished_masks()
         .join(reused, SUBJECT, "left")
@@ -85,7 +84,6 @@ def tensors_from_volumes(
     Stores `rejected_subjects`, `masks`, and `tensors` by subject and block, and returns the
     latter: one row per brain voxel with its eigenvalues, eigenvectors, fa and md.
     """
-    spark = uploads.sparkSession
     if n_subjects is not None:
         chosen = first_keys(uploads, "subject_id", n_subjects)
         uploads, gradient_files = (t.join(chosen, SUBJECT, "semi") for t in (uploads, gradient_files))
@@ -95,7 +93,7 @@ def tensors_from_volumes(
     accepted = _screen_subjects(_subjects_of(uploads, parsed), volumes, parsed, scans, output)
     scans = scans.restrict(accepted, SUBJECT).staged()
 
-    masks = subject_table(spark, f"{output}/masks").save(brain_masks(scans, gradients))
+    masks = save(brain_masks(scans, gradients), f"{output}/masks", MASK_LAYOUT)
     denoised = denoise(scans.load().select(*VOLUME, *GEOMETRY, "data"), masks, method)
     eigen = tensors.decompose(tensors.fit_tensors(tensors.with_signal(scans, denoised), masks), 3)
 
@@ -103,7 +101,7 @@ def tensors_from_volumes(
     cells = tensors.voxels(eigen, planes, [*SUBJECT, "extent"]).where("inside")
     block = block_id(XYZ, components("extent", XYZ), blocks_per_axis)
     fits = tensors.with_measures(cells).withColumn("block_id", block).drop("extent", "inside")
-    return subject_table(spark, f"{output}/tensors", "block_id").save(fits)
+    return save(fits, f"{output}/tensors", clustered_by("subject_id", "block_id"))
 
 
 def maps_from_files(
@@ -164,18 +162,22 @@ def maps_from_files(
     return tensors.anisotropy_maps(eigen)
 
 
+def tissue_features(volumes: ImageSet, gradients: DataFrame) -> DataFrame:
+    """What the tissue classifier needs of every voxel, from its ordinary least-squares tensor."""
+    scans = tensors.scan_designs(volumes, gradients)
+    fits = tensors.fit_tensors(scans, brain_masks(scans, gradients), weighted=False, fit_outside=True)
+    return tissue.voxel_features(tensors.decompose(fits))
+
+
 def train_tissue_classifier(
     volumes: ImageSet, gradients: DataFrame, labels: DataFrame, output: str
 ) -> DataFrame:
     """Learn tissues from hand labels, and predict them for all brain and labelled voxels.
 
-    Every fifth voxel is held out of training. Saves `model`, which `PipelineModel.load` and
-    `tissue.classify` apply to further subjects, and the table `accuracy` by tissue.
+    Every fifth voxel is held out of training. Saves the table `accuracy` by tissue, and `model`,
+    which `tissue.classify` applies to the `tissue_features` of further subjects.
     """
-    masks = brain_masks(volumes, gradients)
-    scans = tensors.scan_designs(volumes, gradients)
-    eigen = tensors.decompose(tensors.fit_tensors(scans, masks, weighted=False, fit_outside=True))
-    described = tissue.voxel_features(eigen)
+    described = tissue_features(volumes, gradients)
     labelled = described.join(tissue.agreed_labels(labels), tissue.VOXEL, "left")
     wanted = labelled.where("inside OR truth IS NOT NULL")
     voxels = checkpoint(wanted.selectExpr("*", "(x + y + z) % 5 = 0 AS held_out"))
@@ -187,7 +189,7 @@ def train_tissue_classifier(
     scores = predicted.where("held_out AND truth IS NOT NULL").rollup("truth").agg(
         F.expr("count(*) AS n_voxels"), F.expr("avg(int(predicted = truth)) AS accuracy")
     )
-    for truth, n, accuracy in Table(labels.sparkSession, f"{output}/accuracy").save(scores).collect():
+    for truth, n, accuracy in save(scores, f"{output}/accuracy").collect():
         log.info("held-out accuracy on %d voxels of %s: %.3f", n, truth or "any tissue", accuracy)
     return predicted.select(*tissue.VOXEL, "truth", "held_out", "predicted")
 
@@ -223,8 +225,7 @@ def _screen_subjects(
                      WHEN count(has_b0) = 0 THEN 'no_b0_volume'
                      WHEN count(has_rank) = 0 THEN 'design_lacks_rank' END AS reason"""
     screened = stage(facts.groupBy(*SUBJECT).agg(F.expr(reason)))
-    rejected = Table(parsed.sparkSession, f"{output}/rejected_subjects")
-    rejected.save(screened.table.where("reason IS NOT NULL"))
+    save(screened.table.where("reason IS NOT NULL"), f"{output}/rejected_subjects")
     return screened.table.where("reason IS NULL").select(*SUBJECT)
 
 

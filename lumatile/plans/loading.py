@@ -14,7 +14,7 @@ from lumatile.operators.mri.gradients import gradient_rows, parse_gradient_files
 from lumatile.operators.staging import checkpoint
 from lumatile.sources import fits, nifti, planes, text_dumps
 from lumatile.sources.files import file_table
-from lumatile.sources.store import Table, save_with_rejects
+from lumatile.sources.store import Table, clustered_by, save
 
 Source = str | DataFrame
 LINE_ORDER = ["file_id", "line_no"]
@@ -47,32 +47,33 @@ def load_gradients(files: DataFrame, output: str) -> DataFrame:
     """The gradients of the valid subjects; the others are stored as `invalid_subjects`."""
     parsed = checkpoint(parse_gradient_files(files))
     invalid = parsed.where("reason IS NOT NULL").select("subject_id", "reason")
-    Table(files.sparkSession, f"{output}/invalid_subjects").save(invalid)
+    save(invalid, f"{output}/invalid_subjects")
     return gradient_rows(parsed)
 
 
 def ingest_fits(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Decode exposure files into the table `exposures`, by visit."""
     decoded = fits.read_fits(fits.exposure_files(file_table(spark, source)))
-    return save_with_rejects(decoded.drop("keywords"), f"{output}/exposures", ["visit"])[0]
+    table = Table(spark, f"{output}/exposures", clustered_by("visit").in_place())
+    return table.save_with_rejects(decoded)[0]
 
 
 def catalog_fits(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Store the headers of exposure files as `fits_catalog`, without reading their pixels."""
-    headers = fits.read_fits(fits.exposure_files(file_table(spark, source)), pixels=False)
-    return Table(spark, f"{output}/fits_catalog").save(headers)
+    headers = fits.read_fits_headers(fits.exposure_files(file_table(spark, source)))
+    return save(headers.drop("file_bytes", "root"), f"{output}/fits_catalog")
 
 
 def ingest_nifti(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Decode NIfTI files into the table `volumes`, one row per volume with its affine."""
     decoded = nifti.read_nifti(nifti.nifti_files(file_table(spark, source)))
-    return save_with_rejects(decoded, f"{output}/volumes")[0]
+    return Table(spark, f"{output}/volumes").save_with_rejects(decoded)[0]
 
 
 def catalog_nifti(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Store the headers of NIfTI files as `nifti_catalog`."""
     headers = nifti.read_nifti_headers(nifti.nifti_files(file_table(spark, source)))
-    return Table(spark, f"{output}/nifti_catalog").save(headers)
+    return save(headers, f"{output}/nifti_catalog")
 
 
 def load_stack_dumps(spark: SparkSession, source: Source, output: str) -> DataFrame:
@@ -86,8 +87,7 @@ def load_ccd_dumps(spark: SparkSession, source: Source, output: str) -> DataFram
     """Load dumps of sensor pixels into the table `pixels`, by visit."""
     parsed = text_dumps.parse_ccd_lines(text_dumps.read_lines(spark, source, "file_id"))
     current = latest(_accepted_lines(parsed, output), [*EXPOSURE, "x", "y"], LINE_ORDER)
-    table = Table(spark, f"{output}/pixels", "visit", ["ccd", "y", "x"])
-    return table.save(current.drop(*LINE_ORDER))
+    return save(current.drop(*LINE_ORDER), f"{output}/pixels", clustered_by(*EXPOSURE, "y", "x"))
 
 
 def load_series_dumps(
@@ -95,28 +95,29 @@ def load_series_dumps(
 ) -> DataFrame:
     """Load wide dumps into the table `series`, by subject, with one row per voxel.
 
-    In a folder, a subject's dump is a file `<subject>.csv` or the parts in a folder of its own.
+    In a folder, a subject's dump is a file `<subject>.csv` or a folder `subject_id=<subject>`.
     """
     lines = text_dumps.read_lines(spark, source, "subject_id", text_dumps.SUBJECT_IN_PATH)
     parsed = text_dumps.parse_series_lines(lines.distinct(), length)
     series = _accepted_lines(parsed, output).withColumnRenamed("line_no", "voxel")
-    return Table(spark, f"{output}/series", "subject_id", ["voxel"]).save(series)
+    return save(series, f"{output}/series", clustered_by("subject_id", "voxel"))
 
 
 def _accepted_lines(parsed: DataFrame, output: str) -> DataFrame:
     """Parse once, store the rejected lines as `rejected_lines` and pass the others on."""
     parsed = checkpoint(parsed.withColumn("line", F.expr("if(reason IS NULL, NULL, line)")))
     rejected = parsed.where("reason IS NOT NULL").select(*parsed.columns[:2], "line", "reason")
-    Table(parsed.sparkSession, f"{output}/rejected_lines").save(rejected.distinct())
+    save(rejected.distinct(), f"{output}/rejected_lines")
     return parsed.where("reason IS NULL").drop("line", "reason")
 
 
 def load_planes(dumps: DataFrame, output: str) -> DataFrame:
     """Decode the newest dump of every plane into the table `planes`."""
-    return save_with_rejects(planes.decode_planes(dumps), f"{output}/planes")[0]
+    decoded = planes.decode_planes(dumps)
+    return Table(dumps.sparkSession, f"{output}/planes").save_with_rejects(decoded)[0]
 
 
 def load_zipped_planes(dumps: DataFrame, output: str) -> DataFrame:
     """Join image, variance and mask dumps into the table `exposures`."""
     zipped = planes.zip_planes(planes.decode_planes(dumps))
-    return save_with_rejects(zipped, f"{output}/exposures")[0]
+    return Table(dumps.sparkSession, f"{output}/exposures").save_with_rejects(zipped)[0]

@@ -9,19 +9,16 @@ from lumatile.functions.paths import exposure_path, patch_name
 from lumatile.functions.pixels import is_positive
 from lumatile.model import COADD_ZERO_POINT, EXPOSURE, FULL_PATCHES, PATCH, WARP, YX, SkyMap
 from lumatile.operators.image_set import first_keys
-from lumatile.operators.sky import warping
-from lumatile.operators.sky.calibration import characterize, subtract_background
+from lumatile.operators.sky import detection, psf, warping
+from lumatile.operators.sky.background import BIN_SIZE, FIRST_TILE, subtract_background
 from lumatile.operators.sky.coadd import weighted_stack, zero_point_scale
-from lumatile.operators.sky.detection import Detector, detect_footprints, measure_sky_sources
-from lumatile.operators.sky.exposures import current_exposures, header_defect
+from lumatile.operators.sky.exposures import PLANES, PixelSource, current_exposures, header_defect
 from lumatile.operators.sky.patches import assign_patches, patch_wcs, stitch_patches
-from lumatile.operators.sky.psf import coadd_psf, match_psf
-from lumatile.operators.staging import checkpoint
-from lumatile.operators.stencils import SQUARE_SIDE
-from lumatile.operators.tiles import assemble_images, pack_cells
+from lumatile.operators.staging import checkpoint, stage
+from lumatile.operators.tiles import SQUARE_SIDE, pack_cells
 from lumatile.sources import fits
 from lumatile.sources.files import file_table
-from lumatile.sources.store import Table, save_by_patch, save_with_rejects
+from lumatile.sources.store import Table, by_patch, save
 
 
 @dataclass(frozen=True)
@@ -29,11 +26,18 @@ class Settings:
     """How exposures become a coadd. With a `psf_target`, they are first blurred to that width."""
 
     sky: SkyMap = FULL_PATCHES
-    background_bin: int = 16
+    background_bin: int = BIN_SIZE
     psf_target: float | None = None
     kernel: str = "bilinear"
     zero_point: float = COADD_ZERO_POINT
-    detector: Detector = Detector()
+    detector: detection.Detector = detection.Detector()
+    tile_side: int = SQUARE_SIDE
+
+    @property
+    def overlap(self) -> int:
+        """How far tiles must overlap to be blurred and warped each by itself."""
+        reach, _ = warping.KERNELS[self.kernel]
+        return reach + (0 if self.psf_target is None else psf.KERNEL_RADIUS)
 
 
 def calibrate(
@@ -41,11 +45,11 @@ def calibrate(
 ) -> tuple[DataFrame, DataFrame]:
     """Calibrate the newest upload of every exposure into the table `calibrated`.
 
-    Returns the calibrated exposures and the rejected ones, which lie under `outcome=rejected`
-    with their `reason`.
+    Returns the calibrated exposures, as overlapping tiles, and the rejected ones, which lie
+    under `outcome=rejected` with their `reason`.
     """
-    subtracted = subtract_background(current_exposures(uploads), settings.background_bin)
-    return save_with_rejects(characterize(subtracted), f"{output}/calibrated")
+    calibrated = _calibrated(current_exposures(uploads), PixelSource(), settings)
+    return Table(uploads.sparkSession, f"{output}/calibrated").save_with_rejects(calibrated)
 
 
 def sources_from_tables(
@@ -58,8 +62,7 @@ def sources_from_tables(
     if n_visits is not None:
         uploads = uploads.join(first_keys(uploads, "visit", n_visits), "visit", "left_semi")
     calibrated, _ = calibrate(uploads, output, settings)
-    patch_list = Table(uploads.sparkSession, f"{output}/patch_list")
-    patch_list.save(assign_patches(calibrated, settings.sky))
+    save(assign_patches(calibrated.where(FIRST_TILE), settings.sky), f"{output}/patch_list")
     return _store_sources(_stack(_mosaics(calibrated, settings), settings), output, settings)
 
 
@@ -78,44 +81,59 @@ def sources_from_files(
     sky, files = settings.sky, fits.exposure_files(file_table(spark, source))
     if n_visits is not None:
         files = files.join(first_keys(files, "visit", n_visits), "visit", "left_semi")
-    decoded = fits.read_fits(files).withColumns(
+    described = fits.read_fits_headers(files).withColumns(
         {
             "reason": F.coalesce("reason", header_defect()),
             "observed_at": F.expr("try_cast(keywords['DATE-OBS'] AS timestamp_ntz)"),
         }
     )
-    subtracted = checkpoint(subtract_background(decoded.drop("keywords"), settings.background_bin))
-    rejected = subtracted.where("reason IS NOT NULL").select(*EXPOSURE, "reason")
-    Table(spark, f"{output}/rejected_exposures").save(rejected)
-    calibrated = characterize(subtracted.where("reason IS NULL"))
+    tiles = checkpoint(_calibrated(described.drop("keywords"), fits.FITS_PIXELS, settings))
+    exposures = checkpoint(tiles.where(FIRST_TILE).drop(*PLANES))
+    rejected = exposures.where("reason IS NOT NULL").select(*EXPOSURE, "reason")
+    save(rejected, f"{output}/rejected_exposures")
+    calibrated = tiles.where("reason IS NULL")
     measured = {"SKYLEVEL": F.col("sky_level"), "PSFSIGMA": F.col("psf_sigma")}
     fits.write_exposures(calibrated, f"{output}/calibrated", **measured)
 
     mosaics = checkpoint(_mosaics(calibrated, settings))
     warp_path = exposure_path("visit", patch_name())
     _write_patches(mosaics, f"{output}/warps", WARP, warp_path, F.col("flux_mag0"), sky)
-    _store_inputs(calibrated, mosaics, output, settings)
+    _store_inputs(exposures.where("reason IS NULL"), mosaics, output, settings)
 
     coadd = checkpoint(_stack(mosaics, settings))
     planes = {"image": "v", "variance": "variance", "mask": "mask"}
-    tiles = pack_cells(coadd, PATCH, YX, [sky.outer_size] * 2, SQUARE_SIDE, **planes)
-    images, coadd_path = assemble_images(tiles, PATCH, list(planes)), F.concat(patch_name(), F.lit(".fits"))
+    images = pack_cells(coadd, PATCH, YX, [sky.outer_size] * 2, SQUARE_SIDE, **planes)
+    coadd_path = F.concat(patch_name(), F.lit(".fits"))
     _write_patches(images, f"{output}/coadds", PATCH, coadd_path, F.lit(settings.zero_point), sky)
     return _store_sources(coadd, output, settings)
 
 
-def _with_blur(calibrated: DataFrame) -> DataFrame:
-    """Where the telescope reported no seeing, the measured blur stands in."""
+def _calibrated(exposures: DataFrame, source: PixelSource, settings: Settings) -> DataFrame:
+    """Sky-subtracted tiles, with what their exposure's sources tell: n_sources and psf_sigma.
+
+    The sources are measured in a pass of their own, which is cheaper than parking all pixels
+    until their aggregate is known.
+    """
+    bin_size, sound = settings.background_bin, exposures.where("reason IS NULL")
+    found = detection.exposure_sources(sound, settings.detector, bin_size, source)
+    tiles = subtract_background(exposures, bin_size, source, settings.overlap, settings.tile_side)
+    measured = tiles.join(stage(psf.estimate_psf(found)).side(), EXPOSURE, "left")
+    return measured.withColumn("n_sources", F.expr("if(reason IS NULL, nvl(n_sources, 0), NULL)"))
+
+
+def _blur(settings: Settings) -> Column:
+    """The reported seeing, or else the measured blur. An unknown one is taken to be on target."""
     reported = F.when(is_positive("seeing"), F.col("seeing"))
-    return calibrated.withColumn("seeing", F.coalesce(reported, "psf_sigma"))
+    measured = F.when(is_positive("psf_sigma"), F.col("psf_sigma"))
+    return F.coalesce(reported, measured, F.lit(settings.psf_target))
 
 
 def _mosaics(calibrated: DataFrame, settings: Settings) -> DataFrame:
     if settings.psf_target is not None:
-        # An exposure of unknown blur is taken as it is rather than lost.
-        known = F.when(is_positive("seeing"), F.col("seeing")).otherwise(settings.psf_target)
-        calibrated = match_psf(_with_blur(calibrated).withColumn("seeing", known), settings.psf_target)
-    return warping.mosaic(warping.warp(calibrated, settings.sky, settings.kernel)).drop("winner")
+        blurred = calibrated.withColumn("seeing", _blur(settings))
+        calibrated = psf.match_psf(blurred, settings.psf_target)
+    warps = warping.warp(calibrated, settings.sky, settings.kernel)
+    return warping.mosaic(warps, settings.tile_side).drop("winner")
 
 
 def _stack(mosaics: DataFrame, settings: Settings) -> DataFrame:
@@ -126,27 +144,24 @@ def _stack(mosaics: DataFrame, settings: Settings) -> DataFrame:
 def _store_sources(coadd: DataFrame, output: str, settings: Settings) -> DataFrame:
     sky = settings.sky
     pixels = stitch_patches(coadd.where("v IS NOT NULL"), sky)
-    sources = measure_sky_sources(detect_footprints(pixels, sky, settings.detector), sky)
-    return save_by_patch(sources, f"{output}/sources", sky)
+    footprints = detection.detect_footprints(pixels, sky, settings.detector)
+    return save(detection.measure_sky_sources(footprints, sky), f"{output}/sources", by_patch(sky))
 
 
-def _store_inputs(
-    calibrated: DataFrame, mosaics: DataFrame, output: str, settings: Settings
-) -> None:
+def _store_inputs(exposures: DataFrame, mosaics: DataFrame, output: str, settings: Settings) -> None:
     """Store what fed each coadd, and its blur. A visit's sensors share its weight by area."""
-    inputs = warping.provenance(assign_patches(calibrated, settings.sky), mosaics)
-    inputs = save_by_patch(inputs, f"{output}/coadd_inputs", settings.sky)
-    used = inputs.where("n_won > 0 AND weight IS NOT NULL")
+    layout = by_patch(settings.sky)
+    inputs = warping.provenance(assign_patches(exposures, settings.sky), mosaics)
+    used = save(inputs, f"{output}/coadd_inputs", layout).where("n_won > 0 AND weight > 0")
     areas = used.groupBy(*WARP).agg(F.sum("n_won").alias("area"))
-    seeing = F.greatest("seeing", F.lit(settings.psf_target).cast("double")).alias("seeing")
-    sensors = used.join(areas, WARP).join(_with_blur(calibrated).select(*EXPOSURE, seeing), EXPOSURE)
-    kernels = coadd_psf(sensors.withColumn("weight", F.expr("weight * n_won / area")))
-    save_by_patch(kernels, f"{output}/coadd_psf", settings.sky)
+    seeing = F.greatest(_blur(settings), F.lit(settings.psf_target)).alias("seeing")
+    sensors = used.join(areas, WARP).join(exposures.select(*EXPOSURE, seeing), EXPOSURE)
+    kernels = psf.coadd_psf(sensors.withColumn("weight", F.expr("weight * n_won / area")))
+    save(kernels, f"{output}/coadd_psf", layout)
 
 
 def _write_patches(
-    images: DataFrame, folder: str, keys: list[str], path: Column, zero_point: Column, sky: SkyMap
+    tiles: DataFrame, folder: str, keys: list[str], path: Column, zero_point: Column, sky: SkyMap
 ) -> None:
-    size = F.lit(sky.outer_size)
-    placed = images.withColumns({"width": size, "height": size, "wcs": patch_wcs(sky)})
+    placed = tiles.withColumn("wcs", patch_wcs(sky))
     fits.write_fits(placed, folder, keys, path, {"FLUXMAG0": zero_point}, projection="STG")

@@ -11,7 +11,7 @@ from lumatile.operators.image_set import COPY_ID, with_copy_id
 from lumatile.operators.mri import volumes
 from lumatile.operators.sky import exposures
 from lumatile.operators.staging import Staged, join_side, stage
-from lumatile.sources.store import Table, empty_table
+from lumatile.sources.store import Table, empty_table, folder_per
 from lumatile.sources.tables import SCHEMAS
 
 
@@ -51,7 +51,7 @@ class UploadStore:
 
     def __init__(self, spark: SparkSession, location: str, kind: UploadKind):
         self._kind, self._folder = kind, kind.keys[0]
-        self._current = Table(spark, f"{location}/current", self._folder, gather=False)
+        self._current = Table(spark, f"{location}/current", folder_per(self._folder).in_place())
         self._quarantine = Table(spark, f"{location}/quarantine")
         self._ledger = Table(spark, f"{location}/ledger")
         self._fact_names = ["upload_id", *kind.keys, *kind.facts, "defect"]

@@ -14,6 +14,7 @@ from lumatile.operators.tiles import to_cells
 from lumatile.plans import diffusion
 from lumatile.queries.inputs import read_gradients, read_volumes
 from lumatile.session import work_folder
+from lumatile.sources.store import save
 from lumatile.sources.tables import read_table
 
 
@@ -28,7 +29,7 @@ def select_b0_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_b0(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's mean unweighted image, stored by subject."""
     means = masking.mean_b0(read_volumes(spark, data_dir), read_gradients(spark, data_dir))
-    return mean_voxels(diffusion.subject_table(spark, work_folder(spark, "mean-b0")).save(means))
+    return mean_voxels(save(means, work_folder(spark, "mean-b0"), diffusion.BY_SUBJECT))
 
 
 def mean_voxels(means: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def denoise_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every volume of the masked subjects after non-local means, stored by subject."""
     volumes = read_volumes(spark, data_dir)
     denoised = denoise(volumes.load(), masking.brain_masks(volumes, read_gradients(spark, data_dir)))
-    stored = diffusion.subject_table(spark, work_folder(spark, "denoised")).save(denoised)
+    stored = save(denoised, work_folder(spark, "denoised"), diffusion.BY_SUBJECT)
     return to_cells(stored, VOLUME, XYZ, denoised="data")
 
 

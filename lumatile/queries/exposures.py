@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from lumatile.functions import wcs
 from lumatile.functions.pixels import is_clean
 from lumatile.model import EXPOSURE, FULL_PATCHES, PATCH, WARP
-from lumatile.operators.sky import calibration, detection, patches, psf, warping
+from lumatile.operators.sky import background, detection, patches, psf, warping
 from lumatile.operators.sky.exposures import SIZE, exposure_catalog, exposure_cells, summarize
-from lumatile.operators.staging import checkpoint
+from lumatile.operators.staging import stage
 from lumatile.plans import sky
 from lumatile.queries.inputs import SKY, read_exposures
 from lumatile.session import work_folder
-from lumatile.sources.store import Table, save_by_patch
+from lumatile.sources.store import by_patch, save
 from lumatile.sources.tables import read_table
 
 PIXEL = ["x", "y", "v", "variance", "mask"]
@@ -32,7 +32,8 @@ def image_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subtract_background(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth sky level under every pixel, and the pixel's value without it."""
-    subtracted = calibration.subtract_background(read_exposures(spark, data_dir), keep_background=True)
+    exposures = read_exposures(spark, data_dir)
+    subtracted = background.subtract_background(exposures, keep_background=True)
     return exposure_cells(subtracted.where("reason IS NULL"), background="background", v="image")
 
 
@@ -45,7 +46,8 @@ def calibrate_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exposure: whether it could be calibrated, its sky level, source count and blur."""
     uploads = read_table(spark, data_dir, "ccd_exposures")
     calibrated, rejected = sky.calibrate(uploads, work_folder(spark, "calibration"))
-    return calibrated.unionByName(rejected, allowMissingColumns=True).selectExpr(
+    tiles = calibrated.unionByName(rejected, allowMissingColumns=True)
+    return tiles.where(background.FIRST_TILE).selectExpr(
         *EXPOSURE, "coalesce(reason, 'ok') AS status", "sky_level", "n_sources", "psf_sigma"
     )
 
@@ -74,19 +76,15 @@ def pixel_to_sky(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sky_patch_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full-size patches of the sky map, with the number of exposures centred in each."""
-    centre = (F.col("width") - 1) / 2, (F.col("height") - 1) / 2
-    grid_x, grid_y = wcs.pixel_to_grid(*centre, F.col("wcs"), FULL_PATCHES)
-    centres = _geometry(spark, data_dir).select(grid_x.alias("grid_x"), grid_y.alias("grid_y"))
-    px, py = wcs.find_patch(F.col("grid_x"), F.col("grid_y"), FULL_PATCHES)
-    counts = centres.groupBy(px.alias("px"), py.alias("py")).agg(F.count("*").alias("n_exposures"))
-    table = patches.sky_patches(spark, FULL_PATCHES).join(counts, PATCH, "left")
+    counts = patches.count_exposures(_geometry(spark, data_dir), FULL_PATCHES)
+    table = patches.sky_patches(spark, FULL_PATCHES).join(stage(counts).side(), PATCH, "left")
     return table.fillna(0, ["n_exposures"])
 
 
 def assign_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patches that each kept exposure may overlap, as a stored list."""
     patch_list = patches.assign_patches(_geometry(spark, data_dir), SKY)
-    return Table(spark, work_folder(spark, "patch-list")).save(patch_list)
+    return save(patch_list, work_folder(spark, "patch-list"))
 
 
 def reuse_patch_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +105,7 @@ def warp_lanczos(spark: SparkSession, data_dir: str) -> DataFrame:
 def mosaic_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit's warped sensors as one image per patch on one zero point, stored by patch."""
     mosaics = warping.mosaic(warping.warp(read_exposures(spark, data_dir), SKY))
-    stored = save_by_patch(mosaics, work_folder(spark, "mosaics"), SKY)
+    stored = save(mosaics, work_folder(spark, "mosaics"), by_patch(SKY))
     pixels = warping.patch_cells(stored, [*WARP, "flux_mag0"], ccd="winner")
     return pixels.select(*WARP, "x", "y", "ccd", "v", "variance", "mask", "flux_mag0")
 
@@ -115,9 +113,9 @@ def mosaic_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def coadd_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sensors of which visits feed each patch, with how many pixels and what weight."""
     exposures = read_exposures(spark, data_dir)
-    mosaics = warping.mosaic(warping.warp(exposures, SKY)).select(*WARP, "weight", "inputs")
-    inputs = warping.provenance(patches.assign_patches(exposures, SKY), checkpoint(mosaics))
-    return save_by_patch(inputs, work_folder(spark, "provenance"), SKY)
+    mosaics = warping.mosaic(warping.warp(exposures, SKY))
+    inputs = warping.provenance(patches.assign_patches(exposures, SKY), mosaics)
+    return save(inputs, work_folder(spark, "provenance"), by_patch(SKY))
 
 
 def sky_survey_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +135,7 @@ def _geometry(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
 
 
 def _sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detection.exposure_sources(calibration.subtract_background(read_exposures(spark, data_dir)))
+    return detection.exposure_sources(read_exposures(spark, data_dir))
 
 
 def _warped_pixels(spark: SparkSession, data_dir: str, kernel: str) -> DataFrame:

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from lumatile.functions.indexing import components
 from lumatile.functions.paths import subject_path
-from lumatile.functions.pixels import checksum
 from lumatile.model import EXPOSURE, SUBJECT, XYZ
-from lumatile.operators.sky.exposures import PLANES, exposure_cells, image_tiles
+from lumatile.operators.sky.exposures import PLANES, SIZE, exposure_cells, image_tiles
 from lumatile.operators.tiles import to_cells
 from lumatile.plans import loading
 from lumatile.queries.inputs import read_exposures, read_volumes
@@ -33,14 +32,13 @@ def fits_header_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def fits_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every kept exposure as a FITS file, and describe each file as it reads back."""
     files = fits.write_exposures(read_exposures(spark, data_dir), work_folder(spark, "fits"))
-    named = [*EXPOSURE, "file_path"]
-    return fits.read_fits(files, named).select(
-        *named,
-        "width",
-        "height",
-        F.expr("bigint(size(image) - size(array_compact(image))) AS n_nan"),
-        *(checksum(plane).alias(f"{plane}_checksum") for plane in PLANES),
-    )
+    pixels = exposure_cells(fits.read_fits(files), "file_path", *SIZE)
+    checksums = [
+        F.expr(f"sum((double(y) * width + x + 1) * coalesce({value}, 0)) AS {plane}_checksum")
+        for plane, value in zip(PLANES, ["v", "variance", "mask"], strict=True)
+    ]
+    n_nan = F.expr("count_if(v IS NULL) AS n_nan")
+    return pixels.groupBy(*EXPOSURE, "file_path", *SIZE).agg(n_nan, *checksums)
 
 
 def nifti_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

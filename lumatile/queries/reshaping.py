@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumatile.functions.indexing import components
-from lumatile.functions.pixels import checksum, is_good
+from lumatile.functions.pixels import is_good
 from lumatile.model import PATCH_PIXEL, SUBJECT, VOLUME, XYZ
 from lumatile.operators import cells, tiles
 from lumatile.operators.sky import patches
 from lumatile.operators.sky.coadd import flux_samples
+from lumatile.operators.tiles import checksum
 from lumatile.queries.inputs import SKY, read_volumes
 from lumatile.session import work_folder
-from lumatile.sources.store import Table, save_by_patch
+from lumatile.sources.store import by_patch, save
 from lumatile.sources.tables import read_table
 
 ORIGIN = ["x0", "y0", "z0"]
@@ -53,7 +54,7 @@ def assemble_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def retile_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scan stored as chunks of 5 x 5 x 5 voxels that span all its volumes."""
     chunks = tiles.gather_tiles(read_volumes(spark, data_dir).load(), SUBJECT, "vol", tiles.cubes(5))
-    stored = Table(spark, work_folder(spark, "chunks")).save(chunks)
+    stored = save(chunks, work_folder(spark, "chunks"))
     box = components("origin", ORIGIN) + components("shape", SIZES)
     summary = F.size("members").alias("n_vols"), checksum("data").alias("checksum")
     return stored.select(*SUBJECT, *box, *summary)
@@ -100,7 +101,7 @@ def pixels_to_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit's stitched pixels stored as dense tiles of 10 x 10."""
     pixels, side = stitch_patches(spark, data_dir).withColumn("v", F.col("v").cast("float")), 10
     packed = tiles.pack_cells(pixels, ["visit"], ["grid_y", "grid_x"], [SKY.size] * 2, side, data="v")
-    stored = Table(spark, work_folder(spark, "tiles")).save(packed)
+    stored = save(packed, work_folder(spark, "tiles"))
     return stored.select(
         "visit",
         F.expr(f"int(origin[1] div {side}) AS tile_x"),
@@ -114,7 +115,7 @@ def stack_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """All warps along a new axis t that numbers the visits from 1, stored by patch."""
     stacked = cells.stack(read_table(spark, data_dir, "warp_pixels"), "visit", "t", start=1)
     samples = flux_samples(stacked).select("t", *PATCH_PIXEL, "visit", "v")
-    return save_by_patch(samples, work_folder(spark, "stack"), SKY)
+    return save(samples, work_folder(spark, "stack"), by_patch(SKY))
 
 
 def merge_sparse_warps(spark: SparkSession, data_dir: str) -> DataFrame:

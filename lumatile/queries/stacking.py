@@ -11,7 +11,7 @@ from lumatile.operators.sky.patches import stitch_patches
 from lumatile.plans import coadds
 from lumatile.queries.inputs import SKY, read_warps
 from lumatile.session import work_folder
-from lumatile.sources.store import save_by_patch
+from lumatile.sources.store import by_patch, save
 from lumatile.sources.tables import read_table
 
 DISPLAY_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -93,7 +93,7 @@ def detect_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, brightness, position and shape of every source, stored by patch."""
     sources = detection.measure_sky_sources(_footprints(spark, data_dir), SKY)
-    return save_by_patch(sources, work_folder(spark, "sources"), SKY)
+    return save(sources, work_folder(spark, "sources"), by_patch(SKY))
 
 
 def deblend_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ def stream_nightly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads, exposures and late uploads by night and pointing."""
     output = work_folder(spark, "intake")
     uploads = read_table(spark, data_dir, "ccd_exposures").drop("image", "variance", "mask")
-    drain(intake.track_intake(replay(uploads, f"{output}/feed", ["uploaded_at"]), output))
+    drain(intake.track_intake(replay(uploads, f"{output}/feed"), output))
     return intake.read_intake(spark, output)
 
 
@@ -22,7 +22,7 @@ def stream_running_coadd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inverse-variance coadd of all warped pixels."""
     output = work_folder(spark, "running-coadd")
     pixels, headers = read_warps(spark, data_dir)
-    arriving = replay(pixels, f"{output}/feed", ["visit", "y", "x"])
+    arriving = replay(pixels, f"{output}/feed")
     drain(running_coadd.maintain_coadd(arriving, headers, SKY, output))
     return running_coadd.read_coadd(spark, output)
 
@@ -30,7 +30,7 @@ def stream_running_coadd(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_mean_b0(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's mean unweighted image, after all uploads and their replacements."""
     output = work_folder(spark, "running-mean-b0")
-    uploads = replay(read_table(spark, data_dir, "dwi_volumes"), f"{output}/feed", ["uploaded_at"])
+    uploads = replay(read_table(spark, data_dir, "dwi_volumes"), f"{output}/feed")
     drain(mean_b0.maintain_mean_b0(uploads, read_gradients(spark, data_dir), output))
     return mean_voxels(mean_b0.read_means(spark, output))
 
@@ -38,6 +38,6 @@ def stream_mean_b0(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fits_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status, sky level and residual noise of every FITS exposure."""
     output = work_folder(spark, "running-calibration")
-    files = replay(read_table(spark, data_dir, "fits_files"), f"{output}/feed", ["modified_at"])
+    files = replay(read_table(spark, data_dir, "fits_files"), f"{output}/feed")
     drain(calibration.calibrate_files(files, output))
     return calibration.read_report(spark, output).drop("reason")

@@ -5,13 +5,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# A compressed byte of image data turns into far more work than a byte of an ordinary table,
-# so small inputs and shuffles are worth spreading over all cores. Large ones are unaffected.
-RUNTIME_DEFAULTS = {
-    "spark.sql.files.openCostInBytes": "128k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-}
-
 
 def get_session(name: str = "lumatile") -> SparkSession:
     """The active session, or a new one configured by spark-submit."""
@@ -19,8 +12,18 @@ def get_session(name: str = "lumatile") -> SparkSession:
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply the runtime defaults wherever the user has not chosen a value."""
-    for key, value in RUNTIME_DEFAULTS.items():
+    """Apply a few runtime defaults, wherever the user has not chosen a value."""
+    defaults = {
+        # A compressed byte of image data is far more work than a byte of an ordinary table, so
+        # small inputs and shuffles are worth spreading over all cores. Large ones are unaffected.
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        # Listing a table's folders otherwise starts one task for each of them.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+            2 * spark.sparkContext.defaultParallelism
+        ),
+    }
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from lumatile.functions.paths import ccd_of, exposure_path, visit_of
 from lumatile.model import EXPOSURE, WCS_FIELDS
-from lumatile.operators.arrow import map_rows
+from lumatile.operators.arrow import GEOMETRY, map_groups, map_rows
+from lumatile.operators.sky.exposures import PixelSource, Planes, whole_tiles
+from lumatile.operators.tiles import BOX, SQUARE_SIDE, boxes, pasted
 from lumatile.sources.files import UnreadableFile, create_file, open_file, qualified, written_files
 from lumatile.sources.tables import WCS_TYPE
 
@@ -40,7 +42,6 @@ METADATA = {
     "wcs": WCS_TYPE,
     "keywords": "map<string, string>",
 }
-PIXELS = {"image": "array<double>", "mask": "array<int>", "variance": "array<double>"}
 
 
 def exposure_files(files: DataFrame) -> DataFrame:
@@ -49,26 +50,48 @@ def exposure_files(files: DataFrame) -> DataFrame:
     return keyed.where("visit IS NOT NULL")
 
 
-def read_fits(files: DataFrame, keys: Sequence[str] = EXPOSURE, pixels: bool = True) -> DataFrame:
-    """One row per file: its keys, the `reason` if it is unreadable, metadata and the planes.
+def read_fits_headers(files: DataFrame) -> DataFrame:
+    """Add each file's metadata, or the `reason` why it is unreadable. No pixel is read.
 
     `keywords` holds every header keyword, those of extensions prefixed as in `IMAGE.CTYPE1`.
-    Without `pixels` only the headers are read.
+    With FITS_PIXELS as their source, the readable rows serve as exposures.
     """
-    columns = METADATA | PIXELS if pixels else METADATA
 
-    def decode(file):
+    def describe(file):
         try:
             with open_file(file) as stream:
-                primary, planes = _find_planes(stream, file.n_bytes)
-                values = [_read_plane(stream, *planes[name]) for name in PLANES if pixels]
+                yield None, *_metadata(*_find_planes(stream, file.n_bytes))
         except UnreadableFile as error:
-            yield str(error), *[None] * len(columns)
-        else:
-            yield None, *_metadata(primary, planes), *values
+            yield str(error), *[None] * len(METADATA)
+
+    returns = ", ".join(f"{name} {kind}" for name, kind in METADATA.items())
+    return map_rows(files, describe, f"reason string, {returns}", files.columns)
+
+
+def _read_planes(file: tuple) -> Planes:
+    with open_file(file) as stream:
+        _, found = _find_planes(stream, file.n_bytes)
+        return Planes(*(_read_plane(stream, *found[name.upper()]) for name in Planes._fields))
+
+
+FITS_PIXELS = PixelSource(("file_path", "n_bytes", "file_bytes", "root"), _read_planes)
+
+
+def read_fits(files: DataFrame, side: int = SQUARE_SIDE) -> DataFrame:
+    """Tiles of every readable file, with its metadata, and a row with a `reason` for the others."""
+
+    def decode(file):
+        if file.reason is not None:
+            yield [None] * 6
+            return
+        planes = _read_planes(file)
+        for box in boxes(planes.image.shape, side):
+            yield planes.image.shape, *box, *planes.box(*box)
 
-    returns = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    return map_rows(files, decode, f"reason string, {returns}", keys)
+    described = read_fits_headers(files).drop("keywords")
+    planes = "image array<double>, variance array<double>, mask array<int>"
+    labels = [name for name in described.columns if name not in ("n_bytes", "file_bytes", "root")]
+    return map_rows(described, decode, f"extent array<int>, {BOX}, {planes}", labels)
 
 
 def write_fits(
@@ -79,7 +102,7 @@ def write_fits(
     keywords: Mapping[str, Column],
     projection: str = "TAN",
 ) -> DataFrame:
-    """Write one file per row with width, height, wcs and the three planes; return the files.
+    """Write one file per key from whole exposures or from tiles with a wcs; return the files.
 
     `keywords` fill the primary header. Missing values are written as NaN, missing variances as
     infinity and missing masks as NO_DATA.
@@ -94,7 +117,8 @@ def write_fits(
             "MASK": ((row.mask & 0xFFFF) - MASK_ZERO, {"BSCALE": 1, "BZERO": MASK_ZERO}),
             "VARIANCE": (np.where(np.isfinite(row.variance), row.variance, np.inf), {}),
         }
-        layout = {"NAXIS": 2, "NAXIS1": row.width, "NAXIS2": row.height, "PCOUNT": 0, "GCOUNT": 1}
+        height, width = row.extent
+        layout = {"NAXIS": 2, "NAXIS1": width, "NAXIS2": height, "PCOUNT": 0, "GCOUNT": 1}
         with create_file(root, row.file_path) as stream:
             start = {"SIMPLE": True, "BITPIX": 8, "NAXIS": 0, "EXTEND": True}
             stream.write(_format_header(start | row.keywords))
@@ -106,16 +130,22 @@ def write_fits(
             size = stream.tell()
         yield (size,)
 
-    described = images.select(
+    named = [*keys, "file_path"]
+    described = whole_tiles(images).select(
         *keys,
         file_path.alias("file_path"),
         F.struct(*(value.alias(name) for name, value in keywords.items())).alias("keywords"),
-        "width",
-        "height",
         "wcs",
-        *PIXELS,
+        *GEOMETRY,
+        *Planes._fields,
     )
-    return written_files(map_rows(described, encode, "n_bytes bigint", [*keys, "file_path"]), root)
+    if "origin" in images.columns:
+        manifest = map_groups(
+            described, named, lambda tiles: encode(pasted(tiles, Planes._fields)), "n_bytes bigint"
+        )
+    else:
+        manifest = map_rows(described, encode, "n_bytes bigint", named)
+    return written_files(manifest, root)
 
 
 def write_exposures(exposures: DataFrame, folder: str, **more_keywords: Column) -> DataFrame:
@@ -233,7 +263,8 @@ def _metadata(primary: dict, planes: dict) -> tuple:
 def _read_plane(stream: BinaryIO, header: dict, start: int) -> np.ndarray:
     kind = np.dtype(STORED_TYPES[header["BITPIX"]])
     stream.seek(start)
-    stored = np.frombuffer(stream.read(prod(_axes(header)) * kind.itemsize), kind)
+    width, height = _axes(header)
+    stored = np.frombuffer(stream.read(width * height * kind.itemsize), kind).reshape(height, width)
     with np.errstate(all="ignore"):
         values = stored.astype(float) * _number(header, "BSCALE", 1) + _number(header, "BZERO", 0)
         if kind.kind == "i":

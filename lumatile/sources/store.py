@@ -1,131 +1,156 @@
 """Results stored as plain Parquet tables, replaced whole or folder by folder."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lumatile.model import FULL_PATCHES, PATCH, SkyMap
+from lumatile.model import FULL_PATCHES, SkyMap
 from lumatile.sources.files import exists
 
 # One row may hold a whole image, so the writer has to watch its buffers from the first row on.
 WRITE_OPTIONS = {"parquet.page.size.row.check.min": "1"}
 # Up to this many folders are pruned by name; more are picked by a join.
 MAX_NAMED_FOLDERS = 10_000
+BUCKETS = 16
 
 
 @dataclass(frozen=True)
-class Table:
-    """A stored table with one folder per value of `by`, its files sorted by `order`.
+class Layout:
+    """How rows are dealt into folders, and the order that they have within a file.
 
-    Writing normally brings each folder's rows together first; adaptive execution splits a hot
-    folder over many tasks. Pass `gather=False` for large rows that should not be shuffled.
+    `folder` names a column of the rows, or one that is `derived` from them by a SQL expression
+    and stays hidden. Writing first brings each folder's rows together, and adaptive execution
+    splits a large folder over many tasks, unless `gather` is off.
     """
 
-    spark: SparkSession
-    path: str
-    by: str | None = None
-    order: Sequence[str] = ()
+    folder: str | None = None
+    derived: str | None = None
+    order: tuple[str, ...] = ()
     gather: bool = True
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Replace the table and return it as stored."""
-        self._writer(rows, "overwrite").option("partitionOverwriteMode", "static").save(self.path)
-        return self._read(rows.schema)
-
-    def append(self, rows: DataFrame) -> None:
-        self._writer(rows, "append").save(self.path)
-
-    def replace_folders(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
-        """Replace only the folders that `rows` fall in, and clear those listed in `emptied`.
-
-        A folder is cleared by a placeholder row of nulls, which `load` leaves out. That keeps
-        the whole change within one commit.
-        """
-        if emptied is not None:
-            rows = rows.unionByName(emptied.select(self.by), allowMissingColumns=True)
-        self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+    def in_place(self) -> "Layout":
+        """The same folders without shuffling or sorting, for rows that are large images."""
+        return replace(self, order=(), gather=False)
 
-    def load(self, schema: StructType | str, within: DataFrame | None = None) -> DataFrame:
-        """The table, empty if it was never written; optionally just the folders named `within`.
+    def located(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{self.derived} AS {self.folder}") if self.derived else rows
 
-        The first column other than `by` must be one that real rows never leave null.
-        """
-        if not exists(self.spark, self.path):
-            return empty_table(self.spark, schema)
-        rows = self._read(schema)
-        rows = rows.where(F.col(next(c for c in rows.columns if c != self.by)).isNotNull())
-        if within is None:
-            return rows
-        wanted = within.select(self.by).distinct()
-        named = wanted.limit(MAX_NAMED_FOLDERS + 1).collect()
-        if len(named) > MAX_NAMED_FOLDERS:
-            return rows.join(wanted, self.by, "left_semi").select(*rows.columns)
-        return rows.where(F.col(self.by).isin([value for (value,) in named]))
-
-    def _read(self, schema: StructType | str) -> DataFrame:
-        schema = _parsed(schema)
-        return self.spark.read.schema(schema).parquet(self.path).selectExpr(*schema.names)
-
-    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        folders = [self.by] if self.by else []
-        if folders and self.gather:
-            rows = rows.hint("rebalance", self.by)
-        if self.order:
-            rows = rows.sortWithinPartitions(*folders, *self.order)
-        return rows.write.format("parquet").mode(mode).options(**WRITE_OPTIONS).partitionBy(*folders)
 
+def folder_per(key: str) -> Layout:
+    """A folder for every key, so that one can be replaced without touching the others."""
+    return Layout(key)
 
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in _parsed(schema)]
-    return spark.range(1).selectExpr(*nulls).where("false")
 
+def clustered_by(key: str, *order: str) -> Layout:
+    """Keys hashed into a fixed number of folders and sorted, for tables that are written whole.
 
-def _parsed(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    A lookup reads one folder and skips within it by Parquet's statistics. Unlike a folder per
+    key, this does not turn many small keys into as many small files.
+    """
+    return Layout("bucket", f"pmod(xxhash64({key}), {BUCKETS})", (key, *order))
 
 
-def sky_region(sky: SkyMap) -> Column:
-    """The folder of a patch: an area of the size of one full patch.
+def by_patch(sky: SkyMap) -> Layout:
+    """A folder for every area of the size of a full patch.
 
     At full size every patch has its own folder. Smaller patches share one with their
     neighbours, so that files stay large and folders few whatever the patch size.
     """
     side = max(FULL_PATCHES.patch_size // sky.patch_size, 1)
     per_row = -(-sky.patches_per_side // side)
-    return F.expr(f"(px div {side}) * {per_row} + py div {side}")
+    return Layout("region", f"(px div {side}) * {per_row} + py div {side}", ("px", "py"))
 
 
-def patch_table(spark: SparkSession, path: str) -> Table:
-    """A table by patch. Its rows need a `region` column from `sky_region`."""
-    return Table(spark, path, "region", PATCH)
+@dataclass(frozen=True)
+class Table:
+    """A stored table. It reads back with the columns that it was written with."""
 
+    spark: SparkSession
+    path: str
+    layout: Layout = Layout()
 
-def save_by_patch(rows: DataFrame, path: str, sky: SkyMap) -> DataFrame:
-    """Replace a table by patch and return it as stored."""
-    located = rows.withColumn("region", sky_region(sky))
-    return patch_table(rows.sparkSession, path).save(located).drop("region")
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Replace the table and return it as stored."""
+        self._writer(rows, "static").parquet(self.path, "overwrite")
+        return self._read(rows.schema).selectExpr(*rows.columns)
 
+    def save_with_rejects(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Replace the table and quarantine the rows that have a `reason`, in a single pass.
 
-def save_with_rejects(
-    rows: DataFrame, path: str, by: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """Store rows and quarantine those that have a `reason`, in a single pass over the input.
+        Rows go to the folders `outcome=accepted` and `outcome=rejected`; both are returned.
+        """
+        marked = with_outcome(rows)
+        self._writer(marked, "static", "outcome").parquet(self.path, "overwrite")
+        stored = self._read(marked.schema)
+        accepted, rejected = (
+            stored.where(f"outcome = '{outcome}'").selectExpr(*rows.columns)
+            for outcome in ("accepted", "rejected")
+        )
+        return accepted.drop("reason"), rejected
 
-    They go to the folders `outcome=accepted` and `outcome=rejected`, and are returned from there.
-    """
-    writer = with_outcome(rows).write.mode("overwrite").partitionBy("outcome", *by)
-    writer.options(partitionOverwriteMode="static", **WRITE_OPTIONS).parquet(path)
-    schema = with_outcome(rows).schema
-    stored = rows.sparkSession.read.schema(schema).parquet(path)
-    accepted, rejected = (
-        stored.where(F.col("outcome") == outcome).selectExpr(*rows.columns)
-        for outcome in ("accepted", "rejected")
-    )
-    return accepted.drop("reason"), rejected
+    def append(self, rows: DataFrame) -> None:
+        self._writer(rows, "static").parquet(self.path, "append")
+
+    def replace_folders(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
+        """Replace only the folders that `rows` fall in, and clear those of the keys in `emptied`.
+
+        A folder is cleared by a placeholder row of nulls, which `load` leaves out. That keeps
+        the whole change within one commit.
+        """
+        if emptied is not None:
+            rows = rows.unionByName(emptied.select(self.layout.folder), allowMissingColumns=True)
+        self._writer(rows, "dynamic").parquet(self.path, "overwrite")
+
+    def load(self, schema: StructType | str, near: DataFrame | None = None) -> DataFrame:
+        """The table, empty if it was never written, or just the folders of the keys in `near`.
+
+        Apart from the folder's, the first column must be one that real rows never leave null.
+        """
+        schema, folder = _parsed(schema), self.layout.folder
+        if not exists(self.spark, self.path):
+            return empty_table(self.spark, schema)
+        filled = next(name for name in schema.names if name != folder)
+        rows = self._read(schema).where(f"{filled} IS NOT NULL")
+        if near is not None:
+            wanted = self.layout.located(near).select(folder).distinct()
+            named = [str(value) for (value,) in wanted.limit(MAX_NAMED_FOLDERS + 1).collect()]
+            if len(named) > MAX_NAMED_FOLDERS:
+                rows = rows.join(wanted, folder, "left_semi")
+            else:
+                rows = rows.where(f"{folder} IN ({', '.join(named) or 'NULL'})")
+        return rows.selectExpr(*schema.names)
+
+    def _read(self, schema: StructType) -> DataFrame:
+        hidden = _parsed(f"{self.layout.folder} bigint") if self.layout.derived else []
+        return self.spark.read.schema(StructType([*schema, *hidden])).parquet(self.path)
+
+    def _writer(self, rows: DataFrame, overwrite_mode: str, *outer: str) -> DataFrameWriter:
+        layout = self.layout
+        folders = [*outer, layout.folder] if layout.folder else outer
+        rows = layout.located(rows)
+        if layout.folder and layout.gather:
+            rows = rows.hint("rebalance", *folders)
+        if layout.order:
+            rows = rows.sortWithinPartitions(*folders, *layout.order)
+        writer = rows.write.partitionBy(*folders)
+        return writer.options(partitionOverwriteMode=overwrite_mode, **WRITE_OPTIONS)
+
+
+def save(rows: DataFrame, path: str, layout: Layout = Layout()) -> DataFrame:
+    """Replace a table and return it as stored."""
+    return Table(rows.sparkSession, path, layout).save(rows)
 
 
 def with_outcome(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "if(reason IS NULL, 'accepted', 'rejected') AS outcome")
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in _parsed(schema)]
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
+def _parsed(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -3,8 +3,6 @@
 Parsers take a table of lines and return every line, with a `reason` on those that are rejected.
 """
 
-from math import isfinite
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,26 +15,20 @@ from lumatile.functions.text import (
     parse_number,
     split_fields,
 )
-from lumatile.model import EXPOSURE, SUBJECT, YX
-from lumatile.operators.arrow import map_rows
-from lumatile.operators.staging import stage
-from lumatile.operators.stencils import SQUARE_SIDE
-from lumatile.operators.tiles import (
-    BOX,
-    GROUP_VALUES,
-    as_tiles,
-    cubes,
-    gather_tiles,
-    pieces,
-    to_cells,
-)
+from lumatile.model import SUBJECT
+from lumatile.operators.arrow import map_groups, map_rows
+from lumatile.operators.staging import checkpoint, stage
+from lumatile.operators.tiles import SQUARE_SIDE, as_tiles, cubes, cut_tiles, pieces
 
 # The camera's number of sensors and their size, and the length of a full diffusion scan.
 SENSORS, SENSOR_WIDTH, SENSOR_HEIGHT = 60, 2046, 4094
 SCAN_LENGTH = 288
 
+VALUES_PER_PART = 2 << 20
+
 LAST_NUMBER_IN_NAME = r"([0-9]{1,18})[^0-9/]*\z"
-SUBJECT_IN_PATH = r".*/(?:subject_id=)?([0-9]{1,18})(?:/[^/]+|\.[^/]*)\z"
+# Either a folder `subject_id=<subject>` or a file `<subject>.<extension>`.
+SUBJECT_IN_PATH = r"/(?:subject_id=|(?=[0-9]+\.[^/]*\z))(-?[0-9]{1,18})"
 
 
 def read_lines(
@@ -57,7 +49,7 @@ def read_lines(
         F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
     )
-    lines = stage(text).table
+    lines = checkpoint(text)
     splits = lines.groupBy("split", "path", "offset").agg(
         F.count("*").alias("length"), F.min("place").alias("first_place")
     )
@@ -117,50 +109,61 @@ def _field_count_reason(count: int) -> Column:
 
 
 def write_ccd_lines(images: DataFrame, folder: str) -> DataFrame:
-    """Write whole-image tiles as lines `visit,ccd,x,y,flux`, by visit; return the written lines.
+    """Write whole-image tiles as lines `visit,ccd,x,y,flux`, a folder per visit.
 
-    Values are formatted in Python, here and below, because the JVM rounds halves up from the
-    shortest decimal form, whereas bulk loaders expect C's rounding of the exact value.
+    Returns the written lines with their visit. Values are formatted in Python, here and below,
+    because the JVM rounds halves up from the shortest decimal form, whereas bulk loaders expect
+    C's rounding of the exact value.
     """
 
-    def format_values(image):
+    def format_lines(image):
         for tile in pieces(image, cubes(SQUARE_SIDE)):
-            values = _unsigned_zeros(tile.data).ravel().tolist()
-            yield tile.origin, tile.shape, [f"{v:.3f}" if isfinite(v) else "nan" for v in values]
-
-    texts = map_rows(images, format_values, f"{BOX}, texts array<string>", EXPOSURE)
-    line = F.concat_ws(",", "visit", "ccd", "x", "y", "flux").alias("line")
-    _write_text(to_cells(texts, EXPOSURE, YX, flux="texts").select("visit", line), folder, "visit")
+            (top, left), prefix = tile.origin, f"{image.visit},{image.ccd}"
+            lines = (
+                f"{prefix},{x},{y},{v:.3f}"
+                for y, row in enumerate(_printable(tile.data).tolist(), top)
+                for x, v in enumerate(row, left)
+            )
+            yield ("\n".join(lines),)
+
+    _write_text(map_rows(images, format_lines, "lines string", ["visit"]), folder)
     return images.sparkSession.read.schema("line string, visit bigint").text(folder)
 
 
 def write_series_lines(volumes: DataFrame, folder: str) -> DataFrame:
     """Write each subject's volumes, which carry their `depth`, as one line per voxel.
 
-    A subject's part files, read in name order, hold its lines in voxel order. Returns the lines
-    with subject_id and voxel.
+    A subject's text comes in parts of bounded size, `subject_id=<id>/first_voxel=<number>/`,
+    so that many tasks share it. In path order they hold its lines in voxel order. Returns the
+    written lines with subject_id and voxel.
     """
 
-    def format_lines(run):
-        depth = len(run.members)
-        layout = ",".join(["%.4e"] * depth)
-        table = _unsigned_zeros(run.data).reshape(-1, depth)
-        yield ([layout % tuple(series.tolist()) for series in table],)
+    def format_lines(group):
+        runs = list(group)
+        layout = ",".join(["%.4e"] * len(runs))
+        table = _printable(np.stack([run.data for run in runs], axis=1))
+        lines = (layout % tuple(series.tolist()) for series in table)
+        yield f"{runs[0].origin[0]:010d}", "\n".join(lines)
 
-    run_length = F.greatest(div(GROUP_VALUES // 4, "depth"), F.lit(1))
+    run_length = F.greatest(div(VALUES_PER_PART, "depth"), F.lit(1))
     flat = as_tiles(volumes, [F.size("data")]).withColumn("run_length", run_length)
-    runs = gather_tiles(flat, SUBJECT, "vol", cubes("run_length"), by_range=True)
-    texts = stage(map_rows(runs, format_lines, "lines array<string>", [*SUBJECT, "origin", "shape"]))
-    lines = to_cells(texts.table, SUBJECT, ["voxel"], line="lines")
-    _write_text(lines.sortWithinPartitions(*SUBJECT, "voxel").drop("voxel"), folder, "subject_id")
-    return lines.withColumn("voxel", F.col("voxel").cast("long"))
+    runs, returns = cut_tiles(flat, cubes("run_length")), "first_voxel string, lines string"
+    parts = map_groups(runs, [*SUBJECT, "origin"], format_lines, returns, ["vol"])
+    _write_text(parts.drop("origin"), folder)
+
+    reader = volumes.sparkSession.read.schema("part string, subject_id bigint, first_voxel bigint")
+    lines = reader.text(folder, wholetext=True).select(
+        *SUBJECT, "first_voxel", F.posexplode(F.split("part", "\n")).alias("place", "line")
+    )
+    return lines.where("line != ''").selectExpr(*SUBJECT, "first_voxel + place AS voxel", "line")
 
 
-def _unsigned_zeros(values: np.ndarray) -> np.ndarray:
-    """Only a value below zero is written with a minus sign, and -0.0 is not."""
-    return values + 0.0
+def _printable(values: np.ndarray) -> np.ndarray:
+    """Whatever is not finite prints as `nan`, and -0.0 loses its sign, not being below zero."""
+    return np.where(np.isfinite(values), values + 0.0, np.nan)
 
 
-def _write_text(lines: DataFrame, folder: str, by: str) -> None:
-    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(by).text(folder)
+def _write_text(parts: DataFrame, folder: str) -> None:
+    """Replace a folder with the last column as text, in subfolders named by the others."""
+    writer = parts.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*parts.columns[:-1]).text(folder, lineSep="\n")

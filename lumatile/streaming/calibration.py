@@ -4,23 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lumatile.operators.sky.calibration import subtract_background
+from lumatile.operators.sky.background import BIN_SIZE, FIRST_TILE, subtract_background
 from lumatile.sources.files import file_table
-from lumatile.sources.fits import exposure_files, read_fits
+from lumatile.sources.fits import FITS_PIXELS, exposure_files, read_fits_headers
 from lumatile.sources.store import WRITE_OPTIONS, Table, with_outcome
 
 REPORT = """visit bigint, ccd int, status string, n_clean bigint, sky_level double,
             residual_rms double, reason string"""
 
 
-def calibrate_files(files: DataFrame, output: str, bin_size: int = 16) -> DataStreamWriter:
+def calibrate_files(files: DataFrame, output: str, bin_size: int = BIN_SIZE) -> DataStreamWriter:
     """Append each exposure of a stream of files to the table `exposures`, without its sky.
 
     Failures go to its folder `outcome=rejected` with their `reason`. The job has no state, and
     the file sink's log makes every exposure appear exactly once.
     """
-    decoded = read_fits(exposure_files(file_table(files.sparkSession, files))).drop("keywords")
-    subtracted = subtract_background(decoded.withColumn("readable", F.isnull("reason")), bin_size)
+    headers = read_fits_headers(exposure_files(file_table(files.sparkSession, files)))
+    exposures = headers.withColumn("readable", F.isnull("reason")).drop("keywords")
+    subtracted = subtract_background(exposures, bin_size, FITS_PIXELS)
     status = "if(readable, coalesce(reason, 'ok'), 'unreadable') AS status"
     results = with_outcome(subtracted.selectExpr("*", status).drop("readable"))
     places = {"path": f"{output}/exposures", "checkpointLocation": f"{output}/progress"}
@@ -30,4 +31,5 @@ def calibrate_files(files: DataFrame, output: str, bin_size: int = 16) -> DataSt
 
 def read_report(spark: SparkSession, output: str) -> DataFrame:
     """The status and sky figures of every exposure seen so far."""
-    return Table(spark, f"{output}/exposures").load(REPORT)
+    tiles = Table(spark, f"{output}/exposures").load(f"{REPORT}, core array<int>")
+    return tiles.where(FIRST_TILE).drop("core")

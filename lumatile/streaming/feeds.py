@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from lumatile.sources.files import qualified
+from lumatile.sources.store import WRITE_OPTIONS
 
 # By default a file source passes over files that are a week older than the newest it has seen.
 MAX_FILE_AGE = "36500d"
@@ -34,14 +35,17 @@ def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -
     )
 
 
-def replay(table: DataFrame, folder: str, arrival: list[str], batches: int = 3) -> DataFrame:
-    """A stored table as a stream of several batches, to fill a new job from existing data.
+def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
+    """A stored table as a stream of about so many batches, to fill a new job from existing data.
 
-    The rows are copied to a new folder, in files that are ranges of the `arrival` columns.
+    The rows are copied to a new folder without a shuffle, in files small enough that every
+    batch keeps as many tasks busy as the table does.
     """
-    files_per_batch = -(-max(table.rdd.getNumPartitions(), 1) // batches)
-    table.repartitionByRange(batches * files_per_batch, *arrival).write.parquet(folder)
-    return watch_table(table.sparkSession, folder, table.schema, files_per_batch)
+    spark, tasks = table.sparkSession, max(table.rdd.getNumPartitions(), 1)
+    rows_per_file = max(-(-table.count() // (batches * tasks)), 1)
+    table.write.options(maxRecordsPerFile=rows_per_file, **WRITE_OPTIONS).parquet(folder)
+    n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    return watch_table(spark, folder, table.schema, -(-n_files // batches))
 
 
 def drain(job: DataStreamWriter) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lumatile.operators.sky.sketches import night_of
-from lumatile.sources.store import Table
+from lumatile.sources.store import Table, save
 
 SCHEMA = "night date, pointing string, n_uploads bigint, n_exposures bigint, n_late bigint"
 
@@ -36,7 +36,7 @@ def track_intake(uploads: DataFrame, output: str, late_hours: int = 24) -> DataS
     )
 
     def publish(totals: DataFrame, _batch_id: int) -> None:
-        Table(totals.sparkSession, f"{output}/intake").save(totals)
+        save(totals, f"{output}/intake")
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
     return writer.option("checkpointLocation", f"{output}/progress")

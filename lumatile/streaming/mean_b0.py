@@ -10,7 +10,7 @@ from lumatile.operators.mri.masking import mean_b0
 from lumatile.operators.mri.volumes import SIZES, kept_volumes, with_defect
 from lumatile.operators.staging import checkpoint, stage
 from lumatile.operators.tiles import BOX
-from lumatile.sources.store import Table
+from lumatile.sources.store import Table, clustered_by, folder_per
 
 SCHEMA = f"subject_id bigint, extent array<int>, {BOX}, n_images int, data array<double>"
 
@@ -30,12 +30,16 @@ def maintain_mean_b0(uploads: DataFrame, gradients: DataFrame, output: str) -> D
     )
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        spark, batch = batch.sparkSession, checkpoint(batch.withColumn(COPY_ID, F.xxhash64(F.uuid())))
-        history = Table(spark, f"{output}/history", "subject_id")
+        spark = batch.sparkSession
+        batch = checkpoint(batch.withColumn(COPY_ID, F.xxhash64(F.uuid())))
+        history = Table(spark, f"{output}/history", clustered_by("subject_id"))
         history.append(batch)
-        volumes = kept_volumes(history.load(batch.schema, batch))
+
+        touched = stage(batch.select(*SUBJECT).distinct())
+        known = history.load(batch.schema, touched.table).join(touched.side(), SUBJECT, "left_semi")
+        volumes = kept_volumes(known)
         served = volumes.catalog.join(unweighted, VOLUME, "left_semi")
-        emptied = batch.select(*SUBJECT).distinct().join(served, SUBJECT, "left_anti")
+        emptied = touched.table.join(served, SUBJECT, "left_anti")
         _means(spark, output).replace_folders(mean_b0(volumes, unweighted), emptied)
 
     return slim.writeStream.foreachBatch(update).option("checkpointLocation", f"{output}/progress")
@@ -47,4 +51,4 @@ def read_means(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _means(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/means", "subject_id")
+    return Table(spark, f"{output}/means", folder_per("subject_id"))

@@ -11,12 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from lumatile.functions.pixels import is_clean
 from lumatile.model import PATCH_PIXEL, WARP, SkyMap
 from lumatile.operators.sky.coadd import distinct_headers, zero_point_scale
-from lumatile.operators.staging import stage
+from lumatile.operators.staging import checkpoint, lookup, stage
 from lumatile.sources.files import exists
-from lumatile.sources.store import Table, patch_table, sky_region
+from lumatile.sources.store import Table, by_patch, folder_per, save
 
 SUMS = ["n_visits", "weight", "flux"]
-SCHEMA = "px int, py int, x int, y int, region bigint, n_visits bigint, weight double, flux double"
+SCHEMA = "px int, py int, x int, y int, n_visits bigint, weight double, flux double"
 
 
 def maintain_coadd(
@@ -29,10 +29,8 @@ def maintain_coadd(
     """
     scaled = distinct_headers(headers).select(*WARP, zero_point_scale().alias("scale"))
     scales = stage(scaled.where("scale IS NOT NULL")).side()
-    samples = pixels.where(is_clean()).join(scales, WARP).withColumn("region", sky_region(sky))
-    terms = samples.selectExpr(
+    terms = lookup(pixels.where(is_clean()), scales, WARP).selectExpr(
         *PATCH_PIXEL,
-        "region",
         "1L AS n_visits",
         "try_divide(1D, scale * scale * variance) AS weight",
         "try_divide(double(v), scale * variance) AS flux",
@@ -40,19 +38,22 @@ def maintain_coadd(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark, pending = batch.sparkSession, f"{output}/pending"
-        store, mine = patch_table(spark, f"{output}/sums"), f"{pending}/batch_id={batch_id}"
-        if not (exists(spark, f"{pending}/_SUCCESS") and exists(spark, mine)):
-            both = batch.unionByName(store.load(SCHEMA, batch)).groupBy(*PATCH_PIXEL, "region")
-            merged = both.agg(*(F.sum(name).alias(name) for name in SUMS))
-            draft = Table(spark, pending, "batch_id", gather=False)
-            draft.save(merged.withColumn("batch_id", F.lit(batch_id)))
-        store.replace_folders(Table(spark, mine).load(SCHEMA))
+        store, draft = Table(spark, f"{output}/sums", by_patch(sky)), f"{pending}/batch={batch_id}"
+        if not (exists(spark, f"{pending}/_SUCCESS") and exists(spark, draft)):
+            increments = checkpoint(_summed(batch))
+            merged = _summed(increments.union(store.load(SCHEMA, increments)))
+            save(merged.withColumn("batch", F.lit(batch_id)), pending, folder_per("batch").in_place())
+        store.replace_folders(Table(spark, draft).load(SCHEMA))
 
     return terms.writeStream.foreachBatch(merge).option("checkpointLocation", f"{output}/progress")
 
 
+def _summed(terms: DataFrame) -> DataFrame:
+    return terms.groupBy(*PATCH_PIXEL).agg(*(F.sum(name).alias(name) for name in SUMS))
+
+
 def read_coadd(spark: SparkSession, output: str) -> DataFrame:
     """The coadd so far: n_visits, v and variance of every pixel with a sample."""
-    sums = patch_table(spark, f"{output}/sums").load(SCHEMA)
+    sums = Table(spark, f"{output}/sums").load(SCHEMA)
     means = ["try_divide(flux, weight) AS v", "try_divide(1D, weight) AS variance"]
     return sums.selectExpr(*PATCH_PIXEL, "n_visits", *means)

@@ -1,5 +1,7 @@
 """Comparing results without regard to row order."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,3 +46,10 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
 def executed_plan(df: DataFrame) -> str:
     """The physical plan as text, before it adapts."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def files_under(folder: str) -> dict[Path, int]:
+    """The files in a folder, of which there must be some, and when each was last written."""
+    files = {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    assert files
+    return files

@@ -8,6 +8,7 @@ import re
 import struct
 import zlib
 from math import isfinite, prod
+from pathlib import Path
 
 import numpy as np
 
@@ -131,3 +132,17 @@ def decode_nifti(path: str, content: bytes | None) -> tuple[dict | None, np.ndar
     values = np.frombuffer(content, kind, prod(shape), int(offset)).reshape(shape[::-1]).T
     values = values.astype(float)
     return header, values * slope + intercept if isfinite(slope) and slope else values
+
+
+def write_files(folder: Path, files: dict[str, bytes | str]) -> str:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
+def exposure_file(upload: dict) -> dict[str, bytes]:
+    """An upload as a FITS file under its archive path."""
+    primary = fits_primary(card("FLUXMAG0", upload["flux_mag0"]), card("SEEING", upload["seeing"]))
+    path = f"sky/{upload['visit']:07d}/instcal{upload['visit']:07d}.{upload['ccd']}.fits"
+    return {path: primary + b"".join(fits_planes(upload))}
