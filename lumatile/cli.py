@@ -10,7 +10,7 @@ from lumatile.model import FULL_PATCHES, SkyMap
 from lumatile.operators.mri.gradients import gradient_table
 from lumatile.operators.mri.volumes import kept_volumes
 from lumatile.operators.sky.warping import KERNELS
-from lumatile.plans import coadds, diffusion, loading, sky
+from lumatile.plans import coadds, diffusion, diffusion_files, loading, sky
 from lumatile.plans.uploads import EXPOSURES, VOLUMES, UploadStore
 from lumatile.session import get_session
 from lumatile.sources.tables import read_table
@@ -43,7 +43,7 @@ def job(*options: str):
 @job("--subjects")
 def diffusion_maps(spark: SparkSession, args: Arguments) -> None:
     """From a folder holding dmri/<subject>/ to mask, denoised, FA and MD images."""
-    diffusion.maps_from_files(spark, args.input, args.output, args.subjects)
+    diffusion_files.maps_from_files(spark, args.input, args.output, args.subjects)
 
 
 @job("--subjects")

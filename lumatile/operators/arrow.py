@@ -42,17 +42,9 @@ def map_rows(df: DataFrame, kernel: Callable, returns: str, carry: Sequence[str]
 
 
 def map_groups(
-    df: DataFrame,
-    keys: Sequence[str],
-    kernel: Callable,
-    returns: str,
-    order: Sequence[str] = (),
-    by_range: bool = False,
+    df: DataFrame, keys: Sequence[str], kernel: Callable, returns: str, order: Sequence[str] = ()
 ) -> DataFrame:
-    """Shuffle by `keys` and call `kernel(rows)` with an iterator over each group, in `order`.
-
-    With `by_range` the groups are also in key order across partitions.
-    """
+    """Shuffle by `keys` and call `kernel(rows)` with an iterator over each group, in `order`."""
     positions = [df.columns.index(name) for name in keys]
 
     def run(rows):
@@ -60,8 +52,7 @@ def map_groups(
             for result in kernel(group):
                 yield (*key, *result)
 
-    shuffled = df.repartitionByRange(*keys) if by_range else df.repartition(*keys)
-    ordered = shuffled.sortWithinPartitions(*keys, *order)
+    ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
     return map_partitions(ordered, run, output_schema(df, keys, returns))
 
 
@@ -78,8 +69,8 @@ def map_partitions(df: DataFrame, kernel: Callable, schema: StructType) -> DataF
 
 def output_schema(df: DataFrame, carry: Sequence[str], returns: str) -> StructType:
     """Some of a table's columns followed by those of a DDL string."""
-    schema = df.schema
-    return StructType([*(schema[name] for name in carry), *StructType.fromDDL(returns)]).toNullable()
+    carried = [df.schema[name] for name in carry]
+    return StructType([*carried, *StructType.fromDDL(returns)]).toNullable()
 
 
 def to_arrays(lists: pa.ListArray) -> list[np.ndarray | None]:

@@ -40,4 +40,4 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Every node links itself and its smaller neighbours to the smallest of them."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
-    return _downhill(links.join(lowest, "node").select(F.explode(F.array("node", "root")), "lowest"))
+    return _downhill(links.join(lowest, "node").selectExpr("explode(array(node, root))", "lowest"))

@@ -30,7 +30,7 @@ class ImageSet:
         wanted = join_side(self.catalog, self.max_images)
         return self.pixels.join(wanted, self.link).drop(COPY_ID)
 
-    def where(self, condition: Column) -> "ImageSet":
+    def where(self, condition: Column | str) -> "ImageSet":
         return replace(self, catalog=self.catalog.where(condition))
 
     def label(self, **columns: Column) -> "ImageSet":

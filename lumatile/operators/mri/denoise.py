@@ -82,8 +82,8 @@ def _restored_values(
 ) -> np.ndarray:
     """The denoised values at the `wanted` voxels of a window that has a full halo around them.
 
-    The window is taken flat, where a shift in space is a shift of a contiguous slice. Two voxels
-    weigh each other equally, so only half of the shifts are evaluated.
+    The window is taken flat, where a shift in space is a shift of a contiguous slice. The distance
+    between two patches serves both of them, so only half of the shifts are evaluated.
     """
     if sigma == 0:
         return window[wanted]
@@ -93,27 +93,24 @@ def _restored_values(
     steps = range(-method.search_radius, method.search_radius + 1)
     shifts = np.array(list(product(steps, repeat=window.ndim))) @ strides
 
-    squares, wanted = window.ravel() ** 2, wanted.ravel()
+    squares = window.ravel() ** 2
     scaled = window.ravel() / (sigma * np.sqrt(np.sqrt(2) * width**window.ndim))
     places = np.flatnonzero(wanted)
-    start, stop = int(places[0]), int(places[-1]) + 1
-    weighted, total = squares[start:stop].copy(), np.ones(stop - start)
+    first = int(places[0])
+    low, high, in_span = first - margin, int(places[-1]) + 1 + margin, places - first
+    weighted, total = squares[places], np.ones(len(places))
 
     for shift in shifts[shifts > 0].tolist():
-        low, high = start - shift, stop + shift
-        weights = scaled[low - margin : stop + margin] - scaled[start - margin : high + margin]
-        weights *= -weights
+        distances = scaled[low - shift : high] - scaled[low : high + shift]
+        distances *= distances
         for stride in strides:
-            weights = _moving_sum(weights, width, stride)
-        np.exp(weights, out=weights, where=wanted[low:stop] | wanted[start:high])
-        ahead, behind = weights[shift:], weights[:-shift]
-        weighted += ahead * squares[start + shift : high]
-        weighted += behind * squares[low : stop - shift]
-        total += ahead
-        total += behind
-
-    mean_square = weighted[places - start] / total[places - start]
-    return np.sqrt(np.maximum(mean_square - 2 * sigma**method.bias_power, 0))
+            distances = _moving_sum(distances, width, stride)
+        for towards, step in ((distances, -shift), (distances[shift:], shift)):
+            weights = np.exp(-towards[in_span])
+            weighted += weights * squares[first + step :][in_span]
+            total += weights
+
+    return np.sqrt(np.maximum(weighted / total - 2 * sigma**method.bias_power, 0))
 
 
 def _moving_sum(values: np.ndarray, width: int, stride: int) -> np.ndarray:

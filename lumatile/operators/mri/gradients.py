@@ -53,8 +53,9 @@ def gradient_table(files: DataFrame, b0_threshold: float = B0_THRESHOLD) -> Data
     return gradient_rows(parse_gradient_files(files), b0_threshold)
 
 
-def design_matrix(gradients: DataFrame) -> DataFrame:
-    return gradients.selectExpr(*VOLUME, *(f"{term} AS {name}" for name, term in DESIGN.items()))
+def design_matrix(gradients: DataFrame, *labels: str) -> DataFrame:
+    terms = [f"{term} AS {name}" for name, term in DESIGN.items()]
+    return gradients.selectExpr(*VOLUME, *labels, *terms)
 
 
 def b0_volumes(volumes: ImageSet, gradients: DataFrame) -> ImageSet:

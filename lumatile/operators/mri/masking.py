@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from lumatile.model import SUBJECT, VOLUME, XYZ
 from lumatile.operators.arrow import GEOMETRY, map_rows
-from lumatile.operators.image_set import ImageSet
-from lumatile.operators.mri.gradients import b0_volumes
 from lumatile.operators.staging import join_side, salted_join, stage
 from lumatile.operators.stencils import grey_dilation, median_filter
 from lumatile.operators.threshold import otsu_threshold, value_range
@@ -27,38 +25,26 @@ from lumatile.operators.tiles import (
 MASK_SCHEMA = f"subject_id bigint, extent array<int>, {BOX}, data array<boolean>"
 
 
-def mean_b0(
-    volumes: ImageSet, gradients: DataFrame, halo: int = 0, side: int = CUBE_SIDE
-) -> DataFrame:
-    """Each subject's mean unweighted image as tiles, with the number of volumes `n_images`."""
-    return mean_tiles(b0_volumes(volumes, gradients).load(), SUBJECT, cubes(side), halo)
+def mean_b0(unweighted: DataFrame, halo: int = 0, side: int = CUBE_SIDE) -> DataFrame:
+    """The mean of each subject's unweighted volumes as tiles, with their number `n_images`."""
+    return mean_tiles(unweighted, SUBJECT, cubes(side), halo)
 
 
 def smoothed_b0(
-    volumes: ImageSet,
-    gradients: DataFrame,
-    radius: int = 4,
-    passes: int = 2,
-    halo: int = 0,
-    side: int = CUBE_SIDE,
+    unweighted: DataFrame, radius: int = 4, passes: int = 2, halo: int = 0, side: int = CUBE_SIDE
 ) -> DataFrame:
     """The mean unweighted image after a repeated median.
 
     The halo for all passes is cut from the partial sums, so the mean's shuffle is the only one.
     """
-    means = mean_b0(volumes, gradients, radius * passes + halo, side)
+    means = mean_b0(unweighted, radius * passes + halo, side)
     return median_filter(means.drop("n_images"), radius, passes, halo)
 
 
 def brain_masks(
-    volumes: ImageSet,
-    gradients: DataFrame,
-    radius: int = 4,
-    passes: int = 2,
-    dilate: int = 1,
-    side: int = CUBE_SIDE,
+    unweighted: DataFrame, radius: int = 4, passes: int = 2, dilate: int = 1, side: int = CUBE_SIDE
 ) -> DataFrame:
-    """The mask of every subject that has an unweighted volume.
+    """The mask of every subject, from its unweighted volumes.
 
     A voxel is next to one above the threshold exactly if the greatest value around it is above
     it. So the dilation is done on the grey values, before the threshold is known, and what
@@ -69,16 +55,12 @@ def brain_masks(
         window = padded(tile, dilate, "symmetric")
         yield without_halo(window, dilate), grey_dilation(window, dilate)
 
-    smoothed = smoothed_b0(volumes, gradients, radius, passes, dilate, side)
+    smoothed = smoothed_b0(unweighted, radius, passes, dilate, side)
     planes = "data array<double>, reach array<double>"
     tiles = stage(map_rows(smoothed, with_reach, planes, [*SUBJECT, *GEOMETRY]))
-
-    extremes = [F.min("lo").alias("lo"), F.max("hi").alias("hi")]
-    ranges = value_range(tiles.table).groupBy(*SUBJECT).agg(*extremes)
-    cuts = otsu_threshold(tiles.table.join(join_side(ranges, tiles.rows), SUBJECT), SUBJECT)
-    return tiles.table.join(join_side(cuts, tiles.rows), SUBJECT).selectExpr(
-        *SUBJECT, *GEOMETRY, "transform(reach, v -> v > threshold) AS data"
-    )
+    cuts = join_side(otsu_threshold(value_range(tiles.table, SUBJECT), SUBJECT), tiles.rows)
+    above = "transform(reach, v -> v > threshold) AS data"
+    return tiles.table.join(cuts, SUBJECT).selectExpr(*SUBJECT, *GEOMETRY, above)
 
 
 def with_mask(tiles: DataFrame, masks: DataFrame) -> DataFrame:
@@ -91,17 +73,16 @@ def with_mask(tiles: DataFrame, masks: DataFrame) -> DataFrame:
     return salted_join(tiles, inside, [*SUBJECT, "origin"], "vol")
 
 
-def apply_mask(volumes: ImageSet, masks: DataFrame, side: int = CUBE_SIDE) -> DataFrame:
+def apply_mask(volumes: DataFrame, masks: DataFrame, side: int = CUBE_SIDE) -> DataFrame:
     """The cells of every masked subject's volumes, with 0 outside the mask."""
-    tiles = with_mask(cut_tiles(volumes.load(), cubes(side)), masks)
+    tiles = with_mask(cut_tiles(volumes, cubes(side)), masks)
     cells = to_cells(tiles, VOLUME, XYZ, inside="inside", v="data")
     return cells.withColumn("v", F.expr("if(inside, v, 0D)"))
 
 
-def mask_sizes(masks: DataFrame) -> DataFrame:
-    """Per subject: `n_voxels` in its tiles, `n_inside` of them, and whether they are `whole`."""
-    return masks.groupBy(*SUBJECT).agg(
+def mask_sizes(masks: DataFrame, *labels: str) -> DataFrame:
+    """Per subject: its `n_voxels`, and `n_inside` of them."""
+    return masks.groupBy(*SUBJECT, *labels).agg(
         F.expr("sum(size(data)) AS n_voxels"),
         F.expr("sum(size(array_remove(data, false))) AS n_inside"),
-        F.expr("sum(size(data)) = max(bigint(extent[0]) * extent[1] * extent[2]) AS whole"),
     )

@@ -8,7 +8,7 @@ piece, so nothing is joined by voxel. Fits are tiles with one plane per coeffici
 from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumatile.functions.diffusion import fractional_anisotropy, is_white_matter, mean_diffusivity
@@ -36,8 +36,12 @@ MASK_VOL = -1
 
 
 def scan_designs(volumes: ImageSet, gradients: DataFrame) -> ImageSet:
-    """The volumes that have a gradient, labelled with their design row and the scan's `depth`."""
-    return volumes.attach(design_matrix(gradients), VOLUME).staged().with_depth(SUBJECT)
+    """The volumes that have a gradient, with is_b0, their design row and their scan's `depth`.
+
+    These are no more than one gradient file lists, so a window can count them.
+    """
+    designed = volumes.attach(design_matrix(gradients, "is_b0"), VOLUME)
+    return designed.label(depth=F.count("*").over(Window.partitionBy(*SUBJECT))).staged()
 
 
 def full_rank_subjects(designs: DataFrame) -> DataFrame:

@@ -29,8 +29,9 @@ CENTRE_TOLERANCE = 1e-3
 
 def agreed_labels(labels: DataFrame) -> DataFrame:
     """The `truth` of every voxel whose usable hand labels all name the same tissue."""
-    named = labels.withColumn("truth", F.lower(F.trim("tissue"))).where(F.col("truth").isin(TISSUES))
-    votes = named.groupBy(*VOXEL).agg(F.min("truth").alias("truth"), F.max("truth").alias("other"))
+    named = labels.withColumn("truth", F.lower(F.trim("tissue")))
+    usable = named.where(F.col("truth").isin(TISSUES))
+    votes = usable.groupBy(*VOXEL).agg(F.min("truth").alias("truth"), F.max("truth").alias("other"))
     return votes.where("truth = other").drop("other")
 
 
@@ -44,7 +45,7 @@ def voxel_features(eigen: DataFrame) -> DataFrame:
     tiles = stage(eigen)
     cells = tensors.voxels(tiles.table, tensors.EIGENVALUES, [*SUBJECT, "extent"])
     cells = tensors.with_measures(cells)
-    scans = cells.groupBy(*SUBJECT).agg(F.expr("coalesce(avg(if(inside, fa, NULL)), 0D) AS scan_fa"))
+    scans = cells.groupBy(*SUBJECT).agg(F.expr("nvl(avg(if(inside, fa, NULL)), 0D) AS scan_fa"))
     squares = " + ".join(f"pow((2 * {c} + 1) / extent[{i}] - 1, 2)" for i, c in enumerate(XYZ))
     placed = cells.selectExpr(*VOXEL, "inside", "fa", "md", f"sqrt({squares}) AS radius")
     return placed.join(join_side(scans, tiles.rows), SUBJECT)

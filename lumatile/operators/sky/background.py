@@ -46,8 +46,9 @@ def subtract_background(
         summary = sky.mean(), int(clean.sum()), np.sqrt(np.mean(planes.image[clean] ** 2))
         for (top, left), (rows, columns) in boxes(sky.shape, side):
             core = top, left, top + rows, left + columns
-            origin = max(top - overlap, 0), max(left - overlap, 0)
-            tile = planes.box(origin, (core[2] + overlap - origin[0], core[3] + overlap - origin[1]))
+            above, before = min(top, overlap), min(left, overlap)
+            origin = top - above, left - before
+            tile = planes.box(origin, (above + rows + overlap, before + columns + overlap))
             under = sky[box_slices(origin, tile.image.shape)] if keep_background else None
             yield None, *summary, sky.shape, origin, tile.image.shape, core, *tile, under
 

@@ -20,11 +20,11 @@ LEAF_LEVEL, LEVEL_STEP = 3, 2
 def deblend(footprints: DataFrame, sky: SkyMap, few_peaks: int = 32) -> DataFrame:
     """One child per peak of `detect_footprints`, with the area and flux that it gets."""
     pixels = checkpoint(footprints.select("source_id", "grid_x", "grid_y", "v", "is_peak"))
-    span = "greatest(max(grid_x) - min(grid_x), max(grid_y) - min(grid_y)) AS span"
-    sources = stage(
-        pixels.groupBy("source_id").agg(F.expr("int(count_if(is_peak)) AS n_children"), F.expr(span)),
-        crowded_span=F.expr(f"max(if(n_children > {few_peaks}, span, NULL))"),
+    sizes = pixels.groupBy("source_id").agg(
+        F.expr("int(count_if(is_peak)) AS n_children"),
+        F.expr("greatest(max(grid_x) - min(grid_x), max(grid_y) - min(grid_y)) AS span"),
     )
+    sources = stage(sizes, crowded_span=F.expr(f"max(if(n_children > {few_peaks}, span, NULL))"))
     peaks = pixels.where("is_peak").selectExpr("source_id", "grid_x AS peak_x", "grid_y AS peak_y")
     peaks = peaks.join(sources.side(), "source_id")
 
@@ -43,7 +43,8 @@ def deblend(footprints: DataFrame, sky: SkyMap, few_peaks: int = 32) -> DataFram
 
 def _nearest_peak(pixels: DataFrame, candidates: DataFrame, on: list[str]) -> DataFrame:
     """Ties go to the peak with the smaller number, that is the smaller (y, x)."""
-    listed = candidates.groupBy(*on, "n_children").agg(F.collect_list(F.struct(*PEAK)).alias("peaks"))
+    peaks = F.collect_list(F.struct(*PEAK)).alias("peaks")
+    listed = candidates.groupBy(*on, "n_children").agg(peaks)
     nearest = """array_min(transform(peaks, p -> struct(
         pow(p.peak_x - grid_x, 2) + pow(p.peak_y - grid_y, 2) AS distance,
         p.peak_y AS peak_y, p.peak_x AS peak_x))) AS nearest"""
@@ -82,4 +83,4 @@ def _prune(pairs: DataFrame, side: int) -> DataFrame:
 
 
 def _in_cells(pixels: DataFrame, level: int) -> DataFrame:
-    return pixels.withColumns({f"cell_{axis}": F.shiftright(f"grid_{axis}", level) for axis in "xy"})
+    return pixels.selectExpr("*", f"grid_x >> {level} AS cell_x", f"grid_y >> {level} AS cell_y")

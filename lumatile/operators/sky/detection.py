@@ -22,6 +22,7 @@ from lumatile.operators.sky.exposures import SIZE, PixelSource
 from lumatile.operators.staging import checkpoint
 from lumatile.operators.stencils import gaussian_taps, separable_sum
 
+SKY_PIXEL = ["grid_x", "grid_y", "v", "variance"]
 MEASURES = ["area", "flux", "flux_err", "peak", "cx", "cy", "mxx", "myy", "mxy"]
 # The four of a pixel's eight neighbours that have a smaller number, as (dy, dx).
 EARLIER_NEIGHBOURS = ((-1, -1), (-1, 0), (-1, 1), (0, -1))
@@ -56,7 +57,7 @@ def detect_footprints(
     halo = detector.radius + 1
 
     def label_tile(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        x, y, v, variance = (table[name].to_numpy() for name in ("grid_x", "grid_y", "v", "variance"))
+        x, y, v, variance = (table[name].to_numpy() for name in SKY_PIXEL)
         top, left = y.min(), x.min()
         planes = np.full((2, y.max() - top + 1, x.max() - left + 1), np.nan)
         planes[:, y - top, x - left] = v, variance
@@ -81,7 +82,7 @@ def detect_footprints(
             }
         )
 
-    tiled = pixels.select("grid_x", "grid_y", "v", "variance")
+    tiled = pixels.select(*SKY_PIXEL)
     for axis in "xy":
         first, last = (f"greatest(grid_{axis} + {step}, 0) div {side}" for step in (-halo, halo))
         tiled = tiled.selectExpr("*", f"explode(sequence({first}, {last})) AS tile_{axis}")
@@ -91,7 +92,7 @@ def detect_footprints(
 
     seams = labelled.where("depth <= 0").groupBy("grid_x", "grid_y")
     shared = seams.agg(F.collect_set("label").alias("labels"))
-    roots = connected_components(shared.selectExpr("explode(labels) AS a", "array_min(labels) AS b"))
+    roots = connected_components(shared.selectExpr("explode(labels) a", "array_min(labels) b"))
     united = labelled.where("depth >= 0").join(roots.side(), F.expr("label = node"), "left")
     return united.selectExpr(
         "grid_x", "grid_y", "coalesce(root, label) AS source_id", "snr", "v", "variance", "is_peak"
@@ -185,7 +186,7 @@ def _first_of_source(rows: np.ndarray, columns: np.ndarray, shape: tuple) -> np.
     first = np.arange(len(rows))
     index = np.full((shape[0] + 2, shape[1] + 2), -1, np.int32)
     index[rows + 1, columns + 1] = first
-    earlier = np.concatenate([index[rows + 1 + dy, columns + 1 + dx] for dy, dx in EARLIER_NEIGHBOURS])
+    earlier = np.ravel([index[rows + 1 + dy, columns + 1 + dx] for dy, dx in EARLIER_NEIGHBOURS])
     links = np.stack([earlier, np.tile(first, len(EARLIER_NEIGHBOURS))])[:, earlier >= 0]
     while links.size:
         np.minimum.at(first, links.max(axis=0), links.min(axis=0))

@@ -18,9 +18,10 @@ from lumatile.functions.pixels import all_finite, finite_or_null, is_good, is_po
 from lumatile.model import EXPOSURE, WCS_FIELDS, YX
 from lumatile.operators.arrow import GEOMETRY
 from lumatile.operators.image_set import COPY_ID, image_set, latest, with_copy_id
-from lumatile.operators.tiles import as_tiles, box_slices, to_cells
+from lumatile.operators.tiles import as_tiles, blank, box_slices, to_cells
 
 PLANES = ["image", "variance", "mask"]
+PLANE_TYPES = "image array<double>, variance array<double>, mask array<int>"
 SIZE = ["width", "height"]
 
 
@@ -105,11 +106,16 @@ class Planes(NamedTuple):
     variance: np.ndarray
     mask: np.ndarray
 
+    @staticmethod
+    def blank(shape: Sequence[int]) -> "Planes":
+        return Planes(blank(shape, float), blank(shape, float), blank(shape, np.int32))
+
     def usable(self, rejected: int) -> "Planes":
         """Image and variance as doubles that are NaN wherever a pixel is unsound or flagged."""
         sound = np.isfinite(self.image) & (self.variance > 0) & (self.variance < np.inf)
         keep, gap = sound & (self.mask & rejected == 0), np.float64(np.nan)
-        return Planes(np.where(keep, self.image, gap), np.where(keep, self.variance, gap), self.mask)
+        image, variance = np.where(keep, self.image, gap), np.where(keep, self.variance, gap)
+        return Planes(image, variance, self.mask)
 
     def box(self, origin: Sequence[int], shape: Sequence[int]) -> "Planes":
         window = box_slices(origin, shape)

@@ -24,14 +24,24 @@ def estimate_psf(sources: DataFrame) -> DataFrame:
     )
 
 
-def select_stars(sources: DataFrame, min_width: float = 0.6, max_elongation: float = 0.3):
-    """The bright sources that look like single stars, with their width `sigma`.
+def select_stars(
+    sources: DataFrame, min_snr: float = 10, min_width: float = 0.6, max_elongation: float = 0.3
+) -> DataFrame:
+    """The sources that look like single stars, with their true width `sigma`.
 
-    Cosmic rays are narrower than any star. Blends and stars cut by the edge are elongated.
+    Cosmic rays are narrower than any star, and blends and stars on the edge are elongated.
+
+    A footprint cuts off a star's wings, the more the fainter the star is. With t the footprint's
+    area over 2 pi sigma^2, its second moment is only sigma^2 * (1 - t / (e^t - 1)). That is
+    solved for sigma by iteration, and stars of which too little is seen are left out.
     """
     elongation = "try_divide(hypot(mxx - myy, 2 * mxy), mxx + myy)"
-    shaped = sources.where(IS_BRIGHT).selectExpr("*", f"{SOURCE_WIDTH} AS sigma")
-    return shaped.where(f"sigma >= {min_width}D AND {elongation} <= {max_elongation}D")
+    single = f"{SOURCE_WIDTH} >= {min_width}D AND {elongation} <= {max_elongation}D"
+    t = "area / (2 * pi() * s * s)"
+    step = f"{SOURCE_WIDTH} / sqrt(greatest(1 - {t} / expm1({t}), 0.1D))"
+    solved = f"aggregate(sequence(1, 40), {SOURCE_WIDTH}, (s, i) -> {step})"
+    stars = sources.selectExpr("*", f"if({single}, {solved}, NULL) AS sigma")
+    return stars.where(f"flux > {min_snr}D * flux_err AND area > 2 * pi() * sigma * sigma")
 
 
 def fit_psf_model(stars: DataFrame, ridge: float = 0.5) -> DataFrame:

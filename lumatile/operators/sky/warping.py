@@ -1,34 +1,29 @@
-"""Resampling exposures onto sky patches, and overlaying a visit's sensors on each patch.
+"""Resampling exposures onto the pixel grids of sky patches.
 
 An exposure is warped in the task that read it, and only the part that lands on a patch travels
-there. Warps and mosaics are tiles of the bordered patch with the planes image, variance and
-mask; a pixel without data is null in the first two and NO_DATA in the mask.
+there. Warps are tiles of the bordered patch with the planes image, variance and mask; a pixel
+without data is null in the first two and NO_DATA in the mask.
 """
 
-from collections import Counter
-from collections.abc import Iterator
-from itertools import chain, product
+from collections.abc import Iterator, Sequence
+from itertools import product
+from math import floor
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lumatile.functions.wcs import grid_to_pixel, pixel_to_grid
-from lumatile.model import EXPOSURE, NO_DATA, NOT_CLEAN, NOT_GOOD, PATCH, WARP, YX, SkyMap
-from lumatile.operators.arrow import map_groups, map_rows
-from lumatile.operators.sky.coadd import VARIANCE_CLIP
-from lumatile.operators.sky.exposures import PLANES, Planes, planes_of, whole_tiles
-from lumatile.operators.sky.patches import PATCH_RANGE, with_patch_range
-from lumatile.operators.staging import checkpoint
-from lumatile.operators.tiles import BOX, SQUARE_SIDE, blank, box_slices, boxes, to_cells
-
-WARP_PLANES = "image array<double>, variance array<double>, mask array<int>"
+from lumatile.model import EXPOSURE, NO_DATA, NOT_GOOD, YX, SkyMap
+from lumatile.operators.arrow import GEOMETRY, map_rows
+from lumatile.operators.sky.exposures import PLANE_TYPES, PLANES, Planes, planes_of, whole_tiles
+from lumatile.operators.tiles import BOX, to_cells
+
 # The grid is resampled in squares of up to this side, however many patches they touch.
 CANVAS_SIDE = 768
 # Pixels per vectorized step, chosen to stay in the processor's cache.
 BAND_PIXELS = 1 << 14
-# Where along its sides a tile is probed to find the part of the grid that it covers.
-OUTLINE = np.linspace(0, 1, 9)
+# A tile's sides bend slightly on the grid, so each is probed at this many points.
+OUTLINE_PROBES = 9
 
 
 def _triangle(distance: np.ndarray) -> np.ndarray:
@@ -50,73 +45,24 @@ def warp(exposures: DataFrame, sky: SkyMap, kernel: str = "bilinear") -> DataFra
     all taps of non-zero weight are good; its mask is the union of their masks. The exposures
     may be whole, or tiles that overlap by the kernel's reach and name their `core`.
     """
-    extent, step = (sky.outer_size, sky.outer_size), sky.patch_size
-
-    def overlaps(span: range, first: int, last: int) -> Iterator[tuple[int, int, int, int]]:
-        """Along one axis: a patch, where the overlap starts in it and in the span, its length."""
-        lowest, highest = (span[0] - sky.border) // step, (span[-1] + sky.border) // step
-        for patch in range(max(lowest, first), min(highest, last) + 1):
-            edge = patch * step - sky.border
-            start, stop = max(edge, span.start), min(edge + sky.outer_size, span.stop)
-            yield patch, start - edge, start - span.start, stop - start
+    extent = (sky.outer_size, sky.outer_size)
 
     def warp_tile(tile):
         source = planes_of(tile).usable(NOT_GOOD)
-        for rows, columns in _canvases(tile, sky):
+        all_py, all_px = _assigned_patches(tile, sky)
+        for rows, columns in _canvases(tile, all_py, all_px, sky):
             canvas = _resample(source, tile, rows, columns, sky, kernel)
-            downs = overlaps(rows, tile.py_first, tile.py_last)
-            for down, across in product(downs, overlaps(columns, tile.px_first, tile.px_last)):
-                (py, px), origin, corner, shape = zip(down, across, strict=True)
+            for parts in product(_overlaps(rows, all_py, sky), _overlaps(columns, all_px, sky)):
+                (py, px), origin, corner, shape = zip(*parts, strict=True)
                 planes = canvas.box(corner, shape)
                 if not np.isnan(planes.image).all():
                     yield px, py, extent, origin, shape, *planes
 
     tiles, labels = whole_tiles(exposures), [*EXPOSURE, "flux_mag0"]
     core = "core" if "core" in tiles.columns else "array(0, 0, height, width) AS core"
-    ranged = with_patch_range(tiles, sky).selectExpr(
-        *labels, *PATCH_RANGE, "wcs", "origin", "shape", core, *PLANES
-    )
-    returns = f"px int, py int, extent array<int>, {BOX}, {WARP_PLANES}"
-    return map_rows(ranged, warp_tile, returns, labels)
-
-
-def mosaic(warps: DataFrame, side: int = SQUARE_SIDE) -> DataFrame:
-    """Tiles of one image per visit and patch, on the zero point of its lowest sensor.
-
-    Where sensors overlap the highest wins, as the plane `winner` records. Every tile has its
-    mosaic's stacking `weight`, and one of them lists in `inputs` what each sensor offered and
-    supplied. Sensors stream onto one canvas, so memory does not grow with their number.
-    """
-
-    def overlay(tiles):
-        first = next(tiles)
-        canvas, winner = _blank_planes(first.extent), np.zeros(first.extent, np.int32)
-        offered = Counter()
-        for tile in chain([first], tiles):
-            scale, (image, variance, mask) = first.flux_mag0 / tile.flux_mag0, planes_of(tile)
-            filled, target = ~np.isnan(image), canvas.box(tile.origin, tile.shape)
-            np.copyto(target.image, image * scale, where=filled)
-            np.copyto(target.variance, variance * (scale * scale), where=filled)
-            np.copyto(target.mask, mask, where=filled)
-            np.copyto(winner[box_slices(tile.origin, tile.shape)], tile.ccd, where=filled)
-            offered[tile.ccd] += np.count_nonzero(filled)
-
-        filled = ~np.isnan(canvas.image)
-        supplied = dict(zip(*np.unique(winner[filled], return_counts=True), strict=True))
-        inputs = [(ccd, n_good, supplied.get(ccd, 0)) for ccd, n_good in offered.items()]
-        variances = canvas.usable(NOT_CLEAN).variance
-        typical = VARIANCE_CLIP.survivors(variances[~np.isnan(variances)])
-        weight = 1 / typical.mean() if typical.size else None
-        for box in boxes(first.extent, side):
-            if filled[box_slices(*box)].any():
-                planes = *canvas.box(*box), winner[box_slices(*box)]
-                yield first.flux_mag0, weight, inputs, first.extent, *box, *planes
-                inputs = None
-
-    returns = f"""flux_mag0 double, weight double,
-                  inputs array<struct<ccd int, n_good int, n_won int>>,
-                  extent array<int>, {BOX}, {WARP_PLANES}, winner array<int>"""
-    return map_groups(warps, WARP, overlay, returns, ["ccd"])
+    wanted = tiles.selectExpr(*labels, "wcs", *GEOMETRY, core, *PLANES)
+    returns = f"px int, py int, extent array<int>, {BOX}, {PLANE_TYPES}"
+    return map_rows(wanted, warp_tile, returns, labels)
 
 
 def patch_cells(tiles: DataFrame, labels: list[str], **more_planes: str) -> DataFrame:
@@ -125,44 +71,52 @@ def patch_cells(tiles: DataFrame, labels: list[str], **more_planes: str) -> Data
     return cells.where("v IS NOT NULL")
 
 
-def provenance(patch_list: DataFrame, mosaics: DataFrame) -> DataFrame:
-    """For each exposure and assigned patch: the pixels that it offered (n_good) and supplied
-    (n_won), the visit's number of sensors there (n_ccds), and the mosaic's weight."""
-    patch_list = checkpoint(patch_list)
-    mosaics = checkpoint(mosaics.where("inputs IS NOT NULL").select(*WARP, "weight", "inputs"))
-    inputs = mosaics.selectExpr(*WARP, "inline(inputs)")
-    visits = patch_list.groupBy(*WARP).agg(F.expr("int(count(*)) AS n_ccds"))
-    weighted = visits.join(mosaics.select(*WARP, "weight"), WARP, "left")
-    joined = patch_list.join(weighted, WARP).join(inputs, [*WARP, "ccd"], "left")
-    counts = [f"coalesce({name}, 0) AS {name}" for name in ("n_good", "n_won")]
-    return joined.selectExpr(*EXPOSURE, *PATCH, *counts, "n_ccds", "weight")
+def _grid_bounds(box: Sequence[int], probes: int, wcs: dict, sky: SkyMap) -> list[tuple[int, int]]:
+    """The least and greatest grid row, and column, of a lattice of points over a sensor's box."""
+    top, left, bottom, right = box
+    steps = np.arange(probes) / (probes - 1)
+    x, y = left + (right - left) * steps, top + (bottom - top) * steps[:, None]
+    with np.errstate(all="ignore"):
+        grid_x, grid_y = np.nan_to_num(pixel_to_grid(x, y, wcs, sky, np), nan=-1)
+    return [(floor(places.min()), floor(places.max())) for places in (grid_y, grid_x)]
 
 
-def _blank_planes(shape: tuple[int, int]) -> Planes:
-    return Planes(blank(shape, float), blank(shape, float), blank(shape, np.int32))
+def _assigned_patches(tile: tuple, sky: SkyMap) -> list[range]:
+    """The py and the px that `patches.assign_patches` lists for the tile's exposure."""
+    corners = 0, 0, tile.extent[0] - 1, tile.extent[1] - 1
+    return [
+        range(max(low // sky.patch_size, 0), min(high // sky.patch_size + 1, sky.patches_per_side))
+        for low, high in _grid_bounds(corners, 2, tile.wcs, sky)
+    ]
 
 
-def _canvases(tile: tuple, sky: SkyMap) -> Iterator[tuple[range, range]]:
-    """Grid rows and columns that cover a tile's core within its exposure's patches, in pieces."""
-    top, left, bottom, right = tile.core
-    x, y = left + (right - left) * OUTLINE, top + (bottom - top) * OUTLINE[:, None]
-    with np.errstate(all="ignore"):
-        grid_x, grid_y = np.nan_to_num(pixel_to_grid(x, y, tile.wcs, sky, np))
+def _canvases(tile: tuple, all_py: range, all_px: range, sky: SkyMap) -> Iterator[tuple]:
+    """Ranges of grid rows and columns that cover a tile's core, as far as the patches go."""
+    spans = []
+    bounds = _grid_bounds(tile.core, OUTLINE_PROBES, tile.wcs, sky)
+    for (low, high), patches in zip(bounds, (all_py, all_px), strict=True):
+        start = max(low - 1, patches.start * sky.patch_size - sky.border)
+        stop = min(high + 2, patches.stop * sky.patch_size + sky.border)
+        whole = range(start, stop)
+        spans.append([whole[i : i + CANVAS_SIDE] for i in range(0, len(whole), CANVAS_SIDE)])
+    return product(*spans)
 
-    def spans(places: np.ndarray, first: int, last: int) -> list[range]:
-        start = max(int(places.min()) - 2, first * sky.patch_size - sky.border)
-        stop = min(int(places.max()) + 2, (last + 1) * sky.patch_size + sky.border)
-        return [range(at, min(at + CANVAS_SIDE, stop)) for at in range(start, stop, CANVAS_SIDE)]
 
-    rows = spans(grid_y, tile.py_first, tile.py_last)
-    return product(rows, spans(grid_x, tile.px_first, tile.px_last))
+def _overlaps(span: range, patches: range, sky: SkyMap) -> Iterator[tuple[int, int, int, int]]:
+    """Along one axis: a patch, where its overlap starts in it and in the span, and its length."""
+    first = max((span[0] - sky.border) // sky.patch_size, patches.start)
+    for patch in range(first, min((span[-1] + sky.border) // sky.patch_size + 1, patches.stop)):
+        edge = patch * sky.patch_size - sky.border
+        start, stop = max(edge, span.start), min(edge + sky.outer_size, span.stop)
+        yield patch, start - edge, start - span.start, stop - start
 
 
 def _resample(
     source: Planes, tile: tuple, rows: range, columns: range, sky: SkyMap, kernel: str
 ) -> Planes:
     """The grid pixels that map into a tile's core; the others stay blank."""
-    canvas, (top, left, bottom, right) = _blank_planes((len(rows), len(columns))), tile.core
+    top, left, bottom, right = tile.core
+    canvas = Planes.blank((len(rows), len(columns)))
     grid_x, grid_y = np.arange(columns.start, columns.stop), np.arange(rows.start, rows.stop)
     rows_per_band = max(BAND_PIXELS // len(columns), 1)
     for at in range(0, len(rows), rows_per_band):
@@ -202,7 +156,8 @@ def _interpolate(source: Planes, x: np.ndarray, y: np.ndarray, kernel: str) -> t
     """Pixels that are not good are NaN in the source, and spoil every result that taps them."""
     image, variance, mask = source
     value, spread, flags = np.zeros(len(x)), np.zeros(len(x)), np.zeros(len(x), mask.dtype)
-    for (rows, row_weights), (columns, column_weights) in product(_taps(y, kernel), _taps(x, kernel)):
+    taps = product(_taps(y, kernel), _taps(x, kernel))
+    for (rows, row_weights), (columns, column_weights) in taps:
         places, weights = rows * image.shape[1] + columns, row_weights * column_weights
         value += weights * image.take(places)
         spread += weights * weights * variance.take(places)

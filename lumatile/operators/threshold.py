@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def value_range(tiles: DataFrame) -> DataFrame:
-    """Add `lo` and `hi`, the extremes of each row's data."""
-    return tiles.selectExpr("*", "double(array_min(data)) AS lo", "double(array_max(data)) AS hi")
+def value_range(tiles: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """Add the extremes `lo` and `hi` of each image. Whole images need no keys and no shuffle."""
+    extremes = {"lo": "double(array_min(data))", "hi": "double(array_max(data))"}
+    if keys:
+        image = f"OVER (PARTITION BY {', '.join(keys)})"
+        extremes = {"lo": f"min({extremes['lo']}) {image}", "hi": f"max({extremes['hi']}) {image}"}
+    return tiles.selectExpr("*", *(f"{value} AS {name}" for name, value in extremes.items()))
 
 
 def otsu_threshold(tiles: DataFrame, keys: Sequence[str], bins: int = 256) -> DataFrame:

@@ -115,13 +115,16 @@ def to_cells(
     box, coordinates, rest = [], [], "position"
     for i, axis in reversed(list(enumerate(axes))):
         box += [f"origin[{i}] AS start_{i}", f"shape[{i}] AS length_{i}"]
-        coordinates.insert(0, f"start_{i} + {f'{rest} % length_{i}' if i else rest} AS {axis}")
+        offset = f"{rest} % length_{i}" if i else rest
+        coordinates.insert(0, f"start_{i} + {offset} AS {axis}")
         rest = f"int({rest} div length_{i})"
     values = []
     for name, plane in planes.items():
         value = "entry" if plane == leading else f"get({plane}, position)"
-        values.append(f"{f'double({value})' if kinds[plane] == 'array<float>' else value} AS {name}")
-    exploded = tiles.selectExpr("*", *box).selectExpr("*", f"posexplode({leading}) (position, entry)")
+        widened = f"double({value})" if kinds[plane] == "array<float>" else value
+        values.append(f"{widened} AS {name}")
+    boxed = tiles.selectExpr("*", *box)
+    exploded = boxed.selectExpr("*", f"posexplode({leading}) AS (position, entry)")
     return exploded.selectExpr(*labels, *coordinates, *values)
 
 
@@ -227,9 +230,7 @@ def mean_tiles(images: DataFrame, keys: Sequence[str], grid: Grid, halo: int = 0
     return map_groups(map_partitions(wanted, partial_sums, schema), [*keys, *GEOMETRY], merge, mean)
 
 
-def gather_tiles(
-    images: DataFrame, keys: Sequence[str], order: str, grid: Grid, by_range: bool = False
-) -> DataFrame:
+def gather_tiles(images: DataFrame, keys: Sequence[str], order: str, grid: Grid) -> DataFrame:
     """Rechunk a sequence of images into tiles that span the sequence, in one shuffle.
 
     `data` gains a last, fastest axis, and `members` lists the values of `order` along it.
@@ -242,7 +243,7 @@ def gather_tiles(
 
     cut = cut_tiles(images, grid).select(*keys, *GEOMETRY, order, "data")
     returns = f"members array<{dict(cut.dtypes)[order]}>, {plane_ddl(cut, ['data'])}"
-    return map_groups(cut, [*keys, *GEOMETRY], stack, returns, [order], by_range)
+    return map_groups(cut, [*keys, *GEOMETRY], stack, returns, [order])
 
 
 def to_series(gathered: DataFrame, keys: Sequence[str], axes: Sequence[str]) -> DataFrame:
@@ -289,8 +290,11 @@ def plane_ddl(tiles: DataFrame, planes: Sequence[str]) -> str:
     return ", ".join(f"{plane} {kinds[plane]}" for plane in planes)
 
 
+# What follows runs inside kernels, on single rows.
+
+
 def pieces(tile: tuple, grid: Grid, halo: int = 0) -> Iterator[tuple]:
-    """Inside a kernel: the non-empty pieces of a tile row, as rows whose data are views."""
+    """The non-empty pieces of a tile row, as rows whose data are views."""
     if halo and tile.shape != tile.extent:
         raise ValueError("a halo can only be cut from a whole image")
     values = values_of(tile)
@@ -305,7 +309,7 @@ def pieces(tile: tuple, grid: Grid, halo: int = 0) -> Iterator[tuple]:
 
 
 def pasted(tiles: Iterator[tuple], planes: Sequence[str]) -> tuple:
-    """Inside a kernel: an image's tile rows as one row for the whole image, blank where uncovered."""
+    """An image's tile rows as one row for the whole image, blank where uncovered."""
     first = next(tiles)
     images = {plane: blank(first.extent, getattr(first, plane).dtype) for plane in planes}
     for tile in chain([first], tiles):

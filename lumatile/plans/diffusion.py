@@ -1,38 +1,21 @@
-"""The diffusion MRI jobs: masks, denoised scans, tensors, maps and the tissue classifier."""
+"""The diffusion MRI jobs on uploaded volumes: brain masks, and tensors from denoised scans."""
 
-import logging
-from collections.abc import Callable
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from lumatile.functions.diffusion import fractional_anisotropy, mean_diffusivity
 from lumatile.functions.indexing import block_id, components
-from lumatile.functions.paths import SCAN_NAME, name_in_subject_folder, subject_of, subject_path
-from lumatile.functions.pixels import all_finite
 from lumatile.model import SUBJECT, VOLUME, XYZ
 from lumatile.operators.arrow import GEOMETRY
-from lumatile.operators.image_set import ImageSet, first_keys, image_set
-from lumatile.operators.mri import tensors, tissue
+from lumatile.operators.image_set import ImageSet, first_keys
+from lumatile.operators.mri import tensors
 from lumatile.operators.mri.denoise import NonLocalMeans, denoise
-from lumatile.operators.mri.gradients import (
-    b0_volumes,
-    gradient_rows,
-    number_volumes,
-    parse_gradient_files,
-)
+from lumatile.operators.mri.gradients import b0_volumes, gradient_rows, parse_gradient_files
 from lumatile.operators.mri.masking import MASK_SCHEMA, brain_masks, mask_sizes
 from lumatile.operators.mri.volumes import kept_volumes
-from lumatile.operators.staging import checkpoint, join_side, stage
-from lumatile.operators.tiles import CUBE_SIDE, assemble_images, cubes, cut_tiles
-from lumatile.sources.files import exists, file_table, read_text
-from lumatile.sources.nifti import read_nifti, write_nifti
-from lumatile.sources.store import Table, clustered_by, empty_table, folder_per, save
-
-log = logging.getLogger(__name__)
+from lumatile.operators.staging import checkpoint
+from lumatile.plans.resuming import resume_stage
+from lumatile.plans.screening import screen_subjects
+from lumatile.sources.store import Table, clustered_by, folder_per, save
 
-MASK_FILE, DENOISED_FILE = "mask.nii.gz", "denoised.nii.gz"
-MAP_FILES = {"fa.nii.gz": fractional_anisotropy, "md.nii.gz": mean_diffusivity}
 BY_SUBJECT = clustered_by("subject_id")
 # Each mask has a folder of its own, so that a resumed run need not touch the finished ones.
 MASK_LAYOUT = folder_per("subject_id")
@@ -40,35 +23,14 @@ MASK_LAYOUT = folder_per("subject_id")
 
 def store_brain_masks(uploads: DataFrame, gradient_files: DataFrame, output: str) -> DataFrame:
     """Store `masks` by subject, and `rejected_subjects` for those that get none."""
-    volumes = kept_volumes(uploads)
-    parsed = checkpoint(parse_gradient_files(gradient_files))
-    _screen_subjects(_subjects_of(uploads, parsed), volumes, parsed, None, output)
-    return save(brain_masks(volumes, gradient_rows(parsed)), f"{output}/masks", MASK_LAYOUT)
+    return _store_masks(_accepted_scans(uploads, gradient_files, output, for_fitting=False), output)
 
 
 def resume_brain_masks(volumes: ImageSet, gradients: DataFrame, output: str) -> DataFrame:
-    """Add the missing masks to `masks`, and leave finished ones untouched.
-
-    A mask is finished if the tiles that can be read from its folder cover the whole image.
-    Returns every stored mask's size, and whether it was `reused`.
-    """
-    spark, path = gradients.sparkSession, f"{output}/masks"
-
-    def finished_masks() -> DataFrame:
-        if not exists(spark, path):
-            return mask_sizes(empty_table(spark, MASK_SCHEMA))
-        tolerant = spark.read.schema(MASK_SCHEMA).option("ignoreCorruptFiles", True)
-        return mask_sizes(tolerant.parquet(path)).where("whole")
-
-    reused = stage(finished_masks().selectExpr(*SUBJECT, "true AS reused")).side()
-    missing = b0_volumes(volumes, gradients).exclude(reused, SUBJECT).staged()
-    if missing.max_images:
-        Table(spark, path, MASK_LAYOUT).replace_folders(brain_masks(missing, gradients))
-    return (
-        finished_masks()
-        .join(reused, SUBJECT, "left")
-        .selectExpr(*SUBJECT, "coalesce(reused, false) AS reused", "n_voxels", "n_inside")
-    )
+    """Add the missing masks to `masks`. Returns every mask's size and whether it was `reused`."""
+    table = Table(gradients.sparkSession, f"{output}/masks", MASK_LAYOUT)
+    masks = resume_stage(table, MASK_SCHEMA, b0_volumes(volumes, gradients), brain_masks)
+    return mask_sizes(masks, "reused")
 
 
 def tensors_from_volumes(
@@ -82,187 +44,33 @@ def tensors_from_volumes(
     """Mask, denoise and fit uploaded scans, optionally only those of the first `n_subjects`.
 
     Stores `rejected_subjects`, `masks`, and `tensors` by subject and block, and returns the
-    latter: one row per brain voxel with its eigenvalues, eigenvectors, fa and md.
+    last: one row per brain voxel with its eigenvalues, eigenvectors, fa and md.
     """
     if n_subjects is not None:
         chosen = first_keys(uploads, "subject_id", n_subjects)
-        uploads, gradient_files = (t.join(chosen, SUBJECT, "semi") for t in (uploads, gradient_files))
-    volumes, parsed = kept_volumes(uploads), checkpoint(parse_gradient_files(gradient_files))
-    gradients = gradient_rows(parsed)
-    scans = tensors.scan_designs(volumes, gradients)
-    accepted = _screen_subjects(_subjects_of(uploads, parsed), volumes, parsed, scans, output)
-    scans = scans.restrict(accepted, SUBJECT).staged()
+        uploads = uploads.join(chosen, SUBJECT, "left_semi")
+        gradient_files = gradient_files.join(chosen, SUBJECT, "left_semi")
+    scans = _accepted_scans(uploads, gradient_files, output, for_fitting=True)
+    masks = _store_masks(scans, output)
 
-    masks = save(brain_masks(scans, gradients), f"{output}/masks", MASK_LAYOUT)
     denoised = denoise(scans.load().select(*VOLUME, *GEOMETRY, "data"), masks, method)
-    eigen = tensors.decompose(tensors.fit_tensors(tensors.with_signal(scans, denoised), masks), 3)
+    fits = tensors.fit_tensors(tensors.with_signal(scans, denoised), masks)
+    eigen = tensors.decompose(fits, vectors=3)
 
     planes = tensors.EIGENVALUES + tensors.EIGENVECTORS
-    cells = tensors.voxels(eigen, planes, [*SUBJECT, "extent"]).where("inside")
+    brain = tensors.voxels(eigen, planes, [*SUBJECT, "extent"]).where("inside")
     block = block_id(XYZ, components("extent", XYZ), blocks_per_axis)
-    fits = tensors.with_measures(cells).withColumn("block_id", block).drop("extent", "inside")
-    return save(fits, f"{output}/tensors", clustered_by("subject_id", "block_id"))
-
-
-def maps_from_files(
-    spark: SparkSession,
-    source: str | DataFrame,
-    output: str,
-    n_subjects: int | None = None,
-    method: NonLocalMeans = NonLocalMeans(),
-) -> DataFrame:
-    """Turn subject folders, optionally only the first `n_subjects`, into anisotropy maps.
-
-    Writes mask, denoised, fa and md images to `dmri/<subject>/` under `output`, and the table
-    `rejected_subjects`. Masks and denoised scans that an earlier run finished are read back
-    rather than computed; the latter hold doubles, so that a restart changes no result.
-    """
-    files = _subject_files(spark, source)
-    if n_subjects is not None:
-        files = files.join(first_keys(files, "subject_id", n_subjects), SUBJECT, "left_semi")
-    texts = read_text(files.where("file_name IN ('bvals', 'bvecs')"), [*SUBJECT, "file_name"])
-    parsed = checkpoint(parse_gradient_files(texts))
-    gradients = gradient_rows(parsed)
-
-    # A gzip stream cannot be split, so it is decoded once and its volumes are then spread out.
-    scan_files = files.where(F.col("file_name") == SCAN_NAME)
-    decoded = checkpoint(read_nifti(scan_files, SUBJECT).hint("rebalance", *VOLUME))
-    subjects = stage(_describe_scans(files, decoded, parsed))
-    affines = join_side(subjects.table.drop("reason"), subjects.rows, max_entries=12)
-    sound = decoded.where(all_finite("data")).select(*VOLUME)
-    volumes = image_set(sound, decoded.select(*VOLUME, *GEOMETRY, "data"), VOLUME)
-    scans = tensors.scan_designs(volumes, gradients)
-    accepted = _screen_subjects(subjects.table, volumes, parsed, scans, output)
-    scans = number_volumes(scans.restrict(accepted, SUBJECT), "place").staged()
-
-    def write(tiles: DataFrame, name: str, datatype: str, order: str | None = None) -> None:
-        keys = [*SUBJECT, order, "depth"] if order else SUBJECT
-        images = assemble_images(tiles.join(affines, SUBJECT), keys, labels=["affine"])
-        path = subject_path("subject_id", name)
-        write_nifti(images, output, SUBJECT, path, F.col("affine"), datatype, order)
-
-    def make_masks(missing: ImageSet) -> DataFrame:
-        masks = checkpoint(brain_masks(missing, gradients))
-        write(masks, MASK_FILE, "uint8")
-        return masks
-
-    def make_denoised(missing: ImageSet) -> DataFrame:
-        raw = missing.load().select(*VOLUME, "place", "depth", *GEOMETRY, "data")
-        denoised = checkpoint(denoise(raw, masks, method))
-        write(denoised, DENOISED_FILE, "float64", "place")
-        return denoised.drop("vol", "depth")
-
-    masks = _reuse_or_make(scans, output, MASK_FILE, make_masks)
-    denoised = _reuse_or_make(scans, output, DENOISED_FILE, make_denoised)
-    renumbered = scans.label(vol=F.col("place"))
-    signal = tensors.with_signal(renumbered, denoised.withColumnRenamed("place", "vol"))
-    eigen = checkpoint(tensors.decompose(tensors.fit_tensors(signal, masks)))
-    for name, measure in MAP_FILES.items():
-        write(_measure_tiles(eigen, measure), name, "float64")
-    return tensors.anisotropy_maps(eigen)
+    result = tensors.with_measures(brain).withColumn("block_id", block).drop("extent", "inside")
+    return save(result, f"{output}/tensors", clustered_by("subject_id", "block_id"))
 
 
-def tissue_features(volumes: ImageSet, gradients: DataFrame) -> DataFrame:
-    """What the tissue classifier needs of every voxel, from its ordinary least-squares tensor."""
-    scans = tensors.scan_designs(volumes, gradients)
-    fits = tensors.fit_tensors(scans, brain_masks(scans, gradients), weighted=False, fit_outside=True)
-    return tissue.voxel_features(tensors.decompose(fits))
-
-
-def train_tissue_classifier(
-    volumes: ImageSet, gradients: DataFrame, labels: DataFrame, output: str
-) -> DataFrame:
-    """Learn tissues from hand labels, and predict them for all brain and labelled voxels.
-
-    Every fifth voxel is held out of training. Saves the table `accuracy` by tissue, and `model`,
-    which `tissue.classify` applies to the `tissue_features` of further subjects.
-    """
-    described = tissue_features(volumes, gradients)
-    labelled = described.join(tissue.agreed_labels(labels), tissue.VOXEL, "left")
-    wanted = labelled.where("inside OR truth IS NOT NULL")
-    voxels = checkpoint(wanted.selectExpr("*", "(x + y + z) % 5 = 0 AS held_out"))
-
-    model = tissue.train_classifier(voxels.where("truth IS NOT NULL AND NOT held_out"))
-    if model is not None:
-        model.write().overwrite().save(f"{output}/model")
-    predicted = tissue.classify(voxels, model)
-    scores = predicted.where("held_out AND truth IS NOT NULL").rollup("truth").agg(
-        F.expr("count(*) AS n_voxels"), F.expr("avg(int(predicted = truth)) AS accuracy")
-    )
-    for truth, n, accuracy in save(scores, f"{output}/accuracy").collect():
-        log.info("held-out accuracy on %d voxels of %s: %.3f", n, truth or "any tissue", accuracy)
-    return predicted.select(*tissue.VOXEL, "truth", "held_out", "predicted")
-
-
-def _subjects_of(uploads: DataFrame, parsed: DataFrame) -> DataFrame:
-    everyone = uploads.select(*SUBJECT).union(parsed.select(*SUBJECT)).distinct()
-    return everyone.selectExpr(*SUBJECT, "string(NULL) AS reason")
-
-
-def _screen_subjects(
-    subjects: DataFrame, volumes: ImageSet, parsed: DataFrame, scans: ImageSet | None, output: str
-) -> DataFrame:
-    """Store `rejected_subjects`, each with the first reason that applies; return the others.
-
-    `subjects` may bring a reason of their own. With `scans`, a design must also have full rank.
-    """
-    evidence = [
-        subjects.selectExpr(*SUBJECT, "reason AS own_reason"),
-        parsed.selectExpr(*SUBJECT, "true AS has_gradients", "reason AS gradient_reason"),
-        volumes.catalog.selectExpr(*SUBJECT, "true AS has_volumes"),
-        b0_volumes(volumes, gradient_rows(parsed)).catalog.selectExpr(*SUBJECT, "true AS has_b0"),
-        (tensors.full_rank_subjects(scans.catalog) if scans else subjects).selectExpr(
-            *SUBJECT, "true AS has_rank"
-        ),
-    ]
-    facts = evidence.pop()
-    for more in evidence:
-        facts = facts.unionByName(more, allowMissingColumns=True)
-    reason = """CASE WHEN max(own_reason) IS NOT NULL THEN max(own_reason)
-                     WHEN count(has_gradients) = 0 THEN 'no_gradient_files'
-                     WHEN max(gradient_reason) IS NOT NULL THEN max(gradient_reason)
-                     WHEN count(has_volumes) = 0 THEN 'no_usable_volume'
-                     WHEN count(has_b0) = 0 THEN 'no_b0_volume'
-                     WHEN count(has_rank) = 0 THEN 'design_lacks_rank' END AS reason"""
-    screened = stage(facts.groupBy(*SUBJECT).agg(F.expr(reason)))
-    save(screened.table.where("reason IS NOT NULL"), f"{output}/rejected_subjects")
-    return screened.table.where("reason IS NULL").select(*SUBJECT)
-
-
-def _subject_files(spark: SparkSession, source: str | DataFrame) -> DataFrame:
-    keys = {"subject_id": subject_of("file_path"), "file_name": name_in_subject_folder("file_path")}
-    return file_table(spark, source).withColumns(keys).where("subject_id IS NOT NULL")
-
-
-def _describe_scans(files: DataFrame, decoded: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Per subject folder: its scan's affine, and the `reason` if the scan is of no use."""
-    reason = """CASE WHEN reason IS NOT NULL THEN 'unreadable_scan: ' || reason
-                     WHEN rank IS NULL THEN 'no_scan'
-                     WHEN rank != 4 THEN 'scan_not_4d'
-                     WHEN array_min(extent) < 2 THEN 'scan_too_thin'
-                     WHEN n_gradients != n_vols THEN 'gradients_do_not_match_scan' END AS reason"""
-    first = decoded.where("vol = 0 OR vol IS NULL")
-    counts = parsed.where("reason IS NULL").selectExpr(*SUBJECT, "size(bvals) AS n_gradients")
-    folders = files.select(*SUBJECT).distinct()
-    described = folders.join(first, SUBJECT, "left").join(counts, SUBJECT, "left")
-    return described.selectExpr(*SUBJECT, "affine", reason)
-
-
-def _reuse_or_make(
-    scans: ImageSet, output: str, name: str, make: Callable[[ImageSet], DataFrame]
-) -> DataFrame:
-    """Tiles of every subject's image `name`: from its file if that is whole, else from `make`."""
-    spark = scans.catalog.sparkSession
-    if not exists(spark, f"{output}/dmri"):
-        return make(scans)
-    files = _subject_files(spark, output).where(F.col("file_name") == name)
-    decoded = read_nifti(files.join(scans.catalog, SUBJECT, "left_semi"), SUBJECT)
-    finished = checkpoint(decoded.where("reason IS NULL").withColumnRenamed("vol", "place"))
-    made = make(scans.exclude(finished.where("place = 0"), SUBJECT).staged())
-    alike = [F.col(field.name).cast(field.dataType.simpleString()) for field in made.schema]
-    return made.unionByName(cut_tiles(finished, cubes(CUBE_SIDE)).select(*alike))
+def _accepted_scans(
+    uploads: DataFrame, gradient_files: DataFrame, output: str, for_fitting: bool
+) -> ImageSet:
+    parsed = checkpoint(parse_gradient_files(gradient_files))
+    scans = tensors.scan_designs(kept_volumes(uploads), gradient_rows(parsed))
+    return screen_subjects(uploads, parsed, scans, output, for_fitting)
 
 
-def _measure_tiles(eigen: DataFrame, measure: Callable) -> DataFrame:
-    values = F.transform(F.arrays_zip(*tensors.EIGENVALUES), lambda e: measure(e.l1, e.l2, e.l3))
-    return eigen.select(*SUBJECT, *GEOMETRY, values.alias("data"))
+def _store_masks(scans: ImageSet, output: str) -> DataFrame:
+    return save(brain_masks(scans.where("is_b0").load()), f"{output}/masks", MASK_LAYOUT)

@@ -39,7 +39,7 @@ def file_inventory(spark: SparkSession, scans: Source, exposures: Source) -> Dat
         }
     )
     return dmri.unionByName(sky, allowMissingColumns=True).selectExpr(
-        "archive", "file_path", "coalesce(kind, 'other') AS kind", "subject_id", *EXPOSURE, "n_bytes"
+        "archive", "file_path", "nvl(kind, 'other') AS kind", "subject_id", *EXPOSURE, "n_bytes"
     )
 
 

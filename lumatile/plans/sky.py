@@ -13,6 +13,7 @@ from lumatile.operators.sky import detection, psf, warping
 from lumatile.operators.sky.background import BIN_SIZE, FIRST_TILE, subtract_background
 from lumatile.operators.sky.coadd import weighted_stack, zero_point_scale
 from lumatile.operators.sky.exposures import PLANES, PixelSource, current_exposures, header_defect
+from lumatile.operators.sky.mosaics import mosaic, provenance
 from lumatile.operators.sky.patches import assign_patches, patch_wcs, stitch_patches
 from lumatile.operators.staging import checkpoint, stage
 from lumatile.operators.tiles import SQUARE_SIDE, pack_cells
@@ -41,15 +42,15 @@ class Settings:
 
 
 def calibrate(
-    uploads: DataFrame, output: str, settings: Settings = Settings()
+    exposures: DataFrame, output: str, settings: Settings = Settings()
 ) -> tuple[DataFrame, DataFrame]:
-    """Calibrate the newest upload of every exposure into the table `calibrated`.
+    """Calibrate exposures, each sound or with a `reason` why not, into the table `calibrated`.
 
     Returns the calibrated exposures, as overlapping tiles, and the rejected ones, which lie
     under `outcome=rejected` with their `reason`.
     """
-    calibrated = _calibrated(current_exposures(uploads), PixelSource(), settings)
-    return Table(uploads.sparkSession, f"{output}/calibrated").save_with_rejects(calibrated)
+    calibrated = _calibrated(exposures, PixelSource(), settings)
+    return Table(exposures.sparkSession, f"{output}/calibrated").save_with_rejects(calibrated)
 
 
 def sources_from_tables(
@@ -61,7 +62,7 @@ def sources_from_tables(
     """
     if n_visits is not None:
         uploads = uploads.join(first_keys(uploads, "visit", n_visits), "visit", "left_semi")
-    calibrated, _ = calibrate(uploads, output, settings)
+    calibrated, _ = calibrate(current_exposures(uploads), output, settings)
     save(assign_patches(calibrated.where(FIRST_TILE), settings.sky), f"{output}/patch_list")
     return _store_sources(_stack(_mosaics(calibrated, settings), settings), output, settings)
 
@@ -133,7 +134,7 @@ def _mosaics(calibrated: DataFrame, settings: Settings) -> DataFrame:
         blurred = calibrated.withColumn("seeing", _blur(settings))
         calibrated = psf.match_psf(blurred, settings.psf_target)
     warps = warping.warp(calibrated, settings.sky, settings.kernel)
-    return warping.mosaic(warps, settings.tile_side).drop("winner")
+    return mosaic(warps, settings.tile_side).drop("winner")
 
 
 def _stack(mosaics: DataFrame, settings: Settings) -> DataFrame:
@@ -148,10 +149,12 @@ def _store_sources(coadd: DataFrame, output: str, settings: Settings) -> DataFra
     return save(detection.measure_sky_sources(footprints, sky), f"{output}/sources", by_patch(sky))
 
 
-def _store_inputs(exposures: DataFrame, mosaics: DataFrame, output: str, settings: Settings) -> None:
+def _store_inputs(
+    exposures: DataFrame, mosaics: DataFrame, output: str, settings: Settings
+) -> None:
     """Store what fed each coadd, and its blur. A visit's sensors share its weight by area."""
     layout = by_patch(settings.sky)
-    inputs = warping.provenance(assign_patches(exposures, settings.sky), mosaics)
+    inputs = provenance(assign_patches(exposures, settings.sky), mosaics)
     used = save(inputs, f"{output}/coadd_inputs", layout).where("n_won > 0 AND weight > 0")
     areas = used.groupBy(*WARP).agg(F.sum("n_won").alias("area"))
     seeing = F.greatest(_blur(settings), F.lit(settings.psf_target)).alias("seeing")

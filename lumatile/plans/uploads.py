@@ -1,7 +1,8 @@
 """Keeping the current version of every uploaded image, one delivery after another."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,12 @@ from lumatile.model import EXPOSURE, VOLUME
 from lumatile.operators.image_set import COPY_ID, with_copy_id
 from lumatile.operators.mri import volumes
 from lumatile.operators.sky import exposures
-from lumatile.operators.staging import Staged, join_side, stage
+from lumatile.operators.staging import join_side, stage
 from lumatile.sources.store import Table, empty_table, folder_per
 from lumatile.sources.tables import SCHEMAS
 
+LONGEST_STATUS = len("bad_zero_point")
+
 
 @dataclass(frozen=True)
 class UploadKind:
@@ -80,36 +83,43 @@ class UploadStore:
 
         touched = join_side(fresh.table.select(self._folder).distinct(), fresh.rows)
         affected = known.join(touched, self._folder, "left_semi")
-        verdicts = stage(self._statuses(fresh.table.drop(COPY_ID).unionByName(affected)))
+        verdicts = self._statuses(fresh.table.drop(COPY_ID).unionByName(affected))
 
         link = ["upload_id", COPY_ID]
         arrived = delivery.join(join_side(fresh.table.select(*link), fresh.rows), link, "left_semi")
         self._place(arrived.drop(COPY_ID), self.current(touched), verdicts)
         self._ledger.append(fresh.table.drop(COPY_ID))
 
-    def _place(self, arrived: DataFrame, stored: DataFrame, verdicts: Staged) -> None:
-        """Put each affected upload where its status says, taking its pixels from one holder."""
-        holders = [self.quarantine().drop("status"), stored, arrived]
-        offers = [rows.selectExpr("upload_id", f"{i} AS holder") for i, rows in enumerate(holders)]
-        chosen = offers[0].union(offers[1]).union(offers[2]).groupBy("upload_id").min("holder")
-        placed = stage(verdicts.table.join(chosen.toDF("upload_id", "holder"), "upload_id"))
+    def _place(self, arrived: DataFrame, stored: DataFrame, verdicts: DataFrame) -> None:
+        """Put each affected upload where its status says.
+
+        After an unfinished load, an upload may lie in more than one of quarantine, store and
+        delivery. Its pixels are then taken only from the first of these holders.
+        """
+        holders = dict(enumerate([self.quarantine().drop("status"), stored, arrived]))
+        offers = _union(rows.selectExpr("upload_id", f"{i} holder") for i, rows in holders.items())
+        first_holders = offers.groupBy("upload_id").agg(F.min("holder").alias("holder"))
+        placed = stage(verdicts.join(first_holders, "upload_id"))
 
         def fetch(condition: str) -> DataFrame:
-            wanted = [placed.table.where(f"holder = {i} AND {condition}") for i in range(3)]
-            parts = [
-                rows.join(join_side(ids.select("upload_id"), placed.rows), "upload_id", "left_semi")
-                for rows, ids in zip(holders, wanted, strict=True)
-            ]
-            return parts[0].unionByName(parts[1]).unionByName(parts[2])
-
-        newly_broken = fetch("holder > 0 AND status NOT IN ('kept', 'superseded')")
-        status = verdicts.table.select("upload_id", "status")
-        self._quarantine.append(newly_broken.join(status, "upload_id"))
-        folders = verdicts.table.groupBy(self._folder).agg(F.expr("any(status = 'kept') AS filled"))
-        self._current.replace_folders(fetch("status = 'kept'"), folders.where("NOT filled"))
+            chosen = placed.table.where(condition).select("upload_id", "holder", "status")
+            wanted = join_side(chosen, placed.rows, max_entries=LONGEST_STATUS)
+            return _union(
+                rows.join(wanted.where(f"holder = {i}").drop("holder"), "upload_id")
+                for i, rows in holders.items()
+            )
+
+        self._quarantine.append(fetch("holder > 0 AND status NOT IN ('kept', 'superseded')"))
+        folders = placed.table.groupBy(self._folder).agg(F.expr("any(status = 'kept') AS filled"))
+        kept = fetch("status = 'kept'").drop("status")
+        self._current.replace_folders(kept, emptied=folders.where("NOT filled"))
 
     def _statuses(self, facts: DataFrame) -> DataFrame:
         newest = self._kind.judge(facts).select("upload_id", "status")
         return facts.join(newest, "upload_id", "left").selectExpr(
             "upload_id", *self._kind.keys, "coalesce(status, 'superseded') AS status"
         )
+
+
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)

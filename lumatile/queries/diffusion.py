@@ -9,10 +9,11 @@ from lumatile.operators.mri import gradients, masking, tensors
 from lumatile.operators.mri.denoise import denoise
 from lumatile.operators.mri.tissue import VOXEL, cluster_tissues
 from lumatile.operators.mri.volumes import floor_signal
-from lumatile.operators.staging import checkpoint
 from lumatile.operators.tiles import to_cells
 from lumatile.plans import diffusion
-from lumatile.queries.inputs import read_gradients, read_volumes
+from lumatile.plans.diffusion_files import maps_from_files
+from lumatile.plans.tissue import train_tissue_classifier
+from lumatile.queries.inputs import read_b0_volumes, read_gradients, read_volumes
 from lumatile.session import work_folder
 from lumatile.sources.store import save
 from lumatile.sources.tables import read_table
@@ -20,15 +21,14 @@ from lumatile.sources.tables import read_table
 
 def select_b0_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The voxels of each subject's unweighted volumes, which are renumbered from 0."""
-    unweighted = gradients.b0_volumes(read_volumes(spark, data_dir), read_gradients(spark, data_dir))
-    numbered = gradients.number_volumes(unweighted, "b0_no").load()
+    numbered = gradients.number_volumes(read_b0_volumes(spark, data_dir), "b0_no").load()
     voxels = to_cells(numbered, [*VOLUME, "b0_no"], XYZ, v="data")
     return voxels.select(*SUBJECT, "b0_no", *XYZ, "vol", "v")
 
 
 def mean_b0(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's mean unweighted image, stored by subject."""
-    means = masking.mean_b0(read_volumes(spark, data_dir), read_gradients(spark, data_dir))
+    means = masking.mean_b0(read_b0_volumes(spark, data_dir).load())
     return mean_voxels(save(means, work_folder(spark, "mean-b0"), diffusion.BY_SUBJECT))
 
 
@@ -45,14 +45,12 @@ def brain_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_brain_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every volume of the masked subjects, with all but the brain set to 0."""
-    volumes = read_volumes(spark, data_dir)
-    return masking.apply_mask(volumes, masking.brain_masks(volumes, read_gradients(spark, data_dir)))
+    return masking.apply_mask(*_volumes_and_masks(spark, data_dir))
 
 
 def denoise_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every volume of the masked subjects after non-local means, stored by subject."""
-    volumes = read_volumes(spark, data_dir)
-    denoised = denoise(volumes.load(), masking.brain_masks(volumes, read_gradients(spark, data_dir)))
+    denoised = denoise(*_volumes_and_masks(spark, data_dir))
     stored = save(denoised, work_folder(spark, "denoised"), diffusion.BY_SUBJECT)
     return to_cells(stored, VOLUME, XYZ, denoised="data")
 
@@ -116,9 +114,9 @@ def white_matter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tissue_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tissue of every brain or labelled voxel, by a model learned from the hand labels."""
-    return diffusion.train_tissue_classifier(
+    return train_tissue_classifier(
         read_volumes(spark, data_dir),
-        checkpoint(read_gradients(spark, data_dir)),
+        read_gradients(spark, data_dir),
         read_table(spark, data_dir, "tissue_labels"),
         work_folder(spark, "tissue"),
     )
@@ -140,14 +138,19 @@ def diffusion_tensors_from_volumes(spark: SparkSession, data_dir: str) -> DataFr
 def diffusion_maps_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """From each subject's files to its maps, which are also written as NIfTI images."""
     files = read_table(spark, data_dir, "scan_files")
-    return diffusion.maps_from_files(spark, files, work_folder(spark, "maps"))
+    return maps_from_files(spark, files, work_folder(spark, "maps"))
 
 
 def _raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "dwi_volumes"), read_table(spark, data_dir, "gradient_files")
 
 
+def _volumes_and_masks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    volumes = read_volumes(spark, data_dir)
+    unweighted = gradients.b0_volumes(volumes, read_gradients(spark, data_dir))
+    return volumes.load(), masking.brain_masks(unweighted.load())
+
+
 def _brain_fits(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = read_gradients(spark, data_dir)
-    scans = tensors.scan_designs(read_volumes(spark, data_dir), table)
-    return tensors.fit_tensors(scans, masking.brain_masks(scans, table))
+    scans = tensors.scan_designs(read_volumes(spark, data_dir), read_gradients(spark, data_dir))
+    return tensors.fit_tensors(scans, masking.brain_masks(scans.where("is_b0").load()))

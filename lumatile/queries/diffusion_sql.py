@@ -30,7 +30,8 @@ APPLY_BRAIN_MASK = f"""
 
 FLOOR_LOG_SIGNAL = f"""
     SELECT subject_id, vol, x, y, z,
-           greatest(v, coalesce(min(v) FILTER (v > 0) OVER (PARTITION BY subject_id), 1)) AS floored,
+           greatest(v, coalesce(min(v) FILTER (v > 0) OVER (PARTITION BY subject_id), 1))
+               AS floored,
            ln(floored) AS log_v
     FROM ({VOXELS})
 """

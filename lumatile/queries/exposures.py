@@ -7,11 +7,19 @@ from lumatile.functions import wcs
 from lumatile.functions.pixels import is_clean
 from lumatile.model import EXPOSURE, FULL_PATCHES, PATCH, WARP
 from lumatile.operators.sky import background, detection, patches, psf, warping
-from lumatile.operators.sky.exposures import SIZE, exposure_catalog, exposure_cells, summarize
+from lumatile.operators.sky.exposures import (
+    SIZE,
+    current_exposures,
+    exposure_catalog,
+    exposure_cells,
+    summarize,
+)
+from lumatile.operators.sky.mosaics import mosaic, provenance
 from lumatile.operators.staging import stage
 from lumatile.plans import sky
 from lumatile.queries.inputs import SKY, read_exposures
 from lumatile.session import work_folder
+from lumatile.sources.planes import decode_planes, zip_planes
 from lumatile.sources.store import by_patch, save
 from lumatile.sources.tables import read_table
 
@@ -39,22 +47,28 @@ def subtract_background(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposure_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sources of every single exposure, measured in its own pixels."""
-    return _sources(spark, data_dir).drop(*SIZE)
+    return detection.exposure_sources(read_exposures(spark, data_dir)).drop(*SIZE)
 
 
 def calibrate_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exposure: whether it could be calibrated, its sky level, source count and blur."""
-    uploads = read_table(spark, data_dir, "ccd_exposures")
-    calibrated, rejected = sky.calibrate(uploads, work_folder(spark, "calibration"))
-    tiles = calibrated.unionByName(rejected, allowMissingColumns=True)
-    return tiles.where(background.FIRST_TILE).selectExpr(
-        *EXPOSURE, "coalesce(reason, 'ok') AS status", "sky_level", "n_sources", "psf_sigma"
-    )
+    return _calibration_report(current_exposures(read_table(spark, data_dir, "ccd_exposures")))
+
+
+def calibrate_dumped_planes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same report for exposures that were delivered as separate, headerless planes."""
+    dumps = read_table(spark, data_dir, "plane_dumps")
+    return _calibration_report(zip_planes(decode_planes(dumps)))
 
 
 def psf_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per exposure with a star: a blur width that varies across the sensor, and its errors."""
-    return psf.fit_psf_model(psf.select_stars(_sources(spark, data_dir)))
+    """Per kept exposure: a blur width that varies across the sensor, and the errors of its fit.
+
+    The model of an exposure without a usable star is null.
+    """
+    exposures = read_exposures(spark, data_dir)
+    models = psf.fit_psf_model(psf.select_stars(detection.exposure_sources(exposures)))
+    return exposures.select(*EXPOSURE).join(models, EXPOSURE, "left").fillna(0, ["n_stars"])
 
 
 def match_psf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +118,7 @@ def warp_lanczos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mosaic_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit's warped sensors as one image per patch on one zero point, stored by patch."""
-    mosaics = warping.mosaic(warping.warp(read_exposures(spark, data_dir), SKY))
+    mosaics = mosaic(warping.warp(read_exposures(spark, data_dir), SKY))
     stored = save(mosaics, work_folder(spark, "mosaics"), by_patch(SKY))
     pixels = warping.patch_cells(stored, [*WARP, "flux_mag0"], ccd="winner")
     return pixels.select(*WARP, "x", "y", "ccd", "v", "variance", "mask", "flux_mag0")
@@ -113,8 +127,8 @@ def mosaic_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def coadd_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sensors of which visits feed each patch, with how many pixels and what weight."""
     exposures = read_exposures(spark, data_dir)
-    mosaics = warping.mosaic(warping.warp(exposures, SKY))
-    inputs = warping.provenance(patches.assign_patches(exposures, SKY), mosaics)
+    mosaics = mosaic(warping.warp(exposures, SKY))
+    inputs = provenance(patches.assign_patches(exposures, SKY), mosaics)
     return save(inputs, work_folder(spark, "provenance"), by_patch(SKY))
 
 
@@ -124,18 +138,33 @@ def sky_survey_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return sky.sources_from_tables(uploads, output, sky.Settings(SKY)).select(*SOURCE)
 
 
+def psf_matched_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sources of a coadd of uniform sharpness, for photometry that compares across the sky.
+
+    Exposures are blurred to 1.5 pixels before they are resampled, with a Lanczos kernel.
+    """
+    uploads, output = read_table(spark, data_dir, "ccd_exposures"), work_folder(spark, "sky")
+    settings = sky.Settings(SKY, psf_target=1.5, kernel="lanczos")
+    return sky.sources_from_tables(uploads, output, settings)
+
+
 def sky_survey_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """From FITS files to the sources of the coadded sky, writing every stage's images."""
     files, output = read_table(spark, data_dir, "fits_files"), work_folder(spark, "sky")
     return sky.sources_from_files(spark, files, output, sky.Settings(SKY)).select(*SOURCE)
 
 
-def _geometry(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
-    return exposure_catalog(read_table(spark, data_dir, "ccd_exposures"), *SIZE, "wcs", *more)
+def _calibration_report(exposures: DataFrame) -> DataFrame:
+    output = work_folder(exposures.sparkSession, "calibration")
+    calibrated, rejected = sky.calibrate(exposures, output)
+    tiles = calibrated.unionByName(rejected, allowMissingColumns=True)
+    return tiles.where(background.FIRST_TILE).selectExpr(
+        *EXPOSURE, "coalesce(reason, 'ok') AS status", "sky_level", "n_sources", "psf_sigma"
+    )
 
 
-def _sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detection.exposure_sources(read_exposures(spark, data_dir))
+def _geometry(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    return exposure_catalog(read_table(spark, data_dir, "ccd_exposures"), *SIZE, "wcs", *more)
 
 
 def _warped_pixels(spark: SparkSession, data_dir: str, kernel: str) -> DataFrame:

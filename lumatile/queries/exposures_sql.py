@@ -37,13 +37,15 @@ def sky_to_plane(points: str, tangent_point: tuple[str, str], scale: str) -> str
     return f"""
         SELECT *, sin({dec0}) * sin(decl) + cos({dec0}) * cos(decl) * cos(ra - {ra0}) AS cosine,
                {scale} * cos(decl) * sin(ra - {ra0}) AS xi,
-               {scale} * (cos({dec0}) * sin(decl) - sin({dec0}) * cos(decl) * cos(ra - {ra0})) AS eta
+               {scale} * (cos({dec0}) * sin(decl) - sin({dec0}) * cos(decl) * cos(ra - {ra0}))
+                   AS eta
         FROM ({points})
     """
 
 
 def grid_to_sky(points: str) -> str:
-    plane = f"""SELECT *, (49000 - grid_x) * {GRID_STEP} AS xi, (grid_y - 49000) * {GRID_STEP} AS eta
+    plane = f"""SELECT *, (49000 - grid_x) * {GRID_STEP} AS xi,
+                       (grid_y - 49000) * {GRID_STEP} AS eta
                 FROM ({points})"""
     return plane_to_sky(plane, GRID_POINT, "2 * atan(rho / 2)")
 
@@ -98,7 +100,8 @@ SUBTRACT_BACKGROUND = f"SELECT visit, ccd, x, y, background, v FROM ({SUBTRACTED
 EXPOSURE_FOOTPRINTS = footprints(f"FROM ({SUBTRACTED_PIXELS}) WHERE {CLEAN}", "visit, ccd, width")
 
 EXPOSURE_SOURCES = f"""
-    SELECT * EXCLUDE (peak_x, peak_y) FROM ({measures(EXPOSURE_FOOTPRINTS, "visit, ccd, source_id")})
+    SELECT * EXCLUDE (peak_x, peak_y)
+    FROM ({measures(EXPOSURE_FOOTPRINTS, "visit, ccd, source_id")})
 """
 
 CALIBRATE_EXPOSURES = f"""
@@ -115,17 +118,23 @@ CALIBRATE_EXPOSURES = f"""
     WHERE e.status != 'superseded'
 """
 
-MATCH_PSF = f"""
-    WITH good AS (FROM ({EXPOSURE_PIXELS}) WHERE {GOOD} AND isfinite(seeing) AND seeing > 0),
-    taps AS (
-        SELECT visit, ccd, (g.x + dx)::INT AS x, (g.y + dy)::INT AS y, v, variance,
-               if(seeing >= 1.5, (dx = 0 AND dy = 0)::INT,
-                  exp(-(dx * dx + dy * dy) / (2 * (2.25 - seeing ^ 2)))) AS k
-        FROM good g, {offsets(4, "dx", "dy")}
-    )
-    SELECT visit, ccd, x, y, sum(k * v) / sum(k) AS v, sum(k * k * variance) / sum(k) ^ 2 AS variance
-    FROM taps SEMI JOIN good USING (visit, ccd, x, y) GROUP BY ALL
-"""
+
+def blurred(pixels: str) -> str:
+    return f"""
+        WITH good AS (FROM ({pixels}) WHERE {GOOD} AND isfinite(seeing) AND seeing > 0),
+        taps AS (
+            SELECT visit, ccd, (g.x + dx)::INT AS x, (g.y + dy)::INT AS y, v, variance,
+                   if(seeing >= 1.5, (dx = 0 AND dy = 0)::INT,
+                      exp(-(dx * dx + dy * dy) / (2 * (2.25 - seeing ^ 2)))) AS k
+            FROM good g, {offsets(4, "dx", "dy")}
+        )
+        SELECT visit, ccd, x, y, sum(k * t.v) / sum(k) AS v,
+               sum(k * k * t.variance) / sum(k) ^ 2 AS variance, mask
+        FROM taps t JOIN good USING (visit, ccd, x, y) GROUP BY ALL
+    """
+
+
+MATCH_PSF = f"SELECT * EXCLUDE (mask) FROM ({blurred(EXPOSURE_PIXELS)})"
 
 PLACED_PIXELS = f"""
     FROM (SELECT visit, ccd, x, y FROM ({EXPOSURE_PIXELS})) JOIN ({SENSORS}) USING (visit, ccd)
@@ -229,9 +238,9 @@ def mosaics(warps: str) -> str:
 
 WARP_EXPOSURES = warped(EXPOSURE_PIXELS)
 
-WARP_LANCZOS = warped(
-    EXPOSURE_PIXELS, 3, "if(# = 0, 1, 3 * sin(pi() * #) * sin(pi() * # / 3) / (pi() * #) ^ 2)"
-)
+LANCZOS = "if(# = 0, 1, 3 * sin(pi() * #) * sin(pi() * # / 3) / (pi() * #) ^ 2)"
+
+WARP_LANCZOS = warped(EXPOSURE_PIXELS, 3, LANCZOS)
 
 MOSAIC_VISITS = mosaics(WARP_EXPOSURES)
 
@@ -255,3 +264,14 @@ SKY_SURVEY_FROM_TABLES = f"""
     WITH overlaid AS MATERIALIZED ({mosaics(warped(SUBTRACTED_PIXELS))})
     SELECT * EXCLUDE (mxx, myy, mxy) FROM ({sky_sources(MOSAIC_COADD)})
 """
+
+PIXELS_OF_KNOWN_BLUR = f"""
+    SELECT * REPLACE (if(isfinite(seeing) AND seeing > 0, seeing,
+                         coalesce(nullif(psf_sigma, 0), 1.5)) AS seeing)
+    FROM ({SUBTRACTED_PIXELS}) JOIN ({CALIBRATE_EXPOSURES}) USING (visit, ccd)
+"""
+
+PSF_MATCHED_SOURCES = f"""
+    WITH overlaid AS MATERIALIZED ({mosaics(warped(blurred(PIXELS_OF_KNOWN_BLUR), 3, LANCZOS))})
+    FROM ({sky_sources(MOSAIC_COADD)})
+"""

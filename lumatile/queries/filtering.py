@@ -7,7 +7,7 @@ from lumatile.operators import stencils, threshold
 from lumatile.operators.mri.masking import smoothed_b0
 from lumatile.operators.sky.exposures import image_tiles
 from lumatile.operators.tiles import to_cells
-from lumatile.queries.inputs import read_exposures, read_gradients, read_volumes
+from lumatile.queries.inputs import read_b0_volumes, read_exposures, read_volumes
 
 CROSS_KERNEL = [[0, 1, 0], [1, 10, 1], [0, 1, 0]]
 
@@ -26,7 +26,7 @@ def box_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's mean unweighted image after two passes of a 9 x 9 x 9 median."""
-    smoothed = smoothed_b0(read_volumes(spark, data_dir), read_gradients(spark, data_dir))
+    smoothed = smoothed_b0(read_b0_volumes(spark, data_dir).load())
     return to_cells(smoothed, SUBJECT, XYZ, smoothed="data")
 
 

@@ -35,8 +35,8 @@ def thresholds(cells: str, keys: str) -> str:
             FROM ({cells}) WINDOW image AS (PARTITION BY {keys})
         ),
         histogram AS (
-            SELECT {keys}, lo, hi, if(lo = hi, 0, least(floor(256 * (v - lo) / (hi - lo)), 255)) AS k,
-                   count(*) AS n
+            SELECT {keys}, lo, hi, count(*) AS n,
+                   if(lo = hi, 0, least(floor(256 * (v - lo) / (hi - lo)), 255)) AS k
             FROM ranged GROUP BY ALL
         ),
         cuts AS (

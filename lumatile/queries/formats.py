@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from lumatile.functions.indexing import components
 from lumatile.functions.paths import subject_path
+from lumatile.functions.pixels import is_good
 from lumatile.model import EXPOSURE, SUBJECT, XYZ
 from lumatile.operators.sky.exposures import PLANES, SIZE, exposure_cells, image_tiles
 from lumatile.operators.tiles import to_cells
 from lumatile.plans import loading
 from lumatile.queries.inputs import read_exposures, read_volumes
 from lumatile.session import work_folder
-from lumatile.sources import fits, nifti, planes, text_dumps
+from lumatile.sources import fits, nifti, text_dumps
 from lumatile.sources.tables import read_table
 
 
@@ -80,7 +81,8 @@ def ccd_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     images = image_tiles(read_exposures(spark, data_dir))
     lines = text_dumps.write_ccd_lines(images, work_folder(spark, "ccd-dumps"))
     keys = [f"int(fields[{i}]) AS {name}" for i, name in enumerate(["ccd", "x", "y"], 1)]
-    return lines.selectExpr("*", "split(line, ',') AS fields").selectExpr("visit", *keys, "line")
+    split = lines.selectExpr("line", "split(line, ',') AS fields")
+    return split.selectExpr("bigint(fields[0]) AS visit", *keys, "line")
 
 
 def series_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,10 +101,12 @@ def series_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def flat_plane_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of the newest headerless dump of each plane, with its coordinates."""
     dumps = read_table(spark, data_dir, "plane_dumps")
-    return planes.plane_cells(loading.load_planes(dumps, work_folder(spark, "planes")))
+    planes = loading.load_planes(dumps, work_folder(spark, "planes"))
+    return exposure_cells(planes, "plane", v="data")
 
 
 def zip_planes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pixels of the exposures whose image, variance and mask were all dumped."""
     dumps = read_table(spark, data_dir, "plane_dumps")
-    return planes.zipped_cells(loading.load_zipped_planes(dumps, work_folder(spark, "planes")))
+    exposures = loading.load_zipped_planes(dumps, work_folder(spark, "planes"))
+    return exposure_cells(exposures).withColumn("good", is_good())

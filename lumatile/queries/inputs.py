@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lumatile.model import SMALL_PATCHES
 from lumatile.operators.image_set import ImageSet
-from lumatile.operators.mri.gradients import gradient_table
+from lumatile.operators.mri.gradients import b0_volumes, gradient_table
 from lumatile.operators.mri.volumes import kept_volumes
 from lumatile.operators.sky.exposures import kept_exposures
 from lumatile.sources.tables import read_table
@@ -21,6 +21,10 @@ def read_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     return gradient_table(read_table(spark, data_dir, "gradient_files"))
 
 
+def read_b0_volumes(spark: SparkSession, data_dir: str) -> ImageSet:
+    return b0_volumes(read_volumes(spark, data_dir), read_gradients(spark, data_dir))
+
+
 def read_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept_exposures(read_table(spark, data_dir, "ccd_exposures"))
 

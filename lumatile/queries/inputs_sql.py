@@ -10,7 +10,7 @@ def number(text: str) -> str:
     """The expression that reads `text` as a finite decimal number, or null."""
     pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
     value = f"TRY_CAST({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({value}), {value}, NULL)"
 
 
 def offsets(radius: int, *names: str) -> str:

@@ -53,7 +53,8 @@ def assemble_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retile_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scan stored as chunks of 5 x 5 x 5 voxels that span all its volumes."""
-    chunks = tiles.gather_tiles(read_volumes(spark, data_dir).load(), SUBJECT, "vol", tiles.cubes(5))
+    volumes = read_volumes(spark, data_dir).load()
+    chunks = tiles.gather_tiles(volumes, SUBJECT, "vol", tiles.cubes(5))
     stored = save(chunks, work_folder(spark, "chunks"))
     box = components("origin", ORIGIN) + components("shape", SIZES)
     summary = F.size("members").alias("n_vols"), checksum("data").alias("checksum")
@@ -99,8 +100,9 @@ def stitch_patches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pixels_to_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit's stitched pixels stored as dense tiles of 10 x 10."""
-    pixels, side = stitch_patches(spark, data_dir).withColumn("v", F.col("v").cast("float")), 10
-    packed = tiles.pack_cells(pixels, ["visit"], ["grid_y", "grid_x"], [SKY.size] * 2, side, data="v")
+    side, axes, extent = 10, ["grid_y", "grid_x"], [SKY.size, SKY.size]
+    pixels = stitch_patches(spark, data_dir).withColumn("v", F.col("v").cast("float"))
+    packed = tiles.pack_cells(pixels, ["visit"], axes, extent, side, data="v")
     stored = save(packed, work_folder(spark, "tiles"))
     return stored.select(
         "visit",

@@ -47,8 +47,8 @@ def sigma_clip_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clipped_coadd_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of each pixel's samples in the text dumps, after two passes of clipping."""
-    lines = read_table(spark, data_dir, "stack_lines")
-    return coadds.clipped_coadd_from_csv(spark, lines, work_folder(spark, "coadd")).drop("n_samples")
+    lines, output = read_table(spark, data_dir, "stack_lines"), work_folder(spark, "coadd")
+    return coadds.clipped_coadd_from_csv(spark, lines, output).drop("n_samples")
 
 
 def clipped_coadd_from_warps(spark: SparkSession, data_dir: str) -> DataFrame:

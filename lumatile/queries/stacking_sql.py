@@ -208,7 +208,8 @@ COADD_PSF = f"""
 """
 
 DETECT_FOOTPRINTS = f"""
-    SELECT x::INT AS grid_x, y::INT AS grid_y, source_id, snr FROM ({sky_footprints(WEIGHTED_COADD)})
+    SELECT x::INT AS grid_x, y::INT AS grid_y, source_id, snr
+    FROM ({sky_footprints(WEIGHTED_COADD)})
 """
 
 MEASURE_SOURCES = sky_sources(WEIGHTED_COADD)

@@ -4,7 +4,8 @@ from lumatile.queries.diffusion_sql import MEAN_B0
 from lumatile.queries.inputs_sql import CLEAN, WARP_HEADERS, WARP_PIXELS
 
 STREAM_NIGHTLY_INTAKE = """
-    SELECT (observed_at - INTERVAL 12 HOUR)::DATE AS night, coalesce(pointing, 'unknown') AS pointing,
+    SELECT (observed_at - INTERVAL 12 HOUR)::DATE AS night,
+           coalesce(pointing, 'unknown') AS pointing,
            count(DISTINCT upload_id) AS n_uploads, count(DISTINCT (visit, ccd)) AS n_exposures,
            count(DISTINCT upload_id) FILTER (uploaded_at > observed_at + INTERVAL 24 HOUR) AS n_late
     FROM ccd_exposures WHERE observed_at IS NOT NULL GROUP BY ALL

@@ -23,14 +23,17 @@ BYTES_PER_TASK = 128 << 20
 
 
 class UnreadableFile(ValueError):
-    """A file's content is broken. Storage errors are not this: they fail the task, which retries."""
+    """A file's content is broken. A storage error, by contrast, fails the task and is retried."""
 
 
 def file_table(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """The files of a folder, or of a table with file_path and file_bytes."""
     if isinstance(source, DataFrame):
         return source.selectExpr(
-            "file_path", "bigint(length(file_bytes)) AS n_bytes", "file_bytes", "string(NULL) AS root"
+            "file_path",
+            "bigint(length(file_bytes)) AS n_bytes",
+            "file_bytes",
+            "string(NULL) AS root",
         )
     root = qualified(spark, source)
 
@@ -45,7 +48,9 @@ def file_table(spark: SparkSession, source: str | DataFrame) -> DataFrame:
 
     entry = "file_path string, n_bytes bigint, is_file boolean"
     cores = spark.sparkContext.defaultParallelism
-    top = map_rows(spark.range(1, numPartitions=1), lambda _: entries("", False), entry)
+    # Unlike a range, this start has no size estimate that would pass all it leads to off as tiny.
+    start = spark.createDataFrame([("",)], "folder string").coalesce(1)
+    top = map_rows(start, lambda row: entries(row.folder, False), entry)
     listed = map_rows(top.repartition(cores), descend, entry).where("is_file").drop("is_file")
     files = stage(listed, n_bytes=F.coalesce(F.sum("n_bytes"), F.lit(0)))
     tasks = max(cores, min(files.rows, files.metrics["n_bytes"] // BYTES_PER_TASK))
@@ -111,6 +116,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(located)
 
 
+def claim(spark: SparkSession, path: str) -> str:
+    """Make sure that a folder is this library's own output before it is written or replaced.
+
+    A new or empty folder is claimed by a hidden marker beside it. Any other is refused, so a
+    mistyped location cannot make Spark overwrite someone's data.
+    """
+    filesystem, folder = _hadoop_path(spark, path)
+    _, marker = _hadoop_path(spark, f"{path}/../.{folder.getName()}.lumatile")
+    if not filesystem.exists(marker):
+        if filesystem.exists(folder) and filesystem.listStatusIterator(folder).hasNext():
+            raise FileExistsError(f"{path} holds data that lumatile did not write")
+        filesystem.createNewFile(marker)
+    return path
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lumatile.functions.paths import ccd_of, exposure_path, visit_of
 from lumatile.model import EXPOSURE, WCS_FIELDS
 from lumatile.operators.arrow import GEOMETRY, map_groups, map_rows
-from lumatile.operators.sky.exposures import PixelSource, Planes, whole_tiles
+from lumatile.operators.sky.exposures import PLANE_TYPES, PixelSource, Planes, whole_tiles
 from lumatile.operators.tiles import BOX, SQUARE_SIDE, boxes, pasted
 from lumatile.sources.files import UnreadableFile, create_file, open_file, qualified, written_files
 from lumatile.sources.tables import WCS_TYPE
@@ -89,9 +89,8 @@ def read_fits(files: DataFrame, side: int = SQUARE_SIDE) -> DataFrame:
             yield planes.image.shape, *box, *planes.box(*box)
 
     described = read_fits_headers(files).drop("keywords")
-    planes = "image array<double>, variance array<double>, mask array<int>"
     labels = [name for name in described.columns if name not in ("n_bytes", "file_bytes", "root")]
-    return map_rows(described, decode, f"extent array<int>, {BOX}, {planes}", labels)
+    return map_rows(described, decode, f"extent array<int>, {BOX}, {PLANE_TYPES}", labels)
 
 
 def write_fits(

@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumatile.functions.indexing import holds_shape
-from lumatile.functions.pixels import is_good
 from lumatile.functions.text import parse_number
-from lumatile.model import EXPOSURE, YX
+from lumatile.model import EXPOSURE
 from lumatile.operators.arrow import from_arrays
 from lumatile.operators.image_set import image_set
-from lumatile.operators.tiles import as_tiles, to_cells
-
-PLANE_NAMES = ("image", "variance", "mask")
+from lumatile.operators.sky.exposures import PLANES, SIZE
 
 
 def decode_planes(dumps: DataFrame) -> DataFrame:
@@ -44,35 +41,25 @@ def _unpack_floats(payloads: pa.Array) -> pa.Array:
     return from_arrays(finite, pa.list_(pa.float64()))
 
 
-def plane_cells(planes: DataFrame) -> DataFrame:
-    """One row per value of decoded planes."""
-    cells = to_cells(as_tiles(planes, ["height", "width"]), [*EXPOSURE, "plane"], YX, v="data")
-    return cells.select(*EXPOSURE, "plane", "x", "y", "v")
-
-
 def zip_planes(planes: DataFrame) -> DataFrame:
-    """Join decoded planes into one row per exposure, with a `reason` if they do not make one.
+    """Join decoded planes into exposures, with a `reason` where they do not make one.
 
-    Whole planes meet, three to a group, so no join by pixel is needed.
+    Whole planes meet, three to a group, so no join by pixel is needed. A mask value that is not
+    a whole number of 16 bits becomes null.
     """
-
-    def of_plane(name: str, value: str) -> str:
-        return f"first(if(plane = '{name}', {value}, NULL), true)"
-
-    gathered = planes.where(F.col("plane").isin(*PLANE_NAMES)).groupBy(*EXPOSURE).agg(
+    wanted = planes.where(F.col("plane").isin(PLANES))
+    gathered = wanted.groupBy(*EXPOSURE).agg(
         F.max("width").alias("width"),
         F.max("height").alias("height"),
-        F.expr("min(width) = max(width) AND min(height) = max(height)").alias("same_size"),
-        *(F.expr(of_plane(name, "data")).alias(name) for name in PLANE_NAMES),
+        F.expr("min(width) = max(width) AND min(height) = max(height) AS same_size"),
+        *(F.expr(f"first(if(plane = '{name}', data, NULL), true) AS {name}") for name in PLANES),
+    )
+    missing = " ".join(f"WHEN {name} IS NULL THEN 'no_{name}_plane'" for name in PLANES)
+    return gathered.selectExpr(
+        *EXPOSURE,
+        *SIZE,
+        "image",
+        "variance",
+        "transform(mask, m -> if(m BETWEEN 0 AND 65535 AND m = rint(m), int(m), NULL)) AS mask",
+        f"CASE {missing} WHEN NOT same_size THEN 'sizes_differ' END AS reason",
     )
-    missing = " ".join(f"WHEN {name} IS NULL THEN 'no_{name}_plane'" for name in PLANE_NAMES)
-    reason = f"CASE {missing} WHEN NOT same_size THEN 'sizes_differ' END AS reason"
-    return gathered.selectExpr("*", reason).drop("same_size")
-
-
-def zipped_cells(exposures: DataFrame) -> DataFrame:
-    """One row per pixel of zipped planes. A mask must be a whole number of 16 bits."""
-    tiles = as_tiles(exposures, ["height", "width"])
-    cells = to_cells(tiles, EXPOSURE, YX, v="image", variance="variance", flags="mask")
-    mask = "if(flags BETWEEN 0 AND 65535 AND flags = rint(flags), int(flags), NULL) AS mask"
-    return cells.selectExpr(*EXPOSURE, "x", "y", "v", "variance", mask).withColumn("good", is_good())

@@ -3,11 +3,10 @@
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lumatile.model import FULL_PATCHES, SkyMap
-from lumatile.sources.files import exists
+from lumatile.sources.files import claim, exists
 
 # One row may hold a whole image, so the writer has to watch its buffers from the first row on.
 WRITE_OPTIONS = {"parquet.page.size.row.check.min": "1"}
@@ -21,8 +20,8 @@ class Layout:
     """How rows are dealt into folders, and the order that they have within a file.
 
     `folder` names a column of the rows, or one that is `derived` from them by a SQL expression
-    and stays hidden. Writing first brings each folder's rows together, and adaptive execution
-    splits a large folder over many tasks, unless `gather` is off.
+    and stays hidden. Unless `gather` is off, writing first brings each folder's rows together.
+    A derived folder may be of any size, so adaptive execution splits it over many tasks.
     """
 
     folder: str | None = None
@@ -39,7 +38,10 @@ class Layout:
 
 
 def folder_per(key: str) -> Layout:
-    """A folder for every key, so that one can be replaced without touching the others."""
+    """A folder for every key, so that one can be replaced without touching the others.
+
+    One task writes a key's rows. Where a key may have more than one image, write `in_place`.
+    """
     return Layout(key)
 
 
@@ -127,11 +129,14 @@ class Table:
         return self.spark.read.schema(StructType([*schema, *hidden])).parquet(self.path)
 
     def _writer(self, rows: DataFrame, overwrite_mode: str, *outer: str) -> DataFrameWriter:
+        claim(self.spark, self.path)
         layout = self.layout
         folders = [*outer, layout.folder] if layout.folder else outer
         rows = layout.located(rows)
-        if layout.folder and layout.gather:
+        if layout.gather and layout.derived:
             rows = rows.hint("rebalance", *folders)
+        elif layout.gather and layout.folder:
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *folders)
         if layout.order:
             rows = rows.sortWithinPartitions(*folders, *layout.order)
         writer = rows.write.partitionBy(*folders)

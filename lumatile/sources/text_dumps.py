@@ -19,6 +19,7 @@ from lumatile.model import SUBJECT
 from lumatile.operators.arrow import map_groups, map_rows
 from lumatile.operators.staging import checkpoint, stage
 from lumatile.operators.tiles import SQUARE_SIDE, as_tiles, cubes, cut_tiles, pieces
+from lumatile.sources.files import claim
 
 # The camera's number of sensors and their size, and the length of a full diffusion scan.
 SENSORS, SENSOR_WIDTH, SENSOR_HEIGHT = 60, 2046, 4094
@@ -111,7 +112,7 @@ def _field_count_reason(count: int) -> Column:
 def write_ccd_lines(images: DataFrame, folder: str) -> DataFrame:
     """Write whole-image tiles as lines `visit,ccd,x,y,flux`, a folder per visit.
 
-    Returns the written lines with their visit. Values are formatted in Python, here and below,
+    Returns the lines as they were written. Values are formatted in Python, here and below,
     because the JVM rounds halves up from the shortest decimal form, whereas bulk loaders expect
     C's rounding of the exact value.
     """
@@ -127,7 +128,7 @@ def write_ccd_lines(images: DataFrame, folder: str) -> DataFrame:
             yield ("\n".join(lines),)
 
     _write_text(map_rows(images, format_lines, "lines string", ["visit"]), folder)
-    return images.sparkSession.read.schema("line string, visit bigint").text(folder)
+    return images.sparkSession.read.text(folder, recursiveFileLookup=True).toDF("line")
 
 
 def write_series_lines(volumes: DataFrame, folder: str) -> DataFrame:
@@ -151,10 +152,13 @@ def write_series_lines(volumes: DataFrame, folder: str) -> DataFrame:
     parts = map_groups(runs, [*SUBJECT, "origin"], format_lines, returns, ["vol"])
     _write_text(parts.drop("origin"), folder)
 
-    reader = volumes.sparkSession.read.schema("part string, subject_id bigint, first_voxel bigint")
-    lines = reader.text(folder, wholetext=True).select(
-        *SUBJECT, "first_voxel", F.posexplode(F.split("part", "\n")).alias("place", "line")
-    )
+    written = volumes.sparkSession.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    named = ".*/subject_id=(-?[0-9]+)/first_voxel=([0-9]+)/"
+    lines = written.selectExpr(
+        f"bigint(regexp_extract(_metadata.file_path, '{named}', 1)) AS subject_id",
+        f"bigint(regexp_extract(_metadata.file_path, '{named}', 2)) AS first_voxel",
+        "value",
+    ).select("*", F.posexplode(F.split("value", "\n")).alias("place", "line"))
     return lines.where("line != ''").selectExpr(*SUBJECT, "first_voxel + place AS voxel", "line")
 
 
@@ -166,4 +170,4 @@ def _printable(values: np.ndarray) -> np.ndarray:
 def _write_text(parts: DataFrame, folder: str) -> None:
     """Replace a folder with the last column as text, in subfolders named by the others."""
     writer = parts.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*parts.columns[:-1]).text(folder, lineSep="\n")
+    writer.partitionBy(*parts.columns[:-1]).text(claim(parts.sparkSession, folder), lineSep="\n")

@@ -53,7 +53,7 @@ def drain(job: DataStreamWriter) -> None:
     job.trigger(availableNow=True).start().awaitTermination()
 
 
-def _reader(spark: SparkSession, schema: StructType | str, files_per_batch: int) -> DataStreamReader:
+def _reader(spark: SparkSession, schema: StructType | str, batch_size: int) -> DataStreamReader:
     return spark.readStream.schema(schema).options(
-        maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE, recursiveFileLookup=True
+        maxFilesPerTrigger=batch_size, maxFileAge=MAX_FILE_AGE, recursiveFileLookup=True
     )

@@ -25,9 +25,8 @@ def maintain_mean_b0(uploads: DataFrame, gradients: DataFrame, output: str) -> D
     """
     unweighted = stage(gradients.where("is_b0").select(*VOLUME, "is_b0")).side()
     facts = with_defect(uploads).join(unweighted, VOLUME, "left")
-    slim = facts.selectExpr(
-        "upload_id", *VOLUME, *SIZES, "defect", "if(is_b0 AND defect IS NULL, voxels, NULL) AS voxels"
-    )
+    needed = "if(is_b0 AND defect IS NULL, voxels, NULL) AS voxels"
+    slim = facts.selectExpr("upload_id", *VOLUME, *SIZES, "defect", needed)
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
@@ -37,10 +36,9 @@ def maintain_mean_b0(uploads: DataFrame, gradients: DataFrame, output: str) -> D
 
         touched = stage(batch.select(*SUBJECT).distinct())
         known = history.load(batch.schema, touched.table).join(touched.side(), SUBJECT, "left_semi")
-        volumes = kept_volumes(known)
-        served = volumes.catalog.join(unweighted, VOLUME, "left_semi")
-        emptied = touched.table.join(served, SUBJECT, "left_anti")
-        _means(spark, output).replace_folders(mean_b0(volumes, unweighted), emptied)
+        volumes = kept_volumes(known).restrict(unweighted, VOLUME)
+        emptied = touched.table.join(volumes.catalog, SUBJECT, "left_anti")
+        _means(spark, output).replace_folders(mean_b0(volumes.load()), emptied)
 
     return slim.writeStream.foreachBatch(update).option("checkpointLocation", f"{output}/progress")
 

@@ -42,7 +42,8 @@ def maintain_coadd(
         if not (exists(spark, f"{pending}/_SUCCESS") and exists(spark, draft)):
             increments = checkpoint(_summed(batch))
             merged = _summed(increments.union(store.load(SCHEMA, increments)))
-            save(merged.withColumn("batch", F.lit(batch_id)), pending, folder_per("batch").in_place())
+            numbered = merged.withColumn("batch", F.lit(batch_id))
+            save(numbered, pending, folder_per("batch").in_place())
         store.replace_folders(Table(spark, draft).load(SCHEMA))
 
     return terms.writeStream.foreachBatch(merge).option("checkpointLocation", f"{output}/progress")

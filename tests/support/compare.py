@@ -24,7 +24,8 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9, key: list[str] |
     assert actual.num_rows == expected.num_rows
 
     floats = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
-    plain = [f.name for f in actual.schema if f.name not in floats and not pa.types.is_nested(f.type)]
+    nested = [field.name for field in actual.schema if pa.types.is_nested(field.type)]
+    plain = [name for name in actual.column_names if name not in floats + nested]
     order = [(name, "ascending") for name in key or plain]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in sorted(actual.column_names, key=floats.__contains__):

@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 
+FITS_TYPES = {-32: ">f4", 16: ">i2"}
 NIFTI_TYPES = {2: "u1", 4: "i2", 8: "i4", 16: "f4", 64: "f8"}
 AFFINE = [-1.25, 0.0, 0.5, 90.0, 0.0, 1.25, 0.0, -126.0, 0.25, 0.0, 2.0, -72.0]
 
@@ -33,7 +34,7 @@ def fits_image(name: str, values: np.ndarray, *cards: str, bitpix: int = -32) ->
     axes = [card(f"NAXIS{i + 1}", n) for i, n in enumerate(reversed(values.shape))]
     start = ["XTENSION= 'IMAGE   '", card("BITPIX", bitpix), card("NAXIS", values.ndim), *axes]
     rest = [card("PCOUNT", 0), card("GCOUNT", 1), f"EXTNAME = '{name:8}'", *cards]
-    return fits_unit(start + rest, values.astype({-32: ">f4", 16: ">i2"}[bitpix]).tobytes())
+    return fits_unit(start + rest, values.astype(FITS_TYPES[bitpix]).tobytes())
 
 
 def fits_planes(exposure: dict) -> list[bytes]:
@@ -67,12 +68,12 @@ def decode_fits(content: bytes | None) -> tuple[dict, dict] | None:
         at += -(-size // 2880) * 2880
 
     planes = {}
-    for name, bitpix, kind in (("IMAGE", -32, ">f4"), ("MASK", 16, ">i2"), ("VARIANCE", -32, ">f4")):
+    for name, bitpix in {"IMAGE": -32, "MASK": 16, "VARIANCE": -32}.items():
         found = [u for u in units if (u[0].get("XTENSION"), u[0].get("EXTNAME")) == ("IMAGE", name)]
         if not found or found[0][0]["BITPIX"] != bitpix or len(found[0][1]) != 2 or not found[0][2]:
             return None
         header, shape, data = found[0]
-        stored = np.frombuffer(data, kind).reshape(shape).astype(float)
+        stored = np.frombuffer(data, FITS_TYPES[bitpix]).reshape(shape).astype(float)
         planes[name] = header, stored * header.get("BSCALE", 1) + header.get("BZERO", 0)
     return (units[0][0], planes) if len({v.shape for _, v in planes.values()}) == 1 else None
 

@@ -97,7 +97,8 @@ class Scan:
 
     def measures(self, signal: np.ndarray) -> tuple[float, float]:
         values, _ = self.eigen(signal)
-        return np.sqrt(1.5) * np.linalg.norm(values - values.mean()) / np.linalg.norm(values), values.mean()
+        md = values.mean()
+        return np.sqrt(1.5) * np.linalg.norm(values - md) / np.linalg.norm(values), md
 
     def maps(self, values: np.ndarray) -> list[tuple]:
         """Rows (x, y, z, inside, fa, md, white_matter)."""

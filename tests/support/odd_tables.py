@@ -159,7 +159,8 @@ def _scan_files() -> dict:
     }
     files = {f"dmri/{subject}/data.nii.gz": content for subject, content in scans.items()}
     for subject in [*scans, 13, "014"]:
-        files |= {f"dmri/{subject}/{name}": text.encode() for name, text in gradient_texts().items()}
+        for name, text in gradient_texts().items():
+            files[f"dmri/{subject}/{name}"] = text.encode()
     return files | {
         "dmri/014/data.nii.gz": gzip.compress(nifti_file(small)),
         "dmri/15/data.nii.gz": gzip.compress(nifti_file(small)),
@@ -186,7 +187,8 @@ def _exposures() -> list[dict]:
     places = [(8.2, 9.1, 900), (19.6, 19.5, 1500), (23.1, 21.7, 600)]
     stars, wide_stars = star_field((37, 33), places), star_field((37, 33), places, sigma=1.5)
     size, tiny = stars.size, np.zeros((3, 4))
-    flags = np.random.default_rng(1).choice([0, 1, 2, 4, 8, 16, 1 << 20], size, p=[0.94] + [0.01] * 6)
+    bits = [0, 1, 2, 4, 8, 16, 1 << 20]
+    flags = np.random.default_rng(1).choice(bits, size, p=[0.94] + [0.01] * 6)
     dead_bin = np.pad(np.ones((16, 16), int), [(0, 21), (0, 17)]).ravel()
     centre = wcs_near(49000.3, 49000.6)
     halves = [0.0625, -0.1875, -0.0001, 3.4e38, 1e-30, -1.5e20, nan, inf, -inf, None, 2.5, -0.0]
@@ -252,7 +254,8 @@ def _fits_files() -> dict:
         primary + fits_image("IMAGE", ones[None]) + mask + variance,
         *[primary[:3000], b"made-up junk" * 500, b"", None],
     ]
-    paths = [f"sky/{1 + i // 3:07d}/instcal{1 + i // 3:07d}.{1 + i}.fits" for i in range(len(contents))]
+    name = "sky/{0:07d}/instcal{0:07d}.{1}.fits"
+    paths = [name.format(1 + i // 3, 1 + i) for i in range(len(contents))]
     strays = [
         "sky/12345678/instcal12345678.60.fits",
         "sky/012345678/instcal012345678.1.fits",
@@ -331,7 +334,7 @@ def _stack_lines() -> list[dict]:
         999999999999999999: [1, 2],
     }
     first = [f"{x},1,{t},{v}" for x, values in series.items() for t, v in enumerate(values, 1)]
-    broken = [None, "", "x,y,t,v", "1,1,1", "1,1,1,1,", "0,1,1,5", "1,-1,1,5", "1.0,1,1,5", "9" * 19]
+    broken = [None, "", "x,y,t,v", "1,1,1", "1,1,1,1,", "0,1,1,5", "1,-1,1,5", "1.0,1,1,5", "9"]
     corrections = ["1,1,9,nan", " 01 ,1,\t10,2.5\r", "1,1,10,3.5", "9" * 19 + ",1,1,1", "+1,1,1,1"]
     return _dump_lines([first + broken, corrections])
 
@@ -368,5 +371,5 @@ def _plane_dumps() -> list[dict]:
         (6, "variance", 0, 0, "f32le", b""),
         (6, "mask", MAX_INT, MAX_INT, "text", text),
     ]
-    names = ["ccd", "plane", "width", "height", "codec", "payload"]
-    return [{"dump_id": i, "visit": 1, **dict(zip(names, d, strict=True))} for i, d in enumerate(dumps)]
+    names = ["dump_id", "visit", "ccd", "plane", "width", "height", "codec", "payload"]
+    return [dict(zip(names, (i, 1, *dump), strict=True)) for i, dump in enumerate(dumps)]

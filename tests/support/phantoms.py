@@ -15,8 +15,8 @@ START = datetime(2024, 3, 1, 3)
 
 # Two unweighted volumes and seven directions.
 BVALS = np.array([5, 1000, 1000, 1000, 1000, 10, 1000, 1000, 2000], float)
-DIRECTIONS = np.array(
-    [[1, 0, 0], [1, 0, 0], [0, 1, 0], [0, 0, 1], [1, 1, 0], [0, 1, 0], [1, 0, 1], [0, 1, 1], [1, -1, 1]]
+DIRECTIONS = np.transpose(
+    [[1, 1, 0, 0, 1, 0, 1, 0, 1], [0, 0, 1, 0, 1, 1, 0, 1, -1], [0, 0, 0, 1, 0, 0, 1, 1, 1]]
 )
 BVECS = DIRECTIONS / np.linalg.norm(DIRECTIONS, axis=1, keepdims=True)
 FIBRE, TISSUE = np.array([1.7e-3, 0.3e-3, 0.3e-3]), np.array([0.8e-3] * 3)
@@ -35,7 +35,7 @@ def image_frame(spark: SparkSession, images: dict, kind: str = "double") -> Data
         for key, values in images.items()
     ]
     geometry = "extent array<int>, origin array<int>, shape array<int>"
-    return spark.createDataFrame(rows, f"subject_id bigint, vol int, {geometry}, data array<{kind}>")
+    return spark.createDataFrame(rows, f"subject_id long, vol int, {geometry}, data array<{kind}>")
 
 
 def images_of(tiles: DataFrame, *keys: str, plane: str = "data") -> dict:
@@ -49,9 +49,10 @@ def images_of(tiles: DataFrame, *keys: str, plane: str = "data") -> dict:
 
 
 def head_scan(shape: tuple, noise: float = 8.0, seed: int = 0) -> np.ndarray:
-    """A bright ellipsoid by (x, y, z, vol): fibres along x in its lower half, plain tissue above."""
+    """A bright ellipsoid by (x, y, z, vol): fibres along x at low x, plain tissue at high x."""
     place = np.indices(shape)
-    radius = sum(((c - (n - 1) / 2) / max(0.4 * n, 3)) ** 2 for c, n in zip(place, shape, strict=True))
+    axes = zip(place, shape, strict=True)
+    radius = sum(((c - (n - 1) / 2) / max(0.4 * n, 3)) ** 2 for c, n in axes)
     diffusivities = np.where((place[0] < shape[0] / 2)[..., None], FIBRE, TISSUE)
     signal = (60 + 940 / (1 + radius**4))[..., None] * np.exp(-BVALS * (diffusivities @ BVECS.T**2))
     return (signal + np.random.default_rng(seed).normal(0, noise, signal.shape)).astype("f4")

@@ -1,5 +1,6 @@
 """Outlier clipping against a plain loop over each group."""
 
+import operator
 import statistics
 
 import numpy as np
@@ -21,7 +22,8 @@ def stages_of(values: list[float], rule: ClipRule) -> list[list[float]]:
     while values and (rule.passes is None or len(stages) <= rule.passes):
         spread = statistics.pstdev if rule.population or len(values) == 1 else statistics.stdev
         mean, reach = statistics.mean(values), rule.k * spread(values)
-        values = [v for v in values if abs(v - mean) < reach or rule.closed and abs(v - mean) == reach]
+        within = operator.le if rule.closed else operator.lt
+        values = [v for v in values if within(abs(v - mean), reach)]
         if len(values) == len(stages[-1]):
             break
         stages.append(values)
@@ -63,7 +65,8 @@ def test_heavy_tails_and_one_deep_group(spark, rule):
 @pytest.mark.parametrize("rule", [CLIP_TWICE, CLIP_UNTIL_STABLE])
 def test_five_deviations_need_27_samples(spark, rule):
     groups = [[1e9, 0.0] + [1.0] * (n - 2) for n in (26, 27)]
-    assert rows_of(clip(spark, groups, rule).groups(), "n_samples", "n_used") == [(26, 26), (27, 26)]
+    clipped = clip(spark, groups, rule).groups()
+    assert rows_of(clipped, "n_samples", "n_used") == [(26, 26), (27, 26)]
 
 
 def test_a_sample_exactly_on_a_closed_bound_stays(spark):

@@ -6,9 +6,15 @@ import pytest
 from lumatile.model import SMALL_PATCHES as SKY
 from lumatile.operators.components import connected_components
 from lumatile.operators.sky.deblending import deblend
-from lumatile.operators.sky.detection import Detector, detect_footprints, measure_sky_sources
-from lumatile.operators.sky.psf import fit_psf_model
+from lumatile.operators.sky.detection import (
+    Detector,
+    detect_footprints,
+    exposure_sources,
+    measure_sky_sources,
+)
+from lumatile.operators.sky.psf import fit_psf_model, select_stars
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.phantoms import exposure_upload, frame, star_field
 
 UNSMOOTHED = Detector(threshold=0.5, radius=0)
 
@@ -101,18 +107,32 @@ def test_the_blur_model_is_a_ridge_fit_with_a_true_holdout_error(spark):
     rng = np.random.default_rng(4)
     places = rng.uniform(-1, 1, (60, 2))
     sigma = 1.2 + places @ [0.2, -0.1] + rng.normal(0, 0.01, 60)
-    rows = [(1, 1, 100, 200, 50 * u + 49.5, 100 * w + 99.5, s) for (u, w), s in zip(places.tolist(), sigma.tolist(), strict=True)]
+    measured = np.column_stack([places * [50, 100] + [49.5, 99.5], sigma]).tolist()
+    rows = [(1, 1, 100, 200, *star) for star in measured] + [(2, 1, 9, 9, 1.0, 2.0, 1.5)]
     schema = "visit long, ccd int, width int, height int, cx double, cy double, sigma double"
 
-    many, lone = rows_of(fit_psf_model(spark.createDataFrame([*rows, (2, 1, 9, 9, 1.0, 2.0, 1.5)], schema)))
+    many, lone = rows_of(fit_psf_model(spark.createDataFrame(rows, schema)))
 
     design = np.column_stack([np.ones(60), places])
 
     def fit(used):
-        return np.linalg.solve(design[used].T @ design[used] + np.diag([0, 0.5, 0.5]), sigma[used] @ design[used])
+        penalized = design[used].T @ design[used] + np.diag([0, 0.5, 0.5])
+        return np.linalg.solve(penalized, sigma[used] @ design[used])
 
     left_out = [sigma[i] - design[i] @ fit(np.arange(60) != i) for i in range(60)]
     assert many[3:6] == pytest.approx(fit(slice(None)))
     assert many[3:6] == pytest.approx([1.2, 0.2, -0.1], abs=0.015)
     assert many[7] == pytest.approx(np.sqrt(np.mean(np.square(left_out))))
     assert lone == (2, 1, 1, 1.5, 0, 0, 0, None)
+
+
+def test_faint_stars_get_their_true_width_and_impostors_none(spark):
+    stars = star_field((64, 64), [(10, 10, 3000), (30.4, 12.2, 25)], sigma=1.4)
+    blend = star_field((64, 64), [(20, 40, 500), (24, 40, 500)], sigma=1.4)
+    cosmic_ray = star_field((64, 64), [(50, 50, 5000)], sigma=0.2)
+    image = stars + blend + cosmic_ray
+    upload = exposure_upload(1, 1, 1, image, image=image.ravel().tolist())
+
+    chosen = select_stars(exposure_sources(frame(spark, "ccd_exposures", [upload])))
+
+    np.testing.assert_allclose(rows_of(chosen, "cx", "sigma"), [(10, 1.4), (30.4, 1.4)], atol=0.06)

@@ -82,7 +82,10 @@ def test_tensor_eigen(spark, data_dir, brain_voxels):
         values, vectors = scan.eigen(scan.values[voxel])
         defined = values[0] - values[1] > 0.001 * values[0]
         expected.append((subject, *voxel, *values, *(vectors[0] if defined else [None] * 3)))
-    assert_same_rows(diffusion.tensor_eigen(spark, data_dir), expected)
+    found = diffusion.tensor_eigen(spark, data_dir).toArrow()
+    assert_same_rows(found.select(range(7)), [row[:7] for row in expected], 1e-11)
+    # A direction is up to a thousand times as sensitive, as the two largest values come close.
+    assert_same_rows(found, expected, 1e-8)
 
 
 def test_anisotropy_maps(spark, data_dir, maps):
@@ -117,11 +120,13 @@ def test_maps_from_files(spark, data_dir, duck):
     files = {row["file_path"]: row["file_bytes"] for row in fetch(duck, "FROM scan_files")}
     expected = []
     for path, content in files.items():
-        named, (header, values) = re.fullmatch(r"(dmri/(0|[1-9]\d*)/)data.nii.gz", path), decode_nifti(path, content)
+        named = re.fullmatch(r"(dmri/(0|[1-9]\d*)/)data.nii.gz", path)
+        header, values = decode_nifti(path, content)
         if not named or values is None or header["rank"] != 4 or min(values.shape[:3]) < 2:
             continue
         try:
-            bvals, bvecs = (np.array(files[named[1] + n].split(), float) for n in ("bvals", "bvecs"))
+            texts = [files[named[1] + name] for name in ("bvals", "bvecs")]
+            bvals, bvecs = (np.array(text.split(), float) for text in texts)
             gradients = np.vstack([bvals, bvecs.reshape(3, values.shape[3])]).T
         except (KeyError, AttributeError, ValueError):
             continue

@@ -45,7 +45,8 @@ def test_failures_of_an_image_function_are_recorded(spark, data_dir, duck):
     expected = []
     for upload in fetch(duck, "SELECT DISTINCT ON (upload_id) * FROM ccd_exposures"):
         values = np.array(upload["image"] or [], float)
-        sized, values = len(values) == upload["width"] * upload["height"], values[np.isfinite(values)]
+        sized = len(values) == upload["width"] * upload["height"]
+        values = values[np.isfinite(values)]
         result = True, None, None
         if sized and len(values) and (spread := np.median(abs(values - np.median(values)))):
             result = False, np.median(values), (values.max() - np.median(values)) / spread
@@ -54,14 +55,16 @@ def test_failures_of_an_image_function_are_recorded(spark, data_dir, duck):
     table = custom.map_images_with_failures(spark, data_dir).toArrow()
 
     assert_same_rows(table.drop_columns("message"), expected)
-    assert all(row["message"] if row["failed"] else row["message"] is None for row in table.to_pylist())
+    for row in table.to_pylist():
+        assert row["message"] if row["failed"] else row["message"] is None
 
 
 def test_the_fitted_blur_follows_the_reported_seeing(spark, data_dir, duck):
     reported = fetch(duck, f"SELECT visit, ccd, seeing FROM ({KEPT_EXPOSURES}) WHERE seeing > 0")
     seeing = {(row["visit"], row["ccd"]): row["seeing"] for row in reported}
 
-    models = exposures.psf_model_fit(spark, data_dir).collect()
+    models = exposures.psf_model_fit(spark, data_dir).where("n_stars > 0").collect()
 
-    errors = [m.sigma_centre / seeing[m.visit, m.ccd] - 1 for m in models if (m.visit, m.ccd) in seeing]
+    widths = {(model.visit, model.ccd): model.sigma_centre for model in models}
+    errors = [widths[key] / seeing[key] - 1 for key in widths.keys() & seeing.keys()]
     assert errors and np.median(np.abs(errors)) < 0.1

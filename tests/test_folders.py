@@ -11,8 +11,10 @@ from lumatile.model import NO_DATA, SUBJECT
 from lumatile.operators.sky.exposures import image_tiles
 from lumatile.plans import loading
 from lumatile.sources import fits, nifti, text_dumps
+from lumatile.sources.files import file_table
+from lumatile.sources.store import save
 from lumatile.sources.tables import read_table
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, executed_plan, rows_of
 from tests.support.file_formats import AFFINE, decode_fits, decode_nifti, write_files
 from tests.support.phantoms import exposure_upload, frame, image_frame
 
@@ -53,13 +55,15 @@ def test_the_fits_catalog_keeps_the_other_keywords(spark, odd_dir, output):
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, settings):
     settings("spark.sql.files.maxPartitionBytes", 1000)
     dumps = {key: [f"{key},{i}\r" if i % 7 else "" for i in range(900)] for key in (9, 10)}
-    folder = write_files(tmp_path, {f"v2/dump-{k}.csv": "\n".join(lines) for k, lines in dumps.items()})
+    files = {f"v2/dump-{key}.csv": "\n".join(lines) for key, lines in dumps.items()}
+    folder = write_files(tmp_path, files)
     expected = [(key, i, line) for key, lines in dumps.items() for i, line in enumerate(lines)]
     assert rows_of(text_dumps.read_lines(spark, folder, "file_id")) == expected
 
 
 def test_rejected_lines_are_quarantined(spark, tmp_path, output):
-    folder = write_files(tmp_path / "in", {"1.csv": "1,1,0,0,5\nx\n1,61,0,0,5\n", "2.csv": "1,1,0,0,6"})
+    files = {"1.csv": "1,1,0,0,5\nx\n1,61,0,0,5\n", "2.csv": "1,1,0,0,6"}
+    folder = write_files(tmp_path / "in", files)
     assert rows_of(loading.load_ccd_dumps(spark, folder, output)) == [(1, 1, 0, 0, 6.0, False)]
     rejected = rows_of(spark.read.parquet(f"{output}/rejected_lines"))
     assert rejected == [(1, 1, "x", "wrong_field_count"), (1, 2, "1,61,0,0,5", "out_of_range")]
@@ -67,11 +71,13 @@ def test_rejected_lines_are_quarantined(spark, tmp_path, output):
 
 def test_exported_pixel_lines_replace_older_ones_and_load_again(spark, tmp_path, output):
     for visit in (1, 2):
-        upload = exposure_upload(1, visit, 7, np.zeros((2, 2)), image=[0.0625, -0.0001, None, 0.1875])
-        lines = text_dumps.write_ccd_lines(image_tiles(frame(spark, "ccd_exposures", [upload])), output)
+        upload = exposure_upload(1, visit, 7, np.zeros((2, 2)), image=[0.0625, -1e-4, None, 0.1875])
+        images = image_tiles(frame(spark, "ccd_exposures", [upload]))
+        lines = text_dumps.write_ccd_lines(images, output)
 
     expected = ["2,7,0,0,0.062", "2,7,0,1,nan", "2,7,1,0,-0.000", "2,7,1,1,0.188"]
-    assert sorted(line for part in Path(output).rglob("part-*") for line in part.read_text().split()) == expected
+    text = "".join(part.read_text() for part in Path(output).rglob("part-*"))
+    assert sorted(text.splitlines()) == expected
     assert [line for (line,) in rows_of(lines, "line")] == expected
     assert loading.load_ccd_dumps(spark, output, str(tmp_path / "loaded")).count() == 4
 
@@ -79,7 +85,8 @@ def test_exported_pixel_lines_replace_older_ones_and_load_again(spark, tmp_path,
 def test_exported_series_are_in_voxel_order_across_part_files(spark, output, monkeypatch):
     monkeypatch.setattr(text_dumps, "VALUES_PER_PART", 25)
     scan = np.arange(360.0).reshape(4, 5, 6, 3)
-    volumes = image_frame(spark, {(s, 2 * vol): s * scan[..., vol] for s in (1, 2) for vol in range(3)})
+    images = {(s, 2 * vol): s * scan[..., vol] for s in (1, 2) for vol in range(3)}
+    volumes = image_frame(spark, images)
 
     text_dumps.write_series_lines(volumes.withColumn("depth", F.lit(3)), output)
 
@@ -88,7 +95,7 @@ def test_exported_series_are_in_voxel_order_across_part_files(spark, output, mon
     written = np.vstack([np.loadtxt(part, delimiter=",") for part in parts])
     np.testing.assert_array_equal(written, 2 * scan.reshape(-1, 3))
     loaded = loading.load_series_dumps(spark, output, f"{output}-loaded", length=3)
-    expected = [(s, i, list(s * series)) for s in (1, 2) for i, series in enumerate(scan.reshape(-1, 3))]
+    expected = [(s, i, list(s * row)) for s in (1, 2) for i, row in enumerate(scan.reshape(-1, 3))]
     assert rows_of(loaded) == expected
 
 
@@ -97,7 +104,8 @@ def test_an_exported_fits_file_follows_the_standard(spark, output):
     upload = exposure_upload(1, 42, 3, np.zeros((2, 1)), pointing="it's", seeing=None, **planes)
 
     for zero_point in (1.0, 6.123456789012345e10):
-        fits.write_exposures(frame(spark, "ccd_exposures", [upload | {"flux_mag0": zero_point}]), output)
+        upload["flux_mag0"] = zero_point
+        fits.write_exposures(frame(spark, "ccd_exposures", [upload]), output)
 
     (path,) = (path for path in Path(output).rglob("*") if path.is_file())
     assert path == Path(output, "sky/0000042/instcal0000042.3.fits")
@@ -116,8 +124,23 @@ def test_an_exported_nifti_file_follows_the_standard(spark, output):
     volumes = image_frame(spark, {(7, 3 * vol): scan[..., vol] for vol in (4, 1, 0, 3, 2)}, "float")
 
     path, affine = subject_path("subject_id"), F.lit(AFFINE)
-    nifti.write_nifti(volumes.withColumn("depth", F.lit(5)), output, SUBJECT, path, affine, order="vol")
+    counted = volumes.withColumn("depth", F.lit(5))
+    nifti.write_nifti(counted, output, SUBJECT, path, affine, order="vol")
 
     header, values = decode_nifti(".nii.gz", Path(output, "dmri/7/data.nii.gz").read_bytes())
     assert (header["rank"], header["datatype"], header["affine"]) == (4, 16, AFFINE)
     np.testing.assert_array_equal(values, scan)
+
+
+def test_a_folder_that_holds_other_data_is_never_overwritten(spark, tmp_path):
+    folder = write_files(tmp_path / "theirs", {"notes.txt": "made up"})
+    with pytest.raises(FileExistsError):
+        save(spark.range(1), folder)
+    with pytest.raises(FileExistsError):
+        text_dumps.write_ccd_lines(image_tiles(frame(spark, "ccd_exposures", [])), folder)
+    assert [path.name for path in Path(folder).iterdir()] == ["notes.txt"]
+
+
+def test_a_listing_is_not_mistaken_for_a_tiny_table(spark, tmp_path):
+    files = file_table(spark, write_files(tmp_path, {"a": "made up"}))
+    assert "Broadcast" not in executed_plan(files.join(files, "file_path"))

@@ -7,13 +7,18 @@ import pyarrow as pa
 import pytest
 
 from lumatile.model import WCS_FIELDS
+from lumatile.operators.sky.exposures import PLANES
 from lumatile.queries import exposures, formats, streams
-from lumatile.queries.exposures_sql import SKY_SURVEY_FROM_TABLES, SUBTRACTED_PIXELS
+from lumatile.queries.exposures_sql import (
+    CALIBRATE_EXPOSURES,
+    SKY_SURVEY_FROM_TABLES,
+    SUBTRACTED_PIXELS,
+)
 from lumatile.queries.inputs_sql import CLEAN
 from lumatile.queries.intake_sql import FILE_INVENTORY
 from tests.support.compare import assert_same_rows
 from tests.support.file_formats import decode_fits, decode_nifti
-from tests.support.phantoms import wcs_near
+from tests.support.phantoms import exposure_upload, wcs_near
 from tests.support.sessions import duckdb_over, fetch
 
 
@@ -57,7 +62,8 @@ def fits_files(duck):
 def over_uploads(data_dir: str, uploads: list[dict], sql: str) -> pa.Table:
     connection = duckdb_over(data_dir)
     connection.register("decoded", pa.Table.from_pylist(uploads))
-    connection.execute("CREATE OR REPLACE VIEW ccd_exposures AS FROM decoded")
+    typed = "SELECT * REPLACE (ccd::INT AS ccd) FROM decoded"
+    connection.execute(f"CREATE OR REPLACE VIEW ccd_exposures AS {typed}")
     return connection.sql(sql).to_arrow_table()
 
 
@@ -155,18 +161,38 @@ def planes(duck):
 
 
 def test_flat_plane_load(spark, data_dir, planes):
-    expected = [(*key, x, y, v) for key, plane in planes.items() for (y, x), v in np.ndenumerate(plane)]
+    expected = [
+        (*key, x, y, v) for key, plane in planes.items() for (y, x), v in np.ndenumerate(plane)
+    ]
     assert_same_rows(formats.flat_plane_load(spark, data_dir), expected, 0)
 
 
-def test_zip_planes(spark, data_dir, planes):
+@pytest.fixture(scope="session")
+def zipped(planes):
+    """The complete exposures as uploads."""
+    uploads = []
+    for visit, ccd in {key[:2] for key in planes}:
+        image, variance, flags = (planes.get((visit, ccd, name), np.empty(0)) for name in PLANES)
+        if image.size and image.shape == variance.shape == flags.shape:
+            whole = [m is not None and m % 1 == 0 and 0 <= m < 2**16 for m in flags.flat]
+            mask = [int(m) if ok else None for m, ok in zip(flags.flat, whole, strict=True)]
+            values = {"image": list(image.flat), "variance": list(variance.flat), "mask": mask}
+            sized = exposure_upload(len(uploads), visit, ccd, np.zeros(image.shape))
+            uploads.append(sized | values)
+    return uploads
+
+
+def test_zip_planes(spark, data_dir, zipped):
     expected = []
-    for key in {key[:2] for key in planes}:
-        three = [planes.get((*key, name), np.empty(0)) for name in ("image", "variance", "mask")]
-        if len({plane.shape for plane in three}) == 1:
-            for y, x in np.ndindex(three[0].shape):
-                v, variance, flags = (plane[y, x] for plane in three)
-                mask = int(flags) if flags is not None and flags % 1 == 0 <= flags < 2**16 else None
-                good = None not in (v, variance, mask) and variance > 0 and not mask & 17
-                expected.append((*key, x, y, v, variance, mask, good))
+    for upload in zipped:
+        for i, (v, variance, mask) in enumerate(zip(*map(upload.get, PLANES), strict=True)):
+            y, x = divmod(i, upload["width"])
+            good = None not in (v, variance, mask) and variance > 0 and not mask & 17
+            expected.append((upload["visit"], upload["ccd"], x, y, v, variance, mask, good))
     assert_same_rows(formats.zip_planes(spark, data_dir), expected, 0)
+
+
+def test_dumped_planes_are_calibrated_like_uploads(spark, data_dir, zipped):
+    report = exposures.calibrate_dumped_planes(spark, data_dir)
+    complete = report.where("status IN ('ok', 'no_clean_pixels')")
+    assert_same_rows(complete, over_uploads(data_dir, zipped, CALIBRATE_EXPOSURES))

@@ -10,6 +10,8 @@ from lumatile.functions import diffusion, indexing, paths, pixels, text, wcs
 from lumatile.model import EDGE, FULL_PATCHES, SAT
 from tests.support.phantoms import wcs_near
 
+PAIR = "a double, b double"
+
 
 def evaluate(spark, rows, schema, *expressions):
     result = spark.createDataFrame(rows, schema).select(*expressions).collect()
@@ -37,9 +39,8 @@ def test_a_very_long_field_is_rejected_without_backtracking(spark):
 def test_ravel_and_unravel_agree_with_numpy_beyond_32_bits(spark):
     shape, positions = [2000, 174, 145, 288], [0, 287, 288, 14_532_479_999]
     coordinates = indexing.unravel("p", shape)
-    rows = evaluate(
-        spark, [(p,) for p in positions], "p bigint", *coordinates, indexing.ravel(coordinates, shape)
-    )
+    back = indexing.ravel(coordinates, shape)
+    rows = evaluate(spark, [(p,) for p in positions], "p bigint", *coordinates, back)
     assert rows == [(*np.unravel_index(p, shape), p) for p in positions]
 
 
@@ -66,33 +67,37 @@ def test_pixel_tests_are_never_null(spark):
 
 def test_exposure_paths_name_their_ids(spark):
     ids, path = [(0, 1), (288935, 60), (12345678, 7)], paths.exposure_path("visit", "ccd")
-    assert evaluate(spark, ids, "visit long, ccd int", paths.visit_of(path), paths.ccd_of(path)) == ids
+    parsed = paths.visit_of(path), paths.ccd_of(path)
+    assert evaluate(spark, ids, "visit long, ccd int", *parsed) == ids
 
 
 def test_anisotropy_of_the_extreme_tensors(spark):
     tensors = [(0.0, 0.0, 0.0), (1.0, 1.0, 1.0), (1.0, 0.0, 0.0), (1.7, 0.3, 0.3)]
-    found = evaluate(spark, tensors, "l1 double, l2 double, l3 double", diffusion.fractional_anisotropy())
+    schema = "l1 double, l2 double, l3 double"
+    found = evaluate(spark, tensors, schema, diffusion.fractional_anisotropy())
     assert found == pytest.approx([0, 0, 1, 0.799022], abs=1e-6)
 
 
 def test_white_matter_needs_a_number_above_the_threshold(spark):
     values = [(0.2,), (0.21,), (nan,), (None,)]
-    assert evaluate(spark, values, "fa double", diffusion.is_white_matter()) == [False, True, False, False]
+    found = evaluate(spark, values, "fa double", diffusion.is_white_matter())
+    assert found == [False, True, False, False]
 
 
 @pytest.mark.parametrize("point", [(154.2, -5.0), (0.0001, 30.0), (10.0, 89.99)])
 def test_sky_positions_map_back_to_their_pixels(spark, point):
     fields = wcs_near(0, 0, degrees=25, mirrored=True) | {"crval1": point[0], "crval2": point[1]}
     header, places = {name: F.lit(v) for name, v in fields.items()}, [(0.0, 0.0), (-2045.5, 4093.0)]
-    positions = evaluate(spark, places, "x double, y double", *wcs.pixel_to_sky(F.col("x"), F.col("y"), header))
+    positions = evaluate(spark, places, PAIR, *wcs.pixel_to_sky(F.col("a"), F.col("b"), header))
     assert all(0 <= ra < 360 for ra, _ in positions)
     assert positions[0] == pytest.approx(point)
-    back = evaluate(spark, positions, "a double, d double", *wcs.sky_to_pixel(F.col("a"), F.col("d"), header))
+    back = evaluate(spark, positions, PAIR, *wcs.sky_to_pixel(F.col("a"), F.col("b"), header))
     np.testing.assert_allclose(back, places, atol=1e-6)
 
 
 def test_the_grid_grows_westward_and_northward(spark):
     sky = FULL_PATCHES
-    points = [(sky.ra, sky.dec), (sky.ra - 0.2, sky.dec), (sky.ra, sky.dec + 0.2), (sky.ra + 180, -sky.dec)]
-    patch = wcs.find_patch(*wcs.sky_to_grid(F.col("a"), F.col("d"), sky), sky)
-    assert evaluate(spark, points, "a double, d double", *patch) == [(24, 24), (25, 24), (24, 25), (None, None)]
+    west, north = (sky.ra - 0.2, sky.dec), (sky.ra, sky.dec + 0.2)
+    points = [(sky.ra, sky.dec), west, north, (sky.ra + 180, -sky.dec)]
+    patch = wcs.find_patch(*wcs.sky_to_grid(F.col("a"), F.col("b"), sky), sky)
+    assert evaluate(spark, points, PAIR, *patch) == [(24, 24), (25, 24), (24, 25), (None, None)]

@@ -1,6 +1,7 @@
 """The end-to-end jobs on planted truth: what they find, what they write, how they restart."""
 
 import gzip
+from collections import ChainMap
 from pathlib import Path
 
 import numpy as np
@@ -10,10 +11,12 @@ from pyspark.ml import PipelineModel
 from lumatile.cli import JOBS, main
 from lumatile.model import NO_DATA, SMALL_PATCHES
 from lumatile.operators.mri import tensors, tissue
-from lumatile.operators.mri.gradients import gradient_table
+from lumatile.operators.mri.gradients import b0_volumes, gradient_table
 from lumatile.operators.mri.masking import brain_masks
 from lumatile.operators.mri.volumes import kept_volumes
-from lumatile.plans import diffusion, sky
+from lumatile.plans import sky
+from lumatile.plans.diffusion_files import maps_from_files
+from lumatile.plans.tissue import tissue_features, train_tissue_classifier
 from lumatile.queries.inputs import read_gradients, read_volumes
 from lumatile.sources.tables import read_table
 from tests.support.compare import assert_same_rows, rows_of
@@ -55,7 +58,8 @@ def star_uploads() -> list[dict]:
     for visit, ccd in [(1, 1), (1, 2), (2, 1), (2, 2), (3, 1)]:
         left, top = 48985 + 14 * ccd + 0.3 * visit, 48999 + 0.4 * visit
         stars = star_field((40, 30), [((x - left) / 0.97, (y - top) / 0.97, 400) for x, y in STARS])
-        uploads.append(exposure_upload(10 * visit + ccd, visit, ccd, stars, wcs=wcs_near(left, top)))
+        wcs = wcs_near(left, top)
+        uploads.append(exposure_upload(10 * visit + ccd, visit, ccd, stars, wcs=wcs))
     return [*uploads, exposure_upload(1, 1, 3, np.zeros((2, 2)), flux_mag0=0.0)]
 
 
@@ -83,7 +87,7 @@ def test_fits_do_not_depend_on_block_size_or_extreme_weights(spark, monkeypatch)
 
 def test_a_mask_does_not_depend_on_tile_size(spark):
     scan = head_scan((16, 13, 11))
-    mask = images_of(brain_masks(*scan_inputs(spark, scan), side=5))[()]
+    mask = images_of(brain_masks(b0_volumes(*scan_inputs(spark, scan)).load(), side=5))[()]
     assert 0 < mask.mean() < 1
     np.testing.assert_array_equal(mask, Scan(scan.astype(float), BVALS, BVECS).mask)
 
@@ -97,7 +101,7 @@ def test_maps_are_written_and_a_restart_reuses_only_whole_files(spark, tmp_path,
         files |= {f"dmri/{subject}/{name}": text for name, text in gradient_texts().items()}
     folder = write_files(tmp_path / "in", files | {"dmri/0/bvals": "0"})
 
-    first = diffusion.maps_from_files(spark, folder, output, n_subjects=3).toArrow()
+    first = maps_from_files(spark, folder, output, n_subjects=3).toArrow()
 
     assert set(first["subject_id"].to_pylist()) == {1, 2}
     assert rows_of(spark.read.parquet(f"{output}/rejected_subjects")) == [(0, "no_scan")]
@@ -113,7 +117,7 @@ def test_maps_are_written_and_a_restart_reuses_only_whole_files(spark, tmp_path,
     for path in cut:
         path.write_bytes(path.read_bytes()[:-20])
 
-    assert_same_rows(diffusion.maps_from_files(spark, folder, output, n_subjects=3), first, 0)
+    assert_same_rows(maps_from_files(spark, folder, output, n_subjects=3), first, 0)
     assert [path.stat().st_mtime_ns for path in whole] == written
     assert [path.read_bytes() for path in cut] == contents
 
@@ -121,14 +125,16 @@ def test_maps_are_written_and_a_restart_reuses_only_whole_files(spark, tmp_path,
 def test_held_out_labels_do_not_influence_the_saved_classifier(spark, odd_dir, output):
     inputs = read_volumes(spark, odd_dir), read_gradients(spark, odd_dir)
     labels = read_table(spark, odd_dir, "tissue_labels")
-    spoiled = labels.selectExpr(*tissue.VOXEL, "if((0L + x + y + z) % 5 = 0, 'csf', tissue) AS tissue")
-    misled = diffusion.train_tissue_classifier(*inputs, spoiled.repartition(3), f"{output}-spoiled")
-    diffusion.train_tissue_classifier(*inputs, labels, output)
+    wrong_if_held_out = "if((0L + x + y + z) % 5 = 0, 'csf', tissue) AS tissue"
+    spoiled = labels.selectExpr(*tissue.VOXEL, wrong_if_held_out)
+    misled = train_tissue_classifier(*inputs, spoiled.repartition(3), f"{output}-spoiled")
+    train_tissue_classifier(*inputs, labels, output)
 
     model = PipelineModel.load(f"{output}/model")
-    again = tissue.classify(diffusion.tissue_features(*inputs), model)
+    again = tissue.classify(tissue_features(*inputs), model)
 
-    assert set(rows_of(misled, *tissue.VOXEL, "predicted")) <= set(rows_of(again, *tissue.VOXEL, "predicted"))
+    columns = [*tissue.VOXEL, "predicted"]
+    assert set(rows_of(misled, *columns)) <= set(rows_of(again, *columns))
     assert spark.read.parquet(f"{output}/accuracy").where("truth IS NULL").first().accuracy > 0.9
 
 
@@ -151,20 +157,21 @@ def test_each_planted_star_is_found_once(spark, output, settings_used):
     sources = sky.sources_from_tables(uploads, output, settings_used, n_visits=2)
 
     np.testing.assert_allclose(rows_of(sources.where("flux > 500"), "cx", "cy"), STARS, atol=0.05)
-    assert rows_of(spark.read.parquet(f"{output}/patch_list").select("visit").distinct()) == [(1,), (2,)]
+    assert set(rows_of(spark.read.parquet(f"{output}/patch_list"), "visit")) == {(1,), (2,)}
     rejected = spark.read.parquet(f"{output}/calibrated/outcome=rejected")
     assert rows_of(rejected, "visit", "ccd", "reason") == [(1, 3, "bad_zero_point")]
 
 
 def test_the_sky_job_writes_every_stage_as_fits(spark, tmp_path, output):
-    files = {path: data for upload in star_uploads() for path, data in exposure_file(upload).items()}
+    files = dict(ChainMap(*map(exposure_file, star_uploads())))
     folder = write_files(tmp_path / "in", files)
 
     main(["sky-from-files", folder, output, "--patch-size", "20", "--border", "1", "--visits", "2"])
 
     def planes(path):
         primary, found = decode_fits(Path(output, path).read_bytes())
-        return primary | found["IMAGE"][0], *(found[name][1] for name in ("IMAGE", "VARIANCE", "MASK"))
+        values = [found[name][1] for name in ("IMAGE", "VARIANCE", "MASK")]
+        return primary | found["IMAGE"][0], *values
 
     assert len(list(Path(output, "calibrated").rglob("*.fits"))) == 4
     header, image, _, _ = planes("calibrated/sky/0000002/instcal0000002.1.fits")
@@ -178,17 +185,19 @@ def test_the_sky_job_writes_every_stage_as_fits(spark, tmp_path, output):
         assert (header["CTYPE1"], header["CRPIX1"], header["CRPIX2"]) == ("RA---STG", -38, -18)
     assert np.nanargmax(planes("coadds/2451_2451.fits")[1][:5, :5]) == 6
 
-    inputs = spark.read.parquet(f"{output}/coadd_inputs").where("px = 2451 AND py = 2451 AND weight > 0")
-    assert rows_of(inputs, "visit", "ccd") == [(1, 1), (1, 2), (2, 1), (2, 2)]
+    inputs = spark.read.parquet(f"{output}/coadd_inputs").where("px = 2451 AND py = 2451")
+    assert rows_of(inputs.where("weight > 0"), "visit", "ccd") == [(1, 1), (1, 2), (2, 1), (2, 2)]
     kernels = spark.read.parquet(f"{output}/coadd_psf").groupBy("px", "py").sum("kernel_v")
-    assert [row[2] for row in kernels.collect()] == pytest.approx([1] * len(list(Path(output, "coadds").iterdir())))
+    ones = [1 for _ in Path(output, "coadds").iterdir()]
+    assert [row[2] for row in kernels.collect()] == pytest.approx(ones)
     assert rows_of(spark.read.parquet(f"{output}/rejected_exposures")) == [(1, 3, "bad_zero_point")]
 
 
 def test_the_clipped_coadd_reports_each_pass_and_replaces_an_older_one(spark, tmp_path, output):
     for x in (1, 2):
         lines = [f"{x},1,{t},{v}" for t, v in enumerate([1e6, 1e3, *[1, 2] * 19], 1)]
-        main(["clipped-coadd-from-csv", write_files(tmp_path / "in", {"1.csv": "\n".join(lines)}), output])
+        folder = write_files(tmp_path / "in", {"1.csv": "\n".join(lines)})
+        main(["clipped-coadd-from-csv", folder, output])
     assert rows_of(spark.read.parquet(f"{output}/coadd")) == [(2, 1, 40, 38, 57.0)]
     assert rows_of(spark.read.parquet(f"{output}/clip_report")) == [(0, 40), (1, 39), (2, 38)]
 

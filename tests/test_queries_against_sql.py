@@ -15,6 +15,7 @@ TOLERANCES = {
     "warp_lanczos": 1e-4,
     "mosaic_visits": 1e-5,
     "sky_survey_from_tables": 1e-4,
+    "psf_matched_sources": 1e-4,
 }
 
 

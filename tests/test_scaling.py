@@ -71,7 +71,8 @@ def test_only_tables_of_a_proven_size_are_broadcast(spark):
 def test_a_salted_join_spreads_a_hot_key(spark, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     many = spark.range(-800, 800).withColumn("k", F.lit(1))
-    joined = staging.salted_join(many, spark.createDataFrame([(1, "x")], "k int, s string"), ["k"], "id")
+    one = spark.createDataFrame([(1, "x")], "k int, s string")
+    joined = staging.salted_join(many, one, ["k"], "id")
     sizes = [n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 1600 and max(sizes) <= 600
 

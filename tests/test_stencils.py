@@ -35,7 +35,8 @@ def test_an_even_kernel_has_no_centre(spark):
 
 def test_box_sum_of_a_wider_radius(spark):
     expected = sliding_window_view(np.pad(IMAGE, 2), (5, 5, 5)).sum(axis=(3, 4, 5))
-    np.testing.assert_allclose(filtered(spark, lambda im: stencils.box_sum(im, 2, side=4)), expected)
+    found = filtered(spark, lambda images: stencils.box_sum(images, 2, side=4))
+    np.testing.assert_allclose(found, expected)
 
 
 @pytest.mark.parametrize(("radius", "passes", "side"), [(1, 3, 4), (4, 2, 5), (2, 1, 100)])
@@ -49,17 +50,19 @@ def test_median_filter(spark, image, radius, passes, side):
     np.testing.assert_array_equal(filtered(spark, smooth, image), expected)
 
 
-@pytest.mark.parametrize(("voxel", "steps", "size"), [((2, 2, 2), 1, 7), ((0, 0, 0), 1, 4), ((2, 2, 2), 2, 25)])
-def test_dilating_a_lone_voxel(spark, voxel, steps, size):
+@pytest.mark.parametrize(("place", "steps", "size"), [(2, 1, 7), (0, 1, 4), (2, 2, 25)])
+def test_dilating_a_lone_voxel(spark, place, steps, size):
     mask = np.zeros((5, 5, 5), bool)
-    mask[voxel] = True
-    assert filtered(spark, lambda m: stencils.dilate(m, steps, side=2), mask, "boolean").sum() == size
+    mask[place, place, place] = True
+    grown = filtered(spark, lambda masks: stencils.dilate(masks, steps, side=2), mask, "boolean")
+    assert grown.sum() == size
 
 
 def test_noise_scales_with_the_volume_and_sees_its_edges(spark):
     volumes = dict(enumerate([IMAGE, -3 * IMAGE, 0 * IMAGE, 0 * IMAGE + 1]))
     frame = image_frame(spark, {(1, vol): values for vol, values in volumes.items()})
-    plain, tripled, zero, constant = (row[2] for row in rows_of(stencils.estimate_noise(frame, VOLUME)))
+    levels = rows_of(stencils.estimate_noise(frame, VOLUME))
+    plain, tripled, zero, constant = (sigma for _, _, sigma in levels)
     assert plain == pytest.approx(mri_model.noise(IMAGE))
     assert (tripled, zero) == pytest.approx((3 * plain, 0))
     assert constant > 0

@@ -36,7 +36,8 @@ def test_overlapping_deliveries_end_like_a_single_one(spark, odd_dir, output, ki
     expected = duckdb_over(odd_dir).sql(sql).to_arrow_table()
     assert_same_rows(store.statuses(), expected)
     statuses = {row["upload_id"]: row["status"] for row in expected.to_pylist()}
-    assert rows_of(store.current(), "upload_id") == sorted((i,) for i in statuses if statuses[i] == "kept")
+    kept = sorted((i,) for i, status in statuses.items() if status == "kept")
+    assert rows_of(store.current(), "upload_id") == kept
     broken = {(i, status) for i, status in statuses.items() if status not in ("kept", "superseded")}
     assert broken <= set(rows_of(store.quarantine(), "upload_id", "status"))
 
@@ -79,11 +80,13 @@ def test_a_load_that_stopped_before_its_ledger_entry_can_be_repeated(spark, outp
 
 
 def test_resuming_redoes_only_masks_that_are_missing_or_half_written(spark, odd_dir, output):
-    uploads, files = (read_table(spark, odd_dir, name) for name in ("dwi_volumes", "gradient_files"))
+    uploads = read_table(spark, odd_dir, "dwi_volumes")
+    files = read_table(spark, odd_dir, "gradient_files")
     whole = diffusion.store_brain_masks(uploads, files, output)
     expected, first_tile = rows_of(whole), whole.where("subject_id = 2 AND origin[0] = 0")
     reasons = dict(spark.read.parquet(f"{output}/rejected_subjects").collect())
-    assert [reasons[s] for s in (5, -6, 8, 10)] == ["no_gradient_files", "no_b0_volume", "no_usable_volume", "no_bvecs"]
+    some = {5: "no_gradient_files", -6: "no_b0_volume", 8: "no_usable_volume", 10: "no_bvecs"}
+    assert some.items() <= reasons.items()
 
     Table(spark, f"{output}/masks", diffusion.MASK_LAYOUT).replace_folders(first_tile)
     (cut,) = Path(output, "masks/subject_id=7").glob("*.parquet")
@@ -93,7 +96,8 @@ def test_resuming_redoes_only_masks_that_are_missing_or_half_written(spark, odd_
 
     report = diffusion.resume_brain_masks(*inputs, output)
 
-    assert rows_of(report, "subject_id", "reused") == [(s, s not in (2, 7)) for s in (1, 2, 3, 4, 7)]
+    reused = dict(rows_of(report, "subject_id", "reused"))
+    assert reused == {1: True, 2: False, 3: True, 4: True, 7: False}
     assert rows_of(spark.read.parquet(f"{output}/masks"), *whole.columns) == expected
     assert files_under(f"{output}/masks/subject_id=3") == finished
     before = files_under(output)
@@ -102,10 +106,12 @@ def test_resuming_redoes_only_masks_that_are_missing_or_half_written(spark, odd_
 
 
 def test_refreshing_rewrites_only_the_touched_patches(spark, output):
-    warps, rng, sky = [(1, 0, 0), (1, 1, 0), (2, 1, 0), (2, 2, 0), (3, 0, 0)], np.random.default_rng(0), SkyMap()
+    rng, sky = np.random.default_rng(0), SkyMap()
+    warps = [(1, 0, 0), (1, 1, 0), (2, 1, 0), (2, 2, 0), (3, 0, 0)]
     rows = [row for warp in warps for row in warp_rows(*warp, rng.normal(size=(3, 3)), warp[0])]
     pixels = frame(spark, "warp_pixels", rows)
-    headers = frame(spark, "warp_headers", [warp_header(*w, flux_mag0=3e10 * (3 - w[0])) for w in warps])
+    listed = [warp_header(*warp, flux_mag0=3e10 * (3 - warp[0])) for warp in warps]
+    headers = frame(spark, "warp_headers", listed)
     store = coadds.CoaddStore(spark, output, sky)
 
     assert store.refresh(pixels, headers.where("visit = 1")) == 2
@@ -114,7 +120,8 @@ def test_refreshing_rewrites_only_the_touched_patches(spark, output):
 
     assert files_under(f"{output}/coadd/region=0") == untouched
     assert_same_rows(store.coadd(), coadds.weighted_coadd(pixels, headers, sky, f"{output}-whole"))
-    assert rows_of(spark.read.parquet(f"{output}-whole/left_out_warps")) == [(3, 0, 0, "bad_zero_point")]
+    left_out = spark.read.parquet(f"{output}-whole/left_out_warps")
+    assert rows_of(left_out) == [(3, 0, 0, "bad_zero_point")]
     before = files_under(output)
     assert store.refresh(pixels, headers) == 0
     assert files_under(output) == before

@@ -75,8 +75,8 @@ def test_intake_counts_repeats_once_across_a_restart(spark, deliver, output):
         times = {"observed_at": observed, "uploaded_at": observed + timedelta(hours=hours_later)}
         return exposure_upload(upload_id, 1, ccd, np.zeros((1, 1)), **times)
 
-    drain(intake.track_intake(deliver("ccd_exposures", [upload(1, 1, 24), upload(9, 2, 1, 900)]), output))
-    drain(intake.track_intake(deliver("ccd_exposures", [upload(1, 1, 24), upload(2, 1, 25)]), output))
+    for new in (upload(9, 2, 1, night=900), upload(2, 1, 25)):
+        drain(intake.track_intake(deliver("ccd_exposures", [upload(1, 1, 24), new]), output))
 
     first, _ = rows_of(intake.read_intake(spark, output))
     assert first == (date(2024, 2, 29), "deep", 2, 1, 1)
@@ -86,7 +86,8 @@ def test_the_running_coadd_counts_a_crashed_batch_once(spark, deliver, output, c
     headers = frame(spark, "warp_headers", [warp_header(v, p, 0) for v in (1, 2) for p in (0, 500)])
 
     def job(rows):
-        return running_coadd.maintain_coadd(deliver("warp_pixels", rows), headers, SMALL_PATCHES, output)
+        pixels = deliver("warp_pixels", rows)
+        return running_coadd.maintain_coadd(pixels, headers, SMALL_PATCHES, output)
 
     drain(job(warp_rows(1, 0, 0, np.array([[2.0]])) + warp_rows(1, 500, 0, np.array([[7.0]]))))
     far_away = files_under(f"{output}/sums/region={5 * 49}")
@@ -122,7 +123,8 @@ def test_each_landed_file_is_calibrated_once_however_old(spark, tmp_path, output
 
     landing = write_files(tmp_path / "landing zone", flat(1, 10.0) | {"sky/notes.txt": "made up"})
     main(["watch-fits", landing, output, "--once"])
-    write_files(Path(landing), flat(2, 20.0) | flat(3, np.nan) | dict.fromkeys(flat(4, 0.0), b"junk"))
+    junk = dict.fromkeys(flat(4, 0.0), b"made-up junk")
+    write_files(Path(landing), flat(2, 20.0) | flat(3, np.nan) | junk)
     os.utime(Path(landing, *flat(2, 20.0)), (1e9, 1e9))
     main(["watch-fits", landing, output, "--once"])
 

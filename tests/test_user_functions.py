@@ -21,7 +21,8 @@ def test_errors_and_misfit_results_fail_only_their_own_row(images):
     def describe(image):
         return ["not a number", 1 / image.vol][image.vol != 2], values_of(image)[0]
 
-    rows = rows_of(map_images(images.coalesce(1), ["vol"], describe, "share double, top array<float>"))
+    schema = "share double, top array<float>"
+    rows = rows_of(map_images(images.coalesce(1), ["vol"], describe, schema))
 
     assert [row[:4] for row in rows] == [
         (0, True, None, None),

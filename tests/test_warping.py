@@ -2,10 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lumatile.model import BAD, EXPOSURE, FULL_PATCHES, PATCH, SMALL_PATCHES, WARP
 from lumatile.operators.sky import warping
 from lumatile.operators.sky.background import subtract_background
+from lumatile.operators.sky.mosaics import mosaic
 from lumatile.operators.sky.patches import stitch_patches
 from lumatile.operators.sky.psf import match_psf
 from tests.support.compare import assert_same_rows, rows_of
@@ -58,9 +60,9 @@ def test_the_higher_sensor_wins_unless_its_pixel_is_bad(spark):
         exposure_upload(1, 1, 9, flat, image=[10.0] * 36, flux_mag0=2.0, mask=mask),
         exposure_upload(2, 1, 3, flat, image=[1.0] * 36, flux_mag0=1.0),
     ]
-    mosaics = warping.mosaic(warping.warp(frame(spark, "ccd_exposures", uploads), FULL_PATCHES), 4)
+    mosaics = mosaic(warping.warp(frame(spark, "ccd_exposures", uploads), FULL_PATCHES), 4)
 
     pixels = warping.patch_cells(mosaics, [*WARP, "flux_mag0"], ccd="winner")
-    levels = pixels.selectExpr("ccd", "round(v, 9) AS v", "flux_mag0").groupBy("ccd", "v", "flux_mag0")
+    levels = pixels.groupBy("ccd", F.round("v", 9), "flux_mag0")
     assert rows_of(levels.count()) == [(3, 1.0, 1.0, 4), (9, 5.0, 1.0, 21)]
     assert rows_of(mosaics.selectExpr("inline(inputs)")) == [(3, 25, 4), (9, 21, 21)]
