@@ -85,12 +85,24 @@ def to_arrays(lists: pa.ListArray) -> list[np.ndarray | None]:
 
 
 def from_arrays(arrays: Sequence[np.ndarray | None], kind: pa.ListType) -> pa.ListArray:
-    """An Arrow list column holding each array in row-major order."""
-    offsets = np.cumsum([0, *(0 if array is None else array.size for array in arrays)])
-    flat = np.concatenate([array for array in arrays if array is not None], axis=None)
-    values = pa.array(flat, from_pandas=True).cast(kind.value_type)
+    """An Arrow list column holding each array in row-major order.
+
+    In a list of lists, the inner ones run along the arrays' last axis.
+    """
+    present = [array for array in arrays if array is not None]
+    values = pa.array(np.concatenate(present, axis=None), from_pandas=True)
+    lengths = [0 if array is None else array.size for array in arrays]
+    if pa.types.is_list(kind.value_type):
+        lengths = [0 if array is None else array[..., 0].size for array in arrays]
+        widths = [0 if array is None else array.shape[-1] for array in arrays]
+        values = pa.ListArray.from_arrays(_offsets(np.repeat(widths, lengths)), values)
     absent = pa.array([array is None for array in arrays])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, kind, mask=absent)
+    typed = values.cast(kind.value_type)
+    return pa.ListArray.from_arrays(_offsets(lengths), typed, kind, mask=absent)
+
+
+def _offsets(lengths: Sequence[int]) -> pa.Array:
+    return pa.array(np.append(0, np.cumsum(lengths)), pa.int32())
 
 
 def _read_rows(batch: pa.RecordBatch) -> Iterator[tuple]:

@@ -34,7 +34,9 @@ def header_defect() -> Column:
 
 
 def with_defect(uploads: DataFrame) -> DataFrame:
-    """Add `defect`: what is wrong with an upload taken by itself, or null."""
+    """Add `defect`, unless it is there: what is wrong with an upload taken by itself, or null."""
+    if "defect" in uploads.columns:
+        return uploads
     alike = F.expr("size(variance) <=> size(image) AND size(mask) <=> size(image)")
     sized = (F.least(*SIZE) >= 1) & holds_shape(F.size("image"), SIZE) & alike
     return uploads.withColumn("defect", F.when(~sized, "bad_planes").otherwise(header_defect()))

@@ -83,12 +83,12 @@ def lookup(cells: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def salted_join(
-    many: DataFrame, one: DataFrame, keys: Sequence[str], salt_from: str, ways: int = 16
+    many: DataFrame, one: DataFrame, keys: Sequence[str], salt_from: str, ways: int = 32
 ) -> DataFrame:
     """A many-to-one inner join that deals each key's rows out to `ways` tasks.
 
-    For a side that is too large to broadcast. The integer column `salt_from` picks the share.
+    For a side that is too large to broadcast. The column `salt_from` picks the share.
     """
-    shares = many.withColumn("salt", F.pmod(F.col(salt_from), F.lit(ways)).cast("int"))
+    shares = many.withColumn("salt", F.pmod(F.xxhash64(salt_from), F.lit(ways)).cast("int"))
     copies = one.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
     return shares.join(copies.hint("merge"), [*keys, "salt"]).drop("salt")

@@ -33,6 +33,7 @@ SQUARE_SIDE = 512
 GROUP_VALUES = 4 << 20
 # The most values that a task holds as running sums before it hands them to the shuffle.
 COMBINE_VALUES = 16 << 20
+ZIP_LENGTH = 1 << 14
 
 # How an image continues beyond its edge, as arguments of numpy.pad.
 PADDINGS = {
@@ -111,21 +112,37 @@ def to_cells(
 
     Runs in generated JVM code without a shuffle. Floats are widened to double.
     """
-    kinds, leading = dict(tiles.dtypes), next(iter(planes.values()))
     box, coordinates, rest = [], [], "position"
     for i, axis in reversed(list(enumerate(axes))):
         box += [f"origin[{i}] AS start_{i}", f"shape[{i}] AS length_{i}"]
         offset = f"{rest} % length_{i}" if i else rest
         coordinates.insert(0, f"start_{i} + {offset} AS {axis}")
         rest = f"int({rest} div length_{i})"
-    values = []
-    for name, plane in planes.items():
-        value = "entry" if plane == leading else f"get({plane}, position)"
-        widened = f"double({value})" if kinds[plane] == "array<float>" else value
-        values.append(f"{widened} AS {name}")
-    boxed = tiles.selectExpr("*", *box)
-    exploded = boxed.selectExpr("*", f"posexplode({leading}) AS (position, entry)")
-    return exploded.selectExpr(*labels, *coordinates, *values)
+    floats = {name for name, kind in tiles.dtypes if kind == "array<float>"}
+    values = [
+        f"double(entry_{i}) AS {name}" if plane in floats else f"entry_{i} AS {name}"
+        for i, (name, plane) in enumerate(planes.items())
+    ]
+    entries = _entries(tiles.selectExpr("*", *box), list(planes.values()))
+    return entries.selectExpr(*labels, *coordinates, *values)
+
+
+def _entries(tiles: DataFrame, planes: list[str]) -> DataFrame:
+    """One row per `position`, with each plane's value there as entry_0, entry_1 and so on.
+
+    Planes are zipped rather than indexed, because a plan without generated code would copy an
+    indexed plane into every row. Zipping a stretch at a time keeps the boxed entries few.
+    """
+    if len(planes) == 1:
+        return tiles.selectExpr("*", f"posexplode({planes[0]}) AS (position, entry_0)")
+    starts = f"sequence(0, greatest(size({planes[0]}) - 1, 0), {ZIP_LENGTH})"
+    stretches = ", ".join(f"slice({plane}, skipped + 1, {ZIP_LENGTH})" for plane in planes)
+    fields = [f"zipped.`{i}` AS entry_{i}" for i in range(len(planes))]
+    return (
+        tiles.selectExpr("*", f"explode({starts}) AS skipped")
+        .selectExpr("*", f"posexplode(arrays_zip({stretches})) AS (step, zipped)")
+        .selectExpr("*", "skipped + step AS position", *fields)
+    )
 
 
 def pack_cells(
@@ -233,7 +250,8 @@ def mean_tiles(images: DataFrame, keys: Sequence[str], grid: Grid, halo: int = 0
 def gather_tiles(images: DataFrame, keys: Sequence[str], order: str, grid: Grid) -> DataFrame:
     """Rechunk a sequence of images into tiles that span the sequence, in one shuffle.
 
-    `data` gains a last, fastest axis, and `members` lists the values of `order` along it.
+    Each entry of `data` becomes its cell's series of values, and `members` lists the values of
+    `order` that they belong to. Flattened, that is an array with one more, fastest axis.
     """
 
     def stack(group):
@@ -242,16 +260,14 @@ def gather_tiles(images: DataFrame, keys: Sequence[str], order: str, grid: Grid)
         yield members, np.stack([tile.data for tile in group], axis=-1)
 
     cut = cut_tiles(images, grid).select(*keys, *GEOMETRY, order, "data")
-    returns = f"members array<{dict(cut.dtypes)[order]}>, {plane_ddl(cut, ['data'])}"
+    kinds = dict(cut.dtypes)
+    returns = f"members array<{kinds[order]}>, data array<{kinds['data']}>"
     return map_groups(cut, [*keys, *GEOMETRY], stack, returns, [order])
 
 
 def to_series(gathered: DataFrame, keys: Sequence[str], axes: Sequence[str]) -> DataFrame:
     """One row per cell of gathered tiles, with its `series` and the `members` that it follows."""
-    depth = F.size("members")
-    marked = gathered.withColumn("starts", F.sequence(F.lit(1), F.size("data"), depth))
-    cells = to_cells(marked, [*keys, "members", "data"], axes, start="starts")
-    return cells.select(*keys, *axes, "members", F.slice("data", "start", depth).alias("series"))
+    return to_cells(gathered, [*keys, "members"], axes, series="data")
 
 
 def from_series(series: DataFrame, order: str, value: str = "v") -> DataFrame:

@@ -65,6 +65,10 @@ class UploadStore:
         """The kept uploads, optionally only those of the subjects or visits `within`."""
         return self._current.load(self._kind.schema, within)
 
+    def as_input(self) -> DataFrame:
+        """The kept uploads for a job that takes uploads, marked so that it need not check them."""
+        return self.current().selectExpr("*", "string(NULL) AS defect", f"0L AS {COPY_ID}")
+
     def quarantine(self) -> DataFrame:
         return self._quarantine.load(f"{self._kind.schema}, status string")
 

@@ -55,7 +55,7 @@ def retile_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scan stored as chunks of 5 x 5 x 5 voxels that span all its volumes."""
     volumes = read_volumes(spark, data_dir).load()
     chunks = tiles.gather_tiles(volumes, SUBJECT, "vol", tiles.cubes(5))
-    stored = save(chunks, work_folder(spark, "chunks"))
+    stored = save(chunks.withColumn("data", F.flatten("data")), work_folder(spark, "chunks"))
     box = components("origin", ORIGIN) + components("shape", SIZES)
     summary = F.size("members").alias("n_vols"), checksum("data").alias("checksum")
     return stored.select(*SUBJECT, *box, *summary)

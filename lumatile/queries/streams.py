@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lumatile.queries.diffusion import mean_voxels
-from lumatile.queries.inputs import SKY, read_gradients, read_warps
+from lumatile.queries.inputs import SKY, read_gradients
 from lumatile.session import work_folder
-from lumatile.sources.tables import read_table
+from lumatile.sources.tables import SCHEMAS, read_table, table_path
 from lumatile.streaming import calibration, intake, mean_b0, running_coadd
 from lumatile.streaming.feeds import drain, replay
 
@@ -13,24 +13,24 @@ from lumatile.streaming.feeds import drain, replay
 def stream_nightly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads, exposures and late uploads by night and pointing."""
     output = work_folder(spark, "intake")
-    uploads = read_table(spark, data_dir, "ccd_exposures").drop("image", "variance", "mask")
-    drain(intake.track_intake(replay(uploads, f"{output}/feed"), output))
+    uploads = _replayed(spark, data_dir, "ccd_exposures", intake.NEEDED_COLUMNS)
+    drain(intake.track_intake(uploads, output))
     return intake.read_intake(spark, output)
 
 
 def stream_running_coadd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inverse-variance coadd of all warped pixels."""
     output = work_folder(spark, "running-coadd")
-    pixels, headers = read_warps(spark, data_dir)
-    arriving = replay(pixels, f"{output}/feed")
-    drain(running_coadd.maintain_coadd(arriving, headers, SKY, output))
+    pixels = _replayed(spark, data_dir, "warp_pixels")
+    headers = read_table(spark, data_dir, "warp_headers")
+    drain(running_coadd.maintain_coadd(pixels, headers, SKY, output))
     return running_coadd.read_coadd(spark, output)
 
 
 def stream_mean_b0(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's mean unweighted image, after all uploads and their replacements."""
     output = work_folder(spark, "running-mean-b0")
-    uploads = replay(read_table(spark, data_dir, "dwi_volumes"), f"{output}/feed")
+    uploads = _replayed(spark, data_dir, "dwi_volumes")
     drain(mean_b0.maintain_mean_b0(uploads, read_gradients(spark, data_dir), output))
     return mean_voxels(mean_b0.read_means(spark, output))
 
@@ -38,6 +38,11 @@ def stream_mean_b0(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fits_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status, sky level and residual noise of every FITS exposure."""
     output = work_folder(spark, "running-calibration")
-    files = replay(read_table(spark, data_dir, "fits_files"), f"{output}/feed")
+    files = _replayed(spark, data_dir, "fits_files")
     drain(calibration.calibrate_files(files, output))
     return calibration.read_report(spark, output).drop("reason")
+
+
+def _replayed(spark: SparkSession, data_dir: str, name: str, schema: str = "") -> DataFrame:
+    path, scratch = table_path(data_dir, name), work_folder(spark, "feed")
+    return replay(spark, path, schema or SCHEMAS[name], scratch)

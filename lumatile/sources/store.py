@@ -9,7 +9,8 @@ from lumatile.model import FULL_PATCHES, SkyMap
 from lumatile.sources.files import claim, exists
 
 # One row may hold a whole image, so the writer has to watch its buffers from the first row on.
-WRITE_OPTIONS = {"parquet.page.size.row.check.min": "1"}
+# A reader decodes a row group of such rows all at once, so row groups are kept small.
+WRITE_OPTIONS = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 32 << 20}
 # Up to this many folders are pruned by name; more are picked by a join.
 MAX_NAMED_FOLDERS = 10_000
 BUCKETS = 16

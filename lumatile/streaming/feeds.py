@@ -1,5 +1,6 @@
 """Streams over landing folders and stored tables."""
 
+from math import ceil
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
+from lumatile.session import tune
 from lumatile.sources.files import qualified
 from lumatile.sources.store import WRITE_OPTIONS
 
@@ -35,17 +37,22 @@ def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -
     )
 
 
-def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
+def replay(
+    spark: SparkSession, path: str, schema: StructType | str, scratch: str, batches: int = 3
+) -> DataFrame:
     """A stored table as a stream of about so many batches, to fill a new job from existing data.
 
-    The rows are copied to a new folder without a shuffle, in files small enough that every
-    batch keeps as many tasks busy as the table does.
+    A table of many files is streamed in place. One of too few is first copied to the new folder
+    `scratch`, in files small enough that a batch keeps as many tasks busy as the table does.
     """
-    spark, tasks = table.sparkSession, max(table.rdd.getNumPartitions(), 1)
-    rows_per_file = max(-(-table.count() // (batches * tasks)), 1)
-    table.write.options(maxRecordsPerFile=rows_per_file, **WRITE_OPTIONS).parquet(folder)
-    n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return watch_table(spark, folder, table.schema, -(-n_files // batches))
+    reader = tune(spark).read.schema(schema)
+    table = reader.parquet(path)
+    if len(table.inputFiles()) < batches:
+        n_files = batches * max(table.rdd.getNumPartitions(), 1)
+        rows_per_file = max(ceil(table.count() / n_files), 1)
+        table.write.options(maxRecordsPerFile=rows_per_file, **WRITE_OPTIONS).parquet(scratch)
+        path, table = scratch, reader.parquet(scratch)
+    return watch_table(spark, path, schema, ceil(len(table.inputFiles()) / batches))
 
 
 def drain(job: DataStreamWriter) -> None:

@@ -7,6 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from lumatile.operators.sky.sketches import night_of
 from lumatile.sources.store import Table, save
 
+NEEDED_COLUMNS = """upload_id bigint, visit bigint, ccd int, pointing string,
+                    observed_at timestamp_ntz, uploaded_at timestamp_ntz"""
 SCHEMA = "night date, pointing string, n_uploads bigint, n_exposures bigint, n_late bigint"
 
 

@@ -45,6 +45,13 @@ def test_a_halo_cannot_be_cut_from_a_piece(images):
         tiles.cut_tiles(tiles.cut_tiles(images, tiles.cubes(4)), tiles.cubes(2), halo=1).collect()
 
 
+def test_several_planes_stay_aligned_across_stretches(images, monkeypatch):
+    monkeypatch.setattr(tiles, "ZIP_LENGTH", 4)
+    doubled = images.selectExpr("*", "transform(data, v -> 2 * v) AS twice")
+    found = tiles.to_cells(doubled, VOLUME, XYZ, v="data", w="twice")
+    assert_same_rows(found, [(*cell, 2 * cell[-1]) for cell in CELLS], 0)
+
+
 def test_packed_tiles_are_null_where_there_was_no_cell(spark):
     rows = [(1, 0, 1, 5.0, 2), (1, 2, 2, None, 0), (1, 1, 0, 7.0, 4)]
     sparse = spark.createDataFrame(rows, "k int, y int, x int, v float, mask int")

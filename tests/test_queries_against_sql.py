@@ -1,5 +1,6 @@
 """Every query that SQL can state gives the same rows as that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -29,7 +30,19 @@ def queries_with_sql():
                 yield pytest.param(query, sql, id=query.__name__)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, a few running at a time, because each alone leaves most cores idle."""
+    items = [item for item in request.session.items if item.path == request.path]
+    selected = [i.callspec.params["query"] for i in items]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query)
+            for query in dict.fromkeys(selected)
+        }
+
+
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_equals_its_sql(spark, data_dir, duck, query, sql):
+def test_query_equals_its_sql(results, duck, query, sql):
     expected = duck.sql(sql).to_arrow_table()
-    assert_same_rows(query(spark, data_dir), expected, TOLERANCES.get(query.__name__, 1e-9))
+    assert_same_rows(results[query].result(), expected, TOLERANCES.get(query.__name__, 1e-9))

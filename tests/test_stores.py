@@ -125,3 +125,9 @@ def test_refreshing_rewrites_only_the_touched_patches(spark, output):
     before = files_under(output)
     assert store.refresh(pixels, headers) == 0
     assert files_under(output) == before
+
+
+def test_jobs_take_a_store_in_place_of_raw_uploads(spark, odd_dir, output):
+    uploads, store = read_table(spark, odd_dir, "dwi_volumes"), UploadStore(spark, output, VOLUMES)
+    store.load(uploads)
+    assert_same_rows(kept_volumes(store.as_input()).load(), kept_volumes(uploads).load())

@@ -60,12 +60,14 @@ def crash_at_publishing(request, monkeypatch):
     return run
 
 
-def test_a_replay_has_several_batches_and_every_row_once(spark, output):
+@pytest.mark.parametrize("n_files", [1, 6])
+def test_a_replay_has_several_batches_and_every_row_once(spark, output, n_files):
     batches = []
-    stream = replay(spark.range(100), f"{output}/feed").writeStream
+    spark.range(100, numPartitions=n_files).write.parquet(f"{output}/table")
+    stream = replay(spark, f"{output}/table", "id bigint", f"{output}/feed").writeStream
     collecting = stream.foreachBatch(lambda rows, _: batches.append(rows_of(rows)))
     drain(collecting.option("checkpointLocation", f"{output}/progress"))
-    assert len(batches) == 3
+    assert len(batches) == 3 and Path(output, "feed").exists() == (n_files == 1)
     assert sorted(sum(batches, [])) == [(i,) for i in range(100)]
 
 
