@@ -67,7 +67,9 @@ def train_classifier(examples: DataFrame) -> PipelineModel | None:
         DecisionTreeClassifier(weightCol="count", maxDepth=5, minInstancesPerNode=2, seed=0),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=TISSUES),
     ]
-    return Pipeline(stages=stages).fit(training.table)
+    # Stating the classes lets the tree be trained even if the labels show only one of them.
+    classes = {"ml_attr": {"type": "nominal", "vals": TISSUES}}
+    return Pipeline(stages=stages).fit(training.table.withMetadata("label", classes))
 
 
 def classify(voxels: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -42,13 +42,13 @@ def deblend(footprints: DataFrame, sky: SkyMap, few_peaks: int = 32) -> DataFram
 
 
 def _nearest_peak(pixels: DataFrame, candidates: DataFrame, on: list[str]) -> DataFrame:
-    """Ties go to the peak with the smaller number, that is the smaller (y, x)."""
-    peaks = F.collect_list(F.struct(*PEAK)).alias("peaks")
+    """The peaks are listed by (y, x), so that a tie goes to the one with the smaller number."""
+    peaks = F.sort_array(F.collect_list(F.struct(*PEAK))).alias("peaks")
     listed = candidates.groupBy(*on, "n_children").agg(peaks)
-    nearest = """array_min(transform(peaks, p -> struct(
-        pow(p.peak_x - grid_x, 2) + pow(p.peak_y - grid_y, 2) AS distance,
-        p.peak_y AS peak_y, p.peak_x AS peak_x))) AS nearest"""
-    chosen = pixels.join(listed, on).selectExpr("source_id", "n_children", "v", nearest)
+    dx, dy = "bigint(p.peak_x - grid_x)", "bigint(p.peak_y - grid_y)"
+    distances = f"transform(peaks, p -> {dx} * {dx} + {dy} * {dy}) AS distances"
+    nearest = "element_at(peaks, int(array_position(distances, array_min(distances)))) AS nearest"
+    chosen = pixels.join(listed, on).selectExpr("*", distances).selectExpr("*", nearest)
     return chosen.select("source_id", "n_children", "v", "nearest.peak_y", "nearest.peak_x")
 
 
@@ -65,7 +65,8 @@ def _leaf_candidates(pixels: DataFrame, peaks: DataFrame, widest: int) -> DataFr
             up = {f"parent_{axis}": F.shiftright(f"cell_{axis}", LEVEL_STEP) for axis in "xy"}
             parents = candidates.withColumnsRenamed({"cell_x": "parent_x", "cell_y": "parent_y"})
             pairs = parents.join(cells.withColumns(up), ["source_id", *up])
-        candidates = checkpoint(_prune(pairs, 1 << level))
+        # The few cells of an upper level would leave all work of the next one to a few tasks.
+        candidates = checkpoint(_prune(pairs, 1 << level).repartition(*PEAK))
     return candidates
 
 

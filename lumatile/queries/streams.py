@@ -7,14 +7,15 @@ from lumatile.queries.inputs import SKY, read_gradients
 from lumatile.session import work_folder
 from lumatile.sources.tables import SCHEMAS, read_table, table_path
 from lumatile.streaming import calibration, intake, mean_b0, running_coadd
-from lumatile.streaming.feeds import drain, replay
+from lumatile.streaming.feeds import drain, replay, small_state
 
 
 def stream_nightly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads, exposures and late uploads by night and pointing."""
     output = work_folder(spark, "intake")
     uploads = _replayed(spark, data_dir, "ccd_exposures", intake.NEEDED_COLUMNS)
-    drain(intake.track_intake(uploads, output))
+    with small_state(spark):
+        drain(intake.track_intake(uploads, output))
     return intake.read_intake(spark, output)
 
 

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumatile.operators.arrow import map_rows
-from lumatile.operators.staging import stage
+from lumatile.operators.staging import checkpoint, stage
 
+ENTRY = "file_path string, n_bytes bigint, is_file boolean"
 BYTES_PER_TASK = 128 << 20
 
 
@@ -35,28 +36,31 @@ def file_table(spark: SparkSession, source: str | DataFrame) -> DataFrame:
             "file_bytes",
             "string(NULL) AS root",
         )
-    root = qualified(spark, source)
-
-    def entries(folder: str, recursive: bool):
+    root, cores = qualified(spark, source), spark.sparkContext.defaultParallelism
+    # Unlike a range, this start has no size estimate that would pass all it leads to off as tiny.
+    entries = spark.createDataFrame([("", None, False)], ENTRY)
+    # Two levels down an archive has a folder per subject or visit, enough to share among tasks.
+    for recursive in (False, False, True):
+        entries = _open_folders(entries.repartition(cores), root, recursive)
+    files = stage(entries.where("is_file").drop("is_file"), n_bytes=F.sum("n_bytes"))
+    tasks = max(cores, min(files.rows, (files.metrics["n_bytes"] or 0) // BYTES_PER_TASK))
+    return _in_folder(files.table.repartition(tasks), root)
+
+
+def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
+    def children(entry):
+        if entry.is_file:
+            return [entry]
         filesystem, base = fs.FileSystem.from_uri(root)
-        selector = fs.FileSelector(posixpath.join(base, folder), recursive=recursive)
-        for entry in filesystem.get_file_info(selector):
-            yield posixpath.relpath(entry.path, base), entry.size, entry.is_file
+        selector = fs.FileSelector(posixpath.join(base, entry.file_path), recursive=recursive)
+        found = filesystem.get_file_info(selector)
+        return ((posixpath.relpath(child.path, base), child.size, child.is_file) for child in found)
 
-    def descend(entry):
-        return [entry] if entry.is_file else entries(entry.file_path, True)
+    return map_rows(entries, children, ENTRY)
 
-    entry = "file_path string, n_bytes bigint, is_file boolean"
-    cores = spark.sparkContext.defaultParallelism
-    # Unlike a range, this start has no size estimate that would pass all it leads to off as tiny.
-    start = spark.createDataFrame([("",)], "folder string").coalesce(1)
-    top = map_rows(start, lambda row: entries(row.folder, False), entry)
-    listed = map_rows(top.repartition(cores), descend, entry).where("is_file").drop("is_file")
-    files = stage(listed, n_bytes=F.coalesce(F.sum("n_bytes"), F.lit(0)))
-    tasks = max(cores, min(files.rows, files.metrics["n_bytes"] // BYTES_PER_TASK))
-    return files.table.repartition(tasks).withColumns(
-        {"file_bytes": F.lit(None).cast("binary"), "root": F.lit(root)}
-    )
+
+def _in_folder(files: DataFrame, root: str) -> DataFrame:
+    return files.withColumns({"file_bytes": F.lit(None).cast("binary"), "root": F.lit(root)})
 
 
 def read_text(files: DataFrame, keys: list[str]) -> DataFrame:
@@ -101,8 +105,7 @@ def create_file(root: str, file_path: str) -> Iterator[BinaryIO]:
 
 def written_files(manifest: DataFrame, root: str) -> DataFrame:
     """Run the tasks that write files, once, and return what they listed as a file table."""
-    listed = stage(manifest).table
-    return listed.withColumns({"file_bytes": F.lit(None).cast("binary"), "root": F.lit(root)})
+    return _in_folder(checkpoint(manifest), root)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -11,8 +11,9 @@ from lumatile.sources.files import claim, exists
 # One row may hold a whole image, so the writer has to watch its buffers from the first row on.
 # A reader decodes a row group of such rows all at once, so row groups are kept small.
 WRITE_OPTIONS = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 32 << 20}
-# Up to this many folders are pruned by name; more are picked by a join.
-MAX_NAMED_FOLDERS = 10_000
+# Up to this many folders or keys are named to the scan, which then skips all others. More than
+# that are picked by a join.
+MAX_NAMED_PARTS = 10_000
 BUCKETS = 16
 
 
@@ -21,13 +22,16 @@ class Layout:
     """How rows are dealt into folders, and the order that they have within a file.
 
     `folder` names a column of the rows, or one that is `derived` from them by a SQL expression
-    and stays hidden. Unless `gather` is off, writing first brings each folder's rows together.
-    A derived folder may be of any size, so adaptive execution splits it over many tasks.
+    and stays hidden. `key` is what rows are looked up by within a folder.
+
+    Unless `gather` is off, writing first brings each folder's rows together. A derived folder
+    may be of any size, so adaptive execution splits it over many tasks.
     """
 
     folder: str | None = None
     derived: str | None = None
     order: tuple[str, ...] = ()
+    key: str | None = None
     gather: bool = True
 
     def in_place(self) -> "Layout":
@@ -52,7 +56,7 @@ def clustered_by(key: str, *order: str) -> Layout:
     A lookup reads one folder and skips within it by Parquet's statistics. Unlike a folder per
     key, this does not turn many small keys into as many small files.
     """
-    return Layout("bucket", f"pmod(xxhash64({key}), {BUCKETS})", (key, *order))
+    return Layout("bucket", f"pmod(xxhash64({key}), {BUCKETS})", (key, *order), key)
 
 
 def by_patch(sky: SkyMap) -> Layout:
@@ -107,23 +111,28 @@ class Table:
         self._writer(rows, "dynamic").parquet(self.path, "overwrite")
 
     def load(self, schema: StructType | str, near: DataFrame | None = None) -> DataFrame:
-        """The table, empty if it was never written, or just the folders of the keys in `near`.
+        """The table, empty if it was never written, or just the part that the rows `near` are in.
 
-        Apart from the folder's, the first column must be one that real rows never leave null.
+        That part is their folders or, in a clustered table, their keys. Apart from the folder's,
+        the schema's first column must be one that real rows never leave null.
         """
-        schema, folder = _parsed(schema), self.layout.folder
+        schema = _parsed(schema)
         if not exists(self.spark, self.path):
             return empty_table(self.spark, schema)
-        filled = next(name for name in schema.names if name != folder)
+        filled = next(name for name in schema.names if name != self.layout.folder)
         rows = self._read(schema).where(f"{filled} IS NOT NULL")
-        if near is not None:
-            wanted = self.layout.located(near).select(folder).distinct()
-            named = [str(value) for (value,) in wanted.limit(MAX_NAMED_FOLDERS + 1).collect()]
-            if len(named) > MAX_NAMED_FOLDERS:
-                rows = rows.join(wanted, folder, "left_semi")
-            else:
-                rows = rows.where(f"{folder} IN ({', '.join(named) or 'NULL'})")
-        return rows.selectExpr(*schema.names)
+        return (rows if near is None else self._pruned(rows, near)).selectExpr(*schema.names)
+
+    def _pruned(self, rows: DataFrame, near: DataFrame) -> DataFrame:
+        columns = [name for name in (self.layout.folder, self.layout.key) if name]
+        wanted = self.layout.located(near).select(*columns).distinct()
+        named = wanted.limit(MAX_NAMED_PARTS + 1).collect()
+        if len(named) > MAX_NAMED_PARTS:
+            return rows.join(wanted, columns, "left_semi")
+        for name in columns:
+            values = ", ".join({str(row[name]) for row in named})
+            rows = rows.where(f"{name} IN ({values or 'NULL'})")
+        return rows
 
     def _read(self, schema: StructType) -> DataFrame:
         hidden = _parsed(f"{self.layout.folder} bigint") if self.layout.derived else []

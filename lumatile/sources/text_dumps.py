@@ -113,19 +113,17 @@ def write_ccd_lines(images: DataFrame, folder: str) -> DataFrame:
     """Write whole-image tiles as lines `visit,ccd,x,y,flux`, a folder per visit.
 
     Returns the lines as they were written. Values are formatted in Python, here and below,
-    because the JVM rounds halves up from the shortest decimal form, whereas bulk loaders expect
+    because the JVM takes halves upward from the shortest decimal form, whereas bulk loaders expect
     C's rounding of the exact value.
     """
 
     def format_lines(image):
         for tile in pieces(image, cubes(SQUARE_SIDE)):
-            (top, left), prefix = tile.origin, f"{image.visit},{image.ccd}"
-            lines = (
-                f"{prefix},{x},{y},{v:.3f}"
-                for y, row in enumerate(_printable(tile.data).tolist(), top)
-                for x, v in enumerate(row, left)
-            )
-            yield ("\n".join(lines),)
+            top, left = tile.origin
+            columns = range(left, left + tile.shape[1])
+            layout = "\n".join(f"{image.visit},{image.ccd},{x},y,%.3f" for x in columns)
+            rows = enumerate(_printable(tile.data).tolist(), top)
+            yield ("\n".join(layout.replace("y", str(y)) % tuple(row) for y, row in rows),)
 
     _write_text(map_rows(images, format_lines, "lines string", ["visit"]), folder)
     return images.sparkSession.read.text(folder, recursiveFileLookup=True).toDF("line")

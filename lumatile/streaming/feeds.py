@@ -1,5 +1,7 @@
 """Streams over landing folders and stored tables."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from math import ceil
 from urllib.parse import urlsplit
 
@@ -55,6 +57,22 @@ def replay(
     return watch_table(spark, path, schema, ceil(len(table.inputFiles()) / batches))
 
 
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Give the streams that are started within at most one state partition per core.
+
+    A stream keeps for good the number of shuffle partitions that it first started with, and
+    every batch writes a file for each. A number chosen for pixels is far too high for ids.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def drain(job: DataStreamWriter) -> None:
     """Run a job until it has processed all that has arrived, batch by batch."""
     job.trigger(availableNow=True).start().awaitTermination()

@@ -138,6 +138,14 @@ def test_held_out_labels_do_not_influence_the_saved_classifier(spark, odd_dir, o
     assert spark.read.parquet(f"{output}/accuracy").where("truth IS NULL").first().accuracy > 0.9
 
 
+@pytest.mark.parametrize(("truths", "expected"), [([], "white"), (["gray"], "gray")])
+def test_voxels_are_classified_however_few_the_labels(spark, truths, expected):
+    measures = ["0.5D AS fa", "1e-3D AS md", "0D AS radius", "0.3D AS scan_fa"]
+    examples = spark.createDataFrame(zip(truths), "truth string").selectExpr("*", *measures)
+    found = tissue.classify(spark.range(1).selectExpr(*measures), tissue.train_classifier(examples))
+    assert found.first().predicted == expected
+
+
 @pytest.mark.parametrize(
     ("points", "n_clusters"),
     [([], 0), ([(0.1, 1e-3)] * 3, 1), ([(0.1, 1e-3), (0.1 + 1e-9, 1e-3), (0.1, 5.0)], 3)],

@@ -89,9 +89,10 @@ def test_tuning_respects_the_users_settings(spark, settings):
 
 
 @pytest.mark.parametrize("max_named", [0, 100])
-def test_a_lookup_reads_only_the_folders_of_its_keys(spark, output, monkeypatch, max_named):
-    monkeypatch.setattr(store, "MAX_NAMED_FOLDERS", max_named)
+def test_a_lookup_names_few_keys_to_the_scan(spark, output, monkeypatch, max_named):
+    monkeypatch.setattr(store, "MAX_NAMED_PARTS", max_named)
     table = store.Table(spark, output, store.clustered_by("id"))
     assert table.save(spark.range(1000)).columns == ["id"]
-    found = rows_of(table.load("id bigint", near=spark.range(7, 8)))
-    assert (7,) in found and len(found) < 100
+    found = table.load("id bigint", near=spark.range(7, 8))
+    assert ("EqualTo(id,7)" in executed_plan(found)) == (max_named > 0)
+    assert rows_of(found) == [(7,)]

@@ -14,7 +14,7 @@ from lumatile.operators.mri.gradients import gradient_table
 from lumatile.sources.store import Table
 from lumatile.sources.tables import SCHEMAS
 from lumatile.streaming import calibration, intake, mean_b0, running_coadd
-from lumatile.streaming.feeds import drain, replay, watch_table
+from lumatile.streaming.feeds import drain, replay, small_state, watch_table
 from tests.support.compare import files_under, rows_of
 from tests.support.file_formats import exposure_file, write_files
 from tests.support.phantoms import (
@@ -71,6 +71,13 @@ def test_a_replay_has_several_batches_and_every_row_once(spark, output, n_files)
     assert sorted(sum(batches, [])) == [(i,) for i in range(100)]
 
 
+def test_small_state_restores_the_sessions_partitions(spark, settings):
+    settings("spark.sql.shuffle.partitions", 20000)
+    with small_state(spark):
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) <= os.cpu_count()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "20000"
+
+
 def test_intake_counts_repeats_once_across_a_restart(spark, deliver, output):
     def upload(upload_id, ccd, hours_later, night=0):
         observed = START + timedelta(days=night)
