@@ -85,9 +85,13 @@ def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Data
     return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
 
-def first_keys(catalog: DataFrame, key: str, n: int) -> DataFrame:
-    """The `n` smallest distinct values of a key, ready to be joined, for a trial run."""
-    return join_side(catalog.select(key).distinct().orderBy(key).limit(n), n)
+def among_first(table: DataFrame, key: str, n: int) -> Column:
+    """The condition that a key is one of the table's `n` smallest, for a trial run.
+
+    It is a plain comparison, so a scan can skip the pixels of all other keys.
+    """
+    (last,) = table.select(key).distinct().orderBy(key).limit(n).agg(F.max(key)).first()
+    return F.col(key) <= last
 
 
 def distinct_uploads(uploads: DataFrame) -> DataFrame:

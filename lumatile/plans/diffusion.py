@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from lumatile.functions.indexing import block_id, components
 from lumatile.model import SUBJECT, VOLUME, XYZ
 from lumatile.operators.arrow import GEOMETRY
-from lumatile.operators.image_set import ImageSet, first_keys
+from lumatile.operators.image_set import ImageSet, among_first
 from lumatile.operators.mri import tensors
 from lumatile.operators.mri.denoise import NonLocalMeans, denoise
 from lumatile.operators.mri.gradients import b0_volumes, gradient_rows, parse_gradient_files
@@ -47,9 +47,8 @@ def tensors_from_volumes(
     last: one row per brain voxel with its eigenvalues, eigenvectors, fa and md.
     """
     if n_subjects is not None:
-        chosen = first_keys(uploads, "subject_id", n_subjects)
-        uploads = uploads.join(chosen, SUBJECT, "left_semi")
-        gradient_files = gradient_files.join(chosen, SUBJECT, "left_semi")
+        chosen = among_first(uploads, "subject_id", n_subjects)
+        uploads, gradient_files = uploads.where(chosen), gradient_files.where(chosen)
     scans = _accepted_scans(uploads, gradient_files, output, for_fitting=True)
     masks = _store_masks(scans, output)
 

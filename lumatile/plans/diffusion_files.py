@@ -11,7 +11,7 @@ from lumatile.functions.paths import SCAN_NAME, name_in_subject_folder, subject_
 from lumatile.functions.pixels import all_finite
 from lumatile.model import SUBJECT, VOLUME
 from lumatile.operators.arrow import GEOMETRY
-from lumatile.operators.image_set import ImageSet, first_keys
+from lumatile.operators.image_set import ImageSet, among_first
 from lumatile.operators.mri import tensors
 from lumatile.operators.mri.denoise import NonLocalMeans, denoise
 from lumatile.operators.mri.gradients import gradient_rows, number_volumes, parse_gradient_files
@@ -41,7 +41,7 @@ def maps_from_files(
     """
     files = _subject_files(spark, source)
     if n_subjects is not None:
-        files = files.join(first_keys(files, "subject_id", n_subjects), SUBJECT, "left_semi")
+        files = files.where(among_first(files, "subject_id", n_subjects))
     scans, affines = _accepted_scans(files, output)
     results = _ResultFolders(output, affines)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lumatile.functions.paths import exposure_path, patch_name
 from lumatile.functions.pixels import is_positive
 from lumatile.model import COADD_ZERO_POINT, EXPOSURE, FULL_PATCHES, PATCH, WARP, YX, SkyMap
-from lumatile.operators.image_set import first_keys
+from lumatile.operators.image_set import among_first
 from lumatile.operators.sky import detection, psf, warping
 from lumatile.operators.sky.background import BIN_SIZE, FIRST_TILE, subtract_background
 from lumatile.operators.sky.coadd import weighted_stack, zero_point_scale
@@ -61,7 +61,7 @@ def sources_from_tables(
     Stores `calibrated` with its rejects, `patch_list` and `sources`, and returns the last.
     """
     if n_visits is not None:
-        uploads = uploads.join(first_keys(uploads, "visit", n_visits), "visit", "left_semi")
+        uploads = uploads.where(among_first(uploads, "visit", n_visits))
     calibrated, _ = calibrate(current_exposures(uploads), output, settings)
     save(assign_patches(calibrated.where(FIRST_TILE), settings.sky), f"{output}/patch_list")
     return _store_sources(_stack(_mosaics(calibrated, settings), settings), output, settings)
@@ -81,7 +81,7 @@ def sources_from_files(
     """
     sky, files = settings.sky, fits.exposure_files(file_table(spark, source))
     if n_visits is not None:
-        files = files.join(first_keys(files, "visit", n_visits), "visit", "left_semi")
+        files = files.where(among_first(files, "visit", n_visits))
     described = fits.read_fits_headers(files).withColumns(
         {
             "reason": F.coalesce("reason", header_defect()),

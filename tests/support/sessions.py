@@ -28,7 +28,8 @@ def local_session(scratch: Path) -> SparkSession:
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.warehouse.dir": str(scratch),
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    # All cores, and a second attempt for a failed task, as on a cluster.
+    session = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -4,10 +4,12 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lumatile.functions.paths import subject_path
 from lumatile.model import NO_DATA, SUBJECT
+from lumatile.operators import arrow
 from lumatile.operators.sky.exposures import image_tiles
 from lumatile.plans import loading
 from lumatile.sources import fits, nifti, text_dumps
@@ -132,6 +134,24 @@ def test_an_exported_nifti_file_follows_the_standard(spark, output):
     np.testing.assert_array_equal(values, scan)
 
 
+def test_tasks_that_are_lost_once_leave_the_same_files(spark, tmp_path, monkeypatch):
+    write_batches = arrow._write_batches
+
+    def lost_at_the_end(rows, schema):
+        yield from write_batches(rows, schema)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    def export(folder: Path) -> dict:
+        uploads = [exposure_upload(ccd, 1, ccd, np.zeros((3, 3))) for ccd in (1, 2, 3)]
+        assert fits.write_exposures(frame(spark, "ccd_exposures", uploads), folder).count() == 3
+        return {path.name: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+    expected = export(tmp_path / "steady")
+    monkeypatch.setattr(arrow, "_write_batches", lost_at_the_end)
+    assert export(tmp_path / "shaky") == expected
+
+
 def test_a_folder_that_holds_other_data_is_never_overwritten(spark, tmp_path):
     folder = write_files(tmp_path / "theirs", {"notes.txt": "made up"})
     with pytest.raises(FileExistsError):

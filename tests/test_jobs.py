@@ -210,6 +210,33 @@ def test_the_clipped_coadd_reports_each_pass_and_replaces_an_older_one(spark, tm
     assert rows_of(spark.read.parquet(f"{output}/clip_report")) == [(0, 40), (1, 39), (2, 38)]
 
 
+def test_a_trial_run_of_the_tensor_job_replaces_a_larger_one(spark, odd_dir, output):
+    for n_subjects, fitted in ((3, {(1,), (2,)}), (2, {(1,)})):
+        main(["diffusion-tensors", odd_dir, output, "--subjects", str(n_subjects)])
+        for table in ("masks", "tensors"):
+            stored = spark.read.parquet(f"{output}/{table}")
+            assert set(rows_of(stored, "subject_id")) == fitted
+    assert {"block_id", *tensors.EIGENVALUES, *tensors.EIGENVECTORS} <= set(stored.columns)
+    assert rows_of(spark.read.parquet(f"{output}/rejected_subjects")) == [(-6, "no_b0_volume")]
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("brain-masks", "masks"),
+        ("sky-from-tables", "sources"),
+        ("clipped-coadd-from-warps", "coadd"),
+        ("refresh-coadds", "coadd"),
+        ("ingest-volumes", "current"),
+        ("ingest-exposures", "current"),
+    ],
+)
+def test_the_commands_on_tables_store_their_results(spark, odd_dir, output, name, table):
+    sky_map = ["--patch-size", "20", "--border", "1"] if "--border" in JOBS[name][1] else []
+    main([name, odd_dir, output, *sky_map])
+    assert not spark.read.parquet(f"{output}/{table}").isEmpty()
+
+
 @pytest.mark.parametrize("name", list(JOBS))
 def test_every_command_explains_itself(name, capsys):
     with pytest.raises(SystemExit) as stop:
