@@ -23,6 +23,11 @@ def tune(spark: SparkSession) -> SparkSession:
             2 * spark.sparkContext.defaultParallelism
         ),
     }
+    return set_defaults(spark, defaults)
+
+
+def set_defaults(spark: SparkSession, defaults: dict[str, str]) -> SparkSession:
+    """Apply those of the runtime settings that have no value yet."""
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
