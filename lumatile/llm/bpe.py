@@ -93,7 +93,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "id
     library's: special tokens in a text are recognised, and none is added. A null text has no ids.
     Rows are independent, so repeated ones are simply encoded again.
     """
-    encoder = per_worker(docs.sparkSession, _text_encoder, _read_byte_level(vocabulary))
+    encoder = per_worker(docs.sparkSession, text_encoder, _read_byte_level(vocabulary))
     return add_columns(docs, lambda texts: [encoder()(texts)], f"`{into}` binary", text_of(text))
 
 
@@ -139,7 +139,8 @@ def _read_byte_level(path: str) -> bytes:
     return content
 
 
-def _text_encoder(content: bytes) -> TextEncoder:
+def text_encoder(content: bytes) -> TextEncoder:
+    """Inside a kernel: the encoder of whole texts for a byte-level vocabulary."""
     file = json.loads(content)
     merges = [m.split(" ") if isinstance(m, str) else m for m in file["model"]["merges"]]
     encode_word = PrefixEncoder(file["model"]["vocab"], merges).encode
