@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumatile.operators.staging import Staged, checkpoint, join_side, lookup, stage
+from lumatile.operators.staging import Staged, checkpoint, join_side, lookup, spread_join, stage
 
 # Contested samples are copied aside when that shrinks the next scans by at least this factor.
 WORTH_COPYING = 4
@@ -107,9 +107,10 @@ def sigma_clip(samples: DataFrame, by: Sequence[str], value: str, rule: ClipRule
     while verdicts[-1].metrics["contested"]:
         last, pass_no = verdicts[-1], len(verdicts) + 1
         intervals = last.table.where("fate = 'contested'").selectExpr(
-            *by, "n_samples", "low AS entry_low", "high AS entry_high"
+            *by, "n_samples", "low AS entry_low", "high AS entry_high", "n_samples AS load"
         )
-        remaining = lookup(pool, join_side(intervals, last.metrics["contested"]), by).where(
+        contested = Staged(intervals, last.metrics["contested"], {})
+        remaining = spread_join(pool, contested, by, [value], join=lookup).where(
             rule.within(value, "entry_low", "entry_high")
         )
         more_to_come = rule.passes is None or pass_no <= rule.passes

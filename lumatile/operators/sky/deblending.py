@@ -5,16 +5,20 @@ where a source has few peaks. For a crowded one, the candidates are narrowed dow
 smaller square cells, which drops only peaks that cannot be nearest to any pixel of the cell.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumatile.model import SkyMap
-from lumatile.operators.staging import checkpoint, stage
+from lumatile.operators.staging import Staged, checkpoint, spread_join, stage
 
 CELL = ["source_id", "cell_x", "cell_y"]
 PEAK = ["peak_y", "peak_x"]
 # A cell of level n has the side 2^n.
 LEAF_LEVEL, LEVEL_STEP = 3, 2
+PLACE = ["grid_x", "grid_y"]
+# Inside a kernel, up to this many distances from pixels to peaks are computed at once.
+MAX_DISTANCES = 1 << 16
 
 
 def deblend(footprints: DataFrame, sky: SkyMap, few_peaks: int = 32) -> DataFrame:
@@ -22,6 +26,7 @@ def deblend(footprints: DataFrame, sky: SkyMap, few_peaks: int = 32) -> DataFram
     pixels = checkpoint(footprints.select("source_id", "grid_x", "grid_y", "v", "is_peak"))
     sizes = pixels.groupBy("source_id").agg(
         F.expr("int(count_if(is_peak)) AS n_children"),
+        F.expr("count(*) AS load"),
         F.expr("greatest(max(grid_x) - min(grid_x), max(grid_y) - min(grid_y)) AS span"),
     )
     sources = stage(sizes, crowded_span=F.expr(f"max(if(n_children > {few_peaks}, span, NULL))"))
@@ -31,8 +36,10 @@ def deblend(footprints: DataFrame, sky: SkyMap, few_peaks: int = 32) -> DataFram
     is_simple = F.col("n_children") <= few_peaks
     assigned = _nearest_peak(pixels, peaks.where(is_simple), ["source_id"])
     if (widest := sources.metrics["crowded_span"]) is not None:
-        crowded = pixels.join(sources.side().where(~is_simple), "source_id", "left_semi")
+        ids = Staged(sources.table.where(~is_simple).select("source_id", "load"), sources.rows, {})
+        crowded = spread_join(pixels, ids, ["source_id"], PLACE)
         candidates = _leaf_candidates(crowded, peaks.where(~is_simple), widest)
+        candidates = candidates.withColumn("load", F.lit(4**LEAF_LEVEL))
         assigned = assigned.union(_nearest_peak(_in_cells(crowded, LEAF_LEVEL), candidates, CELL))
 
     child_id = F.expr(f"bigint(peak_y) * {sky.size} + peak_x AS child_id")
@@ -41,14 +48,33 @@ def deblend(footprints: DataFrame, sky: SkyMap, few_peaks: int = 32) -> DataFram
     )
 
 
+def nearest_peaks(pixels: np.ndarray, peaks: np.ndarray) -> np.ndarray:
+    """Inside a kernel: for rows of (y, x), the place of the nearest peak; the first wins a tie."""
+    low, high = pixels.min(axis=0), pixels.max(axis=0)
+    at_least = (np.maximum(np.maximum(low - peaks, peaks - high), 0) ** 2).sum(axis=1)
+    at_most = (np.maximum(high - peaks, peaks - low) ** 2).sum(axis=1)
+    near = np.flatnonzero(at_least <= at_most.min())
+    if len(near) == 1 or len(pixels) * len(near) <= MAX_DISTANCES:
+        return near[((pixels[:, None] - peaks[near]) ** 2).sum(axis=2).argmin(axis=1)]
+    axis, nearest = np.argmax(high - low), np.empty(len(pixels), np.intp)
+    beyond = pixels[:, axis] > (low[axis] + high[axis]) // 2
+    for half in (beyond, ~beyond):
+        nearest[half] = near[nearest_peaks(pixels[half], peaks[near])]
+    return nearest
+
+
 def _nearest_peak(pixels: DataFrame, candidates: DataFrame, on: list[str]) -> DataFrame:
     """The peaks are listed by (y, x), so that a tie goes to the one with the smaller number."""
     peaks = F.sort_array(F.collect_list(F.struct(*PEAK))).alias("peaks")
-    listed = candidates.groupBy(*on, "n_children").agg(peaks)
+    listed = stage(
+        candidates.groupBy(*on, "n_children", "load").agg(peaks),
+        most=F.expr("coalesce(max(size(peaks)), 0)"),
+    )
     dx, dy = "bigint(p.peak_x - grid_x)", "bigint(p.peak_y - grid_y)"
     distances = f"transform(peaks, p -> {dx} * {dx} + {dy} * {dy}) AS distances"
     nearest = "element_at(peaks, int(array_position(distances, array_min(distances)))) AS nearest"
-    chosen = pixels.join(listed, on).selectExpr("*", distances).selectExpr("*", nearest)
+    beside = spread_join(pixels, listed, on, PLACE, listed.metrics["most"])
+    chosen = beside.selectExpr("*", distances).selectExpr("*", nearest)
     return chosen.select("source_id", "n_children", "v", "nearest.peak_y", "nearest.peak_x")
 
 

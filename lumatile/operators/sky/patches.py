@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lumatile.functions.wcs import grid_to_sky, pixel_to_grid
 from lumatile.model import EXPOSURE, PATCH, SkyMap
 from lumatile.operators.cells import build_grid
-from lumatile.operators.staging import checkpoint
+from lumatile.operators.staging import checkpoint, spread_join, stage
 
 PATCH_RANGE = ["px_first", "px_last", "py_first", "py_last"]
 
@@ -78,12 +78,18 @@ def reuse_patch_list(exposures: DataFrame, sky: SkyMap) -> DataFrame:
     """
     ranged = with_patch_range(exposures.where("pointing IS NOT NULL"), sky)
     own = checkpoint(ranged.select("pointing", *EXPOSURE, F.struct(*PATCH_RANGE).alias("own")))
-    first = own.groupBy("pointing").agg(F.min("visit").alias("visit"))
-    saved = own.join(first, ["pointing", "visit"]).selectExpr(
-        "pointing", "ccd", "visit AS first_visit", "own.*"
+    sensor = ["pointing", "ccd"]
+    sensors = own.groupBy(*sensor).agg(F.expr("min(struct(visit, own)) AS first"), F.count("*"))
+    # A pointing has one row per sensor here, however many visits it has.
+    saved = sensors.toDF(*sensor, "first", "load").selectExpr(
+        "*", "min(first.visit) OVER (PARTITION BY pointing) AS first_visit", "first.own.*"
+    )
+    saved = stage(
+        saved.where("first.visit = first_visit").drop("first"),
+        longest=F.expr("coalesce(max(length(pointing)), 0)"),
     )
     holds = "px BETWEEN own.px_first AND own.px_last AND py BETWEEN own.py_first AND own.py_last"
-    listed = _each_patch(own.join(saved, ["pointing", "ccd"]))
+    listed = _each_patch(spread_join(own, saved, sensor, ["visit"], saved.metrics["longest"]))
     return listed.selectExpr(*EXPOSURE, *PATCH, "first_visit", f"{holds} AS own_patch")
 
 

@@ -1,6 +1,6 @@
 """Checkpoints that know their size, and joins that use the knowledge."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import inf
 
@@ -13,6 +13,9 @@ from lumatile.session import shared_folder
 BROADCAST_BYTES_SETTING = "spark.lumatile.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
 HASH_ENTRY_BYTES = 24
+# A join key with more rows than this is dealt out to several tasks.
+HOT_KEY_ROWS = 1 << 20
+DEFAULT_WAYS = 32
 
 
 @dataclass(frozen=True)
@@ -51,7 +54,10 @@ def join_side(df: DataFrame, max_rows: int, max_entries: float = inf) -> DataFra
     Spark's own estimate comes from file sizes, which says little about a few narrow columns
     beside huge arrays. Adaptive execution finds out, but only once it has shuffled the arrays.
     """
+    return df.hint("broadcast" if _fits(df, max_rows, max_entries) else "merge")
 
+
+def _fits(df: DataFrame, max_rows: int, max_entries: float) -> bool:
     def max_bytes(kind: DataType) -> float:
         if isinstance(kind, StructType):
             return 8 + sum(max_bytes(field.dataType) for field in kind)
@@ -62,8 +68,7 @@ def join_side(df: DataFrame, max_rows: int, max_entries: float = inf) -> DataFra
         return inf if isinstance(kind, MapType) else 8
 
     limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    fits = max(max_rows, 1) * (HASH_ENTRY_BYTES + max_bytes(df.schema)) <= limit
-    return df.hint("broadcast" if fits else "merge")
+    return max(max_rows, 1) * (HASH_ENTRY_BYTES + max_bytes(df.schema)) <= limit
 
 
 def lookup(cells: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -83,12 +88,44 @@ def lookup(cells: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def salted_join(
-    many: DataFrame, one: DataFrame, keys: Sequence[str], salt_from: str, ways: int = 32
+    many: DataFrame, one: DataFrame, keys: Sequence[str], salt_from: Sequence[str] | str
+) -> DataFrame:
+    """A many-to-one inner join that deals each key's rows out to several tasks.
+
+    For a side that is too large to broadcast. The columns `salt_from` pick a row's share. A key
+    has as many shares as a column `ways` says, if both tables have one, and else 32.
+    """
+    ways = F.col("ways") if "ways" in one.columns else F.lit(DEFAULT_WAYS)
+    picked = F.xxhash64(*([salt_from] if isinstance(salt_from, str) else salt_from))
+    shares = many.withColumn("salt", F.pmod(picked, ways)).drop("ways")
+    copies = one.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), ways - 1)))
+    return shares.join(copies.drop("ways").hint("merge"), [*keys, "salt"]).drop("salt")
+
+
+def spread_join(
+    many: DataFrame,
+    one: Staged,
+    keys: Sequence[str],
+    salt_from: Sequence[str],
+    max_entries: float = inf,
+    join: Callable[[DataFrame, DataFrame, list[str]], DataFrame] = lambda a, b, on: a.join(b, on),
 ) -> DataFrame:
-    """A many-to-one inner join that deals each key's rows out to `ways` tasks.
+    """A many-to-one inner join in which no task gets all rows of a hot key.
 
-    For a side that is too large to broadcast. The column `salt_from` picks the share.
+    `one` has a column `load`, the most rows that each of its keys may meet. If it fits, it is
+    broadcast for `join`. If not, just its hot keys are salted, each in proportion to its load.
     """
-    shares = many.withColumn("salt", F.pmod(F.xxhash64(salt_from), F.lit(ways)).cast("int"))
-    copies = one.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
-    return shares.join(copies.hint("merge"), [*keys, "salt"]).drop("salt")
+    side, keys = one.table.drop("load"), list(keys)
+    if _fits(side, one.rows, max_entries):
+        return join(many, side.hint("broadcast"), keys)
+    loads = one.table.where(F.col("load") > HOT_KEY_ROWS)
+    by_hash = loads.groupBy(F.xxhash64(*keys).alias("hot_key"))
+    hot = stage(by_hash.agg(F.ceil(F.max("load") / HOT_KEY_ROWS).alias("ways")))
+    if not hot.rows:
+        return join(many, side.hint("merge"), keys)
+
+    def with_ways(table: DataFrame) -> DataFrame:
+        marked = table.withColumn("hot_key", F.xxhash64(*keys)).join(hot.side(), "hot_key", "left")
+        return marked.drop("hot_key").fillna(1, ["ways"])
+
+    return salted_join(with_ways(many), with_ways(side), keys, salt_from)
