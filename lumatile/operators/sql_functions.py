@@ -38,7 +38,7 @@ def register_functions(spark: SparkSession) -> None:
     for definition in SQL_DEFINITIONS:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
     spark.udf.register("noise_level", F.arrow_udf(_noise_levels, "double"))
-    block_list = f"array<struct<{BOX}, data array<float>>>"
+    block_list = f"array<struct<{BOX}, data array<double>>>"
     spark.udf.register("split_blocks", F.arrow_udf(_block_lists, block_list))
 
 
@@ -56,7 +56,7 @@ def _block_lists(data: pa.Array, shape: pa.Array, parts: pa.Array) -> pa.Array:
         for image, n in zip(_images(data, shape), parts.to_pylist(), strict=True)
     ]
     every = [block for blocks_of_image in lists for block in blocks_of_image]
-    ints, floats = pa.list_(pa.int32()), pa.list_(pa.float32())
+    ints, floats = pa.list_(pa.int32()), pa.list_(pa.float64())
     fields = {
         "origin": pa.array([block.origin for block in every], ints),
         "shape": pa.array([block.shape for block in every], ints),

@@ -59,3 +59,9 @@ def test_sql_functions(spark):
                   split_blocks(CAST(NULL AS ARRAY<FLOAT>), array(3), 2)"""
     ).first()
     assert tuple(row) == (1.5, 1.0, None, [[1.0], [2.0, 3.0]], [])
+
+
+def test_sql_blocks_keep_doubles(spark):
+    register_functions(spark)
+    blocks = spark.sql("SELECT inline(split_blocks(array(16777217D, 0.1D), array(2), 2))")
+    assert rows_of(blocks, "data") == [([0.1],), ([16777217.0],)]
