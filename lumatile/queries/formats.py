@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumatile.functions.indexing import components
-from lumatile.functions.paths import subject_path
 from lumatile.functions.pixels import is_good
 from lumatile.model import EXPOSURE, SUBJECT, XYZ
 from lumatile.operators.sky.exposures import PLANES, SIZE, exposure_cells, image_tiles
 from lumatile.operators.tiles import to_cells
 from lumatile.plans import loading
+from lumatile.plans.exports import export_scans
 from lumatile.queries.inputs import read_exposures, read_volumes
 from lumatile.session import work_folder
 from lumatile.sources import fits, nifti, text_dumps
@@ -57,12 +57,8 @@ def nifti_header_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nifti_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each subject's kept volumes as one 4-D file, and describe it as it reads back."""
-    volumes = read_volumes(spark, data_dir).with_depth(SUBJECT).load()
-    folder, affine = work_folder(spark, "nifti"), F.lit(nifti.IDENTITY_AFFINE)
-    path, named = subject_path("subject_id"), [*SUBJECT, "file_path"]
-    files = nifti.write_nifti(volumes, folder, SUBJECT, path, affine, order="vol")
-
-    sizes = ["nx", "ny", "nz"]
+    files = export_scans(read_table(spark, data_dir, "dwi_volumes"), work_folder(spark, "nifti"))
+    named, sizes = [*SUBJECT, "file_path"], ["nx", "ny", "nz"]
     read_back = nifti.read_nifti(files, named).select("*", *components("extent", sizes))
     cells = to_cells(read_back, [*named, *sizes, "n_vols", "vol"], XYZ, v="data")
     in_file = "((bigint(vol) * nz + z) * ny + y) * nx + x"

@@ -6,9 +6,10 @@ it is decoded, so it may be larger than the 2 GB that fit a binary column.
 """
 
 import io
+import logging
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
 
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 from lumatile.operators.arrow import map_rows
 from lumatile.operators.staging import checkpoint, stage
 
+log = logging.getLogger(__name__)
+
+MANIFEST = "file_path string, n_bytes bigint, retired boolean"
 ENTRY = "file_path string, n_bytes bigint, is_file boolean"
 BYTES_PER_TASK = 128 << 20
 
@@ -28,7 +32,7 @@ class UnreadableFile(ValueError):
 
 
 def file_table(spark: SparkSession, source: str | DataFrame) -> DataFrame:
-    """The files of a folder, or of a table with file_path and file_bytes."""
+    """The files of a table with file_path and file_bytes, or a folder's that are not retired."""
     if isinstance(source, DataFrame):
         return source.selectExpr(
             "file_path",
@@ -37,14 +41,23 @@ def file_table(spark: SparkSession, source: str | DataFrame) -> DataFrame:
             "string(NULL) AS root",
         )
     root, cores = qualified(spark, source), spark.sparkContext.defaultParallelism
+    listed = _list_folder(spark, root)
+    if exists(spark, _manifest_path(source)):
+        retired = read_manifest(spark, source).where("retired")
+        listed = listed.join(retired, "file_path", "left_anti")
+    files = stage(listed, n_bytes=F.sum("n_bytes"))
+    tasks = max(cores, min(files.rows, (files.metrics["n_bytes"] or 0) // BYTES_PER_TASK))
+    return _in_folder(files.table.repartition(tasks), root)
+
+
+def _list_folder(spark: SparkSession, root: str) -> DataFrame:
+    cores = spark.sparkContext.defaultParallelism
     # Unlike a range, this start has no size estimate that would pass all it leads to off as tiny.
     entries = spark.createDataFrame([("", None, False)], ENTRY)
     # Two levels down an archive has a folder per subject or visit, enough to share among tasks.
     for recursive in (False, False, True):
         entries = _open_folders(entries.repartition(cores), root, recursive)
-    files = stage(entries.where("is_file").drop("is_file"), n_bytes=F.sum("n_bytes"))
-    tasks = max(cores, min(files.rows, (files.metrics["n_bytes"] or 0) // BYTES_PER_TASK))
-    return _in_folder(files.table.repartition(tasks), root)
+    return entries.where("is_file").drop("is_file")
 
 
 def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
@@ -103,9 +116,35 @@ def create_file(root: str, file_path: str) -> Iterator[BinaryIO]:
     filesystem.move(draft, target)
 
 
-def written_files(manifest: DataFrame, root: str) -> DataFrame:
-    """Run the tasks that write files, once, and return what they listed as a file table."""
-    return _in_folder(checkpoint(manifest), root)
+def write_files(
+    spark: SparkSession, folder: str, write: Callable[[str], DataFrame], adding: bool = False
+) -> DataFrame:
+    """Claim a folder, run the tasks that `write` files under its root once, and return the files.
+
+    Unless they are only `adding` to it, they take the place of what the folder held. A file of the
+    same name is overwritten. Any other is *retired*: the table `<folder>.manifest` marks it, and
+    `file_table` no longer lists it. It is not deleted; that is left to the folder's owner.
+    """
+    had_files, root = exists(spark, folder), qualified(spark, claim(spark, folder))
+    written = checkpoint(write(root))
+    if not adding:
+        manifest = written.selectExpr("file_path", "n_bytes", "false AS retired")
+        if had_files:
+            left_over = stage(_list_folder(spark, root).join(written, "file_path", "left_anti"))
+            manifest = manifest.unionByName(left_over.table.selectExpr("*", "true AS retired"))
+            if left_over.rows:
+                log.warning("%s has %d retired files; see its manifest", folder, left_over.rows)
+        manifest.write.parquet(claim(spark, _manifest_path(folder)), "overwrite")
+    return _in_folder(written, root)
+
+
+def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file of a written folder, and whether the last run `retired` it."""
+    return spark.read.schema(MANIFEST).parquet(_manifest_path(folder))
+
+
+def _manifest_path(folder: str) -> str:
+    return f"{str(folder).rstrip('/')}.manifest"
 
 
 def qualified(spark: SparkSession, path: str) -> str:

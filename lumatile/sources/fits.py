@@ -8,6 +8,7 @@ import re
 from collections.abc import Mapping, Sequence
 from math import isfinite, prod
 from typing import BinaryIO
+from urllib.parse import quote, unquote
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from lumatile.model import EXPOSURE, WCS_FIELDS
 from lumatile.operators.arrow import GEOMETRY, map_groups, map_rows
 from lumatile.operators.sky.exposures import PLANE_TYPES, PixelSource, Planes, whole_tiles
 from lumatile.operators.tiles import BOX, SQUARE_SIDE, boxes, pasted
-from lumatile.sources.files import UnreadableFile, create_file, open_file, qualified, written_files
+from lumatile.sources.files import UnreadableFile, create_file, open_file, write_files
 from lumatile.sources.tables import WCS_TYPE
 
 BLOCK, CARD = 2880, 80
@@ -28,6 +29,11 @@ STORED_TYPES = {-32: ">f4", 16: ">i2"}
 # FITS has no unsigned integers; masks are stored shifted by this BZERO.
 MASK_ZERO = 32768
 
+# A card has room for this many printable ASCII characters of a string.
+STRING_ROOM = 68
+# A header with these keywords has percent-encoded strings, which run on over CONTINUE cards.
+LONG_STRINGS = {"LONGSTRN": "OGIP 1.0", "STRCODEC": "percent"}
+
 STRING_VALUE = re.compile(r" *'((?:[^']|'')*+)'")
 INTEGER_VALUE = re.compile(r"[+-]?[0-9]+")
 REAL_VALUE = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:E[+-]?[0-9]+)?")
@@ -104,12 +110,12 @@ def write_fits(
     """Write one file per key from whole exposures or from tiles with a wcs; return the files.
 
     `keywords` fill the primary header. Missing values are written as NaN, missing variances as
-    infinity and missing masks as NO_DATA.
+    infinity and missing masks as NO_DATA. The files take the place of earlier ones in the folder,
+    as `files.write_files` describes.
     """
-    root = qualified(images.sparkSession, folder)
     axes = {"CTYPE1": f"RA---{projection}", "CTYPE2": f"DEC--{projection}"}
 
-    def encode(row):
+    def encode(root, row):
         wcs = axes | {name.upper(): value for name, value in row.wcs.items()}
         planes = {
             "IMAGE": (np.where(np.isfinite(row.image), row.image, np.nan), wcs),
@@ -138,13 +144,16 @@ def write_fits(
         *GEOMETRY,
         *Planes._fields,
     )
-    if "origin" in images.columns:
-        manifest = map_groups(
-            described, named, lambda tiles: encode(pasted(tiles, Planes._fields)), "n_bytes bigint"
-        )
-    else:
-        manifest = map_rows(described, encode, "n_bytes bigint", named)
-    return written_files(manifest, root)
+
+    def write(root: str) -> DataFrame:
+        def encode_tiles(tiles):
+            return encode(root, pasted(tiles, Planes._fields))
+
+        if "origin" in images.columns:
+            return map_groups(described, named, encode_tiles, "n_bytes bigint")
+        return map_rows(described, lambda row: encode(root, row), "n_bytes bigint", named)
+
+    return write_files(images.sparkSession, folder, write)
 
 
 def write_exposures(exposures: DataFrame, folder: str, **more_keywords: Column) -> DataFrame:
@@ -207,16 +216,20 @@ def _data_size(header: dict) -> int:
 
 def _read_header(stream: BinaryIO) -> dict:
     """The keywords up to END. The first of a repeated one counts; commentary is joined."""
-    header, commentary = {}, {}
+    header, commentary, last = {}, {}, None
     while len(block := stream.read(BLOCK).decode("latin-1")) == BLOCK:
         for at in range(0, BLOCK, CARD):
             keyword, rest = block[at : at + 8].rstrip(" "), block[at + 8 : at + CARD]
+            encoded = header.get("STRCODEC") == LONG_STRINGS["STRCODEC"]
             if keyword == "END":
+                header |= {k: unquote(v) for k, v in header.items() if encoded and type(v) is str}
                 return header | {name: "\n".join(lines) for name, lines in commentary.items()}
             if keyword in ("HISTORY", "COMMENT"):
                 commentary.setdefault(keyword, []).append(rest.strip())
             elif rest.startswith("= ") and keyword not in header:
-                header[keyword] = _parse_value(rest[2:])
+                header[last := keyword] = _parse_value(rest[2:])
+            elif keyword == "CONTINUE" and encoded and _string(header, last):
+                header[last] = header[last].removesuffix("&") + str(_parse_value(rest))
     raise UnreadableFile("a header is cut short")
 
 
@@ -273,18 +286,22 @@ def _read_plane(stream: BinaryIO, header: dict, start: int) -> np.ndarray:
 
 
 def _format_header(keywords: dict) -> bytes:
-    cards = [
-        f"{keyword:8}= {_format_value(value)}"
-        for keyword, value in keywords.items()
-        if value is not None and (isinstance(value, str) or isfinite(value))
-    ]
-    text = "".join(card.ljust(CARD) for card in [*cards, "END"])
+    """Strings are kept whole: if one does not fit a card as it is, the header encodes them."""
+    strings = [value.replace("'", "''") for value in keywords.values() if isinstance(value, str)]
+    plain = all(re.fullmatch(rf"[ -~]{{0,{STRING_ROOM}}}(?<! )", text) for text in strings)
+    cards, awkward = [], []
+    for keyword, value in (keywords if plain else keywords | LONG_STRINGS).items():
+        if not plain and keyword in keywords and isinstance(value, str):
+            *parts, last = re.findall(f".{{1,{STRING_ROOM - 1}}}", quote(value, ":")) or [""]
+            starts = [f"{keyword:8}= ", *["CONTINUE  "] * len(parts)]
+            awkward += map("{}'{}'".format, starts, [*(f"{part}&" for part in parts), last])
+        elif value is not None and (isinstance(value, str) or isfinite(value)):
+            cards.append(f"{keyword:8}= {_format_value(value)}")
+    text = "".join(card.ljust(CARD) for card in [*cards, *awkward, "END"])
     return (text + " " * (-len(text) % BLOCK)).encode("ascii")
 
 
 def _format_value(value: str | bool | int | float) -> str:
     if isinstance(value, str):
-        # A card has room for 68 printable ASCII characters, and a doubled quote stays whole.
-        text = re.sub(r"[^ -~]", "?", value).replace("'", "''")[:68]
-        return f"'{text[: len(text) - text.count(chr(39)) % 2]:8}'"
+        return "'{:8}'".format(value.replace("'", "''"))
     return ("FT"[value] if isinstance(value, bool) else repr(value).upper()).rjust(20)

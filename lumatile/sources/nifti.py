@@ -8,6 +8,7 @@ import gzip
 import zlib
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from itertools import chain
 from math import isfinite, prod
 from typing import BinaryIO
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lumatile.operators.arrow import GEOMETRY, map_groups, map_rows
 from lumatile.operators.tiles import BOX, values_of
-from lumatile.sources.files import UnreadableFile, create_file, open_file, qualified, written_files
+from lumatile.sources.files import UnreadableFile, create_file, open_file, write_files
 
 HEADER_SIZE, DATA_START = 348, 352
 # The header fields in use, with their types and byte offsets.
@@ -31,6 +32,7 @@ HEADER_FIELDS = {
     "vox_offset": ("<f4", 108),
     "scl_slope": ("<f4", 112),
     "scl_inter": ("<f4", 116),
+    "descrip": ("S80", 148),
     "sform_code": ("<i2", 254),
     "srow": ("<12f4", 280),
     "magic": ("S4", 344),
@@ -87,10 +89,11 @@ def read_nifti(files: DataFrame, keys: Sequence[str] = ("file_path",)) -> DataFr
         try:
             header, kind, start = _check_file(file)
         except UnreadableFile as error:
-            yield str(error), *[None] * 8
+            yield str(error), *[None] * 9
             return
         *extent, n_vols = _sizes(header)
         slope, intercept = float(header["scl_slope"]), float(header["scl_inter"])
+        note = header["descrip"].decode("latin-1")
         with _open_image(file) as stream:
             stream.seek(start)
             for vol in range(n_vols):
@@ -100,10 +103,10 @@ def read_nifti(files: DataFrame, keys: Sequence[str] = ("file_path",)) -> DataFr
                     if isfinite(slope) and slope != 0:
                         values = values * slope + intercept
                 values[np.isinf(values)] = np.nan
-                facts = vol, n_vols, int(header["dim"][0]), _affine(header)
+                facts = vol, n_vols, int(header["dim"][0]), _affine(header), note
                 yield None, *facts, extent, (0, 0, 0), extent, values
 
-    facts = "vol int, n_vols int, rank int, affine array<double>"
+    facts = "vol int, n_vols int, rank int, affine array<double>, note string"
     returns = f"reason string, {facts}, extent array<int>, {BOX}, data array<double>"
     return map_rows(files, decode, returns, keys)
 
@@ -116,23 +119,27 @@ def write_nifti(
     affine: Column,
     datatype: str = "float32",
     order: str | None = None,
+    adding: bool = False,
 ) -> DataFrame:
     """Write one gzipped file per key from whole-volume tiles, and return the files.
 
     With `order` the files are 4-D, and every row must carry `depth`, its file's number of
     volumes. Each volume is compressed where it lies, as a gzip member of its own; the task that
-    owns a file only streams those members out in order.
+    owns a file only streams those members out in order. A column `note`, of at most 79 ASCII
+    characters, goes into the header. No size may exceed MAX_AXIS; see `too_large`.
+
+    Unless they are only `adding`, the files take the place of earlier ones in the folder, as
+    `files.write_files` describes.
     """
-    root = qualified(volumes.sparkSession, folder)
     kind = np.dtype(datatype).newbyteorder("<")
 
     def compress(volume):
         yield (gzip.compress(values_of(volume).astype(kind).tobytes("F"), 1, mtime=0),)
 
-    def write(members):
+    def write(root, members):
         first = next(members)
         sizes = [*first.extent, first.depth] if order else first.extent
-        header = _format_header(sizes, datatype, first.affine)
+        header = _format_header(sizes, datatype, first.affine, getattr(first, "note", ""))
         with create_file(root, first.file_path) as stream:
             stream.write(gzip.compress(header, mtime=0))
             for volume in chain([first], members):
@@ -141,13 +148,22 @@ def write_nifti(
         yield (size,)
 
     sequence = [order, "depth"] if order else []
-    named = volumes.select(
-        *keys, file_path.alias("file_path"), affine.alias("affine"), *sequence, *GEOMETRY, "data"
-    )
-    labels = [*keys, "file_path", "affine", *sequence, "extent"]
-    members = map_rows(named, compress, "member binary", labels)
-    manifest = map_groups(members, [*keys, "file_path"], write, "n_bytes bigint", sequence[:1])
-    return written_files(manifest, root)
+    notes = [name for name in volumes.columns if name == "note"]
+    labels = [*keys, "file_path", "affine", *sequence, *notes]
+    named = volumes.withColumns({"file_path": file_path, "affine": affine})
+    named = named.select(*labels, *GEOMETRY, "data")
+    members = map_rows(named, compress, "member binary", [*labels, "extent"])
+
+    def write_all(root: str) -> DataFrame:
+        files = [*keys, "file_path"]
+        return map_groups(members, files, partial(write, root), "n_bytes bigint", sequence[:1])
+
+    return write_files(volumes.sparkSession, folder, write_all, adding)
+
+
+def too_large(*sizes: Column | str) -> Column:
+    """Whether an image of these sizes is more than the format can hold."""
+    return F.greatest(*sizes) > MAX_AXIS
 
 
 @contextmanager
@@ -205,7 +221,9 @@ def _affine(header: np.void) -> np.ndarray | None:
     return np.where(np.isfinite(rows), rows, np.nan) if header["sform_code"] else None
 
 
-def _format_header(sizes: Sequence[int], datatype: str, affine: np.ndarray | None) -> bytes:
+def _format_header(
+    sizes: Sequence[int], datatype: str, affine: np.ndarray | None, note: str
+) -> bytes:
     if max(sizes) > MAX_AXIS:
         raise ValueError(f"NIfTI-1 cannot hold an image of sizes {sizes}")
     raw = bytearray(DATA_START)
@@ -214,7 +232,7 @@ def _format_header(sizes: Sequence[int], datatype: str, affine: np.ndarray | Non
     header["dim"] = [len(sizes), *sizes, *[1] * (7 - len(sizes))]
     header["datatype"] = next(code for code, name in DATATYPES.items() if name == datatype)
     header["bitpix"] = 8 * np.dtype(datatype).itemsize
-    header["pixdim"] = 1
+    header["pixdim"], header["descrip"] = 1, note.encode("ascii")
     if affine is not None:
         header["sform_code"], header["srow"] = 1, affine
         header["pixdim"][1:4] = np.linalg.norm(affine.reshape(3, 4)[:, :3], axis=0)
