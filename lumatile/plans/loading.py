@@ -4,12 +4,14 @@ A `source` is a folder, or a table of files or lines. Rejects are stored beside
 rows, under `outcome=rejected`, each with its `reason`.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumatile.functions.paths import SCAN_NAME, ccd_of, name_in_subject_folder, subject_of, visit_of
 from lumatile.model import EXPOSURE
-from lumatile.operators.image_set import latest
 from lumatile.operators.mri.gradients import gradient_rows, parse_gradient_files
 from lumatile.operators.staging import checkpoint
 from lumatile.sources import fits, nifti, planes, text_dumps
@@ -17,7 +19,6 @@ from lumatile.sources.files import file_table
 from lumatile.sources.store import Table, clustered_by, save
 
 Source = str | DataFrame
-LINE_ORDER = ["file_id", "line_no"]
 
 
 def file_inventory(spark: SparkSession, scans: Source, exposures: Source) -> DataFrame:
@@ -78,16 +79,15 @@ def catalog_nifti(spark: SparkSession, source: Source, output: str) -> DataFrame
 
 def load_stack_dumps(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """The samples (x, y, t, v) of dumps of a stitched image. A later line corrects an earlier."""
-    parsed = text_dumps.parse_stack_lines(text_dumps.read_lines(spark, source, "file_id"))
-    current = latest(_accepted_lines(parsed, output), ["x", "y", "t"], LINE_ORDER)
-    return current.where("v IS NOT NULL").drop(*LINE_ORDER)
+    lines = text_dumps.read_lines(spark, source, "file_id", _slim(text_dumps.parse_stack_lines))
+    return lines.latest(_accepted(lines, output), ["x", "y", "t"]).where("v IS NOT NULL")
 
 
 def load_ccd_dumps(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Load dumps of sensor pixels into the table `pixels`, by visit."""
-    parsed = text_dumps.parse_ccd_lines(text_dumps.read_lines(spark, source, "file_id"))
-    current = latest(_accepted_lines(parsed, output), [*EXPOSURE, "x", "y"], LINE_ORDER)
-    return save(current.drop(*LINE_ORDER), f"{output}/pixels", clustered_by(*EXPOSURE, "y", "x"))
+    lines = text_dumps.read_lines(spark, source, "file_id", _slim(text_dumps.parse_ccd_lines))
+    current = lines.latest(_accepted(lines, output), [*EXPOSURE, "x", "y"])
+    return save(current, f"{output}/pixels", clustered_by(*EXPOSURE, "y", "x"))
 
 
 def load_series_dumps(
@@ -97,18 +97,24 @@ def load_series_dumps(
 
     In a folder, a subject's dump is a file `<subject>.csv` or a folder `subject_id=<subject>`.
     """
-    lines = text_dumps.read_lines(spark, source, "subject_id", text_dumps.SUBJECT_IN_PATH)
-    parsed = text_dumps.parse_series_lines(lines.distinct(), length)
-    series = _accepted_lines(parsed, output).withColumnRenamed("line_no", "voxel")
+    source = source.distinct() if isinstance(source, DataFrame) else source
+    parse = _slim(partial(text_dumps.parse_series_lines, length=length))
+    lines = text_dumps.read_lines(spark, source, "subject_id", parse, text_dumps.SUBJECT_IN_PATH)
+    series = _accepted(lines, output).withColumnRenamed("line_no", "voxel")
     return save(series, f"{output}/series", clustered_by("subject_id", "voxel"))
 
 
-def _accepted_lines(parsed: DataFrame, output: str) -> DataFrame:
-    """Parse once, store the rejected lines as `rejected_lines` and pass the others on."""
-    parsed = checkpoint(parsed.withColumn("line", F.expr("if(reason IS NULL, NULL, line)")))
-    rejected = parsed.where("reason IS NOT NULL").select(*parsed.columns[:2], "line", "reason")
+def _slim(parse: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+    """The same parser, keeping the text of a line only if it is rejected."""
+    return lambda lines: parse(lines).withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
+
+
+def _accepted(lines: text_dumps.Lines, output: str) -> DataFrame:
+    """Store the rejected lines as `rejected_lines` and pass the others on."""
+    rejected = lines.table.where("reason IS NOT NULL")
+    rejected = rejected.select(lines.key, "line_no", "line", "reason")
     save(rejected.distinct(), f"{output}/rejected_lines")
-    return parsed.where("reason IS NULL").drop("line", "reason")
+    return lines.table.where("reason IS NULL").drop("line", "reason")
 
 
 def load_planes(dumps: DataFrame, output: str) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from lumatile.functions.indexing import holds_shape
 from lumatile.functions.text import parse_number
 from lumatile.model import EXPOSURE
-from lumatile.operators.arrow import from_arrays
+from lumatile.operators.arrow import GEOMETRY, from_arrays, map_groups, map_rows
 from lumatile.operators.image_set import image_set
 from lumatile.operators.sky.exposures import PLANES, SIZE
+from lumatile.operators.tiles import BOX, SQUARE_SIDE
 
 
 def decode_planes(dumps: DataFrame) -> DataFrame:
@@ -41,25 +42,45 @@ def _unpack_floats(payloads: pa.Array) -> pa.Array:
     return from_arrays(finite, pa.list_(pa.float64()))
 
 
-def zip_planes(planes: DataFrame) -> DataFrame:
-    """Join decoded planes into exposures, with a `reason` where they do not make one.
+def zip_planes(planes: DataFrame, strip_pixels: int | None = SQUARE_SIDE**2) -> DataFrame:
+    """Join decoded planes into tiles of exposures, or one row with a `reason` where they make none.
 
-    Whole planes meet, three to a group, so no join by pixel is needed. A mask value that is not
-    a whole number of 16 bits becomes null.
+    Planes are cut into strips of whole rows, about `strip_pixels` each, and meet three to a group.
+    With None, an exposure is a single tile. A mask value that is not a whole number of 16 bits
+    becomes null.
     """
-    wanted = planes.where(F.col("plane").isin(PLANES))
-    gathered = wanted.groupBy(*EXPOSURE).agg(
-        F.max("width").alias("width"),
-        F.max("height").alias("height"),
-        F.expr("min(width) = max(width) AND min(height) = max(height) AS same_size"),
-        *(F.expr(f"first(if(plane = '{name}', data, NULL), true) AS {name}") for name in PLANES),
-    )
-    missing = " ".join(f"WHEN {name} IS NULL THEN 'no_{name}_plane'" for name in PLANES)
-    return gathered.selectExpr(
+
+    def cut(dump):
+        if dump.data is None:
+            yield 0, None
+            return
+        step = max(strip_pixels // dump.width, 1) if strip_pixels else dump.height
+        for top in range(0, dump.height, step):
+            yield top, dump.data[top * dump.width : (top + step) * dump.width]
+
+    def join(group):
+        strips = {strip.plane: strip for strip in group}
+        missing = [name for name in PLANES if name not in strips or strips[name].data is None]
+        sizes = {(strip.width, strip.height) for strip in strips.values()}
+        (width, height), top = max(sizes), next(iter(strips.values())).top
+        if not missing and len(sizes) == 1:
+            box = (height, width), (top, 0), (strips["image"].data.size // width, width)
+            yield width, height, None, *box, *(strips[name].data for name in PLANES)
+        elif top == 0:
+            reason = f"no_{missing[0]}_plane" if missing else "sizes_differ"
+            yield width, height, reason, *[None] * 6
+
+    labels = [*EXPOSURE, "plane", *SIZE]
+    wanted = planes.where(F.col("plane").isin(PLANES)).select(*labels, "data")
+    strips = map_rows(wanted, cut, "top int, data array<double>", labels)
+    returns = f"""width int, height int, reason string, extent array<int>, {BOX},
+                  {", ".join(f"{name} array<double>" for name in PLANES)}"""
+    return map_groups(strips, [*EXPOSURE, "top"], join, returns).selectExpr(
         *EXPOSURE,
         *SIZE,
+        *GEOMETRY,
         "image",
         "variance",
         "transform(mask, m -> if(m BETWEEN 0 AND 65535 AND m = rint(m), int(m), NULL)) AS mask",
-        f"CASE {missing} WHEN NOT same_size THEN 'sizes_differ' END AS reason",
+        "reason",
     )

@@ -3,6 +3,9 @@
 Parsers take a table of lines and return every line, with a `reason` on those that are rejected.
 """
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +20,8 @@ from lumatile.functions.text import (
 )
 from lumatile.model import SUBJECT
 from lumatile.operators.arrow import map_groups, map_rows
-from lumatile.operators.staging import checkpoint, stage
+from lumatile.operators.image_set import latest
+from lumatile.operators.staging import stage
 from lumatile.operators.tiles import SQUARE_SIDE, as_tiles, cubes, cut_tiles, pieces
 from lumatile.sources.files import claim
 
@@ -32,17 +36,54 @@ LAST_NUMBER_IN_NAME = r"([0-9]{1,18})[^0-9/]*\z"
 SUBJECT_IN_PATH = r"/(?:subject_id=|(?=[0-9]+\.[^/]*\z))(-?[0-9]{1,18})"
 
 
+@dataclass(frozen=True)
+class Lines:
+    """Checkpointed lines, numbered by `key` and line_no, with a range that holds each of these."""
+
+    table: DataFrame
+    key: str
+    keys: range
+    line_numbers: range
+
+    def latest(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Of some of these rows, the values of the last line in each group.
+
+        Where a line's place fits one long, as it nearly always does, this needs no sorting.
+        """
+        order = [self.key, "line_no"]
+        per_key = self.line_numbers.stop - self.line_numbers.start
+        if (self.keys.stop - self.keys.start) * per_key >= 1 << 63:
+            return latest(rows, by, order).drop(*order)
+        place = (F.col(self.key) - self.keys.start) * per_key
+        place += F.col("line_no") - self.line_numbers.start
+        values = [name for name in rows.columns if name not in (*by, *order)]
+        return rows.groupBy(*by).agg(*(F.max_by(name, place).alias(name) for name in values))
+
+
 def read_lines(
-    spark: SparkSession, source: str | DataFrame, key: str, key_pattern: str = LAST_NUMBER_IN_NAME
-) -> DataFrame:
-    """A table of `key`, line_no and line, as it is or from a folder of text files.
+    spark: SparkSession,
+    source: str | DataFrame,
+    key: str,
+    parse: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    key_pattern: str = LAST_NUMBER_IN_NAME,
+) -> Lines:
+    """Parse, once, a table of `key`, line_no and line, or a folder of text files.
 
     The key is the number that `key_pattern` finds in a file's path, or 0. Files that share a key
-    are parts of one dump, in path order. Large files stay split: one pass counts each split's
-    lines, and only those counts are accumulated.
+    are parts of one dump, in path order. Large files stay split: each split's lines are counted,
+    and only those counts are accumulated.
     """
+
+    def ends(name: str) -> Column:
+        return F.expr(f"concat(coalesce(min({name}), 0), ' ', coalesce(max({name}), 0))")
+
+    def as_range(observed: str) -> range:
+        low, high = map(int, observed.split())
+        return range(low, high + 1)
+
     if isinstance(source, DataFrame):
-        return source
+        lines = stage(parse(source), keys=ends(key), line_numbers=ends("line_no"))
+        return Lines(lines.table, key, **{k: as_range(v) for k, v in lines.metrics.items()})
     text = spark.read.text(str(source), lineSep="\n", recursiveFileLookup=True).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("path"),
@@ -50,8 +91,8 @@ def read_lines(
         F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
     )
-    lines = checkpoint(text)
-    splits = lines.groupBy("split", "path", "offset").agg(
+    lines = stage(parse(text))
+    splits = lines.table.groupBy("split", "path", "offset").agg(
         F.count("*").alias("length"), F.min("place").alias("first_place")
     )
     number = F.regexp_extract("path", key_pattern, 1).try_cast("long")
@@ -59,8 +100,11 @@ def read_lines(
     shifts = splits.withColumn(key, F.coalesce(number, F.lit(0))).select(
         "split", key, (before - F.col("length") - F.col("first_place")).alias("shift")
     )
-    numbered = lines.join(stage(shifts).side(), "split")
-    return numbered.select(key, (F.col("place") + F.col("shift")).alias("line_no"), "line")
+    shifts = stage(shifts, keys=ends(key))
+    parsed = [name for name in lines.table.columns if name not in text.columns[1:]]
+    numbered = lines.table.join(shifts.side(), "split")
+    numbered = numbered.selectExpr(key, "place + shift AS line_no", *parsed)
+    return Lines(numbered, key, as_range(shifts.metrics["keys"]), range(lines.rows))
 
 
 def parse_stack_lines(lines: DataFrame) -> DataFrame:

@@ -12,13 +12,14 @@ from lumatile.model import NO_DATA, SUBJECT
 from lumatile.operators import arrow
 from lumatile.operators.sky.exposures import image_tiles
 from lumatile.plans import loading
+from lumatile.plans.exports import export_scans
 from lumatile.sources import fits, nifti, text_dumps
-from lumatile.sources.files import file_table
+from lumatile.sources.files import file_table, read_manifest
 from lumatile.sources.store import save
 from lumatile.sources.tables import read_table
 from tests.support.compare import assert_same_rows, executed_plan, rows_of
 from tests.support.file_formats import AFFINE, decode_fits, decode_nifti, write_files
-from tests.support.phantoms import exposure_upload, frame, image_frame
+from tests.support.phantoms import exposure_upload, frame, image_frame, volume_upload
 
 
 @pytest.mark.parametrize(
@@ -60,7 +61,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, setting
     files = {f"v2/dump-{key}.csv": "\n".join(lines) for key, lines in dumps.items()}
     folder = write_files(tmp_path, files)
     expected = [(key, i, line) for key, lines in dumps.items() for i, line in enumerate(lines)]
-    assert rows_of(text_dumps.read_lines(spark, folder, "file_id")) == expected
+    assert rows_of(text_dumps.read_lines(spark, folder, "file_id").table) == expected
 
 
 def test_rejected_lines_are_quarantined(spark, tmp_path, output):
@@ -121,6 +122,35 @@ def test_an_exported_fits_file_follows_the_standard(spark, output):
     np.testing.assert_array_equal(values, [[1.5, np.nan], [np.inf, 2], [NO_DATA, 0x8001]])
 
 
+@pytest.mark.parametrize("pointing", ["it's é 100%41 & " * 13, "x" * 68, "'" * 35, "pad ", ""])
+def test_any_header_string_survives_an_export(spark, output, pointing):
+    upload = exposure_upload(1, 1, 1, np.zeros((1, 1)), pointing=pointing, band="g%20&")
+    files = fits.write_exposures(frame(spark, "ccd_exposures", [upload]), output)
+    assert rows_of(fits.read_fits_headers(files), "pointing", "band") == [(pointing, "g%20&")]
+    assert next(Path(output).rglob("*.fits")).read_bytes()[:2880].decode("ascii").isprintable()
+
+
+def test_a_smaller_export_retires_the_files_that_it_lacks(spark, output):
+    for ccds in ([1, 2, 3], [2], [1, 2]):
+        uploads = [exposure_upload(ccd, 1, ccd, np.zeros((1, 1))) for ccd in ccds]
+        written = fits.write_exposures(frame(spark, "ccd_exposures", uploads), output)
+        assert rows_of(file_table(spark, output), "file_path") == rows_of(written, "file_path")
+    retired = read_manifest(spark, output).where("retired")
+    assert rows_of(retired, "file_path") == [("sky/0000001/instcal0000001.3.fits",)]
+
+
+def test_a_scan_too_large_for_the_format_is_recorded_and_the_others_written(spark, output):
+    small = np.ones((2, 2, 2))
+    uploads = [volume_upload(-1, 1, 0, np.ones((2, 32768, 2))), volume_upload(-2, 3, 0, small)]
+    uploads += [volume_upload(vol, 2, vol, small) for vol in range(32768)]
+
+    files = export_scans(frame(spark, "dwi_volumes", uploads), output)
+
+    assert rows_of(files, "file_path") == [("dmri/3/data.nii.gz",)]
+    rejected = rows_of(spark.read.parquet(f"{output}/rejected_subjects"))
+    assert rejected == [(1, "too_large_for_nifti"), (2, "too_large_for_nifti")]
+
+
 def test_an_exported_nifti_file_follows_the_standard(spark, output):
     scan = np.random.default_rng(0).normal(size=(2, 3, 4, 5)).astype("f4")
     volumes = image_frame(spark, {(7, 3 * vol): scan[..., vol] for vol in (4, 1, 0, 3, 2)}, "float")
@@ -158,6 +188,10 @@ def test_a_folder_that_holds_other_data_is_never_overwritten(spark, tmp_path):
         save(spark.range(1), folder)
     with pytest.raises(FileExistsError):
         text_dumps.write_ccd_lines(image_tiles(frame(spark, "ccd_exposures", [])), folder)
+    with pytest.raises(FileExistsError):
+        fits.write_exposures(frame(spark, "ccd_exposures", []), folder)
+    with pytest.raises(FileExistsError):
+        nifti.write_nifti(image_frame(spark, {}), folder, SUBJECT, F.lit("a.nii"), F.lit(AFFINE))
     assert [path.name for path in Path(folder).iterdir()] == ["notes.txt"]
 
 
