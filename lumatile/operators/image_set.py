@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from lumatile.operators.staging import checkpoint, join_side, stage
 
 COPY_ID = "copy_id"
+# A catalog may have this hash of each image's content.
+DIGEST = "digest"
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,7 @@ class ImageSet:
 
     def load(self) -> DataFrame:
         """The catalog's images with their pixels."""
-        wanted = join_side(self.catalog, self.max_images)
+        wanted = join_side(self.catalog.drop(DIGEST), self.max_images)
         return self.pixels.join(wanted, self.link).drop(COPY_ID)
 
     def where(self, condition: Column | str) -> "ImageSet":
@@ -52,12 +54,21 @@ class ImageSet:
         """Add `depth`, the number of images that share the keys."""
         return self.attach(self.catalog.groupBy(*keys).agg(F.count("*").alias("depth")), keys)
 
+    def fingerprints(self, keys: Sequence[str], *recipe: Column | str) -> DataFrame:
+        """Per key, a `fingerprint` of its images' contents and of what else decides a result."""
+        return self.catalog.groupBy(*keys).agg(fingerprint_of(DIGEST, *recipe))
+
     def staged(self) -> "ImageSet":
         """Checkpoint the catalog, ahead of using it several times."""
         catalog = stage(self.catalog)
         return replace(self, catalog=catalog.table, max_images=catalog.rows)
 
 
+def fingerprint_of(*columns: Column | str) -> Column:
+    """An aggregate that changes with any of a group's distinct rows, but not with their order."""
+    return F.bit_xor(F.xxhash64(*columns)).alias("fingerprint")
+
+
 def image_set(catalog: DataFrame, pixels: DataFrame, link: Sequence[str]) -> ImageSet:
     """Checkpoint and count a catalog, and pair it with its pixels."""
     staged = stage(catalog)

@@ -10,23 +10,25 @@ from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lumatile.model import SUBJECT
 from lumatile.operators.arrow import map_rows
-from lumatile.operators.mri.masking import with_mask
+from lumatile.operators.staging import join_side, salted_join, stage
 from lumatile.operators.stencils import noise_level
 from lumatile.operators.tiles import (
     BOX,
-    CUBE_SIDE,
     bounding_box,
     box_slices,
-    cubes,
     labels_of,
     padded,
-    pieces,
     plane_ddl,
     values_of,
 )
 
+# A mask tile is copied once for every so many volumes of its scan.
+VOLUMES_PER_MASK_COPY = 6
+
 
 @dataclass(frozen=True)
 class NonLocalMeans:
@@ -49,32 +51,51 @@ def denoise(
     volumes: DataFrame,
     masks: DataFrame,
     method: NonLocalMeans = NonLocalMeans(),
-    side: int = CUBE_SIDE,
+    *,
+    brain_only: bool = False,
 ) -> DataFrame:
-    """Denoised tiles of whole volumes: 0 outside the subject's mask, no rows without a mask.
+    """Denoised tiles of whole volumes, cut like their masks; no rows without a mask.
 
-    Each volume's noise level is measured before it is cut, so the cuts do not show.
+    Outside the mask they are 0. With `brain_only` they are null there, and tiles wholly outside
+    are left out. Such tiles are never cut or shuffled: a volume first learns which of its tiles
+    hold some brain. Each volume's noise level is measured before it is cut, so cuts do not show.
     """
+    halo = method.halo
 
     def cut(volume):
-        sigma = noise_level(values_of(volume))
-        for tile in pieces(volume, cubes(side), method.halo):
-            yield sigma, tile.origin, tile.shape, tile.data
+        values = values_of(volume)
+        sigma = noise_level(values)
+        for origin, shape in volume.occupied.reshape(-1, 2, values.ndim):
+            start = np.maximum(origin - halo, 0)
+            yield sigma, origin, shape, values[box_slices(start, origin + shape + halo - start)]
 
     def restore(tile):
-        inside, result = values_of(tile, "inside"), np.zeros(tile.shape)
-        if inside.any():
-            origin, shape = bounding_box(inside)
-            reach = box_slices(origin, [length + 2 * method.halo for length in shape])
-            window = padded(tile, method.halo, "mirror")[reach].astype(float)
-            wanted = np.pad(inside[box_slices(origin, shape)], method.halo)
-            result[inside] = _restored_values(window, wanted, tile.sigma, method)
+        inside = values_of(tile, "inside")
+        result = np.full(tile.shape, np.nan if brain_only else 0.0)
+        origin, shape = bounding_box(inside)
+        window = padded(tile, halo, "mirror")[box_slices(origin, np.add(shape, 2 * halo))]
+        wanted = np.pad(inside[box_slices(origin, shape)], halo)
+        result[inside] = _restored_values(window.astype(float), wanted, tile.sigma, method)
         yield (result,)
 
-    labels = labels_of(volumes)
-    tiles = map_rows(volumes, cut, f"sigma double, {BOX}, {plane_ddl(volumes, ['data'])}", labels)
-    masked = with_mask(tiles, masks)
-    return map_rows(masked, restore, "data array<double>", [*labels, "origin", "shape"])
+    masks = stage(masks.selectExpr(*SUBJECT, "origin", "shape", "data AS inside"))
+    has_brain, labels = F.array_contains("inside", True), labels_of(volumes)
+    boxes = F.expr("flatten(collect_list(concat(origin, shape))) AS occupied")
+    ways = volumes.groupBy(*SUBJECT).agg(F.ceil(F.count("*") / VOLUMES_PER_MASK_COPY).alias("ways"))
+    plans = masks.table.where(has_brain).groupBy(*SUBJECT).agg(boxes).join(ways, SUBJECT)
+    plans = stage(plans, longest=F.expr("coalesce(max(size(occupied)), 0)"))
+    plans = join_side(plans.table, plans.rows, plans.metrics["longest"])
+
+    returns = f"sigma double, {BOX}, {plane_ddl(volumes, ['data'])}"
+    tiles = map_rows(volumes.join(plans, SUBJECT), cut, returns, [*labels, "ways"])
+    brains = masks.table.where(has_brain).drop("shape").join(plans.drop("occupied"), SUBJECT)
+    masked = salted_join(tiles, brains, [*SUBJECT, "origin"], "vol")
+    denoised = map_rows(masked, restore, "data array<double>", [*labels, "origin", "shape"])
+    if brain_only:
+        return denoised
+    empty = join_side(masks.table.where(~has_brain).drop("inside"), masks.rows, max_entries=3)
+    zeros = F.expr("array_repeat(0D, aggregate(shape, 1, (cells, n) -> cells * n)) AS data")
+    return denoised.unionByName(volumes.select(*labels).join(empty, SUBJECT).select("*", zeros))
 
 
 def _restored_values(

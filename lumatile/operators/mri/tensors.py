@@ -32,6 +32,8 @@ RANK_TOLERANCE = 1e-6
 MIN_ATTENUATION = 1e-6
 # Up to this ratio between a voxel's weights, the normal equations are accurate enough.
 MAX_WEIGHT_RATIO = 1e4
+# Beyond that, singular values up to this share of the largest count as 0.
+SINGULAR_CUT = 1e-15
 MASK_VOL = -1
 
 
@@ -66,7 +68,8 @@ def fit_tensors(
 
     A `weighted` fit weighs each volume by the signal that the ordinary fit predicts. With
     `masks`, the plane `inside` tells the brain, and all other planes are 0 outside it. Subjects
-    without a mask then drop out, unless `fit_outside` asks to fit every voxel regardless.
+    without a mask then drop out, unless `fit_outside` asks to fit every voxel regardless. Blocks
+    in which the signal is all null, as outside the brain it may be, are left out.
     """
 
     def fit(group):
@@ -90,6 +93,7 @@ def fit_tensors(
         as_volume = {"vol": F.lit(MASK_VOL), "data": F.col("data").cast("array<float>")}
         tiles = tiles.unionByName(masks.join(depths, SUBJECT).withColumns(as_volume), True)
     blocks = cut_tiles(tiles.withColumn("side", side_for_depth("depth")), cubes("side"))
+    blocks = blocks.where("data[0] IS NOT NULL OR array_max(data) IS NOT NULL")
     planes = ", ".join(f"{name} array<double>" for name in COEFFICIENTS)
     returns = f"min_diffusivity double, inside array<boolean>, {planes}"
     return map_groups(blocks, [*SUBJECT, *GEOMETRY], fit, returns, ["vol"])
@@ -168,8 +172,8 @@ def _solve(design: np.ndarray, logs: np.ndarray, weighted: bool) -> np.ndarray:
         mild = weights.min(axis=1) * MAX_WEIGHT_RATIO > 1
         residuals = logs - predicted
         fitted[mild] += _normal_equations(basis, weights[mild] ** 2, residuals[mild])
-        for i in np.flatnonzero(~mild):
-            fitted[i] += np.linalg.lstsq(weights[i, :, None] * basis, weights[i] * residuals[i])[0]
+        inverses = np.linalg.pinv(weights[~mild, :, None] * basis, SINGULAR_CUT)
+        fitted[~mild] += np.einsum("vcn,vn->vc", inverses, weights[~mild] * residuals[~mild])
     return fitted / singular @ rotation
 
 

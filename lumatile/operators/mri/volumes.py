@@ -12,7 +12,7 @@ from lumatile.functions.indexing import holds_shape
 from lumatile.functions.pixels import all_finite
 from lumatile.model import SUBJECT, VOLUME, XYZ
 from lumatile.operators.arrow import GEOMETRY
-from lumatile.operators.image_set import COPY_ID, ImageSet, image_set, latest, with_copy_id
+from lumatile.operators.image_set import COPY_ID, DIGEST, ImageSet, image_set, latest, with_copy_id
 from lumatile.operators.staging import stage
 from lumatile.operators.tiles import as_tiles, to_cells
 
@@ -41,9 +41,11 @@ def kept_volumes(uploads: DataFrame) -> ImageSet:
     """The kept volumes of a table of uploads, as whole-volume tiles."""
     uploads = with_copy_id(uploads)
     link = [*VOLUME, COPY_ID]
-    judged = judge_volumes(with_defect(uploads).select(*link, "upload_id", *SIZES, "defect"))
+    digest = F.xxhash64(*SIZES, "voxels").alias(DIGEST)
+    facts = with_defect(uploads).select(*link, "upload_id", *SIZES, "defect", digest)
+    kept = judge_volumes(facts).where("status = 'kept'").select(*link, DIGEST)
     pixels = as_tiles(uploads, SIZES).select(*link, *GEOMETRY, F.col("voxels").alias("data"))
-    return image_set(judged.where("status = 'kept'").select(*link), pixels, link)
+    return image_set(kept, pixels, link)
 
 
 def floor_signal(volumes: ImageSet, min_signal: float | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from lumatile.operators.mri.gradients import b0_volumes, gradient_rows, parse_gr
 from lumatile.operators.mri.masking import MASK_SCHEMA, brain_masks, mask_sizes
 from lumatile.operators.mri.volumes import kept_volumes
 from lumatile.operators.staging import checkpoint
-from lumatile.plans.resuming import resume_stage
+from lumatile.plans.resuming import resume_stage, with_fingerprints
 from lumatile.plans.screening import screen_subjects
 from lumatile.sources.store import Table, clustered_by, folder_per, save
 
@@ -27,9 +27,9 @@ def store_brain_masks(uploads: DataFrame, gradient_files: DataFrame, output: str
 
 
 def resume_brain_masks(volumes: ImageSet, gradients: DataFrame, output: str) -> DataFrame:
-    """Add the missing masks to `masks`. Returns every mask's size and whether it was `reused`."""
+    """Bring `masks` up to date. Returns every mask's size and whether it was `reused`."""
     table = Table(gradients.sparkSession, f"{output}/masks", MASK_LAYOUT)
-    masks = resume_stage(table, MASK_SCHEMA, b0_volumes(volumes, gradients), brain_masks)
+    masks = resume_stage(table, MASK_SCHEMA, b0_volumes(volumes, gradients), brain_masks, "vol")
     return mask_sizes(masks, "reused")
 
 
@@ -52,7 +52,9 @@ def tensors_from_volumes(
     scans = _accepted_scans(uploads, gradient_files, output, for_fitting=True)
     masks = _store_masks(scans, output)
 
-    denoised = denoise(scans.load().select(*VOLUME, *GEOMETRY, "data"), masks, method)
+    volumes = scans.load().select(*VOLUME, *GEOMETRY, "data")
+    denoised = denoise(volumes, masks, method, brain_only=True)
+    masks = masks.where("array_contains(data, true)")
     fits = tensors.fit_tensors(tensors.with_signal(scans, denoised), masks)
     eigen = tensors.decompose(fits, vectors=3)
 
@@ -72,4 +74,6 @@ def _accepted_scans(
 
 
 def _store_masks(scans: ImageSet, output: str) -> DataFrame:
-    return save(brain_masks(scans.where("is_b0").load()), f"{output}/masks", MASK_LAYOUT)
+    unweighted = scans.where("is_b0")
+    masks = with_fingerprints(brain_masks(unweighted.load()), unweighted, SUBJECT, "vol")
+    return save(masks, f"{output}/masks", MASK_LAYOUT).drop("fingerprint")

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumatile.functions.diffusion import fractional_anisotropy, mean_diffusivity
-from lumatile.functions.paths import SCAN_NAME, name_in_subject_folder, subject_of, subject_path
+from lumatile.functions.paths import SCAN_NAME, name_in_subject_folder, subject_of
 from lumatile.functions.pixels import all_finite
 from lumatile.model import SUBJECT, VOLUME
 from lumatile.operators.arrow import GEOMETRY
-from lumatile.operators.image_set import ImageSet, among_first
+from lumatile.operators.image_set import DIGEST, ImageSet, among_first
 from lumatile.operators.mri import tensors
 from lumatile.operators.mri.denoise import NonLocalMeans, denoise
 from lumatile.operators.mri.gradients import gradient_rows, number_volumes, parse_gradient_files
@@ -24,6 +24,7 @@ from lumatile.sources.nifti import read_nifti, write_nifti
 
 MASK_FILE, DENOISED_FILE = "mask.nii.gz", "denoised.nii.gz"
 MAP_FILES = {"fa.nii.gz": fractional_anisotropy, "md.nii.gz": mean_diffusivity}
+NOTE_LENGTH = 32
 
 
 def maps_from_files(
@@ -37,7 +38,8 @@ def maps_from_files(
 
     Writes mask, denoised, fa and md images to `dmri/<subject>/` under `output`, and the table
     `rejected_subjects`. Masks and denoised scans that an earlier run finished are read back
-    rather than computed; the latter hold doubles, so that a restart changes no result.
+    rather than computed, if their headers name the same inputs and settings. The scans hold
+    doubles, so that a restart changes no result.
     """
     files = _subject_files(spark, source)
     if n_subjects is not None:
@@ -56,7 +58,7 @@ def maps_from_files(
         return denoise(raw, masks, method)
 
     masks = results.reuse_or_make(MASK_FILE, "uint8", scans, make_masks)
-    denoised = results.reuse_or_make(DENOISED_FILE, "float64", scans, make_denoised)
+    denoised = results.reuse_or_make(DENOISED_FILE, "float64", scans, make_denoised, repr(method))
     signal = tensors.with_signal(scans.label(vol=F.col("place")), denoised)
     eigen = checkpoint(tensors.decompose(tensors.fit_tensors(signal, masks)))
     for name, measure in MAP_FILES.items():
@@ -75,32 +77,42 @@ class _ResultFolders:
         """Tiles that have a vol and a depth make 4-D files, and others 3-D ones."""
         order = "vol" if "vol" in tiles.columns else None
         keys = [*VOLUME, "depth"] if order else SUBJECT
-        images = assemble_images(tiles.join(self.affines, SUBJECT), keys, labels=["affine"])
-        path = subject_path("subject_id", name)
-        write_nifti(images, self.output, SUBJECT, path, F.col("affine"), datatype, order)
+        labels = ["affine", *(name for name in tiles.columns if name == "note")]
+        images = assemble_images(tiles.join(self.affines, SUBJECT), keys, labels=labels)
+        folder, path = f"{self.output}/dmri", F.concat("subject_id", F.lit(f"/{name}"))
+        write_nifti(images, folder, SUBJECT, path, F.col("affine"), datatype, order, adding=True)
 
     def reuse_or_make(
-        self, name: str, datatype: str, scans: ImageSet, make: Callable[[ImageSet], DataFrame]
+        self,
+        name: str,
+        datatype: str,
+        scans: ImageSet,
+        make: Callable[[ImageSet], DataFrame],
+        settings: str = "",
     ) -> DataFrame:
-        """Tiles of every subject's image: from its file if that is whole, else made and written."""
-        finished = self._read(name, scans)
+        """Tiles of every subject's image: from its file if that still applies, else made anew."""
+        recipe = "vol", "is_b0", "affine", F.lit(settings)
+        notes = scans.attach(self.affines, SUBJECT).fingerprints(SUBJECT, *recipe)
+        notes = stage(notes.selectExpr(*SUBJECT, "'made from ' || hex(fingerprint) AS note"))
+        notes = join_side(notes.table, notes.rows, max_entries=NOTE_LENGTH)
+        finished = self._read(name, notes)
         if finished is not None:
             scans = scans.exclude(finished.where("vol = 0"), SUBJECT).staged()
         made = checkpoint(make(scans))
-        self.write(name, datatype, made)
+        self.write(name, datatype, made.join(notes, SUBJECT))
         if finished is None:
             return made
         alike = [f"CAST({column} AS {kind})" for column, kind in made.dtypes]
         return made.union(cut_tiles(finished, cubes(CUBE_SIDE)).selectExpr(*alike))
 
-    def _read(self, name: str, scans: ImageSet) -> DataFrame | None:
+    def _read(self, name: str, notes: DataFrame) -> DataFrame | None:
         spark = self.affines.sparkSession
         if not exists(spark, f"{self.output}/dmri"):
             return None
         files = _subject_files(spark, self.output).where(F.col("file_name") == name)
-        wanted = join_side(scans.catalog.select(*SUBJECT), scans.max_images)
-        decoded = read_nifti(files.join(wanted, SUBJECT, "left_semi"), SUBJECT)
-        return checkpoint(decoded.where("reason IS NULL").withColumnRenamed("n_vols", "depth"))
+        decoded = read_nifti(files.join(notes, SUBJECT, "left_semi"), SUBJECT)
+        applying = decoded.join(notes, notes.columns, "left_semi")
+        return checkpoint(applying.withColumnRenamed("n_vols", "depth"))
 
 
 def _subject_files(spark: SparkSession, source: str | DataFrame) -> DataFrame:
@@ -115,9 +127,11 @@ def _accepted_scans(files: DataFrame, output: str) -> tuple[ImageSet, DataFrame]
 
     # A gzip stream cannot be split or skipped through, so it is decoded only once.
     decoded = checkpoint(read_nifti(files.where(F.col("file_name") == SCAN_NAME), SUBJECT))
-    facts = stage(decoded.withColumn("finite", all_finite("data")).drop("data"))
+    tested = {"finite": all_finite("data"), DIGEST: F.xxhash64("extent", "data")}
+    facts = stage(decoded.withColumns(tested).drop("data"))
     pixels = decoded.select(*VOLUME, *GEOMETRY, "data")
-    volumes = ImageSet(facts.table.where("finite").select(*VOLUME), pixels, VOLUME, facts.rows)
+    catalog = facts.table.where("finite").select(*VOLUME, DIGEST)
+    volumes = ImageSet(catalog, pixels, VOLUME, facts.rows)
 
     headers = facts.table.where("vol = 0 OR vol IS NULL")
     scans = tensors.scan_designs(volumes, gradient_rows(parsed))

@@ -1,36 +1,141 @@
 """Restarting a stage from what it has already stored."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lumatile.operators.image_set import ImageSet
-from lumatile.operators.staging import join_side, stage
-from lumatile.sources.files import exists
-from lumatile.sources.store import Table, empty_table
+from lumatile.operators.staging import Staged, join_side, stage
+from lumatile.sources.files import claim, exists
+from lumatile.sources.store import WRITE_OPTIONS, Table, empty_table
+
+
+def with_fingerprints(
+    results: DataFrame, inputs: ImageSet, keys: Sequence[str], *recipe: Column | str
+) -> DataFrame:
+    """Label results with the fingerprint of what they were made from."""
+    fingerprints = join_side(inputs.fingerprints(keys, *recipe), inputs.max_images)
+    return results.join(fingerprints, list(keys))
 
 
 def resume_stage(
-    table: Table, schema: str, inputs: ImageSet, compute: Callable[[DataFrame], DataFrame]
+    table: Table,
+    schema: str,
+    inputs: ImageSet,
+    compute: Callable[[DataFrame], DataFrame],
+    *recipe: Column | str,
 ) -> DataFrame:
     """Run a stage that makes one image per key, but only for the keys that `table` lacks.
 
-    The table has a folder per key. An image is finished if the tiles that can be read from its
-    folder cover all of it, so a cut file or a missing part counts as not done. Finished images
-    are neither computed nor written again. Returns all finished tiles, marked if `reused`.
+    The table has a folder per key. An image is finished if it was made from these inputs by this
+    recipe, and the tiles that can be read from its folder cover all of it; a cut file or a missing
+    part counts as not done. Finished images are neither computed nor written again. Returns the
+    tiles of all the inputs' keys, marked if `reused`.
     """
     spark, key = table.spark, table.layout.folder
-
-    def readable() -> DataFrame:
-        if not exists(spark, table.path):
-            return empty_table(spark, schema)
-        return spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(table.path)
+    schema = StructType.fromDDL(f"{schema}, fingerprint bigint")
 
     covered = "sum(size(data)) = max(aggregate(extent, 1L, (cells, n) -> cells * n)) AS reused"
-    finished = stage(readable().groupBy(key).agg(F.expr(covered)).where("reused"))
+    stored = _readable(spark, table.path, schema).groupBy(key, "fingerprint").agg(F.expr(covered))
+    wanted = inputs.fingerprints([key], *recipe)
+    applying = stored.where("reused").join(wanted, wanted.columns)
+    finished = stage(applying.drop("fingerprint"))
     missing = inputs.exclude(finished.side(), [key]).staged()
     if missing.max_images:
-        table.replace_folders(compute(missing.load()))
+        table.replace_folders(with_fingerprints(compute(missing.load()), missing, [key], *recipe))
     done = missing.catalog.selectExpr(key, "false AS reused").distinct().union(finished.table)
-    return readable().join(join_side(done, finished.rows + missing.max_images), key)
+    tiles = _readable(spark, table.path, schema).drop("fingerprint")
+    return tiles.join(join_side(done, finished.rows + missing.max_images), key)
+
+
+@dataclass(frozen=True)
+class Results:
+    """A stage's rows, and an `index` of their keys with fingerprint, n_rows and `reused`."""
+
+    rows: DataFrame
+    index: DataFrame
+
+
+@dataclass(frozen=True)
+class StageStore:
+    """Results by key, for stages with too many keys for a folder each. Nothing is rewritten.
+
+    A run that changes anything adds `rows/run=<n>` with what it computed, and then `index/run=<n>`,
+    which lists every result that now applies: its fingerprint, its run and its number of rows.
+    """
+
+    spark: SparkSession
+    path: str
+    keys: str
+
+    def complete(
+        self, wanted: DataFrame, compute: Callable[[Staged], DataFrame], schema: StructType | str
+    ) -> Results:
+        """Get the results of `wanted`, distinct keys with the `fingerprint` of their inputs.
+
+        A stored result is reused if it has that fingerprint and all its rows can be read.
+        `compute` is called only if some keys remain, and gets just those.
+        """
+        keys = StructType.fromDDL(self.keys).names
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+        run, entry = self._next_run(), [*keys, "fingerprint", "made_in", "n_rows"]
+        plan = stage(
+            self._plan(wanted, keys, schema, run),
+            missing=F.expr("count_if(made_in IS NULL)"),
+            changed=F.expr("count_if(wanted != listed)"),
+        )
+        index = plan.table.where("wanted").select(*entry, F.isnotnull("made_in").alias("reused"))
+
+        if n_missing := plan.metrics["missing"]:
+            missing = Staged(index.where("NOT reused").select(*keys), n_missing, {})
+            folder = f"{claim(self.spark, self.path)}/rows/run={run}"
+            compute(missing).select(*schema.names).write.options(**WRITE_OPTIONS).parquet(folder)
+            counts = self.spark.read.schema(schema).parquet(folder).groupBy(*keys).count()
+            index = index.join(counts, keys, "left").withColumns(
+                {
+                    "made_in": F.coalesce("made_in", F.lit(run)),
+                    "n_rows": F.coalesce("n_rows", "count", F.lit(0)),
+                }
+            )
+        if n_missing or plan.metrics["changed"]:
+            folder = f"{claim(self.spark, self.path)}/index/run={run}"
+            index.select(*entry).write.parquet(folder)
+            index = self.spark.read.schema(index.select(*entry).schema).parquet(folder)
+            index = index.withColumn("reused", F.col("made_in") != run)
+
+        current = join_side(index.selectExpr(*keys, "made_in AS run"), plan.rows)
+        return Results(self._rows(schema).join(current, current.columns, "semi").drop("run"), index)
+
+    def _plan(self, wanted: DataFrame, keys: list[str], schema: StructType, run: int) -> DataFrame:
+        """The wanted results and the whole stored ones, marked if the last index `listed` them."""
+        wanted = wanted.selectExpr(*keys, "fingerprint", "true AS wanted")
+        entries = f"{self.keys}, fingerprint bigint, made_in int, n_rows bigint, run int"
+        listed = _readable(self.spark, f"{self.path}/index", StructType.fromDDL(entries))
+        found = self._rows(schema).groupBy(*keys, F.col("run").alias("made_in")).count()
+        whole = listed.join(found, [*keys, "made_in"], "left").where("n_rows = nvl(count, 0)")
+        newest = whole.groupBy(*keys, "fingerprint").agg(
+            F.expr("max(made_in) AS made_in"),
+            F.expr("max_by(n_rows, made_in) AS n_rows"),
+            F.expr(f"max(run) = {run - 1} AS listed"),
+        )
+        both = wanted.join(newest, [*keys, "fingerprint"], "full")
+        return both.fillna(False, ["wanted", "listed"])
+
+    def _rows(self, schema: StructType) -> DataFrame:
+        numbered = StructType([*schema, *StructType.fromDDL("run int")])
+        return _readable(self.spark, f"{self.path}/rows", numbered)
+
+    def _next_run(self) -> int:
+        run = 0
+        while any(exists(self.spark, f"{self.path}/{p}/run={run}") for p in ("rows", "index")):
+            run += 1
+        return run
+
+
+def _readable(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    if not exists(spark, path):
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(path)

@@ -72,7 +72,7 @@ def test_noise_scales_with_the_volume_and_sees_its_edges(spark):
 def test_denoising_does_not_depend_on_the_tiles(spark, method, side):
     mask = (IMAGE > 45) & (np.arange(17) > 5)[:, None, None]
     masks = tiles.cut_tiles(image_frame(spark, {(1, 0): mask}, "boolean"), tiles.cubes(side))
-    found = filtered(spark, lambda volumes: denoise(volumes, masks, NonLocalMeans(*method), side))
+    found = filtered(spark, lambda volumes: denoise(volumes, masks, NonLocalMeans(*method)))
     np.testing.assert_allclose(found, mri_model.non_local_means(IMAGE, mask, *method), atol=1e-9)
 
 
