@@ -10,7 +10,8 @@ from lumatile.model import FULL_PATCHES, SkyMap
 from lumatile.operators.mri.gradients import gradient_table
 from lumatile.operators.mri.volumes import kept_volumes
 from lumatile.operators.sky.warping import KERNELS
-from lumatile.plans import coadds, diffusion, diffusion_files, loading, sky
+from lumatile.plans import coadds, diffusion, diffusion_files, exports, loading, sky
+from lumatile.plans.survey import SurveyStore
 from lumatile.plans.uploads import EXPOSURES, VOLUMES, UploadStore
 from lumatile.session import get_session
 from lumatile.sources.tables import read_table
@@ -23,6 +24,7 @@ OPTIONS = {
     "--border": {"type": int, "default": FULL_PATCHES.border, "help": "of a patch, in pixels"},
     "--kernel": {"choices": list(KERNELS), "default": "bilinear", "help": "for resampling"},
     "--psf-target": {"type": float, "help": "first blur all exposures to this width in pixels"},
+    "--no-deblend": {"action": "store_true", "help": "leave sources with several peaks whole"},
     "--once": {"action": "store_true", "help": "stop when all files that are there are done"},
 }
 SKY_MAP = ("--patch-size", "--border")
@@ -55,7 +57,7 @@ def diffusion_tensors(spark: SparkSession, args: Arguments) -> None:
 
 @job()
 def brain_masks(spark: SparkSession, args: Arguments) -> None:
-    """From the tables dwi_volumes and gradient_files to the masks that are still missing."""
+    """From the tables dwi_volumes and gradient_files to the masks that are missing or stale."""
     uploads, files = _tables(spark, args, "dwi_volumes", "gradient_files")
     diffusion.resume_brain_masks(kept_volumes(uploads), gradient_table(files), args.output)
 
@@ -73,6 +75,32 @@ def sky_from_tables(spark: SparkSession, args: Arguments) -> None:
     sky.sources_from_tables(uploads, args.output, _settings(args), args.visits)
 
 
+@job(*SKY_JOB)
+def sky_by_band(spark: SparkSession, args: Arguments) -> None:
+    """From the table rich_exposures to mosaics and coadd images of every band apart."""
+    (uploads,) = _tables(spark, args, "rich_exposures")
+    sky.coadds_by_band(uploads, args.output, _settings(args), args.visits)
+
+
+@job(*SKY_MAP, "--kernel", "--psf-target")
+def resume_sky(spark: SparkSession, args: Arguments) -> None:
+    """From the table ccd_exposures to every stage of the survey, reusing what still applies."""
+    SurveyStore(spark, args.output, _settings(args)).run(*_tables(spark, args, "ccd_exposures"))
+
+
+@job("--no-deblend")
+def calibrate(spark: SparkSession, args: Arguments) -> None:
+    """From the table ccd_exposures to calibrated exposures and their source catalogs."""
+    (uploads,) = _tables(spark, args, "ccd_exposures")
+    sky.catalog_exposures(uploads, args.output, sky.Settings(deblend=not args.no_deblend))
+
+
+@job()
+def export_nifti(spark: SparkSession, args: Arguments) -> None:
+    """From the table dwi_volumes to one 4-D NIfTI file per subject."""
+    exports.export_scans(*_tables(spark, args, "dwi_volumes"), args.output)
+
+
 @job()
 def clipped_coadd_from_csv(spark: SparkSession, args: Arguments) -> None:
     """From a folder of x,y,t,v text dumps to each pixel's sum without outliers."""
@@ -86,10 +114,10 @@ def clipped_coadd_from_warps(spark: SparkSession, args: Arguments) -> None:
     coadds.clipped_coadd_from_warps(pixels, _sky_map(args), args.output)
 
 
-@job(*SKY_MAP)
+@job()
 def refresh_coadds(spark: SparkSession, args: Arguments) -> None:
     """From the tables warp_pixels and warp_headers to the weighted coadds that are out of date."""
-    store = coadds.CoaddStore(spark, args.output, _sky_map(args))
+    store = coadds.CoaddStore(spark, args.output)
     store.refresh(*_tables(spark, args, "warp_pixels", "warp_headers"))
 
 

@@ -17,7 +17,7 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -42,9 +42,17 @@ def map_rows(df: DataFrame, kernel: Callable, returns: str, carry: Sequence[str]
 
 
 def map_groups(
-    df: DataFrame, keys: Sequence[str], kernel: Callable, returns: str, order: Sequence[str] = ()
+    df: DataFrame,
+    keys: Sequence[str],
+    kernel: Callable,
+    returns: str,
+    order: Sequence[str] = (),
+    deal_by: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """Shuffle by `keys` and call `kernel(rows)` with an iterator over each group, in `order`."""
+    """Shuffle by `keys` and call `kernel(rows)` with an iterator over each group, in `order`.
+
+    `deal_by`, which must follow from the keys, brings related groups to the same task.
+    """
     positions = [df.columns.index(name) for name in keys]
 
     def run(rows):
@@ -52,7 +60,7 @@ def map_groups(
             for result in kernel(group):
                 yield (*key, *result)
 
-    ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    ordered = df.repartition(*(deal_by or keys)).sortWithinPartitions(*keys, *order)
     return map_partitions(ordered, run, output_schema(df, keys, returns))
 
 
@@ -67,6 +75,20 @@ def map_partitions(df: DataFrame, kernel: Callable, schema: StructType) -> DataF
     return df.mapInArrow(run, schema)
 
 
+def bundle(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Within each batch, list the other columns by key, so that a shuffle moves arrays."""
+    listed = {name: kind for name, kind in cells.dtypes if name not in keys}
+
+    def run(batches):
+        for batch in batches:
+            groups = pa.table(batch).group_by(list(keys), use_threads=False)
+            bundles = groups.aggregate([(name, "list") for name in listed])
+            yield from bundles.rename_columns({f"{n}_list": n for n in listed}).to_batches()
+
+    lists = ", ".join(f"{name} array<{kind}>" for name, kind in listed.items())
+    return cells.mapInArrow(run, output_schema(cells, keys, lists))
+
+
 def output_schema(df: DataFrame, carry: Sequence[str], returns: str) -> StructType:
     """Some of a table's columns followed by those of a DDL string."""
     carried = [df.schema[name] for name in carry]

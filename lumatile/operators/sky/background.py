@@ -4,6 +4,9 @@ The sky is the median of the clean pixels in coarse square bins, interpolated bi
 the bins' centres. Each exposure is one row, so nothing is shuffled.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -16,6 +19,17 @@ BIN_SIZE = 16
 FIRST_TILE = "core IS NULL OR core[0] = 0 AND core[1] = 0"
 
 
+class Inspection(NamedTuple):
+    """More to learn from an exposure while it is at hand.
+
+    `run` takes the sky-subtracted clean values and their variances, and gives a value for each
+    column of `returns`. The last of them, which may be large, is put on the first tile only.
+    """
+
+    returns: tuple[str, ...]
+    run: Callable[[np.ndarray, np.ndarray], tuple]
+
+
 def subtract_background(
     exposures: DataFrame,
     bin_size: int = BIN_SIZE,
@@ -23,6 +37,7 @@ def subtract_background(
     overlap: int = 0,
     side: int = SQUARE_SIDE,
     keep_background: bool = False,
+    inspection: Inspection = Inspection((), lambda values, variance: ()),
 ) -> DataFrame:
     """Exposures without their sky, as tiles labelled with sky_level, n_clean and residual_rms.
 
@@ -35,29 +50,31 @@ def subtract_background(
         reason = getattr(exposure, "reason", None)
         if reason is None:
             raw = source.read(exposure)
-            values = raw.usable(NOT_CLEAN).image
+            values, noise, _ = raw.usable(NOT_CLEAN)
             clean = ~np.isnan(values)
             reason = None if clean.any() else "no_clean_pixels"
         if reason is not None:
-            yield reason, *[None] * 11
+            yield reason, *[None] * (11 + len(inspection.returns))
             return
         sky = sky_model(values, bin_size)
         planes = raw._replace(image=np.where(np.isfinite(raw.image), raw.image - sky, np.nan))
         summary = sky.mean(), int(clean.sum()), np.sqrt(np.mean(planes.image[clean] ** 2))
+        found = inspection.run(values - sky, noise)
         for (top, left), (rows, columns) in boxes(sky.shape, side):
             core = top, left, top + rows, left + columns
             above, before = min(top, overlap), min(left, overlap)
             origin = top - above, left - before
             tile = planes.box(origin, (above + rows + overlap, before + columns + overlap))
             under = sky[box_slices(origin, tile.image.shape)] if keep_background else None
-            yield None, *summary, sky.shape, origin, tile.image.shape, core, *tile, under
+            yield None, *summary, sky.shape, origin, tile.image.shape, core, *tile, under, *found
+            found = found and (*found[:-1], None)
 
     variance = dict(exposures.dtypes).get("variance", "array<double>")
     returns = f"""reason string, sky_level double, n_clean bigint, residual_rms double,
                   extent array<int>, {BOX}, core array<int>, image array<double>,
                   variance {variance}, mask array<int>, background array<double>"""
     carried = [name for name in exposures.columns if name not in (*source.columns, "reason")]
-    subtracted = map_rows(exposures, subtract, returns, carried)
+    subtracted = map_rows(exposures, subtract, ", ".join([returns, *inspection.returns]), carried)
     return subtracted if keep_background else subtracted.drop("background")
 
 

@@ -1,16 +1,32 @@
 """Stacking the visits of a patch into one deep image.
 
-A warp is one visit's image of one patch, here as cells (visit, px, py, x, y, v, variance, mask).
-Stacks are aggregates by pixel with map-side combining, so a deep patch is no hot spot.
+A warp is one visit's image of one patch, as cells (visit, px, py, x, y, v, variance, mask) or as
+tiles. Either way a stack is summed before it is shuffled, so a deep patch is no hot spot.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumatile.functions.pixels import has_flag, is_clean, is_finite, is_positive, set_flag
-from lumatile.model import COADD_ZERO_POINT, MASK_PLANES, NO_DATA, PATCH, PATCH_PIXEL, SAT, WARP
-from lumatile.operators.clipping import ClipRule, sigma_clip
+from lumatile.model import (
+    COADD_ZERO_POINT,
+    MASK_PLANES,
+    NO_DATA,
+    NOT_CLEAN,
+    PATCH,
+    PATCH_PIXEL,
+    SAT,
+    WARP,
+)
+from lumatile.operators.arrow import GEOMETRY, bundle, map_groups, map_partitions, output_schema
+from lumatile.operators.clipping import ClipRule
+from lumatile.operators.sky.exposures import PLANE_TYPES, PLANES, Planes
 from lumatile.operators.staging import Staged, lookup, stage
+from lumatile.operators.tiles import COMBINE_VALUES
 
 # The interval is closed so that a constant variance plane survives.
 VARIANCE_CLIP = ClipRule(k=3, passes=2, closed=True)
@@ -26,9 +42,22 @@ def flux_samples(pixels: DataFrame) -> DataFrame:
 
 def visit_weights(pixels: DataFrame, rule: ClipRule = VARIANCE_CLIP) -> DataFrame:
     """Per warp with a clean pixel: its weight, one over the clipped mean of its variances."""
-    variances = pixels.where(is_clean()).selectExpr(*WARP, "double(variance) AS variance")
-    clipped = sigma_clip(variances, WARP, "variance", rule).groups()
-    return clipped.selectExpr(*WARP, "n_samples AS n_clean", "n_used", "1 / mean AS weight")
+    return _weigh_warps(pixels, rule).where("weight IS NOT NULL")
+
+
+def _weigh_warps(pixels: DataFrame, rule: ClipRule = VARIANCE_CLIP) -> DataFrame:
+    """A warp is no larger than its patch, so its variances are gathered and clipped in one go."""
+
+    def weigh(bundles):
+        variances = np.concatenate([part.variance for part in bundles])
+        # Sorted, the sums do not depend on how the warp was split.
+        clean = np.sort(variances[~np.isnan(variances)]).astype(float)
+        used = rule.survivors(clean)
+        yield clean.size, used.size, 1 / used.mean() if used.size else None
+
+    variances = pixels.select(*WARP, F.when(is_clean(), F.col("variance")).alias("variance"))
+    returns = "n_clean bigint, n_used bigint, weight double"
+    return map_groups(bundle(variances, WARP), WARP, weigh, returns)
 
 
 def zero_point_scale(target: float = COADD_ZERO_POINT) -> Column:
@@ -40,25 +69,32 @@ def distinct_headers(headers: DataFrame) -> DataFrame:
     return headers.dropDuplicates(WARP)
 
 
-def contributing_warps(
+def judge_warps(
     pixels: DataFrame, headers: DataFrame, zero_point: float = COADD_ZERO_POINT
 ) -> Staged:
-    """The warps that have both a `weight` and a `scale`, with their header's other columns."""
-    scaled = distinct_headers(headers).withColumn("scale", zero_point_scale(zero_point))
-    return stage(visit_weights(pixels).join(scaled.where("scale IS NOT NULL"), WARP))
+    """Every warp of either table with its header, `weight` and `scale`, or a `reason` why not."""
+    scaled = distinct_headers(headers).withColumns(
+        {"scale": zero_point_scale(zero_point), "has_header": F.lit(True)}
+    )
+    reason = """CASE WHEN n_clean IS NULL THEN 'no_pixels'
+                     WHEN has_header IS NULL THEN 'no_header'
+                     WHEN scale IS NULL THEN 'bad_zero_point'
+                     WHEN weight IS NULL THEN 'no_clean_pixels' END AS reason"""
+    judged = _weigh_warps(pixels).join(scaled, WARP, "full").selectExpr("*", reason)
+    return stage(judged.drop("has_header"), contributing=F.expr("count_if(reason IS NULL)"))
 
 
-def left_out_warps(pixels: DataFrame, headers: DataFrame, warps: Staged) -> DataFrame:
-    """The warps, known from either table, that do not contribute, with the `reason`."""
-    seen = pixels.selectExpr(*WARP, "true AS has_pixels").unionByName(
-        headers.select(*WARP, is_positive("flux_mag0").alias("has_zero_point")), True
-    )
-    facts = seen.groupBy(*WARP).agg(*(F.max(c).alias(c) for c in ("has_pixels", "has_zero_point")))
-    reason = """CASE WHEN has_pixels IS NULL THEN 'no_pixels'
-                     WHEN has_zero_point IS NULL THEN 'no_header'
-                     WHEN NOT has_zero_point THEN 'bad_zero_point'
-                     ELSE 'no_clean_pixels' END AS reason"""
-    return facts.join(warps.side(), WARP, "left_anti").selectExpr(*WARP, reason)
+def contributing(judged: Staged) -> Staged:
+    """Those of `judge_warps` that have both a weight and a scale."""
+    table = judged.table.where("reason IS NULL").drop("reason")
+    return replace(judged, table=table, rows=judged.metrics["contributing"])
+
+
+def contributing_warps(
+    pixels: DataFrame, headers: DataFrame, zero_point: float = COADD_ZERO_POINT
+) -> Staged:
+    """The warps that have both a `weight` and a `scale`, with their header's other columns."""
+    return contributing(judge_warps(pixels, headers, zero_point))
 
 
 def weighted_coadd(pixels: DataFrame, warps: Staged) -> DataFrame:
@@ -112,6 +148,47 @@ def weighted_stack(samples: DataFrame, clean: Column | None = None) -> DataFrame
     )
 
 
+def stack_tiles(tiles: DataFrame, keys: Sequence[str] = PATCH) -> DataFrame:
+    """The rule of `weighted_stack` for tiles on one grid, giving tiles with a plane `n_used`."""
+    place = [*keys, *GEOMETRY]
+
+    def terms(tile):
+        image, variance, mask = Planes(tile.image, tile.variance, tile.mask).usable(NOT_CLEAN)
+        used, factor = ~np.isnan(image), tile.weight * tile.scale
+        flux, spread = np.where(used, [factor * image, factor * factor * variance], 0)
+        sums = [used, tile.weight * used, tile.weight * (mask & SAT != 0), flux, spread]
+        return np.array(sums), mask * used
+
+    def partial_sums(rows):
+        held, size = {}, 0
+        for tile in rows:
+            key, (sums, flags) = tile[: len(place)], terms(tile)
+            if key in held:
+                held[key] = held[key][0] + sums, held[key][1] | flags
+                continue
+            if size > COMBINE_VALUES:
+                yield from ((*key, *totals) for key, totals in held.items())
+                held, size = {}, 0
+            held[key] = sums, flags
+            size += sums.size
+        yield from ((*key, *totals) for key, totals in held.items())
+
+    def merge(parts):
+        sums = flags = 0
+        for part in parts:
+            sums, flags = sums + part.sums, flags | part.flags
+        n_used, weight, saturated, flux, spread = sums.reshape(5, -1)
+        flags[saturated > SATURATED_SHARE * (weight + saturated)] |= SAT
+        flags[n_used == 0] |= NO_DATA
+        weight[n_used == 0] = np.nan
+        yield n_used.astype(np.int64), flux / weight, spread / (weight * weight), flags
+
+    wanted = tiles.where("weight IS NOT NULL").select(*place, "weight", "scale", *PLANES)
+    schema = output_schema(wanted, place, "sums array<double>, flags array<int>")
+    partial = map_partitions(wanted, partial_sums, schema)
+    return map_groups(partial, place, merge, f"n_used array<bigint>, {PLANE_TYPES}")
+
+
 def mask_plane_counts(pixels: DataFrame) -> DataFrame:
     """Per patch and mask plane: the flagged rows, their visits and their share of all rows.
 

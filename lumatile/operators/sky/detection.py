@@ -8,22 +8,25 @@ do not depend on how the work was divided.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumatile.model import EXPOSURE, NOT_CLEAN, SkyMap
+from lumatile.model import PATCH, SkyMap
 from lumatile.operators.arrow import map_rows
 from lumatile.operators.components import connected_components
-from lumatile.operators.sky.background import BIN_SIZE, sky_model
-from lumatile.operators.sky.exposures import SIZE, PixelSource
 from lumatile.operators.staging import checkpoint
 from lumatile.operators.stencils import gaussian_taps, separable_sum
+from lumatile.operators.tiles import box_slices, values_of
 
 SKY_PIXEL = ["grid_x", "grid_y", "v", "variance"]
 MEASURES = ["area", "flux", "flux_err", "peak", "cx", "cy", "mxx", "myy", "mxy"]
+TILE = ["tile_x", "tile_y"]
+FITTED = ["psf_flux", "psf_flux_err"]
 # The four of a pixel's eight neighbours that have a smaller number, as (dy, dx).
 EARLIER_NEIGHBOURS = ((-1, -1), (-1, 0), (-1, 1), (0, -1))
 
@@ -46,22 +49,34 @@ class Detector:
 
 
 def detect_footprints(
-    pixels: DataFrame, sky: SkyMap, detector: Detector = Detector(), side: int = 256
+    pixels: DataFrame,
+    sky: SkyMap,
+    detector: Detector = Detector(),
+    side: int = 256,
+    kernels: DataFrame | None = None,
 ) -> DataFrame:
-    """The significant ones among sky pixels (grid_x, grid_y, v, variance).
+    """The significant pixels of the sky: cells (grid_x, grid_y, v, variance) or tiles of patches.
+
+    Returns cells with snr, source_id, and is_peak for local maxima of snr. The sky is labelled in
+    overlapping tiles of bounded size. Labels that meet on a seam are then united as a graph,
+    which is tiny beside the image, so a source may span any number of tiles.
 
-    Adds snr, source_id, and is_peak for local maxima of snr. The sky is labelled in overlapping
-    tiles of bounded size. Labels that meet on a seam are then united as a graph, which is tiny
-    beside the image, so a source may span any number of tiles.
+    With `kernels` (px, py, dx, dy, kernel_v) that reach as far as the detector, each pixel is
+    filtered by its own patch's, or by the detector's if there is none. It then also gets
+    psf_flux and psf_flux_err, which describe a point source that is fitted there.
     """
-    halo = detector.radius + 1
+    halo, fitted = detector.radius + 1, [] if kernels is None else FITTED
 
-    def label_tile(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        x, y, v, variance = (table[name].to_numpy() for name in SKY_PIXEL)
-        top, left = y.min(), x.min()
-        planes = np.full((2, y.max() - top + 1, x.max() - left + 1), np.nan)
+    def label_tile(key: tuple[pa.Scalar, ...], table: pa.Table, blurs: pa.Table | None) -> pa.Table:
+        x, y, v, variance = (_flat(table[name]) for name in SKY_PIXEL)
+        top, left = (y.min(), x.min()) if len(x) else (0, 0)
+        planes = np.full((2, y.max(initial=0) - top + 1, x.max(initial=0) - left + 1), np.nan)
         planes[:, y - top, x - left] = v, variance
-        snr = detector.signal_to_noise(*planes)
+        if blurs is None:
+            fits, snr = (), detector.signal_to_noise(*planes)
+        else:
+            fits = _fit_point_sources(planes, (top, left), blurs, sky, detector)
+            snr = fits[0] / fits[1]
 
         # A pixel's depth is 0 on the tile's rim and -1 in the ring that the neighbours own.
         rows, columns = np.nonzero(snr > detector.threshold)
@@ -76,66 +91,110 @@ def detect_footprints(
                 "v": planes[0, rows, columns],
                 "variance": planes[1, rows, columns],
                 "snr": snr[rows, columns],
-                "is_peak": _are_peaks(snr, rows, columns),
-                "label": numbers[_first_of_source(rows, columns, snr.shape)],
+                "is_peak": are_peaks(snr, rows, columns),
+                "label": numbers[first_of_source(rows, columns, snr.shape)],
                 "depth": depth,
+                **{name: plane[rows, columns] for name, plane in zip(fitted, fits, strict=True)},
             }
         )
 
-    tiled = pixels.select(*SKY_PIXEL)
-    for axis in "xy":
-        first, last = (f"greatest(grid_{axis} + {step}, 0) div {side}" for step in (-halo, halo))
-        tiled = tiled.selectExpr("*", f"explode(sequence({first}, {last})) AS tile_{axis}")
-    returns = """grid_x int, grid_y int, v double, variance double, snr double, is_peak boolean,
-                 label bigint, depth bigint"""
-    labelled = checkpoint(tiled.groupBy("tile_x", "tile_y").applyInArrow(label_tile, returns))
+    if "origin" in pixels.columns:
+        tiles = _tiles_of_patches(pixels, sky, side, halo).groupBy(*TILE)
+    else:
+        tiles = _in_tiles(pixels.select(*SKY_PIXEL), "grid_{}", 1, side, halo).groupBy(*TILE)
+    returns = f"""grid_x int, grid_y int, v double, variance double, snr double, is_peak boolean,
+                  label bigint, depth bigint {"".join(f", {name} double" for name in fitted)}"""
+    if kernels is None:
+        labelled = tiles.applyInArrow(lambda key, table: label_tile(key, table, None), returns)
+    else:
+        taps = F.expr("sort_array(collect_list(struct(dy, dx, kernel_v))).kernel_v AS taps")
+        corner = f"p{{}} * {sky.patch_size}L"
+        blurs = _in_tiles(kernels.groupBy(*PATCH).agg(taps), corner, sky.patch_size, side, halo)
+        labelled = tiles.cogroup(blurs.groupBy(*TILE)).applyInArrow(label_tile, returns)
+    labelled = checkpoint(labelled)
 
     seams = labelled.where("depth <= 0").groupBy("grid_x", "grid_y")
     shared = seams.agg(F.collect_set("label").alias("labels"))
     roots = connected_components(shared.selectExpr("explode(labels) a", "array_min(labels) b"))
     united = labelled.where("depth >= 0").join(roots.side(), F.expr("label = node"), "left")
-    return united.selectExpr(
-        "grid_x", "grid_y", "coalesce(root, label) AS source_id", "snr", "v", "variance", "is_peak"
-    )
+    named = united.withColumn("source_id", F.coalesce("root", "label"))
+    return named.select("grid_x", "grid_y", "source_id", "snr", "v", "variance", "is_peak", *fitted)
 
 
-def measure_sky_sources(footprints: DataFrame, sky: SkyMap) -> DataFrame:
-    """The catalog of `detect_footprints`, each source with the patch that holds its peak."""
-    pixels = footprints.withColumnsRenamed({"grid_x": "x", "grid_y": "y"})
-    measured = measure_sources(pixels.withColumn("width", F.lit(sky.size)), [])
-    patch = [f"int(peak_{axis} div {sky.patch_size}) AS p{axis}" for axis in "xy"]
-    return measured.selectExpr("source_id", *patch, *MEASURES)
+def _in_tiles(boxes: DataFrame, corner: str, length: int, side: int, halo: int) -> DataFrame:
+    """Repeat squares, whose corner on an axis is a pattern, for each tile whose halo they touch."""
+    for axis in "xy":
+        ends = (f"{corner.format(axis)} + {step}" for step in (-halo, length - 1 + halo))
+        first, last = (f"greatest({end}, 0) div {side}" for end in ends)
+        boxes = boxes.selectExpr("*", f"explode(sequence({first}, {last})) AS tile_{axis}")
+    return boxes
+
+
+def _tiles_of_patches(coadd: DataFrame, sky: SkyMap, side: int, halo: int) -> DataFrame:
+    """The inner pixels of patch tiles, as one row of arrays for each tile that needs them."""
+
+    def cut(tile):
+        inner = np.array([tile.py, tile.px]) * sky.patch_size
+        corner = inner - sky.border + tile.origin
+        start = np.maximum(corner, inner)
+        end = np.minimum(corner + tile.shape, inner + sky.patch_size)
+        first, last = np.maximum(start - halo, 0) // side, (end - 1 + halo) // side
+        for cell in map(np.array, product(*map(range, first, last + 1))):
+            low = np.maximum(start, cell * side - halo)
+            shape = np.maximum(np.minimum(end, (cell + 1) * side + halo) - low, 0)
+            window = box_slices(low - corner, shape)
+            v, variance = (values_of(tile, plane)[window] for plane in ("image", "variance"))
+            y, x = np.nonzero(~np.isnan(v))
+            if len(y):
+                yield cell[1], cell[0], x + low[1], y + low[0], v[y, x], variance[y, x]
+
+    returns = """tile_x bigint, tile_y bigint, grid_x array<int>, grid_y array<int>,
+                 v array<double>, variance array<double>"""
+    return map_rows(coadd.select(*PATCH, "origin", "shape", "image", "variance"), cut, returns)
 
 
-def exposure_sources(
-    exposures: DataFrame,
-    detector: Detector = Detector(),
-    bin_size: int = BIN_SIZE,
-    source: PixelSource = PixelSource(),
-) -> DataFrame:
-    """The sources among the clean pixels of each exposure, in its own coordinates.
+def _flat(values: pa.ChunkedArray) -> np.ndarray:
+    return (pc.list_flatten(values) if pa.types.is_list(values.type) else values).to_numpy()
 
-    The sky is subtracted in the same pass, and only the significant pixels leave the task.
-    """
 
-    def label_exposure(exposure):
-        values, variance, _ = source.read(exposure).usable(NOT_CLEAN)
-        if np.isnan(values).all():
-            return
-        values -= sky_model(values, bin_size)
-        y, x = np.nonzero(detector.signal_to_noise(values, variance) > detector.threshold)
-        source_ids = (y * exposure.width + x)[_first_of_source(y, x, values.shape)]
-        yield source_ids, x, y, values[y, x], variance[y, x]
-
-    keys = [*EXPOSURE, *SIZE]
-    returns = """source_id array<bigint>, x array<int>, y array<int>,
-                 v array<double>, variance array<double>"""
-    found = map_rows(exposures.select(*keys, *source.columns), label_exposure, returns, keys)
-    footprints = found.selectExpr(*keys, "inline(arrays_zip(source_id, x, y, v, variance))")
-    return measure_sources(footprints, keys).select(*keys, "source_id", *MEASURES)
+def _fit_point_sources(
+    planes: np.ndarray, corner: tuple, blurs: pa.Table, sky: SkyMap, detector: Detector
+) -> np.ndarray:
+    """The least-squares flux of a point source at every pixel of a tile, and its error."""
+    reach, size, present = detector.radius, sky.patch_size, ~np.isnan(planes[0])
+    taps = gaussian_taps(detector.sigma**2, reach)
+    usual = np.outer(taps, taps) / taps.sum() ** 2
+    kernels = {(b["py"], b["px"]): np.reshape(b["taps"], usual.shape) for b in blurs.to_pylist()}
+
+    padded = np.pad([*np.where(present, planes, 0), present], [(0, 0), *[(reach, reach)] * 2])
+    around = np.lib.stride_tricks.sliding_window_view(padded, usual.shape, axis=(1, 2))
+    sums = np.full((3, *present.shape), np.nan)
+    spans = (range(a // size, (a + n - 1) // size + 1) for a, n in zip(corner, present.shape))
+    for patch in product(*spans):
+        box = tuple(slice(max(p * size - a, 0), (p + 1) * size - a) for p, a in zip(patch, corner))
+        if present[box].any():
+            kernel = kernels.get(patch, usual)
+            for total, values, power in zip(sums, around, (1, 2, 2), strict=True):
+                total[box] = np.einsum("yxij,ij->yx", values[box], kernel**power)
+    signal, noise, seen = np.where(present, sums, np.nan)
+    return np.stack([signal, np.sqrt(noise)]) / seen
 
 
-def measure_sources(footprints: DataFrame, keys: Sequence[str]) -> DataFrame:
+def measure_sky_sources(footprints: DataFrame, sky: SkyMap) -> DataFrame:
+    """The catalog of `detect_footprints`, each source with the patch that holds its peak.
+
+    If point sources were fitted, it adds peak_snr and the fit at the pixel that has it.
+    """
+    pixels = footprints.withColumnsRenamed({"grid_x": "x", "grid_y": "y"})
+    pixels, best, fit = pixels.withColumn("width", F.lit(sky.size)), [], []
+    if FITTED[0] in pixels.columns:
+        best = [f"min(struct(-snr, y, x, snr AS peak_snr, {', '.join(FITTED)})) AS best"]
+        fit = [f"best.{name}" for name in ("peak_snr", *FITTED)]
+    patch = [f"int(peak_{axis} div {sky.patch_size}) AS p{axis}" for axis in "xy"]
+    return _measure_sources(pixels, best).selectExpr("source_id", *patch, *MEASURES, *fit)
+
+
+def _measure_sources(footprints: DataFrame, more: Sequence[str]) -> DataFrame:
     """Area, flux, peak, centroid and second moments from (source_id, width, x, y, v, variance).
 
     Moments are weighted by the positive flux. They are summed about the source's first pixel,
@@ -157,13 +216,9 @@ def measure_sources(footprints: DataFrame, keys: Sequence[str]) -> DataFrame:
         "max(y - dy) AS y0",
         *(f"try_divide(sum(w * {term}), sum(w)) AS {name}" for name, term in means.items()),
     ]
-    sums = offsets.groupBy(*keys, "source_id").agg(*map(F.expr, aggregates))
+    sums = offsets.groupBy("source_id").agg(*map(F.expr, [*aggregates, *more]))
     return sums.selectExpr(
-        *keys,
-        "source_id",
-        "area",
-        "flux",
-        "flux_err",
+        "*",
         "-top.depth AS peak",
         "top.x AS peak_x",
         "top.y AS peak_y",
@@ -181,7 +236,7 @@ def count_sources(sources: DataFrame, patches: DataFrame) -> DataFrame:
     return marks.groupBy("px", "py").agg(F.sum("n").alias("n_sources"))
 
 
-def _first_of_source(rows: np.ndarray, columns: np.ndarray, shape: tuple) -> np.ndarray:
+def first_of_source(rows: np.ndarray, columns: np.ndarray, shape: tuple) -> np.ndarray:
     """For pixels in row-major order, the index of the first pixel that each is connected to."""
     first = np.arange(len(rows))
     index = np.full((shape[0] + 2, shape[1] + 2), -1, np.int32)
@@ -197,7 +252,7 @@ def _first_of_source(rows: np.ndarray, columns: np.ndarray, shape: tuple) -> np.
     return first
 
 
-def _are_peaks(snr: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+def are_peaks(snr: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """A peak beats all eight neighbours; at equal snr the smaller number wins."""
     framed, own = np.pad(snr, 1, constant_values=np.nan), snr[rows, columns]
     beaten = np.zeros(len(rows), bool)

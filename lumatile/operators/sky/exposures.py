@@ -7,6 +7,7 @@ planes, its WCS and its zero point are sound.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
@@ -70,6 +71,13 @@ def kept_exposures(uploads: DataFrame) -> DataFrame:
     return current_exposures(uploads).where("reason IS NULL").drop("reason")
 
 
+def with_plain_band(exposures: DataFrame) -> DataFrame:
+    """Trim each band and lower its ASCII letters; an exposure left without one gets a `reason`."""
+    band = F.nullif(F.translate(F.trim("band"), ascii_uppercase, ascii_lowercase), F.lit(""))
+    reason = F.coalesce("reason", F.when(band.isNull(), "no_band"))
+    return exposures.withColumns({"band": band, "reason": reason})
+
+
 def whole_tiles(exposures: DataFrame) -> DataFrame:
     """Exposures as tiles that fill their image; rows that are tiles already stay as they are."""
     return exposures if "origin" in exposures.columns else as_tiles(exposures, ["height", "width"])
@@ -119,6 +127,10 @@ class Planes(NamedTuple):
         image, variance = np.where(keep, self.image, gap), np.where(keep, self.variance, gap)
         return Planes(image, variance, self.mask)
 
+    def scaled(self, factor: float) -> "Planes":
+        """The same pixels on another zero point."""
+        return Planes(self.image * factor, self.variance * (factor * factor), self.mask)
+
     def box(self, origin: Sequence[int], shape: Sequence[int]) -> "Planes":
         window = box_slices(origin, shape)
         return Planes(*(plane[window] for plane in self))

@@ -1,54 +1,95 @@
 """Overlaying one visit's warped sensors into a single image of each patch."""
 
-from collections import Counter
-from itertools import chain
+from collections import Counter, namedtuple
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, product
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumatile.model import EXPOSURE, NOT_CLEAN, PATCH, WARP
-from lumatile.operators.arrow import map_groups
+from lumatile.model import EXPOSURE, NOT_CLEAN, PATCH, WARP, SkyMap
+from lumatile.operators.arrow import map_groups, map_rows
 from lumatile.operators.sky.coadd import VARIANCE_CLIP
 from lumatile.operators.sky.exposures import PLANE_TYPES, Planes, planes_of
 from lumatile.operators.staging import checkpoint
-from lumatile.operators.tiles import BOX, SQUARE_SIDE, box_slices, boxes
+from lumatile.operators.tiles import BOX, SQUARE_SIDE, box_slices
 
+# A patch's mosaics are finished in at most this many tasks, so a stack that follows has no more
+# partial sums than that to merge.
+TASKS_PER_PATCH = 1024
 
-def mosaic(warps: DataFrame, side: int = SQUARE_SIDE) -> DataFrame:
+TILE = f"extent array<int>, {BOX}, {PLANE_TYPES}, winner array<int>"
+PART = f"flux_mag0 double, ccds array<int>, n_good array<int>, {TILE}"
+Part = namedtuple("Part", "flux_mag0 ccds n_good extent origin shape image variance mask winner")
+
+
+def mosaic(
+    warps: DataFrame, sky: SkyMap, side: int = SQUARE_SIDE, apart: Sequence[str] = ()
+) -> DataFrame:
     """Tiles of one image per visit and patch, on the zero point of its lowest sensor.
 
-    Where sensors overlap the highest wins, as the plane `winner` records. Every tile has its
-    mosaic's stacking `weight`, and one of them lists in `inputs` what each sensor offered and
-    supplied. Sensors stream onto one canvas, so memory does not grow with their number.
+    Sensors that differ in the columns `apart`, such as their band, make different images. Where
+    sensors overlap the highest wins, as the plane `winner` records. Every tile has its mosaic's
+    stacking `weight`, and one of them lists in `inputs` what each sensor offered and supplied.
+
+    Sensors are overlaid tile by tile, streaming. Only the finished tiles, one patch's worth
+    however many sensors there were, meet to settle the zero point and the weight.
     """
+    keys = [*apart, *PATCH, "visit"]
+    deal_by = [*apart, *PATCH, F.pmod(F.xxhash64("visit"), F.lit(TASKS_PER_PATCH))]
+    returns = f"""flux_mag0 double, weight double,
+                  inputs array<struct<ccd int, n_good int, n_won int>>, {TILE}"""
+    if sky.outer_size <= side:
+        return map_groups(
+            warps, keys, lambda tiles: _finish(_overlay(tiles, side)), returns, ["ccd"], deal_by
+        )
 
-    def overlay(tiles):
-        first = next(tiles)
-        canvas, winner = Planes.blank(first.extent), np.zeros(first.extent, np.int32)
-        offered = Counter()
-        for tile in chain([first], tiles):
-            source, target = planes_of(tile), canvas.box(tile.origin, tile.shape)
-            scale, has_data = first.flux_mag0 / tile.flux_mag0, ~np.isnan(source.image)
-            np.copyto(target.image, source.image * scale, where=has_data)
-            np.copyto(target.variance, source.variance * (scale * scale), where=has_data)
-            np.copyto(target.mask, source.mask, where=has_data)
-            np.copyto(winner[box_slices(tile.origin, tile.shape)], tile.ccd, where=has_data)
-            offered[tile.ccd] += np.count_nonzero(has_data)
-
-        filled, weight = ~np.isnan(canvas.image), _weight(canvas)
-        supplied = dict(zip(*np.unique(winner[filled], return_counts=True), strict=True))
-        inputs = [(ccd, n_good, supplied.get(ccd, 0)) for ccd, n_good in offered.items()]
-        for box in boxes(first.extent, side):
-            if filled[box_slices(*box)].any():
-                planes = *canvas.box(*box), winner[box_slices(*box)]
-                yield first.flux_mag0, weight, inputs, first.extent, *box, *planes
-                inputs = None
+    def cut(tile):
+        planes, start = planes_of(tile), np.array(tile.origin)
+        end = start + tile.shape
+        for cell in product(*map(range, start // side, -(-end // side))):
+            low = np.maximum(np.multiply(cell, side), start)
+            shape = np.minimum(np.multiply(cell, side) + side, end) - low
+            if not np.isnan((piece := planes.box(low - start, shape)).image).all():
+                yield *cell, low, shape, *piece
 
-    returns = f"""flux_mag0 double, weight double,
-                  inputs array<struct<ccd int, n_good int, n_won int>>,
-                  extent array<int>, {BOX}, {PLANE_TYPES}, winner array<int>"""
-    return map_groups(warps, WARP, overlay, returns, ["ccd"])
+    carried = [*keys, "ccd", "flux_mag0", "extent"]
+    pieces = map_rows(warps, cut, f"row int, col int, {BOX}, {PLANE_TYPES}", carried)
+    parts = map_groups(pieces, [*keys, "row", "col"], lambda p: _overlay(p, side), PART, ["ccd"])
+    return map_groups(parts, keys, _finish, returns, ["origin"], deal_by)
+
+
+def _overlay(pieces: Iterator[tuple], side: int) -> Iterator[Part]:
+    """One tile from pieces in the order of their sensors, on the zero point of the first."""
+    first = next(pieces)
+    origin = tuple(start - start % side for start in first.origin)
+    shape = tuple(min(side, n - start) for start, n in zip(origin, first.extent, strict=True))
+    canvas, winner, offered = Planes.blank(shape), np.zeros(shape, np.int32), Counter()
+    for piece in chain([first], pieces):
+        box = np.subtract(piece.origin, origin), piece.shape
+        source, target = planes_of(piece), canvas.box(*box)
+        source, has_data = source.scaled(first.flux_mag0 / piece.flux_mag0), ~np.isnan(source.image)
+        for plane, values in zip((*target, winner[box_slices(*box)]), (*source, piece.ccd)):
+            np.copyto(plane, values, where=has_data)
+        offered[piece.ccd] += np.count_nonzero(has_data)
+    ccds, n_good = np.transpose(list(offered.items()))
+    yield Part(first.flux_mag0, ccds, n_good, first.extent, origin, shape, *canvas, winner)
+
+
+def _finish(parts: Iterable[Part]) -> Iterator[tuple]:
+    parts = list(parts)
+    zero_point = min(parts, key=lambda part: part.ccds[0]).flux_mag0
+    tiles = [planes_of(part).scaled(zero_point / part.flux_mag0) for part in parts]
+    offered, supplied = Counter(), Counter()
+    for part in parts:
+        offered.update(dict(zip(part.ccds, part.n_good, strict=True)))
+        supplied.update(dict(zip(*np.unique_counts(part.winner[~np.isnan(part.image)]))))
+
+    inputs, weight = [(ccd, offered[ccd], supplied[ccd]) for ccd in sorted(offered)], _weight(tiles)
+    for part, planes in zip(parts, tiles, strict=True):
+        yield zero_point, weight, inputs, part.extent, part.origin, part.shape, *planes, part.winner
+        inputs = None
 
 
 def provenance(patch_list: DataFrame, mosaics: DataFrame) -> DataFrame:
@@ -67,8 +108,8 @@ def provenance(patch_list: DataFrame, mosaics: DataFrame) -> DataFrame:
     return joined.selectExpr(*EXPOSURE, *PATCH, *counts, "n_ccds", "weight")
 
 
-def _weight(canvas: Planes) -> float | None:
+def _weight(tiles: list[Planes]) -> float | None:
     """The rule of `coadd.visit_weights`, applied while the whole mosaic is at hand."""
-    variances = canvas.usable(NOT_CLEAN).variance
+    variances = np.concatenate([tile.usable(NOT_CLEAN).variance for tile in tiles], axis=None)
     typical = VARIANCE_CLIP.survivors(variances[~np.isnan(variances)])
     return 1 / typical.mean() if typical.size else None

@@ -12,18 +12,9 @@ from lumatile.operators.staging import checkpoint
 from lumatile.operators.stencils import gaussian_taps, separable_sum
 
 KERNEL_RADIUS = 4
-IS_BRIGHT = "flux > 20 * flux_err"
 SOURCE_WIDTH = "sqrt((mxx + myy) / 2)"
 
 
-def estimate_psf(sources: DataFrame) -> DataFrame:
-    """Per exposure: n_sources, and psf_sigma, the median width of the bright ones."""
-    return sources.groupBy(*EXPOSURE).agg(
-        F.expr("int(count(*)) AS n_sources"),
-        F.expr(f"median(if({IS_BRIGHT}, {SOURCE_WIDTH}, NULL)) AS psf_sigma"),
-    )
-
-
 def select_stars(
     sources: DataFrame, min_snr: float = 10, min_width: float = 0.6, max_elongation: float = 0.3
 ) -> DataFrame:
@@ -44,6 +35,11 @@ def select_stars(
     return stars.where(f"flux > {min_snr}D * flux_err AND area > 2 * pi() * sigma * sigma")
 
 
+def star_widths(sources: DataFrame) -> DataFrame:
+    """Per exposure with a star: `star_sigma`, the median true width of its stars."""
+    return select_stars(sources).groupBy(*EXPOSURE).agg(F.median("sigma").alias("star_sigma"))
+
+
 def fit_psf_model(stars: DataFrame, ridge: float = 0.5) -> DataFrame:
     """Per exposure, the blur width as a plane: sigma_centre + slope_x * u + slope_y * w.
 
@@ -87,12 +83,17 @@ def fit_psf_model(stars: DataFrame, ridge: float = 0.5) -> DataFrame:
     )
 
 
-def match_psf(exposures: DataFrame, target: float, radius: int = KERNEL_RADIUS) -> DataFrame:
+def match_psf(
+    exposures: DataFrame, target: float, radius: int = KERNEL_RADIUS, area_variance: bool = False
+) -> DataFrame:
     """Blur exposures of a known `seeing` to the width `target`; wider ones stay as they are.
 
     The kernel is normalized over the good pixels that it covers, so edges and gaps do not
     darken the image. Pixels that are not good become null. Of overlapping tiles, the outermost
     `radius` pixels of the overlap are used up.
+
+    Blurring makes single pixels less noisy, but not the flux of a source. With `area_variance`,
+    the plane holds what each pixel adds to the variance of a sum, as detection needs it.
     """
 
     def blur(exposure):
@@ -105,7 +106,8 @@ def match_psf(exposures: DataFrame, target: float, radius: int = KERNEL_RADIUS)
 
             covered = filtered(1.0, taps)
             image[good] = filtered(image, taps) / covered
-            variance[good] = filtered(variance, taps**2) / covered**2
+            shares = taps * taps.sum() if area_variance else taps**2
+            variance[good] = filtered(variance, shares) / covered**2
         yield max(exposure.seeing, target), image, variance
 
     carried = [name for name in exposures.columns if name not in ("seeing", "image", "variance")]

@@ -7,7 +7,7 @@ without data is null in the first two and NO_DATA in the mask.
 
 from collections.abc import Iterator, Sequence
 from itertools import product
-from math import floor
+from math import floor, prod
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -38,12 +38,21 @@ def _lanczos3(distance: np.ndarray) -> np.ndarray:
 KERNELS = {"bilinear": (1, _triangle), "lanczos": (3, _lanczos3)}
 
 
-def warp(exposures: DataFrame, sky: SkyMap, kernel: str = "bilinear") -> DataFrame:
+def warp(
+    exposures: DataFrame,
+    sky: SkyMap,
+    kernel: str = "bilinear",
+    labels: Sequence[str] = (),
+    area_variance: bool = False,
+) -> DataFrame:
     """Tiles of the patches that each exposure gives pixels to, with the exposure's flux_mag0.
 
     A patch pixel is mapped back into the exposure and interpolated there. It has data only if
     all taps of non-zero weight are good; its mask is the union of their masks. The exposures
     may be whole, or tiles that overlap by the kernel's reach and name their `core`.
+
+    Interpolating lowers a pixel's variance but correlates it with its neighbours. With
+    `area_variance`, the plane instead holds what each pixel adds to the variance of a sum.
     """
     extent = (sky.outer_size, sky.outer_size)
 
@@ -51,14 +60,14 @@ def warp(exposures: DataFrame, sky: SkyMap, kernel: str = "bilinear") -> DataFra
         source = planes_of(tile).usable(NOT_GOOD)
         all_py, all_px = _assigned_patches(tile, sky)
         for rows, columns in _canvases(tile, all_py, all_px, sky):
-            canvas = _resample(source, tile, rows, columns, sky, kernel)
+            canvas = _resample(source, tile, rows, columns, sky, kernel, area_variance)
             for parts in product(_overlaps(rows, all_py, sky), _overlaps(columns, all_px, sky)):
                 (py, px), origin, corner, shape = zip(*parts, strict=True)
                 planes = canvas.box(corner, shape)
                 if not np.isnan(planes.image).all():
                     yield px, py, extent, origin, shape, *planes
 
-    tiles, labels = whole_tiles(exposures), [*EXPOSURE, "flux_mag0"]
+    tiles, labels = whole_tiles(exposures), [*EXPOSURE, "flux_mag0", *labels]
     core = "core" if "core" in tiles.columns else "array(0, 0, height, width) AS core"
     wanted = tiles.selectExpr(*labels, "wcs", *GEOMETRY, core, *PLANES)
     returns = f"px int, py int, extent array<int>, {BOX}, {PLANE_TYPES}"
@@ -112,12 +121,15 @@ def _overlaps(span: range, patches: range, sky: SkyMap) -> Iterator[tuple[int, i
 
 
 def _resample(
-    source: Planes, tile: tuple, rows: range, columns: range, sky: SkyMap, kernel: str
+    source: Planes, tile: tuple, rows: range, columns: range, sky: SkyMap, kernel: str, area: bool
 ) -> Planes:
     """The grid pixels that map into a tile's core; the others stay blank."""
     top, left, bottom, right = tile.core
     canvas = Planes.blank((len(rows), len(columns)))
     grid_x, grid_y = np.arange(columns.start, columns.stop), np.arange(rows.start, rows.stop)
+    wcs, grid_pixel = tile.wcs, (sky.pixel_arcsec / 3600) ** 2
+    # The noise of a sensor pixel is shared by all the grid pixels that it covers.
+    covers = max(abs(wcs["cd1_1"] * wcs["cd2_2"] - wcs["cd1_2"] * wcs["cd2_1"]) / grid_pixel, 1)
     rows_per_band = max(BAND_PIXELS // len(columns), 1)
     for at in range(0, len(rows), rows_per_band):
         band = slice(at, at + rows_per_band)
@@ -126,7 +138,8 @@ def _resample(
         owned = (x >= left) & (x < right) & (y >= top) & (y < bottom)
         x, y = x - tile.origin[1], y - tile.origin[0]
         owned &= _taps_fit(x, tile.shape[1], kernel) & _taps_fit(y, tile.shape[0], kernel)
-        results = _interpolate(source, x[owned], y[owned], kernel)
+        value, spread, flags, smoothing = _interpolate(source, x[owned], y[owned], kernel)
+        results = value, spread * (covers / smoothing) if area else spread, flags
         for plane, values in zip(canvas, results, strict=True):
             plane[band][owned] = values
     canvas.mask[np.isnan(canvas.image)] = NO_DATA
@@ -153,13 +166,16 @@ def _taps(position: np.ndarray, kernel: str) -> list[tuple[np.ndarray, np.ndarra
 
 
 def _interpolate(source: Planes, x: np.ndarray, y: np.ndarray, kernel: str) -> tuple:
-    """Pixels that are not good are NaN in the source, and spoil every result that taps them."""
+    """Value, variance and mask at some places, and the sum of the squared weights.
+
+    Pixels that are not good are NaN in the source, and spoil every result that taps them.
+    """
     image, variance, mask = source
     value, spread, flags = np.zeros(len(x)), np.zeros(len(x)), np.zeros(len(x), mask.dtype)
-    taps = product(_taps(y, kernel), _taps(x, kernel))
-    for (rows, row_weights), (columns, column_weights) in taps:
+    taps = _taps(y, kernel), _taps(x, kernel)
+    for (rows, row_weights), (columns, column_weights) in product(*taps):
         places, weights = rows * image.shape[1] + columns, row_weights * column_weights
         value += weights * image.take(places)
         spread += weights * weights * variance.take(places)
         flags |= mask.take(places)
-    return value, spread, flags
+    return value, spread, flags, prod(sum(w * w for _, w in axis) for axis in taps)

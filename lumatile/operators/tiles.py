@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 from lumatile.functions import ColumnLike, column
 from lumatile.functions.indexing import block_id, ravel
 from lumatile.model import NO_DATA
-from lumatile.operators.arrow import GEOMETRY, map_groups, map_partitions, map_rows, output_schema
+from lumatile.operators.arrow import (
+    GEOMETRY,
+    bundle,
+    map_groups,
+    map_partitions,
+    map_rows,
+    output_schema,
+)
 
 BOX = "origin array<int>, shape array<int>"
 
@@ -167,13 +174,6 @@ def pack_cells(
         position.cast("int").alias("position"),
         *(F.col(source).alias(plane) for plane, source in planes.items()),
     )
-    tile_key, listed = [*keys, *starts], ["position", *planes]
-
-    def bundle(batches):
-        for batch in batches:
-            groups = pa.table(batch).group_by(tile_key, use_threads=False)
-            bundles = groups.aggregate([(name, "list") for name in listed])
-            yield from bundles.rename_columns({f"{n}_list": n for n in listed}).to_batches()
 
     def scatter(bundles):
         first = next(bundles)
@@ -183,13 +183,13 @@ def pack_cells(
                 target[part.position] = getattr(part, plane)
         yield dense
 
-    lists = ", ".join(f"{name} array<{kind}>" for name, kind in placed.dtypes[len(tile_key) :])
-    bundled = placed.mapInArrow(bundle, output_schema(placed, tile_key, lists)).selectExpr(
+    bundled = bundle(placed, [*keys, *starts]).selectExpr(
         *keys,
         f"array({', '.join(map(str, extent))}) AS extent",
         f"array({', '.join(starts)}) AS origin",
         f"array({', '.join(lengths)}) AS shape",
-        *listed,
+        "position",
+        *planes,
     )
     return map_groups(bundled, [*keys, *GEOMETRY], scatter, plane_ddl(bundled, list(planes)))
 

@@ -9,9 +9,9 @@ from lumatile.model import PATCH, PATCH_PIXEL, WARP, SkyMap
 from lumatile.operators.clipping import ClipRule, Clipped, sigma_clip
 from lumatile.operators.sky import coadd
 from lumatile.operators.sky.patches import stitch_patches
-from lumatile.operators.staging import Staged, checkpoint, lookup, stage
+from lumatile.operators.staging import checkpoint, lookup, stage
 from lumatile.plans.loading import load_stack_dumps
-from lumatile.sources.store import Table, by_patch, save
+from lumatile.sources.store import Table, by_patch, folder_per_patch, narrowed, save
 
 log = logging.getLogger(__name__)
 
@@ -58,23 +58,25 @@ def converged_coadd(
 
 def weighted_coadd(pixels: DataFrame, headers: DataFrame, sky: SkyMap, output: str) -> DataFrame:
     """Store the weighted mean `coadd` by patch, and the `left_out_warps` with their reasons."""
-    warps = coadd.contributing_warps(pixels, headers)
-    save(coadd.left_out_warps(pixels, headers, warps), f"{output}/left_out_warps")
-    return save(coadd.weighted_coadd(pixels, warps), f"{output}/coadd", by_patch(sky))
+    judged = coadd.judge_warps(pixels, headers)
+    left_out = judged.table.where("reason IS NOT NULL").select(*WARP, "reason")
+    save(left_out, f"{output}/left_out_warps")
+    stacked = coadd.weighted_coadd(pixels, coadd.contributing(judged))
+    return save(stacked, f"{output}/coadd", by_patch(sky))
 
 
 class CoaddStore:
     """Weighted coadds that follow a growing archive of warps.
 
-    Holds `coadd` and `inputs`, the contributing warps, both by patch.
+    Holds `coadd` and `inputs`, the contributing warps, both with a folder per patch.
     """
 
     COADD = "px int, py int, x int, y int, n_visits bigint, v double, variance double"
     INPUTS = "visit bigint, px int, py int, weight double, scale double, written_at timestamp_ntz"
 
-    def __init__(self, spark: SparkSession, location: str, sky: SkyMap):
-        self._coadd = Table(spark, f"{location}/coadd", by_patch(sky))
-        self._inputs = Table(spark, f"{location}/inputs", by_patch(sky))
+    def __init__(self, spark: SparkSession, location: str):
+        self._coadd = Table(spark, f"{location}/coadd", folder_per_patch())
+        self._inputs = Table(spark, f"{location}/inputs", folder_per_patch())
 
     def coadd(self) -> DataFrame:
         return self._coadd.load(self.COADD)
@@ -101,19 +103,19 @@ class CoaddStore:
 
         `arrivals` are their headers, and `pixels` is the whole archive. A patch is always
         rebuilt from all its warps, with the stored weights of the earlier ones, so a run that is
-        repeated or was cut short cannot count a warp twice.
+        repeated or was cut short cannot count a warp twice. No other patch is read or written.
         """
-        unseen = stage(coadd.distinct_headers(arrivals).join(self.inputs(), WARP, "left_anti"))
+        arrived = checkpoint(coadd.distinct_headers(arrivals))
+        unseen = stage(arrived.join(self._inputs.load(self.INPUTS, arrived), WARP, "left_anti"))
         if not unseen.rows:
             return 0
-        new = coadd.contributing_warps(lookup(pixels, unseen.side(), WARP, "semi"), unseen.table)
-        touched = stage(new.table.select(*PATCH).distinct())
-        nearby = self._inputs.load(self.INPUTS, touched.table)
-        inputs = stage(nearby.union(new.table.select(*nearby.columns)))
-
-        wanted = Staged(inputs.table.join(touched.side(), PATCH, "left_semi"), inputs.rows, {})
-        stored = self._coadd.load(self.COADD, touched.table)
-        neighbours = stored.join(touched.side(), PATCH, "left_anti")
-        self._coadd.replace_folders(coadd.weighted_coadd(pixels, wanted).union(neighbours))
+        delivered = lookup(narrowed(pixels, unseen.table, WARP), unseen.side(), WARP, "semi")
+        new = coadd.contributing_warps(delivered, unseen.table)
+        if not new.rows:
+            return 0
+        earlier = self._inputs.load(self.INPUTS, new.table)
+        inputs = stage(earlier.union(new.table.select(*earlier.columns)))
+        nearby = narrowed(pixels, new.table, PATCH)
+        self._coadd.replace_folders(coadd.weighted_coadd(nearby, inputs))
         self._inputs.replace_folders(inputs.table)
         return new.rows

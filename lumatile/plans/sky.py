@@ -7,24 +7,38 @@ from pyspark.sql import functions as F
 
 from lumatile.functions.paths import exposure_path, patch_name
 from lumatile.functions.pixels import is_positive
-from lumatile.model import COADD_ZERO_POINT, EXPOSURE, FULL_PATCHES, PATCH, WARP, YX, SkyMap
+from lumatile.model import COADD_ZERO_POINT, EXPOSURE, FULL_PATCHES, PATCH, WARP, SkyMap
 from lumatile.operators.image_set import among_first
-from lumatile.operators.sky import detection, psf, warping
-from lumatile.operators.sky.background import BIN_SIZE, FIRST_TILE, subtract_background
-from lumatile.operators.sky.coadd import weighted_stack, zero_point_scale
-from lumatile.operators.sky.exposures import PLANES, PixelSource, current_exposures, header_defect
+from lumatile.operators.sky import calibration, detection, psf, warping
+from lumatile.operators.sky.background import BIN_SIZE, FIRST_TILE
+from lumatile.operators.sky.coadd import stack_tiles, zero_point_scale
+from lumatile.operators.sky.exposures import (
+    PLANES,
+    PixelSource,
+    current_exposures,
+    header_defect,
+    with_plain_band,
+)
 from lumatile.operators.sky.mosaics import mosaic, provenance
-from lumatile.operators.sky.patches import assign_patches, patch_wcs, stitch_patches
+from lumatile.operators.sky.patches import assign_patches, patch_wcs
 from lumatile.operators.staging import checkpoint, stage
-from lumatile.operators.tiles import SQUARE_SIDE, pack_cells
+from lumatile.operators.tiles import SQUARE_SIDE
 from lumatile.sources import fits
 from lumatile.sources.files import file_table
 from lumatile.sources.store import Table, by_patch, save
 
+# Calibrated tiles overlap enough to be blurred and warped each by itself, under any settings.
+OVERLAP = psf.KERNEL_RADIUS + max(reach for reach, _ in warping.KERNELS.values())
+
 
 @dataclass(frozen=True)
 class Settings:
-    """How exposures become a coadd. With a `psf_target`, they are first blurred to that width."""
+    """How exposures become a coadd.
+
+    With a `psf_target` they are first blurred to that width. Neighbouring pixels then share their
+    noise, so variance planes hold what a pixel adds to the variance of a sum, and thresholds and
+    flux errors stay true. With `deblend`, calibration splits sources that have several peaks.
+    """
 
     sky: SkyMap = FULL_PATCHES
     background_bin: int = BIN_SIZE
@@ -33,12 +47,7 @@ class Settings:
     zero_point: float = COADD_ZERO_POINT
     detector: detection.Detector = detection.Detector()
     tile_side: int = SQUARE_SIDE
-
-    @property
-    def overlap(self) -> int:
-        """How far tiles must overlap to be blurred and warped each by itself."""
-        reach, _ = warping.KERNELS[self.kernel]
-        return reach + (0 if self.psf_target is None else psf.KERNEL_RADIUS)
+    deblend: bool = False
 
 
 def calibrate(
@@ -47,12 +56,41 @@ def calibrate(
     """Calibrate exposures, each sound or with a `reason` why not, into the table `calibrated`.
 
     Returns the calibrated exposures, as overlapping tiles, and the rejected ones, which lie
-    under `outcome=rejected` with their `reason`.
+    under `outcome=rejected` with their `reason`. Each exposure's first tile lists its `sources`.
     """
-    calibrated = _calibrated(exposures, PixelSource(), settings)
+    calibrated = calibrated_tiles(exposures, settings)
     return Table(exposures.sparkSession, f"{output}/calibrated").save_with_rejects(calibrated)
 
 
+def catalog_exposures(
+    uploads: DataFrame, output: str, settings: Settings = Settings(deblend=True)
+) -> DataFrame:
+    """Store `calibrated` with its rejects, and `exposure_sources`, which is returned."""
+    calibrated, _ = calibrate(current_exposures(uploads), output, settings)
+    return _store_catalog(calibrated, output)
+
+
+def coadds_by_band(
+    uploads: DataFrame, output: str, settings: Settings = Settings(), n_visits: int | None = None
+) -> DataFrame:
+    """Coadd every band apart, optionally from the first `n_visits`, and return the coadds' tiles.
+
+    Stores `calibrated` with its rejects and `mosaics`, and writes `coadds/<band>/<patch>.fits`.
+    """
+    if n_visits is not None:
+        uploads = uploads.where(among_first(uploads, "visit", n_visits))
+    calibrated, _ = calibrate(with_plain_band(current_exposures(uploads)), output, settings)
+    mosaics = save(mosaic_tiles(calibrated, settings, "band"), f"{output}/mosaics")
+    coadds = checkpoint(coadd_tiles(mosaics, settings, "band"))
+
+    # A band's name comes from the data, so only a harmless one is used as a folder's name.
+    folder = F.expr(r"if(band RLIKE '\\A[a-z0-9]{1,32}\\z', band, 'band-' || md5(band))")
+    path = F.format_string("%s/%s.fits", folder, patch_name())
+    keywords = {"FILTER": F.col("band"), "FLUXMAG0": F.lit(settings.zero_point)}
+    _write_patches(coadds, f"{output}/coadds", ["band", *PATCH], path, keywords, settings.sky)
+    return coadds
+
+
 def sources_from_tables(
     uploads: DataFrame, output: str, settings: Settings = Settings(), n_visits: int | None = None
 ) -> DataFrame:
@@ -64,7 +102,8 @@ def sources_from_tables(
         uploads = uploads.where(among_first(uploads, "visit", n_visits))
     calibrated, _ = calibrate(current_exposures(uploads), output, settings)
     save(assign_patches(calibrated.where(FIRST_TILE), settings.sky), f"{output}/patch_list")
-    return _store_sources(_stack(_mosaics(calibrated, settings), settings), output, settings)
+    coadd = coadd_tiles(mosaic_tiles(calibrated, settings), settings)
+    return _store_sources(coadd, output, settings)
 
 
 def sources_from_files(
@@ -77,7 +116,8 @@ def sources_from_files(
     """From FITS exposures, optionally only the first `n_visits`, to images and a catalog.
 
     Writes FITS files under `calibrated`, `warps` and `coadds`, and the tables
-    `rejected_exposures`, `coadd_inputs`, `coadd_psf` and `sources`. Returns the last.
+    `rejected_exposures`, `exposure_sources`, `coadd_inputs`, `coadd_psf` and `sources`. Returns
+    the last.
     """
     sky, files = settings.sky, fits.exposure_files(file_table(spark, source))
     if n_visits is not None:
@@ -88,65 +128,75 @@ def sources_from_files(
             "observed_at": F.expr("try_cast(keywords['DATE-OBS'] AS timestamp_ntz)"),
         }
     )
-    tiles = checkpoint(_calibrated(described.drop("keywords"), fits.FITS_PIXELS, settings))
+    tiles = checkpoint(calibrated_tiles(described.drop("keywords"), settings, fits.FITS_PIXELS))
     exposures = checkpoint(tiles.where(FIRST_TILE).drop(*PLANES))
     rejected = exposures.where("reason IS NOT NULL").select(*EXPOSURE, "reason")
     save(rejected, f"{output}/rejected_exposures")
+    _store_catalog(exposures, output)
     calibrated = tiles.where("reason IS NULL")
     measured = {"SKYLEVEL": F.col("sky_level"), "PSFSIGMA": F.col("psf_sigma")}
     fits.write_exposures(calibrated, f"{output}/calibrated", **measured)
 
-    mosaics = checkpoint(_mosaics(calibrated, settings))
-    warp_path = exposure_path("visit", patch_name())
-    _write_patches(mosaics, f"{output}/warps", WARP, warp_path, F.col("flux_mag0"), sky)
+    mosaics = checkpoint(mosaic_tiles(calibrated, settings))
+    path, keywords = exposure_path("visit", patch_name()), {"FLUXMAG0": F.col("flux_mag0")}
+    _write_patches(mosaics, f"{output}/warps", WARP, path, keywords, sky)
     _store_inputs(exposures.where("reason IS NULL"), mosaics, output, settings)
 
-    coadd = checkpoint(_stack(mosaics, settings))
-    planes = {"image": "v", "variance": "variance", "mask": "mask"}
-    images = pack_cells(coadd, PATCH, YX, [sky.outer_size] * 2, SQUARE_SIDE, **planes)
-    coadd_path = F.concat(patch_name(), F.lit(".fits"))
-    _write_patches(images, f"{output}/coadds", PATCH, coadd_path, F.lit(settings.zero_point), sky)
+    coadd = checkpoint(coadd_tiles(mosaics, settings))
+    path = F.concat(patch_name(), F.lit(".fits"))
+    keywords = {"FLUXMAG0": F.lit(settings.zero_point)}
+    _write_patches(coadd, f"{output}/coadds", PATCH, path, keywords, sky)
     return _store_sources(coadd, output, settings)
 
 
-def _calibrated(exposures: DataFrame, source: PixelSource, settings: Settings) -> DataFrame:
-    """Sky-subtracted tiles, with what their exposure's sources tell: n_sources and psf_sigma.
+def calibrated_tiles(
+    exposures: DataFrame, settings: Settings, source: PixelSource = PixelSource()
+) -> DataFrame:
+    """The first step: exposures without their sky, as tiles that overlap enough for the next."""
+    method = settings.detector, settings.background_bin, settings.deblend
+    return calibration.calibrate(exposures, *method, source, OVERLAP, settings.tile_side)
 
-    The sources are measured in a pass of their own, which is cheaper than parking all pixels
-    until their aggregate is known.
-    """
-    bin_size, sound = settings.background_bin, exposures.where("reason IS NULL")
-    found = detection.exposure_sources(sound, settings.detector, bin_size, source)
-    tiles = subtract_background(exposures, bin_size, source, settings.overlap, settings.tile_side)
-    measured = tiles.join(stage(psf.estimate_psf(found)).side(), EXPOSURE, "left")
-    return measured.withColumn("n_sources", F.expr("if(reason IS NULL, nvl(n_sources, 0), NULL)"))
 
+def mosaic_tiles(
+    calibrated: DataFrame, settings: Settings, *apart: str, only: DataFrame | None = None
+) -> DataFrame:
+    """The second step: an image per visit, patch and value of `apart`, or `only` those listed."""
+    if matched := settings.psf_target is not None:
+        blurred = _with_known_blur(calibrated, settings)
+        calibrated = psf.match_psf(blurred, settings.psf_target, area_variance=True)
+    warps = warping.warp(calibrated, settings.sky, settings.kernel, apart, area_variance=matched)
+    if only is not None:
+        warps = warps.join(only, WARP, "left_semi")
+    return mosaic(warps, settings.sky, settings.tile_side, apart).drop("winner")
+
+
+def coadd_tiles(mosaics: DataFrame, settings: Settings, *apart: str) -> DataFrame:
+    """The third step: the weighted mean of each patch's mosaics, on the coadd's zero point."""
+    scaled = mosaics.withColumn("scale", zero_point_scale(settings.zero_point))
+    return stack_tiles(scaled, [*apart, *PATCH])
 
-def _blur(settings: Settings) -> Column:
-    """The reported seeing, or else the measured blur. An unknown one is taken to be on target."""
-    reported = F.when(is_positive("seeing"), F.col("seeing"))
-    measured = F.when(is_positive("psf_sigma"), F.col("psf_sigma"))
-    return F.coalesce(reported, measured, F.lit(settings.psf_target))
 
+def coadd_sources(coadd: DataFrame, settings: Settings) -> DataFrame:
+    """The last step: the catalog of the coadded sky."""
+    footprints = detection.detect_footprints(coadd, settings.sky, settings.detector)
+    return detection.measure_sky_sources(footprints, settings.sky)
 
-def _mosaics(calibrated: DataFrame, settings: Settings) -> DataFrame:
-    if settings.psf_target is not None:
-        blurred = calibrated.withColumn("seeing", _blur(settings))
-        calibrated = psf.match_psf(blurred, settings.psf_target)
-    warps = warping.warp(calibrated, settings.sky, settings.kernel)
-    return mosaic(warps, settings.tile_side).drop("winner")
 
+def _with_known_blur(calibrated: DataFrame, settings: Settings) -> DataFrame:
+    """Where `seeing` is missing, the width of the stars stands in, and failing that the target."""
+    reported = F.when(is_positive("seeing"), F.col("seeing"))
+    widths = stage(psf.star_widths(calibration.source_catalog(calibrated.where(reported.isNull()))))
+    seeing = F.coalesce(reported, "star_sigma", F.lit(settings.psf_target))
+    measured = calibrated.drop("sources").join(widths.side(), EXPOSURE, "left")
+    return measured.withColumn("seeing", seeing).drop("star_sigma")
 
-def _stack(mosaics: DataFrame, settings: Settings) -> DataFrame:
-    scaled = mosaics.withColumn("scale", zero_point_scale(settings.zero_point))
-    return weighted_stack(warping.patch_cells(scaled, [*PATCH, "weight", "scale"]))
+
+def _store_catalog(calibrated: DataFrame, output: str) -> DataFrame:
+    return save(calibration.source_catalog(calibrated), f"{output}/exposure_sources")
 
 
 def _store_sources(coadd: DataFrame, output: str, settings: Settings) -> DataFrame:
-    sky = settings.sky
-    pixels = stitch_patches(coadd.where("v IS NOT NULL"), sky)
-    footprints = detection.detect_footprints(pixels, sky, settings.detector)
-    return save(detection.measure_sky_sources(footprints, sky), f"{output}/sources", by_patch(sky))
+    return save(coadd_sources(coadd, settings), f"{output}/sources", by_patch(settings.sky))
 
 
 def _store_inputs(
@@ -157,14 +207,15 @@ def _store_inputs(
     inputs = provenance(assign_patches(exposures, settings.sky), mosaics)
     used = save(inputs, f"{output}/coadd_inputs", layout).where("n_won > 0 AND weight > 0")
     areas = used.groupBy(*WARP).agg(F.sum("n_won").alias("area"))
-    seeing = F.greatest(_blur(settings), F.lit(settings.psf_target)).alias("seeing")
-    sensors = used.join(areas, WARP).join(exposures.select(*EXPOSURE, seeing), EXPOSURE)
+    seeing = F.greatest("seeing", F.lit(settings.psf_target)).alias("seeing")
+    blurs = _with_known_blur(exposures, settings).select(*EXPOSURE, seeing)
+    sensors = used.join(areas, WARP).join(blurs, EXPOSURE)
     kernels = psf.coadd_psf(sensors.withColumn("weight", F.expr("weight * n_won / area")))
     save(kernels, f"{output}/coadd_psf", layout)
 
 
 def _write_patches(
-    tiles: DataFrame, folder: str, keys: list[str], path: Column, zero_point: Column, sky: SkyMap
+    tiles: DataFrame, folder: str, keys: list[str], path: Column, keywords: dict, sky: SkyMap
 ) -> None:
     placed = tiles.withColumn("wcs", patch_wcs(sky))
-    fits.write_fits(placed, folder, keys, path, {"FLUXMAG0": zero_point}, projection="STG")
+    fits.write_fits(placed, folder, keys, path, keywords, projection="STG")

@@ -11,8 +11,8 @@ from lumatile.model import EXPOSURE, VOLUME
 from lumatile.operators.image_set import COPY_ID, with_copy_id
 from lumatile.operators.mri import volumes
 from lumatile.operators.sky import exposures
-from lumatile.operators.staging import join_side, stage
-from lumatile.sources.store import Table, empty_table, folder_per
+from lumatile.operators.staging import checkpoint, join_side, stage
+from lumatile.sources.store import Table, clustered_by, empty_table, folder_per
 from lumatile.sources.tables import SCHEMAS
 
 LONGEST_STATUS = len("bad_zero_point")
@@ -49,14 +49,15 @@ class UploadStore:
     * `ledger` holds one narrow row per upload ever seen. All statuses follow from it.
 
     The ledger is written last. Until then a delivery counts as not loaded, and loading it again
-    finishes whatever was left undone.
+    finishes whatever was left undone. Of all three, a load reads only its own subjects or visits.
     """
 
     def __init__(self, spark: SparkSession, location: str, kind: UploadKind):
         self._kind, self._folder = kind, kind.keys[0]
+        by_key = clustered_by(self._folder)
         self._current = Table(spark, f"{location}/current", folder_per(self._folder).in_place())
-        self._quarantine = Table(spark, f"{location}/quarantine")
-        self._ledger = Table(spark, f"{location}/ledger")
+        self._quarantine = Table(spark, f"{location}/quarantine", by_key)
+        self._ledger = Table(spark, f"{location}/ledger", by_key)
         self._fact_names = ["upload_id", *kind.keys, *kind.facts, "defect"]
         blank = kind.with_defect(empty_table(spark, kind.schema))
         self._fact_schema = blank.select(*self._fact_names).schema
@@ -69,8 +70,8 @@ class UploadStore:
         """The kept uploads for a job that takes uploads, marked so that it need not check them."""
         return self.current().selectExpr("*", "string(NULL) AS defect", f"0L AS {COPY_ID}")
 
-    def quarantine(self) -> DataFrame:
-        return self._quarantine.load(f"{self._kind.schema}, status string")
+    def quarantine(self, within: DataFrame | None = None) -> DataFrame:
+        return self._quarantine.load(f"{self._kind.schema}, status string", within)
 
     def statuses(self) -> DataFrame:
         """Every upload seen so far, with its keys and its present status."""
@@ -78,9 +79,10 @@ class UploadStore:
 
     def load(self, delivery: DataFrame) -> None:
         """Upsert a delivery. Only folders that get a new upload are rewritten."""
-        delivery, known = with_copy_id(delivery), self._ledger.load(self._fact_schema)
+        delivery = with_copy_id(delivery)
         facts = self._kind.with_defect(delivery).groupBy(*self._fact_names)
-        one_copy = facts.agg(F.max(COPY_ID).alias(COPY_ID))
+        one_copy = checkpoint(facts.agg(F.max(COPY_ID).alias(COPY_ID)))
+        known = self._ledger.load(self._fact_schema, one_copy)
         fresh = stage(one_copy.join(known, "upload_id", "left_anti"))
         if not fresh.rows:
             return
@@ -91,16 +93,17 @@ class UploadStore:
 
         link = ["upload_id", COPY_ID]
         arrived = delivery.join(join_side(fresh.table.select(*link), fresh.rows), link, "left_semi")
-        self._place(arrived.drop(COPY_ID), self.current(touched), verdicts)
+        self._place(arrived.drop(COPY_ID), touched, verdicts)
         self._ledger.append(fresh.table.drop(COPY_ID))
 
-    def _place(self, arrived: DataFrame, stored: DataFrame, verdicts: DataFrame) -> None:
+    def _place(self, arrived: DataFrame, touched: DataFrame, verdicts: DataFrame) -> None:
         """Put each affected upload where its status says.
 
         After an unfinished load, an upload may lie in more than one of quarantine, store and
         delivery. Its pixels are then taken only from the first of these holders.
         """
-        holders = dict(enumerate([self.quarantine().drop("status"), stored, arrived]))
+        set_aside = self.quarantine(touched).drop("status")
+        holders = dict(enumerate([set_aside, self.current(touched), arrived]))
         offers = _union(rows.selectExpr("upload_id", f"{i} holder") for i, rows in holders.items())
         first_holders = offers.groupBy("upload_id").agg(F.min("holder").alias("holder"))
         placed = stage(verdicts.join(first_holders, "upload_id"))

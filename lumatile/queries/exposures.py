@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from lumatile.functions import wcs
 from lumatile.functions.pixels import is_clean
-from lumatile.model import EXPOSURE, FULL_PATCHES, PATCH, WARP
-from lumatile.operators.sky import background, detection, patches, psf, warping
+from lumatile.model import EXPOSURE, FULL_PATCHES, PATCH, PATCH_PIXEL, WARP
+from lumatile.operators.arrow import GEOMETRY
+from lumatile.operators.sky import background, calibration, patches, psf, warping
 from lumatile.operators.sky.exposures import (
     SIZE,
     current_exposures,
     exposure_catalog,
     exposure_cells,
+    kept_exposures,
     summarize,
 )
 from lumatile.operators.sky.mosaics import mosaic, provenance
@@ -47,7 +49,7 @@ def subtract_background(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposure_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sources of every single exposure, measured in its own pixels."""
-    return detection.exposure_sources(read_exposures(spark, data_dir)).drop(*SIZE)
+    return calibration.exposure_sources(read_exposures(spark, data_dir)).drop(*SIZE)
 
 
 def calibrate_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +57,16 @@ def calibrate_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     return _calibration_report(current_exposures(read_table(spark, data_dir, "ccd_exposures")))
 
 
+def calibration_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exposure's sources split into one child per peak, and the blur that they tell."""
+    uploads = read_table(spark, data_dir, "ccd_exposures")
+    return sky.catalog_exposures(uploads, work_folder(spark, "calibration"))
+
+
 def calibrate_dumped_planes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same report for exposures that were delivered as separate, headerless planes."""
+    """The calibration report of exposures that were delivered as separate, headerless planes."""
     dumps = read_table(spark, data_dir, "plane_dumps")
-    return _calibration_report(zip_planes(decode_planes(dumps)))
+    return _calibration_report(zip_planes(decode_planes(dumps), None).drop(*GEOMETRY))
 
 
 def psf_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +74,12 @@ def psf_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The model of an exposure without a usable star is null.
     """
-    exposures = read_exposures(spark, data_dir)
-    models = psf.fit_psf_model(psf.select_stars(detection.exposure_sources(exposures)))
-    return exposures.select(*EXPOSURE).join(models, EXPOSURE, "left").fillna(0, ["n_stars"])
+    return _blur_models(read_exposures(spark, data_dir))
+
+
+def star_field_psf_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same models for the star-rich fields, where the slopes are well determined."""
+    return _blur_models(kept_exposures(read_table(spark, data_dir, "rich_exposures")))
 
 
 def match_psf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +129,7 @@ def warp_lanczos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mosaic_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit's warped sensors as one image per patch on one zero point, stored by patch."""
-    mosaics = mosaic(warping.warp(read_exposures(spark, data_dir), SKY))
+    mosaics = mosaic(warping.warp(read_exposures(spark, data_dir), SKY), SKY)
     stored = save(mosaics, work_folder(spark, "mosaics"), by_patch(SKY))
     pixels = warping.patch_cells(stored, [*WARP, "flux_mag0"], ccd="winner")
     return pixels.select(*WARP, "x", "y", "ccd", "v", "variance", "mask", "flux_mag0")
@@ -127,7 +138,7 @@ def mosaic_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def coadd_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sensors of which visits feed each patch, with how many pixels and what weight."""
     exposures = read_exposures(spark, data_dir)
-    mosaics = mosaic(warping.warp(exposures, SKY))
+    mosaics = mosaic(warping.warp(exposures, SKY), SKY)
     inputs = provenance(patches.assign_patches(exposures, SKY), mosaics)
     return save(inputs, work_folder(spark, "provenance"), by_patch(SKY))
 
@@ -141,19 +152,33 @@ def sky_survey_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def psf_matched_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sources of a coadd of uniform sharpness, for photometry that compares across the sky.
 
-    Exposures are blurred to 1.5 pixels before they are resampled, with a Lanczos kernel.
+    Exposures are blurred to 1.5 pixels before they are resampled, with a Lanczos kernel. The
+    threshold and flux_err allow for the noise that neighbouring pixels then share.
     """
     uploads, output = read_table(spark, data_dir, "ccd_exposures"), work_folder(spark, "sky")
     settings = sky.Settings(SKY, psf_target=1.5, kernel="lanczos")
     return sky.sources_from_tables(uploads, output, settings)
 
 
+def band_coadds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star-rich fields coadded band by band, as colours need them: one row per pixel."""
+    uploads, output = read_table(spark, data_dir, "rich_exposures"), work_folder(spark, "bands")
+    coadds = sky.coadds_by_band(uploads, output, sky.Settings(SKY))
+    pixels = warping.patch_cells(coadds, ["band", *PATCH], n_visits="n_used")
+    return pixels.select("band", *PATCH_PIXEL, "n_visits", "v", "variance", "mask")
+
+
 def sky_survey_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """From FITS files to the sources of the coadded sky, writing every stage's images."""
     files, output = read_table(spark, data_dir, "fits_files"), work_folder(spark, "sky")
     return sky.sources_from_files(spark, files, output, sky.Settings(SKY)).select(*SOURCE)
 
 
+def _blur_models(exposures: DataFrame) -> DataFrame:
+    models = psf.fit_psf_model(psf.select_stars(calibration.exposure_sources(exposures)))
+    return exposures.select(*EXPOSURE).join(models, EXPOSURE, "left").fillna(0, ["n_stars"])
+
+
 def _calibration_report(exposures: DataFrame) -> DataFrame:
     output = work_folder(exposures.sparkSession, "calibration")
     calibrated, rejected = sky.calibrate(exposures, output)

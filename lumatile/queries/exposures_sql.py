@@ -12,7 +12,14 @@ from lumatile.queries.inputs_sql import (
     KEPT_EXPOSURES,
     offsets,
 )
-from lumatile.queries.stacking_sql import coadd, footprints, measures, sky_sources, weights
+from lumatile.queries.stacking_sql import (
+    children,
+    coadd,
+    footprints,
+    measures,
+    sky_sources,
+    weights,
+)
 
 GRID_POINT = "radians(154.10660740464786e0)", "radians(-4.9325280994132905e0)"
 SENSOR_POINT = "radians(crval1)", "radians(crval2)"
@@ -118,18 +125,28 @@ CALIBRATE_EXPOSURES = f"""
     WHERE e.status != 'superseded'
 """
 
+EXPOSURE_CHILDREN = children(EXPOSURE_FOOTPRINTS, "visit, ccd")
+
+CALIBRATION_CATALOG = f"""
+    SELECT * EXCLUDE (peak_x, peak_y),
+           median(sqrt((mxx + myy) / 2)) FILTER (flux > 20 * flux_err)
+               OVER (PARTITION BY visit, ccd) AS psf_sigma
+    FROM ({measures(EXPOSURE_CHILDREN, "visit, ccd, child_id, source_id, n_children")})
+"""
 
-def blurred(pixels: str) -> str:
+
+def blurred(pixels: str, variance: str = "sum(k * k * t.variance)") -> str:
     return f"""
         WITH good AS (FROM ({pixels}) WHERE {GOOD} AND isfinite(seeing) AND seeing > 0),
         taps AS (
             SELECT visit, ccd, (g.x + dx)::INT AS x, (g.y + dy)::INT AS y, v, variance,
                    if(seeing >= 1.5, (dx = 0 AND dy = 0)::INT,
-                      exp(-(dx * dx + dy * dy) / (2 * (2.25 - seeing ^ 2)))) AS k
+                      exp(-(dx * dx + dy * dy) / (2 * (2.25 - seeing ^ 2)))) AS k,
+                   sum(k) OVER (PARTITION BY visit, ccd, g.x, g.y) AS whole
             FROM good g, {offsets(4, "dx", "dy")}
         )
         SELECT visit, ccd, x, y, sum(k * t.v) / sum(k) AS v,
-               sum(k * k * t.variance) / sum(k) ^ 2 AS variance, mask
+               {variance} / sum(k) ^ 2 AS variance, mask
         FROM taps t JOIN good USING (visit, ccd, x, y) GROUP BY ALL
     """
 
@@ -197,8 +214,9 @@ REUSE_PATCH_LIST = f"""
 """
 
 
-def warped(pixels: str, reach: int = 1, kernel: str = "1 - abs(#)") -> str:
+def warped(pixels: str, reach: int = 1, kernel: str = "1 - abs(#)", area: bool = False) -> str:
     """Exposure pixels resampled by a kernel, which is an expression of the distance `#`."""
+    per_area = "sum(w * w) * greatest(max(abs(det)) / (0.333e0 / 3600) ^ 2, 1)"
     targets = f"""
         SELECT *, 20 * px + tx - 1 AS grid_x, 20 * py + ty - 1 AS grid_y
         FROM ({ASSIGN_PATCHES}) JOIN ({SENSORS}) USING (visit, ccd),
@@ -219,7 +237,8 @@ def warped(pixels: str, reach: int = 1, kernel: str = "1 - abs(#)") -> str:
             WHERE abs(sx - x) < {reach} AND abs(sy - y) < {reach}
         )
         SELECT visit, ccd, px, py, tx::INT AS x, ty::INT AS y, sum(w * g.v) / sum(w) AS v,
-               sum(w * w * variance) / sum(w) ^ 2 AS variance, bit_or(mask) AS mask
+               sum(w * w * variance) / {per_area if area else "sum(w) ^ 2"} AS variance,
+               bit_or(mask) AS mask
         FROM taps LEFT JOIN (FROM ({pixels}) WHERE {GOOD}) g USING (visit, ccd, x, y)
         GROUP BY ALL HAVING count(g.v) = count(*)
     """
@@ -265,13 +284,47 @@ SKY_SURVEY_FROM_TABLES = f"""
     SELECT * EXCLUDE (mxx, myy, mxy) FROM ({sky_sources(MOSAIC_COADD)})
 """
 
+STAR_WIDTHS = f"""
+    SELECT visit, ccd, median(sigma) FILTER (area > 2 * pi() * sigma ^ 2) AS star_sigma
+    FROM (SELECT *, list_reduce(range(40)::DOUBLE[], lambda s, i: seen / sqrt(greatest(0.1,
+                     1 - area / (2 * pi() * s * s) / (exp(area / (2 * pi() * s * s)) - 1))), seen)
+                 AS sigma
+          FROM (SELECT *, sqrt((mxx + myy) / 2) AS seen FROM ({EXPOSURE_SOURCES}))
+          WHERE flux > 10 * flux_err AND seen >= 0.6
+            AND sqrt((mxx - myy) ^ 2 + 4 * mxy ^ 2) <= 0.3 * (mxx + myy))
+    GROUP BY ALL
+"""
+
 PIXELS_OF_KNOWN_BLUR = f"""
-    SELECT * REPLACE (if(isfinite(seeing) AND seeing > 0, seeing,
-                         coalesce(nullif(psf_sigma, 0), 1.5)) AS seeing)
-    FROM ({SUBTRACTED_PIXELS}) JOIN ({CALIBRATE_EXPOSURES}) USING (visit, ccd)
+    SELECT * REPLACE (if(isfinite(seeing) AND seeing > 0, seeing, coalesce(star_sigma, 1.5))
+                      AS seeing)
+    FROM ({SUBTRACTED_PIXELS}) LEFT JOIN ({STAR_WIDTHS}) USING (visit, ccd)
 """
 
+MATCHED_PIXELS = blurred(PIXELS_OF_KNOWN_BLUR, "sum(k * whole * t.variance)")
+
 PSF_MATCHED_SOURCES = f"""
-    WITH overlaid AS MATERIALIZED ({mosaics(warped(blurred(PIXELS_OF_KNOWN_BLUR), 3, LANCZOS))})
+    WITH overlaid AS MATERIALIZED ({mosaics(warped(MATCHED_PIXELS, 3, LANCZOS, area=True))})
     FROM ({sky_sources(MOSAIC_COADD)})
 """
+
+# Each band of a visit is given a visit number of its own, which keeps their mosaics apart.
+BAND_COADDS = f"""
+    WITH ccd_exposures AS MATERIALIZED (
+        SELECT * REPLACE (dense_rank() OVER (ORDER BY visit, band) AS visit)
+        FROM (SELECT * REPLACE (translate(trim(band, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                          'abcdefghijklmnopqrstuvwxyz') AS band)
+              FROM rich_exposures QUALIFY upload_id = max(upload_id) OVER (PARTITION BY visit, ccd))
+        WHERE band != ''
+    ),
+    overlaid AS MATERIALIZED ({mosaics(warped(SUBTRACTED_PIXELS))})
+    SELECT band, px, py, x, y, count(used) AS n_visits, sum(used * s * v) / sum(used) AS v,
+           sum((used * s) ^ 2 * variance) / sum(used) ^ 2 AS variance,
+           bit_or(mask) FILTER (used IS NOT NULL)
+           | if(sum(saturated) > 0.1 * (sum(saturated) + sum(used)), 2, 0) AS mask
+    FROM (SELECT *, 6e10 / flux_mag0 AS s, if({CLEAN}, weight, NULL) AS used,
+                 if(mask & 2 != 0, weight, NULL) AS saturated
+          FROM overlaid JOIN ({weights("FROM overlaid")}) USING (visit, px, py)
+          JOIN (SELECT DISTINCT visit, band FROM ccd_exposures) USING (visit))
+    GROUP BY band, px, py, x, y HAVING count(used) > 0
+"""

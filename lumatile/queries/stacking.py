@@ -8,6 +8,8 @@ from lumatile.operators.clipping import sigma_clip
 from lumatile.operators.sky import coadd, detection, psf, sketches
 from lumatile.operators.sky.deblending import deblend
 from lumatile.operators.sky.patches import stitch_patches
+from lumatile.operators.sky.photometry import light_curves
+from lumatile.operators.staging import Staged
 from lumatile.plans import coadds
 from lumatile.queries.inputs import SKY, read_warps
 from lumatile.session import work_folder
@@ -96,6 +98,28 @@ def measure_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return save(sources, work_folder(spark, "sources"), by_patch(SKY))
 
 
+def coadd_psf_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sources found with each patch's own blur kernel, with point-source fluxes, by patch."""
+    pixels, headers = read_warps(spark, data_dir)
+    warps = coadd.contributing_warps(pixels, headers)
+    deep, detector = _deep_sky(pixels, warps), detection.Detector(radius=psf.KERNEL_RADIUS)
+    kernels = psf.coadd_psf(warps.table)
+    footprints = detection.detect_footprints(deep, SKY, detector, kernels=kernels)
+    sources = detection.measure_sky_sources(footprints, SKY)
+    return save(sources, work_folder(spark, "sources"), by_patch(SKY))
+
+
+def source_light_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flux of every source of the coadded sky in each single visit, with the visit's time."""
+    pixels, headers = read_warps(spark, data_dir)
+    warps = coadd.contributing_warps(pixels, headers)
+    footprints = detection.detect_footprints(_deep_sky(pixels, warps), SKY)
+    micros = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', observed_at)"
+    return light_curves(footprints, pixels, warps, SKY).selectExpr(
+        "source_id", "visit", f"{micros} AS observed_us", "n_pixels", "flux", "flux_err", "coadd_flux"
+    )
+
+
 def deblend_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every source split into one child per peak."""
     return deblend(_footprints(spark, data_dir), SKY)
@@ -110,5 +134,9 @@ def source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     pixels, headers = read_warps(spark, data_dir)
-    deep = coadd.weighted_coadd(pixels, coadd.contributing_warps(pixels, headers))
-    return detection.detect_footprints(stitch_patches(deep, SKY), SKY)
+    warps = coadd.contributing_warps(pixels, headers)
+    return detection.detect_footprints(_deep_sky(pixels, warps), SKY)
+
+
+def _deep_sky(pixels: DataFrame, warps: Staged) -> DataFrame:
+    return stitch_patches(coadd.weighted_coadd(pixels, warps), SKY)

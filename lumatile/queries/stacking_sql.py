@@ -56,18 +56,22 @@ def coadd(pixels: str, headers: str) -> str:
     """
 
 
-def footprints(pixels: str, image: str) -> str:
-    """The significant ones of pixels (x, y, v, variance); the keys `image` include a width."""
+def footprints(pixels: str, image: str, filtered: str = "") -> str:
+    """The significant ones of pixels (x, y, v, variance); the keys `image` include a width.
+
+    `filtered` gives the snr of the pixels `present`, by default under a Gaussian of width 1.
+    """
+    gaussian = f"""
+        SELECT {image}, p.x + dx AS x, p.y + dy AS y,
+               sum(exp(-(dx * dx + dy * dy) / 2) * v)
+               / sqrt(sum(exp(-(dx * dx + dy * dy)) * variance)) AS snr
+        FROM present p, {offsets(2, "dx", "dy")} GROUP BY ALL
+    """
     return f"""
         WITH RECURSIVE present AS MATERIALIZED (SELECT {image}, x, y, v, variance FROM ({pixels})),
         significant AS MATERIALIZED (
-            SELECT *, y::BIGINT * width + x AS number FROM present JOIN (
-                SELECT {image}, p.x + dx AS x, p.y + dy AS y,
-                       sum(exp(-(dx * dx + dy * dy) / 2) * v)
-                       / sqrt(sum(exp(-(dx * dx + dy * dy)) * variance)) AS snr
-                FROM present p, {offsets(2, "dx", "dy")} GROUP BY ALL
-            ) USING ({image}, x, y)
-            WHERE snr > 5
+            SELECT *, y::BIGINT * width + x AS number
+            FROM present JOIN ({filtered or gaussian}) USING ({image}, x, y) WHERE snr > 5
         ),
         touching AS MATERIALIZED (
             SELECT {image}, here, number AS there
@@ -101,10 +105,26 @@ def measures(significant: str, source: str) -> str:
     """
 
 
-def sky_footprints(coadded: str) -> str:
+def children(significant: str, image: str) -> str:
+    """Significant pixels, each with child_id, the nearest peak of its source, and n_children."""
+    return f"""
+        WITH found AS MATERIALIZED ({significant}),
+        beaten AS (
+            SELECT {image}, p.number FROM found p JOIN found n USING ({image}, source_id)
+            WHERE abs(n.x - p.x) <= 1 AND abs(n.y - p.y) <= 1
+              AND (n.snr > p.snr OR n.snr = p.snr AND n.number < p.number)
+        ),
+        peaks AS (FROM found ANTI JOIN beaten USING ({image}, number))
+        SELECT f.*, count(*)::INT AS n_children,
+               first(p.number ORDER BY (p.x - f.x) ^ 2 + (p.y - f.y) ^ 2, p.number) AS child_id
+        FROM found f JOIN peaks p USING ({image}, source_id) GROUP BY ALL
+    """
+
+
+def sky_footprints(coadded: str, filtered: str = "") -> str:
     placed = f"""SELECT 98000 AS width, 20 * px + c.x - 1 AS x, 20 * py + c.y - 1 AS y, v, variance
                  FROM (SELECT * FROM ({coadded}) WHERE {INNER}) c"""
-    return footprints(placed, "width")
+    return footprints(placed, "width", filtered)
 
 
 def sky_sources(coadded: str) -> str:
@@ -215,18 +235,42 @@ DETECT_FOOTPRINTS = f"""
 MEASURE_SOURCES = sky_sources(WEIGHTED_COADD)
 
 DEBLEND_SOURCES = f"""
-    WITH found AS MATERIALIZED ({sky_footprints(WEIGHTED_COADD)}),
-    peaks AS (
-        SELECT *, (count(*) OVER (PARTITION BY source_id))::INT AS n_children FROM found p
-        WHERE NOT EXISTS (
-            FROM found n
-            WHERE n.source_id = p.source_id AND abs(n.x - p.x) <= 1 AND abs(n.y - p.y) <= 1
-              AND (n.snr > p.snr OR n.snr = p.snr AND n.number < p.number))
-    )
     SELECT child_id, source_id, n_children, count(*)::INT AS area, sum(v) AS flux
-    FROM (SELECT source_id, n_children, f.number, f.v,
-                 first(p.number ORDER BY (p.x - f.x) ^ 2 + (p.y - f.y) ^ 2, p.number) AS child_id
-          FROM found f JOIN peaks p USING (source_id) GROUP BY ALL)
+    FROM ({children(sky_footprints(WEIGHTED_COADD), "width")}) GROUP BY ALL
+"""
+
+FILTERED_BY_PATCH = f"""
+    WITH usual AS (
+        SELECT dx, dy, exp(-(dx * dx + dy * dy) / 2) AS g, g / sum(g) OVER () AS share
+        FROM {offsets(4, "dx", "dy")}
+    ),
+    taps AS (
+        SELECT x AS cx, y AS cy, cx + dx AS nx, cy + dy AS ny, coalesce(kernel_v, share) AS k
+        FROM (SELECT *, x // 20 AS px, y // 20 AS py FROM present, usual)
+        LEFT JOIN ({COADD_PSF}) USING (px, py, dx, dy)
+    )
+    SELECT width, cx AS x, cy AS y, sum(k * v) / sqrt(sum(k * k * variance)) AS snr,
+           sum(k * v) / sum(k * k) AS psf_flux,
+           sqrt(sum(k * k * variance)) / sum(k * k) AS psf_flux_err
+    FROM taps JOIN present p ON p.x = nx AND p.y = ny GROUP BY width, cx, cy
+"""
+
+COADD_PSF_SOURCES = f"""
+    WITH found AS MATERIALIZED ({sky_footprints(WEIGHTED_COADD, FILTERED_BY_PATCH)})
+    SELECT source_id, (peak_x // 20)::INT AS px, (peak_y // 20)::INT AS py,
+           * EXCLUDE (source_id, peak_x, peak_y)
+    FROM ({measures("FROM found", "source_id")})
+    JOIN (SELECT source_id, snr AS peak_snr, psf_flux, psf_flux_err FROM found
+          QUALIFY row_number() OVER (PARTITION BY source_id ORDER BY snr DESC, number) = 1)
+        USING (source_id)
+"""
+
+SOURCE_LIGHT_CURVES = f"""
+    SELECT source_id, visit, epoch_us(min(observed_at)) AS observed_us, count(*)::INT AS n_pixels,
+           sum(s * p.v) AS flux, sqrt(sum(s * s * p.variance)) AS flux_err, sum(f.v) AS coadd_flux
+    FROM (FROM ({WARP_PIXELS}) WHERE {CLEAN} AND {INNER}) p
+    JOIN ({CONTRIBUTING_WARPS}) USING (visit, px, py)
+    JOIN ({sky_footprints(WEIGHTED_COADD)}) f ON f.x = 20 * px + p.x - 1 AND f.y = 20 * py + p.y - 1
     GROUP BY ALL
 """
 

@@ -1,8 +1,10 @@
 """Results stored as plain Parquet tables, replaced whole or folder by folder."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lumatile.model import FULL_PATCHES, SkyMap
@@ -59,11 +61,16 @@ def clustered_by(key: str, *order: str) -> Layout:
     return Layout("bucket", f"pmod(xxhash64({key}), {BUCKETS})", (key, *order), key)
 
 
+def folder_per_patch() -> Layout:
+    """A folder for every patch of any size, for tables whose patches are replaced one by one."""
+    return Layout("patch", "shiftleft(bigint(px), 32) + py", ("px", "py"))
+
+
 def by_patch(sky: SkyMap) -> Layout:
-    """A folder for every area of the size of a full patch.
+    """Rows sorted by patch, for tables that are written whole.
 
-    At full size every patch has its own folder. Smaller patches share one with their
-    neighbours, so that files stay large and folders few whatever the patch size.
+    There is a folder for every area of the size of a full patch, so that files stay large and
+    folders few whatever the patch size.
     """
     side = max(FULL_PATCHES.patch_size // sky.patch_size, 1)
     per_row = -(-sky.patches_per_side // side)
@@ -120,23 +127,26 @@ class Table:
         if not exists(self.spark, self.path):
             return empty_table(self.spark, schema)
         filled = next(name for name in schema.names if name != self.layout.folder)
-        rows = self._read(schema).where(f"{filled} IS NOT NULL")
-        return (rows if near is None else self._pruned(rows, near)).selectExpr(*schema.names)
+        rows = self._read(schema) if near is None else self._read_near(schema, near)
+        return rows.where(f"{filled} IS NOT NULL").selectExpr(*schema.names)
 
-    def _pruned(self, rows: DataFrame, near: DataFrame) -> DataFrame:
-        columns = [name for name in (self.layout.folder, self.layout.key) if name]
-        wanted = self.layout.located(near).select(*columns).distinct()
+    def _read_near(self, schema: StructType, near: DataFrame) -> DataFrame:
+        """Few folders are opened by name, so that the others are not even listed."""
+        folder, key = self.layout.folder, self.layout.key
+        wanted = self.layout.located(near).select(*filter(None, (folder, key))).distinct()
         named = wanted.limit(MAX_NAMED_PARTS + 1).collect()
         if len(named) > MAX_NAMED_PARTS:
-            return rows.join(wanted, columns, "left_semi")
-        for name in columns:
-            values = ", ".join({str(row[name]) for row in named})
-            rows = rows.where(f"{name} IN ({values or 'NULL'})")
-        return rows
+            return self._read(schema).join(wanted, wanted.columns, "left_semi")
+        paths = {f"{self.path}/{folder}={row[folder]}" for row in named}
+        if not (paths := sorted(path for path in paths if exists(self.spark, path))):
+            return empty_table(self.spark, schema)
+        rows = self._read(schema, *paths)
+        return rows.where(_among(key, named)) if key else rows
 
-    def _read(self, schema: StructType) -> DataFrame:
+    def _read(self, schema: StructType, *folders: str) -> DataFrame:
         hidden = _parsed(f"{self.layout.folder} bigint") if self.layout.derived else []
-        return self.spark.read.schema(StructType([*schema, *hidden])).parquet(self.path)
+        reader = self.spark.read.schema(StructType([*schema, *hidden]))
+        return reader.option("basePath", self.path).parquet(*folders or [self.path])
 
     def _writer(self, rows: DataFrame, overwrite_mode: str, *outer: str) -> DataFrameWriter:
         claim(self.spark, self.path)
@@ -158,6 +168,22 @@ def save(rows: DataFrame, path: str, layout: Layout = Layout()) -> DataFrame:
     return Table(rows.sparkSession, path, layout).save(rows)
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Filter by the integer keys that `wanted` has, each by itself, so that a scan can skip files.
+
+    Many keys give their range. Either way a join must follow to pick the exact rows.
+    """
+    named = wanted.select(*keys).distinct().limit(MAX_NAMED_PARTS + 1).collect()
+    if len(named) <= MAX_NAMED_PARTS:
+        return rows.where(" AND ".join(_among(key, named) for key in keys))
+    ranges = wanted.agg(*(F.array(F.min(key), F.max(key)) for key in keys)).first()
+    return rows.where(" AND ".join(f"{k} BETWEEN {a} AND {b}" for k, (a, b) in zip(keys, ranges)))
+
+
+def _among(key: str, named: list) -> str:
+    return f"{key} IN ({', '.join({str(row[key]) for row in named}) or 'NULL'})"
+
+
 def with_outcome(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "if(reason IS NULL, 'accepted', 'rejected') AS outcome")
 

@@ -9,6 +9,10 @@ from lumatile.session import tune
 WCS_TYPE = f"struct<{', '.join(f'{name} double' for name in WCS_FIELDS)}>"
 STORED_FILES = "file_path string, file_bytes binary, modified_at timestamp_ntz"
 DUMP_LINES = "file_id bigint, line_no bigint, line string"
+EXPOSURES = f"""upload_id bigint, visit bigint, ccd int, pointing string, band string,
+    width int, height int, wcs {WCS_TYPE}, flux_mag0 double, seeing double,
+    image array<float>, variance array<float>, mask array<int>,
+    observed_at timestamp_ntz, uploaded_at timestamp_ntz"""
 
 SCHEMAS = {
     "dwi_volumes": """upload_id bigint, subject_id bigint, vol int, nx int, ny int, nz int,
@@ -17,10 +21,8 @@ SCHEMAS = {
     "tissue_labels": "subject_id bigint, x int, y int, z int, rater string, tissue string",
     "scan_files": STORED_FILES,
     "series_lines": "subject_id bigint, line_no bigint, line string",
-    "ccd_exposures": f"""upload_id bigint, visit bigint, ccd int, pointing string, band string,
-        width int, height int, wcs {WCS_TYPE}, flux_mag0 double, seeing double,
-        image array<float>, variance array<float>, mask array<int>,
-        observed_at timestamp_ntz, uploaded_at timestamp_ntz""",
+    "ccd_exposures": EXPOSURES,
+    "rich_exposures": EXPOSURES,
     "fits_files": STORED_FILES,
     "warp_pixels": "visit bigint, px int, py int, x int, y int, v float, variance float, mask int",
     "warp_headers": """visit bigint, px int, py int, flux_mag0 double, seeing double,
@@ -32,7 +34,7 @@ SCHEMAS = {
 }
 
 # Tables of wide rows that may be repeated.
-UPLOAD_TABLES = ("dwi_volumes", "ccd_exposures")
+UPLOAD_TABLES = ("dwi_volumes", "ccd_exposures", "rich_exposures")
 
 
 def table_path(folder: str, name: str) -> str:

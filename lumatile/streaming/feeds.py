@@ -16,6 +16,7 @@ from lumatile.sources.store import WRITE_OPTIONS
 
 # By default a file source passes over files that are a week older than the newest it has seen.
 MAX_FILE_AGE = "36500d"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -59,18 +60,25 @@ def replay(
 
 @contextmanager
 def small_state(spark: SparkSession) -> Iterator[None]:
-    """Give the streams that are started within at most one state partition per core.
+    """Give the streams that are started within a state of ids: on disk, in few partitions.
 
-    A stream keeps for good the number of shuffle partitions that it first started with, and
-    every batch writes a file for each. A number chosen for pixels is far too high for ids.
+    Ids are never forgotten, so they go to RocksDB rather than the heap. A stream keeps for good
+    the number of shuffle partitions that it first started with, and every batch writes a file for
+    each; a number chosen for pixels is far too high for ids, so there is at most one per core.
     """
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = {
+        "spark.sql.shuffle.partitions": min(partitions, spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.stateStore.providerClass": STATE_ON_DISK,
+    }
+    usual = {setting: spark.conf.get(setting) for setting in wanted}
     try:
+        for setting, value in wanted.items():
+            spark.conf.set(setting, value)
         yield
     finally:
-        spark.conf.set(setting, usual)
+        for setting, value in usual.items():
+            spark.conf.set(setting, value)
 
 
 def drain(job: DataStreamWriter) -> None:

@@ -9,22 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lumatile.functions.pixels import is_clean
-from lumatile.model import PATCH_PIXEL, WARP, SkyMap
+from lumatile.model import PATCH_PIXEL, WARP
 from lumatile.operators.sky.coadd import distinct_headers, zero_point_scale
 from lumatile.operators.staging import checkpoint, lookup, stage
 from lumatile.sources.files import exists
-from lumatile.sources.store import Table, by_patch, folder_per, save
+from lumatile.sources.store import Table, folder_per, folder_per_patch, save
 
 SUMS = ["n_visits", "weight", "flux"]
 SCHEMA = "px int, py int, x int, y int, n_visits bigint, weight double, flux double"
 
 
-def maintain_coadd(
-    pixels: DataFrame, headers: DataFrame, sky: SkyMap, output: str
-) -> DataStreamWriter:
-    """Merge a stream of warp pixels into the table `sums`, rewriting only the touched regions.
+def maintain_coadd(pixels: DataFrame, headers: DataFrame, output: str) -> DataStreamWriter:
+    """Merge a stream of warp pixels into the table `sums`, rewriting only the touched patches.
 
-    Adding a batch twice would be wrong, so the merged regions are first written to `pending`
+    Adding a batch twice would be wrong, so the merged patches are first written to `pending`
     under the batch's id. A batch that is run again finds them there and only publishes them.
     """
     scaled = distinct_headers(headers).select(*WARP, zero_point_scale().alias("scale"))
@@ -38,7 +36,8 @@ def maintain_coadd(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark, pending = batch.sparkSession, f"{output}/pending"
-        store, draft = Table(spark, f"{output}/sums", by_patch(sky)), f"{pending}/batch={batch_id}"
+        store = Table(spark, f"{output}/sums", folder_per_patch())
+        draft = f"{pending}/batch={batch_id}"
         if not (exists(spark, f"{pending}/_SUCCESS") and exists(spark, draft)):
             increments = checkpoint(_summed(batch))
             merged = _summed(increments.union(store.load(SCHEMA, increments)))

@@ -55,6 +55,7 @@ def write_odd_tables(spark: SparkSession, folder: Path) -> str:
         "scan_files": _stored(_scan_files()),
         "series_lines": _series_lines(),
         "ccd_exposures": _exposures(),
+        "rich_exposures": _banded_exposures(),
         "fits_files": _stored(_fits_files()),
         "warp_pixels": _warp_pixels(),
         "warp_headers": _warp_headers(),
@@ -224,6 +225,13 @@ def _exposures() -> list[dict]:
     return rows + rows[:3] * 2
 
 
+def _banded_exposures() -> list[dict]:
+    bands = ["r", "g", " G", "g ", "../É" * 40, "r", "  ", "\tg", None]
+    return [row | {"band": bands[row["upload_id"] % len(bands)]} for row in _exposures()] + [
+        exposure_upload(99, 1, 5, np.zeros((9, 9)), band="R")
+    ]
+
+
 def _fits_files() -> dict:
     uploads = _exposures()
     history = [f"HISTORY made-up step {i}" for i in range(80)]

@@ -5,14 +5,11 @@ import pytest
 
 from lumatile.model import SMALL_PATCHES as SKY
 from lumatile.operators.components import connected_components
+from lumatile.operators.sky import deblending
+from lumatile.operators.sky.calibration import calibrate, exposure_sources, source_catalog
 from lumatile.operators.sky.deblending import deblend
-from lumatile.operators.sky.detection import (
-    Detector,
-    detect_footprints,
-    exposure_sources,
-    measure_sky_sources,
-)
-from lumatile.operators.sky.psf import fit_psf_model, select_stars
+from lumatile.operators.sky.detection import Detector, detect_footprints, measure_sky_sources
+from lumatile.operators.sky.psf import coadd_psf, fit_psf_model, select_stars
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.phantoms import exposure_upload, frame, star_field
 
@@ -103,6 +100,44 @@ def test_every_pixel_of_a_crowded_source_goes_to_its_nearest_peak(spark, few_pea
     assert_same_rows(found, expected)
 
 
+def test_pruning_inside_a_kernel_keeps_the_nearest_peak(monkeypatch):
+    monkeypatch.setattr(deblending, "MAX_DISTANCES", 20)
+    pixels = np.argwhere(np.ones((30, 41)))
+    peaks = pixels[np.random.default_rng(5).random(len(pixels)) < 0.03]
+    expected = ((pixels[:, None] - peaks) ** 2).sum(axis=2).argmin(axis=1)
+    np.testing.assert_array_equal(deblending.nearest_peaks(pixels, peaks), expected)
+
+
+@pytest.mark.parametrize(
+    ("split", "expected"),
+    [(True, [(20, 40, 2), (25, 40, 2), (50, 12, 1)]), (False, [(22.5, 40, 1), (50, 12, 1)])],
+)
+def test_calibration_finds_just_the_planted_stars(spark, split, expected):
+    stars = star_field((64, 64), [(20, 40, 500), (25, 40, 500), (50, 12, 900)])
+    exposures = frame(spark, "ccd_exposures", [exposure_upload(1, 1, 1, stars)])
+    catalog = source_catalog(calibrate(exposures, deblend=split, side=16))
+    np.testing.assert_allclose(rows_of(catalog, "cx", "cy", "n_children"), expected, atol=0.1)
+    assert (catalog.first().psf_sigma == pytest.approx(1.1, abs=0.05)) == split
+
+
+def test_each_patch_is_searched_with_its_own_blur(spark):
+    sharp, wide = star_field((40, 60), [(9, 10, 60)], 0.8), star_field((40, 60), [(30, 9, 12)], 1.6)
+    image = sharp + wide + np.random.default_rng(6).normal(size=sharp.shape)
+    seeing = [(0, 0, 1.0, 0.8), (1, 0, 1.0, 1.6), (70, 70, 1.0, 1.0)]
+    schema = "px int, py int, weight double, seeing double"
+    kernels = coadd_psf(spark.createDataFrame(seeing, schema))
+
+    whole, tiled = (
+        detect_footprints(sky_pixels(spark, image), SKY, Detector(radius=4), side, kernels)
+        for side in (256, 7)
+    )
+
+    assert_same_rows(tiled, whole)
+    found = rows_of(measure_sky_sources(whole, SKY), "px", "psf_flux", "psf_flux_err")
+    for (_, flux, error), star in zip(found, (sharp, wide), strict=True):
+        assert flux == pytest.approx(star.sum(), abs=3 * error)
+
+
 def test_the_blur_model_is_a_ridge_fit_with_a_true_holdout_error(spark):
     rng = np.random.default_rng(4)
     places = rng.uniform(-1, 1, (60, 2))

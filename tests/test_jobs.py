@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from lumatile.cli import JOBS, main
 from lumatile.model import NO_DATA, SMALL_PATCHES
 from lumatile.operators.mri import tensors, tissue
+from lumatile.operators.mri.denoise import NonLocalMeans
 from lumatile.operators.mri.gradients import b0_volumes, gradient_table
 from lumatile.operators.mri.masking import brain_masks
 from lumatile.operators.mri.volumes import kept_volumes
@@ -122,6 +123,19 @@ def test_maps_are_written_and_a_restart_reuses_only_whole_files(spark, tmp_path,
     assert [path.read_bytes() for path in cut] == contents
 
 
+def test_a_restart_with_another_scan_or_method_equals_a_fresh_run(spark, tmp_path, output):
+    def run(seed: int, search_radius: int, into: str):
+        files = {f"dmri/1/{name}": text for name, text in gradient_texts().items()}
+        files["dmri/1/data.nii.gz"] = gzip.compress(nifti_file(head_scan((12, 11, 2), seed=seed)))
+        method = NonLocalMeans(search_radius=search_radius)
+        folder = write_files(tmp_path / "in", files)
+        return maps_from_files(spark, folder, into, method=method).toArrow()
+
+    run(0, 2, output)
+    run(1, 2, output)
+    assert_same_rows(run(1, 1, output), run(1, 1, f"{output}-fresh"), 0)
+
+
 def test_held_out_labels_do_not_influence_the_saved_classifier(spark, odd_dir, output):
     inputs = read_volumes(spark, odd_dir), read_gradients(spark, odd_dir)
     labels = read_table(spark, odd_dir, "tissue_labels")
@@ -164,7 +178,7 @@ def test_each_planted_star_is_found_once(spark, output, settings_used):
     uploads = frame(spark, "ccd_exposures", star_uploads())
     sources = sky.sources_from_tables(uploads, output, settings_used, n_visits=2)
 
-    np.testing.assert_allclose(rows_of(sources.where("flux > 500"), "cx", "cy"), STARS, atol=0.05)
+    np.testing.assert_allclose(rows_of(sources, "cx", "cy"), STARS, atol=0.05)
     assert set(rows_of(spark.read.parquet(f"{output}/patch_list"), "visit")) == {(1,), (2,)}
     rejected = spark.read.parquet(f"{output}/calibrated/outcome=rejected")
     assert rows_of(rejected, "visit", "ccd", "reason") == [(1, 3, "bad_zero_point")]
@@ -225,6 +239,10 @@ def test_a_trial_run_of_the_tensor_job_replaces_a_larger_one(spark, odd_dir, out
     [
         ("brain-masks", "masks"),
         ("sky-from-tables", "sources"),
+        ("sky-by-band", "mosaics"),
+        ("resume-sky", "sources/rows"),
+        ("calibrate", "exposure_sources"),
+        ("export-nifti", "archive.manifest"),
         ("clipped-coadd-from-warps", "coadd"),
         ("refresh-coadds", "coadd"),
         ("ingest-volumes", "current"),

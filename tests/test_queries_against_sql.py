@@ -17,6 +17,7 @@ TOLERANCES = {
     "mosaic_visits": 1e-5,
     "sky_survey_from_tables": 1e-4,
     "psf_matched_sources": 1e-4,
+    "band_coadds": 1e-4,
 }
 
 

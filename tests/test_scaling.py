@@ -2,14 +2,31 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lumatile.model import SMALL_PATCHES, WARP
 from lumatile.operators import staging
-from lumatile.queries import diffusion, diffusion_sql, exposures, reshaping, stacking, stacking_sql
+from lumatile.operators.mri.denoise import denoise
+from lumatile.operators.sky import coadd, detection
+from lumatile.operators.sky.exposures import current_exposures, exposure_cells
+from lumatile.operators.tiles import cubes, cut_tiles
+from lumatile.plans import coadds, loading, sky
+from lumatile.queries import (
+    diffusion,
+    diffusion_sql,
+    exposures,
+    exposures_sql,
+    reshaping,
+    stacking,
+    stacking_sql,
+)
 from lumatile.session import shared_folder, tune, work_folder
-from lumatile.sources import store
+from lumatile.sources import planes, store
+from lumatile.sources.tables import read_table
 from tests.support.compare import assert_same_rows, executed_plan, rows_of
+from tests.support.phantoms import frame, image_frame, images_of
 from tests.support.sessions import duckdb_over
 
 
@@ -33,6 +50,83 @@ def test_stacks_are_one_combined_aggregate_in_the_jvm(spark, odd_dir, query):
     assert not re.search("Arrow|Python|Window|SortAggregate|collect_list", executed_plan(result))
 
 
+@pytest.fixture
+def plans(spark, monkeypatch) -> list[str]:
+    """The plan of everything that is checkpointed or stored."""
+    seen = []
+
+    def record(owner: type, name: str, position: int) -> None:
+        method = getattr(owner, name)
+
+        def recording(*arguments):
+            seen.append(executed_plan(arguments[position]))
+            return method(*arguments)
+
+        monkeypatch.setattr(owner, name, recording)
+
+    record(type(spark.range(0)), "checkpoint", 0)
+    record(store.Table, "_writer", 1)
+    return seen
+
+
+def test_a_weighted_coadd_reads_the_pixels_twice(spark, odd_dir, output, plans):
+    pixels, headers = (read_table(spark, odd_dir, f"warp_{name}") for name in ("pixels", "headers"))
+    coadds.weighted_coadd(pixels, headers, SMALL_PATCHES, output)
+    scan = r"FileScan parquet \[[^\]]*variance"
+    assert len(re.findall(scan, "".join(plans))) == 2
+    assert len(re.findall(scan, executed_plan(coadd.visit_weights(pixels)))) == 1
+
+
+def test_the_sky_job_fits_once_and_shuffles_only_tiles(spark, odd_dir, plans):
+    settings = sky.Settings()
+    raw = current_exposures(read_table(spark, odd_dir, "ccd_exposures"))
+    calibrated = sky.calibrated_tiles(raw, settings).where("reason IS NULL")
+    assert shuffles(calibrated) == 0 and executed_plan(calibrated).count("MapInArrow") == 1
+
+    stacked = sky.coadd_tiles(sky.mosaic_tiles(calibrated, settings), settings)
+    detection.detect_footprints(stacked, settings.sky)
+    (up_to_footprints,) = (plan for plan in plans if "FlatMapGroupsInArrow" in plan)
+    assert "Generate" not in up_to_footprints
+    assert re.search(r"hashpartitioning\([^)]*visit[^)]*row[^)]*col", up_to_footprints)
+
+
+def test_denoising_moves_no_tile_outside_the_brain(spark):
+    values = np.random.default_rng(0).uniform(50, 99, (12, 12, 6))
+    inside = np.zeros(values.shape, bool)
+    inside[1:8, 2, 3] = True
+    volumes = image_frame(spark, {(1, vol): values for vol in range(7)})
+    masks = cut_tiles(image_frame(spark, {(1, 0): inside}, "boolean").drop("vol"), cubes(6))
+
+    sparse = denoise(volumes, masks, brain_only=True)
+
+    assert rows_of(sparse.where("vol = 6"), "origin") == [([0, 0, 0],), ([6, 0, 0],)]
+    dense = images_of(denoise(volumes, masks), "vol")[6,]
+    np.testing.assert_array_equal(dense > 0, inside)
+    np.testing.assert_array_equal(dense, np.nan_to_num(images_of(sparse, "vol")[6,]))
+
+
+def test_loads_sort_no_lines_and_no_planes(spark, odd_dir, output):
+    places = [(1, 1), (1, 8), (2, 7), (2, 1)]
+    lines = [{"file_id": f, "line_no": n, "line": f"1,1,1,{f}{n}"} for f, n in places]
+    samples = loading.load_stack_dumps(spark, frame(spark, "stack_lines", lines), output)
+    assert "Sort" not in executed_plan(samples) and rows_of(samples) == [(1, 1, 1, 27.0)]
+
+    decoded = planes.decode_planes(read_table(spark, odd_dir, "plane_dumps"))
+    strips, whole = planes.zip_planes(decoded, strip_pixels=1), planes.zip_planes(decoded, None)
+    assert "SortAggregate" not in executed_plan(strips) and strips.count() > whole.count()
+    assert_same_rows(*(exposure_cells(tiles.where("reason IS NULL")) for tiles in (strips, whole)))
+    assert_same_rows(*(zipped.where("reason IS NOT NULL") for zipped in (strips, whole)))
+
+
+@pytest.mark.parametrize("max_named", [0, 100])
+def test_a_deliverys_keys_reach_the_scan(spark, odd_dir, settings, monkeypatch, max_named):
+    settings("spark.sql.maxMetadataStringLength", 2000)
+    monkeypatch.setattr(store, "MAX_NAMED_PARTS", max_named)
+    delivered = spark.createDataFrame([(3, 41, 42)], "visit long, px int, py int")
+    plan = executed_plan(store.narrowed(read_table(spark, odd_dir, "warp_pixels"), delivered, WARP))
+    assert all(f"({key})" in plan for key in ("visit,3", "px,41", "py,42"))
+
+
 def test_stitching_filters_and_prunes_in_the_scan(spark, odd_dir, settings):
     settings("spark.sql.maxMetadataStringLength", 2000)
     plan = executed_plan(reshaping.stitch_patches(spark, odd_dir))
@@ -45,10 +139,16 @@ def test_stitching_filters_and_prunes_in_the_scan(spark, odd_dir, settings):
     [
         (diffusion.apply_brain_mask, diffusion_sql.APPLY_BRAIN_MASK),
         (stacking.deblend_sources, stacking_sql.DEBLEND_SOURCES),
+        (stacking.source_light_curves, stacking_sql.SOURCE_LIGHT_CURVES),
+        (stacking.converged_coadd, stacking_sql.CONVERGED_COADD),
+        (exposures.reuse_patch_list, exposures_sql.REUSE_PATCH_LIST),
     ],
-    ids=["masking", "deblending"],
+    ids=["masking", "deblending", "light curves", "clipping", "patch lists"],
 )
-def test_results_are_the_same_when_nothing_can_be_broadcast(spark, odd_dir, settings, query, sql):
+def test_results_are_the_same_when_nothing_can_be_broadcast(
+    spark, odd_dir, settings, monkeypatch, query, sql
+):
+    monkeypatch.setattr(staging, "HOT_KEY_ROWS", 3)
     settings(staging.BROADCAST_BYTES_SETTING, 0)
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
@@ -77,6 +177,17 @@ def test_a_salted_join_spreads_a_hot_key(spark, settings):
     assert sum(sizes) == 1600 and max(sizes) <= 600
 
 
+def test_only_hot_keys_are_salted_when_the_side_is_too_large(spark, settings, monkeypatch):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    settings(staging.BROADCAST_BYTES_SETTING, 1000)
+    monkeypatch.setattr(staging, "HOT_KEY_ROWS", 20)
+    many = spark.range(1600).selectExpr("id", "if(id < 100, id, 0) AS k")
+    one = staging.stage(many.groupBy("k").agg(F.count("*").alias("load")))
+    joined = staging.spread_join(many, one, ["k"], ["id"])
+    sizes = [n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 1600 and max(sizes) <= 500
+
+
 def test_scratch_data_goes_to_the_configured_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", "") in shared_folder(spark)
     assert work_folder(spark, "a").startswith(shared_folder(spark))

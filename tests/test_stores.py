@@ -5,7 +5,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from lumatile.model import SkyMap
+from lumatile.model import SMALL_PATCHES
 from lumatile.operators.mri.gradients import gradient_table
 from lumatile.operators.mri.volumes import kept_volumes
 from lumatile.plans import coadds, diffusion
@@ -14,7 +14,15 @@ from lumatile.queries import intake_sql
 from lumatile.sources.store import Table
 from lumatile.sources.tables import read_table
 from tests.support.compare import assert_same_rows, files_under, rows_of
-from tests.support.phantoms import frame, volume_upload, warp_header, warp_rows
+from tests.support.phantoms import (
+    frame,
+    gradient_files,
+    gradient_texts,
+    head_scan,
+    volume_upload,
+    warp_header,
+    warp_rows,
+)
 from tests.support.sessions import duckdb_over
 
 SMALL, LARGE = np.ones((2, 2, 2)), np.ones((3, 2, 2))
@@ -105,20 +113,48 @@ def test_resuming_redoes_only_masks_that_are_missing_or_half_written(spark, odd_
     assert files_under(output) == before
 
 
+def test_a_mask_of_a_replaced_scan_is_not_reused(spark, output):
+    files = [row for subject in (1, 2) for row in gradient_files(subject, gradient_texts())]
+    gradients, head = gradient_table(frame(spark, "gradient_files", files)), head_scan((14, 12, 9))
+
+    def resume(*images):
+        uploads = [volume_upload(i, i, 0, image) for i, image in enumerate(images, 1)]
+        volumes = kept_volumes(frame(spark, "dwi_volumes", uploads))
+        report = diffusion.resume_brain_masks(volumes, gradients, output)
+        return rows_of(report, "reused", "n_inside")
+
+    ((_, n_inside), _) = resume(head[..., 0], head[..., 0])
+    assert n_inside and resume(head[..., 0], np.ones((14, 12, 9))) == [(False, 0), (True, n_inside)]
+
+
+def test_a_load_opens_no_folder_of_other_subjects(spark, output):
+    def delivery(subject: int):
+        images = enumerate([SMALL, LARGE])
+        uploads = [volume_upload(2 * subject + vol, subject, vol, image) for vol, image in images]
+        return frame(spark, "dwi_volumes", uploads)
+
+    store = UploadStore(spark, output, VOLUMES)
+    store.load(delivery(1))
+    for path in Path(output).rglob("*.parquet"):
+        path.write_bytes(b"corrupted for the test")
+    store.load(delivery(2))
+    assert rows_of(store.quarantine(spark.range(2, 3).toDF("subject_id")), "upload_id") == [(5,)]
+
+
 def test_refreshing_rewrites_only_the_touched_patches(spark, output):
-    rng, sky = np.random.default_rng(0), SkyMap()
+    rng, sky = np.random.default_rng(0), SMALL_PATCHES
     warps = [(1, 0, 0), (1, 1, 0), (2, 1, 0), (2, 2, 0), (3, 0, 0)]
     rows = [row for warp in warps for row in warp_rows(*warp, rng.normal(size=(3, 3)), warp[0])]
     pixels = frame(spark, "warp_pixels", rows)
     listed = [warp_header(*warp, flux_mag0=3e10 * (3 - warp[0])) for warp in warps]
     headers = frame(spark, "warp_headers", listed)
-    store = coadds.CoaddStore(spark, output, sky)
+    store = coadds.CoaddStore(spark, output)
 
     assert store.refresh(pixels, headers.where("visit = 1")) == 2
-    untouched = files_under(f"{output}/coadd/region=0")
+    untouched = [files_under(f"{output}/{table}/patch=0") for table in ("coadd", "inputs")]
     assert store.refresh(pixels, headers.where("visit > 1")) == 2
 
-    assert files_under(f"{output}/coadd/region=0") == untouched
+    assert [files_under(f"{output}/{table}/patch=0") for table in ("coadd", "inputs")] == untouched
     assert_same_rows(store.coadd(), coadds.weighted_coadd(pixels, headers, sky, f"{output}-whole"))
     left_out = spark.read.parquet(f"{output}-whole/left_out_warps")
     assert rows_of(left_out) == [(3, 0, 0, "bad_zero_point")]

@@ -9,7 +9,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lumatile.cli import main
-from lumatile.model import SMALL_PATCHES
 from lumatile.operators.mri.gradients import gradient_table
 from lumatile.sources.store import Table
 from lumatile.sources.tables import SCHEMAS
@@ -92,20 +91,20 @@ def test_intake_counts_repeats_once_across_a_restart(spark, deliver, output):
 
 
 def test_the_running_coadd_counts_a_crashed_batch_once(spark, deliver, output, crash_at_publishing):
-    headers = frame(spark, "warp_headers", [warp_header(v, p, 0) for v in (1, 2) for p in (0, 500)])
+    headers = frame(spark, "warp_headers", [warp_header(v, 0, p) for v in (1, 2) for p in (0, 1)])
 
     def job(rows):
         pixels = deliver("warp_pixels", rows)
-        return running_coadd.maintain_coadd(pixels, headers, SMALL_PATCHES, output)
+        return running_coadd.maintain_coadd(pixels, headers, output)
 
-    drain(job(warp_rows(1, 0, 0, np.array([[2.0]])) + warp_rows(1, 500, 0, np.array([[7.0]]))))
-    far_away = files_under(f"{output}/sums/region={5 * 49}")
+    drain(job(warp_rows(1, 0, 0, np.array([[2.0]])) + warp_rows(1, 0, 1, np.array([[7.0]]))))
+    neighbour = files_under(f"{output}/sums/patch=1")
     crash_at_publishing(job(warp_rows(2, 0, 0, np.array([[4.0]]))))
     drain(job([]))
 
-    expected = [(0, 0, 0, 0, 2, 3.0, 0.5), (500, 0, 0, 0, 1, 7.0, 1.0)]
+    expected = [(0, 0, 0, 0, 2, 3.0, 0.5), (0, 1, 0, 0, 1, 7.0, 1.0)]
     assert rows_of(running_coadd.read_coadd(spark, output)) == expected
-    assert files_under(f"{output}/sums/region={5 * 49}") == far_away
+    assert files_under(f"{output}/sums/patch=1") == neighbour
 
 
 def test_means_follow_replacements_and_withdrawals(spark, deliver, output, crash_at_publishing):

@@ -54,13 +54,26 @@ def test_a_whole_position_needs_no_neighbours(spark, kernel):
     assert_same_rows(pixels_of(warps), expected)
 
 
+def test_a_mosaic_does_not_depend_on_its_tiles(spark):
+    uploads = [
+        exposure_upload(ccd, 1, ccd, STARS, wcs=wcs_near(49030.2 - 9 * ccd, 49003.4), flux_mag0=ccd)
+        for ccd in (1, 2, 3)
+    ]
+    warps = warping.warp(frame(spark, "ccd_exposures", uploads), SMALL_PATCHES)
+    whole, tiled = (mosaic(warps, SMALL_PATCHES, side) for side in (512, 5))
+    labels = [*WARP, "flux_mag0", "weight"]
+    assert_same_rows(*(warping.patch_cells(m, labels, ccd="winner") for m in (tiled, whole)))
+    assert_same_rows(*(m.selectExpr(*WARP, "inline(inputs)") for m in (tiled, whole)))
+
+
 def test_the_higher_sensor_wins_unless_its_pixel_is_bad(spark):
     flat, mask = np.zeros((6, 6)), [0] * 14 + [BAD] + [0] * 21
     uploads = [
         exposure_upload(1, 1, 9, flat, image=[10.0] * 36, flux_mag0=2.0, mask=mask),
         exposure_upload(2, 1, 3, flat, image=[1.0] * 36, flux_mag0=1.0),
     ]
-    mosaics = mosaic(warping.warp(frame(spark, "ccd_exposures", uploads), FULL_PATCHES), 4)
+    warps = warping.warp(frame(spark, "ccd_exposures", uploads), FULL_PATCHES)
+    mosaics = mosaic(warps, FULL_PATCHES, 4)
 
     pixels = warping.patch_cells(mosaics, [*WARP, "flux_mag0"], ccd="winner")
     levels = pixels.groupBy("ccd", F.round("v", 9), "flux_mag0")
