@@ -168,14 +168,11 @@ def _sample(
     drawn = stage(marks.orderBy("draw", "label").limit(training.max_examples))
 
     # Sizes are read first, so that no more text than allowed ever leaves the executors.
-    examples = texts.join(drawn.side(), "id").withColumn("draw", F.xxhash64("draw", "label", "text"))
-    examples = checkpoint(examples.distinct())
-    sizes = examples.select("draw", F.octet_length("text")).orderBy("draw")
-    sizes = sizes.where(F.octet_length("text") <= training.max_bytes)
-    sizes = sizes.limit(training.max_examples).collect()
-    totals = accumulate(size for _, size in sizes)
-    fitting = [draw for (draw, _), total in zip(sizes, totals) if total <= training.max_bytes]
-    chosen = (F.col("draw") <= max(fitting, default=None)) & (
-        F.octet_length("text") <= training.max_bytes
-    )
-    return examples.where(chosen).select("draw", "label", "text").toArrow().sort_by("draw")
+    draw, size = F.xxhash64("draw", "label", "text"), F.octet_length("text")
+    examples = texts.join(drawn.side(), "id").withColumn("draw", draw)
+    examples = checkpoint(examples.where(size <= training.max_bytes).distinct())
+    sizes = examples.select("draw", size).orderBy("draw").limit(training.max_examples).collect()
+    totals = accumulate(n_bytes for _, n_bytes in sizes)
+    fitting = [row.draw for row, total in zip(sizes, totals) if total <= training.max_bytes]
+    chosen = examples.where(F.col("draw") <= max(fitting, default=None))
+    return chosen.select("draw", "label", "text").toArrow().sort_by("draw")

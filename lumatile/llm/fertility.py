@@ -59,7 +59,8 @@ class Band:
 
 
 # Wide bands by script, for languages with too few documents to show their own.
-ALPHABET, DENSE_SCRIPT, ANY_SCRIPT = Band(1.5, 7.0, 0.1), Band(0.4, 3.0, 0.7), Band(0.2, 7.0, 1, 0.3)
+ALPHABET, DENSE_SCRIPT = Band(1.5, 7.0, 0.1), Band(0.4, 3.0, 0.7)
+ANY_SCRIPT = Band(0.2, 7.0, max_fallback=1.0, min_entropy=0.3)
 SCRIPT_BANDS = {
     "None": ALPHABET,
     "Latin": ALPHABET,
@@ -189,11 +190,8 @@ def judge_texts(
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = measure_texts(rows.toDF("id", "text", "language"), rules).drop("text")
     most_bits = F.log2(F.least("n_tokens", F.lit(ENTROPY_TOKENS)))
-    measured = checkpoint(
-        measured.withColumns(
-            {"base_failed": too_short | repetitive, "entropy": F.try_divide("token_entropy", most_bits)}
-        )
-    )
+    measured = measured.withColumn("entropy", F.try_divide("token_entropy", most_bits))
+    measured = checkpoint(measured.withColumn("base_failed", too_short | repetitive))
 
     def fences(name: str) -> Column:
         # Rounding bounds the number of distinct values that the aggregate has to hold.

@@ -112,7 +112,7 @@ class FMIndex:
         first, at = offsets[:-1], offsets[1:] - 1
         lengths = np.zeros(len(at), np.int64)
         rows = self._enclosing.take(lengths, axis=1).astype(np.int64)
-        while len(going := np.flatnonzero((at >= first) & (at - first + lengths >= min_length - 1))):
+        while len(going := np.flatnonzero(at - first >= np.maximum(min_length - lengths - 1, 0))):
             first, at, lengths = first.take(going), at.take(going), lengths.take(going)
             rows = rows.take(going, axis=1)
             longer = self.transform.last_to_first(symbols.take(at) + 1, rows)

@@ -260,5 +260,6 @@ def _overlaps(a: np.ndarray, a_offsets: np.ndarray, b: np.ndarray, b_offsets: np
     for shingles in portions(rare, pairs[rare]):
         rows, which = holders_of(left, shingles)
         columns, entry = holders_of(right, shingles[which])
-        common += np.bincount(rows[entry] * shape[1] + columns, minlength=common.size).reshape(shape)
+        cells = rows[entry] * shape[1] + columns
+        common += np.bincount(cells, minlength=common.size).reshape(shape)
     return common

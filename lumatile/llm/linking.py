@@ -159,7 +159,7 @@ class Linker:
         tiles = (
             dealt.join(contents, "id")
             .withColumn("partner", F.expr("explode(sequence(0, n_partners - 1))"))
-            .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+            .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
             .drop("partner", "n_partners")
         )
         verify = self.verify

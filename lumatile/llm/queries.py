@@ -91,7 +91,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets: counts by rule, a digest of the rules' spans, and all spans."""
 
     def listed(findings: str) -> str:
-        return f"array_join(transform({findings}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+        spans = f"transform({findings}, s -> concat_ws(':', s.kind, s.start, s.end))"
+        return f"array_join({spans}, ',')"
 
     def counted(kind: str) -> str:
         return f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}"

@@ -40,7 +40,7 @@ SIMILAR_DOCUMENTS = f"""
 WITH RECURSIVE {WORDS},
 shingles AS (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
+           unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) s
     FROM words WHERE len(w) > 0
 ),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),

@@ -99,7 +99,8 @@ class Scanner:
 
     def _is_random(self, candidate: str, encoding) -> bool:
         rest = KNOWN_FORMATS.sub("", candidate)
-        if len(rest) < self.min_length or all(map(NAME_PART.fullmatch, NAME_SEPARATORS.split(rest))):
+        parts = NAME_SEPARATORS.split(rest)
+        if len(rest) < self.min_length or all(map(NAME_PART.fullmatch, parts)):
             return False
         return len(rest) < self.chars_per_token * len(encoding.encode_ordinary(rest))
 

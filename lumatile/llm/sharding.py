@@ -123,7 +123,8 @@ def _curve_moves(n: int) -> list[int]:
 def _cell_floors(df: DataFrame, dimension: str, bits: int) -> Column:
     """For each cell, the least value in it or a later one, from exact counts of all rows."""
     counts = df.groupBy(F.col(dimension).alias("value")).count().where("value IS NOT NULL")
-    ranges = checkpoint(counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()))
+    ranges = counts.repartitionByRange("value").withColumn("part", F.spark_partition_id())
+    ranges = checkpoint(ranges)
     before, total = _totals_before(ranges, F.col("part"), F.col("count"))
     through = before + F.sum("count").over(Window.partitionBy("part").orderBy("value"))
     cell = F.floor((through - F.col("count") / 2) / total * (1 << bits))

@@ -67,8 +67,8 @@ def check_word_by_word(tokenizer: Tokenizer) -> None:
     )
     added = tokenizer.get_added_tokens_decoder().values()
     if whole.ids != [token for part in parts for token in part.ids] or any(
-        token.lstrip or token.rstrip or token.single_word or re.search(r"[\s,.]|^\w+$", token.content)
-        for token in added
+        t.lstrip or t.rstrip or t.single_word or re.search(r"[\s,.]|^\w+$", t.content)
+        for t in added
     ):
         raise ValueError("this tokenizer's ids for a word depend on the words around it")
 

@@ -19,16 +19,21 @@ RECORDS = [
     ({"messages": [{"role": "user", "content": [{"text": "H"}, {"text": "i"}]}]}, EXCHANGE[:1]),
     ({"messages": [{"role": "user", "content": None}]}, [("user", "")]),
     ({"messages": [{"content": "\ud800" + "x" * 10**6}]}, [("", "�" + "x" * 10**6)]),
-    ({"conversations": [{"from": "Human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]}, EXCHANGE),
+    (
+        {"conversations": [{"from": "Human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]},
+        EXCHANGE,
+    ),
     ({"contents": [{"role": "model", "parts": [{"text": "Hello"}]}]}, EXCHANGE[1:]),
     ({"prompt": "Hi", "completion": "Hello"}, EXCHANGE),
     ({"instruction": "Hi", "input": "", "output": "Hello"}, EXCHANGE),
     (
-        {"system": "Be brief", "history": [["Hi", "Hello"]], "instruction": "Add", "input": "1 1", "output": 2},
+        {"system": "Be brief", "history": [["Hi", "Hello"]]}
+        | {"instruction": "Add", "input": "1 1", "output": 2},
         [("system", "Be brief"), *EXCHANGE, ("user", "Add\n\n1 1"), ("assistant", "2")],
     ),
 ]
-TRICKY = st.lists(st.sampled_from([*Template().controls, *"\\<>/\né😀", "turn", "assistant"])).map("".join)
+FRAGMENTS = [*Template().controls, *"\\<>/\né😀", "turn", "assistant"]
+TRICKY = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def records(spark, sources: list):

@@ -52,7 +52,8 @@ def test_unseen_and_odd_texts_are_scored(spark):
 
 def test_the_model_ignores_order_repeats_and_unusable_labels(spark):
     docs, labels = labelled(spark, 40)
-    unusable = spark.createDataFrame([(0, None), (1, 7), (None, 1), (999, 0)], labels.schema.toNullable())
+    marks = [(0, None), (1, 7), (None, 1), (999, 0)]
+    unusable = spark.createDataFrame(marks, labels.schema.toNullable())
     training = Training(max_examples=25, min_steps=100)
     plain = fit_quality_model(docs, labels, training=training)
     noisy = docs.union(docs).repartition(5), labels.union(unusable).union(labels)

@@ -31,7 +31,7 @@ def mixed_vectors() -> pa.Table:
         *[([*centre, 0], 0), ([1], 0), ([2], 0)],
     ]
     broken = [None, [], [0.0] * 64, *([bad, *centre[1:]] for bad in (None, nan, inf))] * 2
-    rows = [(list(map(float, vector)), int(label) if label is not None else None) for vector, label in rows]
+    rows = [(list(map(float, v)), None if label is None else int(label)) for v, label in rows]
     rows += [(vector, 0) for vector in broken]
     return table_of([(i - 5, *row) for i, row in zip(rng.permutation(len(rows)).tolist(), rows)])
 

@@ -99,7 +99,8 @@ def test_each_kind_of_spoiled_text_is_rejected_for_its_reason(spark):
 
 
 def test_a_band_comes_from_the_list_or_the_language_or_the_script(spark):
-    odd = [" ".join(f"{word[::-1]}qx{i % 10}" for i, word in enumerate(plain(300, n))) for n in range(25)]
+    odd = [[f"{word[::-1]}qx{i % 10}" for i, word in enumerate(plain(300, n))] for n in range(25)]
+    odd = list(map(" ".join, odd))
     rows = [(i, text, "many") for i, text in enumerate(odd)]
     rows += [(100, odd[0], "few"), (101, odd[0], "listed"), (102, " ".join(plain(300, 0)), "many")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")

@@ -17,7 +17,8 @@ from tests.llm.samples import ODD_TEXTS, documents, strings
 from tests.support.compare import rows_of
 
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
-FRAGMENTS = [*"=: \"'\né😀-", "Token", "API_key", "ſecret", "toKen", "AKIA", "0123456789ABCDEF", "f00" * 4]
+KEYWORDS = ["Token", "API_key", "\u017fecret", "to\u212aen"]
+FRAGMENTS = [*"=: \"'\né😀-", *KEYWORDS, "AKIA", "0123456789ABCDEF", "f00" * 4]
 
 HARMLESS = [
     "getElementsByTagNameInsideDocument",
