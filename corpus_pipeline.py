@@ -80,7 +80,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
 def _keeping_columns(docs: DataFrame, added: list[str], apply) -> DataFrame:
     """Apply a step that adds columns, and return the documents' own, even those so named."""
-    aside = {name: unused_name(docs, name.lower()) for name in docs.columns if name.lower() in added}
+    clashing = (name for name in docs.columns if name.lower() in added)
+    aside = {name: unused_name(docs, name.lower()) for name in clashing}
     result = apply(docs.withColumnsRenamed(aside)).drop(*added)
     return result.withColumnsRenamed({other: name for name, other in aside.items()})
 
