@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lumatile.operators.groups import Groups
 from lumatile.operators.staging import Staged, stage
 
 
@@ -10,7 +11,7 @@ def connected_components(edges: DataFrame) -> Staged:
     """For two columns of linked ids, each `node` with `root`, its component's smallest id.
 
     Roots themselves have no row. The number of iterations grows with the logarithm of the
-    component size, and only aggregates and joins are used, so no component has to fit a task.
+    component size, and only aggregates and salted joins are used, so no task gets a whole one.
     """
     a, b = edges.columns
     links = stage(_downhill(edges.select(F.greatest(a, b), F.least(a, b))))
@@ -33,11 +34,12 @@ def _are_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Every node hands its greater neighbours over to its smallest neighbour."""
     lowest = links.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    moved = links.join(lowest, "root", "left")
+    stars = Groups(links, ["root"], ["node"])
+    moved = stars.join(stars.summary().join(lowest, "root"), "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Every node links itself and its smaller neighbours to the smallest of them."""
-    lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
-    return _downhill(links.join(lowest, "node").selectExpr("explode(array(node, root))", "lowest"))
+    beside = Groups(links, ["node"], ["root"]).with_totals(lowest=F.min("root"))
+    return _downhill(beside.selectExpr("explode(array(node, root))", "lowest"))
