@@ -114,10 +114,9 @@ def source_light_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     pixels, headers = read_warps(spark, data_dir)
     warps = coadd.contributing_warps(pixels, headers)
     footprints = detection.detect_footprints(_deep_sky(pixels, warps), SKY)
-    micros = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', observed_at)"
-    return light_curves(footprints, pixels, warps, SKY).selectExpr(
-        "source_id", "visit", f"{micros} AS observed_us", "n_pixels", "flux", "flux_err", "coadd_flux"
-    )
+    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', observed_at)")
+    curves = light_curves(footprints, pixels, warps, SKY).withColumn("observed_at", micros)
+    return curves.withColumnRenamed("observed_at", "observed_us")
 
 
 def deblend_sources(spark: SparkSession, data_dir: str) -> DataFrame:
