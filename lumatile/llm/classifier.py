@@ -17,6 +17,10 @@ from lumatile.operators.staging import checkpoint, stage
 
 # Two features have rows of their own, ahead of the hashed ones.
 END_OF_TEXT, SAME_WORD_AGAIN = RESERVED = range(2)
+# A stammered word counts this many times, lest its own n-grams drown that one feature.
+REPEAT_WEIGHT = 8
+# A feature's step size is inverse to its mean share of a text, plus this.
+RARE_SHARE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -34,14 +38,16 @@ class Features:
             places = arrays.ranges(by_spelling[words], by_spelling[words + 1] - by_spelling[words])
             every = np.concatenate([subwords[places], pairs[start:end], np.int32([END_OF_TEXT])])
             rows, counts = np.unique(every, return_counts=True)
-            yield rows, (counts / len(every)).astype(np.float32)
+            counts[rows == SAME_WORD_AGAIN] *= REPEAT_WEIGHT
+            yield rows, (counts / counts.sum()).astype(np.float32)
 
     def means(self, texts: pa.Array, values: np.ndarray) -> np.ndarray:
         """For each text, the mean of a value per feature; each distinct word is summed once."""
         by_text, spelled_as, pairs, subwords, by_spelling = self._extract(texts)
         of_words = arrays.sums(values.take(subwords), by_spelling).take(spelled_as)
-        totals = arrays.sums(of_words + values.take(pairs), by_text) + values[END_OF_TEXT]
-        return totals / (arrays.sums(np.diff(by_spelling).take(spelled_as) + 1, by_text) + 1)
+        weights = np.where(pairs == SAME_WORD_AGAIN, REPEAT_WEIGHT, 1)
+        totals = arrays.sums(of_words + weights * values.take(pairs), by_text) + values[END_OF_TEXT]
+        return totals / (arrays.sums(np.diff(by_spelling).take(spelled_as) + weights, by_text) + 1)
 
     def _extract(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         words = Words(texts)
@@ -140,8 +146,7 @@ def fit_quality_model(
     output = generator.standard_normal((2, training.dimensions), np.float32)
     output /= np.linalg.norm(output, axis=1, keepdims=True)
     bias = np.zeros(2, np.float32)
-    # Averaging over many features shrinks each one's gradient, which this factor undoes.
-    boost = 1 / np.median([shares @ shares for _, shares in bags] or [1])
+    step_sizes = _step_sizes(bags, len(embeddings))
 
     epochs = max(training.epochs, ceil(training.min_steps / len(bags))) if bags else 0
     order = [example for _ in range(epochs) for example in generator.permutation(len(bags))]
@@ -152,12 +157,21 @@ def fit_quality_model(
         logits = output @ mean + bias
         error = truth[example] - np.exp(logits - np.logaddexp(*logits))
         error *= training.learning_rate * (1 - step / len(order))
-        embeddings[rows] = vectors + shares[:, None] @ (boost * error @ output)[None]
+        embeddings[rows] = vectors + np.outer(shares * step_sizes.take(rows), error @ output)
         output += np.outer(error, mean) / (1 + mean @ mean)
         bias += error
     return QualityModel(features, embeddings, output, bias)
 
 
+def _step_sizes(bags: list[tuple], n_features: int) -> np.ndarray:
+    """Averaging shrinks every feature's gradient, most of all a rare one's; these undo that."""
+    mean_shares = np.zeros(n_features, np.float32)
+    for rows, shares in bags:
+        mean_shares[rows] += shares / len(bags)
+    sizes = 1 / (mean_shares + RARE_SHARE)
+    return sizes / float(np.median([shares**2 @ sizes[rows] for rows, shares in bags] or [1]))
+
+
 def _sample(
     docs: DataFrame, labels: DataFrame, training: Training, id: str, text: str, label: str
 ) -> pa.Table:
