@@ -77,7 +77,9 @@ class FertilityRules:
     A language written in one script gets its band from `languages` if it is listed there. Else,
     with `min_documents` that pass the word rules, its band reaches `fence` interquartile ranges
     beyond their quartiles, and allows `extra_fallback` more raw bytes than that. Else it gets its
-    script's band. A short text's band is wider, by `noise` over the root of its word count.
+    script's band. Only the script limits how long tokens may be, since a text is not spoiled by
+    being easier than its neighbours. A short text's band is wider, by `noise` over the root of its
+    word count.
     """
 
     pieces: str = "piece_bpe_32k.model"
@@ -207,22 +209,21 @@ def judge_texts(
     default = F.coalesce(_band_of("script", SCRIPT_BANDS), _band(ANY_SCRIPT))
     slack = 1 + rules.noise / F.sqrt(F.greatest("n_words", F.lit(1)))
 
-    def below(name: str, limit: str) -> Column:
-        usual = F.col(f"usual_{name}")[0]
-        return F.col(name) * slack < F.coalesce(given[limit], usual, default[limit])
+    def limit(name: str, *usual: Column) -> Column:
+        return F.coalesce(given[name], *usual, default[name])
 
-    def above(name: str, limit: str, extra: float = 0) -> Column:
-        usual = F.col(f"usual_{name}")[1] + extra
-        return F.col(name) / slack > F.coalesce(given[limit], usual, default[limit])
+    def below(name: str, side: str) -> Column:
+        return F.col(name) * slack < limit(side, F.col(f"usual_{name}")[0])
 
+    most_bytes = limit("max_fallback", F.col("usual_fallback_share")[1] + rules.extra_fallback)
     by_pieces, by_bytes = FERTILITIES
     reason = (
         F.when(too_short, "too_short")
         .when(repetitive, "repetitive")
-        .when(above("fallback_share", "max_fallback", rules.extra_fallback), "byte_fallback")
+        .when(F.col("fallback_share") / slack > most_bytes, "byte_fallback")
         .when(below("entropy", "min_entropy"), "low_entropy")
         .when(below(by_pieces, "low") | below(by_bytes, "low"), "short_tokens")
-        .when(above(by_pieces, "high") | above(by_bytes, "high"), "long_tokens")
+        .when(F.greatest(*FERTILITIES) / slack > limit("high"), "long_tokens")
     )
     return groups.with_totals(**learnt).select(
         F.col("id").alias(id),

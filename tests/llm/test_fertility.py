@@ -103,12 +103,13 @@ def test_a_band_comes_from_the_list_or_the_language_or_the_script(spark):
     odd = list(map(" ".join, odd))
     rows = [(i, text, "many") for i, text in enumerate(odd)]
     rows += [(100, odd[0], "few"), (101, odd[0], "listed"), (102, " ".join(plain(300, 0)), "many")]
+    rows += [(103, " ".join(plain(300, 0)), "listed")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    judged = judge_texts(docs, FertilityRules(languages={"listed": Band(2.5, 9, 0)}, noise=0))
+    judged = judge_texts(docs, FertilityRules(languages={"listed": Band(2.5, 3, 0)}, noise=0))
     assert rows_of(judged.where("NOT kept"), "doc_id", "reason") == [
         (100, "short_tokens"),
         (101, "short_tokens"),
-        (102, "long_tokens"),
+        (103, "long_tokens"),
     ]
 
 
