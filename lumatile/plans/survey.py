@@ -69,7 +69,7 @@ class SurveyStore:
 
     def calibrate(self, uploads: DataFrame) -> Results:
         exposures = current_exposures(uploads)
-        # A hash passes over nulls, so their places are spelled out by the header and the sizes.
+        # A hash passes over nulls, so the header is spelled out with its field names.
         header = F.to_json(F.struct(*sorted(set(exposures.columns) - set(PLANES))))
         recipe = self._recipe("background_bin", "detector", "deblend", "tile_side")
         content = F.xxhash64(header, *PLANES, *map(F.size, PLANES), recipe)
@@ -118,7 +118,7 @@ class SurveyStore:
             return sky.coadd_sources(coadds.rows, self.settings).withColumn("catalog", F.lit(0))
 
         made_from = fingerprint_of(*PATCH, "fingerprint", self._recipe("detector"))
-        wanted = coadds.index.agg(made_from).withColumn("catalog", F.lit(0))
+        wanted = coadds.index.agg(made_from).fillna(0).withColumn("catalog", F.lit(0))
         found = self._stage("sources", "catalog int").complete(wanted, compute, SOURCES)
         return replace(found, rows=found.rows.drop("catalog"))
 
