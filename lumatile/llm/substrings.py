@@ -58,7 +58,7 @@ def remove_repeats(
 
     def beside_documents(entries: DataFrame, how: str) -> DataFrame:
         fields = F.struct(*(name for name in entries.columns if name not in ROW))
-        lists = entries.distinct().groupBy(*ROW).agg(F.sort_array(F.collect_list(fields)))
+        lists = entries.groupBy(*ROW).agg(F.sort_array(F.collect_set(fields)))
         return keyed.join(lists.toDF(*keys, listed), keys, how)
 
     texts = keyed.select(*keys, text_of(text)).toDF(*ROW, "text")
@@ -77,6 +77,10 @@ def remove_repeats(
             "anchor long, digest long, salts long, start long, end long",
         )
     )
+    # All windows of a piece overlap, so its matches make one interval, wherever they were found.
+    matches = matches.groupBy(*PIECE, "salts").agg(
+        F.min("start").alias("start"), F.max("end").alias("end")
+    )
     spans = pieces.join(matches).selectExpr(*ROW, "first + start AS start", "first + end AS end")
 
     rest = unused_name(docs, "rest")
@@ -195,17 +199,17 @@ def _search_shards(
         # A piece finds itself, so a repeat is a match with two occurrences.
         index = FMIndex(symbols, words.offsets, copies)
         starts = np.flatnonzero(index.matching_statistics(symbols, words.offsets, 2, window))
-        starts, ends = arrays.merge_intervals(starts, starts + window)
 
         by_piece = np.searchsorted(starts, words.offsets)
-        counts = np.diff(by_piece)[piece_of]
-        rows = np.repeat(np.arange(shard.num_rows), counts)
-        found = arrays.ranges(by_piece[piece_of], counts)
-        shift = (shard["skipped"].to_numpy() - words.offsets[piece_of])[rows]
-        names = shard.select([*PIECE, "salts"]).take(rows)
-        yield names.append_column("start", pa.array(starts[found] + shift)).append_column(
-            "end", pa.array(ends[found] + shift)
-        )
+        rows = np.flatnonzero(np.diff(by_piece)[piece_of])
+        found = piece_of[rows]
+        shift = shard["skipped"].to_numpy()[rows] - words.offsets[found]
+        interval = {
+            "start": starts[by_piece[found]] + shift,
+            "end": starts[by_piece[found + 1] - 1] + window + shift,
+        }
+        names = {name: shard[name].take(rows) for name in (*PIECE, "salts")}
+        yield pa.record_batch(names | interval)
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> tuple:
