@@ -2,7 +2,8 @@
 
 A sequence of tokens is the BPE encoding of its text exactly if every two neighbours are the
 encoding of theirs (Berglund and van der Merwe 2023). So among the tokens that end a prefix, just
-one is compatible with the last token of what comes before it, and no merge is ever carried out.
+one is compatible with the last token of what comes before it. An automaton with suffix links
+(Aho and Corasick 1975) lists those tokens for every prefix, and no merge is ever carried out.
 """
 
 import json
@@ -103,20 +104,37 @@ def decode(docs: DataFrame, vocabulary: str, ids: str = "ids", into: str = "deco
     Null gives an empty text, unknown ids give nothing, and broken characters give U+FFFD.
     """
     spellings = per_worker(docs.sparkSession, _token_bytes, _read_byte_level(vocabulary))
+    schema = f"`{into}` string"
+    return add_columns(docs, lambda packed: [_spell(packed, spellings())], schema, F.col(ids))
 
-    def spell(packed: pa.Array) -> list[pa.Array]:
-        data, offsets = arrays.unpack_bytes(packed.fill_null(b""))
-        if (offsets % ID_BYTES).any():
-            raise ValueError(f"packed ids have {ID_BYTES} bytes each")
-        tokens = np.minimum(data.view("<u4"), len(spellings()) - 1)
-        spelled, by_token = arrays.unpack_bytes(spellings().take(tokens))
-        texts = arrays.pack_bytes(spelled, by_token[offsets // ID_BYTES])
-        try:
-            return [texts.cast(pa.string())]
-        except pa.ArrowInvalid:
-            return [pa.array([text.decode(errors="replace") for text in texts.to_pylist()])]
-
-    return add_columns(docs, spell, f"`{into}` string", F.col(ids))
+
+def round_trip(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
+    """Add `ids` as `encode` does and `decoded` as `decode` does, in one Python worker."""
+    codec = per_worker(
+        docs.sparkSession,
+        lambda content: (text_encoder(content), _token_bytes(content)),
+        _read_byte_level(vocabulary),
+    )
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        encoder, spellings = codec()
+        ids = encoder(texts)
+        return [ids, _spell(ids, spellings)]
+
+    return add_columns(docs, there_and_back, "ids binary, decoded string", text_of(text))
+
+
+def _spell(packed: pa.Array, spellings: pa.Array) -> pa.Array:
+    data, offsets = arrays.unpack_bytes(packed.fill_null(b""))
+    if (offsets % ID_BYTES).any():
+        raise ValueError(f"packed ids have {ID_BYTES} bytes each")
+    tokens = np.minimum(data.view("<u4"), len(spellings) - 1)
+    spelled, by_token = arrays.unpack_bytes(spellings.take(tokens))
+    texts = arrays.pack_bytes(spelled, by_token[offsets // ID_BYTES])
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()])
 
 
 def _read_byte_level(path: str) -> bytes:

@@ -59,8 +59,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the text decoded from them."""
-    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), BYTE_VOCABULARY)
-    return bpe.decode(encoded, BYTE_VOCABULARY).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return bpe.round_trip(docs, BYTE_VOCABULARY).select(
         "doc_id",
         F.expr(f"octet_length(ids) div {ID_BYTES} AS n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

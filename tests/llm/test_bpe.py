@@ -78,6 +78,7 @@ def test_a_table_makes_the_round_trip(spark, library):
     rows = bpe.decode(bpe.encode(docs, BYTE_LEVEL), BYTE_LEVEL).orderBy("doc_id").collect()
     assert [row.ids for row in rows] == [packed(library.encode(t or "").ids) for t in ODD_TEXTS]
     assert [row.decoded for row in rows] == [text or "" for text in ODD_TEXTS]
+    assert bpe.round_trip(docs, BYTE_LEVEL).orderBy("doc_id").collect() == rows
     samples.assert_clashing_columns_survive(rows)
     assert rows_of(bpe.decode(bpe.encode(documents(spark, []), BYTE_LEVEL), BYTE_LEVEL)) == []
 
