@@ -18,7 +18,7 @@ def owners(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The ranges of the given starts and lengths, one after another."""
     offsets = offsets_of(lengths)
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
@@ -96,3 +96,8 @@ def unpack_lists(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def pack_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def pack_rows(bits: np.ndarray) -> pa.Array:
+    """A list of longs for each row of a matrix of 64-bit values."""
+    return pack_lists(bits.view(np.int64).ravel(), np.arange(len(bits) + 1) * bits.shape[1])

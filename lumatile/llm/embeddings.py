@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
-from math import prod, sqrt
+from math import acos, ceil, pi, prod, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,9 @@ from lumatile.llm.linking import MAX_SLOTS, Linker, in_slot
 # A polytope spans this many rotated axes, so that recall hardly depends on a vector's length.
 AXES = 64
 ROTATION_ROUNDS = 3
+# A sketch is the signs of this many rotated components. A pair at the threshold fails its test
+# only if the number of unequal signs lies more standard deviations above the expected one.
+SKETCH_BITS, SKETCH_DEVIATIONS = 2 * AXES, 5
 ROUNDING_MARGIN = 1e-9
 
 
@@ -46,18 +49,13 @@ class CrossPolytopeHash:
 
     def buckets(self, units: np.ndarray) -> np.ndarray:
         """For unit vectors, an array (vector, table, probe) of buckets; probe 0 is their own."""
-        width = max(AXES, 1 << (units.shape[1] - 1).bit_length())
-        padded = np.zeros((width, 1, len(units)), np.float32)
-        padded[: units.shape[1], 0] = units.T
-        shape = self.tables, ROTATION_ROUNDS, width, self.rotations, 1
-        flips = np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape)
-        tables = []
-        for table, rounds in enumerate(flips):
-            rotated = padded
-            for signs in rounds:
-                rotated = hadamard(rotated * signs)
-            tables.append(self._probe(np.ascontiguousarray(rotated[:AXES].T), table))
-        return np.stack(tables, axis=1)
+        rotated = (self._rotate(units, table, self.rotations) for table in range(self.tables))
+        return np.stack(list(map(self._probe, rotated, range(self.tables))), axis=1)
+
+    def sketches(self, units: np.ndarray) -> np.ndarray:
+        """Sign bits, of which two unit vectors disagree in about their angle's share of pi."""
+        signs = self._rotate(units, self.tables, SKETCH_BITS // AXES) < 0
+        return np.packbits(signs.reshape(len(units), -1), axis=1).view(np.uint64)
 
     def recall(self, cosine: float, length: int = AXES, trials: int = 2000) -> float:
         """The share of random pairs with exactly this cosine that become candidates."""
@@ -65,7 +63,19 @@ class CrossPolytopeHash:
         a = _unit(a)
         across = _unit(other - a * (a * other).sum(axis=1, keepdims=True))
         b = cosine * a + sqrt(1 - cosine**2) * across
-        return float((self.buckets(a) == self.buckets(b)[:, :, :1]).any(axis=(1, 2)).mean())
+        met = (self.buckets(a) == self.buckets(b)[:, :, :1]).any(axis=(1, 2))
+        flips = np.bitwise_count(self.sketches(a) ^ self.sketches(b)).sum(axis=1)
+        return float((met & (flips <= _max_flips(cosine))).mean())
+
+    def _rotate(self, units: np.ndarray, series: int, count: int) -> np.ndarray:
+        """An array (vector, rotation, axis); a rotation alternates sign flips and transforms."""
+        width = max(AXES, 1 << (units.shape[1] - 1).bit_length())
+        rotated = np.zeros((width, 1, len(units)), np.float32)
+        rotated[: units.shape[1], 0] = units.T
+        generator = np.random.default_rng([self.seed, series])
+        for signs in generator.choice(np.float32([-1, 1]), (ROTATION_ROUNDS, width, count, 1)):
+            rotated = hadamard(rotated * signs)
+        return np.ascontiguousarray(rotated[:AXES].T)
 
     def _probe(self, rotated: np.ndarray, table: int) -> np.ndarray:
         """The buckets whose vertices fall least short of the nearest ones, best first."""
@@ -126,21 +136,26 @@ def near_duplicate_vectors(
     rows = vectors.select(F.col(id).cast("long"), embedding, scope.cast("long"))
     items = add_columns(
         rows.toDF("id", "content", "scope"),
-        partial(_sketch, hashing=hashing),
-        "digest binary, bytes long, probes array<long>",
+        partial(_hash_vectors, hashing=hashing),
+        "digest binary, bytes long, probes array<long>, sketch array<long>",
         F.col("content"),
         F.col("scope"),
     )
-    buckets = f"""transform(probes, (bucket, slot) -> named_struct(
-        'bucket', xxhash64(scope, bytes, bucket), 'resident', slot % {hashing.probes} = 0))"""
+
+    def post(nodes: DataFrame) -> DataFrame:
+        by_probe = nodes.selectExpr("*", "posexplode(probes) AS (slot, probe)")
+        own = f"slot % {hashing.probes} = 0 AS resident"
+        return by_probe.selectExpr("*", "xxhash64(scope, bytes, probe) AS bucket", own)
+
     # Two vectors within half the allowed angle of a third are within that angle of each other.
     half_angle = sqrt((1 + threshold) / 2) + ROUNDING_MARGIN
     linker = Linker(
-        buckets=F.expr(buckets),
+        post=post,
         content=lambda nodes: nodes.table,
         verify=partial(_links, hashing=hashing, threshold=threshold),
         in_core=lambda a, b: F.nanvl(_cosine(a, b), F.lit(0.0)).between(half_angle, 1.5),
         block_size=block_size,
+        max_flips=_max_flips(threshold),
     )
     return linker.classes(items).select(
         F.col("id").alias(id),
@@ -150,6 +165,12 @@ def near_duplicate_vectors(
     )
 
 
+def _max_flips(cosine: float) -> int:
+    share = acos(cosine) / pi
+    expected = SKETCH_BITS * share
+    return ceil(expected + SKETCH_DEVIATIONS * sqrt(expected * (1 - share) + 1))
+
+
 def _unit(matrix: np.ndarray) -> np.ndarray:
     matrix = matrix.astype(np.float64)
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)
@@ -164,23 +185,25 @@ def _cosine(a: Column, b: Column) -> Column:
     return F.try_divide(dot(a, b), F.sqrt(dot(a, a)) * F.sqrt(dot(b, b)))
 
 
-def _sketch(vectors: pa.Array, scopes: pa.Array, hashing: CrossPolytopeHash) -> tuple:
+def _hash_vectors(vectors: pa.Array, scopes: pa.Array, hashing: CrossPolytopeHash) -> tuple:
     lengths = pc.if_else(scopes.is_valid(), vectors.value_lengths(), 0).fill_null(0).to_numpy()
     scopes = scopes.fill_null(0).to_numpy()
     digests = [None] * len(vectors)
     probes = np.zeros((len(vectors), hashing.slots), np.uint64)
+    sketches = np.zeros((len(vectors), SKETCH_BITS // 64), np.uint64)
     for length in np.unique(lengths[lengths > 0]):
         rows = np.flatnonzero(lengths == length)
         matrix = vectors.take(rows).flatten().to_numpy(zero_copy_only=False).reshape(-1, length)
         usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
         if usable.any():
             rows, matrix = rows[usable], matrix[usable]
-            probes[rows] = hashing.buckets(_unit(matrix)).reshape(len(rows), -1)
+            units = _unit(matrix)
+            probes[rows] = hashing.buckets(units).reshape(len(rows), -1)
+            sketches[rows] = hashing.sketches(units)
             for row, vector in zip(rows, matrix):
                 digests[row] = xxhash.xxh3_128_digest(scopes[row].tobytes() + vector.tobytes())
-    offsets = np.arange(len(vectors) + 1) * hashing.slots
-    probes = arrays.pack_lists(probes.view(np.int64).ravel(), offsets)
-    return pa.array(digests, pa.binary()), 8 * lengths.astype(np.int64), probes
+    sizes = 8 * lengths.astype(np.int64)
+    return pa.array(digests, pa.binary()), sizes, *map(arrays.pack_rows, (probes, sketches))
 
 
 def _links(

@@ -64,14 +64,12 @@ class LshForest:
     def exact_threshold(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
-    def subtries(self) -> Column:
-        """From `labels`, the node of each tree at which a document's search ends."""
-        entries = (
-            f"""named_struct('bucket', xxhash64({tree}, shiftrightunsigned(labels[{tree}],
-                {DIGIT_BITS * (DEPTH - length)})), 'resident', true)"""
-            for tree, length in dict(self.ascent).items()
-        )
-        return F.expr(f"array({', '.join(entries)})")
+    def subtries(self, nodes: DataFrame) -> DataFrame:
+        """From `labels`, a row for each tree with the node at which a document's search ends."""
+        ignored = F.lit([DIGIT_BITS * (DEPTH - length) for length in dict(self.ascent).values()])
+        prefix = F.call_function("shiftrightunsigned", F.col("label"), ignored[F.col("slot")])
+        by_tree = nodes.selectExpr("*", "posexplode(labels) AS (slot, label)")
+        return by_tree.withColumns({"bucket": F.xxhash64("slot", prefix), "resident": F.lit(True)})
 
     def shingle_sets(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         """Each text's sorted distinct shingle hashes, and their digest (null if there are none)."""
@@ -108,8 +106,7 @@ class LshForest:
             minima = [np.minimum.reduceat(np.multiply(part, f, permuted), cuts) for f in factors]
             least[rows] = np.transpose(minima)
         labels = arrays.scramble(least.astype(np.uint64)).astype(np.uint8).view("<i8")
-        by_text = np.arange(len(texts) + 1) * self.trees
-        return digests, 8 * np.diff(offsets), arrays.pack_lists(labels.ravel(), by_text)
+        return digests, 8 * np.diff(offsets), arrays.pack_rows(labels)
 
     def links(self, left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
         """The candidates between two blocks whose exact similarity reaches the threshold."""
@@ -217,7 +214,7 @@ def _classes(
 
     schema = "digest binary, bytes long, labels array<long>"
     items = add_columns(texts, forest.sketch, schema, text_of("text")).drop("text")
-    linker = Linker(forest.subtries(), with_shingles, forest.links, in_core, block_size)
+    linker = Linker(forest.subtries, with_shingles, forest.links, in_core, block_size)
     return linker.classes(items)
 
 

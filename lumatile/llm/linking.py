@@ -11,6 +11,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumatile.llm.arrays import run_offsets
+from lumatile.llm.arrays import owners, run_offsets
 from lumatile.llm.batches import SLICE_BYTES, whole_groups
 from lumatile.operators.components import connected_components
 from lumatile.operators.groups import Groups
@@ -39,18 +40,23 @@ def in_slot(nodes: pa.RecordBatch, slot: int) -> np.ndarray:
 class Linker:
     """What a similarity measure has to supply.
 
-    `buckets` is an item's array of (bucket, resident). A bucket's residents are compared with
-    all items of greater id that list it. `content` turns the staged nodes that have candidates
-    into rows that also have `content`. `verify` takes two blocks of such rows and gives a matrix
-    of their links; it must give a pair for only one of the buckets that the two share. `in_core`
-    says whether a content is close enough to that of a crowd's centre to belong to its core.
+    `post` repeats a node for each of its buckets, adding `slot`, `bucket` and `resident`. A
+    bucket's residents are compared with all nodes of greater id that list it. `content` turns the
+    staged nodes that have candidates into rows that also have `content`. `verify` takes two blocks
+    of such rows and gives a matrix of their links; it must give a pair for only one of the buckets
+    that the two share. `in_core` says whether a content is close enough to that of a crowd's
+    centre to belong to its core.
+
+    With `max_flips`, items have a `sketch` of longs, and a node stays in a bucket only if some
+    candidate's there differs in at most so many bits. Chance collisions then move no content.
     """
 
-    buckets: Column
+    post: Callable[[DataFrame], DataFrame]
     content: Callable[[Staged], DataFrame]
     verify: Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
     in_core: Callable[[Column, Column], Column]
     block_size: int
+    max_flips: int | None = None
 
     def classes(self, items: DataFrame) -> DataFrame:
         """Every distinct `id` with `n_links` and `class_id`, the smallest id that it reaches.
@@ -84,7 +90,7 @@ class Linker:
     def _links(self, nodes: DataFrame) -> DataFrame:
         """Rows of (id, links, root), whose counts add up and whose edges span every class."""
         members = stage(self._neighbourhoods(nodes), crowded=F.count_if("crowded"))
-        wanted = stage(nodes.join(members.table, "id", "left_semi").drop("bytes"))
+        wanted = stage(nodes.join(members.table, "id", "left_semi").drop("bytes", "sketch"))
         contents = self.content(wanted).drop("digest")
         if not members.metrics["crowded"]:
             return self._compare(members.table.withColumn("core", F.lit(None)), contents)
@@ -98,22 +104,27 @@ class Linker:
         )
 
     def _neighbourhoods(self, nodes: DataFrame) -> DataFrame:
-        postings = nodes.select("id", "bytes", F.posexplode(self.buckets).alias("slot", "entry"))
-        buckets = Groups(postings.select("id", "bytes", "slot", "entry.*"), ["bucket"], ["id"])
+        sketch = [] if self.max_flips is None else ["sketch"]
+        postings = self.post(nodes).select("id", "bytes", "slot", "bucket", "resident", *sketch)
+        buckets = Groups(postings, ["bucket"], ["id"])
         shared = buckets.summary(
             leader=F.min(F.when(F.col("resident"), F.col("id"))),
             last=F.max("id"),
             size=F.count("*"),
         ).where("last > leader")
-        return (
-            buckets.join(shared)
-            .where("id >= leader")
-            .groupBy("leader", "id", "bytes")
-            .agg(
-                F.expr("bit_or(shiftleft(1L, slot)) AS slots"),
-                F.expr("sum(IF(resident, size, 0)) AS company"),
-                (F.max("size") > self.block_size).alias("crowded"),
+        entries = buckets.join(shared.drop("last")).where("id >= leader")
+        entries = entries.withColumn("crowded", F.col("size") > self.block_size)
+        if self.max_flips is not None:
+            # A crowded bucket is not screened, so its entries need not meet.
+            apart = F.expr("IF(crowded, xxhash64(bucket, id), bucket)")
+            dealt = entries.withColumn("bucket", apart).repartition("bucket")
+            entries = dealt.sortWithinPartitions("bucket", "id").mapInArrow(
+                partial(_screen, max_flips=self.max_flips), entries.drop("sketch").schema
             )
+        return entries.groupBy("leader", "id", "bytes").agg(
+            F.expr("bit_or(shiftleft(1L, slot)) AS slots"),
+            F.expr("sum(IF(resident, size, 0)) AS company"),
+            F.expr("any(crowded) AS crowded"),
         )
 
     def _cores(self, members: DataFrame, contents: DataFrame) -> DataFrame:
@@ -170,6 +181,25 @@ class Linker:
         )
 
 
+def _screen(batches: Iterable[pa.RecordBatch], max_flips: int) -> Iterator[pa.RecordBatch]:
+    """Keep the entries that have a likely partner in their bucket, and choose its leader anew."""
+    for batch in whole_groups(batches, ["bucket"], SLICE_BYTES):
+        sketches = batch["sketch"].flatten().to_numpy().view(np.uint64).reshape(batch.num_rows, -1)
+        bucket_of = np.append(owners(run_offsets(batch["bucket"].to_numpy())), -1)
+        crowded = batch["crowded"].to_numpy(zero_copy_only=False)
+        kept, gap = crowded.copy(), 1
+        hosts = np.flatnonzero(batch["resident"].to_numpy(zero_copy_only=False))
+        while len(hosts := hosts[bucket_of[hosts + gap] == bucket_of[hosts]]):
+            flips = np.bitwise_count(sketches[hosts] ^ sketches[hosts + gap]).sum(axis=1)
+            kept[hosts[flips <= max_flips]] = kept[hosts[flips <= max_flips] + gap] = True
+            gap += 1
+
+        entries, runs = batch.drop_columns("sketch").filter(kept), run_offsets(bucket_of[:-1][kept])
+        firsts = np.repeat(entries["id"].to_numpy()[runs[:-1]], np.diff(runs))
+        leaders = pa.array(np.where(crowded[kept], entries["leader"].to_numpy(), firsts))
+        yield entries.set_column(entries.schema.get_field_index("leader"), "leader", leaders)
+
+
 def _link_tiles(batches: Iterable[pa.RecordBatch], verify: Callable) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, TILE, SLICE_BYTES):
         ids, copies, cores, blocks, low, high = (
