@@ -34,8 +34,8 @@ class LshForest:
 
     threshold: float = 0.8
     shingle: int = 5
-    recall: float = 0.9999
-    trees: int = 32
+    recall: float = 0.999999
+    trees: int = 48
     seed: int = 0
 
     def __post_init__(self):
