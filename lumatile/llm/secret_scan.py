@@ -5,10 +5,11 @@ and paths, but on hardly more than one character of a random string.
 """
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,23 @@ from lumatile.llm.batches import add_columns, per_worker, text_of, unused_name
 from lumatile.llm.vocabularies import load_ranks, read_vocabulary
 
 RANDOM = "random"
-SECRETS = "secrets array<struct<kind string, start long, end long>>"
+SECRETS = """secrets array<struct<
+    kind string, start long, end long, value_start long, value_end long>>"""
+
+
+class Finding(NamedTuple):
+    """A whole match, such as an assignment, and the secret value within it."""
+
+    kind: str
+    start: int
+    end: int
+    value_start: int
+    value_end: int
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A match of `pattern` is a secret if its `group` has `min_length` characters.
+    """A match of `pattern` is a finding if its value, the `group`, has `min_length` characters.
 
     The pattern must mean the same to Python and to RE2, which picks the texts worth searching.
     """
@@ -70,7 +82,7 @@ class Scanner:
     """The `rules`, and the test for random strings under a tiktoken rank file.
 
     A run of `min_length` base64 characters is random if it has less than `chars_per_token`,
-    unless it consists of known digests and of names, or lies inside a rule's finding.
+    unless it consists of known digests and of names, or lies inside a rule's value.
     """
 
     vocabulary: str = "byte_bpe_50k.tiktoken"
@@ -78,24 +90,22 @@ class Scanner:
     min_length: int = 20
     chars_per_token: float = 1.85
 
-    def scan(self, texts: pa.Array, encoding) -> list[list[tuple[str, int, int]]]:
+    def scan(self, texts: pa.Array, encoding) -> list[list[Finding]]:
         """Each text's findings, ordered by start and then as the rules are listed."""
         found = [[] for _ in range(len(texts))]
         for rule in self.rules:
             for row, matches in _matches(texts, rule.pattern):
-                spans = (match.span(rule.group) for match in matches)
-                found[row] += [(rule.kind, a, b) for a, b in spans if b - a >= rule.min_length]
-                found[row].sort(key=lambda finding: finding[1])
+                long = (match for match in matches if len(match[rule.group]) >= rule.min_length)
+                found[row] += [Finding(rule.kind, *m.span(), *m.span(rule.group)) for m in long]
 
         for row, matches in _matches(texts, f"[A-Za-z0-9+/_-]{{{self.min_length},}}={{0,2}}"):
-            starts = [start for _, start, _ in found[row]]
-            reach = list(accumulate((end for _, _, end in found[row]), max, initial=0))
+            values = sorted((finding.value_start, finding.value_end) for finding in found[row])
+            reach = list(accumulate((end for _, end in values), max, initial=0))
             for match in matches:
-                known = reach[bisect_right(starts, match.start())] >= match.end()
+                known = reach[bisect_left(values, (match.start() + 1,))] >= match.end()
                 if not known and self._is_random(match[0], encoding):
-                    found[row].append((RANDOM, *match.span()))
-            found[row].sort(key=lambda finding: finding[1])
-        return found
+                    found[row].append(Finding(RANDOM, *match.span(), *match.span()))
+        return [sorted(findings, key=lambda finding: finding.start) for findings in found]
 
     def _is_random(self, candidate: str, encoding) -> bool:
         rest = KNOWN_FORMATS.sub("", candidate)
@@ -106,7 +116,7 @@ class Scanner:
 
 
 def find_secrets(docs: DataFrame, scanner: Scanner = Scanner(), text: str = "text") -> DataFrame:
-    """Add `secrets`, a list of (kind, start, end) in code points from 0, the end excluded.
+    """Add `secrets`, a list of `Finding`s in code points from 0, ends excluded.
 
     Findings of one kind never overlap, but those of different kinds may. A null or empty text has
     an empty list. Rows are independent, so repeated ones get the same findings.
@@ -118,7 +128,7 @@ def find_secrets(docs: DataFrame, scanner: Scanner = Scanner(), text: str = "tex
 def redact_secrets(
     docs: DataFrame, scanner: Scanner = Scanner(), text: str = "text", mark: str = "[SECRET]"
 ) -> DataFrame:
-    """Replace each secret by `mark`, once where findings overlap. Other texts stay as they are."""
+    """Replace each secret value by `mark`, once where they overlap. All else stays as it is."""
     redacted = unused_name(docs, "redacted")
     kernel = partial(_redact, scanner=scanner, encoding=_encoding(docs, scanner), mark=mark)
     changed = add_columns(docs, kernel, f"{redacted} string", text_of(text))
@@ -136,14 +146,14 @@ def _matches(texts: pa.Array, pattern: str):
 
 
 def _find(texts: pa.Array, scanner: Scanner, encoding) -> list[pa.Array]:
-    finding = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
+    finding = pa.struct(dict.fromkeys(Finding._fields, pa.int64()) | {"kind": pa.string()})
     return [pa.array(scanner.scan(texts, encoding()), pa.list_(finding))]
 
 
 def _redact(texts: pa.Array, scanner: Scanner, encoding, mark: str) -> list[pa.Array]:
-    def without(text: str, findings: list[tuple]) -> str:
+    def without(text: str, findings: list[Finding]) -> str:
         kept, done = [], 0
-        for _, start, end in findings:
+        for start, end in sorted((found.value_start, found.value_end) for found in findings):
             if start >= done:
                 kept.append(text[done:start])
             done = max(done, end)

@@ -38,16 +38,23 @@ HARMLESS = [
 @pytest.fixture(scope="module")
 def scan():
     encoding = load_ranks(read_vocabulary(Scanner.vocabulary))
-    return lambda texts: Scanner().scan(strings(texts), encoding)
+    return lambda texts: [
+        [finding[:3] for finding in found] for found in Scanner().scan(strings(texts), encoding)
+    ]
 
 
 def by_patterns(text: str) -> list[tuple[str, int, int]]:
     searches = [
-        ("assign", 6, (m.span(2) for m in re.finditer(ASSIGNMENT, text, re.IGNORECASE | re.ASCII))),
-        ("access", 20, (m.span() for m in re.finditer("AKIA[A-Z0-9]+", text))),
-        ("hex", 24, (m.span() for m in re.finditer("[0-9a-f]+", text))),
+        ("assign", 2, 6, re.finditer(ASSIGNMENT, text, re.IGNORECASE | re.ASCII)),
+        ("access", 0, 20, re.finditer("AKIA[A-Z0-9]+", text)),
+        ("hex", 0, 24, re.finditer("[0-9a-f]+", text)),
+    ]
+    found = [
+        (kind, *match.span())
+        for kind, group, least, matches in searches
+        for match in matches
+        if len(match[group]) >= least
     ]
-    found = [(kind, a, b) for kind, least, spans in searches for a, b in spans if b - a >= least]
     return sorted(found, key=lambda finding: finding[1])
 
 
@@ -85,7 +92,7 @@ def test_secrets_are_found_and_redacted_anywhere_in_a_text(spark):
 
     assert [row.text for row in rows] == [*ODD_TEXTS, f"{filler}token = '[SECRET]' and [SECRET]"]
     spans = [(s.kind, s.start - len(filler), s.end - len(filler)) for r in rows for s in r.secrets]
-    assert spans == [("assign", 9, 41), ("hex", 9, 39), (RANDOM, 47, 71)]
+    assert spans == [("assign", 0, 41), ("hex", 9, 39), (RANDOM, 47, 71)]
     samples.assert_clashing_columns_survive(rows)
     assert rows_of(redact_secrets(find_secrets(documents(spark, [])))) == []
 
