@@ -125,7 +125,7 @@ def _find_pieces(texts: pa.Array, window: int) -> list[pa.Array]:
 
     starts, by_text = words.windows(window)
     anchor_at = least[starts].astype(np.uint32)
-    runs = arrays.run_offsets(anchor_at)
+    runs = _piece_offsets(anchor_at, phrases, by_text, choices)
     first, lengths = starts[runs[:-1]], np.diff(runs) + window - 1
     offsets = np.searchsorted(runs, by_text)
     columns = (
@@ -137,6 +137,21 @@ def _find_pieces(texts: pa.Array, window: int) -> list[pa.Array]:
     return [arrays.pack_lists(column, offsets) for column in columns]
 
 
+def _piece_offsets(
+    anchor_at: np.ndarray, phrases: np.ndarray, by_text: np.ndarray, longest: int
+) -> np.ndarray:
+    """Where pieces begin among the windows: wherever the anchor moves, except in periodic text.
+
+    There it moves every few words to an equal phrase. After the first such move, which shows that
+    the anchor occurs twice, pieces are instead as long as they may be.
+    """
+    moves = arrays.run_offsets(anchor_at)[:-1]
+    alike = arrays.run_offsets(phrases[anchor_at[moves]], np.searchsorted(by_text, moves, "right"))
+    cuts = moves[arrays.ranges(0, np.diff(alike)) < 2]
+    counts = -(-np.diff(cuts, append=len(anchor_at)) // longest)
+    return np.append(np.repeat(cuts, counts) + longest * arrays.ranges(0, counts), len(anchor_at))
+
+
 def _route(
     batches: Iterable[pa.RecordBatch], text: str, listed: str, window: int
 ) -> Iterator[pa.RecordBatch]:

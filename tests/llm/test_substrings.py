@@ -17,6 +17,7 @@ from tests.llm.samples import ODD_TEXTS, documents, edited, prose
 from tests.support.compare import assert_same_rows, rows_of
 
 SEQUENCES = st.lists(st.lists(st.integers(0, 2), max_size=20), min_size=1, max_size=5)
+PERIODIC = [(1, 35), (1, 36), (2, 37), (5, 39), (5, 40), (27, 62), (3, 5000)]
 
 
 def laid_out(sequences: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -70,6 +71,7 @@ def test_repeats_are_those_of_brute_force(spark, window, crowd):
         *([*prose(20, 200 + n + i), *prose(n, 300 + n), str(i)] for n in (34, 35) for i in (0, 9)),
         *(rng.choices("ab", k=rng.randint(0, 90)) for _ in range(20)),
         prose(50, 3) + ["again"] + prose(50, 3),
+        *([f"{n}-{i % period}" for i in range(n)] for period, n in PERIODIC),
         long,
         edited(long[-400:], 8, 4),
         *[prose(80, 5)] * 40,
