@@ -65,7 +65,9 @@ def remove_repeats(
     pieces = Groups(checkpoint(_pieces_with_shared_anchors(texts, window)), PIECE, PLACE)
     wanted = beside_documents(_one_of_each(pieces, crowd), "inner")
     # Both joins take all columns of the documents, so that one shuffle of them serves both.
-    routed = wanted.withColumn(text, text_of(text)).mapInArrow(
+    wanted = wanted.withColumn(text, text_of(text))
+    names = (n if n in (text, listed) else f"{listed}_{i}" for i, n in enumerate(wanted.columns))
+    routed = wanted.toDF(*names).mapInArrow(
         partial(_route, text=text, listed=listed, window=window),
         ", ".join(f"{name} {'binary' if name == 'words' else 'long'}" for name in ROUTED),
     )

@@ -1,9 +1,14 @@
 import duckdb
+import hypothesis
 import pytest
 
 from lumatile.sources.tables import table_path
 from tests.support.sessions import sample_folder
 
+# Spark runs beside the tests, so the time of a single example says nothing.
+hypothesis.settings.register_profile("beside_spark", deadline=None)
+hypothesis.settings.load_profile("beside_spark")
+
 
 @pytest.fixture(scope="session")
 def corpus_dir():

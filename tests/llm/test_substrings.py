@@ -1,12 +1,14 @@
 """The FM-index and the removal of repeated passages, against brute force."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lumatile.llm import queries, queries_sql
 from lumatile.llm.arrays import offsets_of
@@ -14,7 +16,7 @@ from lumatile.llm.fm_index import FMIndex, WaveletTree
 from lumatile.llm.substrings import remove_repeats
 from tests.llm import samples
 from tests.llm.samples import ODD_TEXTS, documents, edited, prose
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, executed_plan, rows_of
 
 SEQUENCES = st.lists(st.lists(st.integers(0, 2), max_size=20), min_size=1, max_size=5)
 PERIODIC = [(1, 35), (1, 36), (2, 37), (5, 39), (5, 40), (27, 62), (3, 5000)]
@@ -35,7 +37,6 @@ def kept_words(texts: list[str | None], window: int) -> list[list[bytes]]:
     return kept
 
 
-@settings(deadline=None)
 @given(SEQUENCES, SEQUENCES, st.integers(1, 3), st.integers(1, 4))
 def test_matching_statistics(indexed, streamed, min_count, min_length):
     indexed = [*indexed, [0, 1, 2]]
@@ -100,6 +101,14 @@ def test_all_but_the_repeats_stays_as_it_was(spark):
     samples.assert_clashing_columns_survive(rows)
 
 
+def test_the_documents_are_shuffled_once_whatever_their_columns(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = documents(spark, [prose(40, 1), prose(41, 1)]).withColumn("a.b", F.col("doc_id"))
+    cut = remove_repeats(docs)
+    assert [row.n_removed for row in cut.collect()] == [40, 40]
+    assert re.search(r"ReusedExchange \[[^\]]*text#", executed_plan(cut))
+
+
 def test_an_empty_table(spark):
     assert rows_of(remove_repeats(documents(spark, []))) == []
 
