@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumatile.llm import arrays
-from lumatile.llm.batches import add_columns, slices, text_of
+from lumatile.llm.batches import add_columns, text_of
 from lumatile.llm.words import Words, code_points
 from lumatile.operators.staging import checkpoint, stage
 
@@ -21,6 +21,8 @@ END_OF_TEXT, SAME_WORD_AGAIN = RESERVED = range(2)
 REPEAT_WEIGHT = 8
 # A feature's step size is inverse to its mean share of a text, plus this.
 RARE_SHARE = 1e-4
+# Examples are turned into features this many at a time, which keeps the working arrays small.
+TEXTS_PER_STEP = 64
 
 
 @dataclass(frozen=True)
@@ -137,8 +139,8 @@ def fit_quality_model(
     order or the partitioning of the rows.
     """
     examples = _sample(docs, labels, training, id, text, label)
-    texts = examples["text"].combine_chunks()
-    bags = [bag for rows in slices(texts) for bag in features.bags(texts[rows])]
+    few_at_a_time = examples.to_batches(TEXTS_PER_STEP)
+    bags = [bag for batch in few_at_a_time for bag in features.bags(batch["text"])]
     truth = np.eye(2, dtype=np.float32)[examples["label"].to_numpy()]
 
     generator = np.random.default_rng(training.seed)
