@@ -1,7 +1,8 @@
 """Quality rules from tokenizer fertility: how readily public vocabularies spell a text.
 
 Prose of one language has a steady number of characters per token. Shouting, markup, digits and
-mis-decoded bytes break into more tokens, and repetitive filler uses few different ones.
+mis-decoded bytes break into more tokens, repetitive filler uses few different ones, and in menus
+and keyword lists one separator outweighs all the rest.
 """
 
 from collections.abc import Mapping
@@ -39,7 +40,7 @@ MIN_RELATIVE_SPREAD = 0.025
 
 FERTILITIES = ("chars_per_piece", "chars_per_byte_token")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens")
-RATIOS = (*FERTILITIES, "fallback_share", "token_entropy")
+RATIOS = (*FERTILITIES, "fallback_share", "token_entropy", "collision_entropy")
 MEASURES = ", ".join(
     [*(f"{name} long" for name in COUNTS), *(f"{name} double" for name in RATIOS), "script string"]
 )
@@ -47,15 +48,17 @@ MEASURES = ", ".join(
 
 @dataclass(frozen=True)
 class Band:
-    """Limits for characters per token, the share of raw bytes, and the relative entropy.
+    """Limits for characters per token, the share of raw bytes, and the entropy of tokens.
 
-    That is the entropy of a text's tokens over the most that a text of its length can have.
+    `min_entropy` is a share of the most that a text of its length can have. The collision entropy
+    does not depend on the length, so its limit is in bits.
     """
 
     low: float
     high: float
     max_fallback: float
     min_entropy: float = 0.5
+    min_collision_entropy: float = 1.5
 
 
 # Wide bands by script, for languages with too few documents to show their own.
@@ -76,10 +79,10 @@ class FertilityRules:
 
     A language written in one script gets its band from `languages` if it is listed there. Else,
     with `min_documents` that pass the word rules, its band reaches `fence` interquartile ranges
-    beyond their quartiles, and allows `extra_fallback` more raw bytes than that. Else it gets its
-    script's band. Only the script limits how long tokens may be, since a text is not spoiled by
-    being easier than its neighbours. A short text's band is wider, by `noise` over the root of its
-    word count.
+    beyond their quartiles, and allows `extra_fallback` more raw bytes and `spare_bits` less
+    collision entropy than that. Else it gets its script's band. Only the script limits how long
+    tokens may be, since a text is not spoiled by being easier than its neighbours. A short text's
+    band is wider, by `noise` over the root of its word count.
     """
 
     pieces: str = "piece_bpe_32k.model"
@@ -91,6 +94,7 @@ class FertilityRules:
     fence: float = 3.0
     noise: float = 1.5
     extra_fallback: float = 0.05
+    spare_bits: float = 0.25
 
 
 class Meter:
@@ -129,6 +133,7 @@ class Meter:
         in_order, _ = arrays.unpack_bytes(arrays.pack_bytes(pieces, by_spelling).take(spelled_as))
 
         chars, n_tokens = per_text(np.diff(by_word)), per_text(np.diff(by_spelling))
+        entropies = _entropies(in_order.view("<u4"), n_tokens)
         return [
             words.counts,
             chars,
@@ -139,7 +144,7 @@ class Meter:
             ratio(chars, n_tokens),
             ratio(chars, per_text(entries[offsets[:-1]])),
             ratio(per_text(arrays.sums(self._is_byte[pieces], by_spelling)), n_tokens),
-            ratio(_information(in_order.view("<u4"), n_tokens), n_tokens),
+            *(pa.array(bits, mask=n_tokens == 0) for bits in entropies),
             self._main_scripts(words, spelled_as, points, by_word),
         ]
 
@@ -165,6 +170,8 @@ def measure_texts(
     * `n_repeat_words`: words inside a run of five that the text has more than once.
     * `n_tokens`, `chars_per_piece`, `fallback_share` and `token_entropy` (in bits) under the
       SentencePiece model, and `chars_per_byte_token` under the byte-level vocabulary.
+    * `collision_entropy`: minus the binary logarithm of the chance that two of the text's pieces,
+      drawn without replacement, are equal. If none are, half a pair counts.
     * `script`, in which most of the text is written.
     """
     files = map(read_vocabulary, (rules.pieces, rules.byte_tokens))
@@ -204,7 +211,8 @@ def judge_texts(
         return F.when(enough, F.array(lower - reach, upper + reach))
 
     groups = Groups(measured, ["language", "script"], ["id", "word_chars"])
-    learnt = {f"usual_{name}": fences(name) for name in (*FERTILITIES, "fallback_share", "entropy")}
+    banded = (*FERTILITIES, "fallback_share", "entropy", "collision_entropy")
+    learnt = {f"usual_{name}": fences(name) for name in banded}
     given = _band_of("language", rules.languages)
     default = F.coalesce(_band_of("script", SCRIPT_BANDS), _band(ANY_SCRIPT))
     slack = 1 + rules.noise / F.sqrt(F.greatest("n_words", F.lit(1)))
@@ -216,6 +224,8 @@ def judge_texts(
         return F.col(name) * slack < limit(side, F.col(f"usual_{name}")[0])
 
     most_bytes = limit("max_fallback", F.col("usual_fallback_share")[1] + rules.extra_fallback)
+    usual_bits = F.col("usual_collision_entropy")[0]
+    least_bits = limit("min_collision_entropy", usual_bits - rules.spare_bits)
     by_pieces, by_bytes = FERTILITIES
     reason = (
         F.when(too_short, "too_short")
@@ -224,6 +234,7 @@ def judge_texts(
         .when(below("entropy", "min_entropy"), "low_entropy")
         .when(below(by_pieces, "low") | below(by_bytes, "low"), "short_tokens")
         .when(F.greatest(*FERTILITIES) / slack > limit("high"), "long_tokens")
+        .when(F.col("collision_entropy") * slack < least_bits, "dominant_token")
     )
     return groups.with_totals(**learnt).select(
         F.col("id").alias(id),
@@ -261,9 +272,13 @@ def _repeated_words(words: Words, spelled_as: np.ndarray) -> np.ndarray:
     return arrays.sums(ends - starts, np.searchsorted(starts, words.offsets))
 
 
-def _information(tokens: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
-    """The bits that each text's tokens need under their own frequencies."""
+def _entropies(tokens: np.ndarray, n_tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's Shannon and collision entropy in bits, from its own token frequencies."""
     keys = np.sort(np.repeat(np.arange(len(n_tokens)) << 32, n_tokens) | tokens)
     runs = arrays.run_offsets(keys)
     counts, text_of_run = np.diff(runs), keys[runs[:-1]] >> 32
-    return np.bincount(text_of_run, counts * np.log2(n_tokens[text_of_run] / counts), len(n_tokens))
+    shares = counts / n_tokens[text_of_run]
+    shannon = np.bincount(text_of_run, shares * np.log2(1 / shares), len(n_tokens))
+    equal_pairs = np.bincount(text_of_run, counts * (counts - 1), len(n_tokens))
+    all_pairs = n_tokens * (n_tokens - 1)
+    return shannon, np.log2(np.maximum(all_pairs, 1) / np.maximum(equal_pairs, 1))

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from math import log2
+from math import comb, log2
 
 import pyarrow as pa
 import pytest
@@ -63,15 +63,17 @@ def test_token_measures_are_those_of_the_vocabularies(measure, files):
         words = [word.decode() for word in text.encode().split()]
         pieces = sum(model.encode(words), [])
         n_chars, n = sum(map(len, words)), len(pieces)
+        equal_pairs = sum(comb(count, 2) for count in Counter(pieces).values())
         expected = (
             n,
             n_chars / n,
             n_chars / sum(len(ranks.encode_ordinary(f" {word}")) for word in words),
             sum(map(model.is_byte, pieces)) / n,
             sum(count / n * log2(n / count) for count in Counter(pieces).values()),
+            log2((comb(n, 2) or 0.5) / (equal_pairs or 0.5)),
         )
-        assert row[5:10] == pytest.approx(expected)
-    assert measure([None]) == [(0, 0, 0, 0, 0, 0, None, None, None, None, "None")]
+        assert row[5:11] == pytest.approx(expected)
+    assert measure([None]) == [(0, 0, 0, 0, 0, 0, None, None, None, None, None, "None")]
 
 
 def test_the_main_script_is_named(measure):
@@ -98,6 +100,23 @@ def test_each_kind_of_spoiled_text_is_rejected_for_its_reason(spark):
     assert rows_of(judge_texts(documents(spark, []), language=None)) == []
 
 
+@pytest.mark.parametrize(
+    "separator, reason", [("|", "dominant_token"), ("/", "dominant_token"), ("·", "short_tokens")]
+)
+def test_keyword_lists_are_told_from_prose_of_the_same_words(spark, corpus, separator, reason):
+    good = "SELECT text FROM documents JOIN labels USING (doc_id) WHERE quality = 1 AND lang = 'en'"
+    prose = [text for (text,) in corpus.sql(f"{good} ORDER BY doc_id").fetchall()]
+    # These lists are made up for the test, from the longer words of the prose.
+    words = [word for text in prose for word in text.split() if len(word) > 6]
+    lists = [f" {separator} ".join(random.Random(n).sample(words, 100 * n)) for n in range(2, 8)]
+
+    judged = judge_texts(documents(spark, [*lists, *prose]), language=None)
+    reasons = [row.reason for row in judged.orderBy("doc_id").collect()]
+
+    assert reasons[: len(lists)] == [reason] * len(lists)
+    assert "dominant_token" not in reasons[len(lists) :]
+
+
 def test_a_band_comes_from_the_list_or_the_language_or_the_script(spark):
     odd = [[f"{word[::-1]}qx{i % 10}" for i, word in enumerate(plain(300, n))] for n in range(25)]
     odd = list(map(" ".join, odd))
@@ -124,3 +143,4 @@ def test_the_query_counts_exactly_and_keeps_good_prose(spark, corpus_dir, corpus
     truth = dict(corpus.sql("SELECT doc_id, quality FROM labels").fetchall())
     verdicts = Counter((truth.get(row.doc_id), row.kept) for row in rows if not row.base_failed)
     assert verdicts[1, False] < 0.01 * verdicts[1, True] and verdicts[0, False] > 5
+    assert verdicts[0, False] > 3 * verdicts[0, True]
