@@ -99,5 +99,6 @@ def pack_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
 
 
 def pack_rows(bits: np.ndarray) -> pa.Array:
-    """A list of longs for each row of a matrix of 64-bit values."""
-    return pack_lists(bits.view(np.int64).ravel(), np.arange(len(bits) + 1) * bits.shape[1])
+    """A list for each row of a matrix of hashes, as signed integers of the same width."""
+    signed = bits.view(f"i{bits.itemsize}").ravel()
+    return pack_lists(signed, np.arange(len(bits) + 1) * bits.shape[1])

@@ -1,5 +1,6 @@
 """Near-duplicate vectors by multiprobe cross-polytope hashing (Andoni et al. 2015)."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
@@ -48,9 +49,12 @@ class CrossPolytopeHash:
         return self.tables * self.probes
 
     def buckets(self, units: np.ndarray) -> np.ndarray:
-        """For unit vectors, an array (vector, table, probe) of buckets; probe 0 is their own."""
+        """For unit vectors, an array (vector, table, probe) of buckets; probe 0 is their own.
+
+        Buckets are numbered within their table in 32 bits, so beyond four rotations some merge.
+        """
         rotated = (self._rotate(units, table, self.rotations) for table in range(self.tables))
-        return np.stack(list(map(self._probe, rotated, range(self.tables))), axis=1)
+        return np.stack(list(map(self._probe, rotated)), axis=1)
 
     def sketches(self, units: np.ndarray) -> np.ndarray:
         """Sign bits, of which two unit vectors disagree in about their angle's share of pi."""
@@ -77,7 +81,7 @@ class CrossPolytopeHash:
             rotated = hadamard(rotated * signs)
         return np.ascontiguousarray(rotated[:AXES].T)
 
-    def _probe(self, rotated: np.ndarray, table: int) -> np.ndarray:
+    def _probe(self, rotated: np.ndarray) -> np.ndarray:
         """The buckets whose vertices fall least short of the nearest ones, best first."""
         # Positive floats sort like their bits, whose lowest make room for the vertex's name.
         names = (2 * np.arange(AXES, dtype=np.uint32)) | (rotated < 0)
@@ -91,10 +95,10 @@ class CrossPolytopeHash:
         choices = np.array([c for c in every if prod(rank + 1 for rank in c) <= self.probes])
         costs = shortfalls[:, np.arange(self.rotations), choices].sum(axis=2)
         best = choices[np.argsort(costs, axis=1, kind="stable")[:, : self.probes]]
-        buckets = np.full(best.shape[:2], table, np.uint64)
+        buckets = np.zeros(best.shape[:2], np.uint32)
         for rotation in range(self.rotations):
             chosen = np.take_along_axis(vertices[:, rotation], best[:, :, rotation], axis=1)
-            buckets = buckets * np.uint64(2 * AXES) + chosen
+            buckets = buckets * np.uint32(2 * AXES) + chosen
         return buckets
 
 
@@ -124,7 +128,7 @@ def near_duplicate_vectors(
     Returns each integer `id` once, with `n_links` (other vectors linked directly), `component_id`
     (the smallest id that links lead to, or its own) and `kept` (whether that is its own). Every
     link is verified; `hashing.recall` tells how many are found. With `label=None` all vectors
-    are compared.
+    are compared. Only vectors whose hashes have found a likely partner are shuffled.
 
     A vector links with nothing if its label is null, or if it is null, empty or zero or has a
     null or non-finite component. Rows that share an id are one vector, represented by one of
@@ -134,30 +138,30 @@ def near_duplicate_vectors(
         raise ValueError("the threshold must lie in (0, 1]")
     scope = F.lit(0) if label is None else F.when(F.col(label).isNotNull(), F.xxhash64(label))
     rows = vectors.select(F.col(id).cast("long"), embedding, scope.cast("long"))
-    items = add_columns(
-        rows.toDF("id", "content", "scope"),
-        partial(_hash_vectors, hashing=hashing),
-        "digest binary, bytes long, probes array<long>, sketch array<long>",
-        F.col("content"),
-        F.col("scope"),
-    )
+    rows, inputs = rows.toDF("id", "content", "scope"), (F.col("content"), F.col("scope"))
+    schema = "digest binary, bytes long, probes array<int>, sketch array<long>"
+    items = add_columns(rows, partial(_hash_vectors, hashing=hashing), schema, *inputs)
 
     def post(nodes: DataFrame) -> DataFrame:
         by_probe = nodes.selectExpr("*", "posexplode(probes) AS (slot, probe)")
         own = f"slot % {hashing.probes} = 0 AS resident"
-        return by_probe.selectExpr("*", "xxhash64(scope, bytes, probe) AS bucket", own)
+        bucket = f"xxhash64(scope, bytes, slot div {hashing.probes}, probe) AS bucket"
+        return by_probe.selectExpr("*", bucket, own)
+
+    def digested(wanted: DataFrame) -> DataFrame:
+        return add_columns(wanted, _digests, "digest binary", *inputs).drop("scope")
 
     # Two vectors within half the allowed angle of a third are within that angle of each other.
     half_angle = sqrt((1 + threshold) / 2) + ROUNDING_MARGIN
     linker = Linker(
         post=post,
-        content=lambda nodes: nodes.table,
+        content=digested,
         verify=partial(_links, hashing=hashing, threshold=threshold),
         in_core=lambda a, b: F.nanvl(_cosine(a, b), F.lit(0.0)).between(half_angle, 1.5),
         block_size=block_size,
         max_flips=_max_flips(threshold),
     )
-    return linker.classes(items).select(
+    return linker.classes(rows, items.drop("content")).select(
         F.col("id").alias(id),
         "n_links",
         F.col("class_id").alias("component_id"),
@@ -185,25 +189,35 @@ def _cosine(a: Column, b: Column) -> Column:
     return F.try_divide(dot(a, b), F.sqrt(dot(a, a)) * F.sqrt(dot(b, b)))
 
 
-def _hash_vectors(vectors: pa.Array, scopes: pa.Array, hashing: CrossPolytopeHash) -> tuple:
+def _usable(vectors: pa.Array, scopes: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the rows whose vectors can have links, and those vectors as a matrix."""
     lengths = pc.if_else(scopes.is_valid(), vectors.value_lengths(), 0).fill_null(0).to_numpy()
-    scopes = scopes.fill_null(0).to_numpy()
-    digests = [None] * len(vectors)
-    probes = np.zeros((len(vectors), hashing.slots), np.uint64)
-    sketches = np.zeros((len(vectors), SKETCH_BITS // 64), np.uint64)
     for length in np.unique(lengths[lengths > 0]):
         rows = np.flatnonzero(lengths == length)
         matrix = vectors.take(rows).flatten().to_numpy(zero_copy_only=False).reshape(-1, length)
         usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
         if usable.any():
-            rows, matrix = rows[usable], matrix[usable]
-            units = _unit(matrix)
-            probes[rows] = hashing.buckets(units).reshape(len(rows), -1)
-            sketches[rows] = hashing.sketches(units)
-            for row, vector in zip(rows, matrix):
-                digests[row] = xxhash.xxh3_128_digest(scopes[row].tobytes() + vector.tobytes())
-    sizes = 8 * lengths.astype(np.int64)
-    return pa.array(digests, pa.binary()), sizes, *map(arrays.pack_rows, (probes, sketches))
+            yield rows[usable], matrix[usable]
+
+
+def _digests(vectors: pa.Array, scopes: pa.Array) -> list[pa.Array]:
+    digests, scope_of = [None] * len(vectors), scopes.fill_null(0).to_numpy()
+    for rows, matrix in _usable(vectors, scopes):
+        for row, vector in zip(rows, matrix):
+            digests[row] = xxhash.xxh3_128_digest(scope_of[row].tobytes() + vector.tobytes())
+    return [pa.array(digests, pa.binary())]
+
+
+def _hash_vectors(vectors: pa.Array, scopes: pa.Array, hashing: CrossPolytopeHash) -> tuple:
+    sizes = np.zeros(len(vectors), np.int64)
+    probes = np.zeros((len(vectors), hashing.slots), np.uint32)
+    sketches = np.zeros((len(vectors), SKETCH_BITS // 64), np.uint64)
+    for rows, matrix in _usable(vectors, scopes):
+        units = _unit(matrix)
+        sizes[rows] = units[0].nbytes
+        probes[rows] = hashing.buckets(units).reshape(len(rows), -1)
+        sketches[rows] = hashing.sketches(units)
+    return *_digests(vectors, scopes), sizes, *map(arrays.pack_rows, (probes, sketches))
 
 
 def _links(

@@ -16,7 +16,7 @@ from lumatile.llm import arrays
 from lumatile.llm.batches import add_columns, text_of, unused_name
 from lumatile.llm.linking import MAX_SLOTS, Linker, in_slot
 from lumatile.llm.words import Words
-from lumatile.operators.staging import Staged, join_side, stage
+from lumatile.operators.staging import join_side, stage
 
 # A document's label in one tree is a long of eight digits, each a byte of one MinHash value.
 DEPTH = 8
@@ -202,11 +202,9 @@ def _classes(
 ) -> DataFrame:
     texts = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
 
-    def with_shingles(nodes: Staged) -> DataFrame:
-        wanted = texts.join(join_side(nodes.table.select("id"), nodes.rows), "id", "left_semi")
+    def shingles(wanted: DataFrame) -> DataFrame:
         schema = "content array<long>, digest binary"
-        sets = add_columns(wanted, forest.shingle_sets, schema, text_of("text")).drop("text")
-        return nodes.table.join(sets, ["id", "digest"]).dropDuplicates(["id", "digest"])
+        return add_columns(wanted, forest.shingle_sets, schema, text_of("text")).drop("text")
 
     def in_core(a: Column, b: Column) -> Column:
         common = F.size(F.array_intersect(a, b)).cast("long")
@@ -214,8 +212,8 @@ def _classes(
 
     schema = "digest binary, bytes long, labels array<long>"
     items = add_columns(texts, forest.sketch, schema, text_of("text")).drop("text")
-    linker = Linker(forest.subtries, with_shingles, forest.links, in_core, block_size)
-    return linker.classes(items)
+    linker = Linker(forest.subtries, shingles, forest.links, in_core, block_size)
+    return linker.classes(texts, items)
 
 
 def _overlaps(a: np.ndarray, a_offsets: np.ndarray, b: np.ndarray, b_offsets: np.ndarray):

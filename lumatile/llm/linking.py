@@ -23,7 +23,7 @@ from lumatile.llm.arrays import owners, run_offsets
 from lumatile.llm.batches import SLICE_BYTES, whole_groups
 from lumatile.operators.components import connected_components
 from lumatile.operators.groups import Groups
-from lumatile.operators.staging import Staged, checkpoint, stage
+from lumatile.operators.staging import checkpoint, join_side, stage
 
 # An item has a numbered slot for each of its buckets, and a set of slots is one long.
 MAX_SLOTS = 64
@@ -41,29 +41,30 @@ class Linker:
     """What a similarity measure has to supply.
 
     `post` repeats a node for each of its buckets, adding `slot`, `bucket` and `resident`. A
-    bucket's residents are compared with all nodes of greater id that list it. `content` turns the
-    staged nodes that have candidates into rows that also have `content`. `verify` takes two blocks
-    of such rows and gives a matrix of their links; it must give a pair for only one of the buckets
-    that the two share. `in_core` says whether a content is close enough to that of a crowd's
-    centre to belong to its core.
+    bucket's residents are compared with all nodes of greater id that list it. `content` turns
+    input rows into `id`, `digest` and `content`, and gets only those that have candidates.
+    `verify` takes two blocks of nodes with their contents and gives a matrix of their links; it
+    must give a pair for only one of the buckets that the two share. `in_core` says whether a
+    content is close enough to that of a crowd's centre to belong to its core.
 
     With `max_flips`, items have a `sketch` of longs, and a node stays in a bucket only if some
     candidate's there differs in at most so many bits. Chance collisions then move no content.
     """
 
     post: Callable[[DataFrame], DataFrame]
-    content: Callable[[Staged], DataFrame]
+    content: Callable[[DataFrame], DataFrame]
     verify: Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
     in_core: Callable[[Column, Column], Column]
     block_size: int
     max_flips: int | None = None
 
-    def classes(self, items: DataFrame) -> DataFrame:
+    def classes(self, rows: DataFrame, items: DataFrame) -> DataFrame:
         """Every distinct `id` with `n_links` and `class_id`, the smallest id that it reaches.
 
-        Items have `id`, `bytes` (of their content) and `digest`, which is equal for exact copies
-        and null for an item that links with nothing. Of items that share an id, the one with
-        the smallest digest counts. A null id links with nothing and has a null class.
+        Items are the hashes of the input `rows`. They have `id`, `bytes` (of their content) and
+        `digest`, which is equal for exact copies and null for an item that links with nothing. Of
+        items that share an id, the one with the smallest digest counts. A null id links with
+        nothing and has a null class.
         """
         items = checkpoint(items.withColumn("digest", F.expr("IF(id IS NULL, NULL, digest)")))
         named = checkpoint(items.groupBy("id").agg(F.min("digest").alias("digest")))
@@ -71,7 +72,7 @@ class Linker:
         firsts = copies.summary(id=F.min("id"), copies=F.count("*"))
         nodes = checkpoint(items.join(firsts, ["id", "digest"]).dropDuplicates(["id", "digest"]))
 
-        found = checkpoint(self._links(nodes.drop("salts")))
+        found = checkpoint(self._links(rows, nodes.drop("salts")))
         counts = found.groupBy("id").agg(F.sum("links").alias("links"))
         roots = connected_components(found.select("id", "root")).table.toDF("id", "root")
         outcome = (
@@ -87,11 +88,10 @@ class Linker:
         alone = named.where("digest IS NULL").selectExpr("id", "0L AS n_links", "id AS class_id")
         return copies.join(outcome).drop("digest").unionByName(alone)
 
-    def _links(self, nodes: DataFrame) -> DataFrame:
+    def _links(self, rows: DataFrame, nodes: DataFrame) -> DataFrame:
         """Rows of (id, links, root), whose counts add up and whose edges span every class."""
         members = stage(self._neighbourhoods(nodes), crowded=F.count_if("crowded"))
-        wanted = stage(nodes.join(members.table, "id", "left_semi").drop("bytes", "sketch"))
-        contents = self.content(wanted).drop("digest")
+        contents = self._contents(rows, nodes.join(members.table, "id", "left_semi"))
         if not members.metrics["crowded"]:
             return self._compare(members.table.withColumn("core", F.lit(None)), contents)
 
@@ -103,6 +103,13 @@ class Linker:
             within.selectExpr("id", "total - copies AS links", "core AS root")
         )
 
+    def _contents(self, rows: DataFrame, nodes: DataFrame) -> DataFrame:
+        """The nodes with their `content`, read from the input once more."""
+        wanted = stage(nodes.drop("bytes", "sketch"))
+        theirs = rows.join(join_side(wanted.table.select("id"), wanted.rows), "id", "left_semi")
+        filled = wanted.table.join(self.content(theirs), ["id", "digest"])
+        return filled.dropDuplicates(["id", "digest"]).drop("digest")
+
     def _neighbourhoods(self, nodes: DataFrame) -> DataFrame:
         sketch = [] if self.max_flips is None else ["sketch"]
         postings = self.post(nodes).select("id", "bytes", "slot", "bucket", "resident", *sketch)

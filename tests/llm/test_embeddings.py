@@ -69,6 +69,15 @@ def test_rows_that_share_an_id_or_have_none(spark):
     }
 
 
+def test_an_id_with_several_vectors_is_compared_by_the_one_that_was_hashed(spark):
+    axes = np.eye(8).tolist()
+    rows = [(i // 2, axis, 0) for i, axis in enumerate(axes)]
+    rows += [(10 + i, [value + 0.01 for value in axis], 0) for i, axis in enumerate(axes)]
+    found = near_duplicate_vectors(spark.createDataFrame(table_of(rows))).collect()
+    assert [row.n_links for row in found if row.vec_id < 10] == [1] * 4
+    assert sorted(row.component_id for row in found if not row.kept) == [0, 1, 2, 3]
+
+
 def test_an_empty_table(spark):
     assert rows_of(near_duplicate_vectors(spark.createDataFrame(table_of([])))) == []
 
