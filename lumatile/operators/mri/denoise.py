@@ -6,7 +6,7 @@ evenly over the cluster, whatever subject they belong to.
 """
 
 from dataclasses import dataclass
-from itertools import product
+from itertools import cycle, product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -103,7 +103,7 @@ def _restored_values(
 ) -> np.ndarray:
     """The denoised values at the `wanted` voxels of a window that has a full halo around them.
 
-    The window is taken flat, where a shift in space is a shift of a contiguous slice. The distance
+    The window is taken flat, where a shift in space is a shift of a contiguous slice. The weight
     between two patches serves both of them, so only half of the shifts are evaluated.
     """
     if sigma == 0:
@@ -116,29 +116,32 @@ def _restored_values(
 
     squares = window.ravel() ** 2
     scaled = window.ravel() / (sigma * np.sqrt(np.sqrt(2) * width**window.ndim))
-    places = np.flatnonzero(wanted)
-    first = int(places[0])
-    low, high, in_span = first - margin, int(places[-1]) + 1 + margin, places - first
+    wanted, places = wanted.ravel(), np.flatnonzero(wanted)
+    first, end = int(places[0]), int(places[-1]) + 1
+    low, high, in_span = first - margin, end + margin, places - first
     weighted, total = squares[places], np.ones(len(places))
+    buffers = cycle(np.empty((2, window.size)))
 
     for shift in shifts[shifts > 0].tolist():
-        distances = scaled[low - shift : high] - scaled[low : high + shift]
+        behind, ahead = scaled[low - shift : high], scaled[low : high + shift]
+        distances = np.subtract(behind, ahead, out=next(buffers)[: len(ahead)])
         distances *= distances
-        for stride in strides:
-            distances = _moving_sum(distances, width, stride)
-        for towards, step in ((distances, -shift), (distances[shift:], shift)):
-            weights = np.exp(-towards[in_span])
-            weighted += weights * squares[first + step :][in_span]
+        for stride in strides if width > 1 else ():
+            distances = _moving_sum(distances, width, stride, next(buffers))
+        needed = wanted[first - shift : end] | wanted[first : end + shift]
+        likeness = np.exp(np.negative(distances, out=distances), out=distances, where=needed)
+        for towards, step in ((likeness, -shift), (likeness[shift:], shift)):
+            weights = towards.take(in_span, mode="clip")
             total += weights
+            weights *= squares[first + step :].take(in_span, mode="clip")
+            weighted += weights
 
     return np.sqrt(np.maximum(weighted / total - 2 * sigma**method.bias_power, 0))
 
 
-def _moving_sum(values: np.ndarray, width: int, stride: int) -> np.ndarray:
-    if width == 1:
-        return values
+def _moving_sum(values: np.ndarray, width: int, stride: int, buffer: np.ndarray) -> np.ndarray:
     length = len(values) - (width - 1) * stride
-    total = values[:length] + values[stride : stride + length]
+    total = np.add(values[:length], values[stride : stride + length], out=buffer[:length])
     for i in range(2, width):
         total += values[i * stride : i * stride + length]
     return total
