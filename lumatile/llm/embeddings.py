@@ -128,7 +128,7 @@ def near_duplicate_vectors(
     Returns each integer `id` once, with `n_links` (other vectors linked directly), `component_id`
     (the smallest id that links lead to, or its own) and `kept` (whether that is its own). Every
     link is verified; `hashing.recall` tells how many are found. With `label=None` all vectors
-    are compared. Only vectors whose hashes have found a likely partner are shuffled.
+    are compared. The input is read twice: to hash it, and to fetch the vectors that have partners.
 
     A vector links with nothing if its label is null, or if it is null, empty or zero or has a
     null or non-finite component. Rows that share an id are one vector, represented by one of
