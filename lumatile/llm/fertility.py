@@ -61,7 +61,7 @@ class Band:
     min_collision_entropy: float = 1.5
 
 
-# Wide bands by script, for languages with too few documents to show their own.
+# Wide bands by script. What a language's own documents show can only tighten them.
 ALPHABET, DENSE_SCRIPT = Band(1.5, 7.0, 0.1), Band(0.4, 3.0, 0.7)
 ANY_SCRIPT = Band(0.2, 7.0, max_fallback=1.0, min_entropy=0.3)
 SCRIPT_BANDS = {
@@ -77,12 +77,12 @@ SCRIPT_BANDS = {
 class FertilityRules:
     """The vocabularies, a SentencePiece model and a tiktoken rank file, and what is rejected.
 
-    A language written in one script gets its band from `languages` if it is listed there. Else,
-    with `min_documents` that pass the word rules, its band reaches `fence` interquartile ranges
-    beyond their quartiles, and allows `extra_fallback` more raw bytes and `spare_bits` less
-    collision entropy than that. Else it gets its script's band. Only the script limits how long
-    tokens may be, since a text is not spoiled by being easier than its neighbours. A short text's
-    band is wider, by `noise` over the root of its word count.
+    A language written in one script gets its band from `languages` if it is listed there, and else
+    its script's band. With `min_documents` that pass the word rules, the script's band is tightened
+    to `fence` interquartile ranges beyond their quartiles, allowing `extra_fallback` more raw bytes
+    and `spare_bits` less collision entropy than that. Only the script limits how long tokens may
+    be, since a text is not spoiled by being easier than its neighbours. A short text's band is
+    wider, by `noise` over the root of its word count.
     """
 
     pieces: str = "piece_bpe_32k.model"
@@ -217,15 +217,18 @@ def judge_texts(
     default = F.coalesce(_band_of("script", SCRIPT_BANDS), _band(ANY_SCRIPT))
     slack = 1 + rules.noise / F.sqrt(F.greatest("n_words", F.lit(1)))
 
-    def limit(name: str, *usual: Column) -> Column:
-        return F.coalesce(given[name], *usual, default[name])
+    def floor(name: str, usual: Column) -> Column:
+        return F.coalesce(given[name], F.greatest(default[name], usual))
+
+    def ceiling(name: str, usual: Column = F.lit(None)) -> Column:
+        return F.coalesce(given[name], F.least(default[name], usual))
 
     def below(name: str, side: str) -> Column:
-        return F.col(name) * slack < limit(side, F.col(f"usual_{name}")[0])
+        return F.col(name) * slack < floor(side, F.col(f"usual_{name}")[0])
 
-    most_bytes = limit("max_fallback", F.col("usual_fallback_share")[1] + rules.extra_fallback)
+    most_bytes = ceiling("max_fallback", F.col("usual_fallback_share")[1] + rules.extra_fallback)
     usual_bits = F.col("usual_collision_entropy")[0]
-    least_bits = limit("min_collision_entropy", usual_bits - rules.spare_bits)
+    least_bits = floor("min_collision_entropy", usual_bits - rules.spare_bits)
     by_pieces, by_bytes = FERTILITIES
     reason = (
         F.when(too_short, "too_short")
@@ -233,7 +236,7 @@ def judge_texts(
         .when(F.col("fallback_share") / slack > most_bytes, "byte_fallback")
         .when(below("entropy", "min_entropy"), "low_entropy")
         .when(below(by_pieces, "low") | below(by_bytes, "low"), "short_tokens")
-        .when(F.greatest(*FERTILITIES) / slack > limit("high"), "long_tokens")
+        .when(F.greatest(*FERTILITIES) / slack > ceiling("high"), "long_tokens")
         .when(F.col("collision_entropy") * slack < least_bits, "dominant_token")
     )
     return groups.with_totals(**learnt).select(

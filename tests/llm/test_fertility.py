@@ -118,20 +118,40 @@ def test_keyword_lists_are_told_from_prose_of_the_same_words(spark, corpus, sepa
 
 
 def test_a_band_comes_from_the_list_or_the_language_or_the_script(spark):
+    # These texts are made up for the test, the odd and the clipped ones corrupted on purpose.
     odd = [[f"{word[::-1]}qx{i % 10}" for i, word in enumerate(plain(300, n))] for n in range(25)]
     odd = list(map(" ".join, odd))
     rows = [(i, text, "many") for i, text in enumerate(odd)]
     rows += [(100, odd[0], "few"), (101, odd[0], "listed"), (102, " ".join(plain(300, 0)), "many")]
-    rows += [(103, " ".join(plain(300, 0)), "listed")]
+    rows += [(103, " ".join(plain(300, 0)), "listed"), (104, odd[0], "lenient")]
+    clipped = " ".join(word[:3] for word in plain(300, 0))
+    rows += [(105, clipped, "plain"), (106, clipped, "few")]
+    rows += [(200 + n, " ".join(plain(300, n)), "plain") for n in range(25)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    judged = judge_texts(docs, FertilityRules(languages={"listed": Band(2.5, 3, 0)}, noise=0))
+    languages = {"listed": Band(2.5, 3, 0), "lenient": Band(1, 3, 0)}
+    judged = judge_texts(docs, FertilityRules(languages=languages, noise=0))
     assert rows_of(judged.where("NOT kept"), "doc_id", "reason") == [
+        *((i, "short_tokens") for i in range(len(odd))),
         (100, "short_tokens"),
         (101, "short_tokens"),
         (103, "long_tokens"),
+        (105, "short_tokens"),
     ]
 
 
+@pytest.mark.parametrize(
+    "alphabet, reason", [("0123456789", "low_entropy"), ("#*$%&|<>!?@^~", "short_tokens")]
+)
+def test_junk_is_rejected_however_many_of_its_kind_there_are(spark, alphabet, reason):
+    # These number dumps and this symbol noise are made up for the test.
+    draw = random.Random(0).choices
+    junk = [" ".join("".join(draw(alphabet, k=5)) for _ in range(200)) for _ in range(200)]
+    rows = [(n, text, f"among {n}") for n in (19, 20, 200) for text in junk[:n]]
+    judged = judge_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    verdicts = Counter((row.doc_id, row.reason) for row in judged.collect())
+    assert verdicts == {(n, reason): n for n in (19, 20, 200)}
+
+
 def test_the_query_counts_exactly_and_keeps_good_prose(spark, corpus_dir, corpus, corpus_texts):
     rows = queries.fertility_verdicts(spark, corpus_dir).orderBy("doc_id").collect()
     expected = [(doc_id, *word_counts(text)) for doc_id, text in sorted(corpus_texts.items())]
