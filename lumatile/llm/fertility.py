@@ -35,12 +35,16 @@ LETTER_PLANES = 0x40000
 # Beyond this many tokens, the entropy of prose hardly grows with its length.
 ENTROPY_TOKENS = 256
 
-# Many copies of one text can make the quartiles meet; they count as this far apart at least.
+# Near copies can make the ends of a usual range meet, and junk can draw them apart. Their distance
+# counts as no less and no more than these shares of the upper end.
 MIN_RELATIVE_SPREAD = 0.025
+MAX_RELATIVE_SPREAD = 0.05
 
 FERTILITIES = ("chars_per_piece", "chars_per_byte_token")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens")
 RATIOS = (*FERTILITIES, "fallback_share", "token_entropy", "collision_entropy")
+BANDED = (*FERTILITIES, "fallback_share", "entropy", "collision_entropy")
+GROUP = ("language", "script")
 MEASURES = ", ".join(
     [*(f"{name} long" for name in COUNTS), *(f"{name} double" for name in RATIOS), "script string"]
 )
@@ -78,11 +82,11 @@ class FertilityRules:
     """The vocabularies, a SentencePiece model and a tiktoken rank file, and what is rejected.
 
     A language written in one script gets its band from `languages` if it is listed there, and else
-    its script's band. With `min_documents` that pass the word rules, the script's band is tightened
-    to `fence` interquartile ranges beyond their quartiles, allowing `extra_fallback` more raw bytes
-    and `spare_bits` less collision entropy than that. Only the script limits how long tokens may
-    be, since a text is not spoiled by being easier than its neighbours. A short text's band is
-    wider, by `noise` over the root of its word count.
+    its script's band. With `min_documents` distinct texts that pass the word rules, the script's
+    band is tightened to `fence` interquartile ranges beyond the quartiles of the typical ones,
+    allowing `extra_fallback` more raw bytes and `spare_bits` less collision entropy than that.
+    Only the script limits how long tokens may be, since a text is not spoiled by being easier than
+    its neighbours. A short text's band is wider, by `noise` over the root of its word count.
     """
 
     pieces: str = "piece_bpe_32k.model"
@@ -191,28 +195,21 @@ def judge_texts(
     `base_failed` says that there are too few words or too many repeated ones, as for a null or
     empty text. `reason` names the first rule that is broken, and is null if the row is kept. A
     text must lie inside its band under both vocabularies. Rows without a language form a group of
-    their own in each script. Ids are only carried along; repeated rows each count.
+    their own in each script. Ids are only carried along. Every copy of a text gets a verdict, but
+    they count once towards the band of their group.
     """
     named = F.lit(None) if language is None else F.col(language)
     rows = docs.select(id, text, F.coalesce(named.cast("string"), F.lit("")))
     too_short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    measured = measure_texts(rows.toDF("id", "text", "language"), rules).drop("text")
+    rows = rows.toDF("id", "text", "language").withColumn("digest", F.xxhash64("text"))
+    measured = measure_texts(rows, rules).drop("text")
     most_bits = F.log2(F.least("n_tokens", F.lit(ENTROPY_TOKENS)))
     measured = measured.withColumn("entropy", F.try_divide("token_entropy", most_bits))
     measured = checkpoint(measured.withColumn("base_failed", too_short | repetitive))
 
-    def fences(name: str) -> Column:
-        # Rounding bounds the number of distinct values that the aggregate has to hold.
-        quartiles = F.percentile(F.when(~F.col("base_failed"), F.round(name, 2)), [0.25, 0.75])
-        lower, upper = quartiles[0], quartiles[1]
-        reach = rules.fence * F.greatest(upper - lower, MIN_RELATIVE_SPREAD * upper)
-        enough = F.count_if(~F.col("base_failed")) >= rules.min_documents
-        return F.when(enough, F.array(lower - reach, upper + reach))
-
-    groups = Groups(measured, ["language", "script"], ["id", "word_chars"])
-    banded = (*FERTILITIES, "fallback_share", "entropy", "collision_entropy")
-    learnt = {f"usual_{name}": fences(name) for name in banded}
+    groups = Groups(measured, GROUP, ["id", "word_chars"])
+    learnt = groups.summary().join(_usual_ranges(measured, rules), list(GROUP), "left")
     given = _band_of("language", rules.languages)
     default = F.coalesce(_band_of("script", SCRIPT_BANDS), _band(ANY_SCRIPT))
     slack = 1 + rules.noise / F.sqrt(F.greatest("n_words", F.lit(1)))
@@ -239,7 +236,7 @@ def judge_texts(
         .when(F.greatest(*FERTILITIES) / slack > ceiling("high"), "long_tokens")
         .when(F.col("collision_entropy") * slack < least_bits, "dominant_token")
     )
-    return groups.with_totals(**learnt).select(
+    return groups.join(learnt).select(
         F.col("id").alias(id),
         *COUNTS,
         *RATIOS,
@@ -250,6 +247,49 @@ def judge_texts(
     )
 
 
+def _usual_ranges(measured: DataFrame, rules: FertilityRules) -> DataFrame:
+    """The fences `usual_<measure>` of each group that has enough distinct texts.
+
+    Junk moves a quartile as soon as it is a quarter of the texts, but the shortest range that holds
+    half of them stays with the majority. Texts within the fences of that half in every measure are
+    typical, and their quartiles give the final fences. So junk that stands out in one measure does
+    not widen the others. If too few texts are typical, the first fences stay.
+    """
+    # Rounding bounds the number of distinct values that the aggregates have to hold.
+    rounded = (F.round(name, 2).alias(name) for name in BANDED)
+    texts = measured.where(~F.col("base_failed")).select(*GROUP, "digest", *rounded).distinct()
+    groups = Groups(checkpoint(texts), GROUP, ["digest"])
+    rough = {f"rough_{name}": _fences(_shortest_half(name), rules.fence) for name in BANDED}
+    summary = groups.summary(enough=F.count("*") >= rules.min_documents, **rough).where("enough")
+    inside = (f"{name} BETWEEN rough_{name}[0] AND rough_{name}[1]" for name in BANDED)
+    typical = F.expr(" AND ".join(inside))
+
+    def usual(name: str) -> Column:
+        quartiles = F.percentile(F.when(typical, F.col(name)), [0.25, 0.75])
+        fences = F.when(F.count_if(typical) >= rules.min_documents, _fences(quartiles, rules.fence))
+        return fences.otherwise(F.first(f"rough_{name}")).alias(f"usual_{name}")
+
+    return groups.join(summary).groupBy(*GROUP).agg(*map(usual, BANDED))
+
+
+def _shortest_half(name: str) -> Column:
+    """An aggregate: the closest two percentiles that are 50 apart. The lowest pair wins a tie."""
+    points = F.percentile(name, [percent / 100 for percent in range(101)])
+    halves = F.zip_with(
+        F.slice(points, 1, 51),
+        F.slice(points, 51, 51),
+        lambda lower, upper: F.array(F.round(upper - lower, 6), lower, upper),
+    )
+    return F.slice(F.array_min(halves), 2, 2)
+
+
+def _fences(ends: Column, fence: float) -> Column:
+    lower, upper = ends[0], ends[1]
+    spread = F.greatest(upper - lower, MIN_RELATIVE_SPREAD * upper)
+    reach = fence * F.least(spread, MAX_RELATIVE_SPREAD * upper)
+    return F.array(lower - reach, upper + reach)
+
+
 def _band(band: Band | None) -> Column:
     kind = f"struct<{', '.join(f'{limit.name}: double' for limit in fields(Band))}>"
     return (F.struct(*map(F.lit, astuple(band))) if band else F.lit(None)).cast(kind)

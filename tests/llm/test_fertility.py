@@ -152,6 +152,37 @@ def test_junk_is_rejected_however_many_of_its_kind_there_are(spark, alphabet, re
     assert verdicts == {(n, reason): n for n in (19, 20, 200)}
 
 
+def test_a_crowd_of_junk_does_not_loosen_the_band(spark, corpus):
+    english = "FROM documents LEFT JOIN labels USING (doc_id) WHERE lang = 'en' ORDER BY doc_id"
+    texts, quality = zip(*corpus.sql(f"SELECT text, quality {english}").fetchall())
+    junk = [text for text, good in zip(texts, quality) if good == 0]
+    noise = max((text for text in junk if "$$$" in text), key=len)
+    junk = [text for text in junk if len(text.split()) >= 10 and not word_counts(text)[4]]
+    # These crowds are made up for the test. Half as many rows again are a third of all.
+    third = len(texts) // 2
+    crowds = {
+        "none": [],
+        "copies": [noise] * third,
+        "mostly copies": [noise] * 4 * third,
+        "near copies": [f"{noise} {n}" for n in range(third)],
+        "mixed source": [f"{junk[n % len(junk)]} {n}" for n in range(third)],
+    }
+    rows = [
+        (f"{name}/{label}", text, name)
+        for name, crowd in crowds.items()
+        for text, label in [*zip(texts, quality), *((text, "crowd") for text in crowd)]
+    ]
+
+    judged = judge_texts(spark.createDataFrame(rows, "doc_id string, text string, lang string"))
+    rejected = Counter(row.doc_id for row in judged.where("NOT (kept OR base_failed)").collect())
+
+    assert rejected["none/0"] > 5
+    for name, crowd in crowds.items():
+        assert rejected[f"{name}/0"] == rejected["none/0"], name
+        assert rejected[f"{name}/1"] == rejected["none/1"], name
+        assert rejected[f"{name}/crowd"] >= 0.9 * len(crowd), name
+
+
 def test_the_query_counts_exactly_and_keeps_good_prose(spark, corpus_dir, corpus, corpus_texts):
     rows = queries.fertility_verdicts(spark, corpus_dir).orderBy("doc_id").collect()
     expected = [(doc_id, *word_counts(text)) for doc_id, text in sorted(corpus_texts.items())]
