@@ -75,6 +75,8 @@ KNOWN_FORMATS = re.compile(
 # One part of a name or path: a number, or a word in one case or in camel case with a few digits.
 NAME_PART = re.compile(r"[0-9]+|(?:[A-Z]{1,24}|[a-z]{0,24}(?:[A-Z][a-z]{2,24})*)[0-9]{0,4}")
 NAME_SEPARATORS = re.compile(r"[+/_=-]")
+# The words and numbers of a name. A lone character is one token, random or not, so it says nothing.
+NAME_WORDS = re.compile(r"[A-Z][a-z]+|[a-z]{2,}|[A-Z]{2,}|[0-9]{2,}")
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,8 @@ class Scanner:
     """The `rules`, and the test for random strings under a tiktoken rank file.
 
     A run of `min_length` base64 characters is random if it has less than `chars_per_token`,
-    unless it consists of known digests and of names, or lies inside a rule's value.
+    unless it consists of known digests and of names, or lies inside a rule's value. What is shaped
+    like a name counts as one only if its words, in lower case, reach `chars_per_token`.
     """
 
     vocabulary: str = "byte_bpe_50k.tiktoken"
@@ -109,11 +112,25 @@ class Scanner:
 
     def _is_random(self, candidate: str, encoding) -> bool:
         rest = KNOWN_FORMATS.sub("", candidate)
-        parts = NAME_SEPARATORS.split(rest)
-        if len(rest) < self.min_length or all(map(NAME_PART.fullmatch, parts)):
+        if len(rest) < self.min_length or self._is_name(rest, encoding):
             return False
         return len(rest) < self.chars_per_token * len(encoding.encode_ordinary(rest))
 
+    def _is_name(self, run: str, encoding) -> bool:
+        """Its words must tokenize well together, and so must each that is as long as a key."""
+
+        def tokenize_well(*words: str) -> bool:
+            # Numbers are common in names however badly they tokenize, so each counts as one token.
+            spelled = "".join(f" {word.lower()}" for word in words if word.isalpha())
+            n_tokens = len(encoding.encode_ordinary(spelled)) + sum(map(str.isdigit, words))
+            return sum(map(len, words)) >= self.chars_per_token * n_tokens
+
+        if not all(map(NAME_PART.fullmatch, NAME_SEPARATORS.split(run))):
+            return False
+        words = NAME_WORDS.findall(run)
+        long = (word for word in words if len(word) >= self.min_length)
+        return tokenize_well(*words) and all(map(tokenize_well, long))
+
 
 def find_secrets(docs: DataFrame, scanner: Scanner = Scanner(), text: str = "text") -> DataFrame:
     """Add `secrets`, a list of `Finding`s in code points from 0, ends excluded.

@@ -32,6 +32,10 @@ HARMLESS = [
     "sha256-47DEQpj8HBSa+/TImW+5JCeuQeRkm5NMpJWZG3hSuFU=",
     sha256(b"public").hexdigest().upper(),
     "-" * 80,
+    "SSL_OP_NO_TLS_RENEGOTIATION",
+    "x86_64-pc-linux-gnu-gcc-12",
+    "2024-01-15_10-30-45_a/b/c",
+    "1-2-3-4-5-6-7-8-9-10-11",
 ]
 
 
@@ -79,6 +83,20 @@ def test_random_strings_are_exposed_by_their_tokens(scan, alphabet, length):
     assert found.count([(RANDOM, 2, 2 + length)]) > 0.97 * len(keys)
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, string.ascii_uppercase])
+@pytest.mark.parametrize("groups", [[20], [24], [5] * 5, [4] * 8])
+def test_random_letters_in_one_case_are_not_taken_for_names(scan, alphabet, groups):
+    draw = random.Random(0).choices
+    keys = ["-".join("".join(draw(alphabet, k=n)) for n in groups) for _ in range(1000)]
+    found = scan([f"é {key}." for key in keys])
+    assert found.count([(RANDOM, 2, 2 + len(keys[0]))]) > 0.9 * len(keys)
+
+
+def test_words_before_a_key_do_not_make_it_a_name(scan):
+    key = "LIVE_ACCESS_QWKZJXHVBNMTRPLSDFGKWZXQ"
+    assert scan([key]) == [[(RANDOM, 0, len(key))]]
+
+
 def test_words_names_and_digests_are_left_alone(scan):
     assert scan(HARMLESS) == [[]] * len(HARMLESS)
 
