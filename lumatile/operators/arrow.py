@@ -13,6 +13,7 @@ how many rows a partition or a group has.
 
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -69,8 +70,8 @@ def map_partitions(df: DataFrame, kernel: Callable, schema: StructType) -> DataF
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches):
-        rows = (row for batch in batches for row in _read_rows(batch))
-        return _write_batches(kernel(rows), arrow_schema)
+        rows = (row for batch in batches for row in read_rows(batch))
+        return write_batches(kernel(rows), arrow_schema)
 
     return df.mapInArrow(run, schema)
 
@@ -127,10 +128,16 @@ def _offsets(lengths: Sequence[int]) -> pa.Array:
     return pa.array(np.append(0, np.cumsum(lengths)), pa.int32())
 
 
-def _read_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+def read_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The rows of an Arrow batch as a kernel sees them."""
     names = batch.schema.names
     columns = [_read_column(name, batch.column(name)) for name in names]
-    return map(namedtuple("Row", names, rename=True)._make, zip(*columns, strict=True))
+    return map(_row_type(*names)._make, zip(*columns, strict=True))
+
+
+@cache
+def _row_type(*names: str) -> type:
+    return namedtuple("Row", names, rename=True)
 
 
 def _read_column(name: str, values: pa.Array) -> list:
@@ -142,7 +149,8 @@ def _read_column(name: str, values: pa.Array) -> list:
     return arrays
 
 
-def _write_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def write_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Turn a stream of tuples into Arrow batches of bounded size."""
     bulky = [
         i
         for i, field in enumerate(schema)

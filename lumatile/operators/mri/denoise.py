@@ -18,8 +18,10 @@ from lumatile.operators.staging import join_side, salted_join, stage
 from lumatile.operators.stencils import noise_level
 from lumatile.operators.tiles import (
     BOX,
+    CUBE_SIDE,
     bounding_box,
     box_slices,
+    boxes,
     labels_of,
     padded,
     plane_ddl,
@@ -72,10 +74,7 @@ def denoise(
     def restore(tile):
         inside = values_of(tile, "inside")
         result = np.full(tile.shape, np.nan if brain_only else 0.0)
-        origin, shape = bounding_box(inside)
-        window = padded(tile, halo, "mirror")[box_slices(origin, np.add(shape, 2 * halo))]
-        wanted = np.pad(inside[box_slices(origin, shape)], halo)
-        result[inside] = _restored_values(window.astype(float), wanted, tile.sigma, method)
+        result[inside] = _restored_brain(padded(tile, halo, "mirror"), inside, tile.sigma, method)
         yield (result,)
 
     masks = stage(masks.selectExpr(*SUBJECT, "origin", "shape", "data AS inside"))
@@ -98,6 +97,27 @@ def denoise(
     return denoised.unionByName(volumes.select(*labels).join(empty, SUBJECT).select("*", zeros))
 
 
+def denoised_brain(values: np.ndarray, inside: np.ndarray, method: NonLocalMeans) -> np.ndarray:
+    """Inside a kernel: a whole volume denoised cube by cube, with NaN outside its mask."""
+    sigma, mirrored = noise_level(values), np.pad(values, method.halo, "reflect")
+    result = np.full(values.shape, np.nan)
+    for origin, shape in boxes(values.shape, CUBE_SIDE):
+        if (brain := inside[core := box_slices(origin, shape)]).any():
+            window = mirrored[box_slices(origin, np.add(shape, 2 * method.halo))]
+            result[core][brain] = _restored_brain(window, brain, sigma, method)
+    return result
+
+
+def _restored_brain(
+    window: np.ndarray, inside: np.ndarray, sigma: float, method: NonLocalMeans
+) -> np.ndarray:
+    """The denoised values `inside` a tile with a full halo. Only their box is worked on."""
+    origin, shape = bounding_box(inside)
+    window = window[box_slices(origin, np.add(shape, 2 * method.halo))]
+    wanted = np.pad(inside[box_slices(origin, shape)], method.halo)
+    return _restored_values(window.astype(float), wanted, sigma, method)
+
+
 def _restored_values(
     window: np.ndarray, wanted: np.ndarray, sigma: float, method: NonLocalMeans
 ) -> np.ndarray:

@@ -147,6 +147,15 @@ def anisotropy_maps(eigen: DataFrame) -> DataFrame:
     return cells.withColumn("white_matter", is_white_matter())
 
 
+def principal_diffusivities(
+    design: np.ndarray, signal: np.ndarray, min_signal: float = 1.0
+) -> np.ndarray:
+    """Inside a kernel: planes l1, l2 and l3 of the weighted fit of a signal by (voxel, volume)."""
+    coefficients = _solve(design, np.log(np.maximum(signal, min_signal)), weighted=True)
+    values = np.linalg.eigvalsh(coefficients[:, MATRIX_LAYOUT])
+    return np.maximum(values.T[::-1], MIN_ATTENUATION / -design.min())
+
+
 def _design_of(rows: list[tuple]) -> np.ndarray:
     return np.array([[getattr(row, name) for name in DESIGN] for row in rows], float)
 

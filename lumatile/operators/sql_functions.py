@@ -6,18 +6,27 @@
 | `noise_level(data, shape)`          | a volume's noise level                             |
 | `split_blocks(data, shape, parts)`  | an array of (origin, shape, data), one per block   |
 | `fractional_anisotropy(l1, l2, l3)` | the anisotropy of a tensor with these eigenvalues  |
+| `design_row(bval, gx, gy, gz)`      | the seven regressors of the tensor model           |
+
+A user's own table functions and aggregates join them through `register_table_function` and
+`register_aggregate`.
 """
 
 from collections import namedtuple
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from math import prod
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from lumatile.operators.arrow import from_arrays, to_arrays
+from lumatile.operators.aggregates import Aggregate
+from lumatile.operators.arrow import from_arrays, read_rows, to_arrays, write_batch
+from lumatile.operators.mri.gradients import DESIGN
 from lumatile.operators.stencils import noise_level
 from lumatile.operators.tiles import BOX, blocks, pieces
 
@@ -28,6 +37,8 @@ SQL_DEFINITIONS = [
        RETURN if(l1 * l1 + l2 * l2 + l3 * l3 = 0, 0D,
                  sqrt((pow(l1 - l2, 2) + pow(l2 - l3, 2) + pow(l3 - l1, 2))
                       / (l1 * l1 + l2 * l2 + l3 * l3) / 2))""",
+    f"""design_row(bval DOUBLE, gx DOUBLE, gy DOUBLE, gz DOUBLE) RETURNS ARRAY<DOUBLE>
+        RETURN array({", ".join(DESIGN.values())})""",
 ]
 
 Image = namedtuple("Image", "extent origin shape data")
@@ -42,6 +53,79 @@ def register_functions(spark: SparkSession) -> None:
     spark.udf.register("split_blocks", F.arrow_udf(_block_lists, block_list))
 
 
+def register_table_function(
+    spark: SparkSession, name: str, fn: Callable[[tuple], Iterable[tuple]], takes: str, returns: str
+) -> None:
+    """Let SQL call `fn` as in `FROM volumes, LATERAL name(shape, data)`.
+
+    As in `user_functions.flat_map_images`, it gets one named tuple, here of the arguments that
+    the DDL string `takes` lists, and yields tuples that follow `returns`. They are numbered from 0
+    as `piece_no`. Spark hands a table function its arrays entry by entry, at about a microsecond
+    each, so where `fn` does little work `flat_map_images` is the faster way.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(takes))
+
+    class Pieces:
+        def eval(self, *arguments):
+            (image,) = read_rows(write_batch([arguments], schema))
+            for number, piece in enumerate(fn(image)):
+                yield number, *map(_as_python, piece)
+
+    # Without Arrow, a hundred images would be sent at a time however large they are.
+    function = F.udtf(Pieces, returnType=f"piece_no int, {returns}", useArrow=True)
+    spark.udtf.register(name, function.asDeterministic())
+
+
+def register_aggregate(spark: SparkSession, name: str, aggregate: Aggregate, takes: str) -> None:
+    """Let SQL call an aggregate on rows of the arguments that the DDL string `takes` lists.
+
+    `name(...)` gives a struct of the aggregate's columns, and holds a whole group in one task. For
+    groups of any size there are the aggregates `name_state(...)` and `name_merge(state)`, and the
+    function `name_finish(state)`. Nest them to as many levels as needed:
+
+        SELECT subject_id, name_finish(name_merge(state))
+        FROM (SELECT subject_id, name_state(data) AS state FROM v GROUP BY subject_id, vol div 16)
+        GROUP BY subject_id
+
+    A null state counts as an empty one.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(takes))
+    result = to_arrow_schema(StructType.fromDDL(aggregate.returns))
+
+    def folded(arguments: Iterable[pa.Array]):
+        typed = [values.cast(field.type) for values, field in zip(arguments, schema, strict=True)]
+        return aggregate.state_of(read_rows(pa.record_batch(typed, schema=schema)))
+
+    def finished(states: Iterable) -> pa.Array:
+        return write_batch(list(map(aggregate.finish, states)), result).to_struct_array()
+
+    def whole(*arguments: pa.Array) -> pa.Scalar:
+        return finished([folded(arguments)])[0]
+
+    def state(*arguments: pa.Array) -> bytes:
+        return cloudpickle.dumps(folded(arguments))
+
+    def merge(states: pa.Array) -> bytes:
+        return cloudpickle.dumps(aggregate.merged(part.as_py() for part in states.drop_null()))
+
+    def finish(states: pa.Array) -> pa.Array:
+        return finished(aggregate.merged(filter(None, [part.as_py()])) for part in states)
+
+    spark.udf.register(name, F.arrow_udf(whole, aggregate.returns))
+    spark.udf.register(f"{name}_state", F.arrow_udf(state, "binary"))
+    spark.udf.register(f"{name}_merge", F.arrow_udf(merge, "binary"))
+    spark.udf.register(f"{name}_finish", F.arrow_udf(finish, aggregate.returns))
+
+
+def _as_python(value):
+    """A kernel's value as a table function must give it: arrays as lists, and NaN as null."""
+    if isinstance(value, np.ndarray | np.generic | float):
+        array = np.asarray(value)
+        plain = np.where(np.isnan(array), None, array) if array.dtype.kind == "f" else array
+        return plain.ravel().tolist() if plain.ndim else plain.item()
+    return [_as_python(entry) for entry in value] if type(value) is tuple else value
+
+
 def _noise_levels(data: pa.Array, shape: pa.Array) -> pa.Array:
     levels = [
         None if image is None else noise_level(image.data.reshape(image.shape))

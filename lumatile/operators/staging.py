@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from lumatile.session import shared_folder
+from lumatile.session import shared_folder, work_folder
 
 BROADCAST_BYTES_SETTING = "spark.lumatile.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
@@ -16,6 +16,9 @@ HASH_ENTRY_BYTES = 24
 # A join key with more rows than this is dealt out to several tasks.
 HOT_KEY_ROWS = 1 << 20
 DEFAULT_WAYS = 32
+# One row may hold a whole image, so the writer has to watch its buffers from the first row on.
+# A reader decodes a row group of such rows all at once, so row groups are kept small.
+WRITE_OPTIONS = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 32 << 20}
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def scratch_table(df: DataFrame, name: str) -> DataFrame:
+    """Like a checkpoint but in Parquet, for wide rows whose narrow columns are also read alone."""
+    path = work_folder(df.sparkSession, name)
+    df.write.options(**WRITE_OPTIONS).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stage(df: DataFrame, **metrics: Column) -> Staged:
     """Checkpoint a table, counting its rows and any other aggregates in the same pass."""
     observation = Observation()

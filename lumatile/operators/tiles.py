@@ -81,6 +81,11 @@ def side_for_depth(depth: ColumnLike) -> Column:
     return F.coalesce(*fitting, F.lit(CUBE_SIDES[-1]))
 
 
+def cube_side(depth: int) -> int:
+    """Inside a kernel: what `side_for_depth` gives."""
+    return next((side for side in CUBE_SIDES if depth * side**3 <= GROUP_VALUES), CUBE_SIDES[-1])
+
+
 def as_tiles(images: DataFrame, extent: Sequence[ColumnLike]) -> DataFrame:
     """Give rows that hold one whole image each the geometry of a tile."""
     shape = F.array(*(column(length) for length in extent))
@@ -378,3 +383,12 @@ def blank(shape, dtype) -> np.ndarray:
     """An empty plane: NaN for values, NO_DATA for flags and false for a binary mask."""
     fill = {"f": np.nan, "b": False}.get(np.dtype(dtype).kind, NO_DATA)
     return np.full(shape, fill, dtype)
+
+
+def runs_of(marked: np.ndarray) -> np.ndarray:
+    """Where the runs of true entries start and end in the flattened array, by turns."""
+    return np.flatnonzero(np.diff(marked.ravel(), prepend=False, append=False))
+
+
+def in_runs(runs: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    return np.searchsorted(runs, positions, "right") % 2 == 1

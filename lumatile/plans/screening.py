@@ -17,7 +17,16 @@ def screen_subjects(
     output: str,
     for_fitting: bool = True,
 ) -> ImageSet:
-    """Store `rejected_subjects`, each with the first reason that applies; return the others' scans.
+    """Store `rejected_subjects`, as `judge_subjects` finds them, and return the others' scans."""
+    screened = checkpoint(judge_subjects(subjects, gradient_files, scans, for_fitting))
+    save(screened.where("reason IS NOT NULL"), f"{output}/rejected_subjects")
+    return scans.restrict(screened.where("reason IS NULL"), SUBJECT).staged()
+
+
+def judge_subjects(
+    subjects: DataFrame, gradient_files: DataFrame, scans: ImageSet, for_fitting: bool = True
+) -> DataFrame:
+    """Every subject with the first `reason` why it cannot be processed, or null.
 
     `subjects` lists the candidates, in any number of rows, and may bring a `reason` of its own.
     `gradient_files` are parsed, and `scans` come from `scan_designs`. A mask only needs an
@@ -42,6 +51,4 @@ def screen_subjects(
     for more in evidence:
         facts = facts.unionByName(more, allowMissingColumns=True)
     first_reason = F.expr(f"coalesce({', '.join(reasons)}) AS reason")
-    screened = checkpoint(facts.groupBy(*SUBJECT).agg(first_reason))
-    save(screened.where("reason IS NOT NULL"), f"{output}/rejected_subjects")
-    return scans.restrict(screened.where("reason IS NULL"), SUBJECT).staged()
+    return facts.groupBy(*SUBJECT).agg(first_reason)

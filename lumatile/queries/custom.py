@@ -7,14 +7,18 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from lumatile.model import EXPOSURE, SUBJECT, VOLUME, XYZ, YX
+from lumatile.operators.aggregates import Aggregate, aggregate_images
 from lumatile.operators.image_set import distinct_uploads
 from lumatile.operators.sky.exposures import image_tiles
 from lumatile.operators.sql_functions import register_functions
 from lumatile.operators.stencils import map_tiles
-from lumatile.operators.tiles import cubes, side_for_depth, to_cells, values_of
+from lumatile.operators.tiles import CUBE_SIDE, cubes, side_for_depth, to_cells, values_of
 from lumatile.operators.user_functions import Fold, flat_map_images, fold_images, map_images
-from lumatile.queries.inputs import read_exposures, read_volumes
+from lumatile.plans import sql_study
+from lumatile.queries.inputs import read_exposures, read_gradients, read_volumes
+from lumatile.session import work_folder
 from lumatile.sources.tables import read_table
+from lumatile.sources.warehouse import Warehouse
 
 QUALITY_REPORT = """
     WITH measured AS (
@@ -97,6 +101,51 @@ class Jumps(NamedTuple):
         return Jumps(tile.data, self.total + jump, np.fmax(self.greatest, jump), vol)
 
 
+def merge_volume_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every voxel's mean and variance over a subject's unweighted volumes, and over the others."""
+    kinds = read_gradients(spark, data_dir).select(*VOLUME, "is_b0")
+    volumes, keys = read_volumes(spark, data_dir).attach(kinds, VOLUME), [*SUBJECT, "is_b0"]
+    maps = aggregate_images(volumes.staged().load(), keys, VOXEL_VARIANCE, cubes(CUBE_SIDE))
+    voxels = to_cells(maps, [*keys, "n_vols"], XYZ, mean_v="mean", variance_v="variance")
+    return voxels.select(*keys, *XYZ, "n_vols", "mean_v", "variance_v")
+
+
+class Moments(NamedTuple):
+    """Each voxel's mean and summed squared deviations, which merge without cancelling digits.
+
+    The rule is that of Chan, Golub and LeVeque (1979).
+    """
+
+    n: int = 0
+    mean: np.ndarray | float = 0.0
+    squares: np.ndarray | float = 0.0
+
+    def update(self, tile: tuple) -> "Moments":
+        return self.merge(Moments(1, tile.data.astype(float)))
+
+    def merge(self, other: "Moments") -> "Moments":
+        if not (self.n and other.n):
+            return self if self.n else other
+        n, gap = self.n + other.n, other.mean - self.mean
+        squares = self.squares + other.squares + gap * gap * (self.n * other.n / n)
+        return Moments(n, self.mean + gap * (other.n / n), squares)
+
+    def finish(self) -> tuple:
+        if self.n == 0:
+            return 0, None, None
+        variance = self.squares / (self.n - 1) if self.n > 1 else np.full_like(self.mean, np.nan)
+        return self.n, self.mean, variance
+
+
+VOXEL_VARIANCE = Aggregate(
+    start=Moments,
+    update=Moments.update,
+    merge=Moments.merge,
+    finish=Moments.finish,
+    returns="n_vols int, mean array<double>, variance array<double>",
+)
+
+
 def map_tiles_with_halo(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of values around every pixel, computed on tiles that overlap by one pixel."""
     ranges = map_tiles(image_tiles(read_exposures(spark, data_dir)), local_range, side=16, halo=1)
@@ -119,3 +168,11 @@ def sql_image_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality report per subject, written as SQL that calls the image functions by name."""
     register_functions(spark)
     return spark.sql(QUALITY_REPORT, volumes=read_volumes(spark, data_dir).load())
+
+
+def sql_block_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean anisotropy and diffusivity by subject and block, from SQL text over named tables."""
+    warehouse = Warehouse(spark, work_folder(spark, "study"))
+    tables = (read_table(spark, data_dir, name) for name in ("dwi_volumes", "gradient_files"))
+    sql_study.store_study(warehouse, *tables)
+    return sql_study.fit_blocks(warehouse)

@@ -1,7 +1,7 @@
 """DuckDB SQL for the queries in `custom`."""
 
 from lumatile.queries.filtering_sql import ESTIMATE_NOISE
-from lumatile.queries.inputs_sql import EXPOSURE_PIXELS, VOXELS, offsets
+from lumatile.queries.inputs_sql import EXPOSURE_PIXELS, GRADIENTS, VOXELS, offsets
 from lumatile.queries.reshaping_sql import voxels_in_blocks
 
 FLAT_MAP_SLICES = f"""
@@ -24,6 +24,13 @@ REDUCE_VOLUMES = f"""
     GROUP BY ALL
 """
 
+MERGE_VOLUME_STATES = f"""
+    SELECT subject_id, is_b0, x, y, z, count(*)::INT AS n_vols, avg(v) AS mean_v,
+           var_samp(v) AS variance_v
+    FROM ({VOXELS}) JOIN ({GRADIENTS}) USING (subject_id, vol)
+    GROUP BY ALL
+"""
+
 MAP_TILES_WITH_HALO = f"""
     SELECT visit, ccd, (p.x + dx)::INT AS x, (p.y + dy)::INT AS y,
            max(v) FILTER (isfinite(v)) - min(v) FILTER (isfinite(v)) AS local_range

@@ -11,9 +11,10 @@ import posixpath
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import BinaryIO
 
-from pyarrow import fs
+from pyarrow import dataset, fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ log = logging.getLogger(__name__)
 MANIFEST = "file_path string, n_bytes bigint, retired boolean"
 ENTRY = "file_path string, n_bytes bigint, is_file boolean"
 BYTES_PER_TASK = 128 << 20
+# A path with a NUL, or with a part that is empty, `.` or `..`.
+ODD_PATH = r"\x00|(\A|/)\.{0,2}(/|\z)"
 
 
 class UnreadableFile(ValueError):
@@ -143,14 +146,49 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(MANIFEST).parquet(_manifest_path(folder))
 
 
+def retired_among(root: str, file_paths: list[str]) -> set[str]:
+    """Without a session: which of a folder's files its manifest now marks as retired."""
+    filesystem, base = fs.FileSystem.from_uri(root)
+    manifest = filesystem.get_file_info(_manifest_path(base))
+    if not file_paths or manifest.type != fs.FileType.Directory:
+        return set()
+    listed = dataset.dataset(manifest.path, filesystem=filesystem)
+    if not listed.files:
+        return set()
+    marked = dataset.field("retired") & dataset.field("file_path").isin(file_paths)
+    return set(listed.to_table(["file_path"], marked)["file_path"].to_pylist())
+
+
+def unpack_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write a table of file_path and file_bytes out as a folder, and return the files.
+
+    Null bytes make an empty file. A path that is not plainly relative is left out, so that no
+    row can write outside the folder.
+    """
+
+    def write(root, file):
+        with create_file(root, file.file_path) as stream:
+            size = stream.write(file.file_bytes or b"")
+        yield (size,)
+
+    def write_all(root: str) -> DataFrame:
+        return map_rows(plain, partial(write, root), "n_bytes bigint", ["file_path"])
+
+    plain = files.select("file_path", "file_bytes").where(~F.col("file_path").rlike(ODD_PATH))
+    return write_files(files.sparkSession, folder, write_all)
+
+
 def _manifest_path(folder: str) -> str:
     return f"{str(folder).rstrip('/')}.manifest"
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """A path as a full URI, resolved the way Spark resolves it and spelled for PyArrow."""
+def qualified(spark: SparkSession, path: str, for_spark: bool = False) -> str:
+    """A path as a full URI, resolved the way Spark resolves it and by default spelled for PyArrow."""
     filesystem, located = _hadoop_path(spark, path)
-    return filesystem.makeQualified(located).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+    whole = filesystem.makeQualified(located)
+    if for_spark:
+        return whole.toString()
+    return whole.toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lumatile.model import FULL_PATCHES, SkyMap
+from lumatile.operators.staging import WRITE_OPTIONS
 from lumatile.sources.files import claim, exists
 
-# One row may hold a whole image, so the writer has to watch its buffers from the first row on.
-# A reader decodes a row group of such rows all at once, so row groups are kept small.
-WRITE_OPTIONS = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 32 << 20}
 # Up to this many folders or keys are named to the scan, which then skips all others. More than
 # that are picked by a join.
 MAX_NAMED_PARTS = 10_000

@@ -6,7 +6,7 @@ from itertools import groupby
 import numpy as np
 import pytest
 
-from lumatile.queries import diffusion
+from lumatile.queries import custom, diffusion
 from lumatile.queries.inputs_sql import GRADIENTS, KEPT_VOLUMES
 from tests.support.compare import assert_same_rows
 from tests.support.file_formats import decode_nifti
@@ -116,6 +116,18 @@ def test_tensors_from_volumes(spark, data_dir, brain_voxels):
     assert_same_rows(diffusion.diffusion_tensors_from_volumes(spark, data_dir), expected)
 
 
+def test_block_fits_from_sql_text(spark, data_dir, fitted):
+    expected = []
+    for subject, scan in fitted.items():
+        numbers = [np.minimum(np.arange(n) // max(n // 4, 1), 3) | 3 * (n < 4) for n in scan.mask.shape]
+        blocks = 16 * numbers[0][:, None, None] + 4 * numbers[1][:, None] + numbers[2]
+        for block in np.unique(blocks).tolist():
+            brain = [scan.measures(signal) for signal in scan.denoised[scan.mask & (blocks == block)]]
+            counts = scan.denoised.shape[-1], np.count_nonzero(blocks == block), len(brain)
+            expected.append((subject, block, *counts, *(np.mean(brain, 0) if brain else [None] * 2)))
+    assert_same_rows(custom.sql_block_fits(spark, data_dir), expected)
+
+
 def test_maps_from_files(spark, data_dir, duck):
     files = {row["file_path"]: row["file_bytes"] for row in fetch(duck, "FROM scan_files")}
     expected = []
