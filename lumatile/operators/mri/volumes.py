@@ -5,16 +5,19 @@ The newest upload of each (subject_id, vol) supersedes all others, even if it is
 sound volume.
 """
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumatile.functions.indexing import holds_shape
 from lumatile.functions.pixels import all_finite
 from lumatile.model import SUBJECT, VOLUME, XYZ
-from lumatile.operators.arrow import GEOMETRY
+from lumatile.operators.arrow import GEOMETRY, map_rows
 from lumatile.operators.image_set import COPY_ID, DIGEST, ImageSet, image_set, latest, with_copy_id
 from lumatile.operators.staging import stage
-from lumatile.operators.tiles import as_tiles, to_cells
+from lumatile.operators.tiles import as_tiles, to_cells, values_of
 
 SIZES = ["nx", "ny", "nz"]
 
@@ -63,3 +66,23 @@ def floor_signal(volumes: ImageSet, min_signal: float | None = None) -> DataFram
     cells = to_cells(tiles, [*VOLUME, "lowest"], XYZ, v="data")
     floored = cells.selectExpr(*VOLUME, *XYZ, "if(v < lowest, lowest, v) AS floored")
     return floored.withColumn("log_v", F.ln("floored"))
+
+
+def head_positions(volumes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each whole volume's shape, brightness and centre of mass, which shows how the head moved.
+
+    n_finite counts the values that are there and mean_v is their mean. cx, cy and cz are weighted
+    by the positive values, and are null if there are none.
+    """
+
+    def describe(volume):
+        values = values_of(volume).astype(float)
+        finite, weights = values[~np.isnan(values)], np.fmax(values, 0)
+        profiles = weights.sum((1, 2)), weights.sum((0, 2)), weights.sum((0, 1))
+        centre = [along / along.sum() @ np.arange(len(along)) for along in profiles if along.any()]
+        mean = finite.mean() if finite.size else None
+        yield *volume.shape, finite.size, mean, *(centre or [None] * len(XYZ))
+
+    returns = """nx int, ny int, nz int, n_finite bigint, mean_v double,
+                 cx double, cy double, cz double"""
+    return map_rows(volumes.select(*keys, "shape", "data"), describe, returns, keys)

@@ -6,7 +6,8 @@ and it is written from volumes that many tasks have compressed side by side.
 
 import gzip
 import zlib
-from collections.abc import Iterator, Sequence
+from collections import namedtuple
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from itertools import chain
@@ -46,6 +47,8 @@ CHUNK = 1 << 20
 # An affine is the three rows of a voxel-to-world matrix, twelve numbers in all.
 IDENTITY_AFFINE = [1.0, 0.0, 0.0, 0.0, 0.0, 1.0, 0.0, 0.0, 0.0, 0.0, 1.0, 0.0]
 
+Volume = namedtuple("Volume", "vol n_vols rank affine note extent origin shape data")
+
 
 def nifti_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_path").rlike(r"\.nii(\.gz)?\z"))
@@ -87,30 +90,39 @@ def read_nifti(files: DataFrame, keys: Sequence[str] = ("file_path",)) -> DataFr
 
     def decode(file):
         try:
-            header, kind, start = _check_file(file)
+            yield from ((None, *volume) for volume in decode_volumes(file))
         except UnreadableFile as error:
-            yield str(error), *[None] * 9
-            return
-        *extent, n_vols = _sizes(header)
-        slope, intercept = float(header["scl_slope"]), float(header["scl_inter"])
-        note = header["descrip"].decode("latin-1")
-        with _open_image(file) as stream:
-            stream.seek(start)
-            for vol in range(n_vols):
-                stored = np.frombuffer(stream.read(prod(extent) * kind.itemsize), kind)
-                with np.errstate(all="ignore"):
-                    values = stored.reshape(extent, order="F").astype(float, order="C")
-                    if isfinite(slope) and slope != 0:
-                        values = values * slope + intercept
-                values[np.isinf(values)] = np.nan
-                facts = vol, n_vols, int(header["dim"][0]), _affine(header), note
-                yield None, *facts, extent, (0, 0, 0), extent, values
+            yield str(error), *[None] * len(Volume._fields)
 
     facts = "vol int, n_vols int, rank int, affine array<double>, note string"
     returns = f"reason string, {facts}, extent array<int>, {BOX}, data array<double>"
     return map_rows(files, decode, returns, keys)
 
 
+def decode_volumes(
+    file: tuple, wanted: Callable[[int, int], bool] = lambda vol, start: True
+) -> Iterator[Volume]:
+    """Inside a kernel: a file's volumes, or those `wanted` by their number and first byte.
+
+    A file that is not whole raises UnreadableFile before any volume is given out.
+    """
+    header, kind, start = _check_file(file)
+    *extent, n_vols = _sizes(header)
+    slope, intercept = float(header["scl_slope"]), float(header["scl_inter"])
+    facts = n_vols, int(header["dim"][0]), _affine(header), header["descrip"].decode("latin-1")
+    length = prod(extent) * kind.itemsize
+    with _open_image(file) as stream:
+        for vol in (vol for vol in range(n_vols) if wanted(vol, start + vol * length)):
+            stream.seek(start + vol * length)
+            stored = np.frombuffer(stream.read(length), kind)
+            with np.errstate(all="ignore"):
+                values = stored.reshape(extent, order="F").astype(float, order="C")
+                if isfinite(slope) and slope != 0:
+                    values = values * slope + intercept
+            values[np.isinf(values)] = np.nan
+            yield Volume(vol, *facts, extent, (0, 0, 0), extent, values)
+
+
 def write_nifti(
     volumes: DataFrame,
     folder: str,
