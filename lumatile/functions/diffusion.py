@@ -22,3 +22,8 @@ def mean_diffusivity(l1: ColumnLike = "l1", l2: ColumnLike = "l2", l3: ColumnLik
 def is_white_matter(fa: ColumnLike = "fa", threshold: float = 0.2) -> Column:
     """Whether the anisotropy exceeds the threshold; false for null and NaN."""
     return is_finite(fa) & (column(fa) > threshold)
+
+
+def has_direction(l1: ColumnLike = "l1", l2: ColumnLike = "l2") -> Column:
+    """Whether the greatest eigenvalue stands out enough for its eigenvector to mean something."""
+    return column(l1) - column(l2) > 1e-3 * column(l1)

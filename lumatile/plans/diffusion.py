@@ -1,4 +1,4 @@
-"""The diffusion MRI jobs on uploaded volumes: brain masks, and tensors from denoised scans."""
+"""The diffusion MRI jobs on uploaded volumes: brain masks, tensors and fibre tracts."""
 
 from pyspark.sql import DataFrame
 
@@ -6,7 +6,7 @@ from lumatile.functions.indexing import block_id, components
 from lumatile.model import SUBJECT, VOLUME, XYZ
 from lumatile.operators.arrow import GEOMETRY
 from lumatile.operators.image_set import ImageSet, among_first
-from lumatile.operators.mri import tensors
+from lumatile.operators.mri import tensors, tracts
 from lumatile.operators.mri.denoise import NonLocalMeans, denoise
 from lumatile.operators.mri.gradients import b0_volumes, gradient_rows, parse_gradient_files
 from lumatile.operators.mri.masking import MASK_SCHEMA, brain_masks, mask_sizes
@@ -65,6 +65,22 @@ def tensors_from_volumes(
     return save(result, f"{output}/tensors", clustered_by("subject_id", "block_id"))
 
 
+def store_tracts(
+    uploads: DataFrame,
+    gradient_files: DataFrame,
+    output: str,
+    tracer: tracts.Tracer = tracts.Tracer(),
+) -> DataFrame:
+    """Trace a fibre from every white matter voxel of the raw scans.
+
+    Stores `rejected_subjects`, `masks`, and `tracts` by subject, and returns the last.
+    """
+    scans = _accepted_scans(uploads, gradient_files, output, for_fitting=True)
+    eigen = tensors.decompose(tensors.fit_tensors(scans, _store_masks(scans, output)), vectors=1)
+    traced = tracts.trace_tracts(tracts.trackable_voxels(eigen), tracer)
+    return save(traced, f"{output}/tracts", folder_per("subject_id").in_place())
+
+
 def _accepted_scans(
     uploads: DataFrame, gradient_files: DataFrame, output: str, for_fitting: bool
 ) -> ImageSet:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumatile.functions.diffusion import has_direction
 from lumatile.model import SUBJECT, VOLUME, XYZ
 from lumatile.operators.cells import matmul
-from lumatile.operators.mri import gradients, masking, tensors
+from lumatile.operators.mri import gradients, masking, tensors, tracts
 from lumatile.operators.mri.denoise import denoise
 from lumatile.operators.mri.tissue import VOXEL, cluster_tissues
 from lumatile.operators.mri.volumes import floor_signal
@@ -90,8 +91,17 @@ def tensor_eigen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The principal diffusivities of every brain voxel, and its fibre direction if it has one."""
     eigen, direction = tensors.decompose(_brain_fits(spark, data_dir), 1), tensors.EIGENVECTORS[:3]
     voxels = tensors.voxels(eigen, tensors.EIGENVALUES + direction).where("inside")
-    defined = [f"if(l1 - l2 > 1e-3 * l1, {name}, NULL) AS {name}" for name in direction]
-    return voxels.selectExpr(*VOXEL, *tensors.EIGENVALUES, *defined)
+    defined = [F.when(has_direction(), F.col(name)).alias(name) for name in direction]
+    return voxels.select(*VOXEL, *tensors.EIGENVALUES, *defined)
+
+
+def fibre_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The length, ends and mean anisotropy of a tract through every white matter voxel.
+
+    The tracts themselves are stored by subject, each with its points in order.
+    """
+    stored = diffusion.store_tracts(*_raw_tables(spark, data_dir), work_folder(spark, "tracts"))
+    return tracts.tract_summary(stored)
 
 
 def anisotropy_maps(spark: SparkSession, data_dir: str) -> DataFrame:
