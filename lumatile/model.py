@@ -20,6 +20,8 @@ EDGE = 4
 DETECTED = 8
 NO_DATA = 16
 MASK_PLANES = {"BAD": BAD, "SAT": SAT, "EDGE": EDGE, "DETECTED": DETECTED, "NO_DATA": NO_DATA}
+# A pixel that was hit by a particle and has been filled in. Only repaired exposures have this bit.
+COSMIC_RAY = 32
 
 # A good pixel may be resampled; a clean pixel may also be measured and stacked.
 NOT_GOOD = BAD | NO_DATA

@@ -4,6 +4,7 @@ An exposure is one row, so its pixels are read once, its sky is fitted once and
 shuffled.
 """
 
+from collections import namedtuple
 from functools import partial
 from itertools import pairwise
 
@@ -20,8 +21,11 @@ from lumatile.operators.tiles import SQUARE_SIDE
 
 # A source tells the blur if its flux exceeds its error this many times.
 BRIGHT = 20
-CATALOG = f"""sources array<struct<child_id bigint, source_id bigint, n_children int, area int,
-              {", ".join(f"{name} double" for name in MEASURES[1:])}>>"""
+SOURCE_TYPES = f"""child_id bigint, source_id bigint, n_children int, area int,
+                   {", ".join(f"{name} double" for name in MEASURES[1:])}"""
+CATALOG = f"sources array<struct<{SOURCE_TYPES}>>"
+
+Source = namedtuple("Source", ["child_id", "source_id", "n_children", *MEASURES])
 
 
 def calibrate(
@@ -39,8 +43,8 @@ def calibrate(
     tile lists them in `sources`. With `deblend`, a source is split into one child per peak, and
     the children are what is counted, measured and listed.
     """
-    survey = partial(_survey, detector=detector, deblend=deblend)
-    inspection = Inspection(("n_sources int", "psf_sigma double", CATALOG), survey)
+    find_sources = partial(survey, detector=detector, deblend=deblend)
+    inspection = Inspection(("n_sources int", "psf_sigma double", CATALOG), find_sources)
     return subtract_background(exposures, bin_size, source, overlap, side, inspection=inspection)
 
 
@@ -54,17 +58,18 @@ def exposure_sources(
 ) -> DataFrame:
     """The sources among the clean pixels of each exposure. No pixel leaves the task."""
 
-    def survey(exposure):
+    def find_sources(exposure):
         values, variance, _ = PixelSource().read(exposure).usable(NOT_CLEAN)
         if not np.isnan(values).all():
-            yield _survey(values - sky_model(values, bin_size), variance, detector, False)[-1:]
+            yield survey(values - sky_model(values, bin_size), variance, detector, False)[-1:]
 
     keys = [*EXPOSURE, *SIZE]
-    found = map_rows(exposures.select(*keys, *PixelSource().columns), survey, CATALOG, keys)
+    found = map_rows(exposures.select(*keys, *PixelSource().columns), find_sources, CATALOG, keys)
     return found.selectExpr(*keys, "inline(sources)").drop("child_id", "n_children")
 
 
-def _survey(values: np.ndarray, variance: np.ndarray, detector: Detector, deblend: bool) -> tuple:
+def survey(values: np.ndarray, variance: np.ndarray, detector: Detector, deblend: bool) -> tuple:
+    """Inside a kernel: n_sources, psf_sigma and a tuple per source, of an image without its sky."""
     snr = detector.signal_to_noise(values, variance)
     y, x = np.nonzero(snr > detector.threshold)
     if not len(y):

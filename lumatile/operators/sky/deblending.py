@@ -23,7 +23,17 @@ MAX_DISTANCES = 1 << 16
 
 def deblend(footprints: DataFrame, sky: SkyMap, few_peaks: int = 32) -> DataFrame:
     """One child per peak of `detect_footprints`, with the area and flux that it gets."""
-    pixels = checkpoint(footprints.select("source_id", "grid_x", "grid_y", "v", "is_peak"))
+    assigned = with_nearest_child(footprints, sky, ["v"], few_peaks)
+    return assigned.groupBy("child_id", "source_id", "n_children").agg(
+        F.count("*").cast("int").alias("area"), F.sum("v").alias("flux")
+    )
+
+
+def with_nearest_child(
+    footprints: DataFrame, sky: SkyMap, values: list[str], few_peaks: int = 32
+) -> DataFrame:
+    """Some `values` of every pixel, with source_id, n_children and its nearest peak as child_id."""
+    pixels = checkpoint(footprints.select("source_id", *PLACE, *values, "is_peak"))
     sizes = pixels.groupBy("source_id").agg(
         F.expr("int(count_if(is_peak)) AS n_children"),
         F.expr("count(*) AS load"),
@@ -34,18 +44,17 @@ def deblend(footprints: DataFrame, sky: SkyMap, few_peaks: int = 32) -> DataFram
     peaks = peaks.join(sources.side(), "source_id")
 
     is_simple = F.col("n_children") <= few_peaks
-    assigned = _nearest_peak(pixels, peaks.where(is_simple), ["source_id"])
+    assigned = _nearest_peak(pixels, peaks.where(is_simple), ["source_id"], values)
     if (widest := sources.metrics["crowded_span"]) is not None:
         ids = Staged(sources.table.where(~is_simple).select("source_id", "load"), sources.rows, {})
         crowded = spread_join(pixels, ids, ["source_id"], PLACE)
         candidates = _leaf_candidates(crowded, peaks.where(~is_simple), widest)
         candidates = candidates.withColumn("load", F.lit(4**LEAF_LEVEL))
-        assigned = assigned.union(_nearest_peak(_in_cells(crowded, LEAF_LEVEL), candidates, CELL))
+        in_leaves = _in_cells(crowded, LEAF_LEVEL)
+        assigned = assigned.union(_nearest_peak(in_leaves, candidates, CELL, values))
 
     child_id = F.expr(f"bigint(peak_y) * {sky.size} + peak_x AS child_id")
-    return assigned.groupBy(child_id, "source_id", "n_children").agg(
-        F.count("*").cast("int").alias("area"), F.sum("v").alias("flux")
-    )
+    return assigned.select(child_id, "source_id", "n_children", *values)
 
 
 def nearest_peaks(pixels: np.ndarray, peaks: np.ndarray) -> np.ndarray:
@@ -63,7 +72,9 @@ def nearest_peaks(pixels: np.ndarray, peaks: np.ndarray) -> np.ndarray:
     return nearest
 
 
-def _nearest_peak(pixels: DataFrame, candidates: DataFrame, on: list[str]) -> DataFrame:
+def _nearest_peak(
+    pixels: DataFrame, candidates: DataFrame, on: list[str], values: list[str]
+) -> DataFrame:
     """The peaks are listed by (y, x), so that a tie goes to the one with the smaller number."""
     peaks = F.sort_array(F.collect_list(F.struct(*PEAK))).alias("peaks")
     listed = stage(
@@ -75,7 +86,7 @@ def _nearest_peak(pixels: DataFrame, candidates: DataFrame, on: list[str]) -> Da
     nearest = "element_at(peaks, int(array_position(distances, array_min(distances)))) AS nearest"
     beside = spread_join(pixels, listed, on, PLACE, listed.metrics["most"])
     chosen = beside.selectExpr("*", distances).selectExpr("*", nearest)
-    return chosen.select("source_id", "n_children", "v", "nearest.peak_y", "nearest.peak_x")
+    return chosen.select("source_id", "n_children", *values, "nearest.peak_y", "nearest.peak_x")
 
 
 def _leaf_candidates(pixels: DataFrame, peaks: DataFrame, widest: int) -> DataFrame:

@@ -17,16 +17,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumatile.model import PATCH, SkyMap
-from lumatile.operators.arrow import map_rows
+from lumatile.operators.arrow import map_groups, map_rows
 from lumatile.operators.components import connected_components
 from lumatile.operators.staging import checkpoint
 from lumatile.operators.stencils import gaussian_taps, separable_sum
 from lumatile.operators.tiles import box_slices, values_of
 
 SKY_PIXEL = ["grid_x", "grid_y", "v", "variance"]
+PIXEL_ARRAYS = "grid_x array<int>, grid_y array<int>, v array<double>, variance array<double>"
 MEASURES = ["area", "flux", "flux_err", "peak", "cx", "cy", "mxx", "myy", "mxy"]
 TILE = ["tile_x", "tile_y"]
+TILE_SIDE = 256
 FITTED = ["psf_flux", "psf_flux_err"]
+LABELLED = """tile_x bigint, tile_y bigint, grid_x int, grid_y int, v double, variance double,
+              snr double, is_peak boolean, label bigint, depth bigint"""
+# An aggregate over a source's cells: the brightest of them, and of equals the first.
+BRIGHTEST = "min(struct(-v AS depth, grid_y, grid_x))"
 # The four of a pixel's eight neighbours that have a smaller number, as (dy, dx).
 EARLIER_NEIGHBOURS = ((-1, -1), (-1, 0), (-1, 1), (0, -1))
 
@@ -52,7 +58,7 @@ def detect_footprints(
     pixels: DataFrame,
     sky: SkyMap,
     detector: Detector = Detector(),
-    side: int = 256,
+    side: int = TILE_SIDE,
     kernels: DataFrame | None = None,
 ) -> DataFrame:
     """The significant pixels of the sky: cells (grid_x, grid_y, v, variance) or tiles of patches.
@@ -65,6 +71,18 @@ def detect_footprints(
     filtered by its own patch's, or by the detector's if there is none. It then also gets
     psf_flux and psf_flux_err, which describe a point source that is fitted there.
     """
+    return unite_labels(checkpoint(label_tiles(pixels, sky, detector, side, kernels)))
+
+
+def label_tiles(
+    pixels: DataFrame,
+    sky: SkyMap,
+    detector: Detector = Detector(),
+    side: int = TILE_SIDE,
+    kernels: DataFrame | None = None,
+    only: DataFrame | None = None,
+) -> DataFrame:
+    """The first half of `detect_footprints`: each tile by itself, or `only` the listed ones."""
     halo, fitted = detector.radius + 1, [] if kernels is None else FITTED
 
     def label_tile(key: tuple[pa.Scalar, ...], table: pa.Table, blurs: pa.Table | None) -> pa.Table:
@@ -86,6 +104,7 @@ def detect_footprints(
         numbers = (rows + top) * sky.size + columns + left
         return pa.table(
             {
+                **{name: np.full(len(rows), number.as_py()) for name, number in zip(TILE, key)},
                 "grid_x": (columns + left).astype(np.int32),
                 "grid_y": (rows + top).astype(np.int32),
                 "v": planes[0, rows, columns],
@@ -99,20 +118,29 @@ def detect_footprints(
         )
 
     if "origin" in pixels.columns:
-        tiles = _tiles_of_patches(pixels, sky, side, halo).groupBy(*TILE)
+        tiles = _tiles_of_patches(pixels, sky, side, halo)
     else:
-        tiles = _in_tiles(pixels.select(*SKY_PIXEL), "grid_{}", 1, side, halo).groupBy(*TILE)
-    returns = f"""grid_x int, grid_y int, v double, variance double, snr double, is_peak boolean,
-                  label bigint, depth bigint {"".join(f", {name} double" for name in fitted)}"""
+        tiles = _in_tiles(pixels.select(*SKY_PIXEL), "grid_{}", 1, side, halo)
+    tiles = (tiles if only is None else tiles.join(only, TILE, "left_semi")).groupBy(*TILE)
+    returns = ", ".join([LABELLED, *(f"{name} double" for name in fitted)])
     if kernels is None:
-        labelled = tiles.applyInArrow(lambda key, table: label_tile(key, table, None), returns)
-    else:
-        taps = F.expr("sort_array(collect_list(struct(dy, dx, kernel_v))).kernel_v AS taps")
-        corner = f"p{{}} * {sky.patch_size}L"
-        blurs = _in_tiles(kernels.groupBy(*PATCH).agg(taps), corner, sky.patch_size, side, halo)
-        labelled = tiles.cogroup(blurs.groupBy(*TILE)).applyInArrow(label_tile, returns)
-    labelled = checkpoint(labelled)
+        return tiles.applyInArrow(lambda key, table: label_tile(key, table, None), returns)
+    taps = F.expr("sort_array(collect_list(struct(dy, dx, kernel_v))).kernel_v AS taps")
+    blurs = with_tiles_near(kernels.groupBy(*PATCH).agg(taps), sky, detector, side)
+    return tiles.cogroup(blurs.groupBy(*TILE)).applyInArrow(label_tile, returns)
+
 
+def with_tiles_near(
+    patches: DataFrame, sky: SkyMap, detector: Detector, side: int = TILE_SIDE
+) -> DataFrame:
+    """Repeat rows of patches for each tile whose labels depend on them."""
+    corner = f"p{{}} * {sky.patch_size}L"
+    return _in_tiles(patches, corner, sky.patch_size, side, detector.radius + 1)
+
+
+def unite_labels(labelled: DataFrame) -> DataFrame:
+    """The second half of `detect_footprints`, from a stored result of the first."""
+    fitted = [name for name in FITTED if name in labelled.columns]
     seams = labelled.where("depth <= 0").groupBy("grid_x", "grid_y")
     shared = seams.agg(F.collect_set("label").alias("labels"))
     roots = connected_components(shared.selectExpr("explode(labels) a", "array_min(labels) b"))
@@ -121,6 +149,26 @@ def detect_footprints(
     return named.select("grid_x", "grid_y", "source_id", "snr", "v", "variance", "is_peak", *fitted)
 
 
+def filter_patches(
+    coadd: DataFrame, sky: SkyMap, detector: Detector, apart: Sequence[str], side: int = TILE_SIDE
+) -> DataFrame:
+    """The inner pixels of patch tiles with their snr, as arrays, for each value of `apart` alone."""
+    halo = detector.radius
+
+    def run(parts):
+        parts = list(parts)
+        x, y, v, variance = (np.concatenate([getattr(p, n) for p in parts]) for n in SKY_PIXEL)
+        rows, columns = y - parts[0].tile_y * side, x - parts[0].tile_x * side
+        planes = np.full((2, rows.max() + halo + 1, columns.max() + halo + 1), np.nan)
+        planes[:, rows + halo, columns + halo] = v, variance
+        snr = detector.signal_to_noise(*planes)[rows + halo, columns + halo]
+        own = (np.minimum(rows, columns) >= 0) & (np.maximum(rows, columns) < side)
+        yield [values[own] for values in (x, y, v, variance, snr)]
+
+    returns = f"{PIXEL_ARRAYS}, snr array<double>"
+    return map_groups(_tiles_of_patches(coadd, sky, side, halo, apart), [*apart, *TILE], run, returns)
+
+
 def _in_tiles(boxes: DataFrame, corner: str, length: int, side: int, halo: int) -> DataFrame:
     """Repeat squares, whose corner on an axis is a pattern, for each tile whose halo they touch."""
     for axis in "xy":
@@ -130,7 +178,9 @@ def _in_tiles(boxes: DataFrame, corner: str, length: int, side: int, halo: int)
     return boxes
 
 
-def _tiles_of_patches(coadd: DataFrame, sky: SkyMap, side: int, halo: int) -> DataFrame:
+def _tiles_of_patches(
+    coadd: DataFrame, sky: SkyMap, side: int, halo: int, labels: Sequence[str] = ()
+) -> DataFrame:
     """The inner pixels of patch tiles, as one row of arrays for each tile that needs them."""
 
     def cut(tile):
@@ -148,9 +198,8 @@ def _tiles_of_patches(coadd: DataFrame, sky: SkyMap, side: int, halo: int) -> Da
             if len(y):
                 yield cell[1], cell[0], x + low[1], y + low[0], v[y, x], variance[y, x]
 
-    returns = """tile_x bigint, tile_y bigint, grid_x array<int>, grid_y array<int>,
-                 v array<double>, variance array<double>"""
-    return map_rows(coadd.select(*PATCH, "origin", "shape", "image", "variance"), cut, returns)
+    wanted = coadd.select(*labels, *PATCH, "origin", "shape", "image", "variance")
+    return map_rows(wanted, cut, f"tile_x bigint, tile_y bigint, {PIXEL_ARRAYS}", labels)
 
 
 def _flat(values: pa.ChunkedArray) -> np.ndarray:

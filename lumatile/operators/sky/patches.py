@@ -1,5 +1,10 @@
 """The sky map as tables: its patches, and which exposures and pixels fall in them."""
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import product
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +12,7 @@ from lumatile.functions.wcs import grid_to_sky, pixel_to_grid
 from lumatile.model import EXPOSURE, PATCH, SkyMap
 from lumatile.operators.cells import build_grid
 from lumatile.operators.staging import checkpoint, spread_join, stage
+from lumatile.operators.tiles import box_slices
 
 PATCH_RANGE = ["px_first", "px_last", "py_first", "py_last"]
 
@@ -109,3 +115,49 @@ def stitch_patches(pixels: DataFrame, sky: SkyMap) -> DataFrame:
     )
     placed = [f"p{axis} * {sky.patch_size} + {axis} - {sky.border} AS grid_{axis}" for axis in "xy"]
     return pixels.where(inner).selectExpr("*", *placed).drop(*PATCH, "x", "y")
+
+
+@dataclass(frozen=True)
+class PatchTiling:
+    """The sky grid in square tiles of a side up to `longest`, none of which straddles two patches."""
+
+    sky: SkyMap
+    longest: int
+
+    @property
+    def per_patch(self) -> int:
+        return -(-self.sky.patch_size // self.longest)
+
+    @property
+    def side(self) -> int:
+        return -(-self.sky.patch_size // self.per_patch)
+
+    def deal(self, cells: DataFrame, halo: int) -> DataFrame:
+        """Repeat grid cells for each tile_x, tile_y whose halo they touch, with their x, y there."""
+        size, n = self.sky.patch_size, self.per_patch
+        for axis in "xy":
+            ends = f"greatest(grid_{axis} - {halo}, 0)", f"(grid_{axis} + {halo})"
+            first, last = (f"int({e} div {size} * {n} + {e} % {size} div {self.side})" for e in ends)
+            start = f"tile_{axis} div {n} * {size} + tile_{axis} % {n} * {self.side}"
+            cells = cells.selectExpr("*", f"explode(sequence({first}, {last})) AS tile_{axis}")
+            cells = cells.selectExpr("*", f"grid_{axis} - ({start}) AS {axis}")
+        return cells
+
+    def box(self, tile_x: int, tile_y: int) -> tuple[tuple, tuple, tuple]:
+        """A tile's px and py, and its origin and shape in that bordered patch."""
+        (py, row), (px, column) = divmod(tile_y, self.per_patch), divmod(tile_x, self.per_patch)
+        starts = row * self.side, column * self.side
+        shape = tuple(min(self.side, self.sky.patch_size - start) for start in starts)
+        return (px, py), tuple(start + self.sky.border for start in starts), shape
+
+    def cut(self, piece: tuple, plane: np.ndarray) -> Iterator[tuple[tuple, np.ndarray]]:
+        """Inside a kernel: a plane of a piece of a patch as whole tiles, NaN where it is not."""
+        for row, column in product(range(self.per_patch), repeat=2):
+            tile = piece.px * self.per_patch + column, piece.py * self.per_patch + row
+            _, origin, shape = self.box(*tile)
+            low = np.maximum(origin, piece.origin)
+            common = np.minimum(np.add(origin, shape), np.add(piece.origin, piece.shape)) - low
+            if common.min() > 0:
+                canvas = np.full((self.side, self.side), np.nan)
+                canvas[box_slices(low - origin, common)] = plane[box_slices(low - piece.origin, common)]
+                yield tile, canvas

@@ -115,14 +115,14 @@ def match_psf(
     return map_rows(exposures.where(is_positive("seeing")), blur, returns, carried)
 
 
-def coadd_psf(inputs: DataFrame, radius: int = KERNEL_RADIUS) -> DataFrame:
-    """Per patch, the weighted mean of its inputs' unit kernels, at offsets dx and dy.
+def coadd_psf(inputs: DataFrame, radius: int = KERNEL_RADIUS, keys: list[str] = PATCH) -> DataFrame:
+    """Per patch, or other keys, the weighted mean of its inputs' unit kernels at offsets dx and dy.
 
-    `inputs` has px, py, weight and seeing; n_inputs counts those with a usable seeing.
+    `inputs` has the keys, weight and seeing; n_inputs counts those with a usable seeing.
     """
     offsets = f"sequence({-radius}, {radius})"
     profiles = inputs.where(is_positive("seeing")).selectExpr(
-        *PATCH, "weight", f"transform({offsets}, d -> exp(-pow(d / seeing, 2) / 2)) AS profile"
+        *keys, "weight", f"transform({offsets}, d -> exp(-pow(d / seeing, 2) / 2)) AS profile"
     )
     taps = (
         profiles.selectExpr("*", "pow(aggregate(profile, 0D, (a, b) -> a + b), 2) AS total")
@@ -130,6 +130,6 @@ def coadd_psf(inputs: DataFrame, radius: int = KERNEL_RADIUS) -> DataFrame:
         .selectExpr("*", f"explode({offsets}) AS dy")
     )
     value = f"profile[dx + {radius}] * profile[dy + {radius}] / total"
-    return taps.groupBy(*PATCH, "dx", "dy").agg(
+    return taps.groupBy(*keys, "dx", "dy").agg(
         F.expr(f"sum(weight * {value}) / sum(weight) AS kernel_v"), F.count("*").alias("n_inputs")
     )

@@ -1,4 +1,4 @@
-"""Jobs that stack repeated images of the sky: clipped sums and weighted means."""
+"""Jobs that stack repeated images of the sky: clipped sums, weighted means and differences."""
 
 import logging
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lumatile.model import PATCH, PATCH_PIXEL, WARP, SkyMap
 from lumatile.operators.clipping import ClipRule, Clipped, sigma_clip
 from lumatile.operators.sky import coadd
+from lumatile.operators.sky.differencing import Matching, difference_images, difference_pixels
 from lumatile.operators.sky.patches import stitch_patches
 from lumatile.operators.staging import checkpoint, lookup, stage
 from lumatile.plans.loading import load_stack_dumps
@@ -65,6 +66,24 @@ def weighted_coadd(pixels: DataFrame, headers: DataFrame, sky: SkyMap, output: s
     return save(stacked, f"{output}/coadd", by_patch(sky))
 
 
+def subtract_templates(
+    pixels: DataFrame, headers: DataFrame, sky: SkyMap, output: str, matching: Matching = Matching()
+) -> DataFrame:
+    """Find what changed: every visit minus the matched coadd of the others, as grid pixels.
+
+    Stores the tiles of `differences` and the `kernels` with each warp's n_usable and n_changed, both
+    by patch, and the `left_out_warps` with their reasons.
+    """
+    judged = coadd.judge_warps(pixels, headers)
+    tiles, kernels = difference_images(pixels, coadd.contributing(judged), sky, matching)
+    tiles = save(tiles, f"{output}/differences", by_patch(sky))
+    counts = tiles.groupBy(*WARP).agg(*(F.sum(n).alias(n) for n in ("n_usable", "n_changed")))
+    save(kernels.join(counts, WARP), f"{output}/kernels", by_patch(sky))
+    left_out = judged.table.select(*WARP, "reason").join(kernels, WARP, "left_anti")
+    save(left_out.fillna("no_template", ["reason"]), f"{output}/left_out_warps")
+    return difference_pixels(tiles, sky, matching)
+
+
 class CoaddStore:
     """Weighted coadds that follow a growing archive of warps.
 

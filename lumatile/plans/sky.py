@@ -9,8 +9,9 @@ from lumatile.functions.paths import exposure_path, patch_name
 from lumatile.functions.pixels import is_positive
 from lumatile.model import COADD_ZERO_POINT, EXPOSURE, FULL_PATCHES, PATCH, WARP, SkyMap
 from lumatile.operators.image_set import among_first
-from lumatile.operators.sky import calibration, detection, psf, warping
+from lumatile.operators.sky import calibration, detection, psf, sensor_psf, warping
 from lumatile.operators.sky.background import BIN_SIZE, FIRST_TILE
+from lumatile.operators.sky.bands import measure_bands
 from lumatile.operators.sky.coadd import stack_tiles, zero_point_scale
 from lumatile.operators.sky.exposures import (
     PLANES,
@@ -25,7 +26,8 @@ from lumatile.operators.staging import checkpoint, stage
 from lumatile.operators.tiles import SQUARE_SIDE
 from lumatile.sources import fits
 from lumatile.sources.files import file_table
-from lumatile.sources.store import Table, by_patch, save
+from lumatile.sources.fits import FITS_PIXELS
+from lumatile.sources.store import Table, by_patch, clustered_by, save
 
 # Calibrated tiles overlap enough to be blurred and warped each by itself, under any settings.
 OVERLAP = psf.KERNEL_RADIUS + max(reach for reach, _ in warping.KERNELS.values())
@@ -82,15 +84,58 @@ def coadds_by_band(
     calibrated, _ = calibrate(with_plain_band(current_exposures(uploads)), output, settings)
     mosaics = save(mosaic_tiles(calibrated, settings, "band"), f"{output}/mosaics")
     coadds = checkpoint(coadd_tiles(mosaics, settings, "band"))
-
-    # A band's name comes from the data, so only a harmless one is used as a folder's name.
-    folder = F.expr(r"if(band RLIKE '\\A[a-z0-9]{1,32}\\z', band, 'band-' || md5(band))")
-    path = F.format_string("%s/%s.fits", folder, patch_name())
-    keywords = {"FILTER": F.col("band"), "FLUXMAG0": F.lit(settings.zero_point)}
-    _write_patches(coadds, f"{output}/coadds", ["band", *PATCH], path, keywords, settings.sky)
+    _write_band_coadds(coadds, output, settings)
     return coadds
 
 
+def catalog_bands(
+    spark: SparkSession, source: str | DataFrame, output: str, settings: Settings = Settings()
+) -> DataFrame:
+    """The survey in several bands, from a table of uploads or a folder or table of FITS files.
+
+    Writes FITS files under `calibrated`, `warps/<band>` and `coadds/<band>`, each with its FILTER,
+    and the tables `rejected_exposures` and `sources`. Returns the last, which measures every source
+    in every band.
+    """
+    if isinstance(source, DataFrame) and "upload_id" in source.columns:
+        exposures, pixels = current_exposures(source), PixelSource()
+    else:
+        exposures, pixels = _described(fits.exposure_files(file_table(spark, source))), FITS_PIXELS
+    calibrated, _ = _write_calibrated(with_plain_band(exposures), pixels, output, settings)
+
+    mosaics = checkpoint(mosaic_tiles(calibrated, settings, "band"))
+    path = F.concat_ws("/", _band_folder(), exposure_path("visit", patch_name()))
+    keywords = {"FILTER": F.col("band"), "FLUXMAG0": F.col("flux_mag0")}
+    _write_patches(mosaics, f"{output}/warps", ["band", *WARP], path, keywords, settings.sky)
+
+    coadds = checkpoint(coadd_tiles(mosaics, settings, "band"))
+    _write_band_coadds(coadds, output, settings)
+    sources = measure_bands(coadds, settings.sky, settings.detector)
+    return save(sources, f"{output}/sources", clustered_by("source_id", "band"))
+
+
+def blur_of_sources(uploads: DataFrame, output: str, settings: Settings = Settings()) -> DataFrame:
+    """The coadd's blur at the brightest pixel of every source, from its sensors' measured blurs.
+
+    Stores `calibrated` with its rejects, `coadd_sensors`, from which `sensor_psf.kernels_at` gives
+    the kernel at any pixel, and `source_blurs`, which is returned.
+    """
+    sky, (calibrated, _) = settings.sky, calibrate(current_exposures(uploads), output, settings)
+    mosaics = checkpoint(mosaic(_warps(calibrated, settings), sky, settings.tile_side))
+    exposures = calibrated.where(FIRST_TILE)
+    if settings.psf_target is not None:
+        blurred = _with_known_blur(exposures, settings)
+        added = F.greatest(settings.psf_target**2 - F.col("seeing") ** 2, F.lit(0.0))
+        exposures = blurred.withColumn("psf_sigma", F.sqrt(F.col("psf_sigma") ** 2 + added))
+    sensors = sensor_psf.sensor_shares(mosaics, exposures, sky)
+    sensors = save(sensors, f"{output}/coadd_sensors", by_patch(sky))
+
+    footprints = detection.detect_footprints(coadd_tiles(mosaics, settings), sky, settings.detector)
+    peaks = footprints.groupBy("source_id").agg(F.expr(f"{detection.BRIGHTEST} AS peak"))
+    places = checkpoint(peaks.select("source_id", "peak.grid_x", "peak.grid_y"))
+    return save(sensor_psf.blur_at(sensors, places, sky, settings.tile_side), f"{output}/source_blurs")
+
+
 def sources_from_tables(
     uploads: DataFrame, output: str, settings: Settings = Settings(), n_visits: int | None = None
 ) -> DataFrame:
@@ -122,20 +167,8 @@ def sources_from_files(
     sky, files = settings.sky, fits.exposure_files(file_table(spark, source))
     if n_visits is not None:
         files = files.where(among_first(files, "visit", n_visits))
-    described = fits.read_fits_headers(files).withColumns(
-        {
-            "reason": F.coalesce("reason", header_defect()),
-            "observed_at": F.expr("try_cast(keywords['DATE-OBS'] AS timestamp_ntz)"),
-        }
-    )
-    tiles = checkpoint(calibrated_tiles(described.drop("keywords"), settings, fits.FITS_PIXELS))
-    exposures = checkpoint(tiles.where(FIRST_TILE).drop(*PLANES))
-    rejected = exposures.where("reason IS NOT NULL").select(*EXPOSURE, "reason")
-    save(rejected, f"{output}/rejected_exposures")
+    calibrated, exposures = _write_calibrated(_described(files), FITS_PIXELS, output, settings)
     _store_catalog(exposures, output)
-    calibrated = tiles.where("reason IS NULL")
-    measured = {"SKYLEVEL": F.col("sky_level"), "PSFSIGMA": F.col("psf_sigma")}
-    fits.write_exposures(calibrated, f"{output}/calibrated", **measured)
 
     mosaics = checkpoint(mosaic_tiles(calibrated, settings))
     path, keywords = exposure_path("visit", patch_name()), {"FLUXMAG0": F.col("flux_mag0")}
@@ -161,10 +194,7 @@ def mosaic_tiles(
     calibrated: DataFrame, settings: Settings, *apart: str, only: DataFrame | None = None
 ) -> DataFrame:
     """The second step: an image per visit, patch and value of `apart`, or `only` those listed."""
-    if matched := settings.psf_target is not None:
-        blurred = _with_known_blur(calibrated, settings)
-        calibrated = psf.match_psf(blurred, settings.psf_target, area_variance=True)
-    warps = warping.warp(calibrated, settings.sky, settings.kernel, apart, area_variance=matched)
+    warps = _warps(calibrated, settings, *apart)
     if only is not None:
         warps = warps.join(only, WARP, "left_semi")
     return mosaic(warps, settings.sky, settings.tile_side, apart).drop("winner")
@@ -182,6 +212,47 @@ def coadd_sources(coadd: DataFrame, settings: Settings) -> DataFrame:
     return detection.measure_sky_sources(footprints, settings.sky)
 
 
+def _described(files: DataFrame) -> DataFrame:
+    """Exposure files with their headers' metadata, and a `reason` for those that are not kept."""
+    judged = {
+        "reason": F.coalesce("reason", header_defect()),
+        "observed_at": F.expr("try_cast(keywords['DATE-OBS'] AS timestamp_ntz)"),
+    }
+    return fits.read_fits_headers(files).withColumns(judged).drop("keywords")
+
+
+def _write_calibrated(
+    raw: DataFrame, pixels: PixelSource, output: str, settings: Settings
+) -> tuple[DataFrame, DataFrame]:
+    """Returns the calibrated tiles, and a row without pixels for every exposure."""
+    tiles = checkpoint(calibrated_tiles(raw, settings, pixels))
+    exposures = checkpoint(tiles.where(FIRST_TILE).drop(*PLANES))
+    rejected = exposures.where("reason IS NOT NULL").select(*EXPOSURE, "reason")
+    save(rejected, f"{output}/rejected_exposures")
+    calibrated = tiles.where("reason IS NULL")
+    measured = {"SKYLEVEL": F.col("sky_level"), "PSFSIGMA": F.col("psf_sigma")}
+    fits.write_exposures(calibrated, f"{output}/calibrated", **measured)
+    return calibrated, exposures
+
+
+def _warps(calibrated: DataFrame, settings: Settings, *labels: str) -> DataFrame:
+    if matched := settings.psf_target is not None:
+        blurred = _with_known_blur(calibrated, settings)
+        calibrated = psf.match_psf(blurred, settings.psf_target, area_variance=True)
+    return warping.warp(calibrated, settings.sky, settings.kernel, labels, area_variance=matched)
+
+
+def _band_folder() -> Column:
+    """A band's name comes from the data, so only a harmless one is used as a folder's name."""
+    return F.expr(r"if(band RLIKE '\\A[a-z0-9]{1,32}\\z', band, 'band-' || md5(band))")
+
+
+def _write_band_coadds(coadds: DataFrame, output: str, settings: Settings) -> None:
+    path = F.format_string("%s/%s.fits", _band_folder(), patch_name())
+    keywords = {"FILTER": F.col("band"), "FLUXMAG0": F.lit(settings.zero_point)}
+    _write_patches(coadds, f"{output}/coadds", ["band", *PATCH], path, keywords, settings.sky)
+
+
 def _with_known_blur(calibrated: DataFrame, settings: Settings) -> DataFrame:
     """Where `seeing` is missing, the width of the stars stands in, and failing that the target."""
     reported = F.when(is_positive("seeing"), F.col("seeing"))

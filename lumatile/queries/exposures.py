@@ -7,7 +7,7 @@ from lumatile.functions import wcs
 from lumatile.functions.pixels import is_clean
 from lumatile.model import EXPOSURE, FULL_PATCHES, PATCH, PATCH_PIXEL, WARP
 from lumatile.operators.arrow import GEOMETRY
-from lumatile.operators.sky import background, calibration, patches, psf, warping
+from lumatile.operators.sky import background, calibration, patches, psf, sky_matching, warping
 from lumatile.operators.sky.exposures import (
     SIZE,
     current_exposures,
@@ -18,7 +18,7 @@ from lumatile.operators.sky.exposures import (
 )
 from lumatile.operators.sky.mosaics import mosaic, provenance
 from lumatile.operators.staging import stage
-from lumatile.plans import sky
+from lumatile.plans import characterization, sky
 from lumatile.queries.inputs import SKY, read_exposures
 from lumatile.session import work_folder
 from lumatile.sources.planes import decode_planes, zip_planes
@@ -82,6 +82,25 @@ def star_field_psf_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return _blur_models(kept_exposures(read_table(spark, data_dir, "rich_exposures")))
 
 
+def empirical_psf_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 9 x 9 image that its exposure's learnt blur predicts for each star of the rich fields.
+
+    The stars are those of `star_field_psf_models`. Every fourth is held out of the learning, and an
+    exposure is modelled if at least five others remain.
+    """
+    uploads, side = read_table(spark, data_dir, "rich_exposures"), 2 * psf.KERNEL_RADIUS + 1
+    stars = characterization.model_blurs(uploads, work_folder(spark, "blur-models"))
+    offsets = [f"int(i {op} {side} - {side // 2}) AS d{a}" for a, op in zip("xy", ("%", "div"))]
+    pixels = stars.selectExpr("*", "posexplode(psf) AS (i, psf_v)")
+    return pixels.selectExpr(*EXPOSURE, "source_id", *offsets, "held_out", "psf_v")
+
+
+def repair_cosmic_rays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The particle hits of every kept exposure, with their values before and after the repair."""
+    uploads = read_table(spark, data_dir, "ccd_exposures")
+    return characterization.repair_exposures(uploads, work_folder(spark, "repaired"))
+
+
 def match_psf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good pixels of every exposure, blurred to a common width of 1.5 pixels."""
     matched = psf.match_psf(read_exposures(spark, data_dir), target=1.5)
@@ -127,6 +146,11 @@ def warp_lanczos(spark: SparkSession, data_dir: str) -> DataFrame:
     return _warped_pixels(spark, data_dir, "lanczos")
 
 
+def match_sky_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sky offset of every exposure that makes all overlapping ones agree, and its group."""
+    return sky_matching.match_sky_levels(warping.warp(read_exposures(spark, data_dir), SKY), SKY)
+
+
 def mosaic_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit's warped sensors as one image per patch on one zero point, stored by patch."""
     mosaics = mosaic(warping.warp(read_exposures(spark, data_dir), SKY), SKY)
@@ -149,6 +173,12 @@ def sky_survey_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return sky.sources_from_tables(uploads, output, sky.Settings(SKY)).select(*SOURCE)
 
 
+def sensor_coadd_psf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coadd's blur at every source of the survey, from the sensors that saw it there."""
+    uploads, output = read_table(spark, data_dir, "ccd_exposures"), work_folder(spark, "sky")
+    return sky.blur_of_sources(uploads, output, sky.Settings(SKY)).drop("grid_x", "grid_y")
+
+
 def psf_matched_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sources of a coadd of uniform sharpness, for photometry that compares across the sky.
 
@@ -168,6 +198,12 @@ def band_coadds(spark: SparkSession, data_dir: str) -> DataFrame:
     return pixels.select("band", *PATCH_PIXEL, "n_visits", "v", "variance", "mask")
 
 
+def multiband_source_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sources of the star-rich fields, found in any band and measured in every band."""
+    uploads, output = read_table(spark, data_dir, "rich_exposures"), work_folder(spark, "bands")
+    return sky.catalog_bands(spark, uploads, output, sky.Settings(SKY))
+
+
 def sky_survey_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """From FITS files to the sources of the coadded sky, writing every stage's images."""
     files, output = read_table(spark, data_dir, "fits_files"), work_folder(spark, "sky")

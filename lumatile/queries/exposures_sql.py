@@ -8,6 +8,7 @@ from lumatile.queries.inputs_sql import (
     CLEAN,
     EXPOSURE_PIXELS,
     GOOD,
+    INNER,
     JUDGED_EXPOSURES,
     KEPT_EXPOSURES,
     offsets,
@@ -17,6 +18,7 @@ from lumatile.queries.stacking_sql import (
     coadd,
     footprints,
     measures,
+    sky_footprints,
     sky_sources,
     weights,
 )
@@ -284,6 +286,34 @@ SKY_SURVEY_FROM_TABLES = f"""
     SELECT * EXCLUDE (mxx, myy, mxy) FROM ({sky_sources(MOSAIC_COADD)})
 """
 
+SENSOR_COADD_PSF = f"""
+    WITH overlaid AS MATERIALIZED ({mosaics(warped(SUBTRACTED_PIXELS))}),
+    places AS MATERIALIZED (
+        SELECT source_id, peak_x // 20 AS px, peak_y // 20 AS py,
+               peak_x % 20 + 1 AS x, peak_y % 20 + 1 AS y
+        FROM ({measures(sky_footprints(MOSAIC_COADD), "source_id")})
+    ),
+    inputs AS MATERIALIZED (
+        SELECT source_id, visit, weight,
+               psf_sigma * sqrt(abs(cd1_1 * cd2_2 - cd1_2 * cd2_1)) * 3600 / 0.333 AS blur
+        FROM places JOIN (FROM overlaid WHERE {CLEAN}) USING (px, py, x, y)
+        JOIN ({weights("FROM overlaid")}) USING (visit, px, py)
+        JOIN ({CALIBRATE_EXPOSURES}) USING (visit, ccd)
+        JOIN ({SENSORS}) USING (visit, ccd)
+        WHERE psf_sigma > 0
+    ),
+    kernels AS (
+        SELECT source_id, dx, dy, count(*) AS n, sum(weight * g / total) / sum(weight) AS k
+        FROM (SELECT *, exp(-(dx * dx + dy * dy) / (2 * blur ^ 2)) AS g,
+                     sum(g) OVER (PARTITION BY source_id, visit) AS total
+              FROM inputs, {offsets(4, "dx", "dy")})
+        GROUP BY ALL
+    )
+    SELECT source_id, coalesce(max(n), 0) AS n_inputs, sqrt(sum(k * dx * dx)) AS blur_sigma,
+           1 / sum(k * k) AS blur_area
+    FROM places LEFT JOIN kernels USING (source_id) GROUP BY ALL
+"""
+
 STAR_WIDTHS = f"""
     SELECT visit, ccd, median(sigma) FILTER (area > 2 * pi() * sigma ^ 2) AS star_sigma
     FROM (SELECT *, list_reduce(range(40)::DOUBLE[], lambda s, i: seen / sqrt(greatest(0.1,
@@ -328,3 +358,31 @@ BAND_COADDS = f"""
           JOIN (SELECT DISTINCT visit, band FROM ccd_exposures) USING (visit))
     GROUP BY band, px, py, x, y HAVING count(used) > 0
 """
+
+BEST_BAND = "SELECT width, x, y, max(snr) AS snr FROM filtered GROUP BY ALL"
+
+MULTIBAND_SOURCE_CATALOG = f"""
+    WITH placed AS MATERIALIZED (
+        SELECT band, 98000 AS width, 20 * px + c.x - 1 AS x, 20 * py + c.y - 1 AS y, v, variance
+        FROM (FROM ({BAND_COADDS}) WHERE {INNER}) c
+    ),
+    filtered AS MATERIALIZED (
+        FROM placed JOIN (
+            SELECT band, p.x + dx AS x, p.y + dy AS y,
+                   sum(exp(-(dx * dx + dy * dy) / 2) * v)
+                   / sqrt(sum(exp(-(dx * dx + dy * dy)) * variance)) AS snr
+            FROM placed p, {offsets(2, "dx", "dy")} GROUP BY ALL
+        ) USING (band, x, y)
+    ),
+    apertures AS (
+        SELECT x, y, source_id, (count(*) OVER (PARTITION BY source_id))::INT AS area
+        FROM ({footprints("SELECT DISTINCT ON (x, y) * FROM placed", "width", BEST_BAND)})
+    )
+    SELECT source_id, band, area, count(*)::INT AS n_pixels, sum(v) AS flux,
+           sqrt(sum(variance)) AS flux_err, bool_or(snr > 5) AS detected, max(mx) AS cx, max(my) AS cy
+    FROM (SELECT *, greatest(v, 0) AS w,
+                 sum(w * x) OVER source / nullif(sum(w) OVER source, 0) AS mx,
+                 sum(w * y) OVER source / nullif(sum(w) OVER source, 0) AS my
+          FROM apertures JOIN filtered USING (x, y) WINDOW source AS (PARTITION BY source_id))
+    GROUP BY ALL
+"""

@@ -8,6 +8,7 @@ from lumatile.operators.cells import reduce_axis
 from lumatile.operators.clipping import sigma_clip
 from lumatile.operators.sky import coadd, detection, psf, sketches
 from lumatile.operators.sky.deblending import deblend
+from lumatile.operators.sky.flux_sharing import share_flux
 from lumatile.operators.sky.patches import stitch_patches
 from lumatile.operators.sky.photometry import light_curves
 from lumatile.operators.staging import Staged
@@ -125,6 +126,20 @@ def deblend_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return deblend(_footprints(spark, data_dir), SKY)
 
 
+def deblend_shared_flux(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source's flux shared among its peaks, so a faint star beside a bright one has its own."""
+    pixels, headers = read_warps(spark, data_dir)
+    warps = coadd.contributing_warps(pixels, headers)
+    footprints = detection.detect_footprints(_deep_sky(pixels, warps), SKY)
+    return share_flux(footprints, psf.coadd_psf(warps.table), SKY)
+
+
+def difference_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each visit's pixels without the other visits' coadd, matched to its blur."""
+    output = work_folder(spark, "differences")
+    return coadds.subtract_templates(*read_warps(spark, data_dir), SKY, output)
+
+
 def source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of sources in every known patch, 0 where there are none."""
     pixels, headers = read_warps(spark, data_dir)

@@ -18,6 +18,7 @@ TOLERANCES = {
     "sky_survey_from_tables": 1e-4,
     "psf_matched_sources": 1e-4,
     "band_coadds": 1e-4,
+    "multiband_source_catalog": 1e-4,
 }
 
 
