@@ -9,12 +9,26 @@ from pyspark.sql import SparkSession
 from lumatile.model import FULL_PATCHES, SkyMap
 from lumatile.operators.mri.gradients import gradient_table
 from lumatile.operators.mri.volumes import kept_volumes
-from lumatile.operators.sky.warping import KERNELS
-from lumatile.plans import coadds, diffusion, diffusion_files, exports, loading, sky
+from lumatile.operators.sky.cosmic_rays import HitFinder
+from lumatile.operators.sky.exposures import kept_exposures
+from lumatile.operators.sky.sky_matching import match_sky_levels
+from lumatile.operators.sky.warping import KERNELS, warp
+from lumatile.plans import (
+    characterization,
+    coadds,
+    diffusion,
+    diffusion_files,
+    exports,
+    loading,
+    sky,
+    sql_study,
+)
 from lumatile.plans.survey import SurveyStore
 from lumatile.plans.uploads import EXPOSURES, VOLUMES, UploadStore
 from lumatile.session import get_session
+from lumatile.sources.store import save
 from lumatile.sources.tables import read_table
+from lumatile.sources.warehouse import Warehouse
 from lumatile.streaming import calibration, feeds
 
 OPTIONS = {
@@ -25,10 +39,15 @@ OPTIONS = {
     "--kernel": {"choices": list(KERNELS), "default": "bilinear", "help": "for resampling"},
     "--psf-target": {"type": float, "help": "first blur all exposures to this width in pixels"},
     "--no-deblend": {"action": "store_true", "help": "leave sources with several peaks whole"},
+    "--from-files": {"action": "store_true", "help": "read a folder holding sky/<visit>/ instead"},
+    "--from-store": {"action": "store_true", "help": "read a store of ingest-exposures instead"},
+    "--thorough": {"action": "store_true", "help": "verify even the files that look untouched"},
+    "--passes": {"type": int, "default": HitFinder.passes, "help": "more follow longer tracks"},
     "--once": {"action": "store_true", "help": "stop when all files that are there are done"},
 }
 SKY_MAP = ("--patch-size", "--border")
-SKY_JOB = (*SKY_MAP, "--kernel", "--psf-target", "--visits")
+SKY_METHOD = (*SKY_MAP, "--kernel", "--psf-target")
+SKY_JOB = (*SKY_METHOD, "--visits")
 
 Arguments = argparse.Namespace
 JOBS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[str]]] = {}
@@ -62,6 +81,20 @@ def brain_masks(spark: SparkSession, args: Arguments) -> None:
     diffusion.resume_brain_masks(kept_volumes(uploads), gradient_table(files), args.output)
 
 
+@job()
+def fibre_tracts(spark: SparkSession, args: Arguments) -> None:
+    """From the tables dwi_volumes and gradient_files to a tract through all white matter."""
+    diffusion.store_tracts(*_tables(spark, args, "dwi_volumes", "gradient_files"), args.output)
+
+
+@job()
+def block_fits(spark: SparkSession, args: Arguments) -> None:
+    """From the tables dwi_volumes and gradient_files to named tables, fitted by SQL text."""
+    warehouse = Warehouse(spark, args.output)
+    sql_study.store_study(warehouse, *_tables(spark, args, "dwi_volumes", "gradient_files"))
+    sql_study.fit_blocks(warehouse)
+
+
 @job(*SKY_JOB)
 def sky_from_files(spark: SparkSession, args: Arguments) -> None:
     """From a folder holding sky/<visit>/ to calibrated, warped and coadded images and sources."""
@@ -82,10 +115,54 @@ def sky_by_band(spark: SparkSession, args: Arguments) -> None:
     sky.coadds_by_band(uploads, args.output, _settings(args), args.visits)
 
 
-@job(*SKY_MAP, "--kernel", "--psf-target")
+@job(*SKY_METHOD, "--from-files")
+def band_catalog(spark: SparkSession, args: Arguments) -> None:
+    """From the table rich_exposures to images by band, and sources measured in every band."""
+    source = args.input if args.from_files else read_table(spark, args.input, "rich_exposures")
+    sky.catalog_bands(spark, source, args.output, _settings(args))
+
+
+@job(*SKY_METHOD)
+def source_blurs(spark: SparkSession, args: Arguments) -> None:
+    """From the table ccd_exposures to the sensors of each coadd, and its blur at every source."""
+    sky.blur_of_sources(*_tables(spark, args, "ccd_exposures"), args.output, _settings(args))
+
+
+@job(*SKY_METHOD, "--from-store", "--thorough")
 def resume_sky(spark: SparkSession, args: Arguments) -> None:
     """From the table ccd_exposures to every stage of the survey, reusing what still applies."""
-    SurveyStore(spark, args.output, _settings(args)).run(*_tables(spark, args, "ccd_exposures"))
+    if args.from_store:
+        uploads = UploadStore(spark, args.input, EXPOSURES).as_input()
+    else:
+        (uploads,) = _tables(spark, args, "ccd_exposures")
+    SurveyStore(spark, args.output, _settings(args), args.thorough).run(uploads)
+
+
+@job()
+def blur_models(spark: SparkSession, args: Arguments) -> None:
+    """From the table rich_exposures to a blur model of each exposure, learnt from its stars."""
+    characterization.model_blurs(*_tables(spark, args, "rich_exposures"), args.output)
+
+
+@job("--passes")
+def repair_hits(spark: SparkSession, args: Arguments) -> None:
+    """From the table ccd_exposures to the same table with its particle hits filled in."""
+    (uploads,) = _tables(spark, args, "ccd_exposures")
+    characterization.repair_exposures(uploads, args.output, HitFinder(passes=args.passes))
+
+
+@job(*SKY_MAP)
+def match_sky(spark: SparkSession, args: Arguments) -> None:
+    """From the table ccd_exposures to the sky offsets that make overlapping exposures agree."""
+    exposures, sky_map = kept_exposures(*_tables(spark, args, "ccd_exposures")), _sky_map(args)
+    save(match_sky_levels(warp(exposures, sky_map), sky_map), f"{args.output}/sky_offsets")
+
+
+@job(*SKY_MAP)
+def difference_images(spark: SparkSession, args: Arguments) -> None:
+    """From the tables warp_pixels and warp_headers to what changed in each visit."""
+    tables = _tables(spark, args, "warp_pixels", "warp_headers")
+    coadds.subtract_templates(*tables, _sky_map(args), args.output)
 
 
 @job("--no-deblend")

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from lumatile.operators.staging import Staged, checkpoint, join_side, lookup, spread_join, stage
 
-# Contested samples are copied aside when that shrinks the next scans by at least this factor.
-WORTH_COPYING = 4
+# Contested samples are copied aside when that shrinks the next scans by at least this factor, and
+# when those scans are of more samples than can be read in the time that one more job takes.
+WORTH_COPYING, SHORT_SCAN = 4, 1 << 22
 
 
 @dataclass(frozen=True)
@@ -114,7 +115,8 @@ def sigma_clip(samples: DataFrame, by: Sequence[str], value: str, rule: ClipRule
             rule.within(value, "entry_low", "entry_high")
         )
         more_to_come = rule.passes is None or pass_no <= rule.passes
-        if more_to_come and last.metrics["contested_samples"] * WORTH_COPYING <= pool_size:
+        break_even = max(last.metrics["contested_samples"] * WORTH_COPYING, SHORT_SCAN)
+        if more_to_come and pool_size >= break_even:
             remaining = checkpoint(remaining)
             pool, pool_size = remaining.select(*by, value), last.metrics["contested_samples"]
         verdicts.append(_judge(remaining, by, value, rule, pass_no))

@@ -18,7 +18,7 @@ from lumatile.functions.indexing import holds_shape
 from lumatile.functions.pixels import all_finite, finite_or_null, is_good, is_positive
 from lumatile.model import EXPOSURE, WCS_FIELDS, YX
 from lumatile.operators.arrow import GEOMETRY
-from lumatile.operators.image_set import COPY_ID, image_set, latest, with_copy_id
+from lumatile.operators.image_set import COPY_ID, DIGEST, image_set, latest, with_copy_id
 from lumatile.operators.tiles import as_tiles, blank, box_slices, to_cells
 
 PLANES = ["image", "variance", "mask"]
@@ -43,6 +43,13 @@ def with_defect(uploads: DataFrame) -> DataFrame:
     return uploads.withColumn("defect", F.when(~sized, "bad_planes").otherwise(header_defect()))
 
 
+def with_digest(uploads: DataFrame) -> DataFrame:
+    """Add `digest`, unless it is there: a hash of an upload's planes."""
+    if DIGEST in uploads.columns:
+        return uploads
+    return uploads.withColumn(DIGEST, F.xxhash64(*PLANES, *map(F.size, PLANES)))
+
+
 def judge_exposures(facts: DataFrame) -> DataFrame:
     """The newest upload of every exposure with its `status`, from narrow rows with a `defect`."""
     newest = latest(facts, EXPOSURE, ["upload_id"])

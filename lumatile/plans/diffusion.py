@@ -92,4 +92,4 @@ def _accepted_scans(
 def _store_masks(scans: ImageSet, output: str) -> DataFrame:
     unweighted = scans.where("is_b0")
     masks = with_fingerprints(brain_masks(unweighted.load()), unweighted, SUBJECT, "vol")
-    return save(masks, f"{output}/masks", MASK_LAYOUT).drop("fingerprint")
+    return save(masks, f"{output}/masks", MASK_LAYOUT).drop("fingerprint", "checksum")

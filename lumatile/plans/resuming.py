@@ -1,24 +1,32 @@
-"""Restarting a stage from what it has already stored."""
+"""Restarting a stage from what it has already stored.
+
+Only planning reads leniently, and whatever it cannot read or verify is computed again. Results are
+then read strictly, so damage that planning did not see fails the run instead of losing rows.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lumatile.operators.image_set import ImageSet
-from lumatile.operators.staging import Staged, join_side, stage
-from lumatile.sources.files import claim, exists
-from lumatile.sources.store import WRITE_OPTIONS, Table, empty_table
+from lumatile.operators.staging import WRITE_OPTIONS, Staged, join_side, stage
+from lumatile.sources.files import claim, exists, qualified
+from lumatile.sources.seals import SEAL, damaged_files, seal_files
+from lumatile.sources.store import Table, empty_table
+
+ENTRY = f"fingerprint bigint, made_in int, n_rows bigint, files array<struct<{SEAL}>>"
 
 
 def with_fingerprints(
     results: DataFrame, inputs: ImageSet, keys: Sequence[str], *recipe: Column | str
 ) -> DataFrame:
-    """Label results with the fingerprint of what they were made from."""
+    """Label results with the fingerprint of what they were made from, and their own `checksum`."""
     fingerprints = join_side(inputs.fingerprints(keys, *recipe), inputs.max_images)
-    return results.join(fingerprints, list(keys))
+    return results.withColumn("checksum", _checksum(results.columns)).join(fingerprints, list(keys))
 
 
 def resume_stage(
@@ -31,15 +39,17 @@ def resume_stage(
     """Run a stage that makes one image per key, but only for the keys that `table` lacks.
 
     The table has a folder per key. An image is finished if it was made from these inputs by this
-    recipe, and the tiles that can be read from its folder cover all of it; a cut file or a missing
-    part counts as not done. Finished images are neither computed nor written again. Returns the
-    tiles of all the inputs' keys, marked if `reused`.
+    recipe, and the tiles in its folder that match their checksums cover all of it; a cut or damaged
+    file or a missing part counts as not done. Finished images are neither computed nor written
+    again. Returns the tiles of all the inputs' keys, marked if `reused`.
     """
     spark, key = table.spark, table.layout.folder
-    schema = StructType.fromDDL(f"{schema}, fingerprint bigint")
+    labelled = StructType.fromDDL(f"{schema}, fingerprint bigint, checksum bigint")
+    tiles = _whatever_reads(spark, table.path, labelled)
+    sound = tiles.where(F.col("checksum") == _checksum(StructType.fromDDL(schema).names))
 
     covered = "sum(size(data)) = max(aggregate(extent, 1L, (cells, n) -> cells * n)) AS reused"
-    stored = _readable(spark, table.path, schema).groupBy(key, "fingerprint").agg(F.expr(covered))
+    stored = sound.groupBy(key, "fingerprint").agg(F.expr(covered))
     wanted = inputs.fingerprints([key], *recipe)
     applying = stored.where("reused").join(wanted, wanted.columns)
     finished = stage(applying.drop("fingerprint"))
@@ -47,16 +57,41 @@ def resume_stage(
     if missing.max_images:
         table.replace_folders(with_fingerprints(compute(missing.load()), missing, [key], *recipe))
     done = missing.catalog.selectExpr(key, "false AS reused").distinct().union(finished.table)
-    tiles = _readable(spark, table.path, schema).drop("fingerprint")
-    return tiles.join(join_side(done, finished.rows + missing.max_images), key)
+    return table.load(schema, done).join(join_side(done, finished.rows + missing.max_images), key)
 
 
 @dataclass(frozen=True)
 class Results:
-    """A stage's rows, and an `index` of their keys with fingerprint, n_rows and `reused`."""
+    """A stage's `index`, which lists its keys with fingerprint, n_rows and `reused`, and its rows."""
 
-    rows: DataFrame
+    store: "StageStore"
+    schema: StructType
     index: DataFrame
+    max_results: int
+    hidden: tuple[str, ...] = ()
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self._read(Staged(self.index, self.max_results, {}))
+
+    def rows_of(self, chosen: DataFrame) -> DataFrame:
+        """The rows of the results that match a table of keys. No other result's file is opened."""
+        return self._read(stage(self.index.join(chosen, chosen.columns, "left_semi")))
+
+    def no_rows(self) -> DataFrame:
+        return empty_table(self.store.spark, self.schema).drop(*self.hidden)
+
+    def _read(self, entries: Staged) -> DataFrame:
+        spark, path = self.store.spark, self.store.path
+        # The driver gets the names of the files, as it does when Spark lists a folder.
+        files = entries.table.selectExpr("explode(files.file_path)").distinct().collect()
+        if not files:
+            return self.no_rows()
+        reader = _verifying(spark, StructType([*self.schema, *StructType.fromDDL("run int")]))
+        rows = reader.load([f"{path}/{name}" for (name,) in files], "parquet", basePath=f"{path}/rows")
+        current = entries.table.selectExpr(*self.store.key_names, "made_in AS run")
+        applying = rows.join(join_side(current, entries.rows), current.columns, "left_semi")
+        return applying.drop("run", *self.hidden)
 
 
 @dataclass(frozen=True)
@@ -64,69 +99,79 @@ class StageStore:
     """Results by key, for stages with too many keys for a folder each. Nothing is rewritten.
 
     A run that changes anything adds `rows/run=<n>` with what it computed, and then `index/run=<n>`,
-    which lists every result that now applies: its fingerprint, its run and its number of rows.
+    which lists every result that now applies: its fingerprint, its run, its number of rows and the
+    seals of the files that hold them. A `thorough` store reads all those files when it plans, and
+    so also mends damage that left a file's size and time as they were.
     """
 
     spark: SparkSession
     path: str
     keys: str
+    thorough: bool = False
+
+    @cached_property
+    def key_names(self) -> list[str]:
+        return StructType.fromDDL(self.keys).names
 
     def complete(
         self, wanted: DataFrame, compute: Callable[[Staged], DataFrame], schema: StructType | str
     ) -> Results:
         """Get the results of `wanted`, distinct keys with the `fingerprint` of their inputs.
 
-        A stored result is reused if it has that fingerprint and all its rows can be read.
+        A stored result is reused if it has that fingerprint and all its files are intact.
         `compute` is called only if some keys remain, and gets just those.
         """
-        keys = StructType.fromDDL(self.keys).names
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-        run, entry = self._next_run(), [*keys, "fingerprint", "made_in", "n_rows"]
+        run, entry = self._next_run(), StructType.fromDDL(f"{self.keys}, {ENTRY}")
         plan = stage(
-            self._plan(wanted, keys, schema, run),
+            self._plan(wanted, run),
             missing=F.expr("count_if(made_in IS NULL)"),
             changed=F.expr("count_if(wanted != listed)"),
         )
-        index = plan.table.where("wanted").select(*entry, F.isnotnull("made_in").alias("reused"))
+        index = plan.table.where("wanted").select(*entry.names)
 
         if n_missing := plan.metrics["missing"]:
-            missing = Staged(index.where("NOT reused").select(*keys), n_missing, {})
-            folder = f"{claim(self.spark, self.path)}/rows/run={run}"
-            compute(missing).select(*schema.names).write.options(**WRITE_OPTIONS).parquet(folder)
-            counts = self.spark.read.schema(schema).parquet(folder).groupBy(*keys).count()
-            index = index.join(counts, keys, "left").withColumns(
-                {
-                    "made_in": F.coalesce("made_in", F.lit(run)),
-                    "n_rows": F.coalesce("n_rows", "count", F.lit(0)),
-                }
-            )
+            missing = index.where("made_in IS NULL").select(*self.key_names, "fingerprint")
+            rows = compute(Staged(missing.drop("fingerprint"), n_missing, {}))
+            made = missing.join(self._write(rows, schema, run), self.key_names, "left")
+            made = made.withColumn("made_in", F.lit(run)).fillna(0, ["n_rows"])
+            index = index.where("made_in IS NOT NULL").unionByName(made)
         if n_missing or plan.metrics["changed"]:
             folder = f"{claim(self.spark, self.path)}/index/run={run}"
-            index.select(*entry).write.parquet(folder)
-            index = self.spark.read.schema(index.select(*entry).schema).parquet(folder)
-            index = index.withColumn("reused", F.col("made_in") != run)
-
-        current = join_side(index.selectExpr(*keys, "made_in AS run"), plan.rows)
-        return Results(self._rows(schema).join(current, current.columns, "semi").drop("run"), index)
-
-    def _plan(self, wanted: DataFrame, keys: list[str], schema: StructType, run: int) -> DataFrame:
-        """The wanted results and the whole stored ones, marked if the last index `listed` them."""
+            index.write.parquet(folder)
+            index = _verifying(self.spark, entry).parquet(folder)
+        return Results(self, schema, index.withColumn("reused", F.col("made_in") != run), plan.rows)
+
+    def _write(self, rows: DataFrame, schema: StructType, run: int) -> DataFrame:
+        """Store a run's rows, and give each of their keys with its n_rows and sealed files."""
+        folder = f"{claim(self.spark, self.path)}/rows/run={run}"
+        rows.select(*schema.names).write.options(**WRITE_OPTIONS).parquet(folder)
+        path = F.concat(F.lit(f"rows/run={run}/"), "_metadata.file_name").alias("file_path")
+        written = _verifying(self.spark, schema).parquet(folder).select(*self.key_names, path)
+        parts = written.groupBy(written.columns).count()
+        seals = seal_files(parts, qualified(self.spark, self.path))
+        files = F.collect_list(F.struct(*seals.columns)).alias("files")
+        results = parts.join(seals, "file_path").groupBy(*self.key_names)
+        return results.agg(F.sum("count").alias("n_rows"), files)
+
+    def _plan(self, wanted: DataFrame, run: int) -> DataFrame:
+        """The wanted results and the stored ones, marked if the last index `listed` them."""
+        keys, entries = self.key_names, StructType.fromDDL(f"{self.keys}, {ENTRY}, run int")
         wanted = wanted.selectExpr(*keys, "fingerprint", "true AS wanted")
-        entries = f"{self.keys}, fingerprint bigint, made_in int, n_rows bigint, run int"
-        listed = _readable(self.spark, f"{self.path}/index", StructType.fromDDL(entries))
-        found = self._rows(schema).groupBy(*keys, F.col("run").alias("made_in")).count()
-        whole = listed.join(found, [*keys, "made_in"], "left").where("n_rows = nvl(count, 0)")
-        newest = whole.groupBy(*keys, "fingerprint").agg(
-            F.expr("max(made_in) AS made_in"),
-            F.expr("max_by(n_rows, made_in) AS n_rows"),
+        listed = _whatever_reads(self.spark, f"{self.path}/index", entries)
+        if run:
+            listed = listed.where("n_rows = 0 OR files IS NOT NULL")
+            wanted = stage(wanted).table
+            seals = listed.join(wanted, [*keys, "fingerprint"], "semi").selectExpr("inline(files)")
+            damaged = damaged_files(seals, qualified(self.spark, self.path), self.thorough)
+            holders = listed.selectExpr(*keys, "made_in", "explode(files.file_path) AS file_path")
+            listed = listed.join(holders.join(damaged, "file_path"), [*keys, "made_in"], "anti")
+        versions = listed.groupBy(*keys, "fingerprint").agg(
+            F.expr("max(struct(made_in, n_rows, files)) AS newest"),
             F.expr(f"max(run) = {run - 1} AS listed"),
         )
-        both = wanted.join(newest, [*keys, "fingerprint"], "full")
-        return both.fillna(False, ["wanted", "listed"])
-
-    def _rows(self, schema: StructType) -> DataFrame:
-        numbered = StructType([*schema, *StructType.fromDDL("run int")])
-        return _readable(self.spark, f"{self.path}/rows", numbered)
+        both = wanted.join(versions, [*keys, "fingerprint"], "full").select("*", "newest.*")
+        return both.drop("newest").fillna(False, ["wanted", "listed"])
 
     def _next_run(self) -> int:
         run = 0
@@ -135,7 +180,15 @@ class StageStore:
         return run
 
 
-def _readable(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _checksum(columns: Sequence[str]) -> Column:
+    return F.xxhash64(*sorted(columns))
+
+
+def _verifying(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    return spark.read.schema(schema).option("parquet.page.verify-checksum.enabled", True)
+
+
+def _whatever_reads(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if not exists(spark, path):
         return empty_table(spark, schema)
-    return spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(path)
+    return _verifying(spark, schema).option("ignoreCorruptFiles", True).parquet(path)

@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumatile.model import EXPOSURE, PATCH, WARP
-from lumatile.operators.image_set import fingerprint_of
+from lumatile.operators.image_set import DIGEST, fingerprint_of
+from lumatile.operators.sky import detection
 from lumatile.operators.sky.background import FIRST_TILE
-from lumatile.operators.sky.detection import MEASURES
-from lumatile.operators.sky.exposures import PLANES, current_exposures
+from lumatile.operators.sky.detection import MEASURES, TILE
+from lumatile.operators.sky.exposures import PLANES, current_exposures, with_digest
 from lumatile.operators.sky.patches import assign_patches
-from lumatile.operators.staging import Staged, stage
+from lumatile.operators.staging import Staged
 from lumatile.plans import sky
 from lumatile.plans.resuming import Results, StageStore
+from lumatile.sources.store import narrowed
 
 EXPOSURE_KEYS, PATCH_KEYS = "visit bigint, ccd int", "px int, py int"
 SOURCES = f"""catalog int, source_id bigint, {PATCH_KEYS}, area int,
@@ -28,6 +30,7 @@ class Survey:
     patch_list: Results
     mosaics: Results
     coadds: Results
+    labels: Results
     sources: Results
 
     def report(self) -> DataFrame:
@@ -48,16 +51,22 @@ class Survey:
 
 @dataclass(frozen=True)
 class SurveyStore:
-    """The stages `calibrated`, `patch_list`, `mosaics`, `coadds` and `sources` under one location.
+    """The stages `calibrated`, `patch_list`, `mosaics`, `coadds`, `labels` and `sources`.
 
     Every result carries a fingerprint of the settings that matter to it and of its inputs' own
-    fingerprints. So a replaced exposure renews just its mosaics and their coadds. A source may
-    span any patches, so the catalog is one result, renewed if any coadd is.
+    fingerprints. So a replaced exposure renews just its mosaics, their coadds and the labels of the
+    detection tiles that those touch, and each stage opens only the files that it needs of the one
+    before. A source may span any tiles, so the catalog is one result; it is renewed from the labels,
+    which hold just the significant pixels.
+
+    Uploads that bring their `digest`, as those of an `UploadStore` do, are compared without reading
+    their pixels. For `thorough`, see `StageStore`.
     """
 
     spark: SparkSession
     location: str
     settings: sky.Settings = sky.Settings()
+    thorough: bool = False
 
     def run(self, uploads: DataFrame) -> Survey:
         """Bring every stage up to date with all uploads. The outcome is that of a fresh run."""
@@ -65,27 +74,28 @@ class SurveyStore:
         patch_list = self.list_patches(calibrated)
         mosaics = self.mosaic(calibrated, patch_list.rows)
         coadds = self.coadd(mosaics)
-        return Survey(calibrated, patch_list, mosaics, coadds, self.detect(coadds))
+        labels = self.label(coadds)
+        return Survey(calibrated, patch_list, mosaics, coadds, labels, self.measure(labels))
 
     def calibrate(self, uploads: DataFrame) -> Results:
-        exposures = current_exposures(uploads)
+        described = with_digest(current_exposures(uploads))
+        exposures = described.drop(DIGEST)
         # A hash passes over nulls, so the header is spelled out with its field names.
-        header = F.to_json(F.struct(*sorted(set(exposures.columns) - set(PLANES))))
+        header = F.to_json(F.struct(*sorted(set(described.columns) - set(PLANES))))
         recipe = self._recipe("background_bin", "detector", "deblend", "tile_side")
-        content = F.xxhash64(header, *PLANES, *map(F.size, PLANES), recipe)
 
         def compute(missing: Staged) -> DataFrame:
-            chosen = exposures.join(missing.side(), EXPOSURE, "left_semi")
-            return sky.calibrated_tiles(chosen, self.settings)
+            nearby = narrowed(exposures, missing.table, EXPOSURE)
+            return sky.calibrated_tiles(nearby.join(missing.side(), EXPOSURE, "semi"), self.settings)
 
-        wanted = exposures.select(*EXPOSURE, content.alias("fingerprint"))
+        wanted = described.select(*EXPOSURE, F.xxhash64(header, recipe).alias("fingerprint"))
         schema = sky.calibrated_tiles(exposures, self.settings).schema
         return self._stage("calibrated", EXPOSURE_KEYS).complete(wanted, compute, schema)
 
     def list_patches(self, calibrated: Results) -> Results:
         def compute(missing: Staged) -> DataFrame:
-            sound = calibrated.rows.where("reason IS NULL").where(FIRST_TILE)
-            return assign_patches(sound.join(missing.side(), EXPOSURE), self.settings.sky)
+            sound = calibrated.rows_of(missing.side()).where("reason IS NULL").where(FIRST_TILE)
+            return assign_patches(sound, self.settings.sky)
 
         fingerprint = F.xxhash64("fingerprint", self._recipe("sky"))
         wanted = calibrated.index.withColumn("fingerprint", fingerprint)
@@ -94,36 +104,49 @@ class SurveyStore:
 
     def mosaic(self, calibrated: Results, patch_list: DataFrame) -> Results:
         def compute(missing: Staged) -> DataFrame:
-            needed = patch_list.join(missing.side(), WARP).select(*EXPOSURE).distinct()
-            tiles = calibrated.rows.join(stage(needed).side(), EXPOSURE)
+            tiles = calibrated.rows_of(patch_list.join(missing.side(), WARP).select(*EXPOSURE))
             return sky.mosaic_tiles(tiles, self.settings, only=missing.side())
 
         made_from = fingerprint_of("fingerprint", self._recipe("sky", "kernel", "psf_target"))
         wanted = patch_list.join(calibrated.index, EXPOSURE).groupBy(*WARP).agg(made_from)
-        schema = sky.mosaic_tiles(calibrated.rows, replace(self.settings, psf_target=None)).schema
+        plain = replace(self.settings, psf_target=None)
         store = self._stage("mosaics", f"visit bigint, {PATCH_KEYS}")
-        return store.complete(wanted, compute, schema)
+        return store.complete(wanted, compute, sky.mosaic_tiles(calibrated.no_rows(), plain).schema)
 
     def coadd(self, mosaics: Results) -> Results:
         def compute(missing: Staged) -> DataFrame:
-            return sky.coadd_tiles(mosaics.rows.join(missing.side(), PATCH), self.settings)
+            return sky.coadd_tiles(mosaics.rows_of(missing.side()), self.settings)
 
         made_from = fingerprint_of("fingerprint", self._recipe("zero_point"))
         wanted = mosaics.index.groupBy(*PATCH).agg(made_from)
-        schema = sky.coadd_tiles(mosaics.rows, self.settings).schema
+        schema = sky.coadd_tiles(mosaics.no_rows(), self.settings).schema
         return self._stage("coadds", PATCH_KEYS).complete(wanted, compute, schema)
 
-    def detect(self, coadds: Results) -> Results:
-        def compute(_missing: Staged) -> DataFrame:
-            return sky.coadd_sources(coadds.rows, self.settings).withColumn("catalog", F.lit(0))
+    def label(self, coadds: Results) -> Results:
+        method = self.settings.sky, self.settings.detector
+        near = detection.with_tiles_near(coadds.index, *method)
+
+        def compute(missing: Staged) -> DataFrame:
+            tiles = coadds.rows_of(near.join(missing.side(), TILE).select(*PATCH))
+            return detection.label_tiles(tiles, *method, only=missing.side())
 
         made_from = fingerprint_of(*PATCH, "fingerprint", self._recipe("detector"))
-        wanted = coadds.index.agg(made_from).fillna(0).withColumn("catalog", F.lit(0))
+        store = self._stage("labels", "tile_x bigint, tile_y bigint")
+        return store.complete(near.groupBy(*TILE).agg(made_from), compute, detection.LABELLED)
+
+    def measure(self, labels: Results) -> Results:
+        def compute(_missing: Staged) -> DataFrame:
+            footprints = detection.unite_labels(labels.rows)
+            sources = detection.measure_sky_sources(footprints, self.settings.sky)
+            return sources.withColumn("catalog", F.lit(0))
+
+        made_from = fingerprint_of(*TILE, "fingerprint")
+        wanted = labels.index.agg(made_from).fillna(0).withColumn("catalog", F.lit(0))
         found = self._stage("sources", "catalog int").complete(wanted, compute, SOURCES)
-        return replace(found, rows=found.rows.drop("catalog"))
+        return replace(found, hidden=("catalog",))
 
     def _stage(self, name: str, keys: str) -> StageStore:
-        return StageStore(self.spark, f"{self.location}/{name}", keys)
+        return StageStore(self.spark, f"{self.location}/{name}", keys, self.thorough)
 
     def _recipe(self, *names: str) -> Column:
         return F.lit(repr([getattr(self.settings, name) for name in names]))

@@ -23,6 +23,7 @@ class UploadKind:
     """How one kind of image is keyed and judged.
 
     Uploads only affect each other within one value of the first key, which names their folder.
+    `annotate` adds columns that are stored with a kept upload to spare later jobs its pixels.
     """
 
     schema: str
@@ -30,13 +31,19 @@ class UploadKind:
     facts: list[str]
     with_defect: Callable[[DataFrame], DataFrame]
     judge: Callable[[DataFrame], DataFrame]
+    annotate: Callable[[DataFrame], DataFrame] = lambda uploads: uploads
 
 
 VOLUMES = UploadKind(
     SCHEMAS["dwi_volumes"], VOLUME, volumes.SIZES, volumes.with_defect, volumes.judge_volumes
 )
 EXPOSURES = UploadKind(
-    SCHEMAS["ccd_exposures"], EXPOSURE, [], exposures.with_defect, exposures.judge_exposures
+    SCHEMAS["ccd_exposures"],
+    EXPOSURE,
+    [],
+    exposures.with_defect,
+    exposures.judge_exposures,
+    exposures.with_digest,
 )
 
 
@@ -59,8 +66,9 @@ class UploadStore:
         self._quarantine = Table(spark, f"{location}/quarantine", by_key)
         self._ledger = Table(spark, f"{location}/ledger", by_key)
         self._fact_names = ["upload_id", *kind.keys, *kind.facts, "defect"]
-        blank = kind.with_defect(empty_table(spark, kind.schema))
-        self._fact_schema = blank.select(*self._fact_names).schema
+        blank = empty_table(spark, kind.schema)
+        self._fact_schema = kind.with_defect(blank).select(*self._fact_names).schema
+        self._annotated_schema = kind.annotate(blank).schema
 
     def current(self, within: DataFrame | None = None) -> DataFrame:
         """The kept uploads, optionally only those of the subjects or visits `within`."""
@@ -68,7 +76,8 @@ class UploadStore:
 
     def as_input(self) -> DataFrame:
         """The kept uploads for a job that takes uploads, marked so that it need not check them."""
-        return self.current().selectExpr("*", "string(NULL) AS defect", f"0L AS {COPY_ID}")
+        kept = self._current.load(self._annotated_schema)
+        return kept.selectExpr("*", "string(NULL) AS defect", f"0L AS {COPY_ID}")
 
     def quarantine(self, within: DataFrame | None = None) -> DataFrame:
         return self._quarantine.load(f"{self._kind.schema}, status string", within)
@@ -118,7 +127,7 @@ class UploadStore:
 
         self._quarantine.append(fetch("holder > 0 AND status NOT IN ('kept', 'superseded')"))
         folders = placed.table.groupBy(self._folder).agg(F.expr("any(status = 'kept') AS filled"))
-        kept = fetch("status = 'kept'").drop("status")
+        kept = self._kind.annotate(fetch("status = 'kept'").drop("status"))
         self._current.replace_folders(kept, emptied=folders.where("NOT filled"))
 
     def _statuses(self, facts: DataFrame) -> DataFrame:

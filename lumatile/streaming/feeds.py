@@ -5,13 +5,14 @@ from contextlib import contextmanager
 from math import ceil
 from urllib.parse import urlsplit
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from lumatile.session import tune
-from lumatile.sources.files import qualified
+from lumatile.sources.files import qualified, retired_among
 from lumatile.sources.store import WRITE_OPTIONS
 
 # By default a file source passes over files that are a week older than the newest it has seen.
@@ -30,14 +31,22 @@ def watch_table(
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The files that land anywhere under a folder, as file_path (relative) and file_bytes.
 
-    Files must appear whole, by a move. Spark does not report empty ones.
+    Files must appear whole, by a move. Spark does not report empty ones. Those that the folder's
+    manifest marks as retired when their batch is read are passed over.
     """
+    root = qualified(spark, folder)
+
+    def are_current(file_paths: pa.Array) -> pa.Array:
+        retired = retired_among(root, paths := file_paths.to_pylist())
+        return pa.array([path not in retired for path in paths], pa.bool_())
+
     files = _reader(spark, BINARY_FILES, files_per_batch).format("binaryFile").load(str(folder))
-    levels = len(urlsplit(qualified(spark, folder)).path.strip("/").split("/"))
-    root = rf"\A[^:]+:(?://[^/]*)?(?:/[^/]+){{{levels}}}/"
-    return files.select(
-        F.regexp_replace("path", root, "").alias("file_path"), F.col("content").alias("file_bytes")
+    levels = len(urlsplit(root).path.strip("/").split("/"))
+    prefix = rf"\A[^:]+:(?://[^/]*)?(?:/[^/]+){{{levels}}}/"
+    relative = files.select(
+        F.regexp_replace("path", prefix, "").alias("file_path"), F.col("content").alias("file_bytes")
     )
+    return relative.where(F.arrow_udf(are_current, "boolean")("file_path"))
 
 
 def replay(

@@ -11,8 +11,10 @@ from lumatile.operators.sky import coadd
 from lumatile.operators.sky.detection import Detector, detect_footprints
 from lumatile.operators.sky.patches import stitch_patches
 from lumatile.operators.sky.photometry import light_curves
+from lumatile.operators.sky.sensor_psf import blur_at
 from lumatile.plans import sky
 from lumatile.plans.survey import SurveyStore
+from lumatile.sources.fits import write_exposures
 from tests.support.compare import assert_same_rows, files_under, rows_of
 from tests.support.file_formats import decode_fits
 from tests.support.phantoms import (
@@ -79,6 +81,44 @@ def test_bands_are_coadded_apart_and_named_in_their_files(spark, output):
     assert rows_of(rejected, "visit", "reason") == [(3, "no_band"), (4, "no_band")]
 
 
+def test_a_source_of_one_band_is_measured_in_all_and_files_keep_their_band(spark, tmp_path, output):
+    fields = {"G": [(10, 12, 300), (25, 25, 100)], "r": [(10, 12, 600)], None: []}
+    uploads = [
+        exposure_upload(visit, visit, 1, star_field((36, 36), stars), band=band)
+        for visit, (band, stars) in enumerate(fields.items())
+    ]
+    write_exposures(frame(spark, "rich_exposures", uploads), archive := str(tmp_path / "archive"))
+
+    catalog = sky.catalog_bands(spark, archive, output, PLAIN)
+
+    rows = rows_of(catalog, "source_id", "band", "detected", "flux", "flux_err")
+    assert [row[1:3] for row in rows] == [("g", True), ("r", True), ("g", True), ("r", False)]
+    assert rows[1][3] == pytest.approx(2 * rows[0][3], rel=0.03) and abs(rows[3][3]) < 3 * rows[3][4]
+    assert rows_of(spark.read.parquet(f"{output}/rejected_exposures")) == [(2, 1, "no_band")]
+    for visit, band in enumerate("gr"):
+        for folder in (f"calibrated/sky/{visit:07d}", f"warps/{band}", f"coadds/{band}"):
+            files = Path(output, folder).rglob("*.fits")
+            assert {decode_fits(path.read_bytes())[0]["FILTER"] for path in files} == {band}
+
+
+def test_a_coadds_blur_changes_where_a_sensor_ends(spark, output):
+    sharp = star_field((20, 20), [(4, 9, 900), (15, 9, 900)], 1.0)
+    wide = star_field((20, 10), [(4, 9, 900)], 1.4)
+    uploads = [exposure_upload(visit, visit, 1, field) for visit, field in enumerate([sharp, wide])]
+    settings = replace(PLAIN, tile_side=8)
+
+    blurs = sky.blur_of_sources(frame(spark, "ccd_exposures", uploads), output, settings)
+
+    measured = spark.read.parquet(f"{output}/calibrated").select("psf_sigma").distinct()
+    widths = 0.97 * np.ravel(rows_of(measured))
+    expected = [(2, np.sqrt(np.mean(widths**2))), (1, widths[0])]
+    found = rows_of(blurs, "grid_x", "n_inputs", "blur_sigma")
+    np.testing.assert_allclose(np.array(found)[:, 1:], expected, rtol=0.01)
+    places = spark.sql("SELECT explode(array(49002, 49018, 49030)) AS grid_x, 49015 AS grid_y")
+    anywhere = blur_at(spark.read.parquet(f"{output}/coadd_sensors"), places, SMALL_PATCHES, 8)
+    assert rows_of(anywhere, "grid_x", "n_inputs") == [(49002, 2), (49018, 1), (49030, 0)]
+
+
 def test_a_light_curve_follows_a_star_but_not_a_gap(spark):
     star = star_field((22, 22), [(10, 10, 100)])
     images = [star, 3 * star, 0 * star, np.where(np.arange(22) < 10, star * 4 / 3, np.nan)]

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from lumatile.cli import main
 from lumatile.operators.mri.gradients import gradient_table
+from lumatile.sources.fits import write_exposures
 from lumatile.sources.store import Table
 from lumatile.sources.tables import SCHEMAS
 from lumatile.streaming import calibration, intake, mean_b0, running_coadd
@@ -142,3 +143,11 @@ def test_each_landed_file_is_calibrated_once_however_old(spark, tmp_path, output
         (3, "no_clean_pixels", None),
         (4, "unreadable", None),
     ]
+
+
+def test_a_stream_sees_only_the_last_export(spark, tmp_path, output):
+    uploads = [exposure_upload(visit, visit, 1, np.zeros((4, 4))) for visit in range(5)]
+    for exported in (uploads, uploads[:2]):
+        write_exposures(frame(spark, "ccd_exposures", exported), folder := str(tmp_path / "export"))
+    main(["watch-fits", folder, output, "--once"])
+    assert rows_of(calibration.read_report(spark, output), "visit") == [(0,), (1,)]
