@@ -110,7 +110,8 @@ class TokenCache:
         packed = list(map(self._known.get, chunks))
         missing = [place for place, ids in enumerate(packed) if ids is None]
         for places in batched(missing, CHUNKS_PER_CALL):
-            for place, ids in zip(places, self._encode([chunks[p].decode() for p in places])):
+            texts = [chunks[place].decode(errors="surrogateescape") for place in places]
+            for place, ids in zip(places, self._encode(texts)):
                 packed[place] = array("I", ids).tobytes()
                 if len(chunks[place]) <= LONGEST_CACHED:
                     self._known[chunks[place]] = packed[place]
@@ -150,6 +151,8 @@ class TextEncoder:
         spaces = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[spaces] = self._starts_word.take(data.take(spaces + 1))
+        # What follows a text's last byte belongs to the next text, and must not decide a cut.
+        is_cut[offsets[1:] - 1] = False
         ends = spaces[spaces >= 2] - 1
         marks = ends[np.isin(data.take(ends), tuple(b",."), kind="sort")]
         is_cut[marks] = (data.take(marks - 1) | 0x20) - np.uint8(ord("a")) < 26

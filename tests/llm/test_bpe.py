@@ -2,7 +2,7 @@
 
 import random
 from hashlib import sha256
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -102,3 +102,10 @@ def test_the_query_reports_the_librarys_ids(spark, corpus_dir, corpus_texts, lib
         for (doc_id, text), e in encoded
     ]
     assert rows_of(queries.bpe_round_trip(spark, corpus_dir)) == sorted(expected)
+
+
+def test_a_text_does_not_depend_on_the_row_after_it(assert_like_the_library):
+    endings = ["".join(run) for n in range(4) for run in product(" \n\t\xa0", repeat=n)]
+    starts = ["", "Next", " next", "\n", ".", "'s", "7", "é", "<|endoftext|>"]
+    for ending, start in product(endings, starts):
+        assert_like_the_library([f"Hello world.{ending}", start, ending, start, f"a{ending}"])
