@@ -3,6 +3,9 @@
 Prose of one language has a steady number of characters per token. Shouting, markup, digits and
 mis-decoded bytes break into more tokens, repetitive filler uses few different ones, and in menus
 and keyword lists one separator outweighs all the rest.
+
+A verdict depends on nothing but the text and its language, so nothing is shuffled and no other
+row can sway it.
 """
 
 from collections.abc import Mapping
@@ -19,8 +22,6 @@ from lumatile.llm import arrays
 from lumatile.llm.batches import add_columns, per_worker, text_of
 from lumatile.llm.vocabularies import ID_BYTES, TokenCache, load_ranks, read_vocabulary
 from lumatile.llm.words import Words, code_points
-from lumatile.operators.groups import Groups
-from lumatile.operators.staging import checkpoint
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
@@ -35,16 +36,9 @@ LETTER_PLANES = 0x40000
 # Beyond this many tokens, the entropy of prose hardly grows with its length.
 ENTROPY_TOKENS = 256
 
-# Near copies can make the ends of a usual range meet, and junk can draw them apart. Their distance
-# counts as no less and no more than these shares of the upper end.
-MIN_RELATIVE_SPREAD = 0.025
-MAX_RELATIVE_SPREAD = 0.05
-
 FERTILITIES = ("chars_per_piece", "chars_per_byte_token")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens")
 RATIOS = (*FERTILITIES, "fallback_share", "token_entropy", "collision_entropy")
-BANDED = (*FERTILITIES, "fallback_share", "entropy", "collision_entropy")
-GROUP = ("language", "script")
 MEASURES = ", ".join(
     [*(f"{name} long" for name in COUNTS), *(f"{name} double" for name in RATIOS), "script string"]
 )
@@ -55,7 +49,10 @@ class Band:
     """Limits for characters per token, the share of raw bytes, and the entropy of tokens.
 
     `min_entropy` is a share of the most that a text of its length can have. The collision entropy
-    does not depend on the length, so its limit is in bits.
+    does not depend on the length, so its limit is in bits; prose in an alphabet has 6 to 7.
+
+    Words of any language are about as hard for both vocabularies, while runs of symbols are harder
+    for the byte-level one. So below `doubtful` characters per byte token, the two have to agree.
     """
 
     low: float
@@ -63,15 +60,16 @@ class Band:
     max_fallback: float
     min_entropy: float = 0.5
     min_collision_entropy: float = 1.5
+    doubtful: float = 0.0
 
 
-# Wide bands by script. What a language's own documents show can only tighten them.
-ALPHABET, DENSE_SCRIPT = Band(1.5, 7.0, 0.1), Band(0.4, 3.0, 0.7)
+ALPHABET = Band(1.5, 7.0, 0.1, min_collision_entropy=5.3, doubtful=2.25)
+DENSE_SCRIPT = Band(0.4, 3.0, 0.7)
 ANY_SCRIPT = Band(0.2, 7.0, max_fallback=1.0, min_entropy=0.3)
 SCRIPT_BANDS = {
     "None": ALPHABET,
     "Latin": ALPHABET,
-    "Cyrillic": Band(1.2, 6.0, 0.1),
+    "Cyrillic": Band(1.2, 6.0, 0.1, min_collision_entropy=5.0, doubtful=2.0),
     **dict.fromkeys(("Greek", "Hebrew", "Arabic", "Devanagari", "Thai"), Band(0.5, 5.0, 0.4)),
     **dict.fromkeys(("Hangul", "Han", "Hiragana", "Katakana"), DENSE_SCRIPT),
 }
@@ -81,12 +79,10 @@ SCRIPT_BANDS = {
 class FertilityRules:
     """The vocabularies, a SentencePiece model and a tiktoken rank file, and what is rejected.
 
-    A language written in one script gets its band from `languages` if it is listed there, and else
-    its script's band. With `min_documents` distinct texts that pass the word rules, the script's
-    band is tightened to `fence` interquartile ranges beyond the quartiles of the typical ones,
-    allowing `extra_fallback` more raw bytes and `spare_bits` less collision entropy than that.
-    Only the script limits how long tokens may be, since a text is not spoiled by being easier than
-    its neighbours. A short text's band is wider, by `noise` over the root of its word count.
+    A text gets the band of its language if `languages` lists one, and else that of its script.
+    `fertility_profile` shows what a corpus has, to choose such bands by. The vocabularies agree if
+    the byte tokens are at least `agreement` times as long as the pieces. A short text's band is
+    wider, by `noise` over the root of its word count.
     """
 
     pieces: str = "piece_bpe_32k.model"
@@ -94,11 +90,8 @@ class FertilityRules:
     min_words: int = 10
     max_repeat_percent: int = 20
     languages: Mapping[str, Band] = field(default_factory=dict)
-    min_documents: int = 20
-    fence: float = 3.0
-    noise: float = 1.5
-    extra_fallback: float = 0.05
-    spare_bits: float = 0.25
+    agreement: float = 0.95
+    noise: float = 1.0
 
 
 class Meter:
@@ -177,6 +170,8 @@ def measure_texts(
     * `collision_entropy`: minus the binary logarithm of the chance that two of the text's pieces,
       drawn without replacement, are equal. If none are, half a pair counts.
     * `script`, in which most of the text is written.
+
+    Texts are measured whole, an empty table gives no rows, and columns of these names are replaced.
     """
     files = map(read_vocabulary, (rules.pieces, rules.byte_tokens))
     meter = per_worker(docs.sparkSession, Meter, *files)
@@ -194,100 +189,62 @@ def judge_texts(
 
     `base_failed` says that there are too few words or too many repeated ones, as for a null or
     empty text. `reason` names the first rule that is broken, and is null if the row is kept. A
-    text must lie inside its band under both vocabularies. Rows without a language form a group of
-    their own in each script. Ids are only carried along. Every copy of a text gets a verdict, but
-    they count once towards the band of their group.
+    text of any length is judged whole, and must lie inside its band under both vocabularies. Every
+    row is judged by itself, also a repeated one or one without an id or a language. Other columns
+    are ignored, and an empty table gives no rows.
     """
-    named = F.lit(None) if language is None else F.col(language)
-    rows = docs.select(id, text, F.coalesce(named.cast("string"), F.lit("")))
     too_short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    rows = rows.toDF("id", "text", "language").withColumn("digest", F.xxhash64("text"))
-    measured = measure_texts(rows, rules).drop("text")
-    most_bits = F.log2(F.least("n_tokens", F.lit(ENTROPY_TOKENS)))
-    measured = measured.withColumn("entropy", F.try_divide("token_entropy", most_bits))
-    measured = checkpoint(measured.withColumn("base_failed", too_short | repetitive))
+    listed = _band_of("language", rules.languages)
+    bands = listed, _band_of("script", SCRIPT_BANDS), _band(ANY_SCRIPT)
+    rows = docs.select(id, text, _language(language)).toDF("id", "text", "language")
+    measured = measure_texts(rows, rules).withColumn("band", F.coalesce(*bands))
 
-    groups = Groups(measured, GROUP, ["id", "word_chars"])
-    learnt = groups.summary().join(_usual_ranges(measured, rules), list(GROUP), "left")
-    given = _band_of("language", rules.languages)
-    default = F.coalesce(_band_of("script", SCRIPT_BANDS), _band(ANY_SCRIPT))
+    band, (by_pieces, by_bytes) = F.col("band"), map(F.col, FERTILITIES)
     slack = 1 + rules.noise / F.sqrt(F.greatest("n_words", F.lit(1)))
-
-    def floor(name: str, usual: Column) -> Column:
-        return F.coalesce(given[name], F.greatest(default[name], usual))
-
-    def ceiling(name: str, usual: Column = F.lit(None)) -> Column:
-        return F.coalesce(given[name], F.least(default[name], usual))
-
-    def below(name: str, side: str) -> Column:
-        return F.col(name) * slack < floor(side, F.col(f"usual_{name}")[0])
-
-    most_bytes = ceiling("max_fallback", F.col("usual_fallback_share")[1] + rules.extra_fallback)
-    usual_bits = F.col("usual_collision_entropy")[0]
-    least_bits = floor("min_collision_entropy", usual_bits - rules.spare_bits)
-    by_pieces, by_bytes = FERTILITIES
+    most_bits = F.log2(F.least("n_tokens", F.lit(ENTROPY_TOKENS)))
+    # The lengths of the words cancel between the two vocabularies, and much of the noise with them.
+    agreeing = F.least(rules.agreement * by_pieces / F.sqrt(slack), band.doubtful)
     reason = (
         F.when(too_short, "too_short")
         .when(repetitive, "repetitive")
-        .when(F.col("fallback_share") / slack > most_bytes, "byte_fallback")
-        .when(below("entropy", "min_entropy"), "low_entropy")
-        .when(below(by_pieces, "low") | below(by_bytes, "low"), "short_tokens")
-        .when(F.greatest(*FERTILITIES) / slack > ceiling("high"), "long_tokens")
-        .when(F.col("collision_entropy") * slack < least_bits, "dominant_token")
+        .when(F.col("fallback_share") / slack > band.max_fallback, "byte_fallback")
+        .when(F.col("token_entropy") * slack < band.min_entropy * most_bits, "low_entropy")
+        .when(F.least(by_pieces, by_bytes) * slack < band.low, "short_tokens")
+        .when(by_bytes < agreeing, "short_tokens")
+        .when(F.greatest(by_pieces, by_bytes) / slack > band.high, "long_tokens")
+        .when(F.col("collision_entropy") * slack < band.min_collision_entropy, "dominant_token")
     )
-    return groups.join(learnt).select(
+    return measured.select(
         F.col("id").alias(id),
         *COUNTS,
         *RATIOS,
         "script",
-        "base_failed",
+        (too_short | repetitive).alias("base_failed"),
         reason.alias("reason"),
         reason.isNull().alias("kept"),
     )
 
 
-def _usual_ranges(measured: DataFrame, rules: FertilityRules) -> DataFrame:
-    """The fences `usual_<measure>` of each group that has enough distinct texts.
+def fertility_profile(
+    docs: DataFrame,
+    rules: FertilityRules = FertilityRules(),
+    text: str = "text",
+    language: str | None = "lang",
+) -> DataFrame:
+    """Per `language` and `script`: the 1st, 50th and 99th percentile of each ratio, to two places.
 
-    Junk moves a quartile as soon as it is a quarter of the texts, but the shortest range that holds
-    half of them stays with the majority. Texts within the fences of that half in every measure are
-    typical, and their quartiles give the final fences. So junk that stands out in one measure does
-    not widen the others. If too few texts are typical, the first fences stay.
+    All texts with enough words count, as `n_texts` says. A null language is a group of its own.
     """
+    rows = docs.select(text, _language(language)).toDF("text", "language")
+    measured = measure_texts(rows, rules).where(F.col("n_words") >= rules.min_words)
     # Rounding bounds the number of distinct values that the aggregates have to hold.
-    rounded = (F.round(name, 2).alias(name) for name in BANDED)
-    texts = measured.where(~F.col("base_failed")).select(*GROUP, "digest", *rounded).distinct()
-    groups = Groups(checkpoint(texts), GROUP, ["digest"])
-    rough = {f"rough_{name}": _fences(_shortest_half(name), rules.fence) for name in BANDED}
-    summary = groups.summary(enough=F.count("*") >= rules.min_documents, **rough).where("enough")
-    inside = (f"{name} BETWEEN rough_{name}[0] AND rough_{name}[1]" for name in BANDED)
-    typical = F.expr(" AND ".join(inside))
-
-    def usual(name: str) -> Column:
-        quartiles = F.percentile(F.when(typical, F.col(name)), [0.25, 0.75])
-        fences = F.when(F.count_if(typical) >= rules.min_documents, _fences(quartiles, rules.fence))
-        return fences.otherwise(F.first(f"rough_{name}")).alias(f"usual_{name}")
-
-    return groups.join(summary).groupBy(*GROUP).agg(*map(usual, BANDED))
-
-
-def _shortest_half(name: str) -> Column:
-    """An aggregate: the closest two percentiles that are 50 apart. The lowest pair wins a tie."""
-    points = F.percentile(name, [percent / 100 for percent in range(101)])
-    halves = F.zip_with(
-        F.slice(points, 1, 51),
-        F.slice(points, 51, 51),
-        lambda lower, upper: F.array(F.round(upper - lower, 6), lower, upper),
-    )
-    return F.slice(F.array_min(halves), 2, 2)
+    ranges = (F.percentile(F.round(name, 2), [0.01, 0.5, 0.99]).alias(name) for name in RATIOS)
+    return measured.groupBy("language", "script").agg(F.count("*").alias("n_texts"), *ranges)
 
 
-def _fences(ends: Column, fence: float) -> Column:
-    lower, upper = ends[0], ends[1]
-    spread = F.greatest(upper - lower, MIN_RELATIVE_SPREAD * upper)
-    reach = fence * F.least(spread, MAX_RELATIVE_SPREAD * upper)
-    return F.array(lower - reach, upper + reach)
+def _language(name: str | None) -> Column:
+    return (F.lit(None) if name is None else F.col(name)).cast("string")
 
 
 def _band(band: Band | None) -> Column:

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from lumatile.llm import queries
-from lumatile.llm.fertility import Band, FertilityRules, Meter, judge_texts
+from lumatile.llm.fertility import (
+    SCRIPT_BANDS,
+    Band,
+    FertilityRules,
+    Meter,
+    fertility_profile,
+    judge_texts,
+)
 from lumatile.llm.vocabularies import load_ranks, read_vocabulary
 from tests.llm.samples import ODD_TEXTS, awkward_text, documents, strings, with_clashing_columns
 from tests.support.compare import rows_of
@@ -88,7 +95,8 @@ def test_each_kind_of_spoiled_text_is_rejected_for_its_reason(spark):
         "repetitive": plain(20, 2) * 3,
         "byte_fallback": [word + "" for word in plain(200, 3)],
         "low_entropy": random.Random(4).choices(PLAIN_WORDS[:7], k=300),
-        "short_tokens": [word.upper() + "#%" for word in plain(200, 5)],
+        "dominant_token": [word.upper() + "#%" for word in plain(200, 5)],
+        "short_tokens": ["Q".join(word) for word in plain(200, 6)],
     }
     texts = [*spoiled.values(), None, *(plain(10 + 5 * seed, seed) for seed in range(60))]
     docs = with_clashing_columns(documents(spark, texts)).withColumn("lang", F.lit(None))
@@ -100,10 +108,8 @@ def test_each_kind_of_spoiled_text_is_rejected_for_its_reason(spark):
     assert rows_of(judge_texts(documents(spark, []), language=None)) == []
 
 
-@pytest.mark.parametrize(
-    "separator, reason", [("|", "dominant_token"), ("/", "dominant_token"), ("·", "short_tokens")]
-)
-def test_keyword_lists_are_told_from_prose_of_the_same_words(spark, corpus, separator, reason):
+@pytest.mark.parametrize("separator", "|/·")
+def test_keyword_lists_are_told_from_prose_of_the_same_words(spark, corpus, separator):
     good = "SELECT text FROM documents JOIN labels USING (doc_id) WHERE quality = 1 AND lang = 'en'"
     prose = [text for (text,) in corpus.sql(f"{good} ORDER BY doc_id").fetchall()]
     # These lists are made up for the test, from the longer words of the prose.
@@ -113,11 +119,11 @@ def test_keyword_lists_are_told_from_prose_of_the_same_words(spark, corpus, sepa
     judged = judge_texts(documents(spark, [*lists, *prose]), language=None)
     reasons = [row.reason for row in judged.orderBy("doc_id").collect()]
 
-    assert reasons[: len(lists)] == [reason] * len(lists)
+    assert reasons[: len(lists)] == ["dominant_token"] * len(lists)
     assert "dominant_token" not in reasons[len(lists) :]
 
 
-def test_a_band_comes_from_the_list_or_the_language_or_the_script(spark):
+def test_a_band_comes_from_the_list_or_else_the_script(spark):
     # These texts are made up for the test, the odd and the clipped ones corrupted on purpose.
     odd = [[f"{word[::-1]}qx{i % 10}" for i, word in enumerate(plain(300, n))] for n in range(25)]
     odd = list(map(" ".join, odd))
@@ -128,7 +134,7 @@ def test_a_band_comes_from_the_list_or_the_language_or_the_script(spark):
     rows += [(105, clipped, "plain"), (106, clipped, "few")]
     rows += [(200 + n, " ".join(plain(300, n)), "plain") for n in range(25)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    languages = {"listed": Band(2.5, 3, 0), "lenient": Band(1, 3, 0)}
+    languages = {"listed": Band(2.5, 3, 0), "lenient": Band(1, 3, 0), "plain": Band(3, 7, 0)}
     judged = judge_texts(docs, FertilityRules(languages=languages, noise=0))
     assert rows_of(judged.where("NOT kept"), "doc_id", "reason") == [
         *((i, "short_tokens") for i in range(len(odd))),
@@ -152,6 +158,31 @@ def test_junk_is_rejected_however_many_of_its_kind_there_are(spark, alphabet, re
     assert verdicts == {(n, reason): n for n in (19, 20, 200)}
 
 
+def test_a_text_gets_the_same_verdict_in_a_language_of_any_size(spark, corpus):
+    joined = "FROM documents JOIN labels USING (doc_id) ORDER BY doc_id"
+    labelled = corpus.sql(f"SELECT text, quality {joined}").fetchall()
+    good = [text for text, quality in labelled if quality == 1]
+    judged_ones = [text for text, quality in labelled if quality == 0][::4] + good[:5]
+    rows = [
+        (n if place == 0 else None, text, f"{n} among {size}")
+        for n, own in enumerate(judged_ones)
+        for size in (1, 19, 20, 200)
+        for place, text in enumerate([own, *good[5 : 4 + size]])
+    ]
+    judged = judge_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    verdicts = Counter((row.doc_id, row.reason) for row in judged.where("doc_id >= 0").collect())
+    assert set(verdicts.values()) == {4}
+    assert {reason for _, reason in verdicts} >= {None, "dominant_token", "short_tokens"}
+
+
+def test_the_profile_shows_each_languages_ranges(spark, measure):
+    texts = [" ".join(plain(50, seed)) for seed in range(5)]
+    docs = documents(spark, [*texts, None]).withColumn("lang", F.lit(None))
+    (profile,) = fertility_profile(docs).collect()
+    middle = sorted(round(row[6], 2) for row in measure(texts))[2]
+    assert profile[:3] == (None, "Latin", 5) and profile.chars_per_piece[1] == middle
+
+
 def test_a_crowd_of_junk_does_not_loosen_the_band(spark, corpus):
     english = "FROM documents LEFT JOIN labels USING (doc_id) WHERE lang = 'en' ORDER BY doc_id"
     texts, quality = zip(*corpus.sql(f"SELECT text, quality {english}").fetchall())
@@ -183,15 +214,27 @@ def test_a_crowd_of_junk_does_not_loosen_the_band(spark, corpus):
         assert rejected[f"{name}/crowd"] >= 0.9 * len(crowd), name
 
 
+def inside_its_band(row) -> bool:
+    band, slack = SCRIPT_BANDS[row.script], 1 + row.n_words**-0.5
+    pieces, by_bytes = row.chars_per_piece, row.chars_per_byte_token
+    return (
+        all(band.low / slack <= length <= band.high * slack for length in (pieces, by_bytes))
+        and row.fallback_share <= band.max_fallback * slack
+        and row.token_entropy / log2(min(row.n_tokens, 256)) >= band.min_entropy / slack
+        and row.collision_entropy >= band.min_collision_entropy / slack
+        and (by_bytes >= band.doubtful or by_bytes / pieces >= 0.95 / slack**0.5)
+    )
+
+
 def test_the_query_counts_exactly_and_keeps_good_prose(spark, corpus_dir, corpus, corpus_texts):
     rows = queries.fertility_verdicts(spark, corpus_dir).orderBy("doc_id").collect()
     expected = [(doc_id, *word_counts(text)) for doc_id, text in sorted(corpus_texts.items())]
     assert [row[:6] for row in rows] == expected
     for row in rows:
         assert row.base_failed == (row.n_words < 10 or 5 * row.n_repeat_words > row.n_words)
-        assert not (row.base_failed and row.kept)
+        assert row.kept == (not row.base_failed and inside_its_band(row))
 
     truth = dict(corpus.sql("SELECT doc_id, quality FROM labels").fetchall())
     verdicts = Counter((truth.get(row.doc_id), row.kept) for row in rows if not row.base_failed)
     assert verdicts[1, False] < 0.01 * verdicts[1, True] and verdicts[0, False] > 5
-    assert verdicts[0, False] > 3 * verdicts[0, True]
+    assert verdicts[0, False] > 9 * verdicts[0, True]
