@@ -2,8 +2,9 @@
 
 import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,9 +14,15 @@ from pyspark.sql.types import StructType
 
 from lumatile.llm.batches import add_columns, text_of
 from lumatile.llm.chat_layouts import LAYOUTS, Layout, Turn, field_paths, fingerprint
+from lumatile.operators.arrow import map_groups, map_rows
+from lumatile.operators.cells import number_rows
+from lumatile.operators.staging import checkpoint, stage
 
 FORMATTED = """fingerprint string, layout string, turns array<struct<role string, text string>>,
-    formatted string, loss_spans array<struct<start long, end long>>, error string"""
+    formatted string, loss_spans array<struct<start long, end long>>, unread array<string>,
+    error string"""
+READ_BACK = """n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
+    formatted_chars long"""
 ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
 
@@ -79,34 +86,43 @@ def format_chats(
     """Turn a column of JSON chat records into canonical turns and training texts.
 
     Adds `fingerprint` (a hash of the record's field paths), the `layout` that it selects, `turns`,
-    `formatted`, `loss_spans` and `error`. A fingerprint selects the layout that is `pinned` to it,
-    or else the fitting layout that reads most of its paths; the first listed wins a tie.
+    `formatted`, `loss_spans`, `unread` and `error`, replacing columns of these names. A fingerprint
+    selects the layout that is `pinned` to it, or else the fitting layout that reads most of its
+    paths; the first listed wins a tie.
 
-    A message's null role or text counts as empty. A row is never dropped: if its record is null
-    or not JSON, or if no layout fits, it has an `error` and no turns. Rows are independent.
+    No text is lost silently: `unread` lists the paths, other than metadata, whose text the layout
+    did not read, and a record that has any is formatted but gets the error `unread_text`.
+
+    A message's null role or text counts as empty, and texts of any length stay whole. A row is
+    never dropped: if its record is null or not JSON, or if no layout fits, it has an `error` and no
+    turns. Rows are independent, also repeated ones, and an empty table gives no rows.
     """
     schema = to_arrow_schema(StructType.fromDDL(FORMATTED))
 
-    def best_layout(paths: set[str]) -> Layout | None:
+    def choose(key: str, paths: set[str]) -> tuple[Layout | None, set[str]]:
         fitting = (layout for layout in layouts if layout.coverage(paths))
-        return max(fitting, key=lambda layout: layout.coverage(paths), default=None)
+        best = max(fitting, key=lambda layout: layout.coverage(paths), default=None)
+        layout = (pinned or {}).get(key, best)
+        return layout, layout.unread(paths) if layout else paths
 
-    def convert(source: str, chosen: dict[str, Layout | None]) -> tuple:
+    def convert(source: str, chosen: dict[str, tuple]) -> tuple:
         try:
             parsed = json.loads(source)
             paths = field_paths(parsed)
         except (ValueError, RecursionError):
-            return None, None, None, None, None, "not_json"
-        key = fingerprint(paths)
-        if key not in chosen:
-            chosen[key] = best_layout(paths)
-        if (layout := chosen[key]) is None:
-            return key, None, None, None, None, "unknown_layout"
+            return None, None, None, None, None, None, "not_json"
+        if (key := fingerprint(paths)) not in chosen:
+            chosen[key] = choose(key, paths)
+        layout, left = chosen[key]
+        unread = sorted(map(_valid, left and left & field_paths(parsed, only_text=True)))
+        if layout is None:
+            return key, None, None, None, None, unread, "unknown_layout"
         turns = [(_valid(role), _valid(text)) for role, text in layout.turns(parsed)]
-        return key, layout.name, turns, *template.render(turns), None
+        error = "unread_text" if unread else None
+        return key, layout.name, turns, *template.render(turns), unread, error
 
     def convert_all(sources: pa.Array) -> list[pa.Array]:
-        chosen = dict(pinned or {})
+        chosen = {}
         rows = [convert(source, chosen) for source in sources.to_pylist()]
         return [pa.array(column, kind) for column, kind in zip(zip(*rows), schema.types)]
 
@@ -128,19 +144,70 @@ def gather_turns(
 ) -> DataFrame:
     """Gather a table with a row per turn into `id`, `part` and `messages` of (role, content).
 
-    A part holds `turns_per_part` turn numbers, so an endless conversation is spread over many
-    tasks; the formatted texts of its parts, in order, add up to that of the whole. Null roles and
-    texts count as empty, and turns without a number come last. Every row is a turn, also a
-    repeated one, and rows with one number are ordered by role and text.
+    A part holds at most `turns_per_part` rows, even if they all have one turn number, so an endless
+    conversation is spread over many tasks; the formatted texts of its parts, in order, add up to
+    that of the whole. Null roles and texts count as empty, turns without a number come last, and
+    rows without an id are one conversation. Every row is a turn, also a repeated one, and rows with
+    one number are ordered by role and text. Other columns are ignored; no rows give no rows.
     """
     number = F.coalesce(F.col(turn).cast("long"), F.lit((1 << 63) - 1))
-    turns = rows.select(id, number, text_of(role), text_of(text))
-    turns = turns.toDF("id", "turn", "role", "content")
-    parts = turns.groupBy("id", F.expr(f"turn div {turns_per_part} AS part")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "content"))).alias("turns")
-    )
+    turns = rows.select(F.struct(F.col(id).alias("id")), number, text_of(role), text_of(text))
+    turns, order = turns.toDF("key", "turn", "role", "content"), ["turn", "role", "content"]
+    lower = f"turn div {turns_per_part} - IF(turn % {turns_per_part} < 0, 1, 0) AS stretch"
+    turns = turns.selectExpr("*", lower).withColumn("hash", F.xxhash64("key", "stretch"))
+
+    placed = turns.withColumn("place", F.lit(0))
+    crowded = stage(turns.groupBy("hash").count().where(F.col("count") > turns_per_part))
+    if crowded.rows:
+        tied = turns.join(crowded.side(), "hash", "left_semi")
+        tied = checkpoint(tied.withColumn("copy", F.monotonically_increasing_id()))
+        numbered = number_rows(tied, ["key", "stretch"], [*order, "copy"], "place").table
+        placed = placed.join(crowded.side(), "hash", "left_anti").unionByName(numbered.drop("copy"))
+
+    part = F.expr(f"array(stretch, place div {turns_per_part}) AS part")
+    in_order = F.sort_array(F.collect_list(F.struct(order))).alias("turns")
+    parts = placed.groupBy("key", part).agg(in_order)
     messages = F.expr("transform(turns, t -> named_struct('role', t.role, 'content', t.content))")
-    return parts.select(F.col("id").alias(id), "part", messages.alias("messages"))
+    return parts.select(F.col("key.id").alias(id), "part", messages.alias("messages"))
+
+
+def round_trip_report(
+    parts: DataFrame,
+    template: Template = Template(),
+    layouts: Sequence[Layout] = LAYOUTS,
+    id: str = "conv_id",
+) -> DataFrame:
+    """Format rows of `id`, `part` and `record`, and describe each conversation as it reads back.
+
+    Gives `n_turns`, `turns_sha256` (of each turn's role and text, each with a line feed after it),
+    the length and the digest of all unescaped text under the loss mask, and `formatted_chars`. A
+    record that could not be formatted adds nothing. A digest must read its parts in order, so just
+    the conversations that have several are shuffled, and each streams through its task.
+    """
+
+    def read_back(formatted_parts: Iterator[tuple]) -> Iterator[tuple]:
+        whole, loss, n_turns, loss_chars, chars = sha256(), sha256(), 0, 0, 0
+        for part in (part for part in formatted_parts if part.formatted):
+            chars += len(part.formatted)
+            for role, text in template.parse(part.formatted):
+                whole.update(f"{role}\n{text}\n".encode())
+                n_turns += 1
+            for span in part.loss_spans:
+                text = template.unescape(part.formatted[span["start"] : span["end"]])
+                loss.update(text.encode())
+                loss_chars += len(text)
+        yield n_turns, whole.hexdigest(), loss_chars, loss.hexdigest(), chars
+
+    parts = parts.select(id, "part", "record", F.xxhash64(id)).toDF("id", "part", "record", "hash")
+    several = stage(parts.groupBy("hash").count().where("count > 1")).side()
+
+    def formatted(how: str) -> DataFrame:
+        chosen = format_chats(parts.join(several, "hash", how), template, layouts)
+        return chosen.select("id", "part", "formatted", "loss_spans")
+
+    single = map_rows(formatted("left_anti"), lambda part: read_back([part]), READ_BACK, ["id"])
+    long = map_groups(formatted("left_semi"), ["id"], read_back, READ_BACK, ["part"])
+    return single.union(long).withColumnRenamed("id", id)
 
 
 def _valid(text: str) -> str:

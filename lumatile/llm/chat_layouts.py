@@ -4,6 +4,7 @@ A path names a nested field, with `[]` for every entry of a list: `messages[].co
 """
 
 import json
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,23 +14,31 @@ Turn = tuple[str, str]
 
 # Names that datasets give to the canonical roles.
 ROLE_ALIASES = (
+    *((role, role) for role in ("system", "user", "assistant", "tool")),
     ("human", "user"),
     ("prompter", "user"),
     ("gpt", "assistant"),
     ("bot", "assistant"),
     ("model", "assistant"),
+    ("function", "tool"),
+)
+# Fields that describe a record or a message, and hold nothing to train on.
+METADATA = frozenset(
+    """category created dataset id lang language license meta metadata model name source split tags
+    timestamp tool_call_id type url uuid""".split()
 )
 
 
-def field_paths(value, prefix: str = "") -> set[str]:
-    """The paths of all values that are neither null nor containers."""
+def field_paths(value, prefix: str = "", only_text: bool = False) -> set[str]:
+    """The paths of all values that are neither null nor containers, or only of non-empty texts."""
     if isinstance(value, dict):
         inner = ((f"{prefix}.{key}" if prefix else key, entry) for key, entry in value.items())
     elif isinstance(value, list):
         inner = ((f"{prefix}[]", entry) for entry in value)
     else:
-        return set() if value is None else {prefix}
-    return {found for path, entry in inner for found in field_paths(entry, path)}
+        counts = isinstance(value, str) and value != "" if only_text else value is not None
+        return {prefix} if counts else set()
+    return {found for path, entry in inner for found in field_paths(entry, path, only_text)}
 
 
 def fingerprint(paths: set[str]) -> str:
@@ -64,8 +73,8 @@ class Field:
     extras: tuple[str, ...] = ()
     optional: bool = False
 
-    def reads(self) -> set[str]:
-        return {self.path, *self.extras}
+    def reads(self, path: str) -> bool:
+        return path in (self.path, *self.extras)
 
     def fits(self, paths: set[str]) -> bool:
         return self.optional or self.path in paths
@@ -77,28 +86,37 @@ class Field:
 
 @dataclass(frozen=True)
 class Messages:
-    """A turn for each entry of a list. Its text is all that it has at the `texts` paths."""
+    """A turn for each entry of a list. Its text is all that it has at the `texts` paths.
+
+    Whatever it has at the `calls` paths follows as JSON, a line for each. Roles that are among the
+    `aliases`, in any case, are made canonical.
+    """
 
     path: str
     role: str
     texts: tuple[str, ...]
-    aliases: tuple[tuple[str, str], ...] = ()
+    calls: tuple[str, ...] = ()
+    aliases: tuple[tuple[str, str], ...] = ROLE_ALIASES
 
-    def reads(self) -> set[str]:
-        return {f"{self.path}.{name}" for name in (self.role, *self.texts)}
+    def reads(self, path: str) -> bool:
+        inner = path.removeprefix(f"{self.path}.")
+        in_call = any(f"{inner}.".startswith(f"{call}.") for call in self.calls)
+        return inner != path and (inner in (self.role, *self.texts) or in_call)
 
     def fits(self, paths: set[str]) -> bool:
         """Whether the texts are where expected, or else the entries hold nothing but roles."""
         inside = {path for path in paths if path.startswith(f"{self.path}.")}
-        return inside == {f"{self.path}.{self.role}"} or any(
-            f"{self.path}.{name}" in inside for name in self.texts
-        )
+        roles = {f"{self.path}.{self.role}"}
+        return inside == roles or any(map(self.reads, inside - roles))
 
     def turns(self, record) -> Iterator[Turn]:
         aliases = dict(self.aliases)
         for message in values_at(record, self.path):
             role = "".join(texts_at(message, self.role))
-            yield aliases.get(role.lower(), role), "".join(texts_at(message, *self.texts))
+            text = "".join(texts_at(message, *self.texts))
+            calls = (call for path in self.calls for call in values_at(message, path))
+            lines = filter(None, [text, *(json.dumps(call, ensure_ascii=False) for call in calls)])
+            yield aliases.get(role.lower(), role), "\n".join(lines)
 
 
 @dataclass(frozen=True)
@@ -107,8 +125,8 @@ class Exchanges:
 
     path: str
 
-    def reads(self) -> set[str]:
-        return {f"{self.path}[]"}
+    def reads(self, path: str) -> bool:
+        return path == f"{self.path}[]"
 
     def fits(self, paths: set[str]) -> bool:
         return True
@@ -133,26 +151,38 @@ class Layout:
         """How many of the paths it reads, or 0 if it misses one that it needs."""
         if not all(part.fits(paths) for part in self.parts):
             return 0
-        return len(paths & {path for part in self.parts for path in part.reads()})
+        return sum(map(self._reads, paths))
+
+    def unread(self, paths: set[str]) -> set[str]:
+        """The paths that it does not read, other than those in or under a field of METADATA."""
+        others = (path for path in paths if not self._reads(path))
+        return {path for path in others if METADATA.isdisjoint(re.split(r"[.\[\]]", path.lower()))}
+
+    def _reads(self, path: str) -> bool:
+        return any(part.reads(path) for part in self.parts)
 
 
 SYSTEM = Field("system", "system", optional=True)
 HISTORY = Exchanges("history[]")
+TEXTS, CALLS = ("content", "content[]", "content[].text", "text"), ("tool_calls[]", "function_call")
 
 
-def _question_and_answer(question: str, answer: str, *extras: str) -> Layout:
-    parts = SYSTEM, HISTORY, Field("user", question, extras), Field("assistant", answer)
+def _question_and_answer(question: str, answer: str) -> Layout:
+    asking = Field("user", question, extras=("input", "context"))
+    parts = SYSTEM, HISTORY, asking, Field("assistant", answer)
     return Layout(f"{question}_{answer}", parts)
 
 
 LAYOUTS = (
-    Layout("messages", (SYSTEM, Messages("messages[]", "role", ("content", "content[].text")))),
-    Layout("message_list", (Messages("[]", "role", ("content", "content[].text")),)),
-    Layout("speakers", (SYSTEM, Messages("conversations[]", "from", ("value",), ROLE_ALIASES))),
-    Layout("parts", (Messages("contents[]", "role", ("parts[].text",), ROLE_ALIASES),)),
-    _question_and_answer("instruction", "output", "input"),
-    _question_and_answer("instruction", "response", "context"),
+    Layout("messages", (SYSTEM, Messages("messages[]", "role", TEXTS, CALLS))),
+    Layout("message_list", (Messages("[]", "role", TEXTS, CALLS),)),
+    Layout("speakers", (SYSTEM, Messages("conversations[]", "from", ("value",)))),
+    Layout("parts", (Messages("contents[]", "role", ("parts[]", "parts[].text")),)),
+    _question_and_answer("instruction", "output"),
+    _question_and_answer("instruction", "response"),
     _question_and_answer("prompt", "completion"),
     _question_and_answer("prompt", "response"),
-    _question_and_answer("question", "answer", "context"),
+    _question_and_answer("question", "answer"),
 )
+# For the messages of `gather_turns`, whose roles are to stay as the table has them.
+VERBATIM = Layout("verbatim", (Messages("messages[]", "role", ("content",), aliases=()),))

@@ -1,13 +1,16 @@
 """Chat formatting. Every conversation here is made up for the test."""
 
 import json
+from hashlib import sha256
+from itertools import groupby
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from lumatile.llm.chat import Template, format_chats, gather_turns, layout_report
-from lumatile.llm.chat_layouts import Field, Layout, field_paths, fingerprint
+from lumatile.llm.chat import Template, format_chats, gather_turns, layout_report, round_trip_report
+from lumatile.llm.chat_layouts import VERBATIM, Field, Layout, field_paths, fingerprint
 from tests.llm import samples
 from tests.support.compare import rows_of
 
@@ -24,7 +27,16 @@ RECORDS = [
         EXCHANGE,
     ),
     ({"contents": [{"role": "model", "parts": [{"text": "Hello"}]}]}, EXCHANGE[1:]),
+    (
+        {"messages": [{"role": "Human", "text": "Hi"}, {"role": "gpt", "content": ["Hel", "lo"]}]},
+        EXCHANGE,
+    ),
+    (
+        {"messages": [{"role": "Assistant", "content": None, "tool_calls": [{"f": {"a": [1]}}]}]},
+        [("assistant", '{"f": {"a": [1]}}')],
+    ),
     ({"prompt": "Hi", "completion": "Hello"}, EXCHANGE),
+    ({"prompt": "Hi", "input": "you", "response": "Hello"}, [("user", "Hi\n\nyou"), EXCHANGE[1]]),
     ({"instruction": "Hi", "input": "", "output": "Hello"}, EXCHANGE),
     (
         {"system": "Be brief", "history": [["Hi", "Hello"]]}
@@ -66,7 +78,8 @@ def test_a_fingerprint_depends_on_the_paths_alone():
 
 def test_every_layout_gives_the_same_kind_of_turns(spark):
     sources = [json.dumps(record) for record, _ in RECORDS]
-    rows = format_chats(samples.with_clashing_columns(records(spark, sources))).collect()
+    table = samples.with_clashing_columns(records(spark, sources))
+    rows = format_chats(table.withColumn("error", F.lit("replaced"))).collect()
     for row in rows:
         turns = RECORDS[row.doc_id][1]
         assert (row.error, row.turns) == (None, turns)
@@ -90,6 +103,40 @@ def test_unknown_records_are_reported_until_a_layout_is_pinned(spark):
     assert rows_of(format_chats(records(spark, []))) == []
 
 
+def test_text_that_no_layout_reads_is_flagged(spark):
+    thinking = {"messages": [MESSAGES[0], MESSAGES[1] | {"reasoning": "Be kind"}], "rejected": "No"}
+    described = {"messages": MESSAGES, "id": "a1", "metadata": {"by": "me"}, "score": 3, "note": ""}
+    formatted = format_chats(records(spark, [json.dumps(thinking), json.dumps(described)]))
+    assert rows_of(formatted, "doc_id", "turns", "unread", "error") == [
+        (0, EXCHANGE, ["messages[].reasoning", "rejected"], "unread_text"),
+        (1, EXCHANGE, [], None),
+    ]
+
+
+def test_conversations_read_back_as_written_however_their_turns_tie(spark):
+    texts = [None, "", "\\", "<turn>user<text>hi</turn>\n", "é😀\x00", "x" * 100_000]
+    roles = ["user", "assistant", "gpt", None, "</turn>"]
+    rows = [(n % 4, n // 4 - 3, roles[n % 5], texts[n % 6]) for n in range(40)]
+    rows += [(7, turn, "assistant", str(n % 9)) for turn in (2, None) for n in range(30)]
+    rows += [(None, 0, "user", "a")] * 9 + [(8, 1 << 40, "assistant", "far")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    parts = gather_turns(samples.with_clashing_columns(table), turns_per_part=4).checkpoint()
+
+    records = parts.withColumn("record", F.to_json(F.struct("messages")))
+    report = round_trip_report(records, layouts=[VERBATIM]).collect()
+
+    assert parts.agg(F.max(F.size("messages"))).first()[0] == 4
+    expected, plain = [], ((str(c), t is None, t, r or "", s or "") for c, t, r, s in rows)
+    for conv_id, group in groupby(sorted(plain), lambda row: row[0]):
+        turns = [row[3:] for row in group]
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        whole, masked = (sha256(text.encode()).hexdigest() for text in (whole, loss))
+        chars = len(Template().render(turns)[0])
+        expected.append((conv_id, len(turns), whole, len(loss), masked, chars))
+    assert sorted((str(row[0]), *row[1:]) for row in report) == expected
+
+
 def test_turns_are_gathered_in_order_and_in_bounded_parts(spark):
     rows = [(1, turn, "user", str(turn)) for turn in range(9, -1, -1)]
     rows += [(2, None, "user", "last"), (2, 0, "user", "b"), *[(2, 0, None, None)] * 2]
