@@ -6,8 +6,9 @@ Long outputs, such as texts and token ids, are reported by their digests.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumatile.llm import bpe
+from lumatile.llm import bpe, pieces
 from lumatile.llm.classifier import QualityModel, fit_quality_model
+from lumatile.llm.divergence import source_divergence
 from lumatile.llm.embeddings import near_duplicate_vectors
 from lumatile.llm.fertility import RATIOS, judge_texts
 from lumatile.llm.jaccard import jaccard_join
@@ -23,6 +24,7 @@ MIN_QUALITY = 0.3
 FOLDS = 5
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PACKING_VOCABULARY = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
 SHARDS = 40
 RECORD_OVERHEAD = 16
@@ -60,12 +62,22 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the text decoded from them."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return bpe.round_trip(docs, BYTE_VOCABULARY).select(
-        "doc_id",
+    return bpe.round_trip(docs, BYTE_VOCABULARY).select("doc_id", *_token_digests())
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same under a SentencePiece model, with how many bytes of the text its pieces span."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    spanned = F.expr("greatest(element_at(ends, -2) - element_at(starts, 2), 0) AS spanned_bytes")
+    return pieces.round_trip(docs, PIECE_MODEL).select("doc_id", *_token_digests(), spanned)
+
+
+def _token_digests() -> list[Column]:
+    return [
         F.expr(f"octet_length(ids) div {ID_BYTES} AS n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    ]
 
 
 def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,3 +148,8 @@ def fertility_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's links and component at a cosine of 0.93 within its label."""
     return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every source is from the others of its language, and its 200 most telling terms."""
+    return source_divergence(read_corpus_table(spark, data_dir, "documents"))

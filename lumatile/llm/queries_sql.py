@@ -1,4 +1,4 @@
-"""DuckDB SQL that states, by brute force, what the deduplication queries return."""
+"""DuckDB SQL that states, by brute force, what the deduplication and audit queries return."""
 
 WORDS = r"""
 words AS (
@@ -72,3 +72,40 @@ SELECT vec_id, coalesce(n, 0) AS n_links, coalesce(root, vec_id) AS component_id
        vec_id = component_id AS kept
 FROM embeddings LEFT JOIN roots ON roots.id = vec_id LEFT JOIN counts ON counts.id = vec_id
 """
+
+SOURCE_AUDIT = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               AS text
+    FROM documents
+),
+terms AS MATERIALIZED (
+    SELECT doc, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+),
+kept AS (
+    SELECT lang, term, 1 + 1000000000 * n // sum(n) OVER (PARTITION BY lang) AS q
+    FROM (SELECT lang, term, count(*)::HUGEINT + 1 AS n FROM terms
+          GROUP BY ALL HAVING count(DISTINCT doc) >= 3)
+),
+shares AS MATERIALIZED (
+    SELECT *, 1 + 1000000000 * n // sum(n) OVER (PARTITION BY lang, source) AS p
+    FROM (SELECT lang, source, term, q, count(doc)::HUGEINT + 1 AS n
+          FROM (SELECT DISTINCT lang, source FROM docs) LEFT JOIN kept USING (lang)
+          LEFT JOIN terms USING (lang, source, term) GROUP BY ALL)
+),
+items AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item,
+           sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b
+      ON a.lang = b.lang AND a.term IS NOT DISTINCT FROM b.term AND a.source != b.source
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 1 AND p > q
+)
+SELECT * REPLACE (value::BIGINT AS value),
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 200
+"""
