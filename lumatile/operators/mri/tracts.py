@@ -117,7 +117,9 @@ def _tracts(field: _Field, seeds: np.ndarray, tracer: Tracer) -> Iterator[tuple]
         yield *seed.tolist(), len(tract) - 1, len(back), total / len(tract), tract
 
 
-def _follow(field: _Field, voxel: np.ndarray, signs: np.ndarray, tracer: Tracer) -> list[np.ndarray]:
+def _follow(
+    field: _Field, voxel: np.ndarray, signs: np.ndarray, tracer: Tracer
+) -> list[np.ndarray]:
     """Advance all paths in step. Gives the path, the point and the voxel of every step taken."""
     path, point = np.arange(len(voxel)), field.places[voxel].astype(float)
     heading, steps = signs * field.directions[voxel], []

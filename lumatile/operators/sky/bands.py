@@ -15,8 +15,8 @@ def measure_bands(coadds: DataFrame, sky: SkyMap, detector: Detector = Detector(
     """One row per source and band that covers any of it, from patch tiles with a `band`.
 
     A pixel belongs to a source if it is significant in any band. `area`, `cx` and `cy` are the
-    source's over all bands. `n_pixels`, `flux` and `flux_err` are the band's own, however faint, and
-    `detected` says whether it would have shown the source by itself.
+    source's over all bands. `n_pixels`, `flux` and `flux_err` are the band's own, however faint,
+    and `detected` says whether it would have shown the source by itself.
     """
     filtered = checkpoint(filter_patches(coadds, sky, detector, ["band"]))
     cells = filtered.selectExpr("band", f"inline(arrays_zip({', '.join(SKY_PIXEL)}, snr))")

@@ -93,7 +93,8 @@ def repair_cosmic_rays(
         yield image, raw.mask | COSMIC_RAY * is_hit, list(listed)
 
     carried = [name for name in exposures.columns if name not in ("image", "mask", "hits")]
-    return map_rows(exposures, repair, f"{plane_ddl(exposures, ['image', 'mask'])}, {HITS}", carried)
+    planes = plane_ddl(exposures, ["image", "mask"])
+    return map_rows(exposures, repair, f"{planes}, {HITS}", carried)
 
 
 def hit_list(repaired: DataFrame) -> DataFrame:

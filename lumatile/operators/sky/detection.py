@@ -152,7 +152,7 @@ def unite_labels(labelled: DataFrame) -> DataFrame:
 def filter_patches(
     coadd: DataFrame, sky: SkyMap, detector: Detector, apart: Sequence[str], side: int = TILE_SIDE
 ) -> DataFrame:
-    """The inner pixels of patch tiles with their snr, as arrays, for each value of `apart` alone."""
+    """The inner pixels of patch tiles with their snr, as arrays, for each value of `apart`."""
     halo = detector.radius
 
     def run(parts):
@@ -166,7 +166,8 @@ def filter_patches(
         yield [values[own] for values in (x, y, v, variance, snr)]
 
     returns = f"{PIXEL_ARRAYS}, snr array<double>"
-    return map_groups(_tiles_of_patches(coadd, sky, side, halo, apart), [*apart, *TILE], run, returns)
+    tiles = _tiles_of_patches(coadd, sky, side, halo, apart)
+    return map_groups(tiles, [*apart, *TILE], run, returns)
 
 
 def _in_tiles(boxes: DataFrame, corner: str, length: int, side: int, halo: int) -> DataFrame:

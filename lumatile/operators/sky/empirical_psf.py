@@ -266,6 +266,7 @@ def _disc(source: Source, radius: int, shape: tuple) -> tuple[tuple, np.ndarray]
     """A square around a source in an image with a stamp's margin, and where the source shines."""
     cy, cx = centre = source.cy + STAMP_RADIUS, source.cx + STAMP_RADIUS
     nearest = (floor(c - STAMP_RADIUS + 0.5) + STAMP_RADIUS for c in centre)
-    window = tuple(slice(max(c - radius, 0), min(c + radius + 1, n)) for c, n in zip(nearest, shape))
+    limits = zip(nearest, shape, strict=True)
+    window = tuple(slice(max(c - radius, 0), min(c + radius + 1, n)) for c, n in limits)
     y, x = np.ogrid[window]
     return window, np.hypot(y - cy, x - cx) <= _reach(source)

@@ -53,7 +53,8 @@ def share_flux(
         cut=F.expr("count_if(n_children > 1 AND last_x + last_y > 0)"),
     )
     blends = sources.table.where("n_children > 1").select("source_id", "n_children", "load", *FRAME)
-    framed = spread_join(pixels, Staged(blends, sources.metrics["blends"], {}), ["source_id"], PLACE)
+    blends = Staged(blends, sources.metrics["blends"], {})
+    framed = spread_join(pixels, blends, ["source_id"], PLACE)
     cells = _by_cell(framed, 2, ["grid_x", "grid_y", "v", "variance"], "n_children", *FRAME)
     cells = cells.where("n_own > 0")
     peaks = framed.where("is_peak").selectExpr("source_id", *PLACE, *FRAME, "0D AS amplitude")
@@ -91,7 +92,8 @@ def nonnegative_fit(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
         amplitudes = np.zeros(n)
         amplitudes[free] = np.linalg.solve(gram[np.ix_(free, free)], moments[free])
         rounding = 1e-13 * (gram @ np.abs(amplitudes) + np.abs(moments))
-        wrong = np.flatnonzero(np.where(free, amplitudes < 0, moments - gram @ amplitudes > rounding))
+        wanting = moments - gram @ amplitudes > rounding
+        wrong = np.flatnonzero(np.where(free, amplitudes < 0, wanting))
         if not wrong.size:
             return amplitudes / scale
         fewest, tries = (wrong.size, 0) if wrong.size < fewest else (fewest, tries + 1)
@@ -163,7 +165,8 @@ def _settle(cells: DataFrame, peaks: DataFrame) -> DataFrame:
         fits = map_rows(chosen, refit, returns, ["source_id"])
         step = peaks.join(fits, ["source_id", *PLACE], "left")
         step = stage(step, moved=F.count_if("moved"))
-        peaks = step.table.withColumn("amplitude", F.coalesce("fitted", "amplitude")).select(columns)
+        newest = F.coalesce("fitted", "amplitude")
+        peaks = step.table.withColumn("amplitude", newest).select(columns)
         quiet = 0 if step.metrics["moved"] else quiet + 1
         if quiet == len(COLOURS):
             return peaks

@@ -119,7 +119,7 @@ def stitch_patches(pixels: DataFrame, sky: SkyMap) -> DataFrame:
 
 @dataclass(frozen=True)
 class PatchTiling:
-    """The sky grid in square tiles of a side up to `longest`, none of which straddles two patches."""
+    """The sky grid in square tiles of a side up to `longest`, each within one patch."""
 
     sky: SkyMap
     longest: int
@@ -133,11 +133,12 @@ class PatchTiling:
         return -(-self.sky.patch_size // self.per_patch)
 
     def deal(self, cells: DataFrame, halo: int) -> DataFrame:
-        """Repeat grid cells for each tile_x, tile_y whose halo they touch, with their x, y there."""
+        """Repeat grid cells for each tile_x, tile_y whose halo they touch, with x and y there."""
         size, n = self.sky.patch_size, self.per_patch
         for axis in "xy":
             ends = f"greatest(grid_{axis} - {halo}, 0)", f"(grid_{axis} + {halo})"
-            first, last = (f"int({e} div {size} * {n} + {e} % {size} div {self.side})" for e in ends)
+            number = f"int({{0}} div {size} * {n} + {{0}} % {size} div {self.side})"
+            first, last = map(number.format, ends)
             start = f"tile_{axis} div {n} * {size} + tile_{axis} % {n} * {self.side}"
             cells = cells.selectExpr("*", f"explode(sequence({first}, {last})) AS tile_{axis}")
             cells = cells.selectExpr("*", f"grid_{axis} - ({start}) AS {axis}")
@@ -159,5 +160,6 @@ class PatchTiling:
             common = np.minimum(np.add(origin, shape), np.add(piece.origin, piece.shape)) - low
             if common.min() > 0:
                 canvas = np.full((self.side, self.side), np.nan)
-                canvas[box_slices(low - origin, common)] = plane[box_slices(low - piece.origin, common)]
+                inside = plane[box_slices(low - piece.origin, common)]
+                canvas[box_slices(low - origin, common)] = inside
                 yield tile, canvas

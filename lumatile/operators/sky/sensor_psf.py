@@ -30,12 +30,14 @@ def sensor_shares(mosaics: DataFrame, exposures: DataFrame, sky: SkyMap) -> Data
     """
 
     def shares(tile):
-        clean, winner = ~np.isnan(planes_of(tile).usable(NOT_CLEAN).image), values_of(tile, "winner")
+        clean = ~np.isnan(planes_of(tile).usable(NOT_CLEAN).image)
+        winner = values_of(tile, "winner")
         for ccd in np.unique(winner[clean]).tolist():
             yield ccd, *tile.origin, tile.shape[1], runs_of(clean & (winner == ccd))
 
     labels = [*WARP, "weight"]
-    tiles = mosaics.where("weight IS NOT NULL").select(*labels, "origin", "shape", "winner", *PLANES)
+    stacked = mosaics.where("weight IS NOT NULL")
+    tiles = stacked.select(*labels, "origin", "shape", "winner", *PLANES)
     won = map_rows(tiles, shares, "ccd int, top int, left int, width int, runs array<int>", labels)
     pixel = F.expr("sqrt(abs(wcs.cd1_1 * wcs.cd2_2 - wcs.cd1_2 * wcs.cd2_1))")
     blur = F.when(is_positive("psf_sigma"), F.col("psf_sigma") * pixel * 3600 / sky.pixel_arcsec)
@@ -75,8 +77,10 @@ def kernels_at(
     return coadd_psf(by_place, radius, PLACE)
 
 
-def blur_at(sensors: DataFrame, places: DataFrame, sky: SkyMap, side: int = SQUARE_SIDE) -> DataFrame:
-    """Add n_inputs, the kernel's width `blur_sigma` and its effective area `blur_area` to places."""
+def blur_at(
+    sensors: DataFrame, places: DataFrame, sky: SkyMap, side: int = SQUARE_SIDE
+) -> DataFrame:
+    """Places with n_inputs, the kernel's width `blur_sigma` and its effective area `blur_area`."""
     blurs = kernels_at(sensors, places, sky, side).groupBy(*PLACE).agg(
         F.max("n_inputs").alias("n_inputs"),
         F.expr("sqrt(sum(kernel_v * dx * dx)) AS blur_sigma"),

@@ -164,7 +164,8 @@ class _Overlaps:
                 partners = np.unique(pixels.first[own])
                 yield cover.node, cover.total - means, diagonal, int(n_shared), partners
 
-        size, planes = self.tiling.side**2, "depth array<long>, sums array<double>, first array<long>"
+        size = self.tiling.side**2
+        planes = "depth array<long>, sums array<double>, first array<long>"
         add = Aggregate(lambda: _Pixels.empty(size), _Pixels.update, _Pixels.merge, tuple, planes)
         returns = "excess double, diagonal double, n_shared long, partners array<long>"
         return self._there_and_back(samples, add, gather, returns)

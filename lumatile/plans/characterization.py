@@ -37,7 +37,8 @@ def model_blurs(
     medians = (F.median(name).alias(name) for name in ("misfit", "gaussian_misfit"))
     checks = checked.groupBy(*EXPOSURE).agg(F.count("*").alias("n_held_out"), *medians)
     save(checks, f"{output}/psf_checks")
-    return empirical_psf.psf_at(models, stars.select(*EXPOSURE, "source_id", "cx", "cy", "held_out"))
+    places = stars.select(*EXPOSURE, "source_id", "cx", "cy", "held_out")
+    return empirical_psf.psf_at(models, places)
 
 
 def repair_exposures(

@@ -71,8 +71,8 @@ def subtract_templates(
 ) -> DataFrame:
     """Find what changed: every visit minus the matched coadd of the others, as grid pixels.
 
-    Stores the tiles of `differences` and the `kernels` with each warp's n_usable and n_changed, both
-    by patch, and the `left_out_warps` with their reasons.
+    Stores the tiles of `differences` and the `kernels` with each warp's n_usable and n_changed,
+    both by patch, and the `left_out_warps` with their reasons.
     """
     judged = coadd.judge_warps(pixels, headers)
     tiles, kernels = difference_images(pixels, coadd.contributing(judged), sky, matching)

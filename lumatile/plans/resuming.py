@@ -62,7 +62,7 @@ def resume_stage(
 
 @dataclass(frozen=True)
 class Results:
-    """A stage's `index`, which lists its keys with fingerprint, n_rows and `reused`, and its rows."""
+    """A stage's rows, and an `index` of their keys with fingerprint, n_rows and `reused`."""
 
     store: "StageStore"
     schema: StructType
@@ -88,7 +88,8 @@ class Results:
         if not files:
             return self.no_rows()
         reader = _verifying(spark, StructType([*self.schema, *StructType.fromDDL("run int")]))
-        rows = reader.load([f"{path}/{name}" for (name,) in files], "parquet", basePath=f"{path}/rows")
+        paths = [f"{path}/{name}" for (name,) in files]
+        rows = reader.load(paths, "parquet", basePath=f"{path}/rows")
         current = entries.table.selectExpr(*self.store.key_names, "made_in AS run")
         applying = rows.join(join_side(current, entries.rows), current.columns, "left_semi")
         return applying.drop("run", *self.hidden)

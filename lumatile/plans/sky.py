@@ -133,7 +133,8 @@ def blur_of_sources(uploads: DataFrame, output: str, settings: Settings = Settin
     footprints = detection.detect_footprints(coadd_tiles(mosaics, settings), sky, settings.detector)
     peaks = footprints.groupBy("source_id").agg(F.expr(f"{detection.BRIGHTEST} AS peak"))
     places = checkpoint(peaks.select("source_id", "peak.grid_x", "peak.grid_y"))
-    return save(sensor_psf.blur_at(sensors, places, sky, settings.tile_side), f"{output}/source_blurs")
+    blurs = sensor_psf.blur_at(sensors, places, sky, settings.tile_side)
+    return save(blurs, f"{output}/source_blurs")
 
 
 def sources_from_tables(

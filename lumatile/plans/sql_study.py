@@ -79,7 +79,7 @@ BLOCK_REPORT = """
 
 
 def store_study(warehouse: Warehouse, uploads: DataFrame, gradient_files: DataFrame) -> None:
-    """Store the volumes, masks, gradients and rejected subjects of the uploads under their names."""
+    """Store the uploads' volumes, masks, gradients and rejected subjects under their names."""
     parsed = checkpoint(parse_gradient_files(gradient_files))
     gradients = warehouse.store(gradient_rows(parsed), "study_gradients", SUBJECT)
     volumes = kept_volumes(uploads).label(lot=F.expr(f"int(vol div {LOT_SIZE})"))

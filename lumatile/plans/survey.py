@@ -56,8 +56,8 @@ class SurveyStore:
     Every result carries a fingerprint of the settings that matter to it and of its inputs' own
     fingerprints. So a replaced exposure renews just its mosaics, their coadds and the labels of the
     detection tiles that those touch, and each stage opens only the files that it needs of the one
-    before. A source may span any tiles, so the catalog is one result; it is renewed from the labels,
-    which hold just the significant pixels.
+    before. A source may span any tiles, so the catalog is one result; it is renewed from the
+    labels, which hold just the significant pixels.
 
     Uploads that bring their `digest`, as those of an `UploadStore` do, are compared without reading
     their pixels. For `thorough`, see `StageStore`.
@@ -86,7 +86,8 @@ class SurveyStore:
 
         def compute(missing: Staged) -> DataFrame:
             nearby = narrowed(exposures, missing.table, EXPOSURE)
-            return sky.calibrated_tiles(nearby.join(missing.side(), EXPOSURE, "semi"), self.settings)
+            chosen = nearby.join(missing.side(), EXPOSURE, "left_semi")
+            return sky.calibrated_tiles(chosen, self.settings)
 
         wanted = described.select(*EXPOSURE, F.xxhash64(header, recipe).alias("fingerprint"))
         schema = sky.calibrated_tiles(exposures, self.settings).schema

@@ -379,7 +379,8 @@ MULTIBAND_SOURCE_CATALOG = f"""
         FROM ({footprints("SELECT DISTINCT ON (x, y) * FROM placed", "width", BEST_BAND)})
     )
     SELECT source_id, band, area, count(*)::INT AS n_pixels, sum(v) AS flux,
-           sqrt(sum(variance)) AS flux_err, bool_or(snr > 5) AS detected, max(mx) AS cx, max(my) AS cy
+           sqrt(sum(variance)) AS flux_err, bool_or(snr > 5) AS detected,
+           max(mx) AS cx, max(my) AS cy
     FROM (SELECT *, greatest(v, 0) AS w,
                  sum(w * x) OVER source / nullif(sum(w) OVER source, 0) AS mx,
                  sum(w * y) OVER source / nullif(sum(w) OVER source, 0) AS my

@@ -127,7 +127,7 @@ def deblend_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deblend_shared_flux(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every source's flux shared among its peaks, so a faint star beside a bright one has its own."""
+    """Every source's flux shared among its peaks, so that a faint companion gets its own."""
     pixels, headers = read_warps(spark, data_dir)
     warps = coadd.contributing_warps(pixels, headers)
     footprints = detection.detect_footprints(_deep_sky(pixels, warps), SKY)

@@ -183,7 +183,7 @@ def _manifest_path(folder: str) -> str:
 
 
 def qualified(spark: SparkSession, path: str, for_spark: bool = False) -> str:
-    """A path as a full URI, resolved the way Spark resolves it and by default spelled for PyArrow."""
+    """A path as a full URI, resolved as Spark resolves it and by default spelled for PyArrow."""
     filesystem, located = _hadoop_path(spark, path)
     whole = filesystem.makeQualified(located)
     if for_spark:

@@ -44,7 +44,8 @@ def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -
     levels = len(urlsplit(root).path.strip("/").split("/"))
     prefix = rf"\A[^:]+:(?://[^/]*)?(?:/[^/]+){{{levels}}}/"
     relative = files.select(
-        F.regexp_replace("path", prefix, "").alias("file_path"), F.col("content").alias("file_bytes")
+        F.regexp_replace("path", prefix, "").alias("file_path"),
+        F.col("content").alias("file_bytes"),
     )
     return relative.where(F.arrow_udf(are_current, "boolean")("file_path"))
 

@@ -102,7 +102,8 @@ def test_a_summary_goes_once_to_each_share_of_its_group(spark):
     def count(summary, members):
         yield summary.name, len(list(members))
 
-    calls = rows_of(map_beside(rows, summaries, ["key"], count, "name string, n int", shares, ["id"]))
+    returns = "name string, n int"
+    calls = rows_of(map_beside(rows, summaries, ["key"], count, returns, shares, ["id"]))
     assert deepest == 101 == sum(n for _, name, n in calls if name == "hot")
     assert Counter(name for _, name, _ in calls) == {"hot": 5, "single": 1, "alone": 1}
 
@@ -116,7 +117,7 @@ def test_sql_calls_an_aggregate_whole_or_level_by_level(spark):
                      UNION ALL SELECT 1, 0, NULL),
              more AS (SELECT subject_id, spread_merge(state) AS state
                       FROM few GROUP BY subject_id, lot % 4)
-        SELECT subject_id, spread_finish(spread_merge(state)) AS result FROM more GROUP BY subject_id
+        SELECT subject_id, spread_finish(spread_merge(state)) FROM more GROUP BY subject_id
     """
     for text in (at_once, by_levels):
         results = dict(spark.sql(text, v=image_frame(spark, VOLUMES)).collect())

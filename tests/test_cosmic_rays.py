@@ -37,7 +37,7 @@ JUDGED_PIXELS = f"""
 
 
 def with_hits(light: np.ndarray, hits: dict[tuple, float], **changes) -> dict:
-    """An upload with hits planted at (x, y). As in a real one, its variance knows nothing of them."""
+    """An upload with hits planted at (x, y). As in a real one, its variance does not show them."""
     upload = exposure_upload(1, 1, 1, light, **changes)
     for (x, y), charge in hits.items():
         upload["image"][y * light.shape[1] + x] += charge
@@ -69,7 +69,8 @@ def test_hits_are_flagged_and_star_cores_are_not(spark, output, sigma):
     hits = {tuple(rng.integers(0, 150, 2).tolist()): rng.uniform(40, 4000) for _ in range(100)}
     upload = with_hits(star_field(shape, stars, sigma), hits)
 
-    found = set(rows_of(repair_exposures(frame(spark, "ccd_exposures", [upload]), output), "x", "y"))
+    listed = repair_exposures(frame(spark, "ccd_exposures", [upload]), output)
+    found = set(rows_of(listed, "x", "y"))
 
     assert len(found & set(hits)) >= 0.9 * len(hits) and not found - set(hits)
     (stored,) = read_exposures(spark, output).collect()

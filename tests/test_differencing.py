@@ -25,7 +25,9 @@ USABLE_PIXELS = f"""
         FROM (FROM ({WARP_PIXELS}) WHERE {CLEAN} AND {INNER})
         JOIN ({CONTRIBUTING_WARPS}) USING (visit, px, py)
     ),
-    taps AS MATERIALIZED (SELECT *, gx + dx AS tx, gy + dy AS ty FROM samples, {offsets(2, "dx", "dy")}),
+    taps AS MATERIALIZED (
+        SELECT *, gx + dx AS tx, gy + dy AS ty FROM samples, {offsets(2, "dx", "dy")}
+    ),
     templates AS (
         SELECT a.visit, tx, ty, sum(weight * v) / sum(weight) AS t,
                sum(weight ^ 2 * variance) / sum(weight) ^ 2 AS u

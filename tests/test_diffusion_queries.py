@@ -119,12 +119,14 @@ def test_tensors_from_volumes(spark, data_dir, brain_voxels):
 def test_block_fits_from_sql_text(spark, data_dir, fitted):
     expected = []
     for subject, scan in fitted.items():
-        numbers = [np.minimum(np.arange(n) // max(n // 4, 1), 3) | 3 * (n < 4) for n in scan.mask.shape]
+        sizes = scan.mask.shape
+        numbers = [np.searchsorted(n // 4 * np.arange(1, 4), range(n), "right") for n in sizes]
         blocks = 16 * numbers[0][:, None, None] + 4 * numbers[1][:, None] + numbers[2]
         for block in np.unique(blocks).tolist():
-            brain = [scan.measures(signal) for signal in scan.denoised[scan.mask & (blocks == block)]]
+            brain = list(map(scan.measures, scan.denoised[scan.mask & (blocks == block)]))
             counts = scan.denoised.shape[-1], np.count_nonzero(blocks == block), len(brain)
-            expected.append((subject, block, *counts, *(np.mean(brain, 0) if brain else [None] * 2)))
+            means = np.mean(brain, axis=0) if brain else (None, None)
+            expected.append((subject, block, *counts, *means))
     assert_same_rows(custom.sql_block_fits(spark, data_dir), expected)
 
 

@@ -30,12 +30,13 @@ PAYLOADS = {
 
 
 def damage(folder: Path, column: str, keep_time: bool = False) -> None:
-    """Corrupt, for the test, the last bytes of one column in every file. All else stays readable."""
+    """Corrupt, for the test, the last byte of one column in every file. All else stays readable."""
     for path in folder.rglob("*.parquet"):
         if (footer := pq.read_metadata(path)).num_rows:
             chunks = map(footer.row_group(0).column, range(footer.num_columns))
             chunk = next(c for c in chunks if c.path_in_schema.split(".")[0] == column)
-            end = (chunk.dictionary_page_offset or chunk.data_page_offset) + chunk.total_compressed_size
+            start = chunk.dictionary_page_offset or chunk.data_page_offset
+            end = start + chunk.total_compressed_size
             content, before = bytearray(path.read_bytes()), path.stat()
             content[end - 1] ^= 0x55
             path.write_bytes(content)
@@ -68,7 +69,8 @@ def test_damage_that_leaves_no_trace_fails_the_run_until_a_thorough_one(spark, o
     def complete(thorough: bool = False):
         wanted = spark.range(0, 50, 1, 1).selectExpr("id", "0L AS fingerprint")
         store = StageStore(spark, output, "id bigint", thorough)
-        return store.complete(wanted, lambda new: new.table.selectExpr("id", "-id AS v"), "id long, v long")
+        schema = "id long, v long"
+        return store.complete(wanted, lambda new: new.table.selectExpr("id", "-id AS v"), schema)
 
     expected = rows_of(complete().rows)
     for path in Path(output).rglob("*.parquet"):

@@ -93,7 +93,8 @@ def test_a_source_of_one_band_is_measured_in_all_and_files_keep_their_band(spark
 
     rows = rows_of(catalog, "source_id", "band", "detected", "flux", "flux_err")
     assert [row[1:3] for row in rows] == [("g", True), ("r", True), ("g", True), ("r", False)]
-    assert rows[1][3] == pytest.approx(2 * rows[0][3], rel=0.03) and abs(rows[3][3]) < 3 * rows[3][4]
+    assert rows[1][3] == pytest.approx(2 * rows[0][3], rel=0.03)
+    assert abs(rows[3][3]) < 3 * rows[3][4]
     assert rows_of(spark.read.parquet(f"{output}/rejected_exposures")) == [(2, 1, "no_band")]
     for visit, band in enumerate("gr"):
         for folder in (f"calibrated/sky/{visit:07d}", f"warps/{band}", f"coadds/{band}"):

@@ -28,7 +28,8 @@ def warps(spark):
     for visit, group in enumerate(PLANTED):
         for ccd, (place, level) in enumerate(group):
             gain = 2.0 ** (ccd % 3)
-            flat = {"image": [level * gain] * 400, "flux_mag0": 6e10 * gain, "wcs": wcs_near(*place)}
+            flat = {"image": [level * gain] * 400, "flux_mag0": 6e10 * gain}
+            flat["wcs"] = wcs_near(*place)
             uploads.append(exposure_upload(len(uploads), visit, ccd, np.zeros((20, 20)), **flat))
     return checkpoint(warp(frame(spark, "ccd_exposures", uploads), SKY).coalesce(2))
 
