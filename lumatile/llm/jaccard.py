@@ -1,5 +1,11 @@
-"""A similarity join on word shingles by a MinHash LSH forest (Bawa, Condie and Ganesan 2005)."""
+"""A similarity join on word shingles by a MinHash LSH forest (Bawa, Condie and Ganesan 2005).
 
+Each tree is a trie of the documents' labels, held as a sorted table. A document's search starts at
+its own leaf and climbs. Pages that share a template fill a few subtries without being similar, so
+among the documents of such crowded subtries an exact prefix filter takes over (Xiao et al. 2008).
+"""
+
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -14,9 +20,10 @@ from pyspark.sql import functions as F
 
 from lumatile.llm import arrays
 from lumatile.llm.batches import add_columns, text_of, unused_name
-from lumatile.llm.linking import MAX_SLOTS, Linker, in_slot
+from lumatile.llm.linking import MAX_SLOTS, CrowdFilter, Linker, in_slot
 from lumatile.llm.words import Words
-from lumatile.operators.staging import join_side, stage
+from lumatile.operators.groups import Groups
+from lumatile.operators.staging import checkpoint, join_side, stage
 
 # A document's label in one tree is a long of eight digits, each a byte of one MinHash value.
 DEPTH = 8
@@ -64,12 +71,36 @@ class LshForest:
     def exact_threshold(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
-    def subtries(self, nodes: DataFrame) -> DataFrame:
-        """From `labels`, a row for each tree with the node at which a document's search ends."""
-        ignored = F.lit([DIGIT_BITS * (DEPTH - length) for length in dict(self.ascent).values()])
-        prefix = F.call_function("shiftrightunsigned", F.col("label"), ignored[F.col("slot")])
-        by_tree = nodes.selectExpr("*", "posexplode(labels) AS (slot, label)")
-        return by_tree.withColumns({"bucket": F.xxhash64("slot", prefix), "resident": F.lit(True)})
+    def search(self, nodes: DataFrame) -> DataFrame:
+        """From `labels`, the subtries in which a document's search finds company.
+
+        The tries are sorted by ranges, so even a subtrie with most documents is evenly divided.
+        """
+        leaves = nodes.selectExpr("id", "bytes", "posexplode(labels) AS (slot, label)")
+        ranges = leaves.repartitionByRange("slot", "label", "id")
+        tries = ranges.sortWithinPartitions("slot", "label")
+        found = checkpoint(tries.mapInArrow(self._climb, leaves.schema.toNullable()))
+        return found.withColumns({"bucket": F.xxhash64("slot", "label"), "resident": F.lit(True)})
+
+    def _climb(self, stretches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Shorten each leaf's label until it matches a neighbour's or the recall is reached.
+
+        A leaf that is still alone then is done with this tree. Any other gets the prefix at which
+        the ascent ends, and so do those at the ends of a stretch, whose neighbours lie elsewhere.
+        """
+        shortest = np.full(self.trees, DEPTH + 1)
+        np.minimum.at(shortest, *np.transpose(self.ascent))
+        for stretch in stretches:
+            trees, labels = stretch["slot"].to_numpy(), stretch["label"].to_numpy().view(np.uint64)
+            forks = np.where(trees[1:] == trees[:-1], labels[1:] ^ labels[:-1], ~np.uint64(0))
+            forks = np.pad(forks, 1)
+            nearest, found = np.minimum(forks[:-1], forks[1:]), np.zeros(len(trees), bool)
+            for length in range(DEPTH, shortest.min() - 1, -1):
+                climbing = np.flatnonzero(~found & (shortest[trees] <= length))
+                found[climbing] = nearest[climbing] >> DIGIT_BITS * (DEPTH - length) == 0
+            ignored = (DIGIT_BITS * (DEPTH - shortest[trees[found]])).astype(np.uint64)
+            prefixes = pa.array((labels[found] >> ignored).view(np.int64))
+            yield stretch.filter(found).drop_columns("label").append_column("label", prefixes)
 
     def shingle_sets(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         """Each text's sorted distinct shingle hashes, and their digest (null if there are none)."""
@@ -110,7 +141,44 @@ class LshForest:
 
     def links(self, left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
         """The candidates between two blocks whose exact similarity reaches the threshold."""
-        linked = self._candidates(left, right)
+        return self._verified(left, right, self._candidates(left, right))
+
+    def rare_prefixes(self, sets: DataFrame) -> DataFrame:
+        """Post each set's rarest shingles, enough of them that a similar set must share one.
+
+        The smaller set of a pair has more of itself in common, so it is a `host` in fewer still.
+        Shingles that no other set has come first and are not posted at all, which leaves a page
+        with enough words of its own a host nowhere.
+        """
+        held = sets.selectExpr("id", "size(content) AS size", "explode(content) AS bucket")
+        holders = Groups(held, ["bucket"], ["id"])
+        shared = holders.join(holders.summary(n=F.count("*")).where("n > 1"))
+        by_rarity = F.expr("sort_array(collect_list(struct(n, bucket))).bucket AS shared")
+
+        def prefix(in_common: Fraction) -> str:
+            above, below = in_common.as_integer_ratio()
+            return f"int(size(shared) - (size * {above}L + {below - 1}) div {below} + 1)"
+
+        bound = self.exact_threshold
+        posted = f"posexplode(slice(shared, 1, greatest({prefix(bound)}, 0))) AS (place, bucket)"
+        hosted = f"{prefix(2 * bound / (1 + bound))} AS hosted"
+        ordered = shared.groupBy("id", "size").agg(by_rarity).selectExpr("*", hosted)
+        return ordered.selectExpr("*", posted).selectExpr("id", "bucket", "place < hosted AS host")
+
+    def crowd_links(self, left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
+        """The similar pairs for which this is the first neighbourhood where one is a host."""
+
+        def earlier(side: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
+            leaders, offsets = arrays.unpack_lists(side[name])
+            before = leaders < left["leader"][0].as_py()
+            return leaders[before], arrays.offsets_of(before)[offsets]
+
+        met = _overlaps(*earlier(left, "hosts"), *earlier(right, "leaders"))
+        met += _overlaps(*earlier(left, "leaders"), *earlier(right, "hosts"))
+        hosts = (side["host"].to_numpy(zero_copy_only=False) for side in (left, right))
+        return self._verified(left, right, np.logical_or.outer(*hosts) & (met == 0))
+
+    def _verified(self, left: pa.RecordBatch, right: pa.RecordBatch, linked: np.ndarray):
         rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
         if len(rows):
             a = arrays.unpack_lists(left["content"].take(rows))
@@ -158,7 +226,8 @@ def jaccard_join(
 
     A text shorter than a shingle is its own only shingle, and one without words links with
     nothing. Rows that share an id are one document, represented by one of their texts. Rows
-    without an id are not compared; they give one row with a null class.
+    without an id are not compared; they give one row with a null class. Texts of any length are
+    compared whole, other columns are ignored, and an empty table gives no rows.
     """
     # Two sets within half the allowed distance of a third are within that distance of each other.
     classes = _classes(docs, forest, id, text, block_size, (1 + forest.exact_threshold) / 2)
@@ -174,7 +243,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row, with the smallest id, of each class of `jaccard_join`.
 
-    Of rows that share that id, the one with the smallest text stays. Rows without an id all stay.
+    Of rows that share that id, the one with the smallest text stays. Rows without an id all stay,
+    as do null and empty texts. All columns are kept, and an empty table gives no rows.
     """
     # Links are not counted here, so a link to a crowd's centre is enough to settle a document.
     classes = _classes(docs, forest, id, text, block_size, forest.exact_threshold)
@@ -212,7 +282,8 @@ def _classes(
 
     schema = "digest binary, bytes long, labels array<long>"
     items = add_columns(texts, forest.sketch, schema, text_of("text")).drop("text")
-    linker = Linker(forest.subtries, shingles, forest.links, in_core, block_size)
+    exact = CrowdFilter(forest.rare_prefixes, forest.crowd_links)
+    linker = Linker(forest.search, shingles, forest.links, in_core, block_size, crowd_filter=exact)
     return linker.classes(texts, items)
 
 

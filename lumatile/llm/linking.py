@@ -7,12 +7,15 @@
   tile reports, for each node, only a count of links and one node that it is connected to.
 * In a crowd of near copies, those closest to its most central member form a *core*. They are
   linked by the triangle inequality, so no tile compares them with each other.
+* A crowd may also be of items that share much and yet are not similar. A measure that has an exact
+  filter deals the members of all crowds into new buckets by it, and most then have no company.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,18 @@ def in_slot(nodes: pa.RecordBatch, slot: int) -> np.ndarray:
     return (nodes["slots"].to_numpy() >> slot & 1).astype(bool)
 
 
+class CrowdFilter(NamedTuple):
+    """An exact way to find all links among the members of crowds.
+
+    `post` gives rows of `id`, `bucket` and `host` for their contents, such that any two linked ones
+    share a bucket in which one is a host. `verify` is as in `Linker`. It sees the `leaders` of all
+    of a node's neighbourhoods and those that it `hosts`, by which it must give a pair in only one.
+    """
+
+    post: Callable[[DataFrame], DataFrame]
+    verify: Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
+
+
 @dataclass(frozen=True)
 class Linker:
     """What a similarity measure has to supply.
@@ -57,6 +72,7 @@ class Linker:
     in_core: Callable[[Column, Column], Column]
     block_size: int
     max_flips: int | None = None
+    crowd_filter: CrowdFilter | None = None
 
     def classes(self, rows: DataFrame, items: DataFrame) -> DataFrame:
         """Every distinct `id` with `n_links` and `class_id`, the smallest id that it reaches.
@@ -90,18 +106,42 @@ class Linker:
 
     def _links(self, rows: DataFrame, nodes: DataFrame) -> DataFrame:
         """Rows of (id, links, root), whose counts add up and whose edges span every class."""
-        members = stage(self._neighbourhoods(nodes), crowded=F.count_if("crowded"))
+        members = stage(self._neighbourhoods(nodes), a_member=F.expr("min(IF(crowded, id, NULL))"))
         contents = self._contents(rows, nodes.join(members.table, "id", "left_semi"))
-        if not members.metrics["crowded"]:
-            return self._compare(members.table.withColumn("core", F.lit(None)), contents)
+        hosts = members.table.withColumn("host", F.lit(True))
+        if members.metrics["a_member"] is None:
+            return self._compare(hosts.withColumn("core", F.lit(None)), contents, self.verify)
 
         contents = checkpoint(contents)
         cores = checkpoint(self._cores(members.table, contents))
         within = Groups(cores, ["core"], ["id"]).with_totals(total=F.sum("copies"))
-        placed = members.table.join(cores.drop("copies"), "id", "left")
-        return self._compare(placed, contents).unionByName(
-            within.selectExpr("id", "total - copies AS links", "core AS root")
+        found = within.selectExpr("id", "total - copies AS links", "core AS root")
+        if self.crowd_filter is None:
+            placed = hosts.join(cores.drop("copies"), "id", "left")
+            return found.union(self._compare(placed, contents, self.verify))
+
+        # Counted as one core, the members of crowds are compared here only with everyone else.
+        crowds = members.table.where("crowded").select("id", "bytes").distinct()
+        as_one = crowds.select("id", F.lit(members.metrics["a_member"]).alias("core"))
+        quiet = hosts.where("quiet_slots != 0").withColumn("slots", F.col("quiet_slots"))
+        found = found.union(self._compare(quiet.join(as_one, "id", "left"), contents, self.verify))
+        return found.union(self._links_in_crowds(crowds, contents, cores))
+
+    def _links_in_crowds(
+        self, crowds: DataFrame, contents: DataFrame, cores: DataFrame
+    ) -> DataFrame:
+        postings = checkpoint(self.crowd_filter.post(contents.join(crowds, "id", "left_semi")))
+        buckets = Groups(postings, ["bucket"], ["id"])
+        led = buckets.summary(leader=F.expr("min(IF(host, id, NULL))"), size=F.count("*"))
+        entries = buckets.join(led.where("leader IS NOT NULL AND size > 1"))
+        members = checkpoint(entries.groupBy("leader", "id").agg(F.expr("any(host) AS host")))
+        places = members.groupBy("id").agg(
+            F.collect_list("leader").alias("leaders"),
+            F.expr("collect_list(IF(host, leader, NULL)) AS hosts"),
         )
+        placed = members.join(crowds, "id").join(cores.drop("copies"), "id", "left")
+        filled = contents.select("id", "copies", "content").join(places, "id")
+        return self._compare(placed.withColumn("slots", F.lit(0)), filled, self.crowd_filter.verify)
 
     def _contents(self, rows: DataFrame, nodes: DataFrame) -> DataFrame:
         """The nodes with their `content`, read from the input once more."""
@@ -130,6 +170,7 @@ class Linker:
             )
         return entries.groupBy("leader", "id", "bytes").agg(
             F.expr("bit_or(shiftleft(1L, slot)) AS slots"),
+            F.expr("bit_or(IF(crowded, 0L, shiftleft(1L, slot))) AS quiet_slots"),
             F.expr("sum(IF(resident, size, 0)) AS company"),
             F.expr("any(crowded) AS crowded"),
         )
@@ -146,41 +187,50 @@ class Linker:
         close = crowds.join(centres).where(self.in_core(F.col("content"), F.col("centre")))
         return close.select("id", "copies", "core")
 
-    def _compare(self, members: DataFrame, contents: DataFrame) -> DataFrame:
-        """Deal neighbourhoods out to tiles. The blocks of the largest core meet only the others."""
+    def _compare(self, members: DataFrame, contents: DataFrame, verify: Callable) -> DataFrame:
+        """Deal neighbourhoods out to tiles.
+
+        Blocks hold loose hosts, or the largest core that has a host, or the remaining visitors.
+        Only blocks of loose hosts meet their own kind.
+        """
         members = members.withColumn("core", F.col("core").cast("long"))
         share = F.greatest(F.col("bytes") / BLOCK_BYTES, F.lit(1 / self.block_size))
         members = members.withColumn("share", F.ceil(F.least(share, F.lit(1)) * BLOCK_BYTES))
-        by_core = Groups(members, ["leader", "core"], ["id"]).summary(load=F.sum("share"))
+        by_core = Groups(members, ["leader", "core"], ["id"]).summary(
+            load=F.sum("share"), hosting=F.expr("sum(IF(host, share, 0))")
+        )
         loads = by_core.groupBy("leader").agg(
             F.bit_or("salts").alias("salts"),
-            F.sum("load").alias("load"),
-            F.expr("max(IF(core IS NULL, NULL, struct(load, core))) AS main"),
+            F.sum("hosting").alias("hosting"),
+            F.expr("sum(load - hosting) AS visiting"),
+            F.expr("max(IF(core IS NULL OR hosting = 0, NULL, struct(load, core, hosting))) main"),
         )
         layouts = loads.selectExpr(
             "leader",
             "salts",
             "main.core AS main_core",
-            f"ceil(coalesce(main.load, 0) / {BLOCK_BYTES}) AS n_settled",
-            f"ceil((load - coalesce(main.load, 0)) / {BLOCK_BYTES}) AS n_loose",
+            f"ceil((hosting - nvl(main.hosting, 0)) / {BLOCK_BYTES}) AS n_loose",
+            f"ceil(nvl(main.load, 0) / {BLOCK_BYTES}) AS n_settled",
+            f"ceil((visiting - nvl(main.load - main.hosting, 0)) / {BLOCK_BYTES}) AS n_visiting",
         )
-        dealt = Groups(members, ["leader"], ["id"]).join(layouts.where("n_loose > 0"))
-        dealt = dealt.selectExpr(
-            "id",
-            "leader",
-            "slots",
+        # The first block of a member's kind, how many there are, and how many of them it skips.
+        kind = """CASE WHEN core = main_core THEN array(n_loose, n_settled, n_settled)
+                       WHEN host THEN array(0, n_loose, 0)
+                       ELSE array(n_loose + n_settled, n_visiting, n_visiting) END AS kind"""
+        dealt = Groups(members, ["leader"], ["id"]).join(layouts.where("n_loose + n_visiting > 0"))
+        dealt = dealt.selectExpr("*", kind).selectExpr(
+            *("id", "leader", "slots", "host", "kind"),
             "coalesce(core, id) AS core",
-            """IF(core = main_core, n_loose + pmod(hash(id), n_settled), pmod(hash(id), n_loose))
-               AS block""",
-            "IF(core = main_core, n_loose, n_loose + n_settled) AS n_partners",
+            "kind[0] + pmod(hash(id), kind[1]) AS block",
+            "n_loose + n_settled + n_visiting - kind[2] AS n_partners",
         )
         tiles = (
             dealt.join(contents, "id")
             .withColumn("partner", F.expr("explode(sequence(0, n_partners - 1))"))
+            .withColumn("partner", F.expr("partner + IF(partner < kind[0], 0, kind[2])"))
             .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
-            .drop("partner", "n_partners")
+            .drop("partner", "n_partners", "kind")
         )
-        verify = self.verify
         return (
             tiles.repartition(*TILE)
             .sortWithinPartitions(*TILE, "block")

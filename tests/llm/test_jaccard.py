@@ -68,11 +68,37 @@ def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch
         raise AssertionError("a tile was compared")
 
     monkeypatch.setattr(LshForest, "links", refuse)
+    monkeypatch.setattr(LshForest, "crowd_links", refuse)
     crowd = prose(300, 1)
     docs = documents(spark, [crowd, *(edited(crowd, 1, i) for i in range(299))])
     assert rows_of(jaccard_join(docs, block_size=16)) == [(i, 0, 299) for i in range(300)]
 
 
+def test_pages_of_one_template_are_compared_only_with_their_own_copies(spark, monkeypatch):
+    def only_small(forest, left, right):
+        assert left.num_rows + right.num_rows <= 4
+        return crowd_links(forest, left, right)
+
+    crowd_links = LshForest.crowd_links
+    monkeypatch.setattr(LshForest, "crowd_links", only_small)
+    pages = [prose(150, 0) + [f"own{n}-{i}" for i in range(30)] for n in range(300)]
+    docs = documents(spark, pages + [page[:-2] for page in pages[:100]])
+    expected = [(n, n % 300, int(n % 300 < 100)) for n in range(400)]
+    assert rows_of(jaccard_join(docs, block_size=16)) == expected
+
+
+def test_a_crowd_of_mixed_sizes_loses_no_link(spark):
+    template, rng = prose(120, 0), np.random.default_rng(1)
+    pages = [
+        edited(template[:shared], n % 2, n) + prose(40, 1 + n % 25)[:own]
+        for n, (shared, own) in enumerate(rng.integers((100, 0), (121, 40), (220, 2)))
+    ]
+    texts = list(map(" ".join, pages))
+    expected = [(doc_id, *outcome) for doc_id, outcome in brute_force(texts).items()]
+    assert {0, 1} < {n_links for *_, n_links in expected}
+    assert rows_of(jaccard_join(documents(spark, texts), block_size=24)) == expected
+
+
 def test_rows_that_share_an_id_or_have_none(spark):
     docs = documents(spark, ["a b", "a b", "a b", "a b", "c", "d"], [1, 1, 2, None, 3, 3])
     assert set(map(tuple, jaccard_join(docs).collect())) == {
