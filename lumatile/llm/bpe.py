@@ -90,9 +90,10 @@ class PrefixEncoder:
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "ids") -> DataFrame:
     """Add each text's token ids, packed as little-endian unsigned 32-bit integers.
 
-    `vocabulary` is a byte-level BPE file of the tokenizers library, and the ids are that
-    library's: special tokens in a text are recognised, and none is added. A null text has no ids.
-    Rows are independent, so repeated ones are simply encoded again.
+    `vocabulary` is a byte-level BPE file of the tokenizers library, and the ids are that library's:
+    special tokens in a text are recognised, and none is added. A null text has no ids. Rows are
+    independent, so repeated ones are simply encoded again. Texts of any length are encoded whole. A
+    column named like `into` is replaced, and an empty table gives no rows.
     """
     encoder = per_worker(docs.sparkSession, text_encoder, _read_byte_level(vocabulary))
     return add_columns(docs, lambda texts: [encoder()(texts)], f"`{into}` binary", text_of(text))

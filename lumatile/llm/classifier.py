@@ -111,7 +111,8 @@ class QualityModel:
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add `score`, the probability of label 1, which depends on nothing but the text.
 
-        A null or empty text is scored by its end alone, and equal texts get equal scores.
+        A null or empty text is scored by its end alone, and equal texts get equal scores. Texts of
+        any length are read whole. A column `score` is replaced, and an empty table gives no rows.
         """
         # The layer is linear, so a feature's whole effect on the log odds is one number.
         effects = self.embeddings.astype(np.float64) @ (self.output[1] - self.output[0])

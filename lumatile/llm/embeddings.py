@@ -130,9 +130,10 @@ def near_duplicate_vectors(
     link is verified; `hashing.recall` tells how many are found. With `label=None` all vectors
     are compared. The input is read twice: to hash it, and to fetch the vectors that have partners.
 
-    A vector links with nothing if its label is null, or if it is null, empty or zero or has a
-    null or non-finite component. Rows that share an id are one vector, represented by one of
-    them. Rows without an id are not compared; they give one kept row with a null component.
+    A vector links with nothing if its label is null, or if it is null, empty or zero or has a null
+    or non-finite component. Rows that share an id are one vector, represented by one of them. Rows
+    without an id are not compared; they give one kept row with a null component. Vectors may be of
+    any length, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie in (0, 1]")

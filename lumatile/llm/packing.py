@@ -118,7 +118,9 @@ def pack_documents(
     none has more padding than the packer allows.
 
     `vocabulary` is a file of the tokenizers library. A null or empty text gives just the end id.
-    The id is only carried along, so it may be null, and a repeated row is packed again.
+    The id is only carried along, so it may be null, and a repeated row is packed again. A long text
+    fills as many sequences as it needs. Other columns are ignored, and an empty table gives no
+    rows.
     """
     content = vocabularies.read_vocabulary(vocabulary)
     vocabularies.check_word_by_word(vocabularies.load_tokenizer(content))

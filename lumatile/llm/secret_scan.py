@@ -136,7 +136,8 @@ def find_secrets(docs: DataFrame, scanner: Scanner = Scanner(), text: str = "tex
     """Add `secrets`, a list of `Finding`s in code points from 0, ends excluded.
 
     Findings of one kind never overlap, but those of different kinds may. A null or empty text has
-    an empty list. Rows are independent, so repeated ones get the same findings.
+    an empty list. Rows are independent, so repeated ones get the same findings. Texts of any length
+    are scanned whole. A column `secrets` is replaced, and an empty table gives no rows.
     """
     kernel = partial(_find, scanner=scanner, encoding=_encoding(docs, scanner))
     return add_columns(docs, kernel, SECRETS, text_of(text))

@@ -29,10 +29,11 @@ def hilbert_shards(
 ) -> DataFrame:
     """Add `curve_index`, `shard` (from 0) and `slot` (gapless from 0 within the shard).
 
-    Each dimension, of any ordered type, is cut into 2**bits cells of about equal row counts;
-    nulls share the first. Rows are sorted by their cell's place on the curve and then by `ties`,
-    which also spreads a crowded cell over many tasks. The shards' row counts differ by at most
-    one, and rows that are equal in all this get neighbouring places.
+    Each dimension, of any ordered type, is cut into 2**bits cells of about equal row counts; nulls
+    share the first. Rows are sorted by their cell's place on the curve and then by `ties`, which
+    also spreads a crowded cell over many tasks. The shards' row counts differ by at most one, and
+    rows that are equal in all this get neighbouring places. Columns of the three added names are
+    replaced, all others are carried along whatever their size, and an empty table gives no rows.
 
     The input is read several times, so checkpoint it first if it is costly to compute.
     """

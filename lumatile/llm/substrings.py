@@ -42,10 +42,11 @@ def remove_repeats(
 ) -> DataFrame:
     """Cut out every word inside a run of `window` words that also starts anywhere else.
 
-    All occurrences go, also those within one document, and runs are judged on the input. Every
-    row comes back with its shortened `text`, `n_words` (before) and `n_removed`. A removed word
-    takes the white space after it along; all else stays as it was, and a null text stays null.
-    Ids may be null or repeated: each row is a document, so a repeated row is a copy.
+    All occurrences go, also those within one document, and runs are judged on the input. Every row
+    comes back with its shortened `text`, `n_words` (before) and `n_removed`. A removed word takes
+    the white space after it along; all else stays as it was, and a null text stays null. Ids may be
+    null or repeated: each row is a document, so a repeated row is a copy. Texts of any length are
+    searched whole. Columns of the two added names are replaced, and an empty table gives no rows.
 
     `shard_bytes` is the size of an index's text, and an anchor with more than `crowd` distinct
     pieces is spread over many shards. Neither changes the result.

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lumatile.llm import classifier, queries
-from lumatile.llm.classifier import Features, Training, fit_quality_model
+from lumatile.llm.arrays import GOLDEN, scramble
+from lumatile.llm.classifier import Features, QualityModel, Training, fit_quality_model
 from tests.llm import samples
 from tests.llm.samples import ODD_TEXTS, documents, prose, strings
 from tests.support.compare import rows_of
@@ -31,6 +32,39 @@ def test_scoring_sees_the_features_that_training_sees():
     assert features.means(texts, values).tolist() == one_by_one
 
 
+def feature_rows(text: str, buckets: int) -> list[int]:
+    """Every feature of a text, listed and hashed one string at a time."""
+
+    def mixed(value: int) -> int:
+        return int(scramble(np.array([value % (1 << 64)], np.uint64))[0])
+
+    def hashed(string: str) -> int:
+        return mixed(sum(mixed(ord(c)) * pow(GOLDEN, i, 1 << 64) for i, c in enumerate(string, 1)))
+
+    def row(value: int) -> int:
+        return ((value >> 32) * buckets >> 32) + len(classifier.RESERVED)
+
+    rows, previous = [classifier.END_OF_TEXT], 0
+    for word in (f" {word.decode()} " for word in text.encode().split()):
+        ngrams = [word[i : i + n] for n in (2, 3, 4) for i in range(len(word) - n + 1)]
+        rows += [row(hashed(string)) for string in (word, *ngrams)]
+        if hashed(word) == previous:
+            rows += [classifier.SAME_WORD_AGAIN] * classifier.REPEAT_WEIGHT
+        else:
+            rows.append(row(mixed(previous * GOLDEN + hashed(word) + 1)))
+        previous = hashed(word)
+    return rows
+
+
+def test_a_score_is_the_softmax_of_the_mean_of_plainly_listed_features(spark):
+    draw = np.random.default_rng(0).normal
+    model = QualityModel(Features(1000), draw(size=(1002, 4)), draw(size=(2, 4)), draw(size=2))
+    for row in model.score(documents(spark, ODD_TEXTS).withColumn("score", F.lit("old"))).collect():
+        mean = model.embeddings[feature_rows(row.text or "", 1000)].mean(axis=0)
+        odds = np.exp(model.output @ mean + model.bias)
+        assert row.score == pytest.approx(odds[1] / odds.sum())
+
+
 def test_a_word_brings_its_marked_ngrams():
     ((_, shares),) = Features(char_ngrams=(2, 3)).bags(strings(["été"]))
     assert len(shares) == 1 + 4 + 3 + 1 + 1

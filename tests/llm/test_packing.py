@@ -44,6 +44,20 @@ def assert_whole_packing(pieces: list, texts: dict, capacity: int) -> list[int]:
     return list(filled.values())
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_placement_is_that_of_trying_every_open_window(seed):
+    rng, limit = random.Random(seed), 1 + seed % 5
+    lengths, waiting, emitted = [rng.randint(1, 45) for _ in range(200)], [], []
+    for length in (min(whole - start, 30) for whole in lengths for start in range(0, whole, 30)):
+        fitting = [window for window in waiting if sum(window) + length <= 30]
+        window = waiting.pop(waiting.index(max(fitting, key=sum))) if fitting else []
+        if sum(window) + length < 30 and len(waiting) == limit:
+            emitted.append(waiting.pop(waiting.index(max(waiting, key=sum))))
+        (waiting if sum(window) + length < 30 else emitted).append([*window, length])
+    emitted += sorted(waiting, key=lambda window: -sum(window))
+    assert lengths_in(Packer(30, limit).pack(pieces_of(lengths))) == emitted
+
+
 def test_a_piece_takes_the_tightest_window_and_the_fullest_makes_way():
     windows = Packer(capacity=10, open_windows=2).pack(pieces_of([5, 7, 2, 6, 4, 23]))
     assert lengths_in(windows) == [[7, 2], [6, 4], [10], [10], [5, 3]]

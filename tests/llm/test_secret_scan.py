@@ -123,3 +123,16 @@ def test_the_query_lists_the_spans_of_every_document(spark, corpus_dir, corpus_t
         counts = map(kinds.count, ("assign", "access", "hex"))
         expected.append((doc_id, *counts, sha256(listed.encode()).hexdigest(), listed, 0))
     assert rows_of(queries.secret_spans(spark, corpus_dir)) == expected
+
+
+def test_random_spans_are_the_long_runs_with_few_characters_per_token(scan):
+    encoding, rng = load_ranks(read_vocabulary(Scanner.vocabulary)), random.Random(0)
+    alphabet, text, expected = string.ascii_letters + string.digits, "é", []
+    for _ in range(500):
+        # A digit between small letters keeps a run from being a name, however wordy it is.
+        noise = rng.choices(alphabet, k=rng.randint(0, 30))
+        run = "".join(["x1x", *noise, *["window"] * rng.randint(0, 4)])
+        if len(run) >= 20 and len(run) / len(encoding.encode_ordinary(run)) < 1.85:
+            expected.append((RANDOM, len(text) + 1, len(text) + 1 + len(run)))
+        text += f" {run}"
+    assert 100 < len(expected) < 400 and scan([text]) == [expected]

@@ -1,7 +1,9 @@
 """Hilbert-curve shards: the curve itself, even runs, and what a filter can skip."""
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -68,6 +70,36 @@ def test_nulls_ties_and_a_hot_cell_are_dealt_evenly_by_sql_alone(spark, settings
     assert not re.search("Python|Arrow|SinglePartition", "".join(plans) + executed_plan(sharded))
 
 
+def place_on_curve(x: int, y: int, side: int) -> int:
+    """The textbook recursion: a quadrant's turn, then the place within it, turned upright."""
+    if side == 1:
+        return 0
+    half = side // 2
+    turn, x, y = 3 * (x >= half) ^ (y >= half), x % half, y % half
+    upright = {0: (y, x), 3: (half - 1 - y, half - 1 - x)}.get(turn, (x, y))
+    return turn * half * half + place_on_curve(*upright, half)
+
+
+def test_shards_are_those_of_plain_quantising_sorting_and_cutting(spark):
+    rows = [(n, n * n % 37 or None, f"site{n * 7 % 11 % 8}") for n in range(200)]
+
+    def cell(row: tuple, axis: int) -> int:
+        if row[axis] is None:
+            return 0
+        values = sorted(other[axis] for other in rows if other[axis] is not None)
+        middle = (bisect_left(values, row[axis]) + bisect_right(values, row[axis])) / 2
+        return int(middle / len(values) * 8)
+
+    ordered = sorted(rows, key=lambda row: (place_on_curve(cell(row, 1), cell(row, 2), 8), row[0]))
+    shards = [rank * 7 // len(rows) for rank in range(len(rows))]
+    slots = [rank - shards.index(shard) for rank, shard in enumerate(shards)]
+
+    table = spark.createDataFrame(rows, "doc_id long, size int, site string")
+    sharded = hilbert_shards(table.withColumn("shard", F.lit("old")), ["size", "site"], 7, bits=3)
+    expected = sorted(zip((row[0] for row in ordered), shards, slots))
+    assert rows_of(sharded, "doc_id", "shard", "slot") == expected
+
+
 @pytest.mark.parametrize("n_rows", [0, 3])
 def test_fewer_rows_than_shards(spark, n_rows):
     found = hilbert_shards(spark.range(n_rows).toDF("doc_id"), ["doc_id"], 5).collect()
@@ -80,3 +112,4 @@ def test_the_query_places_every_document(spark, corpus_dir, corpus_texts):
     assert_even_and_gapless(rows, 40)
     sizes = {doc_id: len(text.encode()) + 16 for doc_id, text in corpus_texts.items()}
     assert len(rows) == len(sizes) and {row.doc_id: row.size for row in rows} == sizes
+    assert all(row.text_crc32 == crc32(corpus_texts[row.doc_id].encode()) for row in rows)
