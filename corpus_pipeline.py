@@ -3,7 +3,8 @@
     spark-submit corpus_pipeline.py TABLES OUTPUT
 
 TABLES holds `documents.parquet` and `labels.parquet`. Every stage takes all that the stage before
-it kept, and all but the last return the columns of the documents.
+it kept, and all but the last return the columns of the documents, whatever their names. Each
+stage reads texts of any length whole, and passes an empty table on as such.
 """
 
 import argparse
@@ -23,7 +24,8 @@ from lumatile.session import get_session, work_folder
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, fitted to the folder's labels, scores below 0.3.
 
-    Without any label, all documents stay.
+    A null text is scored like an empty one, and repeated rows share their fate. Without any label,
+    all documents stay.
     """
     model = queries.quality_model(spark, sf_dir)
     return _keeping_columns(
@@ -32,12 +34,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of copies and near copies, and all texts without words."""
+    """Keep the smallest id of each group of copies and near copies.
+
+    Null and empty texts all stay, as do rows without an id. Of rows that share an id, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every run of 35 words that occurs twice. A document that loses every word goes."""
+    """Cut out every run of 35 words that occurs twice. A document that loses every word goes.
+
+    Null and empty texts stay as they are, and a repeated row counts as a second occurrence.
+    """
 
     def cut(rows: DataFrame) -> DataFrame:
         return remove_repeats(rows).where("n_removed = 0 OR n_removed < n_words")
@@ -46,12 +54,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mark. All documents stay, and those without one are unchanged."""
+    """Replace every secret by a mark. All rows stay, also repeated ones.
+
+    A text without a secret is unchanged, be it null or empty.
+    """
     return _recounting(docs, redact_secrets)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack into sequences of 4096, with one row and the token ids for each piece."""
+    """Tokenize and pack into sequences of 4096, with one row and the token ids for each piece.
+
+    A null or empty text is just its end id, and a repeated row is packed again.
+    """
     return queries.training_pieces(docs)
 
 

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from lumatile.operators import clipping
 from lumatile.operators.clipping import ClipRule, sigma_clip
 from lumatile.operators.sky.coadd import VARIANCE_CLIP
 from lumatile.plans.coadds import CLIP_TWICE, CLIP_UNTIL_STABLE
@@ -36,7 +37,8 @@ def clip(spark, groups: list[list[float]], rule: ClipRule):
 
 
 @pytest.mark.parametrize("rule", RULES)
-def test_heavy_tails_and_one_deep_group(spark, rule):
+def test_heavy_tails_and_one_deep_group(spark, monkeypatch, rule):
+    monkeypatch.setattr(clipping, "SHORT_SCAN", 1000)
     rng = np.random.default_rng(1)
     groups = [rng.standard_t(3, n).tolist() for n in [3000, *range(1, 90, 3)]] + [[0.1] * 30]
     stages = [stages_of(values, rule) for values in groups]

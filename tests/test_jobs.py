@@ -242,6 +242,14 @@ def test_a_trial_run_of_the_tensor_job_replaces_a_larger_one(spark, odd_dir, out
         ("sky-by-band", "mosaics"),
         ("resume-sky", "sources/rows"),
         ("calibrate", "exposure_sources"),
+        ("block-fits", "study_fits/1"),
+        ("fibre-tracts", "tracts"),
+        ("band-catalog", "sources"),
+        ("source-blurs", "coadd_sensors"),
+        ("blur-models", "rejected_exposures"),
+        ("repair-hits", "ccd_exposures.parquet"),
+        ("match-sky", "sky_offsets"),
+        ("difference-images", "kernels"),
         ("export-nifti", "archive.manifest"),
         ("clipped-coadd-from-warps", "coadd"),
         ("refresh-coadds", "coadd"),
