@@ -6,8 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumatile.operators import staging
+
 # The salts in use by a group are the bits of one long.
 WAYS = 64
+# A shuffle of more partitions would leave most of them idle beside the shares of a hot group.
+WIDE_SHUFFLE = 4 * WAYS
 
 
 @dataclass(frozen=True)
@@ -15,7 +19,9 @@ class Groups:
     """The groups of `rows` by `keys`. The columns `spread_by` deal a group out to 64 shares.
 
     A summary notes which shares its group has rows in, and is copied to just those. So a hot
-    group is joined in 64 tasks, while the summary of a small one is hardly copied at all.
+    group is joined in 64 tasks, while the summary of a small one is hardly copied at all. Where
+    shuffles are wide, the groups are counted first, and the shares of a huge one are split again in
+    proportion to its rows.
     """
 
     rows: DataFrame
@@ -33,11 +39,29 @@ class Groups:
         salts = F.explode(F.sequence(F.lit(0), F.lit(WAYS - 1)))
         copies = summary.withColumn("salt", salts).where("getbit(salts, salt) = 1").drop("salts")
         shares = self.rows.withColumn("salt", self._salt())
+        if int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > WIDE_SHUFFLE:
+            shares, copies = self._split_again(shares, copies)
         return shares.join(copies, [*self.keys, "salt"], how).drop("salt")
 
     def with_totals(self, **aggregates: Column) -> DataFrame:
         """Every row with aggregates of its group. Rows with a null key are left out."""
         return self.join(self.summary(**aggregates))
 
+    def _split_again(self, shares: DataFrame, copies: DataFrame) -> tuple[DataFrame, DataFrame]:
+        hashed = F.xxhash64(*self.keys)
+        n_splits = F.ceil(F.count("*") / (WAYS * staging.HOT_KEY_ROWS)).alias("n_splits")
+        sizes = self.rows.groupBy(hashed.alias("huge_key")).agg(n_splits)
+        if not (huge := staging.stage(sizes.where("n_splits > 1"))).rows:
+            return shares, copies
+
+        def salted(table: DataFrame, split: Column) -> DataFrame:
+            sized = table.join(huge.side(), hashed == F.col("huge_key"), "left")
+            finer = sized.select(*table.columns, split.alias("split"))
+            return finer.withColumn("salt", F.col("salt") + WAYS * F.col("split")).drop("split")
+
+        ways = F.coalesce("n_splits", F.lit(1))
+        picked, every = F.pmod(F.hash(*self.spread_by), ways), F.sequence(F.lit(0), ways - 1)
+        return salted(shares, picked), salted(copies, F.explode(every))
+
     def _salt(self) -> Column:
         return F.pmod(F.xxhash64(*self.spread_by), F.lit(WAYS)).cast("int")

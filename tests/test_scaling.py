@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lumatile.model import SMALL_PATCHES, WARP
 from lumatile.operators import staging
+from lumatile.operators.groups import WAYS, WIDE_SHUFFLE, Groups
 from lumatile.operators.mri.denoise import denoise
 from lumatile.operators.sky import coadd, detection
 from lumatile.operators.sky.exposures import current_exposures, exposure_cells
@@ -142,8 +143,9 @@ def test_stitching_filters_and_prunes_in_the_scan(spark, odd_dir, settings):
         (stacking.source_light_curves, stacking_sql.SOURCE_LIGHT_CURVES),
         (stacking.converged_coadd, stacking_sql.CONVERGED_COADD),
         (exposures.reuse_patch_list, exposures_sql.REUSE_PATCH_LIST),
+        (exposures.sensor_coadd_psf, exposures_sql.SENSOR_COADD_PSF),
     ],
-    ids=["masking", "deblending", "light curves", "clipping", "patch lists"],
+    ids=["masking", "deblending", "light curves", "clipping", "patch lists", "sensor blurs"],
 )
 def test_results_are_the_same_when_nothing_can_be_broadcast(
     spark, odd_dir, settings, monkeypatch, query, sql
@@ -188,6 +190,18 @@ def test_only_hot_keys_are_salted_when_the_side_is_too_large(spark, settings, mo
     assert sum(sizes) == 1600 and max(sizes) <= 500
 
 
+def test_a_huge_group_gets_as_many_tasks_as_its_rows_need(spark, settings, monkeypatch):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings("spark.sql.shuffle.partitions", WIDE_SHUFFLE + 1)
+    monkeypatch.setattr(staging, "HOT_KEY_ROWS", 10)
+    rows = spark.range(0, 6500, 1, 2).selectExpr("id", "if(id < 100, id, 0) AS k")
+    joined = Groups(rows, ["k"], ["id"]).with_totals(n=F.count("*"))
+    found = rows_of(joined.select("id", "n", F.spark_partition_id()))
+    assert [row[:2] for row in found] == [(i, 1 if 0 < i < 100 else 6401) for i in range(6500)]
+    assert len({task for _, n, task in found if n > 1}) > 3 * WAYS
+
+
 def test_scratch_data_goes_to_the_configured_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", "") in shared_folder(spark)
     assert work_folder(spark, "a").startswith(shared_folder(spark))
