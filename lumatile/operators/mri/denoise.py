@@ -55,12 +55,16 @@ def denoise(
     method: NonLocalMeans = NonLocalMeans(),
     *,
     brain_only: bool = False,
+    depths: DataFrame | None = None,
 ) -> DataFrame:
     """Denoised tiles of whole volumes, cut like their masks; no rows without a mask.
 
     Outside the mask they are 0. With `brain_only` they are null there, and tiles wholly outside
     are left out. Such tiles are never cut or shuffled: a volume first learns which of its tiles
     hold some brain. Each volume's noise level is measured before it is cut, so cuts do not show.
+
+    The masks are read more than once, so pass them stored or checkpointed. With `depths`, one row
+    of subject_id and depth for each scan, the volumes need not be counted.
     """
     halo = method.halo
 
@@ -77,22 +81,29 @@ def denoise(
         result[inside] = _restored_brain(padded(tile, halo, "mirror"), inside, tile.sigma, method)
         yield (result,)
 
-    masks = stage(masks.selectExpr(*SUBJECT, "origin", "shape", "data AS inside"))
+    masks = masks.selectExpr(*SUBJECT, "origin", "shape", "data AS inside")
     has_brain, labels = F.array_contains("inside", True), labels_of(volumes)
-    boxes = F.expr("flatten(collect_list(concat(origin, shape))) AS occupied")
-    ways = volumes.groupBy(*SUBJECT).agg(F.ceil(F.count("*") / VOLUMES_PER_MASK_COPY).alias("ways"))
-    plans = masks.table.where(has_brain).groupBy(*SUBJECT).agg(boxes).join(ways, SUBJECT)
-    plans = stage(plans, longest=F.expr("coalesce(max(size(occupied)), 0)"))
-    plans = join_side(plans.table, plans.rows, plans.metrics["longest"])
+    if depths is None:
+        depths = volumes.groupBy(*SUBJECT).agg(F.count("*").alias("depth"))
+    ways = depths.select(*SUBJECT, F.ceil(F.col("depth") / VOLUMES_PER_MASK_COPY).alias("ways"))
+    occupied = F.flatten(F.collect_list(F.when(has_brain, F.concat("origin", "shape"))))
+    by_scan = masks.groupBy(*SUBJECT).agg(occupied.alias("occupied"), F.count("*").alias("n_tiles"))
+    staged = stage(
+        by_scan.join(ways, SUBJECT),
+        longest=F.expr("coalesce(max(size(occupied)), 0)"),
+        n_tiles=F.expr("coalesce(sum(n_tiles), 0)"),
+    )
+    plans = join_side(staged.table.drop("n_tiles"), staged.rows, staged.metrics["longest"])
 
     returns = f"sigma double, {BOX}, {plane_ddl(volumes, ['data'])}"
     tiles = map_rows(volumes.join(plans, SUBJECT), cut, returns, [*labels, "ways"])
-    brains = masks.table.where(has_brain).drop("shape").join(plans.drop("occupied"), SUBJECT)
+    brains = masks.where(has_brain).drop("shape").join(plans.drop("occupied"), SUBJECT)
     masked = salted_join(tiles, brains, [*SUBJECT, "origin"], "vol")
     denoised = map_rows(masked, restore, "data array<double>", [*labels, "origin", "shape"])
     if brain_only:
         return denoised
-    empty = join_side(masks.table.where(~has_brain).drop("inside"), masks.rows, max_entries=3)
+    empty = masks.where(~has_brain).drop("inside")
+    empty = join_side(empty, staged.metrics["n_tiles"], max_entries=3)
     zeros = F.expr("array_repeat(0D, aggregate(shape, 1, (cells, n) -> cells * n)) AS data")
     return denoised.unionByName(volumes.select(*labels).join(empty, SUBJECT).select("*", zeros))
 

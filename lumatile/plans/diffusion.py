@@ -53,7 +53,8 @@ def tensors_from_volumes(
     masks = _store_masks(scans, output)
 
     volumes = scans.load().select(*VOLUME, *GEOMETRY, "data")
-    denoised = denoise(volumes, masks, method, brain_only=True)
+    depths = scans.catalog.select(*SUBJECT, "depth").distinct()
+    denoised = denoise(volumes, masks, method, brain_only=True, depths=depths)
     masks = masks.where("array_contains(data, true)")
     fits = tensors.fit_tensors(tensors.with_signal(scans, denoised), masks)
     eigen = tensors.decompose(fits, vectors=3)

@@ -55,7 +55,7 @@ def maps_from_files(
 
     def make_denoised(missing: ImageSet) -> DataFrame:
         raw = missing.load().selectExpr(*SUBJECT, "place AS vol", "depth", *GEOMETRY, "data")
-        return denoise(raw, masks, method)
+        return denoise(raw, checkpoint(masks), method)
 
     masks = results.reuse_or_make(MASK_FILE, "uint8", scans, make_masks)
     denoised = results.reuse_or_make(DENOISED_FILE, "float64", scans, make_denoised, repr(method))

@@ -10,6 +10,7 @@ from lumatile.operators.mri import gradients, masking, tensors, tracts
 from lumatile.operators.mri.denoise import denoise
 from lumatile.operators.mri.tissue import VOXEL, cluster_tissues
 from lumatile.operators.mri.volumes import floor_signal
+from lumatile.operators.staging import checkpoint
 from lumatile.operators.tiles import to_cells
 from lumatile.plans import diffusion
 from lumatile.plans.diffusion_files import maps_from_files
@@ -51,7 +52,8 @@ def apply_brain_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def denoise_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every volume of the masked subjects after non-local means, stored by subject."""
-    denoised = denoise(*_volumes_and_masks(spark, data_dir))
+    volumes, masks = _volumes_and_masks(spark, data_dir)
+    denoised = denoise(volumes, checkpoint(masks))
     stored = save(denoised, work_folder(spark, "denoised"), diffusion.BY_SUBJECT)
     return to_cells(stored, VOLUME, XYZ, denoised="data")
 

@@ -1,7 +1,8 @@
-"""Tables stored by name."""
+"""Tables stored by name, and the diffusion study that SQL text runs on them."""
 
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
@@ -12,6 +13,7 @@ from lumatile.plans import sql_study
 from lumatile.sources.warehouse import Warehouse
 from tests.support import phantoms
 from tests.support.compare import executed_plan, files_under, rows_of
+from tests.support.mri_model import non_local_means
 
 
 def test_stored_masks_join_stored_tiles_without_a_shuffle(spark, output, settings):
@@ -86,3 +88,22 @@ def test_a_long_scan_meets_its_mask_in_several_buckets(spark, output):
     assert len(tasks) == 9 * repeats and len(set(tasks)) > 1
     assert "Exchange" not in executed_plan(masked)
     assert rows_of(spark.table("study_rejected_subjects")) == [(8, "no_gradient_files")]
+
+
+@pytest.mark.parametrize(("depth", "n_pieces"), [(9, 8), (10**5, 4 * 3 * 3)])
+def test_sql_text_turns_a_volume_into_numbered_denoised_blocks(spark, depth, n_pieces):
+    volume = phantoms.head_scan((8, 5, 4))[..., 0].astype(float)
+    sql_study.register_study_functions(spark)
+    text = """SELECT subject_id, extent, piece.*
+              FROM (SELECT *, transform(data, v -> v > 700) AS inside FROM {volumes}),
+                   LATERAL denoised_blocks(shape, data, inside, 2, :depth) AS piece"""
+    volumes = phantoms.image_frame(spark, {(1, 0): volume}, "float")
+
+    pieces = spark.sql(text, {"depth": depth}, volumes=volumes)
+
+    expected = np.where(volume > 700, non_local_means(volume, volume > 700), np.nan)
+    (pasted,) = phantoms.images_of(pieces.where("data IS NOT NULL")).values()
+    np.testing.assert_allclose(pasted, expected)
+    numbers, origins, blocks = zip(*rows_of(pieces, "piece_no", "origin", "block_id"))
+    assert numbers == tuple(range(n_pieces))
+    assert blocks == tuple((np.array(origins) >= (4, 2, 2)) @ (4, 2, 1))
