@@ -91,7 +91,8 @@ def nonnegative_fit(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
     while True:
         amplitudes = np.zeros(n)
         amplitudes[free] = np.linalg.solve(gram[np.ix_(free, free)], moments[free])
-        rounding = 1e-13 * (gram @ np.abs(amplitudes) + np.abs(moments))
+        # The allowance grows while no progress is made, so rounding cannot keep a cycle alive.
+        rounding = 1e-13 * 2 ** (tries // (n + 4)) * (gram @ np.abs(amplitudes) + np.abs(moments))
         wanting = moments - gram @ amplitudes > rounding
         wrong = np.flatnonzero(np.where(free, amplitudes < 0, wanting))
         if not wrong.size:

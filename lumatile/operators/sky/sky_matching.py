@@ -237,8 +237,11 @@ def _iterate(equations: DataFrame, covers: DataFrame, overlaps: _Overlaps) -> Da
     """Conjugate gradients, preconditioned by the diagonal.
 
     Each group's equations are first brought to one `unit`, so that the same tolerance suits all.
+    An infinite diagonal holds its first exposure at 0. Otherwise rounding would leave a part of the
+    residual that no offsets can remove.
     """
     power = F.expr("coalesce(sum(residual * residual / diagonal), 0D)")
+    equations = equations.withColumn("diagonal", F.expr("if(node = root, double('inf'), diagonal)"))
     fixed = ["node", "diagonal", "unit"]
     start = "0D AS offset", "(excess - drift) / unit AS residual", "0D AS level"
     state, turn = stage(equations.selectExpr(*fixed, *start), power=power), 0.0

@@ -172,6 +172,8 @@ def unpack_files(files: DataFrame, folder: str) -> DataFrame:
         yield (size,)
 
     def write_all(root: str) -> DataFrame:
+        filesystem, base = fs.FileSystem.from_uri(root)
+        filesystem.create_dir(base)
         return map_rows(plain, partial(write, root), "n_bytes bigint", ["file_path"])
 
     plain = files.select("file_path", "file_bytes").where(~F.col("file_path").rlike(ODD_PATH))
