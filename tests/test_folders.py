@@ -165,7 +165,7 @@ def test_an_exported_nifti_file_follows_the_standard(spark, output):
 
 
 def test_tasks_that_are_lost_once_leave_the_same_files(spark, tmp_path, monkeypatch):
-    write_batches = arrow._write_batches
+    write_batches = arrow.write_batches
 
     def lost_at_the_end(rows, schema):
         yield from write_batches(rows, schema)
@@ -178,7 +178,7 @@ def test_tasks_that_are_lost_once_leave_the_same_files(spark, tmp_path, monkeypa
         return {path.name: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 
     expected = export(tmp_path / "steady")
-    monkeypatch.setattr(arrow, "_write_batches", lost_at_the_end)
+    monkeypatch.setattr(arrow, "write_batches", lost_at_the_end)
     assert export(tmp_path / "shaky") == expected
 
 

@@ -112,11 +112,13 @@ def test_a_coadds_blur_changes_where_a_sensor_ends(spark, output):
 
     measured = spark.read.parquet(f"{output}/calibrated").select("psf_sigma").distinct()
     widths = 0.97 * np.ravel(rows_of(measured))
-    expected = [(2, np.sqrt(np.mean(widths**2))), (1, widths[0])]
+    sensors = spark.read.parquet(f"{output}/coadd_sensors")
+    _, weights = zip(*sorted(set(rows_of(sensors, "visit", "weight"))))
+    expected = [(2, np.sqrt(np.average(widths**2, weights=weights))), (1, widths[0])]
     found = rows_of(blurs, "grid_x", "n_inputs", "blur_sigma")
     np.testing.assert_allclose(np.array(found)[:, 1:], expected, rtol=0.01)
     places = spark.sql("SELECT explode(array(49002, 49018, 49030)) AS grid_x, 49015 AS grid_y")
-    anywhere = blur_at(spark.read.parquet(f"{output}/coadd_sensors"), places, SMALL_PATCHES, 8)
+    anywhere = blur_at(sensors, places, SMALL_PATCHES, 8)
     assert rows_of(anywhere, "grid_x", "n_inputs") == [(49002, 2), (49018, 1), (49030, 0)]
 
 
