@@ -4,9 +4,11 @@ The texts lie end to end in one array, each between the bytes BEGIN and END, whi
 uses. So no rule and no piece can reach from one text into the next.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 
@@ -26,10 +28,38 @@ class Aligned(NamedTuple):
     def inserted(self, places: np.ndarray, data, origin) -> "Aligned":
         return Aligned(np.insert(self.data, places, data), np.insert(self.origin, places, origin))
 
+    def fused(self, starts: np.ndarray, lengths: np.ndarray) -> "Aligned":
+        """All bytes of each of these stretches come from where it starts."""
+        origin = self.origin.copy()
+        origin[arrays.ranges(starts, lengths)] = np.repeat(origin[starts], lengths)
+        return Aligned(self.data, origin)
+
     def without(self, places: np.ndarray) -> "Aligned":
         return Aligned(*(np.delete(values, places) for values in self)) if len(places) else self
 
 
+class Literals:
+    """Strings that stay whole wherever they occur, such as a model's user-defined pieces."""
+
+    def __init__(self, strings: Iterable[str]):
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for string in strings:
+            self._automaton.add_word(string.encode().decode("latin-1"))
+        self._automaton.make_automaton()
+
+    def longest(self, data: np.ndarray) -> np.ndarray:
+        """For each byte, the length of the longest string that starts there, or 0."""
+        lengths = np.zeros(len(data), np.int32)
+        # Matches come in the order of their ends, so the longest from each start is the last.
+        for last, length in self._automaton.iter(data.tobytes().decode("latin-1")):
+            lengths[last + 1 - length] = length
+        return lengths
+
+    def find(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and lengths of the longest matches, taken from the left without overlap."""
+        return _leftmost(self.longest(data))
+
+
 class CharacterMap:
     """A model's compiled rules: a double-array trie of byte strings, and what replaces each."""
 
@@ -45,11 +75,18 @@ class CharacterMap:
         self._pool = np.frombuffer(self.replacements, np.uint8)
         self._terminators = np.flatnonzero(self._pool == 0)
 
-    def apply(self, text: Aligned) -> Aligned:
-        """From left to right, replace the longest rule that starts at each place."""
-        starts, lengths, values = self._longest_rules(text.data)
-        taken = _leftmost(starts, starts + lengths)
-        starts, lengths, values = starts[taken], lengths[taken], values[taken]
+    def apply(self, text: Aligned, spared: Literals | None = None) -> Aligned:
+        """From left to right, replace the longest rule at each place where nothing is `spared`."""
+        lengths, values = self._longest_rules(text.data)
+        if spared is None:
+            starts, lengths = _leftmost(lengths)
+        else:
+            literal = spared.longest(text.data)
+            starts, lengths = _leftmost(np.where(literal, literal, lengths))
+            is_rule = literal[starts] == 0
+            text = text.fused(starts[~is_rule], lengths[~is_rule])
+            starts, lengths = starts[is_rule], lengths[is_rule]
+        values = values[starts]
         sizes = self._terminators[np.searchsorted(self._terminators, values)] - values
         places = np.repeat(starts - arrays.offsets_of(lengths)[:-1], sizes)
         return text.without(arrays.ranges(starts, lengths)).inserted(
@@ -69,17 +106,20 @@ class CharacterMap:
             matched = self._ends_rule[nodes]
             nodes ^= self._children[nodes]
             lengths[starts[matched]], values[starts[matched]] = depth, self._value[nodes[matched]]
-        starts = np.flatnonzero(lengths)
-        return starts, lengths[starts], values[starts]
+        return lengths, values
 
 
 @dataclass(frozen=True)
 class Normalizer:
-    """The `rules`, if any; whether to put a space first; whether to drop surplus spaces."""
+    """The `rules`, if any; whether to put a space first; whether to drop surplus spaces.
+
+    No rule applies within the strings that are `spared`.
+    """
 
     rules: CharacterMap | None
     add_space: bool
     squeeze: bool
+    spared: Literals | None = None
 
     def __call__(self, texts: pa.Array) -> Aligned:
         """Valid UTF-8 texts as the model sees them, but with plain spaces for its space marks."""
@@ -96,7 +136,9 @@ class Normalizer:
             np.outer(sizes, [0, 1]).ravel(),
         )
         if self.rules is not None:
-            text = self.rules.apply(text)
+            text = self.rules.apply(text, self.spared)
+        elif self.spared is not None:
+            text = text.fused(*self.spared.find(text.data))
         if self.squeeze:
             spaces = np.flatnonzero(text.data == SPACE)
             text = text.without(spaces[np.isin(text.data[spaces - 1], (SPACE, BEGIN))])
@@ -107,14 +149,18 @@ class Normalizer:
         return _without_last_spaces(text) if self.squeeze else text
 
 
-def _leftmost(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Which matches a scan from the left takes. Only those that overlap need to be looked at."""
-    taken = np.ones(len(starts), bool)
+def _leftmost(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From the length of the match at each byte, the starts and lengths that a scan takes.
+
+    Only the matches that overlap need to be looked at.
+    """
+    starts = np.flatnonzero(lengths)
+    ends, taken = starts + lengths[starts], np.ones(len(starts), bool)
     overlapping = np.flatnonzero(ends[:-1] > starts[1:])
     for match, following in zip(overlapping, np.searchsorted(starts, ends[overlapping])):
         if taken[match]:
             taken[match + 1 : following] = False
-    return taken
+    return starts[taken], lengths[starts[taken]]
 
 
 def _with_plain_spaces(text: Aligned) -> Aligned:

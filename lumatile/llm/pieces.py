@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lumatile.llm import arrays
 from lumatile.llm.batches import add_columns, per_worker, text_of
-from lumatile.llm.normalization import BEGIN, END, SPACE_MARK, CharacterMap, Normalizer
+from lumatile.llm.normalization import BEGIN, END, SPACE_MARK, CharacterMap, Literals, Normalizer
 from lumatile.llm.vocabularies import ID_BYTES, TokenCache, read_vocabulary
 
 ENCODED = "ids binary, starts array<int>, ends array<int>"
@@ -33,7 +33,7 @@ ALGORITHM, SPACE_LAST, BYTE_FALLBACK = 3, 24, 35
 UNKNOWN_SURFACE, BEGIN_PIECE, END_PIECE = 44, 46, 47
 RULES, ADD_SPACE, SQUEEZE, MARK_SPACES = 2, 3, 4, 5
 # The kinds of pieces, and the number of the one supported algorithm.
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 BPE = 2
 
 STRAY_BYTES = re.compile("[\udc80-\udcff]")
@@ -44,7 +44,8 @@ def encode(docs: DataFrame, model: str, text: str = "text", marks: bool = True)
 
     Ids are packed as little-endian 32-bit integers. Piece i came from the bytes `starts[i]` up to
     `ends[i]` of the text. Where several pieces spell one character, the last has its bytes and the
-    others none. With `marks`, the begin and end ids come first and last, with empty spans.
+    others none. With `marks`, the begin and end ids come first and last, with empty spans. A
+    user-defined piece, such as a chat marker, is neither normalized nor merged with its neighbours.
 
     A null text counts as empty and gives just the marks. Texts of any length are encoded whole,
     every row by itself, and an empty table gives no rows. Columns of the added names are replaced.
@@ -93,22 +94,25 @@ class PieceCodec:
         self._kinds = np.array([piece.get(KIND, NORMAL) for piece in pieces])
         rules = CharacterMap(normalizer[RULES]) if normalizer.get(RULES) else None
         flags = (bool(normalizer.get(flag, True)) for flag in (ADD_SPACE, SQUEEZE))
-        self._normalize = Normalizer(rules, *flags)
+        spared = [p[SPELLING].decode() for p in pieces if p.get(KIND) == USER_DEFINED]
+        self._normalize = Normalizer(rules, *flags, Literals(spared) if spared else None)
 
         def of_kind(kind: int) -> dict[str, int]:
             return {spellings[n]: n for n in np.flatnonzero(self._kinds == kind).tolist()}
 
-        self._ids, controls = of_kind(NORMAL), of_kind(CONTROL)
+        self._ids, self._whole, controls = map(of_kind, (NORMAL, USER_DEFINED, CONTROL))
+        self._literals = Literals(self._whole) if self._whole else None
         supported = (
             trainer.get(ALGORITHM) == BPE
-            and np.isin(self._kinds, (NORMAL, UNKNOWN, CONTROL, BYTE)).all()
+            and np.isin(self._kinds, (NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE)).all()
+            and not any(" " in piece for piece in spared)
             and " " in self._ids
             and normalizer.get(MARK_SPACES, True)
             and not (trainer.get(SPACE_LAST) or denormalizer.get(RULES))
             and not (rules and b"  " in rules.replacements)
         )
         if not supported:
-            raise ValueError("only plain BPE models without user-defined pieces are supported")
+            raise ValueError("only BPE models that mark spaces in the usual way are supported")
 
         self._ranks = {piece: -pieces[n].get(SCORE, 0.0) for piece, n in self._ids.items()}
         (self._unknown,) = of_kind(UNKNOWN).values()
@@ -126,7 +130,8 @@ class PieceCodec:
         # Until a batch is cut into texts again, their two ends count as pieces after all others.
         self._begin, self._end = len(pieces), len(pieces) + 1
         self._lengths = np.ones(len(pieces) + 2, np.int32)
-        self._lengths[[*self._ids.values()]] = [len(piece.encode()) for piece in self._ids]
+        spelled = self._ids | self._whole
+        self._lengths[[*spelled.values()]] = [len(piece.encode()) for piece in spelled]
         ends = bytes([BEGIN, END]).decode(errors="surrogateescape")
         self._ids |= dict(zip(ends, (self._begin, self._end), strict=True))
         self._cache = TokenCache(lambda chunks: map(self._merge, chunks))
@@ -137,7 +142,8 @@ class PieceCodec:
             for piece, kind in zip(spellings, self._kinds.tolist(), strict=True)
         ]
         self._surfaces = pa.array(surfaces, pa.large_binary())
-        self._opens_word = (self._kinds == NORMAL) & [piece[0] == " " for piece in spellings]
+        is_text = np.isin(self._kinds, (NORMAL, USER_DEFINED))
+        self._opens_word = is_text & [piece[0] == " " for piece in spellings]
         self._continues = np.zeros(len(pieces), bool)
         self._continues[self._byte_ids[0x80:0xC0]] = bool(fallback)
 
@@ -146,6 +152,10 @@ class PieceCodec:
         data, origin = self._normalize(texts)
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self._joined.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        if self._literals is not None:
+            places, lengths = self._literals.find(data)
+            is_cut[arrays.ranges(places, lengths)] = False
+            is_cut[places] = is_cut[places + lengths] = True
         chunks = arrays.pack_bytes(data, np.flatnonzero(is_cut)).dictionary_encode()
         packed, _ = arrays.unpack_bytes(self._cache.ids_of(chunks.dictionary).take(chunks.indices))
         ids = packed.view("<u4").copy()
@@ -209,6 +219,8 @@ class PieceCodec:
 
         A part stands at the place of its first character, and those that it swallowed are empty.
         """
+        if chunk in self._whole:
+            return [self._whole[chunk]]
         ranks, parts, before = self._ranks, [*chunk, ""], list(range(-1, len(chunk)))
         pairs = enumerate(map(add, chunk, chunk[1:]))
         agenda = [(ranks[pair], place, pair) for place, pair in pairs if pair in ranks]

@@ -23,8 +23,13 @@ MODEL = queries.PIECE_MODEL
 FRAGMENTS = [*" \n\t▁　\xa0​\x00\x01ẹ́ﬁ①㍿ｶﾞ¨각ẞİ😀\U0010fffd", "  ", "the", "<s>"]
 # The name of a set of rules, whether a space is put first, and whether surplus ones are dropped.
 OTHER_RULES = ["nmt_nfkc 1 1", "nmt_nfkc_cf 1 0", "nfkc 0 1", "nfkc 0 0"]
+# User-defined pieces, made up to overlap each other, to hold spaces and to stand in a rule's way.
+MARKERS = ["<turn>", "<turn>user", "rn>us", "▁<end>", "\t\t", "①①", "ﬁ▁▁ﬁ", "<ﬁ", "ｶ"]
+MODELS = ["as published", "no fallback", *OTHER_RULES]
+SPELLED_MARKERS = [*MARKERS, *(marker.replace(SPACE_MARK, " ") for marker in MARKERS), "＜turn＞"]
 PARTS = st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")
 TEXTS = st.lists(PARTS, max_size=20).map("".join)
+MARKED_TEXTS = st.lists(st.sampled_from(SPELLED_MARKERS + FRAGMENTS), max_size=20).map("".join)
 
 
 def field(number: int, message: bytes) -> bytes:
@@ -48,12 +53,20 @@ def variant(name: str) -> bytes:
     return content
 
 
-@pytest.fixture(scope="module", params=["as published", "no fallback", *OTHER_RULES])
+@pytest.fixture(scope="module", params=MODELS)
 def codecs(request):
     content = variant(request.param)
     return PieceCodec(content), SentencePieceProcessor(model_proto=content)
 
 
+@pytest.fixture(scope="module", params=MODELS)
+def marked_codecs(request):
+    kind = bytes([pieces.KIND << 3, pieces.USER_DEFINED])
+    added = (field(pieces.SPELLING, marker.encode()) + kind for marker in MARKERS)
+    content = variant(request.param) + b"".join(field(pieces.PIECES, piece) for piece in added)
+    return PieceCodec(content), SentencePieceProcessor(model_proto=content)
+
+
 def packed(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
@@ -75,6 +88,12 @@ def test_ids_spans_and_decoded_texts_are_the_librarys(codecs, texts):
     assert_like_the_library(codecs, texts)
 
 
+@settings(max_examples=300)
+@given(st.lists(MARKED_TEXTS, min_size=1, max_size=4))
+def test_user_defined_pieces_stay_whole_as_in_the_library(marked_codecs, texts):
+    assert_like_the_library(marked_codecs, texts)
+
+
 def test_odd_and_very_long_texts(codecs):
     long = ["ab" * 50_000, " " * 20_001 + "x", "ệ́" * 3000, "汉字かな" * 5000]
     assert_like_the_library(codecs, [text or "" for text in (*ODD_TEXTS, *long)])
