@@ -11,6 +11,8 @@ to one, and neither a huge group nor the top of a tree is a hot key. No Python r
 
 import json
 from dataclasses import asdict, dataclass
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,6 +148,26 @@ class Manifest:
         strangers = shown.join(self.groups[0].select("digest").distinct(), "digest", "left_anti")
         return strangers.select("id", "digest").toDF(self.scheme.id, "leaf")
 
+    def damage(self) -> DataFrame:
+        """The stored nodes that do not follow from those below them; none if all is intact.
+
+        This tells whether a failed audit is the fault of the rows or of the manifest. Rows have the
+        `tier` (groups or crown), `level`, `tree` and `position`, and the `stored` and `recomputed`
+        digests, either of which is null where the node or all below it are missing.
+        """
+        subroots = self.groups[-1].selectExpr("'' AS tree", "tree AS id", "digest")
+        spark, top = subroots.sparkSession, (len(self.crown) - 1) * self.scheme.stride
+        root = spark.sql("SELECT '' AS tree, 0L AS position, string(?) AS digest", [self.root])
+        checks = [
+            _mismatches("crown", 0, self.crown[0], subroots, ["tree", "id"]),
+            _mismatches("crown", top, root, self.crown[-1], NODE),
+        ]
+        for tier, levels in (("groups", self.groups), ("crown", self.crown)):
+            for number, (below, stored) in enumerate(pairwise(levels), 1):
+                level, parents = number * self.scheme.stride, _parents(below, self.scheme)
+                checks.append(_mismatches(tier, level, stored, parents, NODE))
+        return reduce(DataFrame.union, checks)
+
     def _prove(self, leaves: DataFrame, few: bool, *more: Column) -> DataFrame:
         top = self.crown[-1].selectExpr(*NODE, f"{NO_STEPS} AS proof")
         subroots = _descend(self.crown, top, self.crown[0], False, self.scheme)
@@ -180,13 +202,26 @@ def _grow(leaves: DataFrame, folder: str, scheme: Scheme) -> list[DataFrame]:
     levels = [stored(numbered.table.drop("copy"), 0)]
     (last,) = levels[0].agg(F.max("position")).first()
     while last:
-        parents = _from_levels("element_at(levels, -1)[0]", scheme)
-        blocks = _blocks(levels[-1], scheme).select(*BLOCK, parents).toDF(*NODE, "digest")
-        levels.append(stored(blocks, len(levels)))
+        levels.append(stored(_parents(levels[-1], scheme), len(levels)))
         last //= scheme.span
     return levels
 
 
+def _parents(nodes: DataFrame, scheme: Scheme) -> DataFrame:
+    """The next stored level."""
+    tops = _from_levels("element_at(levels, -1)[0]", scheme)
+    return _blocks(nodes, scheme).select(*BLOCK, tops).toDF(*NODE, "digest")
+
+
+def _mismatches(
+    tier: str, level: int, stored: DataFrame, recomputed: DataFrame, keys: list[str]
+) -> DataFrame:
+    theirs = recomputed.select(*keys, F.col("digest").alias("recomputed"))
+    differing = stored.join(theirs, keys, "full").where("NOT digest <=> recomputed")
+    place = f"'{tier}' AS tier", f"{level} AS level", *NODE
+    return differing.selectExpr(*place, "digest AS stored", "recomputed")
+
+
 def _descend(
     levels: list[DataFrame], tops: DataFrame, wanted: DataFrame, few: bool, scheme: Scheme
 ) -> DataFrame:

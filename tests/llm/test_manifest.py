@@ -1,5 +1,6 @@
 """Merkle manifests against trees that are built whole in plain Python."""
 
+from dataclasses import replace
 from hashlib import sha256
 from itertools import groupby
 from pathlib import Path
@@ -101,12 +102,31 @@ def test_a_stored_manifest_keeps_few_levels_and_proves_single_rows(spark, output
     assert rows_of(manifest.unlisted(grown)) == [(added[0], leaf_of(added))]
 
 
+def test_damage_to_the_manifest_itself_is_located(spark, output):
+    manifest = build_manifest(spark.createDataFrame(ROWS, COLUMNS), output, Scheme(stride=4))
+    assert manifest.damage().isEmpty()
+
+    # Damaged on purpose: one leaf is changed, one block of leaves is lost, and the root is forged.
+    leaves, *higher = manifest.groups
+    changed = F.expr("if(tree = '=en' AND position = 37, sha2('forged', 256), digest)")
+    leaves = leaves.withColumn("digest", changed).where("tree != '=é' OR position < 16")
+    damage = replace(manifest, root=digest("forged"), groups=[leaves, *higher]).damage()
+
+    found = damage.selectExpr("tier", "level", "tree", "position", "recomputed IS NULL AS lost")
+    assert rows_of(found) == [
+        ("crown", 4, "", 0, False),
+        ("groups", 4, "=en", 2, False),
+        ("groups", 4, "=é", 1, True),
+    ]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "s", "en", 5, "é" * 2_000_000)]], ids=["none", "one"])
 def test_a_lone_leaf_is_the_root_and_no_rows_have_none(spark, output, rows):
     docs = spark.createDataFrame(rows, COLUMNS)
     manifest = build_manifest(docs, output)
     assert manifest.root == (leaf_of(rows[0]) if rows else None)
     assert report_of(manifest, docs) == (rows and audited(rows, rows))
+    assert manifest.damage().isEmpty()
 
 
 def test_blocks_must_be_of_bounded_size():
