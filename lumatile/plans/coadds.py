@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lumatile.model import PATCH, PATCH_PIXEL, WARP, SkyMap
 from lumatile.operators.clipping import ClipRule, Clipped, sigma_clip
-from lumatile.operators.sky import coadd
+from lumatile.operators.sky import coadd, transients
 from lumatile.operators.sky.differencing import Matching, difference_images, difference_pixels
 from lumatile.operators.sky.patches import stitch_patches
 from lumatile.operators.staging import checkpoint, lookup, stage
@@ -74,6 +74,27 @@ def subtract_templates(
     Stores the tiles of `differences` and the `kernels` with each warp's n_usable and n_changed,
     both by patch, and the `left_out_warps` with their reasons.
     """
+    tiles = _store_differences(pixels, headers, sky, output, matching)
+    return difference_pixels(tiles, sky, matching)
+
+
+def find_transients(
+    pixels: DataFrame,
+    headers: DataFrame,
+    sky: SkyMap,
+    output: str,
+    matching: Matching = Matching(),
+    vetting: transients.Vetting = transients.Vetting(),
+) -> DataFrame:
+    """Store what `subtract_templates` does, and return the vetted `events`, stored by patch."""
+    tiles = _store_differences(pixels, headers, sky, output, matching)
+    events = transients.vet_events(transients.find_events(tiles, sky, matching), matching, vetting)
+    return save(events, f"{output}/events", by_patch(sky))
+
+
+def _store_differences(
+    pixels: DataFrame, headers: DataFrame, sky: SkyMap, output: str, matching: Matching
+) -> DataFrame:
     judged = coadd.judge_warps(pixels, headers)
     tiles, kernels = difference_images(pixels, coadd.contributing(judged), sky, matching)
     tiles = save(tiles, f"{output}/differences", by_patch(sky))
@@ -81,7 +102,7 @@ def subtract_templates(
     save(kernels.join(counts, WARP), f"{output}/kernels", by_patch(sky))
     left_out = judged.table.select(*WARP, "reason").join(kernels, WARP, "left_anti")
     save(left_out.fillna("no_template", ["reason"]), f"{output}/left_out_warps")
-    return difference_pixels(tiles, sky, matching)
+    return tiles
 
 
 class CoaddStore:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lumatile.model import PATCH, PATCH_PIXEL
 from lumatile.operators.cells import reduce_axis
 from lumatile.operators.clipping import sigma_clip
-from lumatile.operators.sky import coadd, detection, psf, sketches
+from lumatile.operators.sky import coadd, detection, psf, sketches, transients
 from lumatile.operators.sky.deblending import deblend
 from lumatile.operators.sky.flux_sharing import share_flux
 from lumatile.operators.sky.patches import stitch_patches
@@ -140,6 +140,17 @@ def difference_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return coadds.subtract_templates(*read_warps(spark, data_dir), SKY, output)
 
 
+def transient_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every connected change in a visit, measured, and told apart from the usual artefacts."""
+    output = work_folder(spark, "transients")
+    return coadds.find_transients(*read_warps(spark, data_dir), SKY, output)
+
+
+def variable_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places where the sky itself changed, with how often, when and by how much."""
+    return transients.variable_objects(transient_candidates(spark, data_dir), SKY)
+
+
 def source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of sources in every known patch, 0 where there are none."""
     pixels, headers = read_warps(spark, data_dir)
