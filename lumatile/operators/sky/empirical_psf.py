@@ -24,6 +24,7 @@ from lumatile.operators.sky.psf import KERNEL_RADIUS
 
 STAMP_RADIUS = 6
 STAMP_SIDE = 2 * STAMP_RADIUS + 1
+RIM = np.pad(np.zeros((STAMP_SIDE - 2,) * 2, bool), 1, constant_values=True).ravel()
 # A source's light is taken to reach this many pixels beyond a disc of its area.
 WINGS = 1.5
 # A pixel is ignored if it misses the model by this many deviations and this share of its value.
@@ -63,6 +64,16 @@ class PsfModel(NamedTuple):
         n = row.n_components + 1
         return PsfModel(row.degree, row.basis.reshape(n, -1), row.trends.reshape(-1, n))
 
+    def centred(self, centres: np.ndarray, size: tuple) -> np.ndarray:
+        """The blur at rows of (cx, cy), in the middle of a stamp and with a flux of 1.
+
+        Stars raise the sky level that is measured around them, so their stamps lie in a shallow
+        pit. Its depth is read off the rim and filled in, or it would count against their flux.
+        """
+        blurs = _terms(centres, size, self.degree) @ self.trends @ self.basis
+        blurs -= blurs[:, RIM].mean(axis=1, keepdims=True)
+        return (blurs / blurs.sum(axis=1, keepdims=True)).reshape(-1, STAMP_SIDE, STAMP_SIDE)
+
     def stamps(self, centres: np.ndarray, size: tuple) -> np.ndarray:
         """Point sources at rows of (cx, cy), each on the pixels around its nearest one."""
         centred = _terms(centres, size, self.degree) @ self.trends @ self.basis

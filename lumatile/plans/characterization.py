@@ -6,17 +6,21 @@ from pyspark.sql import functions as F
 from lumatile.model import EXPOSURE
 from lumatile.operators.sky import cosmic_rays, empirical_psf
 from lumatile.operators.sky.exposures import current_exposures, kept_exposures
+from lumatile.operators.sky.model_matching import TargetBlur, match_to_model
+from lumatile.operators.sky.point_sources import PointFitter, fit_point_sources
 from lumatile.operators.sky.psf import select_stars
-from lumatile.operators.staging import checkpoint
+from lumatile.operators.staging import checkpoint, scratch_table
 from lumatile.sources.store import clustered_by, save
 from lumatile.sources.tables import table_path
 
+HOLD_OUT_EVERY = 4
+
 
 def model_blurs(
     uploads: DataFrame,
     output: str,
     learner: empirical_psf.PsfLearner = empirical_psf.PsfLearner(),
-    hold_out_every: int = 4,
+    hold_out_every: int = HOLD_OUT_EVERY,
 ) -> DataFrame:
     """Learn each exposure's blur from most of its stars, and return all of them with their `psf`.
 
@@ -24,23 +28,47 @@ def model_blurs(
     those without a model, and `psf_checks`: each model's median misfit on its held-out stars beside
     that of a round Gaussian.
     """
-    sources = checkpoint(empirical_psf.source_stamps(current_exposures(uploads)))
-    stars = checkpoint(empirical_psf.hold_out(select_stars(sources), hold_out_every))
-    learnt = empirical_psf.learn_psf(stars.where("NOT held_out"), learner)
-    models = save(learnt, f"{output}/psf_models", clustered_by(*EXPOSURE))
-
-    reason = F.coalesce(F.max("reason"), F.lit("too_few_stars")).alias("reason")
-    unmodelled = sources.groupBy(*EXPOSURE).agg(reason).join(models, EXPOSURE, "left_anti")
-    save(unmodelled, f"{output}/rejected_exposures")
-
-    checked = empirical_psf.star_misfits(empirical_psf.psf_at(models, stars.where("held_out")))
-    medians = (F.median(name).alias(name) for name in ("misfit", "gaussian_misfit"))
-    checks = checked.groupBy(*EXPOSURE).agg(F.count("*").alias("n_held_out"), *medians)
-    save(checks, f"{output}/psf_checks")
+    _, stars, models = _store_models(current_exposures(uploads), output, learner, hold_out_every)
     places = stars.select(*EXPOSURE, "source_id", "cx", "cy", "held_out")
     return empirical_psf.psf_at(models, places)
 
 
+def fit_sources(
+    uploads: DataFrame,
+    output: str,
+    learner: empirical_psf.PsfLearner = empirical_psf.PsfLearner(),
+    fitter: PointFitter = PointFitter(),
+) -> DataFrame:
+    """Fit every source with its exposure's learnt blur, and tell stars from galaxies and hits.
+
+    Stores what `model_blurs` does and `point_sources`, which is returned.
+    """
+    sources, _, models = _store_models(current_exposures(uploads), output, learner, HOLD_OUT_EVERY)
+    fitted = fit_point_sources(sources, models, fitter)
+    return save(fitted, f"{output}/point_sources", clustered_by(*EXPOSURE))
+
+
+def match_exposures(
+    uploads: DataFrame,
+    output: str,
+    target: TargetBlur = TargetBlur(),
+    learner: empirical_psf.PsfLearner = empirical_psf.PsfLearner(),
+) -> DataFrame:
+    """Turn each exposure's learnt blur into the target, and return those for which that worked.
+
+    They go to `rich_exposures.parquet`, so the output location can be the input of a band survey.
+    Also stores what `model_blurs` does, and `match_report`: each kept exposure's `match_error`, and
+    a `reason` if it was left out.
+    """
+    exposures = current_exposures(uploads)
+    *_, models = _store_models(exposures, output, learner, HOLD_OUT_EVERY)
+    kept = exposures.where("reason IS NULL")
+    tried = scratch_table(match_to_model(kept, models, target), "matched")
+    save(tried.select(*EXPOSURE, "match_error", "reason"), f"{output}/match_report")
+    matched = tried.where("reason IS NULL").drop("match_error", "reason")
+    return save(matched, table_path(output, "rich_exposures"))
+
+
 def repair_exposures(
     uploads: DataFrame, output: str, finder: cosmic_rays.HitFinder = cosmic_rays.HitFinder()
 ) -> DataFrame:
@@ -50,3 +78,23 @@ def repair_exposures(
     """
     repaired = cosmic_rays.repair_cosmic_rays(kept_exposures(uploads), finder)
     return cosmic_rays.hit_list(save(repaired, table_path(output, "ccd_exposures")))
+
+
+def _store_models(
+    exposures: DataFrame, output: str, learner: empirical_psf.PsfLearner, hold_out_every: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Returns the stamps of all sources, those of the stars, and the models."""
+    sources = checkpoint(empirical_psf.source_stamps(exposures))
+    stars = checkpoint(empirical_psf.hold_out(select_stars(sources), hold_out_every))
+    learnt = empirical_psf.learn_psf(stars.where("NOT held_out"), learner)
+    models = save(learnt, f"{output}/psf_models", clustered_by(*EXPOSURE))
+
+    reason = F.coalesce(F.max("reason"), F.lit("too_few_stars")).alias("reason")
+    unmodelled = sources.groupBy(*EXPOSURE).agg(reason).join(models, EXPOSURE, "left_anti")
+    save(unmodelled, f"{output}/rejected_exposures")
+
+    checked = empirical_psf.star_misfits(empirical_psf.psf_at(models, stars.where("held_out")))
+    medians = (F.median(name).alias(name) for name in ("misfit", "gaussian_misfit"))
+    checks = checked.groupBy(*EXPOSURE).agg(F.count("*").alias("n_held_out"), *medians)
+    save(checks, f"{output}/psf_checks")
+    return sources, stars, models

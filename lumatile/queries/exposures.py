@@ -95,6 +95,19 @@ def empirical_psf_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return pixels.selectExpr(*EXPOSURE, "source_id", *offsets, "held_out", "psf_v")
 
 
+def psf_photometry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source of the rich fields fitted with the learnt blur, and whether it is a star."""
+    uploads = read_table(spark, data_dir, "rich_exposures")
+    return characterization.fit_sources(uploads, work_folder(spark, "photometry"))
+
+
+def match_model_psf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The good pixels of the rich fields, their learnt blur turned into a Gaussian of width 2."""
+    uploads = read_table(spark, data_dir, "rich_exposures")
+    matched = characterization.match_exposures(uploads, work_folder(spark, "matched"))
+    return exposure_cells(matched).where("v IS NOT NULL")
+
+
 def repair_cosmic_rays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The particle hits of every kept exposure, with their values before and after the repair."""
     uploads = read_table(spark, data_dir, "ccd_exposures")
