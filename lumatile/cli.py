@@ -11,7 +11,9 @@ from lumatile.operators.mri.gradients import gradient_table
 from lumatile.operators.mri.volumes import kept_volumes
 from lumatile.operators.sky.cosmic_rays import HitFinder
 from lumatile.operators.sky.exposures import kept_exposures
+from lumatile.operators.sky.model_matching import TargetBlur
 from lumatile.operators.sky.sky_matching import match_sky_levels
+from lumatile.operators.sky.transients import variable_objects
 from lumatile.operators.sky.warping import KERNELS, warp
 from lumatile.plans import (
     characterization,
@@ -38,6 +40,7 @@ OPTIONS = {
     "--border": {"type": int, "default": FULL_PATCHES.border, "help": "of a patch, in pixels"},
     "--kernel": {"choices": list(KERNELS), "default": "bilinear", "help": "for resampling"},
     "--psf-target": {"type": float, "help": "first blur all exposures to this width in pixels"},
+    "--sigma": {"type": float, "default": TargetBlur.sigma, "help": "the blur's width in pixels"},
     "--no-deblend": {"action": "store_true", "help": "leave sources with several peaks whole"},
     "--from-files": {"action": "store_true", "help": "read a folder holding sky/<visit>/ instead"},
     "--from-store": {"action": "store_true", "help": "read a store of ingest-exposures instead"},
@@ -144,6 +147,19 @@ def blur_models(spark: SparkSession, args: Arguments) -> None:
     characterization.model_blurs(*_tables(spark, args, "rich_exposures"), args.output)
 
 
+@job()
+def psf_photometry(spark: SparkSession, args: Arguments) -> None:
+    """From the table rich_exposures to each source's fitted flux, and whether it is a star."""
+    characterization.fit_sources(*_tables(spark, args, "rich_exposures"), args.output)
+
+
+@job("--sigma")
+def match_blurs(spark: SparkSession, args: Arguments) -> None:
+    """From the table rich_exposures to the same table with one round blur in all exposures."""
+    (uploads,) = _tables(spark, args, "rich_exposures")
+    characterization.match_exposures(uploads, args.output, TargetBlur(args.sigma))
+
+
 @job("--passes")
 def repair_hits(spark: SparkSession, args: Arguments) -> None:
     """From the table ccd_exposures to the same table with its particle hits filled in."""
@@ -165,6 +181,14 @@ def difference_images(spark: SparkSession, args: Arguments) -> None:
     coadds.subtract_templates(*tables, _sky_map(args), args.output)
 
 
+@job(*SKY_MAP)
+def transients(spark: SparkSession, args: Arguments) -> None:
+    """From the tables warp_pixels and warp_headers to vetted events and the objects that vary."""
+    tables, sky_map = _tables(spark, args, "warp_pixels", "warp_headers"), _sky_map(args)
+    events = coadds.find_transients(*tables, sky_map, args.output)
+    save(variable_objects(events, sky_map), f"{args.output}/variable_objects")
+
+
 @job("--no-deblend")
 def calibrate(spark: SparkSession, args: Arguments) -> None:
     """From the table ccd_exposures to calibrated exposures and their source catalogs."""

@@ -247,6 +247,9 @@ def test_a_trial_run_of_the_tensor_job_replaces_a_larger_one(spark, odd_dir, out
         ("band-catalog", "sources"),
         ("source-blurs", "coadd_sensors"),
         ("blur-models", "rejected_exposures"),
+        ("psf-photometry", "point_sources"),
+        ("match-blurs", "match_report"),
+        ("transients", "kernels"),
         ("repair-hits", "ccd_exposures.parquet"),
         ("match-sky", "sky_offsets"),
         ("difference-images", "kernels"),
