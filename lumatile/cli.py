@@ -24,6 +24,7 @@ from lumatile.plans import (
     loading,
     sky,
     sql_study,
+    sql_survey,
 )
 from lumatile.plans.survey import SurveyStore
 from lumatile.plans.uploads import EXPOSURES, VOLUMES, UploadStore
@@ -111,6 +112,14 @@ def sky_from_tables(spark: SparkSession, args: Arguments) -> None:
     sky.sources_from_tables(uploads, args.output, _settings(args), args.visits)
 
 
+@job(*SKY_MAP, "--kernel")
+def sky_by_sql(spark: SparkSession, args: Arguments) -> None:
+    """From the table ccd_exposures to a named table for every stage of the survey, by SQL text."""
+    settings = sky.Settings(_sky_map(args), kernel=args.kernel)
+    (uploads,) = _tables(spark, args, "ccd_exposures")
+    sql_survey.run_survey(Warehouse(spark, args.output), uploads, settings)
+
+
 @job(*SKY_JOB)
 def sky_by_band(spark: SparkSession, args: Arguments) -> None:
     """From the table rich_exposures to mosaics and coadd images of every band apart."""

@@ -4,7 +4,7 @@ The sky is the median of the clean pixels in coarse square bins, interpolated bi
 the bins' centres. Each exposure is one row, so nothing is shuffled.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -30,23 +30,24 @@ class Inspection(NamedTuple):
     run: Callable[[np.ndarray, np.ndarray], tuple]
 
 
-def subtract_background(
-    exposures: DataFrame,
-    bin_size: int = BIN_SIZE,
-    source: PixelSource = PixelSource(),
-    overlap: int = 0,
-    side: int = SQUARE_SIDE,
-    keep_background: bool = False,
-    inspection: Inspection = Inspection((), lambda values, variance: ()),
-) -> DataFrame:
-    """Exposures without their sky, as tiles labelled with sky_level, n_clean and residual_rms.
+class Subtraction(NamedTuple):
+    """The kernel of `subtract_background`, with its settings."""
 
-    A tile reaches `overlap` pixels beyond the part that it owns, its `core` (top, left, bottom,
-    right). An exposure without a clean pixel gives a single row with a `reason` and no planes,
-    as does one that arrives with a reason. FIRST_TILE selects one row per exposure.
-    """
+    bin_size: int
+    source: PixelSource
+    overlap: int
+    side: int
+    keep_background: bool
+    inspection: Inspection
 
-    def subtract(exposure):
+    def returns(self, variance: str = "array<double>") -> str:
+        tile = f"""reason string, sky_level double, n_clean bigint, residual_rms double,
+                   extent array<int>, {BOX}, core array<int>, image array<double>,
+                   variance {variance}, mask array<int>, background array<double>"""
+        return ", ".join([tile, *self.inspection.returns])
+
+    def tiles(self, exposure: tuple) -> Iterator[tuple]:
+        bin_size, source, overlap, side, keep_background, inspection = self
         reason = getattr(exposure, "reason", None)
         if reason is None:
             raw = source.read(exposure)
@@ -69,12 +70,26 @@ def subtract_background(
             yield None, *summary, sky.shape, origin, tile.image.shape, core, *tile, under, *found
             found = found and (*found[:-1], None)
 
+
+def subtract_background(
+    exposures: DataFrame,
+    bin_size: int = BIN_SIZE,
+    source: PixelSource = PixelSource(),
+    overlap: int = 0,
+    side: int = SQUARE_SIDE,
+    keep_background: bool = False,
+    inspection: Inspection = Inspection((), lambda values, variance: ()),
+) -> DataFrame:
+    """Exposures without their sky, as tiles labelled with sky_level, n_clean and residual_rms.
+
+    A tile reaches `overlap` pixels beyond the part that it owns, its `core` (top, left, bottom,
+    right). An exposure without a clean pixel gives a single row with a `reason` and no planes,
+    as does one that arrives with a reason. FIRST_TILE selects one row per exposure.
+    """
+    subtraction = Subtraction(bin_size, source, overlap, side, keep_background, inspection)
     variance = dict(exposures.dtypes).get("variance", "array<double>")
-    returns = f"""reason string, sky_level double, n_clean bigint, residual_rms double,
-                  extent array<int>, {BOX}, core array<int>, image array<double>,
-                  variance {variance}, mask array<int>, background array<double>"""
     carried = [name for name in exposures.columns if name not in (*source.columns, "reason")]
-    subtracted = map_rows(exposures, subtract, ", ".join([returns, *inspection.returns]), carried)
+    subtracted = map_rows(exposures, subtraction.tiles, subtraction.returns(variance), carried)
     return subtracted if keep_background else subtracted.drop("background")
 
 

@@ -43,11 +43,16 @@ def calibrate(
     tile lists them in `sources`. With `deblend`, a source is split into one child per peak, and
     the children are what is counted, measured and listed.
     """
-    find_sources = partial(survey, detector=detector, deblend=deblend)
-    inspection = Inspection(("n_sources int", "psf_sigma double", CATALOG), find_sources)
+    inspection = source_inspection(detector, deblend)
     return subtract_background(exposures, bin_size, source, overlap, side, inspection=inspection)
 
 
+def source_inspection(detector: Detector, deblend: bool) -> Inspection:
+    """What calibration does beyond removing the sky."""
+    find_sources = partial(survey, detector=detector, deblend=deblend)
+    return Inspection(("n_sources int", "psf_sigma double", CATALOG), find_sources)
+
+
 def source_catalog(calibrated: DataFrame) -> DataFrame:
     """One row per source or child of calibrated tiles, in its exposure's coordinates."""
     return calibrated.selectExpr(*EXPOSURE, "inline(sources)", "psf_sigma")

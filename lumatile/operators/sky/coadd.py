@@ -32,6 +32,7 @@ from lumatile.operators.tiles import COMBINE_VALUES
 VARIANCE_CLIP = ClipRule(k=3, passes=2, closed=True)
 # A coadd pixel is flagged as saturated if such samples hold more than this share of its weight.
 SATURATED_SHARE = 0.1
+STACKED = f"n_used array<bigint>, {PLANE_TYPES}"
 
 
 def flux_samples(pixels: DataFrame) -> DataFrame:
@@ -152,17 +153,10 @@ def stack_tiles(tiles: DataFrame, keys: Sequence[str] = PATCH) -> DataFrame:
     """The rule of `weighted_stack` for tiles on one grid, giving tiles with a plane `n_used`."""
     place = [*keys, *GEOMETRY]
 
-    def terms(tile):
-        image, variance, mask = Planes(tile.image, tile.variance, tile.mask).usable(NOT_CLEAN)
-        used, factor = ~np.isnan(image), tile.weight * tile.scale
-        flux, spread = np.where(used, [factor * image, factor * factor * variance], 0)
-        sums = [used, tile.weight * used, tile.weight * (mask & SAT != 0), flux, spread]
-        return np.array(sums), mask * used
-
     def partial_sums(rows):
         held, size = {}, 0
         for tile in rows:
-            key, (sums, flags) = tile[: len(place)], terms(tile)
+            key, (sums, flags) = tile[: len(place)], stack_terms(tile)
             if key in held:
                 held[key] = held[key][0] + sums, held[key][1] | flags
                 continue
@@ -177,16 +171,30 @@ def stack_tiles(tiles: DataFrame, keys: Sequence[str] = PATCH) -> DataFrame:
         sums = flags = 0
         for part in parts:
             sums, flags = sums + part.sums, flags | part.flags
-        n_used, weight, saturated, flux, spread = sums.reshape(5, -1)
-        flags[saturated > SATURATED_SHARE * (weight + saturated)] |= SAT
-        flags[n_used == 0] |= NO_DATA
-        weight[n_used == 0] = np.nan
-        yield n_used.astype(np.int64), flux / weight, spread / (weight * weight), flags
+        yield stacked_planes(sums, flags)
 
     wanted = tiles.where("weight IS NOT NULL").select(*place, "weight", "scale", *PLANES)
     schema = output_schema(wanted, place, "sums array<double>, flags array<int>")
     partial = map_partitions(wanted, partial_sums, schema)
-    return map_groups(partial, place, merge, f"n_used array<bigint>, {PLANE_TYPES}")
+    return map_groups(partial, place, merge, STACKED)
+
+
+def stack_terms(tile: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """Inside a kernel: what a tile with a weight and a scale adds to a stack's sums and flags."""
+    image, variance, mask = Planes(tile.image, tile.variance, tile.mask).usable(NOT_CLEAN)
+    used, factor = ~np.isnan(image), tile.weight * tile.scale
+    flux, spread = np.where(used, [factor * image, factor * factor * variance], 0)
+    sums = [used, tile.weight * used, tile.weight * (mask & SAT != 0), flux, spread]
+    return np.array(sums), mask * used
+
+
+def stacked_planes(sums: np.ndarray, flags: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Inside a kernel: the planes of STACKED, from the totals of `stack_terms`."""
+    n_used, weight, saturated, flux, spread = sums.reshape(5, -1)
+    flags[saturated > SATURATED_SHARE * (weight + saturated)] |= SAT
+    flags[n_used == 0] |= NO_DATA
+    weight[n_used == 0] = np.nan
+    return n_used.astype(np.int64), flux / weight, spread / (weight * weight), flags
 
 
 def mask_plane_counts(pixels: DataFrame) -> DataFrame:

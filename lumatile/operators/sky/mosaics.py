@@ -2,6 +2,7 @@
 
 from collections import Counter, namedtuple
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import chain, product
 
 import numpy as np
@@ -42,25 +43,27 @@ def mosaic(
                   inputs array<struct<ccd int, n_good int, n_won int>>, {TILE}"""
     if sky.outer_size <= side:
         return map_groups(
-            warps, keys, lambda tiles: _finish(_overlay(tiles, side)), returns, ["ccd"], deal_by
+            warps, keys, lambda tiles: _finish(overlay(tiles, side)), returns, ["ccd"], deal_by
         )
 
-    def cut(tile):
-        planes, start = planes_of(tile), np.array(tile.origin)
-        end = start + tile.shape
-        for cell in product(*map(range, start // side, -(-end // side))):
-            low = np.maximum(np.multiply(cell, side), start)
-            shape = np.minimum(np.multiply(cell, side) + side, end) - low
-            if not np.isnan((piece := planes.box(low - start, shape)).image).all():
-                yield *cell, low, shape, *piece
-
-    carried = [*keys, "ccd", "flux_mag0", "extent"]
+    cut, carried = partial(cut_warp, side=side), [*keys, "ccd", "flux_mag0", "extent"]
     pieces = map_rows(warps, cut, f"row int, col int, {BOX}, {PLANE_TYPES}", carried)
-    parts = map_groups(pieces, [*keys, "row", "col"], lambda p: _overlay(p, side), PART, ["ccd"])
+    parts = map_groups(pieces, [*keys, "row", "col"], lambda p: overlay(p, side), PART, ["ccd"])
     return map_groups(parts, keys, _finish, returns, ["origin"], deal_by)
 
 
-def _overlay(pieces: Iterator[tuple], side: int) -> Iterator[Part]:
+def cut_warp(tile: tuple, side: int) -> Iterator[tuple]:
+    """Inside a kernel: the row, col, box and planes of a warp's piece in each tile of its patch."""
+    planes, start = planes_of(tile), np.array(tile.origin)
+    end = start + tile.shape
+    for cell in product(*map(range, start // side, -(-end // side))):
+        low = np.maximum(np.multiply(cell, side), start)
+        shape = np.minimum(np.multiply(cell, side) + side, end) - low
+        if not np.isnan((piece := planes.box(low - start, shape)).image).all():
+            yield *cell, low, shape, *piece
+
+
+def overlay(pieces: Iterator[tuple], side: int) -> Iterator[Part]:
     """One tile from pieces in the order of their sensors, on the zero point of the first."""
     first = next(pieces)
     origin = tuple(start - start % side for start in first.origin)
@@ -86,7 +89,7 @@ def _finish(parts: Iterable[Part]) -> Iterator[tuple]:
         offered.update(dict(zip(part.ccds, part.n_good, strict=True)))
         supplied.update(dict(zip(*np.unique_counts(part.winner[~np.isnan(part.image)]))))
 
-    inputs, weight = [(ccd, offered[ccd], supplied[ccd]) for ccd in sorted(offered)], _weight(tiles)
+    inputs, weight = [(ccd, offered[ccd], supplied[ccd]) for ccd in sorted(offered)], stacking_weight(tiles)
     for part, planes in zip(parts, tiles, strict=True):
         yield zero_point, weight, inputs, part.extent, part.origin, part.shape, *planes, part.winner
         inputs = None
@@ -108,7 +111,7 @@ def provenance(patch_list: DataFrame, mosaics: DataFrame) -> DataFrame:
     return joined.selectExpr(*EXPOSURE, *PATCH, *counts, "n_ccds", "weight")
 
 
-def _weight(tiles: list[Planes]) -> float | None:
+def stacking_weight(tiles: list[Planes]) -> float | None:
     """The rule of `coadd.visit_weights`, applied while the whole mosaic is at hand."""
     variances = np.concatenate([tile.usable(NOT_CLEAN).variance for tile in tiles], axis=None)
     typical = VARIANCE_CLIP.survivors(variances[~np.isnan(variances)])

@@ -5,7 +5,9 @@ there. Warps are tiles of the bordered patch with the planes image, variance and
 without data is null in the first two and NO_DATA in the mask.
 """
 
+from collections import namedtuple
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import product
 from math import floor, prod
 
@@ -13,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from lumatile.functions.wcs import grid_to_pixel, pixel_to_grid
-from lumatile.model import EXPOSURE, NO_DATA, NOT_GOOD, YX, SkyMap
+from lumatile.model import EXPOSURE, NO_DATA, NOT_GOOD, PATCH, YX, SkyMap
 from lumatile.operators.arrow import GEOMETRY, map_rows
 from lumatile.operators.sky.exposures import PLANE_TYPES, PLANES, Planes, planes_of, whole_tiles
 from lumatile.operators.tiles import BOX, to_cells
@@ -25,6 +27,8 @@ BAND_PIXELS = 1 << 14
 # A tile's sides bend slightly on the grid, so each is probed at this many points.
 OUTLINE_PROBES = 9
 
+Warp = namedtuple("Warp", [*PATCH, *GEOMETRY, *PLANES])
+
 
 def _triangle(distance: np.ndarray) -> np.ndarray:
     return 1 - np.abs(distance)
@@ -54,24 +58,26 @@ def warp(
     Interpolating lowers a pixel's variance but correlates it with its neighbours. With
     `area_variance`, the plane instead holds what each pixel adds to the variance of a sum.
     """
-    extent = (sky.outer_size, sky.outer_size)
-
-    def warp_tile(tile):
-        source = planes_of(tile).usable(NOT_GOOD)
-        all_py, all_px = _assigned_patches(tile, sky)
-        for rows, columns in _canvases(tile, all_py, all_px, sky):
-            canvas = _resample(source, tile, rows, columns, sky, kernel, area_variance)
-            for parts in product(_overlaps(rows, all_py, sky), _overlaps(columns, all_px, sky)):
-                (py, px), origin, corner, shape = zip(*parts, strict=True)
-                planes = canvas.box(corner, shape)
-                if not np.isnan(planes.image).all():
-                    yield px, py, extent, origin, shape, *planes
-
     tiles, labels = whole_tiles(exposures), [*EXPOSURE, "flux_mag0", *labels]
     core = "core" if "core" in tiles.columns else "array(0, 0, height, width) AS core"
     wanted = tiles.selectExpr(*labels, "wcs", *GEOMETRY, core, *PLANES)
     returns = f"px int, py int, extent array<int>, {BOX}, {PLANE_TYPES}"
-    return map_rows(wanted, warp_tile, returns, labels)
+    resample = partial(warp_tile, sky=sky, kernel=kernel, area_variance=area_variance)
+    return map_rows(wanted, resample, returns, labels)
+
+
+def warp_tile(tile: tuple, sky: SkyMap, kernel: str, area_variance: bool = False) -> Iterator[Warp]:
+    """Inside a kernel: what one tile of an exposure gives to each patch."""
+    extent = (sky.outer_size, sky.outer_size)
+    source = planes_of(tile).usable(NOT_GOOD)
+    all_py, all_px = _assigned_patches(tile, sky)
+    for rows, columns in _canvases(tile, all_py, all_px, sky):
+        canvas = _resample(source, tile, rows, columns, sky, kernel, area_variance)
+        for parts in product(_overlaps(rows, all_py, sky), _overlaps(columns, all_px, sky)):
+            (py, px), origin, corner, shape = zip(*parts, strict=True)
+            planes = canvas.box(corner, shape)
+            if not np.isnan(planes.image).all():
+                yield Warp(px, py, extent, origin, shape, *planes)
 
 
 def patch_cells(tiles: DataFrame, labels: list[str], **more_planes: str) -> DataFrame:

@@ -8,8 +8,8 @@
 | `fractional_anisotropy(l1, l2, l3)` | the anisotropy of a tensor with these eigenvalues  |
 | `design_row(bval, gx, gy, gz)`      | the seven regressors of the tensor model           |
 
-A user's own table functions and aggregates join them through `register_table_function` and
-`register_aggregate`.
+A user's own table functions and aggregates join them through `register_table_function`,
+`register_table_operator` and `register_aggregate`.
 """
 
 from collections import namedtuple
@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lumatile.operators.aggregates import Aggregate
-from lumatile.operators.arrow import from_arrays, read_rows, to_arrays, write_batch
+from lumatile.operators.arrow import from_arrays, read_rows, to_arrays, write_batch, write_batches
 from lumatile.operators.mri.gradients import DESIGN
 from lumatile.operators.stencils import noise_level
 from lumatile.operators.tiles import BOX, blocks, pieces
@@ -61,7 +61,7 @@ def register_table_function(
     As in `user_functions.flat_map_images`, it gets one named tuple, here of the arguments that
     the DDL string `takes` lists, and yields tuples that follow `returns`. They are numbered from 0
     as `piece_no`. Spark hands a table function its arrays entry by entry, at about a microsecond
-    each, so where `fn` does little work `flat_map_images` is the faster way.
+    each, so where `fn` does little work `register_table_operator` is the faster way.
     """
     schema = to_arrow_schema(StructType.fromDDL(takes))
 
@@ -76,6 +76,36 @@ def register_table_function(
     spark.udtf.register(name, function.asDeterministic())
 
 
+def register_table_operator(
+    spark: SparkSession,
+    name: str,
+    fn: Callable[[tuple], Iterable[tuple]],
+    returns: str,
+    carry: str = "",
+) -> None:
+    """Let SQL call `fn` on every row of a table or query, as in `FROM name(TABLE(tiles))`.
+
+    It is a kernel as `operators.arrow` describes, so arrays reach it without being copied and its
+    results stream out in batches of bounded size. Each result follows the columns of its row that
+    the DDL string `carry` lists.
+    """
+    carried = StructType.fromDDL(carry) if carry else StructType()
+    schema = StructType([*carried, *StructType.fromDDL(returns)])
+    labels, arrow_schema = carried.names, to_arrow_schema(schema)
+
+    def results(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for row in read_rows(batch):
+            own = [row[batch.schema.names.index(label)] for label in labels]
+            for result in fn(row):
+                yield *own, *result
+
+    class Rows:
+        def eval(self, batch: pa.RecordBatch):
+            yield from write_batches(results(batch), arrow_schema)
+
+    spark.udtf.register(name, F.arrow_udtf(Rows, returnType=schema).asDeterministic())
+
+
 def register_aggregate(spark: SparkSession, name: str, aggregate: Aggregate, takes: str) -> None:
     """Let SQL call an aggregate on rows of the arguments that the DDL string `takes` lists.
 

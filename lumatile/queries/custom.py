@@ -14,8 +14,9 @@ from lumatile.operators.sql_functions import register_functions
 from lumatile.operators.stencils import map_tiles
 from lumatile.operators.tiles import CUBE_SIDE, cubes, side_for_depth, to_cells, values_of
 from lumatile.operators.user_functions import Fold, flat_map_images, fold_images, map_images
-from lumatile.plans import sql_study
-from lumatile.queries.inputs import read_exposures, read_gradients, read_volumes
+from lumatile.plans import sql_study, sql_survey
+from lumatile.plans.sky import Settings
+from lumatile.queries.inputs import SKY, read_exposures, read_gradients, read_volumes
 from lumatile.session import work_folder
 from lumatile.sources.tables import read_table
 from lumatile.sources.warehouse import Warehouse
@@ -176,3 +177,10 @@ def sql_block_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = (read_table(spark, data_dir, name) for name in ("dwi_volumes", "gradient_files"))
     sql_study.store_study(warehouse, *tables)
     return sql_study.fit_blocks(warehouse)
+
+
+def sql_survey_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep the survey sees in every patch and what it found, from SQL text at every stage."""
+    warehouse = Warehouse(spark, work_folder(spark, "survey"))
+    uploads = read_table(spark, data_dir, "ccd_exposures")
+    return sql_survey.run_survey(warehouse, uploads, Settings(SKY))

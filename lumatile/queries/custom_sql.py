@@ -1,8 +1,10 @@
 """DuckDB SQL for the queries in `custom`."""
 
+from lumatile.queries.exposures_sql import MOSAIC_COADD, SUBTRACTED_PIXELS, mosaics, warped
 from lumatile.queries.filtering_sql import ESTIMATE_NOISE
-from lumatile.queries.inputs_sql import EXPOSURE_PIXELS, GRADIENTS, VOXELS, offsets
+from lumatile.queries.inputs_sql import EXPOSURE_PIXELS, GRADIENTS, INNER, VOXELS, offsets
 from lumatile.queries.reshaping_sql import voxels_in_blocks
+from lumatile.queries.stacking_sql import sky_sources
 
 FLAT_MAP_SLICES = f"""
     WITH bright AS (
@@ -48,3 +50,15 @@ SQL_IMAGE_FUNCTIONS = f"""
     JOIN (SELECT subject_id, count(*) AS n_blocks, max(mean) AS max_block_mean
           FROM blocks GROUP BY ALL) USING (subject_id)
 """
+
+SQL_SURVEY_DEPTH = f"""
+    WITH overlaid AS MATERIALIZED ({mosaics(warped(SUBTRACTED_PIXELS))}),
+    stacked AS MATERIALIZED ({MOSAIC_COADD})
+    SELECT px, py, n_pixels, max_visits, limiting_mag, coalesce(n, 0) AS n_sources,
+           coalesce(flux, 0) AS source_flux
+    FROM (SELECT px, py, count(*) AS n_pixels, max(n_visits) AS max_visits,
+                 2.5 * log10(6e10 / 5 / sqrt(avg(variance))) AS limiting_mag
+          FROM stacked WHERE {INNER} GROUP BY ALL)
+    LEFT JOIN (SELECT px, py, count(*) AS n, sum(flux) AS flux
+               FROM ({sky_sources("FROM stacked")}) GROUP BY ALL) USING (px, py)
+"""

@@ -239,6 +239,7 @@ def test_a_trial_run_of_the_tensor_job_replaces_a_larger_one(spark, odd_dir, out
     [
         ("brain-masks", "masks"),
         ("sky-from-tables", "sources"),
+        ("sky-by-sql", "survey_depths/1"),
         ("sky-by-band", "mosaics"),
         ("resume-sky", "sources/rows"),
         ("calibrate", "exposure_sources"),

@@ -16,6 +16,7 @@ TOLERANCES = {
     "warp_lanczos": 1e-4,
     "mosaic_visits": 1e-5,
     "sky_survey_from_tables": 1e-4,
+    "sql_survey_depth": 1e-4,
     "psf_matched_sources": 1e-4,
     "band_coadds": 1e-4,
     "multiband_source_catalog": 1e-4,
