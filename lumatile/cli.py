@@ -10,6 +10,7 @@ from lumatile.model import FULL_PATCHES, SkyMap
 from lumatile.operators.mri.gradients import gradient_table
 from lumatile.operators.mri.volumes import kept_volumes
 from lumatile.operators.sky.cosmic_rays import HitFinder
+from lumatile.operators.sky.defects import column_health
 from lumatile.operators.sky.exposures import kept_exposures
 from lumatile.operators.sky.model_matching import TargetBlur
 from lumatile.operators.sky.sky_matching import match_sky_levels
@@ -29,6 +30,7 @@ from lumatile.plans import (
 from lumatile.plans.survey import SurveyStore
 from lumatile.plans.uploads import EXPOSURES, VOLUMES, UploadStore
 from lumatile.session import get_session
+from lumatile.sources.fits_archive import open_exposures
 from lumatile.sources.store import save
 from lumatile.sources.tables import read_table
 from lumatile.sources.warehouse import Warehouse
@@ -250,6 +252,12 @@ def ingest_fits(spark: SparkSession, args: Arguments) -> None:
     loading.catalog_fits(spark, args.input, args.output)
 
 
+@job()
+def dead_columns(spark: SparkSession, args: Arguments) -> None:
+    """From a folder holding sky/<visit>/ to how often and when each sensor column was dead."""
+    save(column_health(open_exposures(spark, args.input)), f"{args.output}/sensor_columns")
+
+
 @job()
 def ingest_nifti(spark: SparkSession, args: Arguments) -> None:
     """Decode and catalog a folder of NIfTI files."""

@@ -5,7 +5,7 @@ a `reason` and never stops the job.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from math import isfinite, prod
 from typing import BinaryIO
 from urllib.parse import quote, unquote
@@ -83,6 +83,20 @@ def _read_planes(file: tuple) -> Planes:
 FITS_PIXELS = PixelSource(("file_path", "n_bytes", "file_bytes", "root"), _read_planes)
 
 
+def decode_strips(
+    file: tuple, n_rows: int, wanted: Callable[[dict, range], bool]
+) -> Iterator[tuple[dict, range, Planes]]:
+    """Inside a kernel: the metadata, rows and planes of each strip of rows that is `wanted`."""
+    with open_file(file) as stream:
+        primary, found = _find_planes(stream, file.n_bytes)
+        metadata = dict(zip(METADATA, _metadata(primary, found), strict=True))
+        every = range(metadata["height"])
+        for rows in (every[top : top + n_rows] for top in every[::n_rows]):
+            if wanted(metadata, rows):
+                planes = (_read_plane(stream, *found[n.upper()], rows) for n in Planes._fields)
+                yield metadata, rows, Planes(*planes)
+
+
 def read_fits(files: DataFrame, side: int = SQUARE_SIDE) -> DataFrame:
     """Tiles of every readable file, with its metadata, and a row with a `reason` for the others."""
 
@@ -272,11 +286,13 @@ def _metadata(primary: dict, planes: dict) -> tuple:
     )
 
 
-def _read_plane(stream: BinaryIO, header: dict, start: int) -> np.ndarray:
-    kind = np.dtype(STORED_TYPES[header["BITPIX"]])
-    stream.seek(start)
-    width, height = _axes(header)
-    stored = np.frombuffer(stream.read(width * height * kind.itemsize), kind).reshape(height, width)
+def _read_plane(
+    stream: BinaryIO, header: dict, start: int, rows: range | None = None
+) -> np.ndarray:
+    kind, (width, height) = np.dtype(STORED_TYPES[header["BITPIX"]]), _axes(header)
+    rows, row_bytes = rows or range(height), width * kind.itemsize
+    stream.seek(start + rows.start * row_bytes)
+    stored = np.frombuffer(stream.read(len(rows) * row_bytes), kind).reshape(len(rows), width)
     with np.errstate(all="ignore"):
         values = stored.astype(float) * _number(header, "BSCALE", 1) + _number(header, "BZERO", 0)
         if kind.kind == "i":

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lumatile.operators.mri.volumes import head_positions
 from lumatile.sources import nifti
 from lumatile.sources.files import open_file, unpack_files
-from lumatile.sources.nifti_archive import ArchiveReader, open_archive
+from lumatile.sources.nifti_archive import NiftiReader, open_archive
 from lumatile.sources.tables import read_table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.file_formats import decode_nifti, nifti_file, write_files
@@ -73,7 +73,7 @@ def test_the_report_covers_every_readable_volume(spark, data_dir, duck, output):
 def test_only_the_files_that_a_filter_may_match_are_opened(folder, monkeypatch, filters, subjects):
     opened = set()
     monkeypatch.setattr(nifti, "open_file", lambda f: opened.add(f.file_path) or open_file(f))
-    reader = ArchiveReader({"path": Path(folder).as_uri()}, pa.schema({"vol": pa.int32()}))
+    reader = NiftiReader({"path": Path(folder).as_uri()}, pa.schema({"vol": pa.int32()}))
     reader.pushFilters(filters)
     partitions = reader.partitions()
     assert not opened
