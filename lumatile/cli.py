@@ -185,6 +185,13 @@ def match_sky(spark: SparkSession, args: Arguments) -> None:
     save(match_sky_levels(warp(exposures, sky_map), sky_map), f"{args.output}/sky_offsets")
 
 
+@job(*SKY_MAP, "--kernel")
+def level_coadd(spark: SparkSession, args: Arguments) -> None:
+    """From the table ccd_exposures to a coadd that keeps wide light, with matched sky levels."""
+    settings = sky.Settings(_sky_map(args), kernel=args.kernel)
+    sky.coadd_matched_levels(*_tables(spark, args, "ccd_exposures"), args.output, settings)
+
+
 @job(*SKY_MAP)
 def difference_images(spark: SparkSession, args: Arguments) -> None:
     """From the tables warp_pixels and warp_headers to what changed in each visit."""

@@ -103,6 +103,22 @@ def match_sky_levels(
     )
 
 
+def subtract_offsets(
+    warps: DataFrame, offsets: DataFrame, zero_point: float = COADD_ZERO_POINT
+) -> DataFrame:
+    """The warps less their exposure's `sky_offset`, each still on its own zero point.
+
+    An exposure without an offset is left out, since its level would show in a coadd.
+    """
+
+    def level(warp: tuple) -> Iterator[tuple]:
+        yield (warp.image - warp.sky_offset * warp.flux_mag0 / zero_point,)
+
+    known = warps.join(stage(offsets.select(*EXPOSURE, "sky_offset")).side(), EXPOSURE)
+    others = [name for name in warps.columns if name != "image"]
+    return map_rows(known, level, "image array<double>", others).select(*warps.columns)
+
+
 def _samples(warps: DataFrame, tiling: PatchTiling, zero_point: float) -> DataFrame:
     """By exposure and tile: the `runs` of clean pixels, their `values` and the `total` of those."""
 

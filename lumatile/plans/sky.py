@@ -9,7 +9,7 @@ from lumatile.functions.paths import exposure_path, patch_name
 from lumatile.functions.pixels import is_positive
 from lumatile.model import COADD_ZERO_POINT, EXPOSURE, FULL_PATCHES, PATCH, WARP, SkyMap
 from lumatile.operators.image_set import among_first
-from lumatile.operators.sky import calibration, detection, psf, sensor_psf, warping
+from lumatile.operators.sky import calibration, detection, psf, sensor_psf, sky_matching, warping
 from lumatile.operators.sky.background import BIN_SIZE, FIRST_TILE
 from lumatile.operators.sky.bands import measure_bands
 from lumatile.operators.sky.coadd import stack_tiles, zero_point_scale
@@ -18,11 +18,12 @@ from lumatile.operators.sky.exposures import (
     PixelSource,
     current_exposures,
     header_defect,
+    kept_exposures,
     with_plain_band,
 )
 from lumatile.operators.sky.mosaics import mosaic, provenance
 from lumatile.operators.sky.patches import assign_patches, patch_wcs
-from lumatile.operators.staging import checkpoint, stage
+from lumatile.operators.staging import checkpoint, scratch_table, stage
 from lumatile.operators.tiles import SQUARE_SIDE
 from lumatile.sources import fits
 from lumatile.sources.files import file_table
@@ -88,6 +89,26 @@ def coadds_by_band(
     return coadds
 
 
+def coadd_matched_levels(
+    uploads: DataFrame, output: str, settings: Settings = Settings()
+) -> DataFrame:
+    """Coadd exposures whose skies were brought to one level in place of being removed.
+
+    Removing each exposure's own sky also removes all light that is wider than a bin, such as a
+    large galaxy's. Here that light stays, on the mean sky of each group of overlapping exposures,
+    and yet no sensor's edge shows as a step. Stores `sky_offsets` and the tiles of `coadd`, which
+    are returned.
+    """
+    if settings.psf_target is not None:
+        raise ValueError("levels are matched without blurring; match the exposures beforehand")
+    sky, zero_point = settings.sky, settings.zero_point
+    warps = scratch_table(warping.warp(kept_exposures(uploads), sky, settings.kernel), "warps")
+    offsets = save(sky_matching.match_sky_levels(warps, sky, zero_point), f"{output}/sky_offsets")
+    levelled = sky_matching.subtract_offsets(warps, offsets, zero_point)
+    stacked = coadd_tiles(mosaic(levelled, sky, settings.tile_side), settings)
+    return save(stacked, f"{output}/coadd", by_patch(sky))
+
+
 def catalog_bands(
     spark: SparkSession, source: str | DataFrame, output: str, settings: Settings = Settings()
 ) -> DataFrame:

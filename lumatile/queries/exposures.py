@@ -164,6 +164,14 @@ def match_sky_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return sky_matching.match_sky_levels(warping.warp(read_exposures(spark, data_dir), SKY), SKY)
 
 
+def level_matched_coadd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pixels of a coadd that keeps faint, wide light: skies are matched, not removed."""
+    uploads, output = read_table(spark, data_dir, "ccd_exposures"), work_folder(spark, "levelled")
+    coadd = sky.coadd_matched_levels(uploads, output, sky.Settings(SKY))
+    pixels = warping.patch_cells(coadd, PATCH, n_visits="n_used")
+    return pixels.select(*PATCH_PIXEL, "n_visits", "v", "variance")
+
+
 def mosaic_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit's warped sensors as one image per patch on one zero point, stored by patch."""
     mosaics = mosaic(warping.warp(read_exposures(spark, data_dir), SKY), SKY)

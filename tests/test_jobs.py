@@ -253,6 +253,7 @@ def test_a_trial_run_of_the_tensor_job_replaces_a_larger_one(spark, odd_dir, out
         ("transients", "kernels"),
         ("repair-hits", "ccd_exposures.parquet"),
         ("match-sky", "sky_offsets"),
+        ("level-coadd", "coadd"),
         ("difference-images", "kernels"),
         ("export-nifti", "archive.manifest"),
         ("clipped-coadd-from-warps", "coadd"),

@@ -3,14 +3,18 @@
 import numpy as np
 import pytest
 
+from lumatile.model import PATCH
+from lumatile.operators.sky.exposures import current_exposures
+from lumatile.operators.sky.patches import stitch_patches
 from lumatile.operators.sky.sky_matching import SkySolver, match_sky_levels
-from lumatile.operators.sky.warping import warp
-from lumatile.operators.staging import checkpoint
+from lumatile.operators.sky.warping import patch_cells, warp
+from lumatile.operators.staging import BROADCAST_BYTES_SETTING, checkpoint
+from lumatile.plans import sky
 from lumatile.queries import exposures
-from lumatile.queries.exposures_sql import SENSORS, WARP_EXPOSURES
+from lumatile.queries.exposures_sql import MOSAIC_COADD, SENSORS, WARP_EXPOSURES, mosaics
 from lumatile.queries.inputs import SKY
 from lumatile.queries.inputs_sql import CLEAN, INNER
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.phantoms import exposure_upload, frame, wcs_near
 
 # Where each exposure lies and how bright its sky is: a deep field with a chain, a pair, a lone one.
@@ -34,7 +38,8 @@ def warps(spark):
     return checkpoint(warp(frame(spark, "ccd_exposures", uploads), SKY).coalesce(2))
 
 
-def test_the_query_equals_a_dense_solution(spark, data_dir, duck):
+@pytest.fixture(scope="module")
+def dense_solution(duck) -> list[tuple]:
     samples = duck.sql(f"""
         SELECT visit, ccd, dense_rank() OVER (ORDER BY px, py, x, y) - 1, v * 6e10 / flux_mag0
         FROM (FROM ({WARP_EXPOSURES}) WHERE {CLEAN} AND {INNER}) JOIN ({SENSORS}) USING (visit, ccd)
@@ -48,10 +53,47 @@ def test_the_query_equals_a_dense_solution(spark, data_dir, duck):
     offsets = np.linalg.pinv(system, 1e-10) @ excess
     reached = np.linalg.matrix_power(covers @ covers.T > 0, len(keys))
     columns = keys.tolist(), keys[reached.argmax(axis=1)].tolist(), covers @ (depth > 1), offsets
-    expected = [(*key, *first, int(n), offset) for key, first, n, offset in zip(*columns)]
-
     assert np.abs(offsets).max() > 0.01
-    assert_same_rows(exposures.match_sky_levels(spark, data_dir), expected, 1e-5)
+    return [(*key, *first, int(n), offset) for key, first, n, offset in zip(*columns)]
+
+
+def test_the_query_equals_a_dense_solution(spark, data_dir, dense_solution):
+    assert_same_rows(exposures.match_sky_levels(spark, data_dir), dense_solution, 1e-5)
+
+
+def test_the_coadd_equals_stacking_with_the_dense_offsets(spark, data_dir, duck, dense_solution):
+    listed = ", ".join(f"({visit}, {ccd}, {level:.17e})" for visit, ccd, *_, level in dense_solution)
+    levelled = f"""
+        SELECT w.* REPLACE (v - level * flux_mag0 / 6e10 AS v)
+        FROM ({WARP_EXPOSURES}) w JOIN ({SENSORS}) USING (visit, ccd)
+        JOIN (VALUES {listed}) AS levels(visit, ccd, level) USING (visit, ccd)
+    """
+    expected = duck.sql(f"WITH overlaid AS MATERIALIZED ({mosaics(levelled)}) {MOSAIC_COADD}")
+    actual = exposures.level_matched_coadd(spark, data_dir)
+    assert_same_rows(actual, expected.to_arrow_table(), 1e-4)
+
+
+def test_a_wide_galaxy_survives_and_no_edge_shows(spark, output, settings):
+    def galaxy(x, y):
+        return 40 * np.exp(-((x - 49030) ** 2 + (y - 49020) ** 2) / (2 * 15**2))
+
+    uploads, (rows, columns) = [], 0.97 * np.indices((40, 32))
+    for visit in range(4):
+        x, y, gain = 49000.3 + 11 * visit, 49000.6 + visit, 1 + visit / 2
+        image = (galaxy(x + columns, y + rows) + 100 + 60 * visit) * gain
+        own = {"image": image.ravel().tolist(), "flux_mag0": 6e10 * gain, "wcs": wcs_near(x, y)}
+        uploads.append(exposure_upload(visit, visit, 1, np.zeros(image.shape), **own))
+    uploads, method = frame(spark, "ccd_exposures", uploads), sky.Settings(SKY)
+    settings(BROADCAST_BYTES_SETTING, 0)
+
+    def errors(coadd) -> np.ndarray:
+        pixels = stitch_patches(patch_cells(coadd, PATCH), SKY)
+        x, y, v = np.transpose(rows_of(pixels, "grid_x", "grid_y", "v"))
+        return v - galaxy(x, y)
+
+    assert errors(sky.coadd_matched_levels(uploads, output, method)) == pytest.approx(190, abs=0.1)
+    calibrated = sky.calibrated_tiles(current_exposures(uploads), method)
+    assert np.ptp(errors(sky.coadd_tiles(sky.mosaic_tiles(calibrated, method), method))) > 20
 
 
 @pytest.mark.parametrize(
