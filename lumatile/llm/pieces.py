@@ -16,7 +16,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumatile.llm import arrays
@@ -25,6 +25,7 @@ from lumatile.llm.normalization import BEGIN, END, SPACE_MARK, CharacterMap, Lit
 from lumatile.llm.vocabularies import ID_BYTES, TokenCache, read_vocabulary
 
 ENCODED = "ids binary, starts array<int>, ends array<int>"
+LONGEST_TEXT = 1 << 31
 
 # Field numbers in a model file: of the whole, of a piece, of its trainer and of its normalizer.
 PIECES, TRAINER, NORMALIZER, DENORMALIZER = 1, 2, 3, 5
@@ -75,6 +76,54 @@ def round_trip(docs: DataFrame, model: str, text: str = "text", marks: bool = Tr
     return add_columns(docs, there_and_back, f"{ENCODED}, decoded string", text_of(text))
 
 
+def locate_spans(
+    encoded: DataFrame, spans: str, text: str = "text", marks: bool = True
+) -> DataFrame:
+    """Add, or replace, `piece_spans`: for each span of the raw text, the pieces that overlap it.
+
+    `spans` is an array of structs with `start` and `end` in code points, such as labelled entities
+    or found secrets. Each gives a struct of the same form that counts the pieces of `encode`, end
+    exclusive. All pieces that spell a character together belong to it. The begin and end ids belong
+    to no span; `marks` must be as it was for `encode`.
+
+    Spans may overlap and come in any order, and are cut to the text. One that is null or empty, or
+    lies in spaces that normalization dropped, gives null. A null array counts as empty.
+    """
+
+    def locate(texts, starts, ends, lows, highs) -> list[pa.Array]:
+        data, text_offsets = arrays.unpack_bytes(texts)
+        (starts, by_text), (ends, _), (lows, listed), (highs, _) = map(
+            arrays.unpack_lists, (starts, ends, lows, highs)
+        )
+        # With all texts end to end, one search serves every span of the batch.
+        characters, row = np.flatnonzero(np.append(data, 0) & 0xC0 != 0x80), arrays.owners(listed)
+        begins = np.searchsorted(characters, text_offsets)
+        lows, highs = (
+            characters[np.clip(begins[row] + bounds, begins[row], begins[row + 1])]
+            for bounds in (lows, highs)
+        )
+        shift = text_offsets[arrays.owners(by_text)]
+        starts, ends = starts + shift, ends + shift
+        # A piece without bytes leads up to the next, so it counts as lying on that one's first.
+        firsts = np.searchsorted(np.maximum(ends, starts + 1), lows, "right")
+        firsts = np.maximum(firsts, by_text[row] + marks)
+        lasts = np.searchsorted(starts, highs)
+        missed = pa.array((lows >= highs) | (firsts >= lasts))
+        places = [firsts - by_text[row], lasts - by_text[row]]
+        found = pa.StructArray.from_arrays(places, ["start", "end"], mask=missed)
+        return [arrays.pack_lists(found, listed)]
+
+    def bounds(side: str) -> Column:
+        def bound(span: Column) -> Column:
+            known = span["start"].isNotNull() & span["end"].isNotNull()
+            return F.when(known, F.least(span[side], F.lit(LONGEST_TEXT))).otherwise(0).cast("long")
+
+        return F.coalesce(F.transform(spans, bound), F.array())
+
+    inputs = text_of(text), F.col("starts"), F.col("ends"), bounds("start"), bounds("end")
+    return add_columns(encoded, locate, "piece_spans array<struct<start int, end int>>", *inputs)
+
+
 def _codec(docs: DataFrame, model: str):
     """A model that is not supported is refused before any task starts."""
     PieceCodec(content := read_vocabulary(model))

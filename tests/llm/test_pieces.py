@@ -115,6 +115,41 @@ def test_spans_point_into_the_text_as_it_was(spark, tmp_path):
     assert cut == ["", "Ｔｈｅ", "   ﬁrst", " café", ""]
 
 
+@pytest.mark.parametrize(("name", "marks"), [("as published", True), ("nmt_nfkc 1 1", False)])
+def test_spans_of_the_raw_text_find_the_pieces_that_overlap_them(spark, tmp_path, name, marks):
+    def overlapping(row, start, end):
+        if start is None or end is None:
+            return None
+        low, high = (len((row.text or "")[: max(n, 0)].encode()) for n in (start, end))
+        spans = [*enumerate(zip(row.starts, row.ends))][marks : len(row.starts) - marks]
+        found = [n for n, (a, b) in spans if max(a, low) < min(max(b, a + 1), high)]
+        return (found[0], found[-1] + 1) if found else None
+
+    (model := tmp_path / "own.model").write_bytes(variant(name))
+    rng, odd = np.random.default_rng(0), [(None, 3), (0, None), (-5, (1 << 63) - 1)]
+    texts = [*ODD_TEXTS, *("".join(rng.choice(FRAGMENTS, n % 12)) for n in range(200))]
+    rows = [(text, [*map(tuple, rng.integers(0, 12, (8, 2)).tolist()), *odd]) for text in texts]
+    rows += [("none", None), ("long " * 200_000, [(999_990, 999_994)])]
+    docs = spark.createDataFrame(rows, "text string, labels array<struct<start long, end long>>")
+    encoded = pieces.encode(docs.withColumn("piece_spans", F.lit(0)), str(model), marks=marks)
+
+    located = pieces.locate_spans(encoded, "labels", marks=marks).collect()
+
+    assert len(located) == len(rows)
+    for row in located:
+        assert row.piece_spans == [overlapping(row, *span) for span in row.labels or []]
+    assert pieces.locate_spans(encoded.limit(0), "labels").isEmpty()
+
+
+def test_the_pieces_of_a_span_spell_it(spark):
+    library = SentencePieceProcessor(model_proto=read_vocabulary(MODEL))
+    labels = "array(struct(6 AS start, 7 AS end), struct(8 AS start, 13 AS end), NULL) AS labels"
+    docs = documents(spark, ["Grüße \U0010fffd world again"]).selectExpr("text", labels)
+    (row,) = pieces.locate_spans(pieces.encode(docs, MODEL), "labels").collect()
+    ids, (*spans, missing) = np.frombuffer(row.ids, "<u4").tolist(), row.piece_spans
+    assert [library.decode(ids[a:b]) for a, b in spans] == ["\U0010fffd", "world"] and not missing
+
+
 def test_odd_rows_and_clashing_columns(spark):
     library = SentencePieceProcessor(model_proto=read_vocabulary(MODEL))
     docs = documents(spark, ODD_TEXTS * 2, ids=[None] * len(ODD_TEXTS) * 2)
