@@ -77,14 +77,7 @@ def build_manifest(docs: DataFrame, location: str, scheme: Scheme = Scheme()) ->
     empty fields hash differently, texts are hashed whole, and columns outside the scheme are
     ignored. An empty table has no root and no proofs.
     """
-    spark, by_group = docs.sparkSession, _grow(scheme.leaves(docs), f"{location}/groups", scheme)
-    subroots = by_group[-1].selectExpr("'' AS tree", "tree AS id", "digest")
-    crown = _grow(subroots, f"{location}/crown", scheme)
-    header = json.dumps({"scheme": asdict(scheme), "groups": len(by_group), "crown": len(crown)})
-    # Written last, the header makes the manifest count.
-    roots = crown[-1].agg(F.max("digest").alias("root"))
-    roots.withColumn("header", F.lit(header)).write.parquet(f"{location}/header")
-    return Manifest(scheme, _header(spark, location).root, by_group, crown)
+    return _store(scheme.leaves(docs), location, scheme)
 
 
 def open_manifest(spark: SparkSession, location: str) -> "Manifest":
@@ -148,6 +141,23 @@ class Manifest:
         strangers = shown.join(self.groups[0].select("digest").distinct(), "digest", "left_anti")
         return strangers.select("id", "digest").toDF(self.scheme.id, "leaf")
 
+    def revised(
+        self, docs: DataFrame, location: str, removed: DataFrame | None = None
+    ) -> "Manifest":
+        """Store, in a new folder, the manifest of the corpus after a delivery.
+
+        The rows of `docs` take the place of all leaves with their ids, in any group, or are added.
+        Other leaves go if `removed` lists their id. Null is an id like any other. The result is
+        what `build_manifest` would give, but only the delivered texts are read and hashed.
+        """
+        delivered = checkpoint(self.scheme.leaves(docs))
+        ids = delivered.select("id")
+        ids = ids if removed is None else ids.union(removed.select(self.scheme.id))
+        outdated = ids.distinct().select(F.struct("id").alias("name"))
+        namesakes = Groups(self.groups[0].withColumn("name", F.struct("id")), ["name"], NODE)
+        kept = namesakes.join(namesakes.summary().join(outdated, "name"), "left_anti")
+        return _store(kept.select(*delivered.columns).union(delivered), location, self.scheme)
+
     def damage(self) -> DataFrame:
         """The stored nodes that do not follow from those below them; none if all is intact.
 
@@ -189,6 +199,17 @@ def audit_report(manifest: Manifest, docs: DataFrame) -> DataFrame:
     return audited.withColumnRenamed("proof", "proof_sha256")
 
 
+def _store(leaves: DataFrame, location: str, scheme: Scheme) -> Manifest:
+    spark, by_group = leaves.sparkSession, _grow(leaves, f"{location}/groups", scheme)
+    subroots = by_group[-1].selectExpr("'' AS tree", "tree AS id", "digest")
+    crown = _grow(subroots, f"{location}/crown", scheme)
+    header = json.dumps({"scheme": asdict(scheme), "groups": len(by_group), "crown": len(crown)})
+    # Written last, the header makes the manifest count.
+    roots = crown[-1].agg(F.max("digest").alias("root"))
+    roots.withColumn("header", F.lit(header)).write.parquet(f"{location}/header")
+    return Manifest(scheme, _header(spark, location).root, by_group, crown)
+
+
 def _grow(leaves: DataFrame, folder: str, scheme: Scheme) -> list[DataFrame]:
     """Store levels until every tree is down to one node. A finished tree's node is passed along."""
 

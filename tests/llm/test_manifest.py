@@ -102,6 +102,23 @@ def test_a_stored_manifest_keeps_few_levels_and_proves_single_rows(spark, output
     assert rows_of(manifest.unlisted(grown)) == [(added[0], leaf_of(added))]
 
 
+def test_a_revised_manifest_is_that_of_the_revised_rows(spark, tmp_path):
+    rows = [*ROWS, *[ROWS[20]] * 3, (None, "s", "en", 1, "no id")]
+    old = build_manifest(spark.createDataFrame(rows, COLUMNS), f"{tmp_path}/old", Scheme(stride=4))
+    # A row moves to a new group, one is added twice, and one group loses its only row.
+    delivery = [(ROWS[20][0], "s", "fr", 2, "moved"), *[(10**9, None, "en", None, None)] * 2]
+    removed = [ROWS[3][0], ROWS[20][0], None, -999]
+    ids = spark.createDataFrame(zip(removed * 2), "doc_id long")
+    delivered = with_clashing_columns(spark.createDataFrame(delivery, COLUMNS))
+
+    old.revised(delivered, f"{tmp_path}/a", ids)
+
+    now = [row for row in rows if row[0] not in removed] + delivery
+    new, docs = open_manifest(spark, f"{tmp_path}/a"), spark.createDataFrame(now, COLUMNS)
+    assert report_of(new, docs) == audited(now, now)
+    assert old.revised(docs.limit(0), f"{tmp_path}/b").root == old.root != new.root
+
+
 def test_damage_to_the_manifest_itself_is_located(spark, output):
     manifest = build_manifest(spark.createDataFrame(ROWS, COLUMNS), output, Scheme(stride=4))
     assert manifest.damage().isEmpty()
