@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from lumatile.llm.batches import text_of
 from lumatile.llm.term_sort import SHARD_BYTES, count_terms
 from lumatile.operators.arrow import map_groups
-from lumatile.operators.staging import checkpoint, spread_join, stage
+from lumatile.operators.groups import Groups
+from lumatile.operators.staging import Staged, checkpoint, spread_join, stage
 
 GROUP = ["lang", "source"]
 # Shares of a vocabulary are whole numbers out of about this many.
@@ -61,15 +62,63 @@ def source_divergence(
     document, also a repeated one, and is read whole. Other columns are ignored; no rows give no
     rows.
     """
-    rows = docs.select(text_of(lang), text_of(source), text_of(text)).toDF("lang", "name", "text")
+    return _compare(*_count(docs, audit, text, lang, source), audit)
+
+
+def term_counts(
+    docs: DataFrame,
+    audit: Audit = Audit(),
+    text: str = "text",
+    lang: str = "lang",
+    source: str = "source",
+) -> DataFrame:
+    """Rows of lang, source, `term`, its `count` and its `n_docs`: all that an audit needs to know.
+
+    No term is left out, since a rare one may become common. Each source also has a row with a null
+    term and the count 0, whose n_docs is its number of documents. Odd rows are read as in
+    `source_divergence`.
+    """
+    counted, groups = _count(docs, audit, text, lang, source)
+    summed = checkpoint(counted.groupBy(*GROUP, "term").agg(*_sums()))
+    sources = Groups(summed, GROUP, ["term"])
+    named = sources.join(sources.summary().join(groups.table, GROUP))
+    terms = named.selectExpr("lang", "name AS source", "term", "count", "n_docs")
+    return terms.union(groups.table.selectExpr("lang", "name", "NULL", "0L", "load"))
+
+
+def divergence_of_counts(counts: DataFrame, audit: Audit = Audit()) -> DataFrame:
+    """The `source_divergence` of a corpus, from the union of the `term_counts` of its parts.
+
+    So a corpus that grows is audited again without reading any but the new texts.
+    """
+    named = counts.selectExpr("lang", "source AS name", "term", "count", "n_docs")
+    numbered, groups = _number_sources(named, "term")
+    return _compare(numbered.where("term IS NOT NULL"), groups, audit)
+
+
+def _count(docs: DataFrame, audit: Audit, *names: str) -> tuple[DataFrame, Staged]:
+    """Each shard's counts under the numbers of their sources, and the groups that tell those."""
+    rows = docs.select(*map(text_of, names)).toDF("text", "lang", "name")
+    numbered, groups = _number_sources(rows, "text")
+    schema = "lang string, source int, term string, count long, n_docs long"
+    count = partial(count_terms, shard_bytes=audit.shard_bytes)
+    return numbered.select(*GROUP, "text").mapInArrow(count, schema), groups
+
+
+def _number_sources(rows: DataFrame, spread_by: str) -> tuple[DataFrame, Staged]:
+    """Give rows the number of their source's `name` within their language, as `source`."""
     number = F.row_number().over(Window.partitionBy("lang").orderBy("name")) - 1
     groups = stage(
         rows.groupBy("lang", "name").agg(F.count("*").alias("load")).withColumn("source", number),
         longest=F.expr("coalesce(max(greatest(length(lang), length(name))), 0)"),
         most=F.expr("coalesce(max(source), 0) + 1"),
     )
-    numbered = spread_join(rows, groups, ["lang", "name"], ["text"], groups.metrics["longest"])
-    terms = checkpoint(_kept_terms(numbered.select(*GROUP, "text"), audit))
+    longest = groups.metrics["longest"]
+    return spread_join(rows, groups, ["lang", "name"], [spread_by], longest), groups
+
+
+def _compare(counted: DataFrame, groups: Staged, audit: Audit) -> DataFrame:
+    terms = checkpoint(_kept_terms(counted, audit))
     languages = stage(_languages(terms, groups.table))
 
     widest = max(groups.metrics["longest"], groups.metrics["most"])
@@ -88,11 +137,13 @@ def source_divergence(
     return both.selectExpr("lang", "name AS source", "part", "item", "value", "rank")
 
 
-def _kept_terms(texts: DataFrame, audit: Audit) -> DataFrame:
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("count", "n_docs")]
+
+
+def _kept_terms(counted: DataFrame, audit: Audit) -> DataFrame:
     """A row per language and kept term, with the `sources` that have it and their `counts`."""
-    schema = "lang string, source int, term string, count long, n_docs long"
-    counted = texts.mapInArrow(partial(count_terms, shard_bytes=audit.shard_bytes), schema)
-    sums = [F.sum(name).alias(name) for name in ("count", "n_docs")]
+    sums = _sums()
     # Shards have combined their counts already, and this one shuffle serves both aggregates.
     by_source = counted.repartition("lang", "term").groupBy("lang", "term", "source").agg(*sums)
     entries = F.collect_list(F.struct("source", "count")).alias("entries")

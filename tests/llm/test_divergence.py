@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lumatile.llm import divergence, queries, queries_sql
-from lumatile.llm.divergence import Audit, source_divergence
+from lumatile.llm.divergence import Audit, divergence_of_counts, source_divergence, term_counts
 from lumatile.llm.term_sort import FEW_POINTERS, sort_terms
 from lumatile.operators.staging import BROADCAST_BYTES_SETTING
 from tests.llm.samples import ODD_TEXTS, prose, with_clashing_columns
@@ -84,8 +84,29 @@ def test_odd_rows_give_what_plain_counting_gives(spark, settings, divided):
     assert rows_of(source_divergence(docs, audit)) == audit_of(rows, top=7)
 
 
+def test_stored_counts_of_deliveries_add_up_to_the_audit_of_all(spark, output):
+    # Made up for the test. The term `seldom` reaches three documents only across the deliveries.
+    deliveries = [
+        [("xx", "ab"[n % 2], " ".join(prose(30, n % 7 + day))) for n in range(12)]
+        + [("xx", f"day {day}", "Seldom seldom"), (None, None, None), ("", "mute", "1 2")]
+        for day in range(3)
+    ]
+    for rows in deliveries:
+        docs = with_clashing_columns(spark.createDataFrame(rows, COLUMNS).coalesce(2))
+        term_counts(docs).write.parquet(output, "append")
+    counts = spark.read.parquet(output).withColumns(dict.fromkeys(("name", "load"), F.lit(0)))
+
+    report = rows_of(divergence_of_counts(counts, Audit(top_terms=5)))
+
+    assert report == audit_of(sum(deliveries, []), top=5)
+    assert ("xx", "day 0", "term", "seldom") in [row[:4] for row in report]
+    assert rows_of(counts.where("term IS NULL AND source = 'a'"), "n_docs") == [(6,)] * 3
+
+
 def test_no_documents_give_no_rows(spark):
-    assert source_divergence(spark.createDataFrame([], COLUMNS)).isEmpty()
+    nothing = spark.createDataFrame([], COLUMNS)
+    assert source_divergence(nothing).isEmpty()
+    assert divergence_of_counts(term_counts(nothing)).isEmpty()
 
 
 def test_shares_stay_exact_for_any_count(spark):
