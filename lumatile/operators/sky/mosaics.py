@@ -89,7 +89,8 @@ def _finish(parts: Iterable[Part]) -> Iterator[tuple]:
         offered.update(dict(zip(part.ccds, part.n_good, strict=True)))
         supplied.update(dict(zip(*np.unique_counts(part.winner[~np.isnan(part.image)]))))
 
-    inputs, weight = [(ccd, offered[ccd], supplied[ccd]) for ccd in sorted(offered)], stacking_weight(tiles)
+    inputs = [(ccd, offered[ccd], supplied[ccd]) for ccd in sorted(offered)]
+    weight = stacking_weight(tiles)
     for part, planes in zip(parts, tiles, strict=True):
         yield zero_point, weight, inputs, part.extent, part.origin, part.shape, *planes, part.winner
         inputs = None

@@ -62,7 +62,7 @@ def test_the_query_equals_a_dense_solution(spark, data_dir, dense_solution):
 
 
 def test_the_coadd_equals_stacking_with_the_dense_offsets(spark, data_dir, duck, dense_solution):
-    listed = ", ".join(f"({visit}, {ccd}, {level:.17e})" for visit, ccd, *_, level in dense_solution)
+    listed = ", ".join(f"({visit}, {ccd}, {v:.17e})" for visit, ccd, *_, v in dense_solution)
     levelled = f"""
         SELECT w.* REPLACE (v - level * flux_mag0 / 6e10 AS v)
         FROM ({WARP_EXPOSURES}) w JOIN ({SENSORS}) USING (visit, ccd)
