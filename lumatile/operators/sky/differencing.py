@@ -5,11 +5,14 @@ towards doing nothing (Alard and Lupton 1998, Bramich 2008, Becker et al. 2012).
 
 A coadd for each visit would be quadratic work. The sky is summed once, tile by tile, and a visit's
 template is that sum without its own terms. Tiles carry a halo of the kernel's reach, so patch edges
-do not show, and a deep tile's visits are dealt to as many tasks as they need.
+do not show. A tile of few visits is summed and compared in one task, after one shuffle, and a deep
+tile's visits are dealt to as many tasks as they need.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -26,13 +29,23 @@ from lumatile.operators.aggregates import (
     map_beside,
 )
 from lumatile.operators.arrow import bundle, map_groups, map_rows
-from lumatile.operators.sky.patches import PatchTiling, stitch_patches
-from lumatile.operators.staging import Staged, join_side, lookup, scratch_table, stage
+from lumatile.operators.sky.patches import PatchTiling, inner_pixels, stitch_patches
+from lumatile.operators.staging import Staged, checkpoint, join_side, lookup, scratch_table, stage
 from lumatile.operators.stencils import separable_sum
-from lumatile.operators.tiles import BOX, SQUARE_SIDE, to_cells, without_halo
+from lumatile.operators.tiles import (
+    BOX,
+    GROUP_VALUES,
+    SQUARE_SIDE,
+    plane_ddl,
+    to_cells,
+    without_halo,
+)
 
 TILE = ["tile_x", "tile_y"]
-SAMPLE = ["position", "v", "variance", "weight"]
+SAMPLES = "position array<int>, v array<double>, variance array<double>, weight array<double>"
+PAIR = "usable array<int>, v array<double>, noise array<double>, template array<double>"
+DIFFERENCE = """extent array<int>, n_usable bigint, n_changed bigint, diff array<double>,
+                snr array<double>, kernel array<double>"""
 # Pixels whose equations are factored at once.
 EQUATIONS = 1 << 13
 
@@ -56,7 +69,11 @@ class Matching:
 
 
 class Differences(NamedTuple):
-    """Patch tiles with planes `diff` and `snr`, and the `kernel` of every warp that has one."""
+    """Patch tiles with planes `diff` and `snr`, and the `kernel` of every warp that has one.
+
+    Tiles carry their warp's kernel. Where both are needed, store the tiles and take `warp_kernels`
+    of the stored ones, so that they are computed once.
+    """
 
     tiles: DataFrame
     kernels: DataFrame
@@ -78,48 +95,47 @@ def difference_images(
     """
     tiling = PatchTiling(sky, side)
     padded = tiling.side + 2 * matching.radius
-    visits = scratch_table(_visit_tiles(pixels, warps, tiling, matching.radius), "visit-tiles")
-    shares, deepest = hot_shares(visits.groupBy(*TILE).count(), fan_in)
+    pieces = checkpoint(_pieces(pixels, warps, tiling, matching.radius))
+    offsets = matching.offsets(padded)
+
+    def subtract(pair: tuple, shape: tuple, kernel: np.ndarray) -> tuple:
+        runs = (pair.usable[at : at + EQUATIONS] for at in range(0, len(pair.usable), EQUATIONS))
+        matched = [pair.template[run[:, None] + offsets] @ kernel for run in runs]
+        diff = pair.v - np.concatenate(matched)
+        planes, (y, x) = np.full((2, *shape), np.nan), divmod(pair.usable, padded)
+        planes[:, y - matching.radius, x - matching.radius] = diff, (snr := diff / pair.noise)
+        n_changed = np.count_nonzero(np.abs(snr) > matching.threshold)
+        return (sky.outer_size, sky.outer_size), len(diff), n_changed, *planes, kernel
 
-    def add(sums: _Sums, visit: tuple) -> _Sums:
-        return sums.merge(_Sums.of(visit, padded))
+    def solve_in_place(pair: _Pair, shape: tuple) -> tuple:
+        return subtract(pair, shape, _kernel([_factor(pair, padded, matching)], matching))
 
-    planes = "n_visits array<int>, largest array<double>, rest array<double>"
-    stack = Aggregate(_Sums, add, _Sums.merge, tuple, planes)
-    sums = aggregate_groups(visits, TILE, stack, deepest, fan_in)
-
-    def compare(total: tuple, group: Iterable[tuple]) -> Iterator[tuple]:
-        stacked = _Sums(total.n_visits, total.largest.reshape(3, -1), total.rest.reshape(3, -1))
-        patch, origin, shape = tiling.box(total.tile_x, total.tile_y)
-        for visit in group:
-            if (pair := _beside_template(visit, stacked, shape, padded, matching)) is not None:
-                yield visit.visit, *patch, origin, shape, *pair, _factor(pair, padded, matching)
-
-    returns = f"""visit bigint, px int, py int, {BOX}, usable array<int>, v array<double>,
-                  noise array<double>, template array<double>, factor array<double>"""
-    pairs = map_beside(visits, sums, TILE, compare, returns, shares, ["visit"])
-    pairs = scratch_table(pairs, "templates")
+    # A tile that is a whole patch has all the equations of its warps.
+    if tiling.per_patch == 1:
+        tiles = _map_pairs(pieces, tiling, matching, fan_in, solve_in_place, DIFFERENCE)
+        return Differences(tiles, warp_kernels(tiles).select(*WARP, "kernel"))
+
+    def with_factor(pair: _Pair, _: tuple) -> tuple:
+        return *pair, _factor(pair, padded, matching)
 
     def solve(parts: Iterable[tuple]) -> Iterator[tuple]:
         yield (_kernel([part.factor for part in parts], matching),)
 
+    returns = f"{PAIR}, factor array<double>"
+    pairs = _map_pairs(pieces, tiling, matching, fan_in, with_factor, returns)
+    pairs = scratch_table(pairs, "templates")
     factors = pairs.select(*WARP, "origin", "factor")
     kernels = stage(map_groups(factors, WARP, solve, "kernel array<double>", ["origin"]))
+    solved = pairs.drop("factor").join(join_side(kernels.table, kernels.rows, len(offsets)), WARP)
+    place = [*WARP, "origin", "shape"]
+    tiles = map_rows(solved, lambda p: [subtract(p, p.shape, p.kernel)], DIFFERENCE, place)
+    return Differences(tiles, kernels.table)
 
-    def subtract(pair: tuple) -> Iterator[tuple]:
-        taps = zip(pair.kernel, matching.offsets(padded), strict=True)
-        diff = pair.v - sum(weight * pair.template[pair.usable + step] for weight, step in taps)
-        planes, (y, x) = np.full((2, *pair.shape), np.nan), divmod(pair.usable, padded)
-        planes[:, y - matching.radius, x - matching.radius] = diff, (snr := diff / pair.noise)
-        n_changed = np.count_nonzero(np.abs(snr) > matching.threshold)
-        yield (sky.outer_size, sky.outer_size), len(diff), n_changed, *planes
 
-    solved = join_side(kernels.table, kernels.rows, len(matching.offsets(padded)))
-    returns = """extent array<int>, n_usable bigint, n_changed bigint, diff array<double>,
-                 snr array<double>"""
-    matched = pairs.drop("factor").join(solved, WARP)
-    tiles = map_rows(matched, subtract, returns, [*WARP, "origin", "shape"])
-    return Differences(tiles, kernels.table)
+def warp_kernels(tiles: DataFrame) -> DataFrame:
+    """From difference tiles, each warp's `kernel` with its n_usable and n_changed."""
+    counts = (F.sum(name).alias(name) for name in ("n_usable", "n_changed"))
+    return tiles.groupBy(*WARP).agg(F.first("kernel").alias("kernel"), *counts)
 
 
 def difference_pixels(tiles: DataFrame, sky: SkyMap, matching: Matching = Matching()) -> DataFrame:
@@ -129,24 +145,94 @@ def difference_pixels(tiles: DataFrame, sky: SkyMap, matching: Matching = Matchi
     return stitch_patches(cells, sky).select("visit", "grid_x", "grid_y", "diff", "snr", changed)
 
 
-def _visit_tiles(pixels: DataFrame, warps: Staged, tiling: PatchTiling, halo: int) -> DataFrame:
-    """Each visit's clean samples by tile, halo included, scaled and with their warp's weight."""
-    factors = join_side(warps.table.select(*WARP, "weight", "scale"), warps.rows)
-    samples = stitch_patches(lookup(pixels.where(is_clean()), factors, WARP), tiling.sky)
-    placed = tiling.deal(samples, halo).selectExpr(
-        "visit",
-        *TILE,
-        f"int((y + {halo}) * {tiling.side + 2 * halo} + x + {halo}) AS position",
-        "scale * v AS v",
-        "scale * scale * variance AS variance",
-        "weight",
+def _pieces(pixels: DataFrame, warps: Staged, tiling: PatchTiling, halo: int) -> DataFrame:
+    """Arrays of the clean samples that a warp gives to each tile, with its weight and scale.
+
+    Pixels are bundled first, so a join with more warps than can be broadcast moves only arrays.
+    """
+    sky = tiling.sky
+
+    def cut(warp: tuple) -> Iterator[tuple]:
+        y, x = divmod(warp.place, sky.outer_size)
+        left, top = (patch * sky.patch_size - sky.border for patch in (warp.px, warp.py))
+        for *tile, chosen, position in tiling.deal(x + left, y + top, halo):
+            yield *tile, position, warp.v[chosen], warp.variance[chosen]
+
+    samples = inner_pixels(pixels.where(is_clean()), sky).selectExpr(
+        *WARP, f"int(y * {sky.outer_size} + x) AS place", "v", "variance"
     )
+    factors = join_side(warps.table.select(*WARP, "weight", "scale"), warps.rows)
+    bundles = lookup(bundle(samples, WARP), factors, WARP)
+    planes = plane_ddl(bundles, ["v", "variance"])
+    returns = f"tile_x int, tile_y int, position array<int>, {planes}"
+    return map_rows(bundles, cut, returns, ["visit", "weight", "scale"])
+
+
+def _map_pairs(
+    pieces: DataFrame,
+    tiling: PatchTiling,
+    matching: Matching,
+    fan_in: int,
+    finish: Callable[["_Pair", tuple], tuple],
+    returns: str,
+) -> DataFrame:
+    """Call `finish(pair, shape)` for each tile of a warp that has usable pixels.
+
+    What it returns follows the warp's keys and the tile's box.
+    """
+    padded = tiling.side + 2 * matching.radius
+
+    def add(sums: _Sums, visit: tuple) -> _Sums:
+        return sums.merge(_Sums.of(visit, padded))
+
+    planes = "n_visits array<int>, largest array<double>, rest array<double>"
+    stack = Aggregate(_Sums, add, _Sums.merge, tuple, planes)
 
-    def join(bundles):
-        yield [np.concatenate(arrays) for arrays in zip(*(b[-len(SAMPLE) :] for b in bundles))]
+    def compare(tile: tuple, sums: _Sums, visits: Iterable[tuple]) -> Iterator[tuple]:
+        patch, origin, shape = tiling.box(tile.tile_x, tile.tile_y)
+        core = np.zeros((padded, padded), bool)
+        without_halo(core, matching.radius)[: shape[0], : shape[1]] = True
+        for visit in (visit for visit in visits if core.take(visit.position).any()):
+            if (pair := _beside_template(visit, sums, shape, padded, matching)) is not None:
+                yield visit.visit, *patch, origin, shape, *finish(pair, shape)
 
-    returns = "position array<int>, v array<double>, variance array<double>, weight array<double>"
-    return map_groups(bundle(placed, ["visit", *TILE]), [*TILE, "visit"], join, returns)
+    def compare_all(group: Iterable[tuple]) -> Iterator[tuple]:
+        group = list(group)
+        visits = [_Visit.of(own) for _, own in groupby(group, attrgetter("visit"))]
+        return compare(group[0], stack.state_of(visits), visits)
+
+    def compare_share(total: tuple, visits: Iterable[tuple]) -> Iterator[tuple]:
+        sums = _Sums(total.n_visits, total.largest.reshape(3, -1), total.rest.reshape(3, -1))
+        return compare(total, sums, visits)
+
+    depths = pieces.groupBy(*TILE).agg(F.count_distinct("visit").alias("count"))
+    shares, deepest = hot_shares(depths, min(fan_in, max(GROUP_VALUES // padded**2, 1)))
+    shallow, deep = (pieces.join(shares, TILE, how) for how in ("left_anti", "left_semi"))
+    visits = map_groups(deep, [*TILE, "visit"], lambda own: [_Visit.of(own)[1:]], SAMPLES)
+    visits = checkpoint(visits)
+    totals = aggregate_groups(visits, TILE, stack, deepest, fan_in)
+
+    returns = f"visit bigint, px int, py int, {BOX}, {returns}"
+    in_shares = map_beside(visits, totals, TILE, compare_share, returns, shares, ["visit"])
+    return in_shares.union(map_groups(shallow, TILE, compare_all, returns, ["visit"])).drop(*TILE)
+
+
+class _Visit(NamedTuple):
+    """A visit's clean samples in a tile and its halo, scaled and with their warp's weight."""
+
+    visit: int
+    position: np.ndarray
+    v: np.ndarray
+    variance: np.ndarray
+    weight: np.ndarray
+
+    @staticmethod
+    def of(pieces: Iterable[tuple]) -> "_Visit":
+        fields = attrgetter("visit", "weight", "scale", "position", "v", "variance")
+        visits, weights, scales, *arrays = zip(*map(fields, pieces), strict=True)
+        weight, scale = np.array([weights, scales]).repeat(list(map(len, arrays[0])), axis=1)
+        position, v, variance = map(np.concatenate, arrays)
+        return _Visit(visits[0], position, scale * v, scale * scale * variance, weight)
 
 
 class _Sums(NamedTuple):

@@ -106,15 +106,20 @@ def _each_patch(ranged: DataFrame) -> DataFrame:
     return ranged
 
 
-def stitch_patches(pixels: DataFrame, sky: SkyMap) -> DataFrame:
-    """Keep the inner pixels of patches, and replace px, py, x and y by grid_x and grid_y."""
+def inner_pixels(pixels: DataFrame, sky: SkyMap) -> DataFrame:
+    """The pixels of the sky map's patches, without their borders."""
     last_patch, last_pixel = sky.patches_per_side - 1, sky.border + sky.patch_size - 1
     inner = " AND ".join(
         f"p{axis} BETWEEN 0 AND {last_patch} AND {axis} BETWEEN {sky.border} AND {last_pixel}"
         for axis in "xy"
     )
+    return pixels.where(inner)
+
+
+def stitch_patches(pixels: DataFrame, sky: SkyMap) -> DataFrame:
+    """Keep the inner pixels of patches, and replace px, py, x and y by grid_x and grid_y."""
     placed = [f"p{axis} * {sky.patch_size} + {axis} - {sky.border} AS grid_{axis}" for axis in "xy"]
-    return pixels.where(inner).selectExpr("*", *placed).drop(*PATCH, "x", "y")
+    return inner_pixels(pixels, sky).selectExpr("*", *placed).drop(*PATCH, "x", "y")
 
 
 @dataclass(frozen=True)
@@ -132,17 +137,24 @@ class PatchTiling:
     def side(self) -> int:
         return -(-self.sky.patch_size // self.per_patch)
 
-    def deal(self, cells: DataFrame, halo: int) -> DataFrame:
-        """Repeat grid cells for each tile_x, tile_y whose halo they touch, with x and y there."""
-        size, n = self.sky.patch_size, self.per_patch
-        for axis in "xy":
-            ends = f"greatest(grid_{axis} - {halo}, 0)", f"(grid_{axis} + {halo})"
-            number = f"int({{0}} div {size} * {n} + {{0}} % {size} div {self.side})"
-            first, last = map(number.format, ends)
-            start = f"tile_{axis} div {n} * {size} + tile_{axis} % {n} * {self.side}"
-            cells = cells.selectExpr("*", f"explode(sequence({first}, {last})) AS tile_{axis}")
-            cells = cells.selectExpr("*", f"grid_{axis} - ({start}) AS {axis}")
-        return cells
+    def deal(self, grid_x: np.ndarray, grid_y: np.ndarray, halo: int) -> Iterator[tuple]:
+        """Inside a kernel: each tile_x, tile_y whose halo some grid pixels touch, the indexes of
+        those pixels, and their flat positions in the tile with its halo."""
+        width = self.side + 2 * halo
+        columns, rows = self._along(grid_x, halo), self._along(grid_y, halo)
+        for (tile_x, x, in_column), (tile_y, y, in_row) in product(columns, rows):
+            (chosen,) = (in_column & in_row).nonzero()
+            if chosen.size:
+                yield tile_x, tile_y, chosen, y[chosen] * width + x[chosen]
+
+    def _along(self, places: np.ndarray, halo: int) -> Iterator[tuple]:
+        size, n, side = self.sky.patch_size, self.per_patch, self.side
+        ends = max(int(places.min()) - halo, 0), int(places.max()) + halo
+        first, last = (end // size * n + end % size // side for end in ends)
+        for tile in range(first, last + 1):
+            start = tile % n * side
+            within = places - (tile // n * size + start - halo)
+            yield tile, within, (within >= 0) & (within < min(side, size - start) + 2 * halo)
 
     def box(self, tile_x: int, tile_y: int) -> tuple[tuple, tuple, tuple]:
         """A tile's px and py, and its origin and shape in that bordered patch."""

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from lumatile.model import PATCH, PATCH_PIXEL, WARP, SkyMap
 from lumatile.operators.clipping import ClipRule, Clipped, sigma_clip
 from lumatile.operators.sky import coadd, transients
-from lumatile.operators.sky.differencing import Matching, difference_images, difference_pixels
+from lumatile.operators.sky.differencing import (
+    Matching,
+    difference_images,
+    difference_pixels,
+    warp_kernels,
+)
 from lumatile.operators.sky.patches import stitch_patches
 from lumatile.operators.staging import checkpoint, lookup, stage
 from lumatile.plans.loading import load_stack_dumps
@@ -96,10 +101,9 @@ def _store_differences(
     pixels: DataFrame, headers: DataFrame, sky: SkyMap, output: str, matching: Matching
 ) -> DataFrame:
     judged = coadd.judge_warps(pixels, headers)
-    tiles, kernels = difference_images(pixels, coadd.contributing(judged), sky, matching)
+    tiles = difference_images(pixels, coadd.contributing(judged), sky, matching).tiles
     tiles = save(tiles, f"{output}/differences", by_patch(sky))
-    counts = tiles.groupBy(*WARP).agg(*(F.sum(n).alias(n) for n in ("n_usable", "n_changed")))
-    save(kernels.join(counts, WARP), f"{output}/kernels", by_patch(sky))
+    kernels = save(warp_kernels(tiles), f"{output}/kernels", by_patch(sky))
     left_out = judged.table.select(*WARP, "reason").join(kernels, WARP, "left_anti")
     save(left_out.fillna("no_template", ["reason"]), f"{output}/left_out_warps")
     return tiles

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lumatile.model import WARP
+from lumatile.operators import staging
+from lumatile.operators.sky import differencing
 from lumatile.operators.sky.coadd import contributing_warps
 from lumatile.operators.sky.differencing import difference_images, difference_pixels
 from lumatile.plans.coadds import subtract_templates
@@ -14,7 +16,7 @@ from lumatile.queries import stacking
 from lumatile.queries.inputs import SKY
 from lumatile.queries.inputs_sql import CLEAN, INNER, WARP_PIXELS, offsets
 from lumatile.queries.stacking_sql import CONTRIBUTING_WARPS
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, executed_plan, rows_of
 from tests.support.phantoms import frame, star_field, warp_header, warp_rows
 
 # Every usable pixel with its 25 template values, each template summed from the other visits.
@@ -114,3 +116,16 @@ def test_a_huge_value_does_not_spoil_its_own_visits_template(spark, visits, outp
     hit[1, 10] = 1e30
     result = subtract_templates(*tables(spark, {1: hit, 2: visits[1]}), SKY, output)
     assert result.where("visit = 1").agg(F.max(F.abs("diff"))).first()[0] < 1e-9
+
+
+def test_patches_of_one_tile_are_solved_without_storing_templates(spark, visits, monkeypatch):
+    pixels, headers = tables(spark, visits)
+    # The right patch and its halo are left with three visits, and the left one with all nine.
+    pixels = pixels.where("visit < 3 OR (px = 0 AND x < 19)")
+    warps = contributing_warps(pixels, headers)
+    cut = difference_images(pixels, warps, SKY, side=10)
+    monkeypatch.setattr(differencing, "scratch_table", lambda *_: pytest.fail("stored a table"))
+    whole = difference_images(pixels, warps, SKY, fan_in=4)
+    assert_same_rows(difference_pixels(whole.tiles, SKY), difference_pixels(cut.tiles, SKY), 1e-8)
+    taps = (found.kernels.select(*WARP, F.posexplode("kernel")) for found in (whole, cut))
+    assert_same_rows(*taps, 1e-8)
