@@ -18,17 +18,24 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lumatile.model import NO_DATA
+from lumatile.session import set_defaults
 
 GEOMETRY = ["extent", "origin", "shape"]
-BATCH_BYTES = 16 << 20
+# A worker holds several copies of a batch, and a task has a worker for each of its kernels.
+BATCH_BYTES = 2 << 20
 ROW_BYTES = 1 << 10
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send Python no larger batches than kernels send back, unless the user chose."""
+    set_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def map_rows(df: DataFrame, kernel: Callable, returns: str, carry: Sequence[str] = ()) -> DataFrame:
     """Call `kernel(row)` for every row; each tuple it yields follows the `carry` columns."""
     positions = [df.columns.index(name) for name in carry]
@@ -67,6 +74,7 @@ def map_groups(
 
 def map_partitions(df: DataFrame, kernel: Callable, schema: StructType) -> DataFrame:
     """Call `kernel(rows)` with an iterator over each partition."""
+    bound_batches(df.sparkSession)
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches):

@@ -25,7 +25,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lumatile.operators.aggregates import Aggregate
-from lumatile.operators.arrow import from_arrays, read_rows, to_arrays, write_batch, write_batches
+from lumatile.operators.arrow import (
+    bound_batches,
+    from_arrays,
+    read_rows,
+    to_arrays,
+    write_batch,
+    write_batches,
+)
 from lumatile.operators.mri.gradients import DESIGN
 from lumatile.operators.stencils import noise_level
 from lumatile.operators.tiles import BOX, blocks, pieces
@@ -63,6 +70,7 @@ def register_table_function(
     as `piece_no`. Spark hands a table function its arrays entry by entry, at about a microsecond
     each, so where `fn` does little work `register_table_operator` is the faster way.
     """
+    bound_batches(spark)
     schema = to_arrow_schema(StructType.fromDDL(takes))
 
     class Pieces:
@@ -119,6 +127,7 @@ def register_aggregate(spark: SparkSession, name: str, aggregate: Aggregate, tak
 
     A null state counts as an empty one.
     """
+    bound_batches(spark)
     schema = to_arrow_schema(StructType.fromDDL(takes))
     result = to_arrow_schema(StructType.fromDDL(aggregate.returns))
 
