@@ -26,7 +26,7 @@ from lumatile.operators.arrow import GEOMETRY, bundle, map_groups, map_partition
 from lumatile.operators.clipping import ClipRule
 from lumatile.operators.sky.exposures import PLANE_TYPES, PLANES, Planes
 from lumatile.operators.staging import Staged, lookup, stage
-from lumatile.operators.tiles import COMBINE_VALUES
+from lumatile.operators.tiles import COMBINE_GROUPS, COMBINE_VALUES
 
 # The interval is closed so that a constant variance plane survives.
 VARIANCE_CLIP = ClipRule(k=3, passes=2, closed=True)
@@ -160,7 +160,7 @@ def stack_tiles(tiles: DataFrame, keys: Sequence[str] = PATCH) -> DataFrame:
             if key in held:
                 held[key] = held[key][0] + sums, held[key][1] | flags
                 continue
-            if size > COMBINE_VALUES:
+            if size > COMBINE_VALUES or len(held) >= COMBINE_GROUPS:
                 yield from ((*key, *totals) for key, totals in held.items())
                 held, size = {}, 0
             held[key] = sums, flags

@@ -40,6 +40,8 @@ SQUARE_SIDE = 512
 GROUP_VALUES = 4 << 20
 # The most values that a task holds as running sums before it hands them to the shuffle.
 COMBINE_VALUES = 16 << 20
+# And the most groups, so that small ones do not pile up long after their last row has passed.
+COMBINE_GROUPS = 256
 ZIP_LENGTH = 1 << 14
 
 # How an image continues beyond its edge, as arguments of numpy.pad.

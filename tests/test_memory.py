@@ -34,3 +34,30 @@ def test_a_table_function_holds_few_images_as_python_objects(spark, images):
     text = "SELECT count(*), max(n) FROM {images}, LATERAL count_objects(data)"
     n_images, most = spark.sql(text, images=images).first()
     assert n_images == 1000 and most < 3_000_000
+
+
+@pytest.fixture
+def rows_held(spark, monkeypatch):
+    """How many of 5000 small groups an operator reads before it hands on its first sum."""
+
+    def measure(module, operator, schema: str, **values) -> int:
+        kernels, mapper = [], module.map_partitions
+
+        def recording(df, kernel, returns):
+            kernels.append(kernel)
+            return mapper(df, kernel, returns)
+
+        monkeypatch.setattr(module, "map_partitions", recording)
+        operator(spark.createDataFrame([], f"k int, extent array<int>, {tiles.BOX}, {schema}"))
+        row, keys = namedtuple("Row", ["k", *GEOMETRY, *values, "state_key"]), iter(range(5000))
+        monkeypatch.setattr(TaskContext, "get", lambda: namedtuple("Task", "partitionId")(int))
+        next(kernels[0](row(k, **GEOMETRY, **values, state_key=str(k)) for k in keys))
+        return next(keys, 5000)
+
+    return measure
+
+
+def test_a_stack_does_not_keep_every_patch_of_its_task(rows_held):
+    schema = f"weight double, scale double, {coadd.PLANE_TYPES}"
+    tile = dict(weight=1.0, scale=1.0, image=np.ones(4), variance=np.ones(4), mask=np.zeros(4, int))
+    assert rows_held(coadd, lambda df: coadd.stack_tiles(df, ["k"]), schema, **tile) < 500
