@@ -61,3 +61,12 @@ def test_a_stack_does_not_keep_every_patch_of_its_task(rows_held):
     schema = f"weight double, scale double, {coadd.PLANE_TYPES}"
     tile = dict(weight=1.0, scale=1.0, image=np.ones(4), variance=np.ones(4), mask=np.zeros(4, int))
     assert rows_held(coadd, lambda df: coadd.stack_tiles(df, ["k"]), schema, **tile) < 500
+
+
+def test_a_table_operator_gets_small_batches(spark, images):
+    sql_functions.register_table_operator(
+        spark, "batch_bytes", lambda image: [(image.data.base.nbytes,)], "n long"
+    )
+    text = "SELECT count(*), max(n) FROM batch_bytes(TABLE(SELECT data FROM {images}))"
+    n_images, most = spark.sql(text, images=images).first()
+    assert n_images == 1000 and most < SMALL_BATCH
