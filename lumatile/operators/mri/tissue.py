@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lumatile.model import SUBJECT, XYZ
 from lumatile.operators.mri import tensors
-from lumatile.operators.staging import join_side, stage
+from lumatile.operators.staging import join_side, scratch_table, stage
 
 TISSUES = ["gray", "white", "csf"]
 VOXEL = [*SUBJECT, *XYZ]
@@ -88,13 +88,14 @@ def cluster_tissues(voxels: DataFrame, k: int = 3) -> DataFrame:
     """k-means over (fa, scaled md). Adds cluster_no, by ascending md, and the cluster's centre.
 
     Random starts would make the result depend on the order of the rows. The start comes from a
-    histogram of fixed size instead, which also leaves only a pass or two over the voxels.
+    histogram of fixed size instead, which mostly leaves only a pass or two over the voxels. One
+    extreme voxel makes it coarse and the passes many, so each only sums two stored columns.
     """
-    points = voxels.withColumn("scaled_md", F.col("md") * MD_SCALE)
-    staged = stage(points, top=F.max("scaled_md"))
-    centres = _refine(staged.table, _seeds(staged.table, staged.metrics["top"], k), k)
-    number = _nearest(centres)["number"]
-    numbered = staged.table.withColumn("cluster_no", number).drop("scaled_md")
+    points = scratch_table(voxels.withColumn("scaled_md", F.col("md") * MD_SCALE), "tissue-points")
+    (top,) = points.agg(F.max("scaled_md")).first()
+    centres = _refine(points, _seeds(points, top, k), k)
+    number, _ = _nearest(centres)
+    numbered = points.withColumn("cluster_no", number).drop("scaled_md")
     return numbered.withColumns(
         {
             "centre_fa": F.lit([fa for _, fa in centres])[F.col("cluster_no")],
@@ -130,16 +131,15 @@ def _refine(points: DataFrame, centres: list[tuple], k: int) -> list[tuple]:
     """Lloyd's iteration over all points. A missing cluster restarts at the worst-served point."""
     while True:
         centres = sorted(centres)
-        placed = points.select("scaled_md", "fa", _nearest(centres).alias("nearest"))
-        worst = F.max(F.struct("nearest.distance", "scaled_md", "fa"))
-        clusters = placed.groupBy("nearest.number").agg(*_moments(), worst).collect()
+        number, distance = _nearest(centres)
+        clusters = points.groupBy(number.alias("number")).agg(*_moments()).collect()
         if not clusters:
             return centres
         used = [centres[row[0]] for row in clusters]
         means = [tuple(row[2:4]) for row in clusters]
-        distance, *outlier = max(row[4] for row in clusters)
-        if len(used) < k and distance > 0:
-            centres = [*used, tuple(outlier)]
+        worst = F.max(F.struct(distance, "scaled_md", "fa"))
+        if len(used) < k and (outlier := points.agg(worst).first()[0])[0] > 0:
+            centres = [*used, tuple(outlier[1:])]
         elif np.abs(np.subtract(used, means)).max() > CENTRE_TOLERANCE:
             centres = means
         else:
@@ -151,9 +151,9 @@ def _moments() -> list[Column]:
     return [F.count("*"), F.round(F.avg("scaled_md"), 7), F.round(F.avg("fa"), 7)]
 
 
-def _nearest(centres: list[tuple]) -> Column:
-    options = ", ".join(
-        f"struct(pow(scaled_md - {md!r}D, 2) + pow(fa - {fa!r}D, 2) AS distance, {i} AS number)"
-        for i, (md, fa) in enumerate(centres)
-    )
-    return F.expr(f"array_min(array({options}))")
+def _nearest(centres: list[tuple]) -> tuple[Column, Column]:
+    """The number of the first nearest centre, and the squared distance to it."""
+    gaps = [(F.col("scaled_md") - md, F.col("fa") - fa) for md, fa in centres]
+    distances = [md * md + fa * fa for md, fa in gaps]
+    least = F.least(*distances) if len(distances) > 1 else distances[0]
+    return F.coalesce(*(F.when(d.eqNullSafe(least), i) for i, d in enumerate(distances))), least

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lumatile.model import SMALL_PATCHES, WARP
 from lumatile.operators import staging
 from lumatile.operators.groups import WAYS, WIDE_SHUFFLE, Groups
+from lumatile.operators.mri import tissue
 from lumatile.operators.mri.denoise import denoise
 from lumatile.operators.sky import coadd, detection
 from lumatile.operators.sky.exposures import current_exposures, exposure_cells
@@ -221,3 +222,17 @@ def test_a_lookup_names_few_keys_to_the_scan(spark, output, monkeypatch, max_nam
     found = table.load("id bigint", near=spark.range(7, 8))
     assert ("EqualTo(id,7)" in executed_plan(found)) == (max_named > 0)
     assert rows_of(found) == [(7,)]
+
+
+def test_no_pass_of_the_clustering_sorts_the_voxels(spark, monkeypatch):
+    seen, collect = [], type(spark.range(0)).collect
+
+    def recording(df):
+        seen.append(executed_plan(df))
+        return collect(df)
+
+    monkeypatch.setattr(type(spark.range(0)), "collect", recording)
+    voxels = spark.range(90).selectExpr("id % 3 / 3 + id / 9000 AS fa", "(1 + id % 3) / 1000 AS md")
+    clustered = tissue.cluster_tissues(voxels)
+    assert seen and "Sort" not in "".join(seen)
+    assert rows_of(clustered.groupBy("cluster_no").count()) == [(0, 30), (1, 30), (2, 30)]
