@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from lumatile.operators.arrow import GEOMETRY, ROW_BYTES, map_groups, map_partitions, output_schema
 from lumatile.operators.staging import stage
-from lumatile.operators.tiles import Grid, cut_tiles, plane_ddl
+from lumatile.operators.tiles import COMBINE_GROUPS, Grid, cut_tiles, plane_ddl
 
 # The most bytes of states that a task holds before it hands them to the shuffle.
 COMBINE_BYTES = 128 << 20
+# That much is only for a few large states. More than COMBINE_GROUPS are handed over at this size.
+MANY_STATES_BYTES = 16 << 20
 # About the most states, or rows, of one group that one task is given.
 FAN_IN = 512
 
@@ -165,7 +167,7 @@ def _partial_states(rows: DataFrame, keys: Sequence[str], aggregate: Aggregate)
             if group.n_rows.bit_count() == 1:
                 n_bytes = ROW_BYTES + len(cloudpickle.dumps(group.state))
                 held, group.n_bytes = held + n_bytes - group.n_bytes, n_bytes
-            if held > budget:
+            if held > budget or (held > MANY_STATES_BYTES and len(groups) > COMBINE_GROUPS):
                 yield from handed_over()
                 groups, held, branch = {}, 0, branch + 1
         yield from handed_over()

@@ -70,3 +70,13 @@ def test_a_table_operator_gets_small_batches(spark, images):
     text = "SELECT count(*), max(n) FROM batch_bytes(TABLE(SELECT data FROM {images}))"
     n_images, most = spark.sql(text, images=images).first()
     assert n_images == 1000 and most < SMALL_BATCH
+
+
+def test_an_aggregate_does_not_keep_every_group_of_its_task(rows_held):
+    rules = float, lambda total, row: total + row.data, np.add, lambda total: (total,)
+    total = aggregates.Aggregate(*rules, "total array<double>")
+
+    def summed(df):
+        return aggregates.aggregate_groups(df, ["k"], total, most_rows=1)
+
+    assert rows_held(aggregates, summed, "data array<double>", data=np.ones(8192)) < 500
