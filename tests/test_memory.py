@@ -80,3 +80,12 @@ def test_an_aggregate_does_not_keep_every_group_of_its_task(rows_held):
         return aggregates.aggregate_groups(df, ["k"], total, most_rows=1)
 
     assert rows_held(aggregates, summed, "data array<double>", data=np.ones(8192)) < 500
+
+
+def test_sql_image_functions_get_small_batches(spark, images):
+    def batch_bytes(data: pa.Array) -> pa.Array:
+        return pa.array([data.nbytes] * len(data))
+
+    sql_functions.register_functions(spark)
+    sizes = images.select(F.arrow_udf(batch_bytes, "long")("data").alias("n"))
+    assert sizes.agg(F.max("n")).first()[0] < SMALL_BATCH
