@@ -129,3 +129,16 @@ def test_patches_of_one_tile_are_solved_without_storing_templates(spark, visits,
     assert_same_rows(difference_pixels(whole.tiles, SKY), difference_pixels(cut.tiles, SKY), 1e-8)
     taps = (found.kernels.select(*WARP, F.posexplode("kernel")) for found in (whole, cut))
     assert_same_rows(*taps, 1e-8)
+
+
+def test_pixels_are_bundled_before_a_shuffle_joins_them(spark, visits, settings, monkeypatch):
+    def recording(df):
+        plans.append(executed_plan(df))
+        return staging.checkpoint(df)
+
+    plans, (pixels, headers) = [], tables(spark, {1: visits[1], 2: visits[2]})
+    settings(staging.BROADCAST_BYTES_SETTING, 0)
+    monkeypatch.setattr(differencing, "checkpoint", recording)
+    tiles = difference_images(pixels, contributing_warps(pixels, headers), SKY).tiles
+    assert plans[0].index("SortMergeJoin") < plans[0].rindex("MapInArrow")
+    assert rows_of(tiles, "n_usable") == [(18 * 16,)] * 4
