@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumatile.model import PATCH, PATCH_PIXEL, WARP, SkyMap
+from lumatile.model import FULL_PATCHES, PATCH, PATCH_PIXEL, WARP, SkyMap
 from lumatile.operators.clipping import ClipRule, Clipped, sigma_clip
 from lumatile.operators.sky import coadd, transients
 from lumatile.operators.sky.differencing import (
@@ -17,7 +17,7 @@ from lumatile.operators.sky.differencing import (
 from lumatile.operators.sky.patches import stitch_patches
 from lumatile.operators.staging import checkpoint, lookup, stage
 from lumatile.plans.loading import load_stack_dumps
-from lumatile.sources.store import Table, by_patch, folder_per_patch, narrowed, save
+from lumatile.sources.store import Table, by_patch, folder_per_patch, folder_side, narrowed, save
 
 log = logging.getLogger(__name__)
 
@@ -113,17 +113,26 @@ class CoaddStore:
     """Weighted coadds that follow a growing archive of warps.
 
     Holds `coadd` and `inputs`, the contributing warps, both with a folder per patch.
+
+    The patches of a `sky` with small ones share folders. A rebuilt patch is then added under a
+    higher `build` number, so its neighbours are not written again. Its earlier builds stay on disk,
+    and `coadd` passes over them. A store must always be opened with the same sky map.
     """
 
     COADD = "px int, py int, x int, y int, n_visits bigint, v double, variance double"
     INPUTS = "visit bigint, px int, py int, weight double, scale double, written_at timestamp_ntz"
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._coadd = Table(spark, f"{location}/coadd", folder_per_patch())
-        self._inputs = Table(spark, f"{location}/inputs", folder_per_patch())
+    def __init__(self, spark: SparkSession, location: str, sky: SkyMap = FULL_PATCHES):
+        self._coadd = Table(spark, f"{location}/coadd", folder_per_patch(sky))
+        self._inputs = Table(spark, f"{location}/inputs", folder_per_patch(sky))
+        self._shares_folders = folder_side(sky) > 1
 
     def coadd(self) -> DataFrame:
-        return self._coadd.load(self.COADD)
+        if not self._shares_folders:
+            return self._coadd.load(self.COADD)
+        builds = self._coadd.load(f"{self.COADD}, build int")
+        newest = stage(builds.groupBy(*PATCH).agg(F.max("build").alias("build")))
+        return lookup(builds, newest.side(), [*PATCH, "build"], "semi").drop("build")
 
     def inputs(self) -> DataFrame:
         return self._inputs.load(self.INPUTS)
@@ -147,7 +156,7 @@ class CoaddStore:
 
         `arrivals` are their headers, and `pixels` is the whole archive. A patch is always
         rebuilt from all its warps, with the stored weights of the earlier ones, so a run that is
-        repeated or was cut short cannot count a warp twice. No other patch is read or written.
+        repeated or was cut short cannot count a warp twice. No other patch is built or written.
         """
         arrived = checkpoint(coadd.distinct_headers(arrivals))
         unseen = stage(arrived.join(self._inputs.load(self.INPUTS, arrived), WARP, "left_anti"))
@@ -157,9 +166,16 @@ class CoaddStore:
         new = coadd.contributing_warps(delivered, unseen.table)
         if not new.rows:
             return 0
-        earlier = self._inputs.load(self.INPUTS, new.table)
-        inputs = stage(earlier.union(new.table.select(*earlier.columns)))
-        nearby = narrowed(pixels, new.table, PATCH)
-        self._coadd.replace_folders(coadd.weighted_coadd(nearby, inputs))
-        self._inputs.replace_folders(inputs.table)
+        stored = self._inputs.load(self.INPUTS, new.table)
+        added = new.table.select(*stored.columns)
+        earlier = stored.join(added.select(*PATCH).distinct(), PATCH, "left_semi")
+        inputs = stage(added.unionByName(earlier))
+        rebuilt = coadd.weighted_coadd(narrowed(pixels, new.table, PATCH), inputs)
+        if self._shares_folders:
+            (last,) = self._coadd.load("build int", new.table).agg(F.max("build")).first()
+            self._coadd.append(rebuilt.withColumn("build", F.lit((last or 0) + 1)))
+            self._inputs.append(added)
+        else:
+            self._coadd.replace_folders(rebuilt)
+            self._inputs.replace_folders(inputs.table)
         return new.rows

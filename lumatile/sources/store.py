@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from lumatile.sources.files import claim, exists
 # Up to this many folders or keys are named to the scan, which then skips all others. More than
 # that are picked by a join.
 MAX_NAMED_PARTS = 10_000
+# A filter that every pixel passes through has at most this many ranges for a key.
+MAX_RANGES = 16
 BUCKETS = 16
 
 
@@ -59,9 +62,20 @@ def clustered_by(key: str, *order: str) -> Layout:
     return Layout("bucket", f"pmod(xxhash64({key}), {BUCKETS})", (key, *order), key)
 
 
-def folder_per_patch() -> Layout:
-    """A folder for every patch of any size, for tables whose patches are replaced one by one."""
-    return Layout("patch", "shiftleft(bigint(px), 32) + py", ("px", "py"))
+def folder_side(sky: SkyMap) -> int:
+    """How many patches lie along the side of an area of the size of a full patch."""
+    return max(FULL_PATCHES.patch_size // sky.patch_size, 1)
+
+
+def folder_per_patch(sky: SkyMap = FULL_PATCHES) -> Layout:
+    """A folder for every full-size patch, for tables that are updated in parts.
+
+    Smaller patches share the folder of an area of that size: a file for each of them would cost
+    far more to write, commit and list than its few pixels do.
+    """
+    side = folder_side(sky)
+    number = f"shiftleft(px div {side}, 32) + py div {side}"
+    return Layout("patch" if side == 1 else "area", number, ("px", "py"))
 
 
 def by_patch(sky: SkyMap) -> Layout:
@@ -70,7 +84,7 @@ def by_patch(sky: SkyMap) -> Layout:
     There is a folder for every area of the size of a full patch, so that files stay large and
     folders few whatever the patch size.
     """
-    side = max(FULL_PATCHES.patch_size // sky.patch_size, 1)
+    side = folder_side(sky)
     per_row = -(-sky.patches_per_side // side)
     return Layout("region", f"(px div {side}) * {per_row} + py div {side}", ("px", "py"))
 
@@ -173,7 +187,7 @@ def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     """
     named = wanted.select(*keys).distinct().limit(MAX_NAMED_PARTS + 1).collect()
     if len(named) <= MAX_NAMED_PARTS:
-        return rows.where(" AND ".join(_among(key, named) for key in keys))
+        return rows.where(" AND ".join(_around(key, named) for key in keys))
     ranges = wanted.agg(*(F.array(F.min(key), F.max(key)) for key in keys)).first()
     return rows.where(" AND ".join(f"{k} BETWEEN {a} AND {b}" for k, (a, b) in zip(keys, ranges)))
 
@@ -182,6 +196,15 @@ def _among(key: str, named: list) -> str:
     return f"{key} IN ({', '.join({str(row[key]) for row in named}) or 'NULL'})"
 
 
+def _around(key: str, named: list) -> str:
+    """Few keys as they are, and more as the ranges between their widest gaps."""
+    if len(values := {row[key] for row in named}) <= MAX_RANGES:
+        return _among(key, named)
+    gaps = sorted(pairwise(sorted(values)), key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
+    ends = sorted([min(values), max(values), *(end for gap in gaps for end in gap)])
+    return f"({' OR '.join(f'{key} BETWEEN {a} AND {b}' for a, b in zip(ends[::2], ends[1::2]))})"
+
+
 def with_outcome(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "if(reason IS NULL, 'accepted', 'rejected') AS outcome")
 

@@ -11,9 +11,9 @@ from lumatile.operators.mri.volumes import kept_volumes
 from lumatile.plans import coadds, diffusion
 from lumatile.plans.uploads import EXPOSURES, VOLUMES, UploadStore
 from lumatile.queries import intake_sql
-from lumatile.sources.store import Table
+from lumatile.sources.store import Table, narrowed
 from lumatile.sources.tables import read_table
-from tests.support.compare import assert_same_rows, files_under, rows_of
+from tests.support.compare import assert_same_rows, executed_plan, files_under, rows_of
 from tests.support.phantoms import (
     frame,
     gradient_files,
@@ -167,3 +167,39 @@ def test_jobs_take_a_store_in_place_of_raw_uploads(spark, odd_dir, output):
     uploads, store = read_table(spark, odd_dir, "dwi_volumes"), UploadStore(spark, output, VOLUMES)
     store.load(uploads)
     assert_same_rows(kept_volumes(store.as_input()).load(), kept_volumes(uploads).load())
+
+
+def test_small_patches_share_files_and_only_touched_ones_are_written(spark, output, monkeypatch):
+    rng, append = np.random.default_rng(0), Table.append
+    warps = [*((1, px, 0) for px in range(30)), (2, 1, 0), (2, 30, 0)]
+    rows = [row for warp in warps for row in warp_rows(*warp, rng.normal(size=(2, 2)))]
+    pixels = frame(spark, "warp_pixels", rows)
+    headers = frame(spark, "warp_headers", [warp_header(*warp) for warp in warps])
+    store = coadds.CoaddStore(spark, output, SMALL_PATCHES)
+    assert store.refresh(pixels, headers.where("visit = 1")) == 30
+    first = {p: t for p, t in files_under(f"{output}/coadd").items() if p.suffix == ".parquet"}
+    assert len(first) == 1
+
+    def stop_after(*arguments):
+        append(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "append", stop_after)
+        store.refresh(pixels, headers)
+    assert store.refresh(pixels, headers) == 2
+
+    assert first.items() <= (before := files_under(output)).items()
+    later = spark.read.parquet(f"{output}/coadd").where("build > 1")
+    assert rows_of(later.select("px").distinct()) == [(1,), (30,)]
+    whole = coadds.weighted_coadd(pixels, headers, SMALL_PATCHES, f"{output}-whole")
+    assert_same_rows(store.coadd(), whole)
+    assert store.refresh(pixels, headers) == 0 and files_under(output) == before
+
+
+def test_many_keys_narrow_a_scan_by_a_few_ranges(spark):
+    rows = spark.range(5000)
+    wanted = rows.where("id % 1000 < 100 AND id % 2 = 0")
+    near = narrowed(rows, wanted, ["id"])
+    assert "INSET" not in executed_plan(near)
+    assert set(rows_of(wanted)) <= set(rows_of(near)) <= set(rows_of(rows.where("id % 1000 < 100")))
