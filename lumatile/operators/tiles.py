@@ -228,7 +228,7 @@ def mean_tiles(images: DataFrame, keys: Sequence[str], grid: Grid, halo: int = 0
         for image in rows:
             key = image[: len(keys) + 1]
             if key not in sums:
-                if held > COMBINE_VALUES:
+                if held > COMBINE_VALUES or len(sums) >= COMBINE_GROUPS:
                     yield from cut_sums(sums)
                     sums, held = {}, 0
                 sums[key] = [0, image._replace(data=np.zeros(image.data.size))]

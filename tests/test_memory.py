@@ -89,3 +89,10 @@ def test_sql_image_functions_get_small_batches(spark, images):
     sql_functions.register_functions(spark)
     sizes = images.select(F.arrow_udf(batch_bytes, "long")("data").alias("n"))
     assert sizes.agg(F.max("n")).first()[0] < SMALL_BATCH
+
+
+def test_a_mean_does_not_keep_every_subject_of_its_task(rows_held):
+    def means(df):
+        return tiles.mean_tiles(df, ["k"], tiles.cubes(2))
+
+    assert rows_held(tiles, means, "data array<double>", data=np.ones(4)) < 500
