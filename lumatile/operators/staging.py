@@ -16,6 +16,10 @@ HASH_ENTRY_BYTES = 24
 # A join key with more rows than this is dealt out to several tasks.
 HOT_KEY_ROWS = 1 << 20
 DEFAULT_WAYS = 32
+# Keys are counted in this many buckets to find the hot ones.
+LOAD_BUCKETS = 1 << 16
+# A sieve takes up to one long for so many bytes of the broadcast limit.
+SIEVE_WORD_BYTES = 128
 # One row may hold a whole image, so the writer has to watch its buffers from the first row on.
 # A reader decodes a row group of such rows all at once, so row groups are kept small.
 WRITE_OPTIONS = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 32 << 20}
@@ -77,8 +81,51 @@ def _fits(df: DataFrame, max_rows: int, max_entries: float) -> bool:
             return 8 + 4 * max_entries
         return inf if isinstance(kind, MapType) else 8
 
-    limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return max(max_rows, 1) * (HASH_ENTRY_BYTES + max_bytes(df.schema)) <= limit
+    return max(max_rows, 1) * (HASH_ENTRY_BYTES + max_bytes(df.schema)) <= _broadcast_limit(df)
+
+
+def _broadcast_limit(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def sieved(many: DataFrame, side: DataFrame, max_rows: int, keys: Sequence[str]) -> DataFrame:
+    """Ahead of an inner join by shuffle, drop most of the rows whose integer keys `side` lacks.
+
+    No match is lost. The sieve is a blocked Bloom filter (Putze et al. 2007) that stays within the
+    broadcast limit however many keys there are. A side that can be broadcast itself needs none.
+    """
+    n_words = min(max_rows, _broadcast_limit(side) // SIEVE_WORD_BYTES)
+    if n_words < 1 or _fits(side, max_rows, inf):
+        return many
+    hashed = f"xxhash64({', '.join(f'bigint({key})' for key in keys)})"
+    word = f"pmod(shiftright({hashed}, 18), {n_words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (0, 6, 12))
+    marks = side.groupBy(F.expr(f"{word} AS sieve_word")).agg(F.expr(f"bit_or({bits}) AS sieve"))
+    passes = F.expr(f"{word} = sieve_word AND (({bits}) & ~sieve) = 0")
+    return many.join(marks.hint("broadcast"), passes, "left_semi")
+
+
+def aggregate_cells(cells: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`groupBy(*keys).agg(...)` for very many groups, most of which have few, scattered rows.
+
+    Combining those before the shuffle would spill and send a wide state for nearly every row. So
+    their bare rows are shuffled, a line of neighbours along the last key at a time, which packs
+    well. Only hot lines are combined where they lie, so that none meets in one task.
+    """
+    line = keys[:-1] or keys
+    bucket = F.pmod(F.xxhash64(*line), F.lit(LOAD_BUCKETS))
+    loads = cells.groupBy(bucket.alias("hot_bucket")).count()
+    hot = stage(loads.where(F.col("count") > HOT_KEY_ROWS).drop("count"))
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*aggregates)
+
+    def part(how: str) -> DataFrame:
+        return cells.join(hot.table.hint("broadcast"), bucket == F.col("hot_bucket"), how)
+
+    if not hot.rows:
+        return summed(cells.repartition(*line))
+    return summed(part("left_anti").repartition(*line)).union(summed(part("left_semi")))
 
 
 def lookup(cells: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -8,11 +8,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from lumatile.operators import clipping
+from lumatile.operators import clipping, staging
 from lumatile.operators.clipping import ClipRule, sigma_clip
 from lumatile.operators.sky.coadd import VARIANCE_CLIP
 from lumatile.plans.coadds import CLIP_TWICE, CLIP_UNTIL_STABLE
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, executed_plan, rows_of
 
 RULES = [CLIP_TWICE, CLIP_UNTIL_STABLE, VARIANCE_CLIP, ClipRule(0.9, None)]
 
@@ -86,3 +86,22 @@ def test_no_samples(spark):
 def test_the_rule_for_a_single_array_is_the_same(seed, size, rule):
     values = np.random.default_rng(seed).standard_t(2, size)
     assert rule.survivors(values).tolist() == stages_of(values.tolist(), rule)[-1]
+
+
+def test_a_sieve_keeps_every_match_and_few_other_rows(spark, settings):
+    settings(staging.BROADCAST_BYTES_SETTING, 8000)
+    many = spark.range(20_000).selectExpr("int(id div 100) AS x", "int(id % 100) AS y")
+    side = many.where("y < 2").selectExpr("bigint(x) AS x", "y")
+    passed = rows_of(staging.sieved(many, side, 400, ["x", "y"]))
+    assert set(rows_of(side)) <= set(passed) and len(passed) < 2000
+
+
+def test_many_contested_groups_are_sieved_and_hot_ones_combined(spark, settings, monkeypatch):
+    settings(staging.BROADCAST_BYTES_SETTING, 1000)
+    monkeypatch.setattr(staging, "HOT_KEY_ROWS", 100)
+    rng = np.random.default_rng(3)
+    groups = [[*rng.uniform(size=n).tolist(), 1e3 * (n % 3 == 0)] for n in range(40, 130)]
+    rejects = clip(spark, groups, CLIP_TWICE).rejects()
+    assert "sieve" in executed_plan(rejects)
+    expected = [(key, 1, 1e3) for key, values in enumerate(groups) if values[-1]]
+    assert rows_of(rejects, "k", "pass_no", "v") == expected
