@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lumatile.queries.diffusion import mean_voxels
-from lumatile.queries.inputs import read_gradients
+from lumatile.queries.inputs import SKY, read_gradients
 from lumatile.session import work_folder
 from lumatile.sources.tables import SCHEMAS, read_table, table_path
 from lumatile.streaming import calibration, intake, mean_b0, running_coadd
@@ -24,7 +24,7 @@ def stream_running_coadd(spark: SparkSession, data_dir: str) -> DataFrame:
     output = work_folder(spark, "running-coadd")
     pixels = _replayed(spark, data_dir, "warp_pixels")
     headers = read_table(spark, data_dir, "warp_headers")
-    drain(running_coadd.maintain_coadd(pixels, headers, output))
+    drain(running_coadd.maintain_coadd(pixels, headers, output, SKY))
     return running_coadd.read_coadd(spark, output)
 
 

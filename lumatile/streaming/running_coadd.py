@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lumatile.functions.pixels import is_clean
-from lumatile.model import PATCH_PIXEL, WARP
+from lumatile.model import FULL_PATCHES, PATCH_PIXEL, WARP, SkyMap
 from lumatile.operators.sky.coadd import distinct_headers, zero_point_scale
 from lumatile.operators.staging import checkpoint, lookup, stage
 from lumatile.sources.files import exists
@@ -19,8 +19,13 @@ SUMS = ["n_visits", "weight", "flux"]
 SCHEMA = "px int, py int, x int, y int, n_visits bigint, weight double, flux double"
 
 
-def maintain_coadd(pixels: DataFrame, headers: DataFrame, output: str) -> DataStreamWriter:
-    """Merge a stream of warp pixels into the table `sums`, rewriting only the touched patches.
+def maintain_coadd(
+    pixels: DataFrame, headers: DataFrame, output: str, sky: SkyMap = FULL_PATCHES
+) -> DataStreamWriter:
+    """Merge a stream of warp pixels into the table `sums`, rewriting only the touched folders.
+
+    A folder holds one full-size patch, or the small patches of `sky` in an area of that size. A
+    stream must be resumed with the same sky map.
 
     Adding a batch twice would be wrong, so the merged patches are first written to `pending`
     under the batch's id. A batch that is run again finds them there and only publishes them.
@@ -36,7 +41,7 @@ def maintain_coadd(pixels: DataFrame, headers: DataFrame, output: str) -> DataSt
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark, pending = batch.sparkSession, f"{output}/pending"
-        store = Table(spark, f"{output}/sums", folder_per_patch())
+        store = Table(spark, f"{output}/sums", folder_per_patch(sky))
         draft = f"{pending}/batch={batch_id}"
         if not (exists(spark, f"{pending}/_SUCCESS") and exists(spark, draft)):
             increments = checkpoint(_summed(batch))

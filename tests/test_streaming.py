@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lumatile.cli import main
+from lumatile.model import SMALL_PATCHES
 from lumatile.operators.mri.gradients import gradient_table
 from lumatile.sources.fits import write_exposures
 from lumatile.sources.store import Table
@@ -151,3 +152,22 @@ def test_a_stream_sees_only_the_last_export(spark, tmp_path, output):
         write_exposures(frame(spark, "ccd_exposures", exported), folder := str(tmp_path / "export"))
     main(["watch-fits", folder, output, "--once"])
     assert rows_of(calibration.read_report(spark, output), "visit") == [(0,), (1,)]
+
+
+def test_small_patches_of_a_running_coadd_share_a_file(spark, deliver, output, crash_at_publishing):
+    patches = [*range(20), 100]
+    headers = frame(spark, "warp_headers", [warp_header(v, 0, p) for v in (1, 2) for p in patches])
+
+    def job(rows):
+        pixels = deliver("warp_pixels", rows)
+        return running_coadd.maintain_coadd(pixels, headers, output, SMALL_PATCHES)
+
+    drain(job([row for py in patches for row in warp_rows(1, 0, py, np.array([[2.0]]))]))
+    far_away = files_under(f"{output}/sums/area=1")
+    crash_at_publishing(job(warp_rows(2, 0, 0, np.array([[4.0]]))))
+    drain(job([]))
+
+    expected = [(0, 0, 0, 0, 2, 3.0, 0.5), *((0, py, 0, 0, 1, 2.0, 1.0) for py in patches[1:])]
+    assert rows_of(running_coadd.read_coadd(spark, output)) == expected
+    assert len(list(Path(output).glob("sums/*/*.parquet"))) == 2
+    assert files_under(f"{output}/sums/area=1") == far_away
