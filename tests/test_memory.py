@@ -96,3 +96,10 @@ def test_a_mean_does_not_keep_every_subject_of_its_task(rows_held):
         return tiles.mean_tiles(df, ["k"], tiles.cubes(2))
 
     assert rows_held(tiles, means, "data array<double>", data=np.ones(4)) < 500
+
+
+def test_a_kernel_reads_and_writes_small_batches(images):
+    sizes = map_rows(images, lambda image: [(image.data.base.nbytes,)], "n long")
+    assert sizes.agg(F.max("n")).first()[0] < SMALL_BATCH
+    batches = write_batches([(np.ones(2048),)] * 1000, pa.schema({"data": pa.list_(pa.float64())}))
+    assert max(batch.nbytes for batch in batches) < SMALL_BATCH
