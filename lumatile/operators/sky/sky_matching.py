@@ -13,7 +13,6 @@ pixels' means again. The driver sees two numbers per step.
 import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -132,27 +131,27 @@ def _samples(warps: DataFrame, tiling: PatchTiling, zero_point: float) -> DataFr
     return map_rows(warps, cut, returns, EXPOSURE)
 
 
-class _Pixels(NamedTuple):
-    """Per pixel of a tile: its number of samples, their sum, and the first exposure among them."""
+def _pixel_sums(size: int) -> Aggregate:
+    """Per pixel of a tile: its number of samples, their sum, and the first exposure among them.
 
-    depth: np.ndarray
-    sums: np.ndarray
-    first: np.ndarray
+    The state is a plain tuple, since a class of this package would be pickled with every state.
+    """
+
+    def start() -> tuple:
+        return np.zeros(size, int), np.zeros(size), np.full(size, np.iinfo(int).max)
 
-    @staticmethod
-    def empty(size: int) -> "_Pixels":
-        return _Pixels(np.zeros(size, int), np.zeros(size), np.full(size, np.iinfo(int).max))
+    def update(state: tuple, cover: tuple) -> tuple:
+        (depth, sums, first), places = state, np.flatnonzero(in_runs(cover.runs, np.arange(size)))
+        depth[places] += 1
+        sums[places] += cover.values
+        first[places] = np.minimum(first[places], cover.node)
+        return state
 
-    def update(self, cover: tuple) -> "_Pixels":
-        places = np.flatnonzero(in_runs(cover.runs, np.arange(len(self.depth))))
-        self.depth[places] += 1
-        self.sums[places] += cover.values
-        self.first[places] = np.minimum(self.first[places], cover.node)
-        return self
+    def merge(state: tuple, other: tuple) -> tuple:
+        return state[0] + other[0], state[1] + other[1], np.minimum(state[2], other[2])
 
-    def merge(self, other: "_Pixels") -> "_Pixels":
-        first = np.minimum(self.first, other.first)
-        return _Pixels(self.depth + other.depth, self.sums + other.sums, first)
+    planes = "depth array<long>, sums array<double>, first array<long>"
+    return Aggregate(start, update, merge, tuple, planes)
 
 
 @dataclass(frozen=True)
@@ -180,9 +179,7 @@ class _Overlaps:
                 partners = np.unique(pixels.first[own])
                 yield cover.node, cover.total - means, diagonal, int(n_shared), partners
 
-        size = self.tiling.side**2
-        planes = "depth array<long>, sums array<double>, first array<long>"
-        add = Aggregate(lambda: _Pixels.empty(size), _Pixels.update, _Pixels.merge, tuple, planes)
+        add = _pixel_sums(self.tiling.side**2)
         returns = "excess double, diagonal double, n_shared long, partners array<long>"
         return self._there_and_back(samples, add, gather, returns)
 

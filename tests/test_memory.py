@@ -6,12 +6,12 @@ from collections import namedtuple
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import functions as F
 
 from lumatile.operators import aggregates, sql_functions, tiles
 from lumatile.operators.arrow import map_rows, write_batches
-from lumatile.operators.sky import coadd
+from lumatile.operators.sky import coadd, sky_matching
 
 SMALL_BATCH = 3 << 20
 GEOMETRY = {"extent": (2, 2), "origin": (0, 0), "shape": (2, 2)}
@@ -103,3 +103,8 @@ def test_a_kernel_reads_and_writes_small_batches(images):
     assert sizes.agg(F.max("n")).first()[0] < SMALL_BATCH
     batches = write_batches([(np.ones(2048),)] * 1000, pa.schema({"data": pa.list_(pa.float64())}))
     assert max(batch.nbytes for batch in batches) < SMALL_BATCH
+
+
+def test_a_state_of_sky_matching_travels_without_any_code():
+    state = sky_matching._pixel_sums(400).start()
+    assert len(cloudpickle.dumps(state)) < sum(plane.nbytes for plane in state) + 500
