@@ -13,7 +13,9 @@ how many rows a partition or a group has.
 
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import redirect_stdout
 from functools import cache
+from io import StringIO
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -23,12 +25,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lumatile.model import NO_DATA
-from lumatile.session import set_defaults
+from lumatile.operators.staging import checkpoint
+from lumatile.session import overridden, set_defaults
 
 GEOMETRY = ["extent", "origin", "shape"]
 # A worker holds several copies of a batch, and a task has a worker for each of its kernels.
 BATCH_BYTES = 2 << 20
 ROW_BYTES = 1 << 10
+# Rows of a few numbers fill about BATCH_BYTES at this count, so their bytes need no watching.
+NARROW_BATCHES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": str(1 << 16),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+}
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -98,6 +106,23 @@ def bundle(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     return cells.mapInArrow(run, output_schema(cells, keys, lists))
 
 
+def stored_bundles(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A checkpoint of the `bundle`s of cells that consist of a few numbers.
+
+    Spark weighs a batch again after every row, which for such cells costs more than sending them.
+    So their batches are bounded by rows instead, unless other Python code helps to make the cells:
+    the setting holds for the whole job, and that code may read whole images.
+    """
+    with overridden(cells.sparkSession, {} if _calls_python(cells) else NARROW_BATCHES):
+        return checkpoint(bundle(cells, keys))
+
+
+def _calls_python(df: DataFrame) -> bool:
+    with redirect_stdout(StringIO()) as plan:
+        df.explain()
+    return any(mark in plan.getvalue() for mark in ("Arrow", "Pandas", "Python"))
+
+
 def output_schema(df: DataFrame, carry: Sequence[str], returns: str) -> StructType:
     """Some of a table's columns followed by those of a DDL string."""
     carried = [df.schema[name] for name in carry]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumatile.operators.groups import Groups
-from lumatile.operators.staging import Staged, stage
+from lumatile.operators.staging import Staged, stage, stage_afresh
 
 
 def connected_components(edges: DataFrame) -> Staged:
@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame) -> Staged:
     a, b = edges.columns
     links = stage(_downhill(edges.select(F.greatest(a, b), F.least(a, b))))
     while links.rows and not _are_stars(links.table):
-        links = stage(_small_star(_large_star(links.table)))
+        links = stage_afresh(_small_star(_large_star(links.table)), "links")
     return links
 
 

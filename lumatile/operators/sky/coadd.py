@@ -10,6 +10,7 @@ from dataclasses import replace
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from lumatile.functions.pixels import has_flag, is_clean, is_finite, is_positive, set_flag
 from lumatile.model import (
@@ -56,9 +57,20 @@ def _weigh_warps(pixels: DataFrame, rule: ClipRule = VARIANCE_CLIP) -> DataFrame
         used = rule.survivors(clean)
         yield clean.size, used.size, 1 / used.mean() if used.size else None
 
-    variances = pixels.select(*WARP, F.when(is_clean(), F.col("variance")).alias("variance"))
+    if not is_bundled(pixels):
+        pixels = bundle(pixels.select(*WARP, clean_variance()), WARP)
     returns = "n_clean bigint, n_used bigint, weight double"
-    return map_groups(bundle(variances, WARP), WARP, weigh, returns)
+    return map_groups(pixels.select(*WARP, "variance"), WARP, weigh, returns)
+
+
+def clean_variance() -> Column:
+    """A cell's variance, null unless the cell is clean."""
+    return F.when(is_clean(), F.col("variance")).alias("variance")
+
+
+def is_bundled(pixels: DataFrame) -> bool:
+    """Whether pixels come as bundles by warp, with arrays of their `clean_variance`."""
+    return isinstance(pixels.schema["variance"].dataType, ArrayType)
 
 
 def zero_point_scale(target: float = COADD_ZERO_POINT) -> Column:

@@ -28,8 +28,9 @@ from lumatile.operators.aggregates import (
     hot_shares,
     map_beside,
 )
-from lumatile.operators.arrow import bundle, map_groups, map_rows
-from lumatile.operators.sky.patches import PatchTiling, inner_pixels, stitch_patches
+from lumatile.operators.arrow import bundle, map_groups, map_rows, stored_bundles
+from lumatile.operators.sky.coadd import clean_variance, is_bundled
+from lumatile.operators.sky.patches import PatchTiling, is_inner, stitch_patches
 from lumatile.operators.staging import Staged, checkpoint, join_side, lookup, scratch_table, stage
 from lumatile.operators.stencils import separable_sum
 from lumatile.operators.tiles import (
@@ -79,6 +80,11 @@ class Differences(NamedTuple):
     kernels: DataFrame
 
 
+def bundle_warps(pixels: DataFrame, sky: SkyMap) -> DataFrame:
+    """Read cells once into arrays, which `judge_warps` and `difference_images` both accept."""
+    return stored_bundles(_placed(pixels, sky), WARP)
+
+
 def difference_images(
     pixels: DataFrame,
     warps: Staged,
@@ -145,6 +151,12 @@ def difference_pixels(tiles: DataFrame, sky: SkyMap, matching: Matching = Matchi
     return stitch_patches(cells, sky).select("visit", "grid_x", "grid_y", "diff", "snr", changed)
 
 
+def _placed(pixels: DataFrame, sky: SkyMap) -> DataFrame:
+    """Cells with their flat `place` in the patch, or -1 unless they are clean inner ones."""
+    place = F.when(is_clean() & is_inner(sky), F.expr(f"int(y * {sky.outer_size} + x)"))
+    return pixels.select(*WARP, place.otherwise(-1).alias("place"), "v", clean_variance())
+
+
 def _pieces(pixels: DataFrame, warps: Staged, tiling: PatchTiling, halo: int) -> DataFrame:
     """Arrays of the clean samples that a warp gives to each tile, with its weight and scale.
 
@@ -153,16 +165,18 @@ def _pieces(pixels: DataFrame, warps: Staged, tiling: PatchTiling, halo: int) ->
     sky = tiling.sky
 
     def cut(warp: tuple) -> Iterator[tuple]:
-        y, x = divmod(warp.place, sky.outer_size)
+        if not (inner := warp.place >= 0).any():
+            return
+        y, x = divmod(warp.place[inner], sky.outer_size)
+        v, variance = warp.v[inner], warp.variance[inner]
         left, top = (patch * sky.patch_size - sky.border for patch in (warp.px, warp.py))
         for *tile, chosen, position in tiling.deal(x + left, y + top, halo):
-            yield *tile, position, warp.v[chosen], warp.variance[chosen]
+            yield *tile, position, v[chosen], variance[chosen]
 
-    samples = inner_pixels(pixels.where(is_clean()), sky).selectExpr(
-        *WARP, f"int(y * {sky.outer_size} + x) AS place", "v", "variance"
-    )
+    if not is_bundled(pixels):
+        pixels = bundle(_placed(pixels, sky).where("place >= 0"), WARP)
     factors = join_side(warps.table.select(*WARP, "weight", "scale"), warps.rows)
-    bundles = lookup(bundle(samples, WARP), factors, WARP)
+    bundles = lookup(pixels, factors, WARP)
     planes = plane_ddl(bundles, ["v", "variance"])
     returns = f"tile_x int, tile_y int, position array<int>, {planes}"
     return map_rows(bundles, cut, returns, ["visit", "weight", "scale"])

@@ -108,12 +108,17 @@ def _each_patch(ranged: DataFrame) -> DataFrame:
 
 def inner_pixels(pixels: DataFrame, sky: SkyMap) -> DataFrame:
     """The pixels of the sky map's patches, without their borders."""
+    return pixels.where(is_inner(sky))
+
+
+def is_inner(sky: SkyMap) -> Column:
+    """Whether px, py, x and y name a pixel of the sky map that is not on its patch's border."""
     last_patch, last_pixel = sky.patches_per_side - 1, sky.border + sky.patch_size - 1
     inner = " AND ".join(
         f"p{axis} BETWEEN 0 AND {last_patch} AND {axis} BETWEEN {sky.border} AND {last_pixel}"
         for axis in "xy"
     )
-    return pixels.where(inner)
+    return F.expr(inner)
 
 
 def stitch_patches(pixels: DataFrame, sky: SkyMap) -> DataFrame:

@@ -53,9 +53,23 @@ def scratch_table(df: DataFrame, name: str) -> DataFrame:
 
 def stage(df: DataFrame, **metrics: Column) -> Staged:
     """Checkpoint a table, counting its rows and any other aggregates in the same pass."""
+    return _observed(df, checkpoint, metrics)
+
+
+def stage_afresh(df: DataFrame, name: str, **metrics: Column) -> Staged:
+    """Like `stage`, for a table that a loop joins with itself again and again.
+
+    A checkpoint inherits Spark's estimate of its size, which a join multiplies. In a loop the
+    number of its digits grows exponentially, until planning takes longer than the work. A scratch
+    table is judged by its files alone.
+    """
+    return _observed(df, lambda rows: scratch_table(rows, name), metrics)
+
+
+def _observed(df: DataFrame, store: Callable[[DataFrame], DataFrame], metrics: dict) -> Staged:
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    table = checkpoint(df.observe(observation, F.count("*").alias("rows"), *named))
+    table = store(df.observe(observation, F.count("*").alias("rows"), *named))
     observed = dict(observation.get)
     return Staged(table, observed.pop("rows"), observed)
 

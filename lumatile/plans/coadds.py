@@ -10,6 +10,7 @@ from lumatile.operators.clipping import ClipRule, Clipped, sigma_clip
 from lumatile.operators.sky import coadd, transients
 from lumatile.operators.sky.differencing import (
     Matching,
+    bundle_warps,
     difference_images,
     difference_pixels,
     warp_kernels,
@@ -100,8 +101,9 @@ def find_transients(
 def _store_differences(
     pixels: DataFrame, headers: DataFrame, sky: SkyMap, output: str, matching: Matching
 ) -> DataFrame:
-    judged = coadd.judge_warps(pixels, headers)
-    tiles = difference_images(pixels, coadd.contributing(judged), sky, matching).tiles
+    bundles = bundle_warps(pixels, sky)
+    judged = coadd.judge_warps(bundles, headers)
+    tiles = difference_images(bundles, coadd.contributing(judged), sky, matching).tiles
     tiles = save(tiles, f"{output}/differences", by_patch(sky))
     kernels = save(warp_kernels(tiles), f"{output}/kernels", by_patch(sky))
     left_out = judged.table.select(*WARP, "reason").join(kernels, WARP, "left_anti")

@@ -171,3 +171,9 @@ def test_faint_stars_get_their_true_width_and_impostors_none(spark):
     chosen = select_stars(exposure_sources(frame(spark, "ccd_exposures", [upload])))
 
     np.testing.assert_allclose(rows_of(chosen, "cx", "sigma"), [(10, 1.4), (30.4, 1.4)], atol=0.06)
+
+
+def test_the_estimated_size_of_components_does_not_compound(spark):
+    found = connected_components(spark.range(16).selectExpr("id", "id + 1")).table
+    assert sorted(map(tuple, found.collect())) == [(node, 0) for node in range(1, 17)]
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 20

@@ -142,3 +142,15 @@ def test_pixels_are_bundled_before_a_shuffle_joins_them(spark, visits, settings,
     tiles = difference_images(pixels, contributing_warps(pixels, headers), SKY).tiles
     assert plans[0].index("SortMergeJoin") < plans[0].rindex("MapInArrow")
     assert rows_of(tiles, "n_usable") == [(18 * 16,)] * 4
+
+
+def test_the_pixels_are_read_once(spark, visits, output):
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    n_read = spark.sparkContext.accumulator(0)
+    pixels, headers = tables(spark, {1: visits[1], 2: visits[2]})
+    result = subtract_templates(pixels.mapInArrow(counted, pixels.schema), headers, SKY, output)
+    assert result.count() == 2 * 36 * 16 and n_read.value == pixels.count()

@@ -10,7 +10,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import functions as F
 
 from lumatile.operators import aggregates, sql_functions, tiles
-from lumatile.operators.arrow import map_rows, write_batches
+from lumatile.operators.arrow import NARROW_BATCHES, map_rows, stored_bundles, write_batches
 from lumatile.operators.sky import coadd, sky_matching
 
 SMALL_BATCH = 3 << 20
@@ -108,3 +108,11 @@ def test_a_kernel_reads_and_writes_small_batches(images):
 def test_a_state_of_sky_matching_travels_without_any_code():
     state = sky_matching._pixel_sums(400).start()
     assert len(cloudpickle.dumps(state)) < sum(plane.nbytes for plane in state) + 500
+
+
+def test_bundling_cells_leaves_the_batches_of_images_small(spark, images):
+    sizes = map_rows(images, lambda image: [(0, image.data.base.nbytes)], "k int, n long")
+    before = [spark.conf.get(key, None) for key in NARROW_BATCHES]
+    assert stored_bundles(spark.range(0, 50_000, 1, 1).selectExpr("0 k", "id"), ["k"]).count() == 1
+    assert [spark.conf.get(key, None) for key in NARROW_BATCHES] == before
+    assert stored_bundles(sizes, ["k"]).agg(F.max(F.array_max("n"))).first()[0] < SMALL_BATCH
