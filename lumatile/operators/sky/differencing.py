@@ -49,6 +49,8 @@ DIFFERENCE = """extent array<int>, n_usable bigint, n_changed bigint, diff array
                 snr array<double>, kernel array<double>"""
 # Pixels whose equations are factored at once.
 EQUATIONS = 1 << 13
+# Normal equations of up to this condition still give a kernel to about ten digits.
+MAX_CONDITION = 1e6
 
 
 @dataclass(frozen=True)
@@ -106,7 +108,7 @@ def difference_images(
 
     def subtract(pair: tuple, shape: tuple, kernel: np.ndarray) -> tuple:
         runs = (pair.usable[at : at + EQUATIONS] for at in range(0, len(pair.usable), EQUATIONS))
-        matched = [pair.template[run[:, None] + offsets] @ kernel for run in runs]
+        matched = [kernel @ pair.template.take(offsets[:, None] + run) for run in runs]
         diff = pair.v - np.concatenate(matched)
         planes, (y, x) = np.full((2, *shape), np.nan), divmod(pair.usable, padded)
         planes[:, y - matching.radius, x - matching.radius] = diff, (snr := diff / pair.noise)
@@ -114,7 +116,7 @@ def difference_images(
         return (sky.outer_size, sky.outer_size), len(diff), n_changed, *planes, kernel
 
     def solve_in_place(pair: _Pair, shape: tuple) -> tuple:
-        return subtract(pair, shape, _kernel([_factor(pair, padded, matching)], matching))
+        return subtract(pair, shape, _kernel_of_tile(pair, padded, matching))
 
     # A tile that is a whole patch has all the equations of its warps.
     if tiling.per_patch == 1:
@@ -161,6 +163,7 @@ def _pieces(pixels: DataFrame, warps: Staged, tiling: PatchTiling, halo: int) ->
     """Arrays of the clean samples that a warp gives to each tile, with its weight and scale.
 
     Pixels are bundled first, so a join with more warps than can be broadcast moves only arrays.
+    `is_own` marks the tiles of the warp's own patch; to the others it only gives some of the halo.
     """
     sky = tiling.sky
 
@@ -171,14 +174,15 @@ def _pieces(pixels: DataFrame, warps: Staged, tiling: PatchTiling, halo: int) ->
         v, variance = warp.v[inner], warp.variance[inner]
         left, top = (patch * sky.patch_size - sky.border for patch in (warp.px, warp.py))
         for *tile, chosen, position in tiling.deal(x + left, y + top, halo):
-            yield *tile, position, v[chosen], variance[chosen]
+            is_own = [number // tiling.per_patch for number in tile] == [warp.px, warp.py]
+            yield *tile, is_own, position, v[chosen], variance[chosen]
 
     if not is_bundled(pixels):
         pixels = bundle(_placed(pixels, sky).where("place >= 0"), WARP)
     factors = join_side(warps.table.select(*WARP, "weight", "scale"), warps.rows)
     bundles = lookup(pixels, factors, WARP)
     planes = plane_ddl(bundles, ["v", "variance"])
-    returns = f"tile_x int, tile_y int, position array<int>, {planes}"
+    returns = f"tile_x int, tile_y int, is_own boolean, position array<int>, {planes}"
     return map_rows(bundles, cut, returns, ["visit", "weight", "scale"])
 
 
@@ -219,9 +223,13 @@ def _map_pairs(
         sums = _Sums(total.n_visits, total.largest.reshape(3, -1), total.rest.reshape(3, -1))
         return compare(total, sums, visits)
 
-    depths = pieces.groupBy(*TILE).agg(F.count_distinct("visit").alias("count"))
-    shares, deepest = hot_shares(depths, min(fan_in, max(GROUP_VALUES // padded**2, 1)))
-    shallow, deep = (pieces.join(shares, TILE, how) for how in ("left_anti", "left_semi"))
+    # Tiles that only halos reach, or only one visit, give nothing and are not shuffled.
+    counts = F.expr("count(DISTINCT visit) AS count"), F.expr("any(is_own) AS has_warp")
+    depths = stage(pieces.groupBy(*TILE).agg(*counts).where("has_warp AND count > 1"))
+    most = min(fan_in, max(GROUP_VALUES // padded**2, 1))
+    shares, deepest = hot_shares(depths.table.drop("has_warp"), most)
+    few = join_side(depths.table.where(F.col("count") <= most).select(*TILE), depths.rows)
+    shallow, deep = (pieces.join(chosen, TILE, "left_semi") for chosen in (few, shares))
     visits = map_groups(deep, [*TILE, "visit"], lambda own: [_Visit.of(own)[1:]], SAMPLES)
     visits = checkpoint(visits)
     totals = aggregate_groups(visits, TILE, stack, deepest, fan_in)
@@ -313,15 +321,38 @@ def _factor(pair: _Pair, side: int, matching: Matching) -> np.ndarray:
 
     Such factors merge like normal equations, but do not square the condition beside bright stars.
     """
-    offsets = matching.offsets(side)
-    factor = np.empty((0, len(offsets) + 1))
-    for start in range(0, len(pair.usable), EQUATIONS):
-        usable, v, noise = (column[start : start + EQUATIONS, None] for column in pair[:3])
-        equations = np.hstack([pair.template[usable + offsets], v - pair.template[usable]]) / noise
+    factor = np.empty((0, len(matching.offsets(side)) + 1))
+    for equations in _equations(pair, side, matching):
         factor = np.linalg.qr(np.vstack([factor, equations]), "r")
     return factor
 
 
+def _equations(pair: _Pair, side: int, matching: Matching) -> Iterator[np.ndarray]:
+    """Blocks with a row per pixel: its template values and what it differs by, over its noise."""
+    steps = np.append(matching.offsets(side), 0)[:, None]
+    for start in range(0, len(pair.usable), EQUATIONS):
+        usable, v, noise = (column[start : start + EQUATIONS] for column in pair[:3])
+        columns = pair.template.take(steps + usable)
+        columns[-1] = v - columns[-1]
+        columns /= noise
+        yield columns.T
+
+
+def _kernel_of_tile(pair: _Pair, side: int, matching: Matching) -> np.ndarray:
+    """The kernel of a warp that is a single tile.
+
+    Normal equations cost a fraction of factoring. The penalty bounds their condition by their trace
+    over the stiffness, so only the tiles with very bright pixels have to be factored.
+    """
+    with np.errstate(over="ignore", invalid="ignore"):
+        normal = sum(block.T @ block for block in _equations(pair, side, matching))
+    if not normal.trace() <= MAX_CONDITION * matching.stiffness:
+        return _kernel([_factor(pair, side, matching)], matching)
+    identity = np.eye(n := len(normal) - 1)
+    distance = np.linalg.solve(normal[:n, :n] + matching.stiffness * identity, normal[:n, n])
+    return distance + identity[n // 2]
+
+
 def _kernel(factors: list[np.ndarray], matching: Matching) -> np.ndarray:
     n = (2 * matching.radius + 1) ** 2
     penalty = np.sqrt(matching.stiffness) * np.eye(n, n + 1)

@@ -154,3 +154,34 @@ def test_the_pixels_are_read_once(spark, visits, output):
     pixels, headers = tables(spark, {1: visits[1], 2: visits[2]})
     result = subtract_templates(pixels.mapInArrow(counted, pixels.schema), headers, SKY, output)
     assert result.count() == 2 * 36 * 16 and n_read.value == pixels.count()
+
+
+def test_tiles_that_can_give_nothing_are_not_shuffled(spark, visits, monkeypatch):
+    def recording(df, *arguments):
+        shuffled.update(rows_of(df, *differencing.TILE))
+        return map_groups(df, *arguments)
+
+    shuffled, map_groups = set(), differencing.map_groups
+    pixels, headers = tables(spark, {1: visits[1], 2: visits[2]})
+    pixels = pixels.union(frame(spark, "warp_pixels", [*warp_rows(3, 9, 9, np.ones((22, 22)))]))
+    headers = headers.union(frame(spark, "warp_headers", [warp_header(3, 9, 9)]))
+    monkeypatch.setattr(differencing, "map_groups", recording)
+    tiles = difference_images(pixels, contributing_warps(pixels, headers), SKY).tiles
+    assert shuffled == {(0, 0), (1, 0)} and rows_of(tiles, "n_usable") == [(18 * 16,)] * 4
+
+
+@pytest.mark.parametrize("level, is_factored", [(0, False), (90, False), (1e6, True)])
+def test_only_bright_tiles_are_factored(level, is_factored, monkeypatch):
+    random, matching, factored = np.random.default_rng(0), differencing.Matching(), []
+    template, usable = random.normal(level, 3, 24 * 24), np.arange(50, 450)
+    v = template[usable - 1] + random.normal(size=400)
+    factor = differencing._factor
+    monkeypatch.setattr(differencing, "_factor", lambda *a: factored.append(a) or factor(*a))
+
+    pair = differencing._Pair(usable, v, np.ones(400), template)
+    kernel = differencing._kernel_of_tile(pair, 24, matching)
+
+    design = np.vstack([template[usable[:, None] + matching.offsets(24)], 10 * np.eye(25)])
+    expected = np.linalg.lstsq(design, [*v, *10 * np.eye(25)[12]])[0]
+    np.testing.assert_allclose(kernel, expected, atol=1e-9)
+    assert bool(factored) == is_factored
