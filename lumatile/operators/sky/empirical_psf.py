@@ -110,7 +110,8 @@ def source_stamps(
             lit[window] += disc
         for source in sources:
             window, disc = _disc(source, STAMP_RADIUS, lit.shape)
-            yield None, *source, psf_sigma, *planes[:, *window], lit[window] > disc
+            # Views would keep whole exposures alive while their batch fills.
+            yield None, *source, psf_sigma, *planes[:, *window].copy(), lit[window] > disc
 
     returns = f"""reason string, {SOURCE_TYPES}, psf_sigma double, stamp array<double>,
                   stamp_variance array<double>, crowded array<boolean>"""
