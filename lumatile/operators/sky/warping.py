@@ -77,7 +77,8 @@ def warp_tile(tile: tuple, sky: SkyMap, kernel: str, area_variance: bool = False
             (py, px), origin, corner, shape = zip(*parts, strict=True)
             planes = canvas.box(corner, shape)
             if not np.isnan(planes.image).all():
-                yield Warp(px, py, extent, origin, shape, *planes)
+                # Views would keep whole canvases alive while their batch fills.
+                yield Warp(px, py, extent, origin, shape, *(plane.copy() for plane in planes))
 
 
 def patch_cells(tiles: DataFrame, labels: list[str], **more_planes: str) -> DataFrame:
