@@ -26,7 +26,7 @@ from lumatile.operators.aggregates import (
     hot_shares,
     map_beside,
 )
-from lumatile.operators.arrow import map_groups, map_rows
+from lumatile.operators.arrow import BATCH_BYTES, map_groups, map_rows
 from lumatile.operators.cells import number_rows
 from lumatile.operators.components import connected_components
 from lumatile.operators.groups import Groups
@@ -212,7 +212,10 @@ class _Overlaps:
 
 
 def _solve_directly(equations: DataFrame, covers: DataFrame) -> DataFrame:
-    """Each tile gives a dense block of the ties between a group's exposures that lie on it."""
+    """Each tile gives a dense block of the ties between a group's exposures that lie on it.
+
+    A block grows with the square of their number, so it travels in bands of a few `rows`.
+    """
 
     def ties(group: Iterator[tuple]) -> Iterator[tuple]:
         nodes, runs = zip(*((cover.node, cover.runs) for cover in group), strict=True)
@@ -223,14 +226,16 @@ def _solve_directly(equations: DataFrame, covers: DataFrame) -> DataFrame:
             part = ends[start : start + step + 1]
             covered = np.array([in_runs(own, part[:-1]) for own in runs], float)
             block += covered * (np.diff(part) / np.maximum(covered.sum(axis=0), 1)) @ covered.T
-        yield np.array(nodes), block
+        nodes, height = np.array(nodes), max(BATCH_BYTES // block[0].nbytes, 1)
+        for top in range(0, len(nodes), height):
+            yield nodes[top : top + height], nodes, block[top : top + height].copy()
 
     def solve(parts: Iterator[tuple]) -> Iterator[tuple]:
         group = next(parts)
         matrix = np.zeros((len(group.nodes),) * 2)
         for part in parts:
-            places = np.searchsorted(group.nodes, part.nodes)
-            np.subtract.at(matrix, np.ix_(places, places), part.block.reshape(len(places), -1))
+            rows, columns = (np.searchsorted(group.nodes, own) for own in (part.rows, part.nodes))
+            np.subtract.at(matrix, np.ix_(rows, columns), part.block.reshape(len(rows), -1))
         np.fill_diagonal(matrix, 0)
         np.fill_diagonal(matrix, -matrix.sum(axis=1))
         # Only differences are determined, so the first offset stands at 0 until the mean is known.
@@ -240,7 +245,7 @@ def _solve_directly(equations: DataFrame, covers: DataFrame) -> DataFrame:
     listed = F.expr("sort_array(collect_list(struct(node, excess - drift AS excess))) AS listed")
     groups = equations.groupBy("root").agg(listed)
     groups = groups.selectExpr("root", "listed.node AS nodes", "listed.excess AS excess")
-    returns = "nodes array<long>, block array<double>"
+    returns = "rows array<long>, nodes array<long>, block array<double>"
     blocks = map_groups(covers, ["root", *TILE], ties, returns, ["node"])
     parts = groups.unionByName(blocks, allowMissingColumns=True)
     return map_groups(parts, ["root"], solve, "node long, offset double", TILE).drop("root")

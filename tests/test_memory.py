@@ -116,3 +116,19 @@ def test_bundling_cells_leaves_the_batches_of_images_small(spark, images):
     assert stored_bundles(spark.range(0, 50_000, 1, 1).selectExpr("0 k", "id"), ["k"]).count() == 1
     assert [spark.conf.get(key, None) for key in NARROW_BATCHES] == before
     assert stored_bundles(sizes, ["k"]).agg(F.max(F.array_max("n"))).first()[0] < SMALL_BATCH
+
+
+def test_the_ties_of_a_deep_field_travel_in_small_rows(spark, monkeypatch):
+    def recording(*arguments):
+        results.append(map_groups(*arguments))
+        return results[-1]
+
+    results, map_groups = [], sky_matching.map_groups
+    monkeypatch.setattr(sky_matching, "map_groups", recording)
+    # A thousand exposures of the same four pixels, each with its own number as its sky level.
+    nodes = spark.range(1000).selectExpr("id AS node", "0L AS root")
+    equations = nodes.selectExpr("*", "4 * (node - 499.5D) AS excess", "0D AS drift")
+    covers = nodes.selectExpr("*", "0 AS tile_x", "0 AS tile_y", "array(0, 4) AS runs")
+    offsets = sorted(sky_matching._solve_directly(equations, covers).collect())
+    np.testing.assert_allclose(offsets, [(n, n) for n in range(1000)], atol=1e-6)
+    assert 8 * results[0].agg(F.max(F.size("block"))).first()[0] < SMALL_BATCH
